@@ -27,6 +27,11 @@ def position(keys: Keys, *order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1
 
 
+def deal_out(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Partition by series for work that is heavy per byte, which Spark would otherwise merge into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_by(rows: DataFrame, keys: Keys, precedence: Keys) -> DataFrame:
     """Per key, the whole row that is greatest in ``precedence``, null lowest.
 

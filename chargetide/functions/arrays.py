@@ -5,9 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Appending copies an array, so long scans append within chunks and join whole chunks.
-_CHUNK = 64
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once. Spark shares no subexpressions in lambdas."""
@@ -15,13 +12,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def scan(items: Column, initial: Column, advance: Callable[[Column, Column], Column]) -> Column:
-    """Every state of a fold over a non-empty array: ``initial``, then the state after each item."""
+    """Every state of a fold over a non-empty array: ``initial``, then the state after each item.
+
+    Spark copies the accumulator at every step, so states are gathered in chunks of about the
+    square root of the length, and only whole chunks are added to the result.
+    """
+    chunk_size = F.sqrt(F.size(items)).cast("int")
 
     def append_state(states: Column, item: Column) -> Column:
         return F.concat(states, F.transform(F.slice(states, -1, 1), lambda state: advance(state, item)))
 
     def append_chunk(states: Column, start: Column) -> Column:
-        chunk = F.aggregate(F.slice(items, start, _CHUNK), F.slice(states, -1, 1), append_state)
-        return F.concat(states, F.slice(chunk, 2, _CHUNK))
+        chunk = F.aggregate(F.slice(items, start, chunk_size), F.slice(states, -1, 1), append_state)
+        return F.concat(states, F.slice(chunk, 2, chunk_size))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_CHUNK)), F.array(initial), append_chunk)
+    return F.aggregate(F.sequence(F.lit(1), F.size(items), chunk_size), F.array(initial), append_chunk)

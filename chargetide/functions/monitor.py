@@ -1,7 +1,7 @@
 """The monitoring rule: what the last three priced steps say about the tariff parameters.
 
-The rule's *memory* is a struct of the ``recent`` observations (up to three), the step of its
-``last_cut`` of the elasticity, and the ``deltas`` it proposed last.
+The rule's *memory* is a flat struct: for how many steps in a row each of six conditions has held,
+the step of its ``last_cut`` of the elasticity, and the three deltas that it proposed last.
 """
 
 from pyspark.sql import Column
@@ -24,73 +24,82 @@ ELASTICITY_RISE = 0.01
 SLOPE_RISE = 0.05
 CUT_INTERVAL = 5
 
-DELTAS_TYPE = "struct<epsilon:double,alpha:double,beta:double>"
-RECENT_TYPE = "array<struct<regime:string,gain:double,utilization:double>>"
-MEMORY_TYPE = f"struct<recent:{RECENT_TYPE},last_cut:bigint,deltas:{DELTAS_TYPE}>"
+_CONDITIONS = ("loss", "strong", "modest", "overloaded", "no_surge", "no_discount")
+_DELTAS = tuple(f"delta_{name}" for name in PARAMETERS)
+_MEMORY_FIELDS = [*(f"{name}:int" for name in _CONDITIONS), "last_cut:bigint", *(f"{name}:double" for name in _DELTAS)]
+
+MEMORY_TYPE = f"struct<{','.join(_MEMORY_FIELDS)}>"
 
 
 def blank_memory() -> Column:
     """The memory of a run that has not priced a step yet."""
-    return F.expr(f"cast(struct(array(), {-CUT_INTERVAL}, null) as {MEMORY_TYPE})")
+    return F.expr(f"cast(struct(0, 0, 0, 0, 0, 0, {-CUT_INTERVAL}, 0, 0, 0) as {MEMORY_TYPE})")
 
 
-def observation(regime: Column, gain: Column, utilization: Column) -> Column:
-    """What the rule remembers of one priced step."""
-    return F.struct(regime.alias("regime"), gain.alias("gain"), utilization.alias("utilization"))
+def conditions(regime: Column, gain: Column, utilization: Column) -> dict[str, Column]:
+    """What the rule notes about one priced step."""
+    return {
+        "loss": gain < 0,
+        "strong": gain > STRONG_GAIN,
+        "modest": gain < MODEST_GAIN,
+        "overloaded": utilization > OVERLOADED,
+        "no_surge": regime != SURGE,
+        "no_discount": regime != DISCOUNT,
+    }
 
 
-def trends(recent: Column) -> dict[str, Column]:
-    """Six signals over an array of recent observations; all false until there are three."""
-    complete = F.size(recent) == TREND_STEPS
-    worst, best = F.array_min(recent["gain"]), F.array_max(recent["gain"])
+def trends(runs: Column, step: Column) -> dict[str, Column]:
+    """Six signals, from a struct of how long each condition has held; all false before the third step."""
+    held = {name: runs[name] >= TREND_STEPS for name in _CONDITIONS}
+    complete = makes_update(step)
     return {
-        "all_losses": complete & (best < 0),
-        "all_strong": complete & (worst > STRONG_GAIN),
-        "all_modest": complete & (best < MODEST_GAIN),
-        "all_overloaded": complete & (F.array_min(recent["utilization"]) > OVERLOADED),
-        "any_surge": complete & F.array_contains(recent["regime"], SURGE),
-        "any_discount": complete & F.array_contains(recent["regime"], DISCOUNT),
+        "all_losses": held["loss"],
+        "all_strong": held["strong"],
+        "all_modest": held["modest"],
+        "all_overloaded": held["overloaded"],
+        "any_surge": complete & ~held["no_surge"],
+        "any_discount": complete & ~held["no_discount"],
     }
 
 
-def review(memory: Column, step: Column, observed: Column, advice: Column | None = None) -> Column:
-    """The memory after one more observation, holding the deltas to apply next.
+def review(memory: Column, step: Column, gain: Column, advice: Column | None = None) -> Column:
+    """The memory after a ``step`` (a struct of ``step``, ``regime`` and ``u_actual``) has made a gain.
 
-    Non-null ``advice`` (a struct of three deltas) replaces the rule's deltas, unless it would
-    raise the elasticity after three losses or flatten the surge slope under lasting overload.
+    Non-null ``advice``, a struct of three deltas, replaces the rule's deltas, except that it may
+    neither raise the elasticity after three losses nor flatten the surge slope under lasting overload.
     """
+    number, regime, last_cut = step["step"], step["regime"], memory["last_cut"]
+
+    def extend_runs(made: Column) -> Column:
+        noted = conditions(regime, made, step["u_actual"])
+        return F.struct(*(F.when(noted[name], memory[name] + 1).otherwise(0).alias(name) for name in _CONDITIONS))
 
-    def decide(recent: Column) -> Column:
-        trend, regime, last_cut = trends(recent), F.element_at(recent, -1)["regime"], memory["last_cut"]
-        neutral = regime == NEUTRAL
-        cuts = neutral & trend["all_losses"] & (step - last_cut >= CUT_INTERVAL)
-        by_rule = _memory(
-            recent,
-            F.when(cuts, step).otherwise(last_cut),
-            epsilon=F.when(cuts, ELASTICITY_CUT).when(neutral & trend["all_strong"], ELASTICITY_RISE).otherwise(0.0),
-            alpha=F.when(trend["any_surge"] & trend["all_modest"], SLOPE_RISE).otherwise(0.0),
-            beta=F.when(trend["any_discount"] & trend["all_losses"], SLOPE_RISE).otherwise(0.0),
+    def decide(runs: Column) -> Column:
+        kept = [runs[name].alias(name) for name in _CONDITIONS]
+
+        def remember(cut_at: Column, *deltas: Column) -> Column:
+            return F.struct(*kept, cut_at.alias("last_cut"), *(delta.alias(name) for name, delta in zip(_DELTAS, deltas)))
+
+        trend, neutral = trends(runs, number), regime == NEUTRAL
+        cuts = neutral & trend["all_losses"] & (number - last_cut >= CUT_INTERVAL)
+        by_rule = remember(
+            F.when(cuts, number).otherwise(last_cut),
+            F.when(cuts, ELASTICITY_CUT).when(neutral & trend["all_strong"], ELASTICITY_RISE).otherwise(0.0),
+            F.when(trend["any_surge"] & trend["all_modest"], SLOPE_RISE).otherwise(0.0),
+            F.when(trend["any_discount"] & trend["all_losses"], SLOPE_RISE).otherwise(0.0),
         )
         if advice is None:
             return by_rule
         overloaded = (regime == SURGE) & trend["all_overloaded"]
-        by_advice = _memory(
-            recent,
+        by_advice = remember(
             last_cut,
-            epsilon=F.when(trend["all_losses"] & (advice["epsilon"] > 0), 0.0).otherwise(advice["epsilon"]),
-            alpha=F.when(overloaded & (advice["alpha"] < 0), 0.0).otherwise(advice["alpha"]),
-            beta=advice["beta"],
+            F.when(trend["all_losses"] & (advice["epsilon"] > 0), 0.0).otherwise(advice["epsilon"]),
+            F.when(overloaded & (advice["alpha"] < 0), 0.0).otherwise(advice["alpha"]),
+            advice["beta"],
         )
-        return F.when(advice.isNotNull() & makes_update(step), by_advice).otherwise(by_rule)
-
-    earlier = memory["recent"]
-    kept = F.when(F.size(earlier) < TREND_STEPS, earlier).otherwise(F.slice(earlier, 2, TREND_STEPS - 1))
-    return let(F.concat(kept, F.array(observed)), decide)
-
+        return F.when(advice.isNotNull() & makes_update(number), by_advice).otherwise(by_rule)
 
-def _memory(recent: Column, last_cut: Column, **deltas: Column) -> Column:
-    proposed = F.struct(*(deltas[name].alias(name) for name in PARAMETERS))
-    return F.struct(recent.alias("recent"), last_cut.alias("last_cut"), proposed.alias("deltas"))
+    return let(let(gain, extend_runs), decide)
 
 
 def makes_update(step: Column) -> Column:
@@ -103,10 +112,10 @@ def learning_rate(step: Column, settings: Settings) -> Column:
     return settings.learning_rate / (1 + settings.learning_decay * step)
 
 
-def moved_parameters(current: Column, deltas: Column, step: Column, settings: Settings) -> list[Column]:
-    """The three parameters after one learning step, each held within its range."""
+def moved_parameters(current: Column, memory: Column, step: Column, settings: Settings) -> list[Column]:
+    """The three parameters after applying the deltas in ``memory``, each held within its range."""
     rate = learning_rate(step, settings)
     return [
-        clamp(current[name] + rate * deltas[name], low, high).alias(name)
+        clamp(current[name] + rate * memory[f"delta_{name}"], low, high).alias(name)
         for name, (low, high) in PARAMETER_RANGES.items()
     ]

@@ -61,5 +61,5 @@ def as_text(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A JSON number, or a string holding a decimal number between spaces; otherwise null."""
-    return F.coalesce(decimal_number(F.trim(as_text(value))), value.try_cast("double"))
+    """A JSON number, or a string holding a decimal number and white space; otherwise null."""
+    return F.coalesce(decimal_number(F.btrim(as_text(value), F.lit(" \t\r\n"))), value.try_cast("double"))

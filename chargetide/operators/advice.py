@@ -10,12 +10,15 @@ from chargetide.functions.arrays import let
 from chargetide.functions.checks import all_of
 from chargetide.functions.monitor import makes_update
 from chargetide.functions.numeric import clamp
-from chargetide.functions.tariff import DISCOUNT, NEUTRAL, REGIMES, SURGE, regime_of
+from chargetide.functions.tariff import DISCOUNT, NEUTRAL, REGIMES, SURGE, rationale, regime_of
 from chargetide.settings import DEFAULTS, Settings
 
 REGIME_KIND = "regime"
 DELTA_KIND = "delta"
 
+# Whether a step's regime and update came from the adviser, and the reasons it gave where they did.
+ORIGIN_COLUMNS = ("fallback_used", "update_advised", "rationale", "reflection")
+
 # The largest change of each parameter that one piece of advice may ask for.
 DELTA_LIMITS = {"epsilon": 0.05, "alpha": 0.1, "beta": 0.1}
 
@@ -65,9 +68,9 @@ def regime_advice(extracted: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     members = F.col("members")
     label = json.as_text(json.member(members, "regime"))
     advised = F.when(~json.has_member(members, "regime"), NEUTRAL).when(label.isin(*REGIMES), label).otherwise("invalid")
-    rationale = json.as_text(json.member(members, "rationale"))
+    reason = json.as_text(json.member(members, "rationale"))
     readable = _members(extracted, REGIME_KIND).where(members.isNotNull())
-    return readable.select(*keys, "step", advised.alias("advised_regime"), rationale.alias("rationale"))
+    return readable.select(*keys, "step", advised.alias("advised_regime"), reason.alias("rationale"))
 
 
 def gate_regimes(steps: DataFrame, advice: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,13 +139,22 @@ def accepted_deltas(extracted: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     return delta_advice(extracted, keys).select(*keys, "step", advice.alias("advice"), "reflection")
 
 
-def with_advice(steps: DataFrame, extracted: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
-    """Steps with the ``regime`` and ``advice`` that steer the tuning loop, and flags for their origin."""
-    regimes = regime_advice(extracted, keys).drop("rationale")
-    deltas = accepted_deltas(extracted, keys).drop("reflection")
+def with_advice(
+    steps: DataFrame, extracted: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Steps with the ``regime`` and ``advice`` that steer the tuning loop, and the :data:`ORIGIN_COLUMNS`."""
+    followed = F.when(F.col("regime") == F.col("advised_regime"), F.col("rationale"))
     return (
-        gate_regimes(steps, regimes, keys, settings)
-        .select(*steps.columns, "regime", "fallback_used")
-        .join(deltas, [*keys, "step"], "left")
+        gate_regimes(steps, regime_advice(extracted, keys), keys, settings)
+        .select(*steps.columns, "regime", "fallback_used", followed.alias("rationale"))
+        .join(accepted_deltas(extracted, keys), [*keys, "step"], "left")
         .withColumn("update_advised", F.when(makes_update(F.col("step")), F.isnotnull("advice")))
+        .withColumn("reflection", F.when(F.col("update_advised"), F.col("reflection")))
     )
+
+
+def with_reasons(outcomes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give advised outcomes the rule's ``rationale`` wherever they have none and follow the rule's regime."""
+    regime, predicted = F.col("regime"), F.col("u_pred")
+    by_rule = F.when(regime == regime_of(predicted, settings), rationale(regime, predicted, settings))
+    return outcomes.withColumn("rationale", F.coalesce("rationale", by_rule))

@@ -141,6 +141,23 @@ def congestion_kpis(repriced: DataFrame, keys: Keys = NETWORK, settings: Setting
     )
 
 
+def off_peak_sessions(repriced: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sessions that discounts are expected to add in off-peak slots, at each series' learned elasticity.
+
+    Counting slots, as :func:`congestion_kpis` does, misses any gain too small to cross the threshold.
+    """
+    off_peak = F.col("regime") == formulas.DISCOUNT
+    sessions = F.when(off_peak, F.col("sessions_count"))
+    shift = formulas.demand_shift(F.col("regime"), F.col("p_new"), F.col("epsilon"), settings)
+    before, added = or_zero(F.sum(sessions)), or_zero(F.sum(sessions * shift))
+    return repriced.groupBy(*keys).agg(
+        F.count_if(off_peak).alias("off_peak_slots"),
+        before.alias("sessions_before"),
+        added.alias("sessions_added"),
+        ratio_or_zero(100 * added, before).alias("session_uplift_pct"),
+    )
+
+
 def scorecard(
     outcomes: DataFrame,
     base: DataFrame,
@@ -158,14 +175,18 @@ def scorecard(
     errors, response = _accuracy_measures("u_actual", "u_pred"), _response_measures(pairs, settings)
     priced = pairs.groupBy(*keys).agg(*named(errors | _revenue_measures(pairs, settings) | response))
     week = congestion_kpis(reprice(base, final_parameters(outcomes, keys, parameters), keys, settings), keys, settings)
-    return _with_series_row(priced, week, keys).select(
+    return _with_series_row(priced.where("n_samples > 0"), week, keys).select(
         *keys,
         *errors,
         "revenue_gain_pct",
         "new_revenue",
         "old_revenue",
-        *response,
+        "utilization_before",
+        "utilization_after",
+        "utilization_change_pct",
         *(column for column in week.columns if column not in keys),
+        "customer_response_rate",
+        "sessions_shifted_total",
         "pricing_efficiency_baseline",
         "pricing_efficiency_dynamic",
         "pricing_efficiency_improvement_pct",
@@ -199,6 +220,20 @@ def run_summary(outcomes: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     return outcomes.groupBy(*keys).agg(*named(measures))
 
 
+def tuning_benefit(outcomes: DataFrame, fixed: DataFrame, keys: Keys = NETWORK) -> DataFrame:
+    """Compare a tuned run with ``fixed``, the same steps scored at the starting parameters."""
+    compared = {"p_new": "fixed_price", "revenue_new": "fixed_revenue", "reward": "fixed_reward"}
+    pairs = outcomes.join(fixed.select(*keys, "step", *compared).withColumnsRenamed(compared), [*keys, "step"])
+    return pairs.groupBy(*keys).agg(
+        F.count("*").alias("steps_run"),
+        F.sum("fixed_revenue").alias("fixed_revenue"),
+        F.sum("revenue_new").alias("tuned_revenue"),
+        formulas.gain_pct(F.sum("revenue_new"), F.sum("fixed_revenue")).alias("tuning_gain_pct"),
+        F.avg(F.col("reward") - F.col("fixed_reward")).alias("mean_reward_change"),
+        F.max(F.abs(F.col("p_new") - F.col("fixed_price"))).alias("max_price_change"),
+    )
+
+
 def classified(rows: DataFrame, utilization: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows with the ``regime`` of a utilization column; a missing utilization counts as neutral."""
     regime = formulas.regime_of(F.col(utilization), settings)

@@ -4,7 +4,7 @@ Readings are by far the largest input, so :class:`ZoneFeed` moves them as little
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -32,7 +32,8 @@ def finite_measures(deliveries: DataFrame) -> DataFrame:
 
 def current_readings(deliveries: DataFrame) -> DataFrame:
     """One reading per network, zone and tick: the last delivery, whole, even if it is null."""
-    return latest_by(finite_measures(deliveries), READING, PRECEDENCE)
+    # The zone goes first because Spark's sort is fastest when its first key has many values.
+    return latest_by(finite_measures(deliveries), ("zone_id", "network_id", "tick"), PRECEDENCE)
 
 
 def readings_from_cells(cells: DataFrame) -> DataFrame:
@@ -86,9 +87,16 @@ class ZoneFeed:
     zones: DataFrame
     calendar: DataFrame
     resolve: Callable[[DataFrame], DataFrame] = current_readings
+    whole: "ZoneFeed | None" = None
+
+    def part(self, deliveries: DataFrame) -> "ZoneFeed":
+        """A feed of some of these deliveries, for which the census of the whole still holds."""
+        return replace(self, deliveries=deliveries, whole=self)
 
     @cached_property
     def _census(self) -> Row:
+        if self.whole is not None:
+            return self.whole._census
         series = self.deliveries.groupBy(*ZONE).count()
         groups = series.groupingSets([["zone_id"], ["network_id"]], *ZONE).agg(
             F.sum("count").alias("deliveries"), F.count("*").alias("zones")
@@ -100,6 +108,10 @@ class ZoneFeed:
             or_zero(F.sum(F.when(of_a_network, F.col("zones")))).alias("all_zones"),
         ).first()
 
+    def has_crowded_zone(self) -> bool:
+        """Whether a zone has more deliveries than one task should take."""
+        return self._census.zone_deliveries > group_limit(self.deliveries.sparkSession)
+
     def has_crowded_series(self, keys: Keys = NETWORK) -> bool:
         """Whether a series may have more zones than one task should take at once."""
         zones = self._census.network_zones if "network_id" in keys else self._census.all_zones
@@ -107,8 +119,7 @@ class ZoneFeed:
 
     def current(self) -> DataFrame:
         """One reading per network, zone and tick."""
-        crowded = self._census.zone_deliveries > group_limit(self.deliveries.sparkSession)
-        return self.resolve(self.deliveries if crowded else self.deliveries.repartition("zone_id"))
+        return self.resolve(self.deliveries if self.has_crowded_zone() else self.deliveries.repartition("zone_id"))
 
     def timed(self) -> DataFrame:
         """The current readings of known ticks, with their time and rolling volume."""

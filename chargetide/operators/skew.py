@@ -66,7 +66,14 @@ def spread_quantile(rows: DataFrame, keys: Keys, column: str, quantile: float, n
     openings = counts.groupBy(*keys).agg((-F.floor(wanted)).alias("count"), (wanted % 1).alias("fraction"))
     opened = counts.unionByName(openings, allowMissingColumns=True)
     ranked = running_total(opened, keys, [value.asc_nulls_first()], F.col("count"), "past", is_crowded(counts, keys))
+    return ranked.groupBy(*keys).agg(interpolated(value, F.col("past"), F.col("fraction")).alias(name))
 
-    lower = F.min(F.when(F.col("past") > 0, value))
-    upper = F.coalesce(F.min(F.when(F.col("past") > 1, value)), lower)
-    return ranked.groupBy(*keys).agg((lower + (upper - lower) * F.max("fraction")).alias(name))
+
+def interpolated(value: Column, past: Column, fraction: Column) -> Column:
+    """The aggregate that goes ``fraction`` of the way from one ranked value to the next.
+
+    ``past`` is a running count of the sorted values that reaches 1 at the first of the two.
+    """
+    lower = F.min(F.when(past > 0, value))
+    upper = F.coalesce(F.min(F.when(past > 1, value)), lower)
+    return lower + (upper - lower) * F.max(fraction)

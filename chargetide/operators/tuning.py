@@ -34,6 +34,11 @@ def tune(steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS)
     return stop_at_convergence(follow_parameters(steps, keys, settings), keys, settings)
 
 
+def first_steps(steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """All steps, or each series' first ``max_steps`` if the settings name such a budget."""
+    return steps if settings.max_steps is None else steps.where(F.col("step") < settings.max_steps)
+
+
 def follow_parameters(steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
     """Price and score all steps in order, updating the parameters after each.
 
@@ -42,21 +47,16 @@ def follow_parameters(steps: DataFrame, keys: Keys = NETWORK, settings: Settings
     thresholds, ``advice`` holds deltas to use instead of the rule's, and ``memory`` on the first
     row resumes an earlier run from that row's output.
     """
-    if settings.max_steps is not None:
-        steps = steps.where(F.col("step") < settings.max_steps)
+    steps = first_steps(steps, settings)
     defaults = {"regime": formulas.regime_of(F.col("u_pred"), settings), "memory": monitor.blank_memory()}
     steps = steps.withColumns({name: value for name, value in defaults.items() if name not in steps.columns})
-    advised = "advice" in steps.columns
 
     def advance(state: Column, step: Column) -> Column:
-        observed = monitor.observation(step["regime"], _gain(state, step, settings), step["u_actual"])
-        reviewed = monitor.review(state["memory"], step["step"], observed, step["advice"] if advised else None)
-        return let(
-            reviewed,
-            lambda memory: F.struct(
-                *monitor.moved_parameters(state, memory["deltas"], step["step"], settings), memory.alias("memory")
-            ),
-        )
+        def learn(memory: Column) -> Column:
+            return F.struct(*monitor.moved_parameters(state, memory, step["step"], settings), memory.alias("memory"))
+
+        advice = step["advice"] if "advice" in steps.columns else None
+        return let(monitor.review(state["memory"], step, _gain(state, step, settings), advice), learn)
 
     new_price = formulas.price(F.col("regime"), F.col("u_pred"), F.col("alpha"), F.col("beta"), settings)
     path = _walk(steps, keys, STATE_COLUMNS, advance).select(*keys, "item.*", "before.*")
@@ -90,27 +90,24 @@ def _walk(steps: DataFrame, keys: Keys, state: Keys, advance: Callable[[Column,
     )
 
 
-def _observed() -> Column:
-    return monitor.observation(F.col("regime"), F.col("revenue_gain_pct"), F.col("u_actual"))
-
-
 def trend_signals(scored: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     """Flag runs of losses, gains and overload over each scored step and the two before it."""
     last_steps = Window.partitionBy(*keys).orderBy("step").rowsBetween(1 - monitor.TREND_STEPS, 0)
-    recent = scored.withColumn("recent", F.collect_list(_observed()).over(last_steps))
-    return recent.select(*keys, "step", *named(monitor.trends(F.col("recent"))))
+    noted = monitor.conditions(F.col("regime"), F.col("revenue_gain_pct"), F.col("u_actual"))
+    runs = F.struct(*(F.count_if(holds).over(last_steps).alias(name) for name, holds in noted.items()))
+    return scored.withColumn("runs", runs).select(*keys, "step", *named(monitor.trends(F.col("runs"), F.col("step"))))
 
 
 def propose_adjustments(scored: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
     """What the monitoring rule would change after each step of a scored log, without applying it."""
 
     def advance(state: Column, step: Column) -> Column:
-        return F.struct(monitor.review(state["memory"], step["step"], step["observed"]).alias("memory"))
+        return F.struct(monitor.review(state["memory"], step, step["revenue_gain_pct"]).alias("memory"))
 
-    log = scored.select(*keys, "step", _observed().alias("observed"), monitor.blank_memory().alias("memory"))
+    log = scored.select(*keys, "step", "regime", "u_actual", "revenue_gain_pct", monitor.blank_memory().alias("memory"))
     return _walk(log, keys, ["memory"], advance).select(
         *keys,
         "item.step",
-        *(F.col(f"after.memory.deltas.{name}").alias(f"delta_{name}") for name in PARAMETERS),
+        *(f"after.memory.delta_{name}" for name in PARAMETERS),
         monitor.learning_rate(F.col("item.step"), settings).alias("learning_rate"),
     )

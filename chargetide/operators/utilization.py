@@ -7,15 +7,15 @@ those stages; one pass over the readings therefore yields the whole zone side of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named
 from chargetide.functions.clock import clock_slot
 from chargetide.functions.numeric import or_zero
-from chargetide.operators.readings import ZoneFeed, with_time
-from chargetide.operators.skew import spread_quantile
+from chargetide.operators.readings import ZoneFeed
+from chargetide.operators.skew import interpolated, spread_quantile
 
 # A tick's utilization blends the mean over its zones with a high quantile of them.
 BUSY_QUANTILE = 0.9
@@ -44,16 +44,23 @@ def by_tick(features: DataFrame, keys: Keys = NETWORK, crowded: bool = True, als
     measures = [F.count("utilization").alias("zones_used"), F.avg("utilization").alias("zone_mean"), *also]
     if crowded:
         busy = spread_quantile(features, group, "utilization", BUSY_QUANTILE, "zone_p90")
-        ticks = features.groupBy(*group).agg(*measures).join(busy, group, "left")
-    else:
-        ticks = features.groupBy(*group).agg(*measures, F.percentile("utilization", BUSY_QUANTILE).alias("zone_p90"))
-    return ticks.select("*", blend())
+        return features.groupBy(*group).agg(*measures).join(busy, group, "left").select("*", blend())
 
+    # Ranks and plain aggregates stay in generated code and can spill, unlike `percentile`.
+    ascending = Window.partitionBy("tick", *keys).orderBy(F.asc_nulls_last("utilization"))
+    zones = F.count("utilization").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = features.withColumns({"rank": F.row_number().over(ascending), "wanted": (zones - 1) * BUSY_QUANTILE})
+    busy = interpolated(F.col("utilization"), F.col("rank") - F.floor("wanted"), F.col("wanted") % 1)
+    return ranked.groupBy(*group).agg(*measures, busy.alias("zone_p90")).select("*", blend())
 
-def by_hour(ticks: DataFrame, calendar: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ()) -> DataFrame:
-    """The mean of :func:`by_tick` per calendar hour. Unknown ticks and empty hours give no rows."""
-    hours = with_time(ticks, calendar).groupBy(*keys, "hour_start")
-    return hours.agg(F.count("utilization").alias("ticks_used"), F.avg("utilization").alias("utilization"), *also)
+
+def by_hour(features: DataFrame, keys: Keys = NETWORK, crowded: bool = True, with_load: bool = False) -> DataFrame:
+    """The mean of :func:`by_tick` per calendar hour of timed features, and on request the hour's load totals."""
+    hour = (*keys, "hour_start")
+    together = features if crowded else features.repartition(*hour)
+    totals, merged = (_load_totals(), _merged_load_totals()) if with_load else ((), ())
+    hours = by_tick(together, hour, crowded, totals).groupBy(*hour)
+    return hours.agg(F.count("utilization").alias("ticks_used"), F.avg("utilization").alias("utilization"), *merged)
 
 
 def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ()) -> DataFrame:
@@ -64,8 +71,8 @@ def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ())
 
 
 def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
-    """Each series' blended utilization per calendar hour."""
-    return by_hour(by_tick(feed.timed_features(), keys, feed.has_crowded_series(keys)), feed.calendar, keys)
+    """Each series' blended utilization per calendar hour. Unknown ticks and empty hours give no rows."""
+    return by_hour(feed.timed_features(), keys, feed.has_crowded_series(keys))
 
 
 def load_profile(features: DataFrame, keys: Keys = NETWORK) -> DataFrame:
@@ -80,8 +87,7 @@ def load_profile(features: DataFrame, keys: Keys = NETWORK) -> DataFrame:
 
 def hourly_totals(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
     """:func:`hourly_utilization` together with each hour's load totals, for :func:`zone_profile`."""
-    ticks = by_tick(feed.timed_features(), keys, feed.has_crowded_series(keys), _load_totals())
-    return by_hour(ticks, feed.calendar, keys, _merged_load_totals())
+    return by_hour(feed.timed_features(), keys, feed.has_crowded_series(keys), with_load=True)
 
 
 def zone_profile(hours: DataFrame, keys: Keys = NETWORK) -> DataFrame:
@@ -90,24 +96,27 @@ def zone_profile(hours: DataFrame, keys: Keys = NETWORK) -> DataFrame:
 
 
 def _load_totals() -> list[Column]:
-    return [
-        *(F.sum(name).alias(f"{name}_sum") for name in ("volume", *_AVERAGED)),
-        *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
-        *(F.min(F.when(F.isnotnull(name), F.struct("zone_id", name))).alias(f"{name}_first") for name in _FLAGS),
-    ]
+    return _expressions(
+        *(f"sum({name}) AS {name}_sum" for name in ("volume", *_AVERAGED)),
+        *(f"count({name}) AS {name}_count" for name in _AVERAGED),
+        *(f"min(zone_id) FILTER (WHERE {name} IS NOT NULL) AS {name}_zone" for name in _FLAGS),
+        *(f"min_by({name}, zone_id) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in _FLAGS),
+    )
 
 
 def _merged_load_totals() -> list[Column]:
-    added = ["volume_sum", *(f"{name}_{total}" for name in _AVERAGED for total in ("sum", "count"))]
-    return [
-        *(F.sum(name).alias(name) for name in added),
-        *(F.min(f"{name}_first").alias(f"{name}_first") for name in _FLAGS),
-    ]
+    return _expressions(
+        *(f"sum({name}_sum) AS {name}_sum" for name in ("volume", *_AVERAGED)),
+        *(f"sum({name}_count) AS {name}_count" for name in _AVERAGED),
+        *(f"min({name}_zone) AS {name}_zone" for name in _FLAGS),
+        *(f"min_by({name}, {name}_zone) AS {name}" for name in _FLAGS),
+    )
 
 
 def _load_columns() -> list[Column]:
-    return [
-        or_zero("volume_sum").alias("total_volume"),
-        *(F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in _AVERAGED),
-        *(F.col(f"{name}_first.{name}") for name in _FLAGS),
-    ]
+    means = (f"try_divide({name}_sum, {name}_count) AS {name}" for name in _AVERAGED)
+    return _expressions("coalesce(volume_sum, 0) AS total_volume", *means, *_FLAGS)
+
+
+def _expressions(*texts: str) -> list[Column]:
+    return [F.expr(text) for text in texts]

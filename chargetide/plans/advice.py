@@ -47,9 +47,20 @@ def run_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
     return evaluation.run_summary(_advised_outcomes(Datasets(spark, input_dir, settings)))
 
 
-def _advised_outcomes(data: Datasets) -> DataFrame:
+def decision_audit_trail(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain every step of the advised run: its price, who decided it, and the reasons that were given."""
+    outcomes = tuning.tune(_advised_steps(Datasets(spark, input_dir, settings)), settings=settings)
+    decision = ("step", "time_step", "u_pred", "regime", "p_new")
+    return advice.with_reasons(outcomes, settings).select(*NETWORK, *decision, *advice.ORIGIN_COLUMNS)
+
+
+def _advised_steps(data: Datasets) -> DataFrame:
     try:
         extracted = data.advice
     except MissingInputError:
         extracted = advice.extract_advice(empty(data.spark, schemas.INPUTS["advice_replies"]))
-    return tuning.tune(advice.with_advice(data.steps, extracted, settings=data.settings), settings=data.settings)
+    return advice.with_advice(data.steps, extracted, settings=data.settings)
+
+
+def _advised_outcomes(data: Datasets) -> DataFrame:
+    return tuning.tune(_advised_steps(data).drop("rationale", "reflection"), settings=data.settings)

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetide.columns import NETWORK, SLOT
+from chargetide.frames import deal_out
 from chargetide.operators import advice, pricing, tuning, zones
 from chargetide.operators.base import analytical_base
 from chargetide.operators.calendar import tick_calendar
@@ -74,8 +75,8 @@ class Datasets:
     @cached_property
     def steps(self) -> DataFrame:
         """The base rows that have an outlook, as numbered pricing steps with starting parameters."""
-        steps = pricing.as_steps(self.base.join(self.outlooks, [*NETWORK, *SLOT]), settings=self.settings)
-        return steps.select(*NETWORK, *pricing.STEP_COLUMNS, *PARAMETERS)
+        predicted = deal_out(self.base.join(self.outlooks, [*NETWORK, *SLOT]), NETWORK)
+        return pricing.as_steps(predicted, settings=self.settings).select(*NETWORK, *pricing.STEP_COLUMNS, *PARAMETERS)
 
     @cached_property
     def scored(self) -> DataFrame:

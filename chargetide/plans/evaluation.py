@@ -86,6 +86,19 @@ def kpi_congestion(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return evaluation.congestion_kpis(reprice_base(spark, input_dir, settings), settings=settings)
 
 
+def off_peak_session_uplift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate the sessions that each network's discounts add in its off-peak slots."""
+    data = Datasets(spark, input_dir, settings).reusing_base()
+    repriced = evaluation.reprice(data.base, evaluation.final_parameters(data.outcomes), settings=settings)
+    return evaluation.off_peak_sessions(repriced, settings=settings)
+
+
+def tuning_benefit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what the feedback loop changed: revenue, reward and prices against fixed starting parameters."""
+    data = Datasets(spark, input_dir, settings).reusing_base()
+    return evaluation.tuning_benefit(data.outcomes, data.scored)
+
+
 def regime_mix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the shares of the three regimes in the base, in the priced slots and in the decisions made."""
     data = Datasets(spark, input_dir, settings).reusing_base()

@@ -50,6 +50,11 @@ def read_outcomes(output: Folder) -> DataFrame:
     return _read_stored(output, OUTCOMES, schemas.OUTCOMES, PARAMETERS, "a pricing job")
 
 
+def read_headline_scores(output: Folder) -> DataFrame:
+    """The columns of the stored scorecard that sum up a run."""
+    return _read_stored(output, SCORECARD, schemas.HEADLINE_SCORES, (), "evaluate_stored_run")
+
+
 def _read_stored(output: Folder, name: str, schema: StructType, optional: Collection[str], maker: str) -> DataFrame:
     if output.finished(name):
         return output.read_csv(name, schema, optional)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.columns import NETWORK
+from chargetide.columns import NETWORK, SLOT
 from chargetide.operators import pricing, scenarios, sketches, stations
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
@@ -58,6 +58,13 @@ def score_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     )
 
 
+def network_tariff_card(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each hour of the week should cost in each network at its usual load, and what that earns."""
+    base = Datasets(spark, input_dir, settings).base.dropna(subset="mean_utilization")
+    slots = base.select(*NETWORK, *SLOT, "mean_utilization", "total_volume", "total_kwh")
+    return pricing.tariff_card(slots, settings).drop("total_kwh")
+
+
 def calibrated_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calibrate each network's thresholds to its own utilization quartiles, and price its week with them."""
     return pricing.calibrated_tariffs(Datasets(spark, input_dir, settings).base, settings=settings)

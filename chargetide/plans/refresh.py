@@ -4,15 +4,14 @@ import logging
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargetide.columns import NETWORK, READING, SLOT, ZONE
+from chargetide.columns import NETWORK, SLOT, ZONE
 from chargetide.frames import empty, so_far
 from chargetide.functions.clock import utc_date
 from chargetide.operators import readings, sessions, utilization
 from chargetide.operators.base import align_profiles
-from chargetide.operators.readings import ZoneFeed
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import schemas
@@ -34,92 +33,95 @@ def refresh_base_incrementally(
     skips the weeks on record, and takes up again at the first one that is new or has gained rows.
     """
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
-    stored = IncrementalBase(data, output)
-    deliveries, applied = _deliveries(data), _read_ledger(output)
-    versions = [empty(spark, schemas.BASE).select(F.lit(None).cast("date").alias("delivery_week"), "*")]
-    for delivery in deliveries:
+    stored, applied = IncrementalBase(data, output), _read_ledger(output)
+    weekly = [empty(spark, schemas.BASE).select(F.lit(None).cast("date").alias("delivery_week"), "*")]
+    received_earlier = F.lit(False)
+    for delivery in _deliveries(data):
         week = delivery.delivery_week
+        received = _received_by_end_of(week)
         if delivery not in applied:
             log.info("Applying the delivery of the week of %s", week)
-            arrivals = (_received_in(data.table(name), week) for name in ("charging_sessions", "zone_readings"))
-            stored.apply(*arrivals, delivery.version)
+            stored.apply(received & ~received_earlier, received, delivery.version)
             entry = spark.range(1, numPartitions=1).select(*map(F.lit, delivery)).toDF(*delivery.asDict())
             output.write_json(entry, f"{_LEDGER}/{delivery.version}")
-        versions.append(stored.base.read(delivery.version).select(F.lit(week).alias("delivery_week"), "*"))
-    return reduce(DataFrame.unionByName, versions)
+        weekly.append(stored.base.read(delivery.version).select(F.lit(week).alias("delivery_week"), "*"))
+        received_earlier = received
+    return reduce(DataFrame.unionByName, weekly)
 
 
 class IncrementalBase:
     """A versioned base, with the running totals from which a delivery revises it.
 
     Session totals simply add up. Hourly zone totals are recomputed per network from the earliest
-    hour that a delivery touches; of older readings only the few that the rolling mean still
-    reaches are shuffled. Networks that a delivery does not touch cost nothing.
+    hour that a delivery touches; older readings are scanned, but only the few that the rolling mean
+    still reaches are shuffled. Networks that a delivery does not touch keep their rows.
     """
 
     def __init__(self, data: Datasets, output: Folder) -> None:
         self._data = data
-        no_readings = empty(data.spark, schemas.INPUTS["zone_readings"])
-        hour_schema = utilization.hourly_totals(self._feed(no_readings)).schema
-        slot_key = (*NETWORK, *SLOT)
-        self._slots = UpsertTable(output, "refresh/slot_totals", sessions.slot_totals(data.sessions).schema, slot_key)
-        self._readings = UpsertTable(output, "refresh/readings", no_readings.schema, READING, readings.PRECEDENCE)
-        self._hours = UpsertTable(output, "refresh/hourly_totals", hour_schema, (*NETWORK, "hour_start"))
-        self.base = UpsertTable(output, "refresh/base", schemas.BASE, slot_key)
-
-    def apply(self, raw_sessions: DataFrame, deliveries: DataFrame, version: int) -> None:
-        """Merge one delivery of raw sessions and readings as the given version."""
-        changed = (self._add_sessions(raw_sessions, version), self._add_readings(deliveries, version))
+        slot, hour = (*NETWORK, *SLOT), (*NETWORK, "hour_start")
+        self._slots = UpsertTable(output, "refresh/slot_totals", sessions.slot_totals(data.sessions).schema, slot)
+        self._hours = UpsertTable(output, "refresh/hourly_totals", utilization.hourly_totals(data.feed).schema, hour)
+        self.base = UpsertTable(output, "refresh/base", schemas.BASE, slot)
+
+    def apply(self, is_new: Column, is_received: Column, version: int) -> None:
+        """Merge the input rows for which ``is_new`` holds, out of those for which ``is_received`` does."""
+        changed = (self._add_sessions(is_new, version), self._add_readings(is_new, is_received, version))
         touched = reduce(DataFrame.union, (rows.select(*NETWORK) for rows in changed)).distinct()
         session_slots = sessions.session_profile(self._slots.read(version, touched), settings=self._data.settings)
         zone_slots = utilization.zone_profile(self._hours.read(version, touched))
         self.base.upsert(align_profiles(session_slots, zone_slots), version)
 
-    def _add_sessions(self, raw_sessions: DataFrame, version: int) -> DataFrame:
-        new = sessions.slot_totals(sessions.clean_sessions(raw_sessions))
-        old = self._slots.read(version - 1, matching=raw_sessions.select(*NETWORK).distinct())
+    def _add_sessions(self, is_new: Column, version: int) -> DataFrame:
+        arrived = self._data.table("charging_sessions").where(is_new)
+        new = sessions.slot_totals(sessions.clean_sessions(arrived))
+        old = self._slots.read(version - 1, matching=arrived.select(*NETWORK).distinct())
         return self._slots.upsert(new.unionByName(old).groupBy(*NETWORK, *SLOT).agg(*sessions.merged_totals()), version)
 
-    def _add_readings(self, deliveries: DataFrame, version: int) -> DataFrame:
-        calendar = self._data.calendar
-        if deliveries.isEmpty():
-            self._readings.upsert(deliveries.limit(0), version)
-            return self._hours.upsert(empty(self._data.spark, self._hours.schema), version)
-
-        arrived = readings.with_time(self._readings.upsert(self._feed(deliveries).current(), version), calendar)
+    def _add_readings(self, is_new: Column, is_received: Column, version: int) -> DataFrame:
+        feed = self._data.feed
+        arrived = readings.with_time(feed.deliveries.where(is_new), feed.calendar)
         revised_from = materialize(arrived.groupBy(*NETWORK).agg(F.min("hour_start").alias("revised_from")))
         revised = F.col("hour_start") >= F.col("revised_from")
 
-        history = readings.with_time(self._readings.candidates(version), calendar).join(revised_from, list(NETWORK))
+        received = feed.deliveries.where(is_received)
+        if feed.has_crowded_zone():
+            received = readings.current_readings(received)
+        history = readings.with_time(received, feed.calendar).join(revised_from, list(NETWORK))
         age = F.dense_rank().over(Window.partitionBy(*ZONE).orderBy(F.desc("ts"), F.desc("tick")))
         lead_in = history.where(~revised).withColumn("age", age).where(F.col("age") < readings.ROLLING_READINGS)
-        needed = history.where(revised).unionByName(lead_in.drop("age")).select(*deliveries.columns)
-        hours = utilization.hourly_totals(self._feed(needed))
-        return self._hours.upsert(hours.join(revised_from, list(NETWORK)).where(revised), version)
+        needed = history.where(revised).unionByName(lead_in.drop("age")).select(*received.columns)
 
-    def _feed(self, deliveries: DataFrame) -> ZoneFeed:
-        return ZoneFeed(deliveries, self._data.table("charging_zones"), self._data.calendar)
+        hours = utilization.hourly_totals(feed.part(needed))
+        return self._hours.upsert(hours.join(revised_from, list(NETWORK)).where(revised), version)
 
 
 def _deliveries(data: Datasets) -> list[Row]:
-    """One ledger entry per week in which anything arrived, in order."""
+    """One ledger entry per week with arrivals, in order.
+
+    There is no base until both sessions and readings have come, so any weeks before that are
+    applied together with the first week that has both.
+    """
     day = utc_date("received_at")
     monday = F.date_sub(day, F.weekday(day)).alias("delivery_week")
     from_sessions = data.table("charging_sessions").select(monday, F.lit(True).alias("is_session"))
     from_readings = data.table("zone_readings").select(monday, F.lit(False).alias("is_session"))
     to_date = so_far((), "delivery_week")
-    weeks = from_sessions.union(from_readings).groupBy("delivery_week").agg(
-        F.count("*").over(to_date).alias("version"),
-        F.sum(F.count_if("is_session")).over(to_date).alias("sessions_so_far"),
-        F.sum(F.count_if(~F.col("is_session"))).over(to_date).alias("readings_so_far"),
+    weeks = (
+        from_sessions.union(from_readings)
+        .groupBy("delivery_week")
+        .agg(
+            F.sum(F.count_if("is_session")).over(to_date).alias("sessions_so_far"),
+            F.sum(F.count_if(~F.col("is_session"))).over(to_date).alias("readings_so_far"),
+        )
+        .where("sessions_so_far > 0 AND readings_so_far > 0")
     )
-    return sorted(weeks.select("version", "delivery_week", "sessions_so_far", "readings_so_far").collect())
+    return sorted(weeks.select(F.count("*").over(to_date).alias("version"), "*").collect())
 
 
 def _read_ledger(output: Folder) -> list[Row]:
     return output.read_json(f"{_LEDGER}/*", _LEDGER_SCHEMA).collect() if output.exists(f"{_LEDGER}/*") else []
 
 
-def _received_in(rows: DataFrame, monday: date) -> DataFrame:
-    start = datetime.combine(monday, time.min, UTC)
-    return rows.where((F.col("received_at") >= start) & (F.col("received_at") < start + timedelta(weeks=1)))
+def _received_by_end_of(monday: date) -> Column:
+    return F.col("received_at") < datetime.combine(monday + timedelta(weeks=1), time.min, UTC)

@@ -133,3 +133,12 @@ OUTCOMES = _schema(
     pricing_efficiency=DOUBLE,
     converged=BOOLEAN,
 )
+
+HEADLINE_SCORES = _schema(
+    network_id=BIGINT,
+    n_samples=BIGINT,
+    off_peak_before=BIGINT,
+    rmse=DOUBLE,
+    revenue_gain_pct=DOUBLE,
+    pricing_efficiency_dynamic=DOUBLE,
+)

@@ -24,7 +24,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or f"{_shared_folder(spark)}/chargetide-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or f"{shared_folder(spark)}/chargetide-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the named entry lies."""
@@ -69,7 +69,7 @@ class Folder:
         """Store a single string column as lines of text."""
         _replacing(lines).text(self.path(name))
 
-    def read_json(self, name: str, schema: StructType) -> DataFrame:
+    def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read what :meth:`write_json` stored."""
         return self.spark.read.options(**_ISO_UTC).json(self.path(name), schema, mode="FAILFAST")
 
@@ -103,16 +103,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Folder(rows.sparkSession).write_parquet(rows, "rows")
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder. Only a local session that names none gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="chargetide-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chargetide-"))
-    return context.getCheckpointDir()
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -68,8 +68,7 @@ class HourlyUtilization:
         touched = self._history.add(deliveries, version).select(*NETWORK, "hour_start").distinct()
         features = self._history.features(version, touched, touched)
         crowded = self._has_many_zones and is_crowded(features, (*NETWORK, "tick"))
-        hours = utilization.by_hour(utilization.by_tick(features, crowded=crowded), self._data.calendar)
-        return self.table.upsert(hours, version)
+        return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
 
 
 def current_readings(
