@@ -14,6 +14,7 @@ from chargetide import plans, streaming
 from chargetide.session import session_builder
 from chargetide.settings import PARAMETERS, Settings
 from chargetide.sources.storage import Folder, MissingInputError
+from chargetide.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,23 @@ def _setting(text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
-# The option behind each job argument. A job offers those that its signature has.
-_OPTIONS = {
-    "input_dir": ("--input", {"required": True, "metavar": "FOLDER", "help": "folder of the input tables"}),
-    "settings": ("--set", {"type": _setting, "action": "append", "metavar": "NAME=VALUE", "help": "change a setting"}),
-    "final_parameters": ("--final-parameters", {"type": _parameters, "metavar": "EPSILON,ALPHA,BETA"}),
-    "files_per_batch": ("--files-per-batch", {"type": int, "metavar": "N", "help": "default: all that have arrived"}),
-    "steps_per_batch": ("--steps-per-batch", {"type": int, "metavar": "N"}),
-    "adviser": ("--adviser", {"type": pkgutil.resolve_name, "required": True, "metavar": "MODULE:FUNCTION"}),
-}
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    """Offer the options for the arguments that this job's signature has."""
+    takes, add = inspect.signature(job).parameters, command.add_argument
+    if "input_dir" in takes:
+        add("--input", dest="input_dir", required=True, metavar="FOLDER", help="folder of the input tables")
+    add("--output", dest="output_dir", required=True, metavar="FOLDER", help="folder of stored tables and results")
+    if "settings" in takes:
+        add("--set", dest="settings", type=_setting, action="append", metavar="NAME=VALUE", help="change a setting")
+    if "final_parameters" in takes:
+        add("--final-parameters", type=_parameters, metavar="EPSILON,ALPHA,BETA", help="instead of the learned ones")
+    if "pace" in takes:
+        add("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
+        add("--poll-seconds", type=int, metavar="N", help="keep running, and look for new files this often")
+    if "steps_per_batch" in takes:
+        add("--steps-per-batch", type=int, metavar="N", help="pricing steps of each network in one batch")
+    if "adviser" in takes:
+        add("--adviser", type=pkgutil.resolve_name, required=True, metavar="MODULE:FUNCTION", help="whom to ask")
 
 
 def jobs() -> dict[str, Job]:
@@ -59,12 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name, help=summary, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS
+        )
         command.set_defaults(job=job)
-        for argument in inspect.signature(job).parameters.keys() & _OPTIONS.keys():
-            flag, details = _OPTIONS[argument]
-            command.add_argument(flag, dest=argument, default=argparse.SUPPRESS, **details)
-        command.add_argument("--output", dest="output_dir", required=True, metavar="FOLDER", help="folder for results")
+        _add_options(command, job)
     return parser
 
 
@@ -77,6 +85,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, output_dir = arguments.pop("job"), arguments["output_dir"]
     if "output_dir" not in inspect.signature(job).parameters:
         del arguments["output_dir"]
+    if pace := {field.name: arguments.pop(field.name) for field in fields(Pace) if field.name in arguments}:
+        arguments["pace"] = Pace(**pace)
     if "settings" in arguments:
         try:
             arguments["settings"] = Settings(**dict(arguments["settings"]))

@@ -28,8 +28,10 @@ def position(keys: Keys, *order: Column | str) -> Column:
 
 
 def deal_out(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Partition by series for work that is heavy per byte, which Spark would otherwise merge into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition by keys for work that is heavy per byte, which Spark would otherwise merge into few tasks."""
+    conf = rows.sparkSession.conf
+    before_merging = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(before_merging or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def latest_by(rows: DataFrame, keys: Keys, precedence: Keys) -> DataFrame:

@@ -78,7 +78,8 @@ def review(memory: Column, step: Column, gain: Column, advice: Column | None = N
         kept = [runs[name].alias(name) for name in _CONDITIONS]
 
         def remember(cut_at: Column, *deltas: Column) -> Column:
-            return F.struct(*kept, cut_at.alias("last_cut"), *(delta.alias(name) for name, delta in zip(_DELTAS, deltas)))
+            proposed = (delta.alias(name) for name, delta in zip(_DELTAS, deltas))
+            return F.struct(*kept, cut_at.alias("last_cut"), *proposed)
 
         trend, neutral = trends(runs, number), regime == NEUTRAL
         cuts = neutral & trend["all_losses"] & (number - last_cut >= CUT_INTERVAL)

@@ -67,7 +67,8 @@ def regime_advice(extracted: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     """The advised regime per step, with its rationale: neutral if none is named, else exact or ``invalid``."""
     members = F.col("members")
     label = json.as_text(json.member(members, "regime"))
-    advised = F.when(~json.has_member(members, "regime"), NEUTRAL).when(label.isin(*REGIMES), label).otherwise("invalid")
+    unnamed = ~json.has_member(members, "regime")
+    advised = F.when(unnamed, NEUTRAL).when(label.isin(*REGIMES), label).otherwise("invalid")
     reason = json.as_text(json.member(members, "rationale"))
     readable = _members(extracted, REGIME_KIND).where(members.isNotNull())
     return readable.select(*keys, "step", advised.alias("advised_regime"), reason.alias("rationale"))

@@ -1,4 +1,4 @@
-"""Judging a pricing run from its outcomes and its base: accuracy, business KPIs and summaries."""
+"""Evaluating a pricing run from its outcomes and its base: accuracy, business KPIs and summaries."""
 
 from collections.abc import Mapping
 from functools import reduce

@@ -69,8 +69,15 @@ def zone_history() -> WindowSpec:
 
 
 def rolling_volume() -> Column:
-    """The mean of the non-null volumes in a zone's last 36 readings, however far apart they are."""
-    return F.avg("volume").over(zone_history().rowsBetween(1 - ROLLING_READINGS, 0)).alias("rolling_3h_volume")
+    """The mean of the non-null volumes in a zone's last 36 readings, however far apart they are.
+
+    Spark adds up a sliding frame anew for every row. Counts subtract exactly, so they come from two
+    running frames instead, which halves the cost. Sums do not: one spike would blur all later means.
+    """
+    history, start = zone_history(), Window.unboundedPreceding
+    total = F.sum(or_zero("volume")).over(history.rowsBetween(1 - ROLLING_READINGS, 0))
+    seen, dropped = (F.count("volume").over(history.rowsBetween(start, end)) for end in (0, -ROLLING_READINGS))
+    return F.try_divide(total, seen - dropped).alias("rolling_3h_volume")
 
 
 @dataclass(frozen=True)
@@ -101,21 +108,24 @@ class ZoneFeed:
         groups = series.groupingSets([["zone_id"], ["network_id"]], *ZONE).agg(
             F.sum("count").alias("deliveries"), F.count("*").alias("zones")
         )
-        of_a_network = F.col("zone_id").isNull()
+        of_a_network, limit = F.col("zone_id").isNull(), group_limit(self.deliveries.sparkSession)
+        # Each crowded network has over `limit` zones, so there are few enough of them to collect.
         return groups.agg(
-            or_zero(F.max(F.when(~of_a_network, F.col("deliveries")))).alias("zone_deliveries"),
-            or_zero(F.max(F.when(of_a_network, F.col("zones")))).alias("network_zones"),
-            or_zero(F.sum(F.when(of_a_network, F.col("zones")))).alias("all_zones"),
+            F.bool_or(~of_a_network & (F.col("deliveries") > limit)).alias("any_zone_crowded"),
+            F.collect_list(F.when(F.col("zones") > limit, F.col("network_id"))).alias("crowded_networks"),
+            (F.sum(F.when(of_a_network, F.col("zones"))) > limit).alias("pool_crowded"),
         ).first()
 
     def has_crowded_zone(self) -> bool:
         """Whether a zone has more deliveries than one task should take."""
-        return self._census.zone_deliveries > group_limit(self.deliveries.sparkSession)
-
-    def has_crowded_series(self, keys: Keys = NETWORK) -> bool:
-        """Whether a series may have more zones than one task should take at once."""
-        zones = self._census.network_zones if "network_id" in keys else self._census.all_zones
-        return zones > group_limit(self.deliveries.sparkSession)
+        return bool(self._census.any_zone_crowded)
+
+    def crowded_series(self, keys: Keys = NETWORK) -> Column | None:
+        """A condition for the rows of series that may have more zones than one task should take; None if none has."""
+        if "network_id" not in keys:
+            return F.lit(True) if self._census.pool_crowded else None
+        networks = self._census.crowded_networks
+        return F.col("network_id").isin(networks) if networks else None
 
     def current(self) -> DataFrame:
         """One reading per network, zone and tick."""

@@ -44,7 +44,8 @@ def approx_thresholds_to_date(features: DataFrame, keys: Keys = NETWORK) -> Data
         )
     )
     thresholds = (
-        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in THRESHOLD_QUANTILES.items()
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in THRESHOLD_QUANTILES.items()
     )
     return days.select(*keys, "as_of_date", "readings", *thresholds)
 

@@ -54,14 +54,15 @@ def running_total(
     )
 
 
-def spread_quantile(rows: DataFrame, keys: Keys, column: str, quantile: float, name: str) -> DataFrame:
+def spread_quantile(counted: DataFrame, keys: Keys, column: str, quantile: float, name: str) -> DataFrame:
     """The exact, linearly interpolated quantile per group, without any group meeting in one task.
 
-    Equal values are counted first. Each group then gets an opening row that owes as many values
-    as lie before the wanted position, so the running count turns positive just at that position.
+    ``counted`` has a row for each distinct value of a group, with its ``count``. Each group gets an
+    opening row that owes as many values as lie before the wanted position, so that the running count
+    turns positive just at that position.
     """
     value = F.col(column)
-    counts = materialize(rows.where(value.isNotNull()).groupBy(*keys, column).count())
+    counts = counted.where(value.isNotNull()).select(*keys, column, "count")
     wanted = (F.sum("count") - 1) * quantile
     openings = counts.groupBy(*keys).agg((-F.floor(wanted)).alias("count"), (wanted % 1).alias("fraction"))
     opened = counts.unionByName(openings, allowMissingColumns=True)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named
 from chargetide.functions.clock import clock_slot
-from chargetide.functions.numeric import or_zero
 from chargetide.operators.readings import ZoneFeed
 from chargetide.operators.skew import interpolated, spread_quantile
+from chargetide.sources.storage import materialize
 
 # A tick's utilization blends the mean over its zones with a high quantile of them.
 BUSY_QUANTILE = 0.9
@@ -35,32 +35,62 @@ def blend() -> Column:
     return (MEAN_WEIGHT * F.col("zone_mean") + BUSY_WEIGHT * F.col("zone_p90")).alias("utilization")
 
 
-def by_tick(features: DataFrame, keys: Keys = NETWORK, crowded: bool = True, also: Sequence[Column] = ()) -> DataFrame:
+def by_tick(
+    features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, with_load: bool = False
+) -> DataFrame:
     """One utilization per series and tick, which shows busy zones without following one outlier.
 
-    The quantile is exact. Pass ``crowded=False`` if a tick's zones are known to fit in one task.
+    The quantile is exact. ``crowded`` is a condition on the keys that picks the series with too
+    many zones for one task to sort a tick's; only those pay for the plan that spreads them.
     """
-    group = [*keys, "tick"]
-    measures = [F.count("utilization").alias("zones_used"), F.avg("utilization").alias("zone_mean"), *also]
-    if crowded:
-        busy = spread_quantile(features, group, "utilization", BUSY_QUANTILE, "zone_p90")
-        return features.groupBy(*group).agg(*measures).join(busy, group, "left").select("*", blend())
+    if crowded is None:
+        return _ranked_ticks(features, keys, with_load).select("*", blend())
+    ordinary = _ranked_ticks(features.where(~crowded), keys, with_load)
+    return ordinary.unionByName(_counted_ticks(features.where(crowded), keys, with_load)).select("*", blend())
 
-    # Ranks and plain aggregates stay in generated code and can spill, unlike `percentile`.
+
+def _ranked_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame:
+    """Sort each tick's zones. Ranks and plain aggregates stay in generated code and can spill."""
+    if "hour_start" in keys:
+        # An hour's ticks go to one task, so that the hourly mean needs no further shuffle.
+        features = features.repartition(*keys)
     ascending = Window.partitionBy("tick", *keys).orderBy(F.asc_nulls_last("utilization"))
     zones = F.count("utilization").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranked = features.withColumns({"rank": F.row_number().over(ascending), "wanted": (zones - 1) * BUSY_QUANTILE})
-    busy = interpolated(F.col("utilization"), F.col("rank") - F.floor("wanted"), F.col("wanted") % 1)
-    return ranked.groupBy(*group).agg(*measures, busy.alias("zone_p90")).select("*", blend())
+    return ranked.groupBy(*keys, "tick").agg(
+        F.count("utilization").alias("zones_used"),
+        F.avg("utilization").alias("zone_mean"),
+        interpolated(F.col("utilization"), F.col("rank") - F.floor("wanted"), F.col("wanted") % 1).alias("zone_p90"),
+        *(_load_totals() if with_load else ()),
+    )
 
 
-def by_hour(features: DataFrame, keys: Keys = NETWORK, crowded: bool = True, with_load: bool = False) -> DataFrame:
+def _counted_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame:
+    """Count each tick's equal utilizations in one pass over the readings, and work on those counts."""
+    tick = [*keys, "tick"]
+    counts = features.groupBy(*tick, "utilization").agg(
+        F.count("utilization").alias("count"), *(_load_totals() if with_load else ())
+    )
+    counts = materialize(counts)
+    totals = counts.groupBy(*tick).agg(
+        F.sum("count").alias("zones_used"),
+        F.try_divide(F.sum(F.col("utilization") * F.col("count")), F.sum("count")).alias("zone_mean"),
+        *(_merged_load_totals() if with_load else ()),
+    )
+    return totals.join(spread_quantile(counts, tick, "utilization", BUSY_QUANTILE, "zone_p90"), tick, "left")
+
+
+def by_hour(
+    features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, with_load: bool = False
+) -> DataFrame:
     """The mean of :func:`by_tick` per calendar hour of timed features, and on request the hour's load totals."""
     hour = (*keys, "hour_start")
-    together = features if crowded else features.repartition(*hour)
-    totals, merged = (_load_totals(), _merged_load_totals()) if with_load else ((), ())
-    hours = by_tick(together, hour, crowded, totals).groupBy(*hour)
-    return hours.agg(F.count("utilization").alias("ticks_used"), F.avg("utilization").alias("utilization"), *merged)
+    ticks = by_tick(features, hour, crowded, with_load)
+    return ticks.groupBy(*hour).agg(
+        F.count("utilization").alias("ticks_used"),
+        F.avg("utilization").alias("utilization"),
+        *(_merged_load_totals() if with_load else ()),
+    )
 
 
 def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ()) -> DataFrame:
@@ -72,7 +102,7 @@ def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ())
 
 def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
     """Each series' blended utilization per calendar hour. Unknown ticks and empty hours give no rows."""
-    return by_hour(feed.timed_features(), keys, feed.has_crowded_series(keys))
+    return by_hour(feed.timed_features(), keys, feed.crowded_series(keys))
 
 
 def load_profile(features: DataFrame, keys: Keys = NETWORK) -> DataFrame:
@@ -87,7 +117,7 @@ def load_profile(features: DataFrame, keys: Keys = NETWORK) -> DataFrame:
 
 def hourly_totals(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
     """:func:`hourly_utilization` together with each hour's load totals, for :func:`zone_profile`."""
-    return by_hour(feed.timed_features(), keys, feed.has_crowded_series(keys), with_load=True)
+    return by_hour(feed.timed_features(), keys, feed.crowded_series(keys), with_load=True)
 
 
 def zone_profile(hours: DataFrame, keys: Keys = NETWORK) -> DataFrame:

@@ -12,6 +12,7 @@ from chargetide.operators.base import analytical_base
 from chargetide.operators.calendar import tick_calendar
 from chargetide.operators.readings import ZoneFeed
 from chargetide.operators.sessions import clean_sessions
+from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 from chargetide.sources.inputs import read_input, spread
 from chargetide.sources.storage import Folder, materialize
@@ -36,8 +37,9 @@ class Datasets:
         return read_input(self.folder, name)
 
     def reusing_base(self) -> "Datasets":
-        """The same datasets on a base that is computed now, for jobs that use the base more than once."""
-        return replace(self, stored_base=materialize(self.base.drop("rolling_3h_volume")))
+        """The same datasets with the base computed now, for jobs that price it and then look at it again."""
+        unused = set(LOAD_COLUMNS) - {"total_volume", "queue_length_proxy"}
+        return replace(self, stored_base=materialize(self.base.drop(*unused)))
 
     @cached_property
     def sessions(self) -> DataFrame:

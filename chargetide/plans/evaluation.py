@@ -1,4 +1,4 @@
-"""Jobs that judge a pricing run: chart series, forecast accuracy and business KPIs."""
+"""Jobs that evaluate a pricing run: chart series, forecast accuracy and business KPIs."""
 
 from collections.abc import Mapping
 

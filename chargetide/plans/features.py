@@ -34,8 +34,7 @@ def zone_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def blended_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per network and tick, a blend of the mean and the exact 90th percentile of its zones' utilization."""
     feed = Datasets(spark, input_dir).feed
-    ticks = utilization.by_tick(feed.all_features(), crowded=feed.has_crowded_series())
-    return ticks.select(*NETWORK, "tick", "zones_used", "zone_mean", "zone_p90", "utilization")
+    return utilization.by_tick(feed.all_features(), crowded=feed.crowded_series())
 
 
 def approx_blended_utilization(spark: SparkSession, input_dir: str) -> DataFrame:

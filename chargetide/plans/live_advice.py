@@ -45,7 +45,8 @@ def live_advised_tariffs(
     def advised(rows: DataFrame) -> DataFrame:
         log = spark.read.schema(schemas.INPUTS["advice_replies"])
         replies = log.parquet(*(output.path(f"{REPLY_LOG}/{name}") for name in output.finished(f"{REPLY_LOG}/*")))
-        return tuning.tune(advice.with_advice(rows, advice.extract_advice(replies), settings=settings), settings=settings)
+        steered = advice.with_advice(rows, advice.extract_advice(replies), settings=settings)
+        return tuning.tune(steered, settings=settings)
 
     _ask(steps.withColumn("question", _regime_question(settings)), advice.REGIME_KIND, "regimes", adviser, output)
     last_step = steps.agg(F.max("step")).first()[0] or 0

@@ -10,6 +10,7 @@ WITH metrics AS (
     SELECT network_id, metric, least(floor(round(30 * (x - lo) / (hi - lo), 6)), 29)::INT AS bin_no, count(*) AS n
     FROM metrics JOIN ranges USING (network_id, metric) WHERE x IS NOT NULL GROUP BY ALL
 )
-SELECT network_id, metric, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_low, lo + (bin_no + 1) * (hi - lo) / 30 AS bin_high,
+SELECT network_id, metric, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_low,
+    lo + (bin_no + 1) * (hi - lo) / 30 AS bin_high,
     coalesce(n, 0) AS slots
 FROM (SELECT *, unnest(range(30))::INT AS bin_no FROM ranges) LEFT JOIN counts USING (network_id, metric, bin_no)

@@ -1,5 +1,6 @@
 -- uses: analytical_base
-SELECT network_id, count(*) AS total_records, sum(sessions_count)::BIGINT AS total_sessions, sum(b.total_kwh) AS total_kwh,
+SELECT network_id, count(*) AS total_records, sum(sessions_count)::BIGINT AS total_sessions,
+    sum(b.total_kwh) AS total_kwh,
     sum(base_revenue) AS total_revenue, avg(sessions_count) AS mean_sessions, avg(b.total_kwh) AS mean_kwh,
     avg(base_revenue) AS mean_revenue, avg(b.total_kwh / sessions_count) AS mean_kwh_per_session,
     avg(base_revenue / sessions_count) AS mean_revenue_per_session, avg(mean_utilization) AS utilization_mean,

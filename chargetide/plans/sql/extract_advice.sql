@@ -8,7 +8,8 @@ WITH pieces AS (
 ), chosen AS (
     SELECT network_id, step, kind, count(DISTINCT reply_id) AS replies,
         min({'attempt': attempt, 'reply_id': reply_id, 'piece': piece}) FILTER (json_valid(piece)
-            AND NOT regexp_matches(regexp_replace(piece, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]|(?i)nan|inf')) AS best
+            AND NOT regexp_matches(regexp_replace(piece, '"([^"\\]|\\.)*"', '""', 'g'),
+                ',\s*[\]}]|(?i)nan|inf')) AS best
     FROM pieces GROUP BY ALL
 )
 SELECT network_id, step, kind, replies, best.reply_id, best.attempt, best.piece AS advice_json FROM chosen

@@ -1,7 +1,8 @@
 -- uses: rule_steps, extract_advice, advice_members
 WITH labels AS (
     SELECT network_id, step, CASE WHEN title IS NULL THEN 'neutral'
-        WHEN content::VARCHAR IN ('"surge"', '"neutral"', '"discount"') THEN content ->> '$' ELSE 'invalid' END AS advised_regime
+        WHEN content::VARCHAR IN ('"surge"', '"neutral"', '"discount"') THEN content ->> '$'
+            ELSE 'invalid' END AS advised_regime
     FROM extract_advice LEFT JOIN (SELECT * FROM advice_members WHERE title = 'regime') USING (network_id, step, kind)
     WHERE kind = 'regime' AND advice_json IS NOT NULL
 )

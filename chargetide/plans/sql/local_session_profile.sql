@@ -9,7 +9,8 @@ WITH zoned AS (
     FROM (SELECT *, timezone(used_zone, timezone('UTC', connected_at)) AS clock FROM zoned) GROUP BY ALL
 ), hours AS (
     SELECT network_id, hour_of_day,
-        (sum(sessions_count) >= quantile_cont(sum(sessions_count)::DOUBLE, 0.75) OVER (PARTITION BY network_id))::INT AS is_peak_hour
+        (sum(sessions_count) >= quantile_cont(sum(sessions_count)::DOUBLE, 0.75)
+            OVER (PARTITION BY network_id))::INT AS is_peak_hour
     FROM slots GROUP BY network_id, hour_of_day
 )
 SELECT network_id, hour_of_day, day_of_week, (day_of_week >= 5)::INT AS is_weekend, is_peak_hour, sessions_count,

@@ -7,7 +7,8 @@ WITH hours AS (
     WHERE now.utilization IS NOT NULL
 ), periods AS (
     SELECT network_id, hour_of_day, CASE WHEN usual >= round(quantile_cont(usual, 0.75) OVER network, 9) THEN 'peak'
-        WHEN usual <= round(quantile_cont(usual, 0.25) OVER network, 9) THEN 'off_peak' ELSE 'shoulder' END AS day_period
+        WHEN usual <= round(quantile_cont(usual, 0.25) OVER network, 9) THEN 'off_peak'
+            ELSE 'shoulder' END AS day_period
     FROM (SELECT network_id, hour_of_day, round(avg(utilization), 6) AS usual FROM hours GROUP BY ALL)
     WINDOW network AS (PARTITION BY network_id)
 )

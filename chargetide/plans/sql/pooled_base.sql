@@ -1,12 +1,15 @@
 -- uses: session_profile, zone_features, rolling_volume
 WITH demand AS (
-    SELECT hour_of_day, day_of_week, is_weekend, sum(sessions_count)::BIGINT AS sessions_count, sum(total_kwh) AS total_kwh
+    SELECT hour_of_day, day_of_week, is_weekend, sum(sessions_count)::BIGINT AS sessions_count,
+        sum(total_kwh) AS total_kwh
     FROM session_profile GROUP BY ALL
 ), peaks AS (
-    SELECT hour_of_day, (sum(sessions_count) >= quantile_cont(sum(sessions_count)::DOUBLE, 0.75) OVER ())::INT AS is_peak_hour
+    SELECT hour_of_day, (sum(sessions_count) >= quantile_cont(sum(sessions_count)::DOUBLE, 0.75)
+        OVER ())::INT AS is_peak_hour
     FROM demand GROUP BY hour_of_day
 ), ticks AS (
-    SELECT tick, ts, 0.4 * avg(utilization) + 0.6 * quantile_cont(utilization, 0.9) AS u FROM zone_features GROUP BY tick, ts
+    SELECT tick, ts, 0.4 * avg(utilization) + 0.6 * quantile_cont(utilization, 0.9) AS u FROM zone_features
+    GROUP BY tick, ts
 ), usual AS (
     SELECT hour(h) AS hour_of_day, isodow(h) - 1 AS day_of_week, round(avg(u), 9) AS mean_utilization
     FROM (SELECT date_trunc('hour', ts) AS h, avg(u) AS u FROM ticks GROUP BY ALL) GROUP BY ALL

@@ -8,7 +8,8 @@ WITH files AS (
     SELECT *, unnest(range(2, len(titles) + 1)) AS place FROM lines
     WHERE regexp_full_match(fields[1], ' *\d{1,18} *')
 )
-SELECT file_id, network_id, matrix_kind, try_cast(fields[1] AS BIGINT) AS tick, try_cast(titles[place] AS BIGINT) AS zone_id,
+SELECT file_id, network_id, matrix_kind, try_cast(fields[1] AS BIGINT) AS tick,
+    try_cast(titles[place] AS BIGINT) AS zone_id,
     CASE WHEN regexp_full_match(fields[place], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast(fields[place] AS DOUBLE)) THEN try_cast(fields[place] AS DOUBLE) END AS reading
 FROM cells

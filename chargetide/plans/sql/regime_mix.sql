@@ -8,5 +8,6 @@ WITH members AS (
         unnest(['surge', 'neutral', 'discount']) AS regime
     FROM members
 )
-SELECT network_id, population, regime, count(*) FILTER (own = regime) AS slots, 100 * avg((own = regime)::INT) AS share_pct
+SELECT network_id, population, regime, count(*) FILTER (own = regime) AS slots,
+    100 * avg((own = regime)::INT) AS share_pct
 FROM tried GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: adaptive_tariffs, analytical_base
 WITH final AS (
-    SELECT network_id, epsilon, alpha, beta FROM adaptive_tariffs QUALIFY step = max(step) OVER (PARTITION BY network_id)
+    SELECT network_id, epsilon, alpha, beta FROM adaptive_tariffs
+    QUALIFY step = max(step) OVER (PARTITION BY network_id)
 )
 SELECT network_id, time_step, hour_of_day, day_of_week, is_peak_hour, mean_utilization, epsilon, alpha, beta,
     CASE WHEN u > 0.48 THEN 'surge' WHEN u < 0.36 THEN 'discount' WHEN u IS NOT NULL THEN 'neutral' END AS regime,

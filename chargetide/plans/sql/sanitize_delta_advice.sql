@@ -11,7 +11,8 @@ WITH items AS (
     FROM items
 ), replies AS (
     SELECT network_id, step, count(advice_json) > 0 AND count(title) = count(x) AS accepted,
-        coalesce(max(x) FILTER (title = 'delta_epsilon'), 0) AS e, coalesce(max(x) FILTER (title = 'delta_alpha'), 0) AS a,
+        coalesce(max(x) FILTER (title = 'delta_epsilon'), 0) AS e,
+        coalesce(max(x) FILTER (title = 'delta_alpha'), 0) AS a,
         coalesce(max(x) FILTER (title = 'delta_beta'), 0) AS b
     FROM extract_advice LEFT JOIN numbers USING (network_id, step, kind) WHERE kind = 'delta' GROUP BY network_id, step
 )

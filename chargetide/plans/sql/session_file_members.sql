@@ -4,7 +4,8 @@ WITH records AS (
     SELECT file_id, network_id, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS record
     FROM session_file_shapes
 ), members AS (
-    SELECT *, list_reverse(json_keys(record)) AS names, list_reverse(json_extract(record, '$.*')) AS contents FROM records
+    SELECT *, list_reverse(json_keys(record)) AS names, list_reverse(json_extract(record, '$.*')) AS contents
+    FROM records
 )
 SELECT file_id, record_no, network_id, names,
     contents[list_position(names, 'sessionID')] AS id, contents[list_position(names, 'stationID')] AS station,

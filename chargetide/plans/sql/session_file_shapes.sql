@@ -6,7 +6,8 @@ WITH documents AS (
     FROM session_files
 ), arrays AS (
     SELECT *, CASE json_type(doc) WHEN 'ARRAY' THEN doc
-        ELSE list_reverse(json_extract(doc, '$.*'))[list_position(list_reverse(json_keys(doc)), 'sessions')] END AS records
+        ELSE list_reverse(json_extract(doc, '$.*'))[list_position(list_reverse(json_keys(doc)),
+            'sessions')] END AS records
     FROM documents
 )
 SELECT file_id, network_id, received_at, body, json_extract(records, '$[*]') AS records,

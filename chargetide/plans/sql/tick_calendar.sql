@@ -1,5 +1,6 @@
 WITH clock AS (
-    SELECT tick, try_strptime(printf('%04d-%d-%d %d:%d:%d', cal_year, cal_month, cal_day, cal_hour, cal_minute, cal_second),
+    SELECT tick, try_strptime(printf('%04d-%d-%d %d:%d:%d', cal_year, cal_month, cal_day, cal_hour, cal_minute,
+        cal_second),
         '%Y-%m-%d %H:%M:%S') AS ts
     FROM time_index
     WHERE cal_year BETWEEN 1 AND 9999 AND cal_hour BETWEEN 0 AND 23 AND cal_second BETWEEN 0 AND 59

@@ -1,5 +1,6 @@
 -- uses: adaptive_tariffs, score_tariffs
-SELECT network_id, count(*) AS steps_run, sum(fixed.revenue_new) AS fixed_revenue, sum(tuned.revenue_new) AS tuned_revenue,
+SELECT network_id, count(*) AS steps_run, sum(fixed.revenue_new) AS fixed_revenue,
+    sum(tuned.revenue_new) AS tuned_revenue,
     round(100 * (tuned_revenue / fixed_revenue - 1), 9) AS tuning_gain_pct,
     avg(tuned.reward) - avg(fixed.reward) AS mean_reward_change, max(abs(tuned.p_new - fixed.p_new)) AS max_price_change
 FROM adaptive_tariffs tuned JOIN score_tariffs fixed USING (network_id, step) GROUP BY network_id

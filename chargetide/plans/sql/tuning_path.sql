@@ -1,6 +1,7 @@
 -- Every step of loop_steps, priced and scored with the parameters that the steps before it led to.
 WITH RECURSIVE steps AS MATERIALIZED (
-    SELECT *, bool_or(regime = 'surge') OVER recent AS any_surge, bool_or(regime = 'discount') OVER recent AS any_discount,
+    SELECT *, bool_or(regime = 'surge') OVER recent AS any_surge,
+        bool_or(regime = 'discount') OVER recent AS any_discount,
         bool_and(u_actual > 0.8) OVER recent AS all_overloaded
     FROM loop_steps WINDOW recent AS (PARTITION BY series ORDER BY step ROWS 2 PRECEDING)
 ), walk AS (
@@ -14,16 +15,19 @@ WITH RECURSIVE steps AS MATERIALIZED (
     FROM (
         SELECT s.series, s.step, w.last_cut, w.next_e AS e, w.next_a AS a, w.next_b AS b, w.gain AS g1,
             least(22, greatest(10, CASE regime WHEN 'surge' THEN 15 * (1 + next_a * (u_pred - 0.48))
-                WHEN 'discount' THEN 15 - next_b * (0.36 - u_pred) ELSE 15 * (1 + 0.1 * (u_pred - 0.36) / 0.12) END)) AS price,
+                WHEN 'discount' THEN 15 - next_b * (0.36 - u_pred)
+                    ELSE 15 * (1 + 0.1 * (u_pred - 0.36) / 0.12) END)) AS price,
             -next_e * (price - 15) / 15 AS free_shift,
             CASE regime WHEN 'surge' THEN greatest(free_shift, -0.3) WHEN 'discount' THEN least(free_shift, 0.4)
                 ELSE least(greatest(free_shift, -0.25), 0.25) END AS moved,
             round(100 * (price * 9 * demand_volume * greatest(0.01, 1 + moved) / (135 * demand_volume) - 1), 9) AS g0,
             greatest(g0, w.gain, w.gain_before) AS best,
             if(s.step >= 2, 0.1 / (1 + 0.001 * s.step::DOUBLE), 0) AS rate,
-            s.step >= 2 AND delta_epsilon IS NULL AND regime = 'neutral' AND best < 0 AND s.step - w.last_cut >= 5 AS cuts,
+            s.step >= 2 AND delta_epsilon IS NULL AND regime = 'neutral' AND best < 0 AND s.step - w.last_cut
+                >= 5 AS cuts,
             coalesce(if(delta_epsilon > 0 AND best < 0, 0, delta_epsilon),
-                CASE WHEN cuts THEN -0.02 WHEN regime = 'neutral' AND least(g0, w.gain, w.gain_before) > 2 THEN 0.01 ELSE 0 END) AS de,
+                CASE WHEN cuts THEN -0.02 WHEN regime = 'neutral' AND least(g0, w.gain, w.gain_before) > 2 THEN 0.01
+                    ELSE 0 END) AS de,
             coalesce(if(delta_alpha < 0 AND regime = 'surge' AND all_overloaded, 0, delta_alpha),
                 if(any_surge AND best < 5, 0.05, 0)) AS da,
             coalesce(delta_beta, if(any_discount AND best < 0, 0.05, 0)) AS db

@@ -45,11 +45,9 @@ def stream_input(folder: Folder, name: str, files_per_batch: int | None = None)
     entry = f"{name}.parquet"
     if not folder.exists(entry):
         raise MissingInputError(f"Input '{name}' is missing: {folder.root} holds no {entry}")
-    reader = folder.spark.readStream.schema(schemas.INPUTS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a lone file is given as a pattern.
-    return reader.parquet(folder.path(entry if folder.is_folder(entry) else f"{{{entry}}}"))
+    pattern = entry if folder.is_folder(entry) else f"{{{entry}}}"
+    return folder.stream_parquet(pattern, schemas.INPUTS[name], files_per_batch)
 
 
 def read_session_lines(folder: Folder) -> DataFrame | None:

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FINISHED_MARKER = "_SUCCESS"
+_TABLE_CONTENT = "{part-,_,.}*"
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -17,7 +18,7 @@ class MissingInputError(FileNotFoundError):
 
 
 class Folder:
-    """A folder whose entries are tables. Writing a table replaces an earlier one of that name.
+    """A folder whose entries are tables. Writing one replaces an earlier table of that name, and nothing else.
 
     Without a ``root``, a fresh folder is named inside the cluster's shared checkpoint folder.
     """
@@ -46,28 +47,42 @@ class Folder:
         """The last path parts of the completely written tables that match a name or glob pattern."""
         return [marker.getPath().getParent().getName() for marker in self._glob(f"{pattern}/{_FINISHED_MARKER}")]
 
-    def _glob(self, pattern: str) -> list:
+    def _glob(self, pattern: str) -> Sequence:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
-        return list(path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or [])
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+        if self.exists(name):
+            foreign = len(self._glob(f"{name}/*")) - len(self._glob(f"{name}/{_TABLE_CONTENT}"))
+            if foreign or not self.is_folder(name):
+                raise FileExistsError(f"Not replacing {self.path(name)}: it is not a table that Spark wrote")
+        return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def write_parquet(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows as Parquet and return the stored table."""
-        _replacing(rows).parquet(self.path(name))
+        self._writer(rows, name).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows as CSV with a header and return the stored table. Numbers lose no digits."""
-        _replacing(rows).options(**_ISO_UTC).csv(self.path(name), header=True, escape='"')
+        self._writer(rows, name).options(**_ISO_UTC).csv(self.path(name), header=True, escape='"')
         return self.spark.read.options(**_ISO_UTC).csv(self.path(name), rows.schema, header=True, escape='"')
 
     def write_json(self, rows: DataFrame, name: str) -> None:
         """Store rows as JSON Lines, with instants in ISO 8601 UTC."""
-        _replacing(rows).options(**_ISO_UTC).json(self.path(name), ignoreNullFields=False)
+        self._writer(rows, name).options(**_ISO_UTC).json(self.path(name), ignoreNullFields=False)
 
     def write_text(self, lines: DataFrame, name: str) -> None:
         """Store a single string column as lines of text."""
-        _replacing(lines).text(self.path(name))
+        self._writer(lines, name).text(self.path(name))
+
+    def stream_parquet(self, pattern: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the Parquet files in a folder, or under a glob pattern, as a stream, oldest first."""
+        reader = self.spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path(pattern))
 
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read what :meth:`write_json` stored."""
@@ -114,7 +129,3 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
-
-
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

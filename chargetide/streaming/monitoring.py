@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, ZONE
 from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, clock_as_utc, hour_number
-from chargetide.operators import periods, pricing, readings, zones
+from chargetide.operators import periods, pricing, zones
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.inputs import stream_input
 from chargetide.sources.storage import Folder
 from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.readings import HourlyUtilization, ReadingHistory
-from chargetide.streaming.runner import catch_up
+from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 # A reading received more than this long after its tick is of no use for alerting.
 ALERT_DEADLINE_HOURS = 6
@@ -29,11 +29,11 @@ _DAILY_ERRORS = """
 
 
 def stream_congestion_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert whenever a zone has run above 80% utilization for three hours in a row.
 
-    Lateness is judged by each row's own arrival time, so batching never changes the result. An alert
+    Lateness is decided by each row's own arrival time, so batching never changes the result. An alert
     is written once, and again only if a timely correction changes or withdraws it.
     """
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "congestion_alerts"
@@ -60,7 +60,7 @@ def stream_congestion_alerts(
         standing = alerts.read(version - 1, touched).where(at_stake & F.col("stands"))
         alerts.upsert(_alert_changes(zones.congestion_alerts(hours).where(at_stake), standing), version)
 
-    catch_up(stream_input(data.folder, "zone_readings", files_per_batch), watch, output, name)
+    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), watch, output, name, pace)
     return alerts.read().where("stands").drop("stands")
 
 
@@ -76,7 +76,7 @@ def stream_forecast_monitor(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Check outlooks against live readings, and keep each network's daily forecast error current.
 
@@ -87,8 +87,8 @@ def stream_forecast_monitor(
     hours = HourlyUtilization(data, output, name)
     outlooks = UpsertTable(output, f"{name}/outlooks", _OUTLOOKS, (*NETWORK, *SLOT), ("issued_at", "outlook_id"))
     errors = UpsertTable(output, f"{name}/table", _DAILY_ERRORS, _NETWORK_DAY)
-    arriving_readings = stream_input(data.folder, "zone_readings", files_per_batch)
-    arriving_outlooks = stream_input(data.folder, "utilization_outlooks", files_per_batch)
+    arriving_readings = stream_input(data.folder, "zone_readings", pace.files_per_batch)
+    arriving_outlooks = stream_input(data.folder, "utilization_outlooks", pace.files_per_batch)
     day = F.to_date("hour_start").alias("usage_date")
     calendar_hours = data.calendar.select(day, "hour_start").distinct()
     calendar_days = data.calendar.select(day, "day_of_week").distinct()
@@ -105,5 +105,5 @@ def stream_forecast_monitor(
         # A day that has lost its last pair is stored without values, which hides its earlier row.
         errors.upsert(days.join(revised, list(_NETWORK_DAY), "left"), version)
 
-    catch_up(arriving_readings.unionByName(arriving_outlooks, allowMissingColumns=True), compare, output, name)
+    follow(arriving_readings.unionByName(arriving_outlooks, allowMissingColumns=True), compare, output, name, pace)
     return errors.read().where(F.isnotnull("hours_used"))

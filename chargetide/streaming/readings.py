@@ -18,7 +18,7 @@ from chargetide.sources import schemas
 from chargetide.sources.inputs import stream_input
 from chargetide.sources.storage import Folder
 from chargetide.sources.versioned import CarriedState, UpsertTable
-from chargetide.streaming.runner import catch_up
+from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 _TIMED_READINGS = """
     tick bigint, hour_start timestamp_ntz, network_id bigint, zone_id bigint,
@@ -68,11 +68,11 @@ class HourlyUtilization:
         touched = self._history.add(deliveries, version).select(*NETWORK, "hour_start").distinct()
         features = self._history.features(version, touched, touched)
         crowded = self._has_many_zones and is_crowded(features, (*NETWORK, "tick"))
-        return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
+        return self.table.upsert(utilization.by_hour(features, crowded=F.lit(True) if crowded else None), version)
 
 
 def current_readings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge new deliveries into a stored table of one reading per zone and tick, in any order of arrival."""
     output, name = Folder(spark, output_dir), "current_readings"
@@ -81,22 +81,22 @@ def current_readings(
     def merge(deliveries: DataFrame, version: int) -> None:
         table.upsert(readings.current_readings(deliveries), version)
 
-    catch_up(stream_input(Folder(spark, input_dir), "zone_readings", files_per_batch), merge, output, name)
+    follow(stream_input(Folder(spark, input_dir), "zone_readings", pace.files_per_batch), merge, output, name, pace)
     return table.read()
 
 
 def stream_hourly_utilization(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each network's hourly blended utilization current as readings, late rows and corrections arrive."""
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "hourly_utilization"
     hours = HourlyUtilization(data, output, name)
-    catch_up(stream_input(data.folder, "zone_readings", files_per_batch), hours.revise, output, name)
+    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), hours.revise, output, name, pace)
     return hours.table.read()
 
 
 def stream_rolling_volume(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every zone's latest rolling volume current, as a live feature for forecasting.
 
@@ -120,5 +120,5 @@ def stream_rolling_volume(
         )
         latest.upsert(zones.select("*", "newest.*"), version)
 
-    catch_up(stream_input(data.folder, "zone_readings", files_per_batch), advance, output, name)
+    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), advance, output, name, pace)
     return latest.read()

@@ -1,29 +1,46 @@
 """Running a stream into versioned tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from chargetide.sources.storage import Folder
 
 
-def catch_up(
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input: by default all that has arrived, in one batch, and then it stops.
+
+    With ``poll_seconds`` it keeps looking for new files until it is stopped.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def follow(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
     output: Folder,
     name: str,
+    pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Hand everything that has arrived since the last run to ``apply_batch(rows, version)``, then stop.
+    """Hand what has arrived since the last run to ``apply_batch(rows, version)``, until the stream ends.
 
     Progress is kept in the output folder. After a stop, Spark repeats the unfinished batch with the
     same rows and version, which the versioned tables take as a replacement: each row counts once.
     """
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
         .outputMode(output_mode)
         .option("checkpointLocation", output.path(f"{name}/progress"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

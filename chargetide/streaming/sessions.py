@@ -10,7 +10,7 @@ from chargetide.sources import session_files
 from chargetide.sources.inputs import stream_input
 from chargetide.sources.storage import Folder
 from chargetide.sources.versioned import UpsertTable
-from chargetide.streaming.runner import catch_up
+from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 _SESSION = (*NETWORK, "session_id")
 _LAST_SENT = ("received_at", "file_id", "record_no")
@@ -21,7 +21,7 @@ _CURRENT_SESSIONS = """
 
 
 def stream_session_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert the records of arriving session files into a table of current sessions, quarantining bad ones."""
     output, name = Folder(spark, output_dir), "current_sessions"
@@ -32,7 +32,7 @@ def stream_session_files(
         output.write_parquet(session_files.rejects(parsed), f"{name}/quarantine/version={version}")
         current.upsert(latest_by(session_files.good_records(parsed), _SESSION, _LAST_SENT), version)
 
-    catch_up(stream_input(Folder(spark, input_dir), "session_files", files_per_batch), ingest, output, name)
+    follow(stream_input(Folder(spark, input_dir), "session_files", pace.files_per_batch), ingest, output, name, pace)
     return current.read().drop("received_at", "record_no")
 
 
@@ -41,7 +41,7 @@ def stream_session_profile(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each network's hour-of-week session profile and peak hours current as raw sessions arrive.
 
@@ -49,7 +49,7 @@ def stream_session_profile(
     too late. Any new session can move the peak threshold, so its whole network is flagged anew.
     """
     output, name = Folder(spark, output_dir), "session_profile"
-    raw = stream_input(Folder(spark, input_dir), "charging_sessions", files_per_batch)
+    raw = stream_input(Folder(spark, input_dir), "charging_sessions", pace.files_per_batch)
     running = sessions.slot_totals(sessions.clean_sessions(raw))
     totals = UpsertTable(output, f"{name}/totals", running.schema, (*NETWORK, *SLOT))
     profile_schema = sessions.session_profile(empty(spark, running.schema)).schema
@@ -59,5 +59,5 @@ def stream_session_profile(
         networks = totals.upsert(changed, version).select(*NETWORK).distinct()
         profile.upsert(sessions.session_profile(totals.read(version, networks), settings=settings), version)
 
-    catch_up(running, publish, output, name, "update")
+    follow(running, publish, output, name, pace, "update")
     return profile.read()

@@ -12,7 +12,7 @@ from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 from chargetide.sources.inputs import stream_input
 from chargetide.sources.storage import Folder, materialize
 from chargetide.sources.versioned import CarriedState, UpsertTable
-from chargetide.streaming.runner import catch_up
+from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 _TARIFFS = """
     network_id bigint, hour_of_day int, day_of_week int, outlook_id bigint, issued_at timestamp,
@@ -37,7 +37,7 @@ def stream_live_tariffs(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Reprice a slot whenever a newer outlook arrives, and keep the published tariff table current.
 
@@ -52,8 +52,8 @@ def stream_live_tariffs(
         revised = output.write_parquet(outlooks, f"{name}/last_batch")
         tariffs.upsert(pricing.decide(pricing.with_parameters(revised, networks, settings), settings), version)
 
-    latest = pricing.latest_outlooks(stream_input(data.folder, "utilization_outlooks", files_per_batch))
-    catch_up(latest, reprice, output, name, "update")
+    latest = pricing.latest_outlooks(stream_input(data.folder, "utilization_outlooks", pace.files_per_batch))
+    follow(latest, reprice, output, name, pace, "update")
     return tariffs.read()
 
 
@@ -77,7 +77,9 @@ def stream_adaptive_tariffs(
     return tune_arriving_steps(spark, input_dir, output.root, settings)
 
 
-def tune_arriving_steps(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tune_arriving_steps(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Carry each network's tuning on through the steps newly put in folders under ``adaptive_tariffs/steps``.
 
     A network's steps must arrive without gaps. Convergence looks back two windows less one step, so
@@ -100,5 +102,5 @@ def tune_arriving_steps(spark: SparkSession, input_dir: str, output_dir: str, se
         recent = aged.where(F.col("age") < 2 * settings.convergence_window - 1).select(*carried.columns)
         state.save(carried.join(active, list(NETWORK), "left_anti").unionByName(recent), version)
 
-    catch_up(spark.readStream.schema(_STEPS).parquet(output.path(f"{STEP_INBOX}/*")), advance, output, _TUNING)
+    follow(output.stream_parquet(f"{STEP_INBOX}/*", _STEPS, pace.files_per_batch), advance, output, _TUNING, pace)
     return outcomes.read()

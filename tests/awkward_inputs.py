@@ -65,8 +65,8 @@ def _calendar(draw):
     """Shuffled tick numbers over a change of clocks, with shared and impossible times among them."""
     times = [row[1:] for row in time_index(TICKS, minutes=40)]
     impossible = [(2025, 2, 30, 0, 0, 0), (2025, 3, 24, 0, 0, 60), (0, 1, 1, 0, 0, 0), (2**31 - 1, -1, 0, 24, 60, 0)]
-    ticks = draw.sample(range(TICKS), TICKS)
-    return [(tick, *_mostly(draw, time, draw.choice(times), draw.choice(impossible))) for tick, time in zip(ticks, times)]
+    spoiled = [_mostly(draw, time, draw.choice(times), draw.choice(impossible)) for time in times]
+    return [(tick, *time) for tick, time in zip(draw.sample(range(TICKS), TICKS), spoiled)]
 
 
 def _readings(draw):
@@ -88,7 +88,8 @@ def _sessions(draw):
     rows = []
     for _ in range(3000):
         start = 30 * draw.randrange(1500)
-        times = (_time_text(draw, at(minutes=minute)) for minute in (start, start + draw.choice([-30, 0, 30, 300, 4000])))
+        end = start + draw.choice([-30, 0, 30, 300, 4000])
+        times = (_time_text(draw, at(minutes=minute)) for minute in (start, end))
         station = draw.choice([None, "", "unknown", "A", "a", " A", 'q"\n,', "站"])
         identity = (_mostly(draw, str(draw.randrange(2000)), None, "", " "), draw.choice(NETWORKS), station)
         rows.append((*identity, *times, _dirty(draw, round(draw.uniform(0, 40), 3)), at(days=draw.randrange(-8, 14))))
@@ -107,7 +108,8 @@ def _session_files(draw):
         return _mostly(draw, {name: value for name, value in members.items() if draw.random() < 0.97}, None, 1, [])
 
     def body():
-        text = json.dumps(_mostly(draw, records := [record() for _ in range(40)], {"sessions": records}, {"x": records}))
+        records = [record() for _ in range(40)]
+        text = json.dumps(_mostly(draw, records, {"sessions": records}, {"x": records}))
         return _mostly(draw, text, None, "", "[]", text[:-3], text + text, text[:-1] + ",]", "[NaN]")
 
     return [(file_id, draw.choice(NETWORKS[:3]), body(), at(days=draw.randrange(3))) for file_id in range(-30, 30)]
@@ -146,7 +148,8 @@ def _replies(draw):
         damaged = (None, "", text[:-1], f"{text} {text}", text.replace('"', "'"), text[:-1] + ', "regime": "surge"}')
         return _mostly(draw, draw.choice([text, f"```json\n{text}\n```", f"So: ```{text}"]), *damaged)
 
-    asked = ((draw.choice(NETWORKS), draw.randrange(-1, 170), draw.choice(["regime", "delta", "Delta"])) for _ in range(3000))
+    kinds = ("regime", "delta", "Delta")
+    asked = ((draw.choice(NETWORKS), draw.randrange(-1, 170), draw.choice(kinds)) for _ in range(3000))
     rows = [(reply_id, *about, draw.randrange(3), reply(), at()) for reply_id, about in enumerate(asked)]
     return rows + rows[:100]
 

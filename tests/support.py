@@ -40,7 +40,9 @@ def deliver(folder, name: str, rows) -> None:
     parts = Path(folder) / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow(rows, schemas.INPUTS[name])
-    pq.write_table(content, parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    # Spark ignores names that start with a dot, so a running stream never sees half a file.
+    pq.write_table(content, parts / ".incoming")
+    (parts / ".incoming").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def input_folder(folder, **tables) -> str:

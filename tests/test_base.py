@@ -23,12 +23,16 @@ def session(hour, network_id=1, received=None):
 
 def test_the_last_delivery_wins_whole_and_ties_go_to_the_greater_values(spark):
     deliveries = [
-        *((1, 1, 1, 9.0, 9.0, at()), (1, 1, 1, None, NAN, at(hours=1))),
-        *((1, 1, 2, NAN, 9.0, at()), (1, 1, 2, -1.0, None, at()), (1, 1, 2, -1.0, -5.0, at())),
-        *((2, 1, 2, 4.0, float("inf"), at()),) * 2,
+        (1, 1, 1, 9.0, 9.0, at()),
+        (1, 1, 1, None, NAN, at(hours=1)),
+        (1, 1, 2, NAN, 9.0, at()),
+        (1, 1, 2, -1.0, None, at()),
+        (1, 1, 2, -1.0, -5.0, at()),
+        *[(2, 1, 2, 4.0, float("inf"), at())] * 2,
     ]
     current = readings.current_readings(table(spark, "zone_readings", deliveries))
-    assert values(current, "occupancy", "volume", by=["network_id", "tick"]) == [(None, None), (-1.0, -5.0), (4.0, None)]
+    measures = values(current, "occupancy", "volume", by=["network_id", "tick"])
+    assert measures == [(None, None), (-1.0, -5.0), (4.0, None)]
 
 
 def test_features_of_odd_zones_and_unknown_ticks(spark, tmp_path):
@@ -47,6 +51,7 @@ def test_features_of_odd_zones_and_unknown_ticks(spark, tmp_path):
 
 def test_rolling_volume_counts_rows_in_time_order_and_skips_nulls(spark, tmp_path):
     volumes = [None if n % 5 == 0 else float(n * n) for n in range(40)]
+    volumes[1] = 1e30
     backwards = [(200 - tick, *parts) for tick, *parts in time_index(120, minutes=5)]
     rows = [(1, 1, 199 - 3 * n, 1.0, volume, at()) for n, volume in enumerate(volumes)]
     rolled = features.rolling_volume(spark, input_folder(tmp_path, time_index=backwards, zone_readings=rows))
@@ -59,7 +64,8 @@ def test_the_busy_zone_quantile_is_exact_on_both_plans(spark, crowded, is_crowde
     draw = random.Random(1)
     ticks = [[draw.choice([0.0, 0.5, draw.uniform(-1, 2)]) for _ in range(n)] for n in (0, 1, 2, 3, 10, 11, 21, 2000)]
     rows = [(1, tick, value) for tick, zones in enumerate(ticks) for value in (*zones, None)]
-    blended = utilization.by_tick(table(spark, "network_id long, tick long, utilization double", rows), crowded=is_crowded)
+    measured = table(spark, "network_id long, tick long, utilization double", rows)
+    blended = utilization.by_tick(measured, crowded=F.lit(is_crowded))
     expected = [0.4 * np.mean(zones) + 0.6 * np.quantile(zones, 0.9) if zones else None for zones in ticks]
     assert values(blended, "utilization", by="tick") == pytest.approx(expected)
     assert values(blended, "zones_used", by="tick") == [len(zones) for zones in ticks]
@@ -107,23 +113,31 @@ def test_local_profile_follows_daylight_saving_and_falls_back_to_utc(spark):
     rows = [(number, "s", "A", summer, None, 1.0) for number in range(7)] + [(0, "s", "A", winter, None, 1.0)]
     profile = sessions.local_session_profile(table(spark, schemas.SESSIONS, rows), networks)
     assert values(profile, "hour_of_day", "day_of_week", "time_zone", by=["network_id", "hour_of_day"]) == [
-        *((0, 6, "Europe/Berlin"), (23, 6, "Europe/Berlin"), (4, 6, "Asia/Kathmandu")),
+        (0, 6, "Europe/Berlin"),
+        (23, 6, "Europe/Berlin"),
+        (4, 6, "Asia/Kathmandu"),
         *[(22, 5, "UTC")] * 5,
     ]
 
 
 def test_daily_demand_includes_idle_days(spark):
-    rows = [(1, "s", station, at(days=day), None, 7.0) for day, station in ((0, "A"), (7, "unknown"), (7, "a"), (8, "A"))]
+    visits = [(0, "A"), (7, "unknown"), (7, "a"), (8, "A")]
+    rows = [(1, "s", station, at(days=day), None, 7.0) for day, station in visits]
     days = sessions.daily_demand(table(spark, schemas.SESSIONS, rows))
     assert values(days, "active_stations", by="usage_date") == [1, 0, 0, 0, 0, 0, 0, 1, 1]
-    assert values(days, "kwh_7d_mean", "week_change_pct", by="usage_date")[-3:] == [(1.0, None), (2.0, 100.0), (3.0, None)]
+    trends = values(days, "kwh_7d_mean", "week_change_pct", by="usage_date")
+    assert trends[-3:] == [(1.0, None), (2.0, 100.0), (3.0, None)]
 
 
 def test_gaps_are_filled_forward_within_a_network(spark):
     rows = base_rows([None, 0.2, None, None, 0.4]) + base_rows([None], network_id=2)
     filled = base.fill_gaps(table(spark, schemas.BASE, rows[::-1]))
     assert values(filled, "mean_utilization", "was_filled", by=["network_id", "time_step"]) == [
-        *((None, False), (0.2, False), (0.2, True), (0.2, True), (0.4, False)),
+        (None, False),
+        (0.2, False),
+        (0.2, True),
+        (0.2, True),
+        (0.4, False),
         (None, False),
     ]
 

@@ -41,10 +41,25 @@ def test_both_time_formats_are_read_as_instants(spark):
 
 def test_other_texts_and_impossible_dates_are_no_instants(spark):
     texts = [
-        *(None, "", "n/a", "1728329198", "45572.28215", "2024", "2024-10-09", "2024-10-09T08:15"),
-        *("2024-11-31T10:15:00Z", "2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-10-09T24:00:00"),
-        *("2024-10-09T08:15:60", "2024-10-09T08:15:30.1234567", "2024-10-09  08:15:30", "2024-10-09T08:15:30\n"),
-        *("2024-10-09T08:15:30+0530", "Wed, 31 Nov 2024 08:15:30 GMT", "Wed, 09 Oct 2024 08:15:30 PST"),
+        None,
+        "",
+        "n/a",
+        "1728329198",
+        "45572.28215",
+        "2024",
+        "2024-10-09",
+        "2024-10-09T08:15",
+        "2024-11-31T10:15:00Z",
+        "2023-02-29 00:00:00",
+        "0000-01-01 00:00:00",
+        "2024-10-09T24:00:00",
+        "2024-10-09T08:15:60",
+        "2024-10-09T08:15:30.1234567",
+        "2024-10-09  08:15:30",
+        "2024-10-09T08:15:30\n",
+        "2024-10-09T08:15:30+0530",
+        "Wed, 31 Nov 2024 08:15:30 GMT",
+        "Wed, 09 Oct 2024 08:15:30 PST",
     ]
     assert evaluate(spark, clock.parse_instant, texts) == [None] * len(texts)
 
@@ -68,7 +83,8 @@ def test_dirty_numbers_become_null_and_stay_null(spark):
 
 
 def test_fixed_text_takes_halves_up_and_has_no_negative_zero(spark):
-    shown = evaluate(spark, lambda x: numeric.fixed_text(x, 2, "%"), [0.125, 2.675 - 1e-12, -0.001, 1234567, None], "double")
+    numbers = [0.125, 2.675 - 1e-12, -0.001, 1234567, None]
+    shown = evaluate(spark, lambda x: numeric.fixed_text(x, 2, "%"), numbers, "double")
     assert shown == ["0.13%", "2.68%", "0.00%", "1234567.00%", None]
 
 
@@ -88,7 +104,8 @@ def is_strict_json(text):
 
 def test_strictness_agrees_with_python_on_damaged_documents(spark):
     # All of these documents, and the damage done to them, are made up for the test.
-    texts = ["", " ", "{} {}", "{},{}", "[1,]", "{'a':1}", "[NaN]", "[01]", "[1] x", '1,"end"]', '"end"', "﻿[]", "[\"\t\"]"]
+    texts = ["", " ", "{} {}", "{},{}", "[1,]", "{'a':1}", "[NaN]", "[01]", "[1] x"]
+    texts += ['1,"end"]', '"end"', "\ufeff[]", '["\t"]']
     whole = '{"a": [1, -2.5e3, "x\\"y\\\\", null, true], "a": {"~b": "\\u00e9"}}'
     draw = random.Random(7)
     for _ in range(3000):

@@ -13,13 +13,15 @@ from tests.support import at, input_folder, table, time_index, values, zone
 
 def test_station_time_agrees_with_counting_every_hour(spark):
     draw = random.Random(5)
-    spans = [(draw.choice("ABC"), start := draw.randrange(200), start + draw.choice([-2, 0, 1, 2, 9, 50])) for _ in range(40)]
+    starts = draw.choices(range(200), k=40)
+    spans = [(draw.choice("ABC"), start, start + draw.choice([-2, 0, 1, 2, 9, 50])) for start in starts]
     spans += [("D", 20, 24), ("D", 24, 48), ("D", 48, 50), ("D", 50, 51), ("D", 50, 51), ("unknown", 0, 5)]
     rows = [(1, "s", station, at(hours=start), at(hours=end), 6.0) for station, start, end in spans]
     used = [span for span in spans if span[1] < span[2] and span[0] != "unknown"]
     level = Counter((station, hour) for station, start, end in used for hour in range(start, end))
 
-    days = stations.station_utilization(table(spark, schemas.SESSIONS, [*rows, (1, "s", "A", None, at(), 1.0)])).collect()
+    untimed = (1, "s", "A", None, at(), 1.0)
+    days = stations.station_utilization(table(spark, schemas.SESSIONS, [*rows, untimed])).collect()
     assert len(days) == len({(station, hour // 24) for station, hour in level})
     assert sum(day.kwh for day in days) == pytest.approx(6 * len(used))
     for day in days:
@@ -31,15 +33,16 @@ def test_station_time_agrees_with_counting_every_hour(spark):
 
 
 def test_sessions_without_a_time_or_a_price_pay_the_flat_tariff(spark):
-    rows = [(1, "s", "A", at(minutes=5), None, 2.0), (1, "s", "A", at(hours=1), None, -1.0), (1, "s", "A", None, None, 4.0)]
+    energies = {at(minutes=5): 2.0, at(hours=1): -1.0, None: 4.0}
+    rows = [(1, "s", "A", start, None, kwh) for start, kwh in energies.items()]
     prices = table(spark, "network_id long, hour_of_day int, day_of_week int, p_new double", [(1, 0, 0, 20.0)])
     (bill,) = stations.bill_sessions(table(spark, schemas.SESSIONS, rows + rows[:1]), prices).collect()
     assert tuple(bill) == (1, "A", 4, 2, 7.0, 105.0, 125.0, 31.25)
 
 
-def zone_folder(folder, occupancy_by_zone):
-    rows = [(1, zone_id, *reading, 1.0, at()) for zone_id, ticks in occupancy_by_zone.items() for reading in ticks.items()]
-    listed = [zone(zone_id) for zone_id in occupancy_by_zone]
+def zone_folder(folder, by_zone):
+    rows = [(1, zone_id, *reading, 1.0, at()) for zone_id, ticks in by_zone.items() for reading in ticks.items()]
+    listed = [zone(zone_id) for zone_id in by_zone]
     return input_folder(folder, time_index=time_index(48), charging_zones=listed, zone_readings=rows)
 
 
@@ -53,4 +56,5 @@ def test_episodes_end_at_a_null_a_dip_or_a_long_gap(spark, tmp_path):
 def test_ranking_breaks_ties_by_zone_and_by_the_earlier_hour(spark, tmp_path):
     folder = zone_folder(tmp_path, {3: {1: 1, 2: 5, 3: 5, 4: 1}, 2: {6: 3, 5: 3}, 1: {1: 0}, 4: {1: None}})
     ranking = zones.zone_load_ranking(spark, folder)
-    assert values(ranking, "zone_id", "busiest_hour", "quietest_hour", by="load_rank") == [(2, 4, 4), (3, 1, 0), (1, 0, 0)]
+    in_order = values(ranking, "zone_id", "busiest_hour", "quietest_hour", by="load_rank")
+    assert in_order == [(2, 4, 4), (3, 1, 0), (1, 0, 0)]

@@ -90,7 +90,9 @@ def test_a_live_adviser_steers_the_run_and_is_never_asked_twice(spark, three_net
     assert set(values(outcomes, "regime", "rationale", by="step")) == {("neutral", "Hold the price.")}
     assert values(outcomes, "update_advised", "reflection", by="step") == [
         *[(None, None)] * 2,
-        *((True, "alpha was 4.000"), (False, None), (True, "alpha was 4.010")),
+        (True, "alpha was 4.000"),
+        (False, None),
+        (True, "alpha was 4.010"),
     ]
     log = spark.read.parquet(str(tmp_path / REPLY_LOG / "*"))
     assert values(log.where(F.isnull("reply")), "step", "attempt", by="attempt") == [(3, 1), (3, 2), (3, 3)]

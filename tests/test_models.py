@@ -22,7 +22,12 @@ def test_ordered_split_sizes_and_refusals(spark):
     rows = base_rows([0.5] * 168) + base_rows([None] * 23, 2) + base_rows([0.5] * 22, 3)
     base = table(spark, schemas.BASE, rows)
     parts = splits.ordered_split(base).groupBy("network_id", "split_name").agg(F.min("time_step"), F.max("step") + 1)
-    assert sorted(parts.collect()) == [(1, "test", 100, 68), (1, "train", 0, 100), (2, "test", 13, 10), (2, "train", 0, 13)]
+    assert sorted(parts.collect()) == [
+        (1, "test", 100, 68),
+        (1, "train", 0, 100),
+        (2, "test", 13, 10),
+        (2, "train", 0, 13),
+    ]
     assert splits.too_small(base, "time_step").collect() == [(3, "22 rows leave fewer than 10 to test")]
 
 
@@ -133,7 +138,8 @@ def test_load_forecast_does_not_see_its_own_day_and_covers_new_networks(spark):
 def test_clusters_explain_the_signatures(spark, medium_dir):
     hours = by_sql(medium_dir, "zone_hourly_load").to_pandas()
     signatures = hours.pivot_table("utilization", ["network_id", "zone_id"], hours.hour_start.dt.hour).dropna()
-    rows = forecasting.zone_usage_clusters(spark, medium_dir).toPandas().set_index(["network_id", "zone_id"]).sort_index()
+    rows = forecasting.zone_usage_clusters(spark, medium_dir).toPandas()
+    rows = rows.set_index(["network_id", "zone_id"]).sort_index()
     assert rows.index.equals(signatures.index)
     assert set(rows.cluster_id) == {0, 1, 2, 3}
 

@@ -19,11 +19,13 @@ def decided(spark, utilizations, settings=Settings()):
 def test_prices_at_and_around_the_thresholds(spark):
     decisions = decided(spark, [None, 0.0, 0.3, 0.36, 0.42, 0.48, 0.49, 0.55, 0.7])
     assert values(decisions, "regime", by="u_pred") == [None, *["discount"] * 2, *["neutral"] * 3, *["surge"] * 3]
-    assert values(decisions, "p_new", by="u_pred") == pytest.approx([None, 13.56, 14.76, 15, 15.75, 16.5, 15.6, 19.2, 22])
+    prices = values(decisions, "p_new", by="u_pred")
+    assert prices == pytest.approx([None, 13.56, 14.76, 15, 15.75, 16.5, 15.6, 19.2, 22])
 
 
 def test_decisions_say_why_and_how_strongly(spark):
-    assert values(decided(spark, [0.18, 0.42125, 0.74]), "rationale", "discount_scalar", "surge_scalar", by="u_pred") == [
+    decisions = decided(spark, [0.18, 0.42125, 0.74])
+    assert values(decisions, "rationale", "discount_scalar", "surge_scalar", by="u_pred") == [
         ("Discount: u=18.00% < threshold=36%", 0.5, 0.0),
         ("Neutral: u=42.13% in [36%, 48%]", 0.0, 0.0),
         ("Surge: u=74.00% > threshold=48%", 0.0, 0.5),
@@ -31,8 +33,8 @@ def test_decisions_say_why_and_how_strongly(spark):
 
 
 def scored(spark, utilizations, settings=Settings()):
-    step = {"u_actual": F.col("u_pred"), "q_actual": F.lit(0.5), "baseline_queue": F.lit(0.2), "demand_volume": F.lit(100.0)}
-    return pricing.score(decided(spark, utilizations, settings).withColumns(step), settings)
+    load = ("u_pred AS u_actual", "0.5d AS q_actual", "0.2d AS baseline_queue", "100d AS demand_volume")
+    return pricing.score(decided(spark, utilizations, settings).selectExpr("*", *load), settings)
 
 
 def test_one_step_scored_by_hand(spark):
@@ -66,21 +68,28 @@ def test_parameters_are_defaulted_or_refused(spark):
 
 def test_an_unusable_outlook_never_displaces_a_usable_one(spark):
     rows = [
-        *((1, 1, 0, 0, 0.2, at()), (2, 1, 0, 0, 55.0, at()), (3, 1, 0, 0, NAN, at(days=1)), (4, 1, 0, 0, 0.1, at(days=-1))),
-        *((5, 1, 7, 0, 0.5, at()), (6, 1, 0, 24, 0.5, at()), (7, 1, 1, 1, None, at())),
+        (1, 1, 0, 0, 0.2, at()),
+        (2, 1, 0, 0, 55.0, at()),
+        (3, 1, 0, 0, NAN, at(days=1)),
+        (4, 1, 0, 0, 0.1, at(days=-1)),
+        (5, 1, 7, 0, 0.5, at()),
+        (6, 1, 0, 24, 0.5, at()),
+        (7, 1, 1, 1, None, at()),
     ]
     latest = pricing.latest_outlooks(table(spark, "utilization_outlooks", rows * 2))
     assert values(latest, "outlook_id", "u_pred", by="outlook_id") == [(2, 1.0)]
 
 
 def test_steps_adapt_to_the_columns_that_the_base_has(spark):
-    rows = base_rows([0.7, None, 0.4, 0.4], total_volume=[5, 5, 0, -1], total_kwh=[0, 0, 18, 1], queue_length_proxy=0.25)
+    load = {"total_volume": [5, 5, 0, -1], "total_kwh": [0, 0, 18, 1], "queue_length_proxy": 0.25}
+    rows = base_rows([0.7, None, 0.4, 0.4], **load)
     slots = table(spark, schemas.BASE, rows).withColumn("u_pred", F.lit(0.75))
 
     def steps(base, *columns):
         return values(pricing.as_steps(base), *columns, by="step")
 
-    assert steps(slots, "step", "time_step", "demand_volume", "q_pred") == [(0, 0, 5, 0.25), (1, 2, 2, 0.25), (2, 3, 1, 0.25)]
+    assert steps(slots, "step", "time_step", "demand_volume") == [(0, 0, 5), (1, 2, 2), (2, 3, 1)]
+    assert steps(slots, "q_pred") == [0.25] * 3
     assert steps(slots, "baseline_queue") == pytest.approx([2 / 3] * 3)
     assert steps(slots.drop("total_volume", "queue_length_proxy"), "demand_volume", "q_pred")[0] == (1, 2.5)
     measured = slots.withColumn("peak_queue", F.col("time_step") * 3.0)

@@ -48,7 +48,8 @@ def test_raw_measures_are_described_before_any_cleaning(spark, medium_dir):
     expected = {}
     for column, name in sources.items():
         raw = sample(medium_dir, name).to_pandas()
-        expected |= {(network, column): own for network, own in raw[np.isfinite(raw[column])].groupby("network_id")[column]}
+        finite = raw[np.isfinite(raw[column])]
+        expected |= {(network, column): own for network, own in finite.groupby("network_id")[column]}
     rows = ingest.approx_describe_inputs(spark, medium_dir).collect()
     assert len(rows) == len(expected)
     for row in rows:

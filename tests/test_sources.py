@@ -76,20 +76,38 @@ def test_audit_tells_shapes_and_resent_files(spark):
 
 def test_matrix_cells_follow_each_files_own_header(spark):
     # The ragged and junk lines are made up for the test.
-    ragged = "﻿tick, 7 ,note,8\r\n1,2.5,x,1e1,99\r\n\r\ntick,7,note,8\r\n 2 , NaN \r\nx3,1,1,1\n1,-1,,1e999"
+    ragged = "\ufefftick, 7 ,note,8\r\n1,2.5,x,1e1,99\r\n\r\ntick,7,note,8\r\n 2 , NaN \r\nx3,1,1,1\n1,-1,,1e999"
     bodies = [ragged, "9,8\n5,6\n", "tick,7\n", "", None, "1;2\n3;4"]
     files = table(spark, "matrix_files", [(number, 1, "volume", body, at()) for number, body in enumerate(bodies)])
     cell = ["file_id", "tick", "zone_id", "reading"]
     assert values(matrix_files.cells(files), *cell, by=cell) == [
-        *((0, 1, 7, -1.0), (0, 1, 7, 2.5), (0, 1, 8, None), (0, 1, 8, 10.0)),
-        *((0, 2, 7, None), (0, 2, 8, None), (1, 5, 8, 6.0)),
+        (0, 1, 7, -1.0),
+        (0, 1, 7, 2.5),
+        (0, 1, 8, None),
+        (0, 1, 8, 10.0),
+        (0, 2, 7, None),
+        (0, 2, 8, None),
+        (1, 5, 8, 6.0),
     ]
     assert values(matrix_files.rejects(files), "file_id", "line_no", "problem", by=["file_id", "line_no"]) == [
-        *((0, 4, "no_tick"), (0, 6, "no_tick"), (3, 1, "no_zones")),
-        *((4, 1, "no_zones"), (5, 1, "no_zones"), (5, 2, "no_tick")),
+        (0, 4, "no_tick"),
+        (0, 6, "no_tick"),
+        (3, 1, "no_zones"),
+        (4, 1, "no_zones"),
+        (5, 1, "no_zones"),
+        (5, 2, "no_tick"),
     ]
 
 
+def test_a_large_matrix_is_parsed_whole_by_many_tasks(spark):
+    zones, ticks = range(100), range(3000)
+    lines = [["tick", *zones]] + [[tick, *(tick + zone for zone in zones)] for tick in ticks]
+    body = "\n".join(",".join(map(str, line)) for line in lines)
+    cells = matrix_files.cells(table(spark, "matrix_files", [(1, 1, "volume", body, at())]))
+    assert cells.where("reading = tick + zone_id").count() == len(zones) * len(ticks)
+    assert cells.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_base_is_built_from_plain_files_in_a_folder(spark, tmp_path):
     # The broken JSON is made up for the test. Files are received in the order listed.
     files = {
@@ -143,7 +161,12 @@ def test_conversion_is_lossless_skipped_when_finished_and_redone_when_not(spark,
 
 def test_impossible_times_are_left_out_and_reported(spark, tmp_path):
     real = [(1, 2024, 10, 6, 2, 30, 59), (2, 1, 1, 1, 0, 0, 0)]
-    impossible = [(3, 2025, 2, 29, 0, 0, 0), (4, 2025, 1, 1, 24, 0, 0), (5, 2025, 1, 1, 0, 0, 60), (6, 0, 1, 1, 0, 0, 0)]
+    impossible = [
+        (3, 2025, 2, 29, 0, 0, 0),
+        (4, 2025, 1, 1, 24, 0, 0),
+        (5, 2025, 1, 1, 0, 0, 60),
+        (6, 0, 1, 1, 0, 0, 0),
+    ]
     calendar = ingest.tick_calendar(spark, input_folder(tmp_path / "in", time_index=real + impossible), str(tmp_path))
     assert values(calendar, *calendar.columns, by="tick") == [
         (1, datetime(2024, 10, 6, 2, 30, 59), datetime(2024, 10, 6, 2), 2, 6, 1),
@@ -161,6 +184,15 @@ def test_the_stored_base_replaces_an_earlier_one_and_loses_no_digit(spark, tmp_p
     assert outputs.read_base(output).orderBy("time_step").toArrow().to_pylist() == rows
 
 
+def test_other_files_are_never_replaced_by_a_table(spark, tmp_path):
+    (tmp_path / "base").mkdir()
+    for name in ("base/notes.txt", "outcomes"):
+        (tmp_path / name).write_text("keep me")
+        with pytest.raises(FileExistsError):
+            Folder(spark, tmp_path).write_csv(spark.range(1), name.partition("/")[0])
+        assert (tmp_path / name).read_text() == "keep me"
+
+
 def test_a_base_without_optional_columns_is_read_with_no_peak_hours(spark, tmp_path):
     output = Folder(spark, tmp_path)
     outputs.write_base(output, table(spark, schemas.BASE, base_rows([0.5])).drop("is_peak_hour", "total_volume"))

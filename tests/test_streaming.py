@@ -1,5 +1,8 @@
 """Streams end in the batch result whatever the order and batching, also across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +12,7 @@ from chargetide.settings import Settings
 from chargetide.sources import schemas
 from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming import monitoring, readings, sessions, tariffs
+from chargetide.streaming.runner import Pace
 from tests.support import assert_same, at, by_sql, deliver, input_folder, sample, time_index, values, zone
 
 
@@ -49,8 +53,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(
             deliver(source, name, rows.take(part))
 
     with pytest.raises(StreamingQueryException, match="stopped in batch 2"):
-        job(spark, source, output, files_per_batch=1)
-    assert_same(job(spark, source, output, files_per_batch=1), by_sql(medium_dir, statement))
+        job(spark, source, output, pace=Pace(files_per_batch=1))
+    assert_same(job(spark, source, output, pace=Pace(files_per_batch=1)), by_sql(medium_dir, statement))
 
 
 def test_tuning_resumes_from_bounded_state_wherever_batches_are_cut(spark, medium_dir, tmp_path, stop_in_second_batch):
@@ -95,3 +99,25 @@ def test_a_newer_outlook_revises_a_day_and_a_correction_can_empty_it(spark, tmp_
     assert bias_after("utilization_outlooks", (1, 1, 0, 0, 0.75, at())) == [0.25]
     assert bias_after("utilization_outlooks", (2, 1, 0, 0, 0.25, at(days=1))) == [-0.25]
     assert bias_after("zone_readings", (1, 1, 1, None, None, at(days=3))) == []
+
+
+def test_a_polling_stream_keeps_publishing_until_it_is_stopped(spark, tmp_path):
+    source = input_folder(tmp_path / "in", utilization_outlooks=[(1, 1, 0, 0, 0.1, at())])
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"live_tariffs/progress/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as background:
+        polling = Pace(poll_seconds=1)
+        running = background.submit(tariffs.stream_live_tariffs, spark, source, str(tmp_path), pace=polling)
+        try:
+            wait_for_batch(0)
+            deliver(source, "utilization_outlooks", [(2, 1, 0, 0, 0.9, at(days=1))])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "regime", by="regime") == ["surge"]

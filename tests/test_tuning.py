@@ -23,7 +23,8 @@ ADVISED_STEPS = f"{STEPS}, regime string, advice struct<epsilon:double,alpha:dou
 def series(predictions, network_id=1, **fields):
     step = {"u_actual": 0.4, "q_actual": 0.0, "baseline_queue": 0.0, "demand_volume": 7.0}
     start = {"epsilon": 0.25, "alpha": 4.0, "beta": 4.0}
-    return [{"network_id": network_id, "step": n, "u_pred": u, **step, **start, **fields} for n, u in enumerate(predictions)]
+    shared = {"network_id": network_id} | step | start | fields
+    return [shared | {"step": n, "u_pred": u} for n, u in enumerate(predictions)]
 
 
 def tune_by_hand(steps, window):
@@ -75,7 +76,11 @@ def tune_by_hand(steps, window):
 
 
 def random_series(draw, network_id):
-    start = {"epsilon": draw.choice([0.1, 0.25, 2.0, 5.0]), "alpha": draw.choice([1.0, 10.0]), "beta": draw.uniform(1, 10)}
+    start = {
+        "epsilon": draw.choice([0.1, 0.25, 2.0, 5.0]),
+        "alpha": draw.choice([1.0, 10.0]),
+        "beta": draw.uniform(1, 10),
+    }
     steps = series([None] * draw.randint(1, 90), network_id, baseline_queue=draw.choice([0.0, 0.5]), **start)
     predicted, actual, advised_share = 0.45, 0.9, draw.choice([0, 0.5])
     for step in steps:
@@ -127,7 +132,9 @@ def test_convergence_takes_two_windows_resets_and_needs_a_queue_to_reduce(spark)
     assert values(last_steps, "max(step)", by="network_id") == [4, 9, 11]
     points = convergence.convergence_points(tuning.tune(steps), [3])
     assert values(points, "stable_steps", "longest_streak", "converged_step", by="network_id") == [
-        *((10, 10, 4), (7, 5, 9), (0, 0, None))
+        (10, 10, 4),
+        (7, 5, 9),
+        (0, 0, None),
     ]
 
 
@@ -176,7 +183,8 @@ def test_advised_regimes_count_only_far_from_the_thresholds(spark):
 
 
 def test_advised_deltas_of_any_type_are_bounded_or_rejected(spark):
-    accepted = [(0.02, 0.02), (-7, -0.1), (True, 0.1), (False, 0), (" +5e-2\n", 0.05), (["0.03", "x"], 0.03), ([True], 0.1)]
+    accepted = [(0.02, 0.02), (-7, -0.1), (True, 0.1), (False, 0), (" +5e-2\n", 0.05)]
+    accepted += [(["0.03", "x"], 0.03), ([True], 0.1)]
     empty = [(value, 0) for value in (None, [], {"by": 1})]
     rejected = [(value, None) for value in ("a little", "5%", "", "NaN", "true", [None], [[1]], [{}])]
     cases = accepted + empty + rejected
