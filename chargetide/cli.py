@@ -11,7 +11,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame
 
 from chargetide import plans, streaming
-from chargetide.session import session_builder
+from chargetide.session import is_local, session_builder
 from chargetide.settings import PARAMETERS, Settings
 from chargetide.sources.storage import Folder, MissingInputError
 from chargetide.streaming.runner import Pace
@@ -94,6 +94,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(error))
 
     spark = session_builder(f"chargetide {job.__name__}").getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     try:
         result = Folder(spark, output_dir).write_parquet(job(spark, **arguments), f"results/{job.__name__}")
     except MissingInputError as error:

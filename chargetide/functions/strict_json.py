@@ -9,19 +9,25 @@ unmarked end token after it. The other functions take the marked values that it
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chargetide.functions.arrays import let
 from chargetide.functions.numeric import decimal_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'((?s:[^"\\]++|\\.)*+"?)'
 _MARK = "~"
 _END = "end"
 
 
 def document(text: Column) -> Column:
     """The value of exactly one strict JSON document; null for anything else, and for ``null``."""
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
     values = items(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')))
-    return F.transform(F.array(values), lambda found: F.when(F.get(found, 1) == _END, F.get(found, 0)))[0]
+    return let(values, lambda found: F.when(F.get(found, 1) == _END, F.get(found, 0)))
+
+
+def shown(value: Column) -> Column:
+    """A value as readable text, without the marks."""
+    return F.coalesce(as_text(value), F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1'))
 
 
 def is_array(value: Column) -> Column:

@@ -1,18 +1,20 @@
 """Grouping zones by the shape of their day, so that like zones can share a tariff."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import ZONE
-from chargetide.models.fitting import fit_and_apply
 from chargetide.operators.zones import measured
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.storage import materialize
 
 HOURS_PER_DAY = 24
 
+# About one start in ten ends in a poor local optimum, so the best of several is kept.
+STARTS = 4
+
 
 def signatures(hours: DataFrame) -> DataFrame:
     """Each zone's mean utilization for the 24 hours of the day, for the zones that have all 24."""
@@ -32,10 +34,10 @@ def signatures(hours: DataFrame) -> DataFrame:
 def usage_clusters(hours: DataFrame, groups: int = 4, settings: Settings = DEFAULTS) -> DataFrame:
     """Divide all networks' zones into groups by k-means, with each zone's distance from its group's mean."""
     zones = materialize(signatures(hours)).withColumn("features", array_to_vector("signature"))
-    # The default block solver fails when there are fewer distinct signatures than groups.
-    kmeans = KMeans(k=groups, seed=settings.seed, maxIter=100, tol=1e-3, solver="row")
-    assigned = fit_and_apply(kmeans, zones, zones, F.col("prediction"), F.lit(0))
-    grouped = assigned.withColumn("cluster_id", F.col("estimate").cast("int"))
+    if zones.isEmpty():
+        grouped = zones.withColumn("cluster_id", F.lit(0))
+    else:
+        grouped = _tightest_model(zones, groups, settings).transform(zones)
 
     centre = F.array(*(F.avg(F.get("signature", hour)) for hour in range(HOURS_PER_DAY)))
     centres = grouped.groupBy("cluster_id").agg(centre.alias("centre"))
@@ -44,3 +46,10 @@ def usage_clusters(hours: DataFrame, groups: int = 4, settings: Settings = DEFAU
     # There is one centre per group, so the broadcast is a handful of rows.
     placed = grouped.join(F.broadcast(centres), "cluster_id")
     return placed.select(*ZONE, "mean_utilization", "cluster_id", distance.alias("distance"))
+
+
+def _tightest_model(zones: DataFrame, groups: int, settings: Settings) -> KMeansModel:
+    # The default block solver fails when there are fewer distinct signatures than groups.
+    kmeans = KMeans(k=groups, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster_id")
+    models = (kmeans.setSeed(settings.seed + start).fit(zones) for start in range(STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)

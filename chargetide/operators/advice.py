@@ -38,14 +38,14 @@ def _with_advice_json(replies: DataFrame) -> DataFrame:
     braces = F.regexp_extract(fenced.otherwise(reply), r"(?s)\A[^{]*+(\{.*\})", 1)
     piece = F.col("advice_json")
     readable = F.when(json.document(piece).isNotNull(), piece)
-    return replies.withColumn("advice_json", braces).withColumn("advice_json", readable)
+    return evaluated_once(replies.withColumn("advice_json", braces).withColumn("advice_json", readable), "advice_json")
 
 
 def extract_advice(replies: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     """Per series, step and kind: the number of replies, and the first one that is readable."""
     first = F.min(F.when(F.isnotnull("advice_json"), F.struct("attempt", "reply_id", "advice_json")))
     return (
-        evaluated_once(_with_advice_json(replies), "advice_json")
+        _with_advice_json(replies)
         .groupBy(*keys, "step", "kind")
         .agg(F.count_distinct("reply_id").alias("replies"), first.alias("first"))
         .select(*keys, "step", "kind", "replies", "first.reply_id", "first.attempt", "first.advice_json")

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetide.columns import NETWORK, READING
+from chargetide.columns import NETWORK
 from chargetide.functions.clock import parse_instant
 from chargetide.functions.numeric import finite
-from chargetide.operators.readings import PRECEDENCE, ZoneFeed, finite_measures, with_time
+from chargetide.operators.readings import PRECEDENCE, ZONE_FIRST, ZoneFeed, finite_measures, with_time
 
 
 def input_quality(raw_sessions: DataFrame, feed: ZoneFeed) -> DataFrame:
@@ -35,8 +35,8 @@ def _session_quality(raw: DataFrame) -> DataFrame:
 
 
 def _counted_readings(deliveries: DataFrame) -> DataFrame:
-    occupancy = F.max(F.struct(*PRECEDENCE))["occupancy"]
-    return finite_measures(deliveries).groupBy(*READING).agg(occupancy.alias("occupancy"), F.count("*").alias("copies"))
+    occupancy = F.max(F.struct(*PRECEDENCE))["occupancy"].alias("occupancy")
+    return finite_measures(deliveries).groupBy(*ZONE_FIRST).agg(occupancy, F.count("*").alias("copies"))
 
 
 def _reading_quality(feed: ZoneFeed) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargetide.columns import NETWORK, READING, ZONE, Keys
+from chargetide.columns import NETWORK, ZONE, Keys
 from chargetide.frames import latest_by
 from chargetide.functions.numeric import finite, or_zero
 from chargetide.operators.skew import group_limit
@@ -21,6 +21,9 @@ ZONE_ATTRIBUTES = ("capacity", "fast_count", "area", "cbd", "dynamic_pricing")
 # Of several deliveries of a reading, the greatest in these columns is the current one.
 PRECEDENCE = ("received_at", *MEASURES)
 
+# A reading's key in the order to group by: Spark sorts fastest when the first key has many values.
+ZONE_FIRST = ("zone_id", "network_id", "tick")
+
 # Three hours of five-minute readings.
 ROLLING_READINGS = 36
 
@@ -32,15 +35,14 @@ def finite_measures(deliveries: DataFrame) -> DataFrame:
 
 def current_readings(deliveries: DataFrame) -> DataFrame:
     """One reading per network, zone and tick: the last delivery, whole, even if it is null."""
-    # The zone goes first because Spark's sort is fastest when its first key has many values.
-    return latest_by(finite_measures(deliveries), ("zone_id", "network_id", "tick"), PRECEDENCE)
+    return latest_by(finite_measures(deliveries), ZONE_FIRST, PRECEDENCE)
 
 
 def readings_from_cells(cells: DataFrame) -> DataFrame:
     """One reading per network, zone and tick, each measure from the last matrix of its own kind."""
     cell = F.struct("received_at", "file_id", "reading")
     latest = (F.max(F.when(F.col("matrix_kind") == kind, cell))["reading"].alias(kind) for kind in MEASURES)
-    return cells.where(F.col("matrix_kind").isin(*MEASURES)).groupBy(*READING).agg(*latest)
+    return cells.where(F.col("matrix_kind").isin(*MEASURES)).groupBy(*ZONE_FIRST).agg(*latest)
 
 
 def with_time(readings: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:

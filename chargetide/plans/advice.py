@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetide.columns import NETWORK
-from chargetide.frames import empty
 from chargetide.operators import advice, evaluation, tuning
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources import schemas
 from chargetide.sources.inputs import spread
-from chargetide.sources.storage import Folder, MissingInputError
+from chargetide.sources.storage import Folder
 
 
 def extract_advice(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,11 +53,7 @@ def decision_audit_trail(spark: SparkSession, input_dir: str, settings: Settings
 
 
 def _advised_steps(data: Datasets) -> DataFrame:
-    try:
-        extracted = data.advice
-    except MissingInputError:
-        extracted = advice.extract_advice(empty(data.spark, schemas.INPUTS["advice_replies"]))
-    return advice.with_advice(data.steps, extracted, settings=data.settings)
+    return advice.with_advice(data.steps, data.advice, settings=data.settings)
 
 
 def _advised_outcomes(data: Datasets) -> DataFrame:

@@ -1,12 +1,13 @@
 """How the tables that jobs share derive from an input folder."""
 
+import logging
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetide.columns import NETWORK, SLOT
-from chargetide.frames import deal_out
+from chargetide.frames import deal_out, empty
 from chargetide.operators import advice, pricing, tuning, zones
 from chargetide.operators.base import analytical_base
 from chargetide.operators.calendar import tick_calendar
@@ -14,8 +15,11 @@ from chargetide.operators.readings import ZoneFeed
 from chargetide.operators.sessions import clean_sessions
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
+from chargetide.sources import schemas
 from chargetide.sources.inputs import read_input, spread
-from chargetide.sources.storage import Folder, materialize
+from chargetide.sources.storage import Folder, MissingInputError, materialize
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,15 +40,28 @@ class Datasets:
         """A raw input table."""
         return read_input(self.folder, name)
 
+    def optional_table(self, name: str) -> DataFrame:
+        """A raw input table that only refines the defaults; without it, a table with no rows."""
+        try:
+            return self.table(name)
+        except MissingInputError as error:
+            log.warning("%s; going on with the defaults", error)
+            return empty(self.spark, schemas.INPUTS[name])
+
     def reusing_base(self) -> "Datasets":
         """The same datasets with the base computed now, for jobs that price it and then look at it again."""
         unused = set(LOAD_COLUMNS) - {"total_volume", "queue_length_proxy"}
         return replace(self, stored_base=materialize(self.base.drop(*unused)))
 
+    @cached_property
+    def networks(self) -> DataFrame:
+        """The networks that have their own time zone or starting parameters."""
+        return self.optional_table("networks")
+
     @cached_property
     def sessions(self) -> DataFrame:
         """Cleaned charging sessions."""
-        return clean_sessions(self.table("charging_sessions"))
+        return clean_sessions(spread(self.table("charging_sessions")))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -72,7 +89,7 @@ class Datasets:
     def outlooks(self) -> DataFrame:
         """The latest outlook per slot of every accepted network, with its starting parameters."""
         latest = pricing.latest_outlooks(self.table("utilization_outlooks")).select(*NETWORK, *SLOT, "u_pred")
-        return pricing.with_parameters(latest, self.table("networks"), self.settings)
+        return pricing.with_parameters(latest, self.networks, self.settings)
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -93,4 +110,4 @@ class Datasets:
     @cached_property
     def advice(self) -> DataFrame:
         """The first readable adviser reply per network, step and kind."""
-        return advice.extract_advice(spread(self.table("advice_replies")))
+        return advice.extract_advice(spread(self.optional_table("advice_replies")))

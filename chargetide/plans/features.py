@@ -22,7 +22,7 @@ def session_profile(spark: SparkSession, input_dir: str, settings: Settings = DE
 def local_session_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The session profile on each network's own clock, so that peak hours mean local hours."""
     data = Datasets(spark, input_dir)
-    return sessions.local_session_profile(data.sessions, data.table("networks"), settings)
+    return sessions.local_session_profile(data.sessions, data.networks, settings)
 
 
 def zone_features(spark: SparkSession, input_dir: str) -> DataFrame:

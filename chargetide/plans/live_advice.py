@@ -39,7 +39,7 @@ def live_advised_tariffs(
     """
     output = Folder(spark, output_dir)
     analytical_base(spark, input_dir, output.root, settings)
-    steps = forecast_steps(output, Datasets(spark, input_dir).table("networks"), settings)
+    steps = forecast_steps(output, Datasets(spark, input_dir).networks, settings)
     steps = materialize(tuning.first_steps(steps, settings))
 
     def advised(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def forecast_and_price(
 
 def price_stored_base(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast and price the base stored in a folder, and store the outcomes with reports on the run."""
-    output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).table("networks")
+    output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).networks
     steps = forecast_steps(output, networks, settings)
     outcomes = outputs.write_outcomes(output, tuning.tune(steps, settings=settings))
     output.write_csv(evaluation.run_summary(outcomes), outputs.RUN_SUMMARY)
@@ -102,5 +102,5 @@ def full_run(
             stage.run()
         inputs_ready_at = max(output.finished_at(table) for table in stage.tables)
 
-    parameters = pricing.starting_parameters(data.table("networks"), settings)
+    parameters = pricing.starting_parameters(data.networks, settings)
     return evaluation.run_status(outputs.read_base(output), parameters, outputs.read_headline_scores(output))

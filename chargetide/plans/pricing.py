@@ -15,7 +15,7 @@ def network_parameters(
 ) -> DataFrame:
     """Validate the starting parameters of every network that is listed or has outlooks, and report refusals."""
     data = Datasets(spark, input_dir)
-    listed, active = data.table("networks"), data.table("utilization_outlooks").select(*NETWORK).distinct()
+    listed, active = data.networks, data.table("utilization_outlooks").select(*NETWORK).distinct()
     refused = pricing.refusals(pricing.starting_parameters(listed, settings))
     Folder(spark, output_dir).write_csv(refused, outputs.REFUSED_NETWORKS)
     return pricing.starting_parameters(listed.join(active, list(NETWORK), "full"), settings)

@@ -17,7 +17,7 @@ def adaptive_tariffs(
 ) -> DataFrame:
     """Price, score and learn by rules for every network until it settles, and store the outcomes."""
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
-    refused = pricing.refusals(pricing.starting_parameters(data.table("networks"), settings))
+    refused = pricing.refusals(pricing.starting_parameters(data.networks, settings))
     output.write_csv(refused, outputs.REFUSED_NETWORKS)
     return outputs.write_outcomes(output, data.outcomes)
 

@@ -17,3 +17,8 @@ RECOMMENDED_SETTINGS = {
 def session_builder(name: str = "chargetide") -> SparkSession.Builder:
     """A builder with the recommended settings, to which a caller can add a master or more settings."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,14 +2,14 @@
 
 Any table may be ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of parts. Delivered
 files may instead lie as they came, in ``session_files/<network id>/*.json`` and
-``matrix_files/<network id>/<kind>*.csv``.
+``matrix_files/<network id>/<kind>*.csv``; those also get a ``file_path``, for the quarantine.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetide.sources import schemas
-from chargetide.sources.storage import Folder, MissingInputError
+from chargetide.sources.storage import Folder, MissingInputError, file_size
 
 # Headers under which operators commonly export the time index and the zone list.
 _CSV_ALIASES = {
@@ -25,6 +25,7 @@ _CSV_ALIASES = {
 }
 _CSV_OPTIONAL = {"time_index": ("tick",), "charging_zones": ("network_id", "slow_count", "lon", "lat")}
 _DELIVERED_FILES = {"session_files": "*.json", "matrix_files": "*.csv"}
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_input(folder: Folder, name: str) -> DataFrame:
@@ -36,7 +37,7 @@ def read_input(folder: Folder, name: str) -> DataFrame:
         rows = folder.read_csv(f"{name}.csv", schema, _CSV_OPTIONAL.get(name, ()), _CSV_ALIASES.get(name))
         return _number_ticks(rows) if name == "time_index" and "tick" not in rows.columns else rows
     if name in _DELIVERED_FILES and folder.exists(name):
-        return _read_delivered(folder, name, _DELIVERED_FILES[name], whole_files=True).select(*schema.names)
+        return _read_delivered(folder, name, _DELIVERED_FILES[name], whole_files=True)
     raise MissingInputError(f"Input '{name}' is missing: {folder.root} holds no {name}.parquet or {name}.csv")
 
 
@@ -55,13 +56,15 @@ def read_session_lines(folder: Folder) -> DataFrame | None:
     if not folder.exists("session_files"):
         return None
     lines = _read_delivered(folder, "session_files", "*.jsonl", whole_files=False)
-    return lines.where(F.trim("body") != "").select(*schemas.INPUTS["session_files"].names)
+    return lines.where(F.trim("body") != "")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores before parsing it; one of many files stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Deal a small table out to all cores before parsing it. Spark splits a large one as it reads."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def _number_ticks(time_index: DataFrame) -> DataFrame:
@@ -80,10 +83,12 @@ def _read_delivered(folder: Folder, name: str, pattern: str, whole_files: bool)
     def from_path(regex: str) -> Column:
         return F.regexp_extract("_metadata.file_path", regex, 1)
 
-    return files.select(
-        F.xxhash64(from_path(rf".*/{name}/(.*)")).alias("file_id"),
-        F.coalesce(from_path(rf".*/{name}/(\d+)/").try_cast("long"), F.lit(0)).alias("network_id"),
-        from_path(r"/([a-z]*)[^/]*$").alias("matrix_kind"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
+    described = {
+        "file_id": F.xxhash64(from_path(rf".*/{name}/(.*)")),
+        "network_id": F.coalesce(from_path(rf".*/{name}/(\d+)/").try_cast("long"), F.lit(0)),
+        "matrix_kind": from_path(r"/([a-z]*)[^/]*$"),
+        "body": F.col("value"),
+        "received_at": F.col("_metadata.file_modification_time"),
+    }
+    declared = (described[column].alias(column) for column in schemas.INPUTS[name].names)
+    return files.select(*declared, "_metadata.file_path")

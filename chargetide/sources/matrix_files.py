@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from chargetide.frames import deal_out
 from chargetide.functions.numeric import decimal_number, finite
 
-_FILE = ("file_id", "network_id", "matrix_kind")
+# A tick or a zone id, between optional spaces.
+_IDENTIFIER = r" *\d{1,18} *"
 
 # The lines of a larger file are dealt out to many tasks before their cells are parsed.
 _LARGE_FILE_BYTES = 1024 * 1024
 
 
 def _identifier(field: Column) -> Column:
-    field = F.trim(field)
-    return F.when(field.rlike(r"\A\d{1,18}\z"), field.try_cast("long"))
+    return F.when(field.rlike(rf"\A{_IDENTIFIER}\z"), field.try_cast("long"))
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def _lines(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("lines", F.split("body", r"\r?\n"))
         .withColumn("zones", zones)
-        .select(*_FILE, "received_at", "zones", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
-        .withColumn("tick", _identifier(F.substring_index("line", ",", 1)))
+        .withColumns({"line_no": F.col("line_no") + 1, "tick": _identifier(F.substring_index("line", ",", 1))})
+        .drop("body", "lines")
     )
 
 
@@ -41,25 +42,18 @@ def cells(files: DataFrame) -> DataFrame:
     return (
         _lines(files.where(~is_large))
         .unionByName(deal_out(_lines(files.where(is_large)), ("file_id", "line_no")))
-        .where(F.col("tick").isNotNull())
+        .where(F.isnotnull("tick"))
         .withColumn("fields", F.split("line", ","))
         .select("*", F.posexplode_outer("zones").alias("place", "zone_id"))
-        .where(F.col("zone_id").isNotNull())
-        .select(*_FILE, "tick", "zone_id", reading.alias("reading"), "received_at")
+        .where(F.isnotnull("zone_id"))
+        .select("file_id", "network_id", "matrix_kind", "tick", "zone_id", reading.alias("reading"), "received_at")
     )
 
 
-def skipped_lines(files: DataFrame) -> DataFrame:
-    """The lines that are not blank and yet start with no tick, numbered from 1 at the header."""
-    skipped = _lines(files).where(F.col("tick").isNull() & (F.trim("line") != ""))
-    return skipped.select(*_FILE, (F.col("line_no") + 1).alias("line_no"), "line", F.lit("no_tick").alias("problem"))
-
-
 def rejects(files: DataFrame) -> DataFrame:
-    """The skipped lines, and the files whose first line names no zone, empty ones included."""
-    header = F.regexp_extract("body", r"\A[^\r\n]*", 0)
-    names_a_zone = F.coalesce(header.rlike(r", *\d{1,18} *(,|\z)"), F.lit(False))
-    unreadable = files.where(~names_a_zone).select(
-        *_FILE, F.lit(1).alias("line_no"), header.alias("line"), F.lit("no_zones").alias("problem")
-    )
-    return skipped_lines(files).unionByName(unreadable)
+    """The non-blank lines that start with no tick, and the first lines that name no zone, empty files included."""
+    lines = _lines(files).where(F.isnull("tick") & (F.trim("line") != "")).drop("zones", "tick")
+    first_line = F.regexp_extract("body", r"\A[^\r\n]*", 0)
+    names_a_zone = F.coalesce(first_line.rlike(rf",{_IDENTIFIER}(,|\z)"), F.lit(False))
+    headers = files.where(~names_a_zone).withColumns({"line_no": F.lit(1), "line": first_line}).drop("body")
+    return lines.withColumn("problem", F.lit("no_tick")).unionByName(headers.withColumn("problem", F.lit("no_zones")))

@@ -9,23 +9,32 @@ from chargetide.functions import strict_json as json
 from chargetide.functions.clock import parse_instant
 from chargetide.functions.numeric import finite
 
-# The members of a delivered record, by the column that each becomes.
-RECORD_MEMBERS = {
-    "session_id": "sessionID",
-    "station_id": "stationID",
-    "connected_at": "connectionTime",
-    "disconnected_at": "disconnectTime",
-    "kwh": "kWhDelivered",
-}
 
-_FILE = ("file_id", "network_id", "received_at")
+def _as_instant(value: Column) -> Column:
+    return parse_instant(json.as_text(value))
+
+
+def _as_amount(value: Column) -> Column:
+    return finite(json.as_number(value))
+
+
+# The declared schema of a delivered record: for each column, its JSON member and its type's reader.
+RECORD_SCHEMA = {
+    "session_id": ("sessionID", json.as_text),
+    "station_id": ("stationID", json.as_text),
+    "connected_at": ("connectionTime", _as_instant),
+    "disconnected_at": ("disconnectTime", _as_instant),
+    "kwh": ("kWhDelivered", _as_amount),
+}
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record, good or bad, and one with a null ``record_no`` per file without records.
 
-    ``shape`` tells what the file was, and ``problem`` why a file or record cannot be used.
+    Every column of the file but its ``body`` is kept. ``shape`` tells what the file was, and
+    ``problem`` why a file or record cannot be used.
     """
+    described = [column for column in files.columns if column != "body"]
     document, records = F.col("document"), F.col("records")
     wrapped = json.member(json.members(document), "sessions")
     shape = (
@@ -35,64 +44,59 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     return (
-        files.select(*_FILE, json.document(F.col("body")).alias("document"))
+        files.withColumn("document", json.document(F.col("body")))
         .withColumn("records", F.when(json.is_array(document), document).when(json.is_object(document), wrapped))
         .withColumn("shape", shape)
-        .select(*_FILE, "shape", F.posexplode_outer(json.items(records)).alias("place", "record"))
-        .select(*_FILE, "shape", (F.col("place") + 1).alias("record_no"), "record")
+        .select(*described, "shape", F.posexplode_outer(json.items(records)).alias("place", "record"))
+        .select(*described, "shape", (F.col("place") + 1).alias("record_no"), "record")
         .transform(_type_records)
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_files` for JSON Lines. Lines are read in parallel, so ``record_no`` is 0."""
-    record = json.document(F.col("body")).alias("record")
-    return _type_records(lines.select(*_FILE, F.lit("lines").alias("shape"), F.lit(0).alias("record_no"), record))
+    records = {"shape": F.lit("lines"), "record_no": F.lit(0), "record": json.document(F.col("body"))}
+    return _type_records(lines.withColumns(records).drop("body"))
 
 
 def _type_records(records: DataFrame) -> DataFrame:
     members = F.col("members")
-    raw = {column: F.col(f"raw_{column}") for column in RECORD_MEMBERS}
 
     def unusable_time(column: str) -> Column:
-        return ~json.has_member(members, RECORD_MEMBERS[column]) | (raw[column].isNotNull() & F.col(column).isNull())
+        name, _ = RECORD_SCHEMA[column]
+        return ~json.has_member(members, name) | (F.isnotnull(f"raw_{column}") & F.isnull(column))
 
     problem = (
-        F.when(F.col("record_no").isNull(), F.when(F.col("shape").isin("no_sessions", "unreadable"), F.col("shape")))
+        F.when(F.isnull("record_no"), F.when(F.col("shape").isin("no_sessions", "unreadable"), F.col("shape")))
         .when(members.isNull(), "not_an_object")
-        .when(F.col("session_id").isNull(), "bad_session_id")
+        .when(F.isnull("session_id"), "bad_session_id")
         .when(unusable_time("connected_at"), "bad_connection_time")
         .when(unusable_time("disconnected_at"), "bad_disconnect_time")
-        .when(F.col("kwh").isNull(), "bad_energy")
+        .when(F.isnull("kwh"), "bad_energy")
     )
-    typed = {
-        "session_id": json.as_text(raw["session_id"]),
-        "station_id": F.coalesce(json.as_text(raw["station_id"]), F.lit(UNKNOWN_STATION)),
-        "connected_at": parse_instant(json.as_text(raw["connected_at"])),
-        "disconnected_at": parse_instant(json.as_text(raw["disconnected_at"])),
-        "kwh": finite(json.as_number(raw["kwh"])),
-    }
     return (
         records.withColumn("members", json.members(F.col("record")))
-        .withColumns({f"raw_{column}": json.member(members, name) for column, name in RECORD_MEMBERS.items()})
-        .withColumns(typed)
-        .select(*_FILE, "shape", "record_no", *RECORD_MEMBERS, problem.alias("problem"))
+        .withColumns({f"raw_{column}": json.member(members, name) for column, (name, _) in RECORD_SCHEMA.items()})
+        .withColumns({column: read(F.col(f"raw_{column}")) for column, (_, read) in RECORD_SCHEMA.items()})
+        .fillna({"station_id": UNKNOWN_STATION})
+        .select(*records.columns, *RECORD_SCHEMA, problem.alias("problem"))
         .transform(evaluated_once, "problem")
+        .withColumn("record", F.when(F.isnotnull("problem"), json.shown(F.col("record"))))
     )
 
 
 def _is_good() -> Column:
-    return F.col("record_no").isNotNull() & F.col("problem").isNull()
+    return F.isnotnull("record_no") & F.isnull("problem")
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
     """The usable records as typed sessions. Repeated records and re-sent files all stay."""
-    return parsed.where(_is_good()).select("file_id", "record_no", "network_id", *RECORD_MEMBERS, "received_at")
+    return parsed.where(_is_good()).select("file_id", "record_no", "network_id", *RECORD_SCHEMA, "received_at")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """The unusable files and records, each with its reason."""
-    return parsed.where(F.col("problem").isNotNull()).select(*_FILE, "record_no", "session_id", "problem")
+    """The unusable files and records: where each came from, the ``record`` itself and its ``problem``."""
+    return parsed.where(F.isnotnull("problem")).drop(*RECORD_SCHEMA)
 
 
 def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -105,7 +109,6 @@ def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     # Bodies are compared by digest, so they are never shuffled. A null body equals no other.
     content = F.coalesce(F.sha2("body", 256), F.col("file_id").cast("string"))
-    originals = files.groupBy("network_id", content).agg(F.min("file_id").alias("original_id"))
-    return counts.join(originals, F.col("file_id") == F.col("original_id"), "left").select(
-        counts["*"], F.col("original_id").isNull().alias("is_resent")
-    )
+    originals = files.groupBy("network_id", content).agg(F.min("file_id").alias("file_id"))
+    flags = originals.select("file_id", F.lit(False).alias("is_resent"))
+    return counts.join(flags, "file_id", "left").fillna({"is_resent": True})

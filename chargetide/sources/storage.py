@@ -1,15 +1,22 @@
 """Folders of named tables on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chargetide.session import is_local
+
+log = logging.getLogger(__name__)
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FINISHED_MARKER = "_SUCCESS"
 _TABLE_CONTENT = "{part-,_,.}*"
+_CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -48,15 +55,15 @@ class Folder:
         return [marker.getPath().getParent().getName() for marker in self._glob(f"{pattern}/{_FINISHED_MARKER}")]
 
     def _glob(self, pattern: str) -> Sequence:
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
-        return path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+        file_system, path = _locate(self.spark, self.path(pattern))
+        return file_system.globStatus(path) or []
 
     def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
         if self.exists(name):
             foreign = len(self._glob(f"{name}/*")) - len(self._glob(f"{name}/{_TABLE_CONTENT}"))
             if foreign or not self.is_folder(name):
                 raise FileExistsError(f"Not replacing {self.path(name)}: it is not a table that Spark wrote")
+        log.info("Writing %s", self.path(name))
         return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def write_parquet(self, rows: DataFrame, name: str) -> DataFrame:
@@ -66,8 +73,8 @@ class Folder:
 
     def write_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows as CSV with a header and return the stored table. Numbers lose no digits."""
-        self._writer(rows, name).options(**_ISO_UTC).csv(self.path(name), header=True, escape='"')
-        return self.spark.read.options(**_ISO_UTC).csv(self.path(name), rows.schema, header=True, escape='"')
+        self._writer(rows, name).options(**_CSV | _ISO_UTC).csv(self.path(name))
+        return self.spark.read.options(**_CSV).csv(self.path(name), rows.schema)
 
     def write_json(self, rows: DataFrame, name: str) -> None:
         """Store rows as JSON Lines, with instants in ISO 8601 UTC."""
@@ -106,7 +113,7 @@ class Folder:
         if missing:
             raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
         fields = [schema[title] if title in schema.names else StructField(title, StringType()) for title in header]
-        rows = self.spark.read.csv(self.path(name), StructType(fields), header=True, escape='"', mode="FAILFAST")
+        rows = self.spark.read.options(**_CSV).csv(self.path(name), StructType(fields), mode="FAILFAST")
         return rows.select(*(column for column in schema.names if column in header))
 
 
@@ -123,9 +130,22 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="chargetide-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of a DataFrame's input files."""
+    file_system, path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path objects for a location; PySpark has no API of its own for files."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -45,7 +45,7 @@ def stream_live_tariffs(
     """
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "live_tariffs"
     tariffs = UpsertTable(output, f"{name}/table", _TARIFFS, (*NETWORK, *SLOT))
-    networks = data.table("networks")
+    networks = data.networks
 
     def reprice(outlooks: DataFrame, version: int) -> None:
         # Stored first: a join may skip rows, but stream state is only committed once all were read.
@@ -86,7 +86,7 @@ def tune_arriving_steps(
     that many steps, each with the parameters and memory it began with, are all the state there is.
     A batch runs the ordinary loop over them and the new steps, and stores only the new outcomes.
     """
-    output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).table("networks")
+    output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).networks
     state = CarriedState(output, f"{_TUNING}/state", _TUNING_STATE)
     outcomes = UpsertTable(output, f"{_TUNING}/table", _OUTCOMES, (*NETWORK, "step"))
 

@@ -137,7 +137,8 @@ def test_load_forecast_does_not_see_its_own_day_and_covers_new_networks(spark):
 
 def test_clusters_explain_the_signatures(spark, medium_dir):
     hours = by_sql(medium_dir, "zone_hourly_load").to_pandas()
-    signatures = hours.pivot_table("utilization", ["network_id", "zone_id"], hours.hour_start.dt.hour).dropna()
+    signatures = hours.pivot_table("utilization", ["network_id", "zone_id"], hours.hour_start.dt.hour)
+    signatures = signatures.dropna().sort_index()
     rows = forecasting.zone_usage_clusters(spark, medium_dir).toPandas()
     rows = rows.set_index(["network_id", "zone_id"]).sort_index()
     assert rows.index.equals(signatures.index)

@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargetide.plans import base, ingest, outputs
 from chargetide.sources import matrix_files, schemas, session_files
@@ -51,6 +52,8 @@ def test_each_record_is_good_or_has_a_reason(spark):
     ]
     parsed = session_files.parse_files(files_of(spark, [json.dumps([record for record, _ in cases], indent=1)]))
     assert values(parsed, "problem", by="record_no") == [problem for _, problem in cases]
+    set_aside = dict(values(session_files.rejects(parsed), "record_no", "record", by="record_no"))
+    assert json.loads(set_aside[10]) == RECORD | {"disconnectTime": "pending"}
     good = values(session_files.good_records(parsed), "record_no", "session_id", "station_id", "kwh", by="record_no")
     assert good == [(1, "s", "A", 2.0), (14, "s", "unknown", 5.5), (15, "", "unknown", 2.0)]
 
@@ -113,7 +116,7 @@ def test_base_is_built_from_plain_files_in_a_folder(spark, tmp_path):
     files = {
         "time_index.csv": "month,day,year,hour,minute,second\n3,24,2025,0,0,0\n3,24,2025,0,5,0\n",
         "charging_zones.csv": "num,grid,count,fast_count,area,CBD,dynamic_pricing\n1,7,10,2,0.5,1,0\n",
-        "session_files/42/a.json": json.dumps({"sessions": [RECORD]}, indent=2),
+        "session_files/42/week 1.json": json.dumps({"sessions": [RECORD]}, indent=2),
         "session_files/42/b.jsonl": f"{json.dumps(RECORD)}\n\n{{broken\n{json.dumps(RECORD)}\n",
         "session_files/42/c.json": "[{",
         "matrix_files/42/occupancy.csv": "timestamp,7\n1,9\n2,4\n",
@@ -131,7 +134,8 @@ def test_base_is_built_from_plain_files_in_a_folder(spark, tmp_path):
     assert (row.network_id, row.sessions_count, row.total_kwh, row.mean_utilization) == (42, 3, 6.0, 0.3)
     assert (row.total_volume, row.rolling_3h_volume, row.occupancy_density, row.cbd) == (30.0, 12.5, 6.0, 1)
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/session_files"))
-    assert values(quarantine, "problem", by="problem") == ["not_an_object", "unreadable"]
+    named = quarantine.withColumn("file", F.substring_index("file_path", "/", -1))
+    assert values(named, "file", "problem", by="file") == [("b.jsonl", "not_an_object"), ("c.json", "unreadable")]
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
