@@ -40,8 +40,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--output", dest="output_dir", required=True, metavar="FOLDER", help="folder of stored tables and results")
     if "settings" in takes:
         add("--set", dest="settings", type=_setting, action="append", metavar="NAME=VALUE", help="change a setting")
-    if "final_parameters" in takes:
-        add("--final-parameters", type=_parameters, metavar="EPSILON,ALPHA,BETA", help="instead of the learned ones")
+    if "parameters" in takes:
+        add("--parameters", type=_parameters, metavar="EPSILON,ALPHA,BETA", help="instead of the run's final ones")
     if "pace" in takes:
         add("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
         add("--poll-seconds", type=int, metavar="N", help="keep running, and look for new files this often")

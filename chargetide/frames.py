@@ -27,11 +27,15 @@ def position(keys: Keys, *order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal_out(rows: DataFrame, keys: Keys) -> DataFrame:
     """Partition by keys for work that is heavy per byte, which Spark would otherwise merge into few tasks."""
-    conf = rows.sparkSession.conf
-    before_merging = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(before_merging or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def latest_by(rows: DataFrame, keys: Keys, precedence: Keys) -> DataFrame:

@@ -1,11 +1,11 @@
 """Grouping zones by the shape of their day, so that like zones can share a tariff."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import ZONE
+from chargetide.models.fitting import as_vector
 from chargetide.operators.zones import measured
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.storage import materialize
@@ -33,7 +33,7 @@ def signatures(hours: DataFrame) -> DataFrame:
 
 def usage_clusters(hours: DataFrame, groups: int = 4, settings: Settings = DEFAULTS) -> DataFrame:
     """Divide all networks' zones into groups by k-means, with each zone's distance from its group's mean."""
-    zones = materialize(signatures(hours)).withColumn("features", array_to_vector("signature"))
+    zones = materialize(signatures(hours)).withColumn("features", as_vector("signature"))
     if zones.isEmpty():
         grouped = zones.withColumn("cluster_id", F.lit(0))
     else:

@@ -43,14 +43,16 @@ class DemandModel:
         """
         settings = self.settings
         self.features = tuple(name for name in self.features if name in train.columns)
-        rows, spread = train.agg(F.count("*"), F.stddev_pop(TARGET)).first()
+        # Predictions lie in [0, 1]; holding the label there too keeps one faulty zone from steering all series.
+        label = clamp(F.col(TARGET), 0.0, 1.0)
+        rows, spread = train.agg(F.count("*"), F.stddev_pop(label)).first()
         if not rows or not self.features:
             raise ValueError("The demand model needs at least one training row and one feature")
 
         # MLlib samples by partition and position, so both are made to depend on the data alone.
         identity = [*keys, "time_step"]
         ordered = train.repartition(math.ceil(math.sqrt(rows) / 32), *identity).sortWithinPartitions(*identity)
-        examples = ordered.select(feature_vector(self.features).alias("features"), F.col(TARGET).alias("label"))
+        examples = ordered.select(feature_vector(self.features).alias("features"), label.alias("label"))
         # Boosting cuts its lineage in the checkpoint folder every ten trees.
         shared_folder(train.sparkSession)
         boosting = GBTRegressor(

@@ -41,7 +41,7 @@ def _counted_readings(deliveries: DataFrame) -> DataFrame:
 
 def _reading_quality(feed: ZoneFeed) -> DataFrame:
     listed = feed.zones.select("zone_id", "capacity", F.lit(True).alias("listed"))
-    readings = with_time(feed.current().join(listed, "zone_id", "left"), feed.calendar, "left")
+    readings = with_time(feed.current(lambda current: current.join(listed, "zone_id", "left")), feed.calendar, "left")
     return readings.groupBy(*NETWORK).agg(
         F.sum("copies").alias("raw_readings"),
         F.sum(F.col("copies") - 1).alias("superseded_readings"),

@@ -3,7 +3,6 @@
 Readings are by far the largest input, so :class:`ZoneFeed` moves them as little as it safely can.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, ZONE, Keys
 from chargetide.frames import latest_by
 from chargetide.functions.numeric import finite, or_zero
-from chargetide.operators.skew import group_limit
+from chargetide.operators import skew
 
 MEASURES = ("occupancy", "volume")
 ZONE_ATTRIBUTES = ("capacity", "fast_count", "area", "cbd", "dynamic_pricing")
@@ -67,7 +66,7 @@ def with_zone_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_history() -> WindowSpec:
     """A zone's timed readings in order. There are never more than the calendar has ticks."""
-    return Window.partitionBy(*ZONE).orderBy("ts", "tick")
+    return Window.partitionBy("zone_id", "network_id").orderBy("ts", "tick")
 
 
 def rolling_volume() -> Column:
@@ -86,16 +85,16 @@ def rolling_volume() -> Column:
 class ZoneFeed:
     """Deliveries of readings, with the zone list and the calendar that explain them.
 
-    A census of the two id columns comes first. If it finds no crowded zone, a single shuffle by
-    zone serves the choice of current readings, the join to the zone list and every per-zone window
-    or aggregate after them. Otherwise repeats are thinned out where they lie, and the shuffle is
-    by the full reading key, which spreads a zone over all tasks.
+    A single shuffle by zone serves the choice of current readings, the join to the zone list and
+    every per-zone window or aggregate after them. A census of the two id columns comes first, to
+    make sure that is safe. The repeats of a crowded zone are instead thinned out where they lie, and
+    shuffled by the full reading key, which spreads the zone over all tasks.
     """
 
     deliveries: DataFrame
     zones: DataFrame
     calendar: DataFrame
-    resolve: Callable[[DataFrame], DataFrame] = current_readings
+    resolve: skew.Plan = current_readings
     whole: "ZoneFeed | None" = None
 
     def part(self, deliveries: DataFrame) -> "ZoneFeed":
@@ -110,37 +109,53 @@ class ZoneFeed:
         groups = series.groupingSets([["zone_id"], ["network_id"]], *ZONE).agg(
             F.sum("count").alias("deliveries"), F.count("*").alias("zones")
         )
-        of_a_network, limit = F.col("zone_id").isNull(), group_limit(self.deliveries.sparkSession)
+        of_a_network, limit = F.col("zone_id").isNull(), skew.group_limit(self.deliveries.sparkSession)
         # Each crowded network has over `limit` zones, so there are few enough of them to collect.
         return groups.agg(
-            F.bool_or(~of_a_network & (F.col("deliveries") > limit)).alias("any_zone_crowded"),
+            or_zero(F.max(F.when(~of_a_network, F.col("deliveries")))).alias("busiest_zone_deliveries"),
+            or_zero(F.sum(F.when(of_a_network, F.col("deliveries")))).alias("all_deliveries"),
+            or_zero(F.sum(F.when(of_a_network, F.col("zones")))).alias("all_zones"),
             F.collect_list(F.when(F.col("zones") > limit, F.col("network_id"))).alias("crowded_networks"),
-            (F.sum(F.when(of_a_network, F.col("zones"))) > limit).alias("pool_crowded"),
         ).first()
 
-    def has_crowded_zone(self) -> bool:
-        """Whether a zone has more deliveries than one task should take."""
-        return bool(self._census.any_zone_crowded)
+    @cached_property
+    def crowded_zones(self) -> Column | None:
+        """A condition for the rows of zones with more deliveries than one task should take; None if none has."""
+        if self.whole is not None:
+            return self.whole.crowded_zones
+        limit = skew.group_limit(self.deliveries.sparkSession, self._census.all_deliveries)
+        if self._census.busiest_zone_deliveries <= limit:
+            return None
+        return skew.groups_larger_than(limit, self.deliveries, ["zone_id"])
 
     def crowded_series(self, keys: Keys = NETWORK) -> Column | None:
         """A condition for the rows of series that may have more zones than one task should take; None if none has."""
         if "network_id" not in keys:
-            return F.lit(True) if self._census.pool_crowded else None
+            return F.lit(True) if self._census.all_zones > skew.group_limit(self.deliveries.sparkSession) else None
         networks = self._census.crowded_networks
         return F.col("network_id").isin(networks) if networks else None
 
-    def current(self) -> DataFrame:
-        """One reading per network, zone and tick."""
-        return self.resolve(self.deliveries if self.has_crowded_zone() else self.deliveries.repartition("zone_id"))
+    def current(self, enrich: skew.Plan = lambda readings: readings) -> DataFrame:
+        """One reading per network, zone and tick, after any per-zone steps that should share its shuffle."""
+        return skew.by_group_size(
+            self.deliveries,
+            self.crowded_zones,
+            lambda ordinary: enrich(self.resolve(ordinary.repartition("zone_id"))),
+            lambda crowded: enrich(self.resolve(crowded)),
+        )
 
     def timed(self) -> DataFrame:
         """The current readings of known ticks, with their time and rolling volume."""
-        return with_time(self.current(), self.calendar).select("*", rolling_volume())
+        return self.current(self._with_rolling_volume)
 
     def timed_features(self) -> DataFrame:
         """:meth:`timed` with zone features. The planner drops the rolling window if it goes unused."""
-        return with_zone_features(self.timed(), self.zones)
+        return self.current(lambda readings: with_zone_features(self._with_rolling_volume(readings), self.zones))
 
     def all_features(self) -> DataFrame:
         """Every current reading with its zone features; ``ts`` is null for an unknown tick."""
-        return with_time(with_zone_features(self.current(), self.zones), self.calendar, "left")
+        features = self.current(lambda readings: with_zone_features(readings, self.zones))
+        return with_time(features, self.calendar, "left")
+
+    def _with_rolling_volume(self, readings: DataFrame) -> DataFrame:
+        return with_time(readings, self.calendar).select("*", rolling_volume())

@@ -40,7 +40,7 @@ def sweep(base: DataFrame, validated: DataFrame, keys: Keys = NETWORK, settings:
     """
     accepted = validated.where("accepted").select("scenario_id", *SCENARIO_FIELDS)
     count = accepted.count()
-    crowded = count > group_limit(base.sparkSession)
+    crowded = F.lit(True) if count > group_limit(base.sparkSession) else None
     numbered = running_total(accepted, (), ["scenario_id"], F.lit(1), "scenario_no", crowded)
 
     slots = base.where(F.isnotnull("mean_utilization")).select(

@@ -1,61 +1,91 @@
-"""Exact ordered computations on groups that may be too large for one task.
+"""Exact computations on groups that may be too large for one task.
 
-A group is *crowded* if it has more rows than ``spark.chargetide.maxGroupRows``. Operators count
-first, take the cheap one-task-per-group plan where that is safe, and otherwise come here.
+A group is *crowded* if it has more rows than ``spark.chargetide.maxGroupRows``, or a tenth of that
+and more than an average partition. Operators count first, and pass what they find as ``crowded``:
+a condition that holds for all rows of such groups, or None if there are none. Ordinary groups take
+the cheap plan of one task per group; only crowded ones pay for a plan that splits them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
-from chargetide.frames import so_far
+from chargetide.frames import shuffle_partitions, so_far
 from chargetide.functions.numeric import or_zero
 from chargetide.sources.storage import materialize
 
 GROUP_LIMIT_SETTING = "spark.chargetide.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 1_000_000
 
+# Beyond this many crowded groups they are not listed; all groups are then treated as crowded.
+_MAX_LISTED_GROUPS = 1_000
+
+Plan = Callable[[DataFrame], DataFrame]
+
+
+def group_limit(spark: SparkSession, all_rows: float = float("inf")) -> float:
+    """The size above which a group is crowded, in a table of ``all_rows`` if that is known."""
+    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
+    return min(limit, max(limit / 10, all_rows / shuffle_partitions(spark)))
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
+def crowded_groups(rows: DataFrame, keys: Keys) -> Column | None:
+    """Find the crowded groups, by a count that reads only the key columns."""
+    largest, total = rows.groupBy(*keys).count().agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    limit = group_limit(rows.sparkSession, total)
+    return groups_larger_than(limit, rows, keys) if largest > limit else None
 
-def is_crowded(rows: DataFrame, keys: Keys) -> bool:
-    """Whether any group is crowded. This runs a count that reads only the key columns."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).isEmpty()
+
+def groups_larger_than(limit: float, rows: DataFrame, keys: Keys) -> Column:
+    """A condition for the rows of all groups above a size. A hash collision merely adds a small group."""
+    digest = F.xxhash64(*keys)
+    large = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
+    return digest.isin([group.digest for group in large]) if len(large) <= _MAX_LISTED_GROUPS else F.lit(True)
+
+
+def by_group_size(rows: DataFrame, crowded: Column | None, ordinary_plan: Plan, crowded_plan: Plan) -> DataFrame:
+    """Send each group through the one of two equivalent plans that suits its size."""
+    if crowded is None:
+        return ordinary_plan(rows)
+    return ordinary_plan(rows.where(~crowded)).unionByName(crowded_plan(rows.where(crowded)))
 
 
 def running_total(
-    rows: DataFrame, keys: Keys, order: list[Column | str], weight: Column, name: str, crowded: bool
+    rows: DataFrame, keys: Keys, order: list[Column | str], weight: Column, name: str, crowded: Column | None
 ) -> DataFrame:
     """Add the running sum of an integer ``weight`` within each group, in an order without ties.
 
-    If ``crowded``, the sorted rows are cut into even blocks, whatever the group sizes. Each block
-    sums on its own, and then adds what its group gathered in earlier blocks. Keys must not be null.
+    The sorted rows of crowded groups are cut into even blocks. Each block sums on its own, and then
+    adds what its group gathered in earlier blocks. Keys must not be null.
     """
-    if not crowded:
-        return rows.withColumn(name, F.sum(weight).over(so_far(keys, *order)))
-
-    # Range bounds come from a sample, so the block numbers are stored before two plans rely on them.
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*keys, "block")
-        .agg(F.sum(weight).alias("block_total"))
-        .select(*keys, "block", F.sum("block_total").over(earlier_blocks).alias("carried"))
-        .where(F.col("carried").isNotNull())
-    )
-    # Only a block's first group can have begun earlier, so `carried` has at most one row per block.
-    return (
-        blocks.join(F.broadcast(carried), [*keys, "block"], "left")
-        .withColumn(name, or_zero("carried") + F.sum(weight).over(so_far([*keys, "block"], *order)))
-        .select(*rows.columns, name)
-    )
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.sum(weight).over(so_far(keys, *order)))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        # Range bounds can differ between runs, so the block numbers are stored before two plans use them.
+        blocks = materialize(groups.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+        earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            blocks.groupBy(*keys, "block")
+            .agg(F.sum(weight).alias("block_total"))
+            .select(*keys, "block", F.sum("block_total").over(earlier_blocks).alias("carried"))
+            .where(F.isnotnull("carried"))
+        )
+        # Only a block's first group can have begun earlier, so `carried` has at most one row per block.
+        return (
+            blocks.join(F.broadcast(carried), [*keys, "block"], "left")
+            .withColumn(name, or_zero("carried") + F.sum(weight).over(so_far([*keys, "block"], *order)))
+            .select(*groups.columns, name)
+        )
+
+    return by_group_size(rows, crowded, in_one_task, in_blocks)
 
 
 def spread_quantile(counted: DataFrame, keys: Keys, column: str, quantile: float, name: str) -> DataFrame:
-    """The exact, linearly interpolated quantile per group, without any group meeting in one task.
+    """The exact, linearly interpolated quantile per group, without a crowded group meeting in one task.
 
     ``counted`` has a row for each distinct value of a group, with its ``count``. Each group gets an
     opening row that owes as many values as lie before the wanted position, so that the running count
@@ -65,8 +95,8 @@ def spread_quantile(counted: DataFrame, keys: Keys, column: str, quantile: float
     counts = counted.where(value.isNotNull()).select(*keys, column, "count")
     wanted = (F.sum("count") - 1) * quantile
     openings = counts.groupBy(*keys).agg((-F.floor(wanted)).alias("count"), (wanted % 1).alias("fraction"))
-    opened = counts.unionByName(openings, allowMissingColumns=True)
-    ranked = running_total(opened, keys, [value.asc_nulls_first()], F.col("count"), "past", is_crowded(counts, keys))
+    opened, crowded = counts.unionByName(openings, allowMissingColumns=True), crowded_groups(counts, keys)
+    ranked = running_total(opened, keys, [value.asc_nulls_first()], F.col("count"), "past", crowded)
     return ranked.groupBy(*keys).agg(interpolated(value, F.col("past"), F.col("fraction")).alias(name))
 
 

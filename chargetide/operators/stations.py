@@ -9,7 +9,7 @@ from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_d
 from chargetide.functions.numeric import or_zero
 from chargetide.functions.tariff import OVERLOADED, UNDERUSED
 from chargetide.operators.sessions import session_totals
-from chargetide.operators.skew import is_crowded, running_total
+from chargetide.operators.skew import crowded_groups, running_total
 from chargetide.settings import DEFAULTS, Settings
 
 _DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -46,7 +46,7 @@ def station_utilization(sessions: DataFrame) -> DataFrame:
     """
     named_stations = sessions.where(F.col("station_id") != UNKNOWN_STATION)
     day = [*STATION, "usage_date"]
-    crowded = is_crowded(named_stations, STATION)
+    crowded = crowded_groups(named_stations, STATION)
     levels = running_total(_level_changes(named_stations), day, ["moment"], F.col("change"), "level", crowded)
 
     level, moment = F.col("level"), F.col("moment")

@@ -6,6 +6,7 @@ those stages; one pass over the readings therefore yields the whole zone side of
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named
 from chargetide.functions.clock import clock_slot
 from chargetide.operators.readings import ZoneFeed
-from chargetide.operators.skew import interpolated, spread_quantile
+from chargetide.operators.skew import by_group_size, interpolated, spread_quantile
 from chargetide.sources.storage import materialize
 
 # A tick's utilization blends the mean over its zones with a high quantile of them.
@@ -40,13 +41,10 @@ def by_tick(
 ) -> DataFrame:
     """One utilization per series and tick, which shows busy zones without following one outlier.
 
-    The quantile is exact. ``crowded`` is a condition on the keys that picks the series with too
-    many zones for one task to sort a tick's; only those pay for the plan that spreads them.
+    The quantile is exact. ``crowded`` picks the series, or ticks, with too many zones for one task.
     """
-    if crowded is None:
-        return _ranked_ticks(features, keys, with_load).select("*", blend())
-    ordinary = _ranked_ticks(features.where(~crowded), keys, with_load)
-    return ordinary.unionByName(_counted_ticks(features.where(crowded), keys, with_load)).select("*", blend())
+    ranked, counted = (partial(plan, keys=keys, with_load=with_load) for plan in (_ranked_ticks, _counted_ticks))
+    return by_group_size(features, crowded, ranked, counted).select("*", blend())
 
 
 def _ranked_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame:

@@ -68,10 +68,10 @@ def adaptive_tariffs(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return outcomes.groupBy(*ZONE).agg(steps_run, *revenues, *ending)
 
 
-def load_ranking(hours: DataFrame, crowded: bool = True) -> DataFrame:
+def load_ranking(hours: DataFrame, crowded: Column | None = None) -> DataFrame:
     """All of each network's zones from most to least used, with their busiest and quietest hour of day.
 
-    Pass ``crowded=False`` if every network's zones are known to fit in one task.
+    ``crowded`` picks the networks with too many zones to be ranked by one task.
     """
     level = F.col("utilization")
     hours_of_day = measured(hours).groupBy(*ZONE, F.hour("hour_start").alias("hour_of_day")).agg(

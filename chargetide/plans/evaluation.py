@@ -34,25 +34,25 @@ def kpi_scorecard(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    final_parameters: Mapping[str, float] | None = None,
+    parameters: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Store the base and the rule-based tuning run, then score that run with one row per network."""
     output = Folder(spark, output_dir)
     base = analytical_base(spark, input_dir, output.root, settings)
     outputs.write_outcomes(output, Datasets(spark, input_dir, settings, stored_base=base).outcomes)
-    return evaluate_stored_run(spark, output.root, settings, final_parameters)
+    return evaluate_stored_run(spark, output.root, settings, parameters)
 
 
 def evaluate_stored_run(
     spark: SparkSession,
     output_dir: str,
     settings: Settings = DEFAULTS,
-    final_parameters: Mapping[str, float] | None = None,
+    parameters: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Store the scorecard of the outcomes and base in a folder, optionally with other final parameters."""
+    """Store the scorecard of the outcomes and base in a folder, optionally with other final ``parameters``."""
     output = Folder(spark, output_dir)
     outcomes, base = outputs.read_outcomes(output), outputs.read_base(output)
-    scores = evaluation.scorecard(outcomes, base, settings=settings, parameters=final_parameters)
+    scores = evaluation.scorecard(outcomes, base, settings=settings, parameters=parameters)
     return output.write_csv(scores, outputs.SCORECARD)
 
 
@@ -73,6 +73,11 @@ def kpi_demand_response(spark: SparkSession, input_dir: str, settings: Settings
     return evaluation.response_kpis(evaluation.pair_with_base(data.outcomes, data.base), settings=settings)
 
 
+def final_parameters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The parameters at which each network's tuning ended, ready to be its next starting values."""
+    return evaluation.final_parameters(Datasets(spark, input_dir, settings).outcomes)
+
+
 def reprice_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Price every hour of the week with each network's final parameters, and estimate the utilization after."""
     data = Datasets(spark, input_dir, settings).reusing_base()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.operators import calendar, quality, sketches
+from chargetide.operators import calendar, quality, sessions, sketches
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import matrix_files, schemas, session_files
@@ -14,7 +14,8 @@ def convert_sessions(spark: SparkSession, input_dir: str, output_dir: str | None
     """Clean the raw session export and store it as JSON, unless a finished copy is already there."""
     output = Folder(spark, output_dir)
     if not output.finished(outputs.SESSIONS):
-        output.write_json(Datasets(spark, input_dir).sessions, outputs.SESSIONS)
+        raw = spread(Datasets(spark, input_dir).table("charging_sessions"))
+        output.write_json(sessions.clean_sessions(raw), outputs.SESSIONS)
     return output.read_json(outputs.SESSIONS, schemas.SESSIONS)
 
 

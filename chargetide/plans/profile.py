@@ -9,6 +9,7 @@ from chargetide.plans import outputs
 from chargetide.plans.base import analytical_base
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.inputs import spread
 from chargetide.sources.storage import Folder, materialize
 
 
@@ -108,4 +109,5 @@ def daily_demand_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def station_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's connected share of every day, showing which are underused or overloaded, and when."""
-    return stations.station_utilization(Datasets(spark, input_dir).sessions)
+    raw = spread(Datasets(spark, input_dir).table("charging_sessions"))
+    return stations.station_utilization(sessions.clean_sessions(raw))

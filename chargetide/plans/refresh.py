@@ -12,6 +12,7 @@ from chargetide.frames import empty, so_far
 from chargetide.functions.clock import utc_date
 from chargetide.operators import readings, sessions, utilization
 from chargetide.operators.base import align_profiles
+from chargetide.operators.skew import by_group_size
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import schemas
@@ -84,9 +85,9 @@ class IncrementalBase:
         revised_from = materialize(arrived.groupBy(*NETWORK).agg(F.min("hour_start").alias("revised_from")))
         revised = F.col("hour_start") >= F.col("revised_from")
 
-        received = feed.deliveries.where(is_received)
-        if feed.has_crowded_zone():
-            received = readings.current_readings(received)
+        received = by_group_size(
+            feed.deliveries.where(is_received), feed.crowded_zones, lambda rows: rows, readings.current_readings
+        )
         history = readings.with_time(received, feed.calendar).join(revised_from, list(NETWORK))
         age = F.dense_rank().over(Window.partitionBy(*ZONE).orderBy(F.desc("ts"), F.desc("tick")))
         lead_in = history.where(~revised).withColumn("age", age).where(F.col("age") < readings.ROLLING_READINGS)

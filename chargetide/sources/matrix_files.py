@@ -7,15 +7,12 @@ each line is paired with its own file's header.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetide.frames import deal_out
 from chargetide.functions.numeric import decimal_number, finite
+from chargetide.sources.delivered import in_pieces
 
 # A tick or a zone id, between optional spaces.
 _IDENTIFIER = r" *\d{1,18} *"
 
-# The lines of a larger file are dealt out to many tasks before their cells are parsed.
-_LARGE_FILE_BYTES = 1024 * 1024
-
 
 def _identifier(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{_IDENTIFIER}\z"), field.try_cast("long"))
@@ -38,10 +35,8 @@ def _lines(files: DataFrame) -> DataFrame:
 def cells(files: DataFrame) -> DataFrame:
     """One row per data line and zone column. A missing or non-numeric cell is a null ``reading``."""
     reading = finite(decimal_number(F.trim(F.get("fields", "place"))))
-    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
     return (
-        _lines(files.where(~is_large))
-        .unionByName(deal_out(_lines(files.where(is_large)), ("file_id", "line_no")))
+        in_pieces(files, _lines, "line_no")
         .where(F.isnotnull("tick"))
         .withColumn("fields", F.split("line", ","))
         .select("*", F.posexplode_outer("zones").alias("place", "zone_id"))

@@ -8,6 +8,7 @@ from chargetide.frames import evaluated_once
 from chargetide.functions import strict_json as json
 from chargetide.functions.clock import parse_instant
 from chargetide.functions.numeric import finite
+from chargetide.sources.delivered import in_pieces
 
 
 def _as_instant(value: Column) -> Column:
@@ -34,6 +35,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     Every column of the file but its ``body`` is kept. ``shape`` tells what the file was, and
     ``problem`` why a file or record cannot be used.
     """
+    return _type_records(in_pieces(files, _records, "record_no"))
+
+
+def _records(files: DataFrame) -> DataFrame:
     described = [column for column in files.columns if column != "body"]
     document, records = F.col("document"), F.col("records")
     wrapped = json.member(json.members(document), "sessions")
@@ -49,7 +54,6 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("shape", shape)
         .select(*described, "shape", F.posexplode_outer(json.items(records)).alias("place", "record"))
         .select(*described, "shape", (F.col("place") + 1).alias("record_no"), "record")
-        .transform(_type_records)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, READING, ZONE
 from chargetide.operators import readings, utilization
 from chargetide.operators.readings import ZoneFeed
-from chargetide.operators.skew import group_limit, is_crowded
+from chargetide.operators.skew import crowded_groups, group_limit
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import schemas
 from chargetide.sources.inputs import stream_input
@@ -67,8 +67,8 @@ class HourlyUtilization:
         """Merge a batch of deliveries, and return the hours that it revised."""
         touched = self._history.add(deliveries, version).select(*NETWORK, "hour_start").distinct()
         features = self._history.features(version, touched, touched)
-        crowded = self._has_many_zones and is_crowded(features, (*NETWORK, "tick"))
-        return self.table.upsert(utilization.by_hour(features, crowded=F.lit(True) if crowded else None), version)
+        crowded = crowded_groups(features, (*NETWORK, "tick")) if self._has_many_zones else None
+        return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
 
 
 def current_readings(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, SLOTS_PER_WEEK
-from chargetide.frames import position
+from chargetide.frames import deal_out, position
 from chargetide.functions import monitor
 from chargetide.operators import pricing, tuning
 from chargetide.plans.datasets import Datasets
@@ -95,7 +95,8 @@ def tune_arriving_steps(
         resumed = carried.join(active, list(NETWORK), "left_semi").withColumn("is_new", F.lit(False))
         new = pricing.with_parameters(steps, networks, settings)
         new = new.withColumns({"memory": monitor.blank_memory(), "is_new": F.lit(True)})
-        run = output.write_parquet(tuning.tune(resumed.unionByName(new), settings=settings), f"{_TUNING}/last_batch")
+        tuned = tuning.tune(deal_out(resumed.unionByName(new), NETWORK), settings=settings)
+        run = output.write_parquet(tuned, f"{_TUNING}/last_batch")
 
         outcomes.upsert(run.where("is_new"), version)
         aged = run.withColumn("age", position(NETWORK, F.desc("step")))

@@ -75,11 +75,11 @@ def test_a_crowded_running_total_carries_over_from_block_to_block(spark):
     rows = spark.range(3000).select(F.greatest(F.col("id") % 9, F.lit(6)).alias("key"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        split = skew.running_total(rows, ["key"], [F.desc("id")], F.col("id") % 7 - 3, "total", crowded=True)
+        split = skew.running_total(rows, ["key"], [F.desc("id")], F.col("id") % 7 - 3, "total", F.col("key") < 8)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(split.inputFiles()) == 8
-    assert_same(split, skew.running_total(rows, ["key"], [F.desc("id")], F.col("id") % 7 - 3, "total", crowded=False))
+    assert_same(split, skew.running_total(rows, ["key"], [F.desc("id")], F.col("id") % 7 - 3, "total", crowded=None))
 
 
 def test_every_hour_weighs_the_same_and_slots_need_both_sides(spark, tmp_path):

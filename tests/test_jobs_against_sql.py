@@ -3,8 +3,11 @@
 import pytest
 
 from chargetide.cli import jobs
+from chargetide.operators.skew import GROUP_LIMIT_SETTING
+from chargetide.plans.datasets import Datasets
+from chargetide.sources import schemas
 from chargetide.statements import statement_names
-from tests.support import assert_same, by_sql, input_folder, required_arguments
+from tests.support import assert_same, by_sql, deliver, input_folder, required_arguments, sample
 
 JOBS = jobs()
 
@@ -50,6 +53,19 @@ def test_job_matches_its_statement(spark, medium_dir, job):
     assert_same(JOBS[job](spark, medium_dir), expected)
 
 
+@pytest.mark.parametrize("job", ["analytical_base", "congestion_episodes", "zone_adaptive_tariffs"])
+def test_one_reading_repeated_until_it_is_a_third_of_all_rows_changes_nothing(spark, small_dir, tmp_path, job):
+    tables = {name: sample(small_dir, name) for name in schemas.INPUTS}
+    folder, readings = input_folder(tmp_path, **tables), tables["zone_readings"]
+    deliver(folder, "zone_readings", readings.take([0] * (len(readings) // 2)))
+    spark.conf.set(GROUP_LIMIT_SETTING, len(readings) // 2)
+    try:
+        assert Datasets(spark, folder).feed.crowded_zones is not None
+        assert_same(JOBS[job](spark, folder), by_sql(small_dir, job))
+    finally:
+        spark.conf.unset(GROUP_LIMIT_SETTING)
+
+
 def test_job_matches_its_statement_on_awkward_inputs(spark, awkward_dir, exact_job):
     assert_same(JOBS[exact_job](spark, awkward_dir), by_sql(awkward_dir, STATEMENTS[exact_job]))
 

@@ -57,7 +57,7 @@ def test_demand_model_uses_the_features_at_hand_and_grows_all_trees_only_if_need
     noise = np.random.default_rng(0).uniform(-0.5, 1.5, 168).tolist()
     settings = Settings(first_trees=2, trees=3, tree_depth=2)
     sizes = []
-    for utilizations in ([0.2] * 84 + [1.4] * 84, noise):
+    for utilizations in ([0.2] * 84 + [1.4] * 83 + [float("inf")], noise):
         base = table(spark, schemas.BASE, base_rows(utilizations, occupancy_density=float("nan"))).drop("cbd")
         model = demand.DemandModel(settings).fit(base)
         assert "cbd" not in model.features

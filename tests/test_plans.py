@@ -1,10 +1,12 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from chargetide.cli import jobs
+from chargetide.operators.skew import crowded_groups
 from chargetide.plans.datasets import Datasets
 
 JOBS = jobs()
@@ -28,10 +30,32 @@ def test_work_per_zone_takes_a_single_shuffle(spark, small_dir, plan_of, job):
     assert shuffle_keys(plan_of(JOBS[job](spark, small_dir))) == [["zone_id"]]
 
 
-def test_a_crowded_zone_is_thinned_out_before_its_shuffle(spark, small_dir, plan_of, crowded):
+def test_a_zone_list_too_large_to_broadcast_does_not_move_the_readings_again(spark, small_dir, plan_of):
+    feed = Datasets(spark, small_dir).feed
+    plan = plan_of(replace(feed, zones=feed.zones.hint("merge")).timed_features())
+    assert "SortMergeJoin" in plan
+    assert shuffle_keys(plan) == [["zone_id"], ["zone_id"]]
+
+
+def test_crowded_zones_are_thinned_out_before_a_shuffle_of_their_own(spark, small_dir, plan_of, crowded):
     plan = plan_of(Datasets(spark, small_dir).feed.current())
-    assert shuffle_keys(plan) == [["zone_id", "network_id", "tick"]]
-    assert plan.index("Exchange") < plan.index("partial_max")
+    assert shuffle_keys(plan) == [["zone_id"], ["zone_id", "network_id", "tick"]]
+    assert plan.rindex("Exchange") < plan.rindex("partial_max")
+
+
+def test_a_key_with_a_third_of_all_rows_counts_as_crowded_once_it_would_delay_a_stage(spark):
+    def with_hot_key(rows):
+        return spark.range(rows).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+
+    large = with_hot_key(600_000)
+    assert large.where(crowded_groups(large, ["key"])).distinct().collect() == [(0,)]
+    assert crowded_groups(with_hot_key(6_000), ["key"]) is None
+    assert crowded_groups(spark.range(2_000_000).selectExpr("id % 10 AS key"), ["key"]) is None
+
+
+def test_too_many_crowded_groups_to_list_make_all_groups_crowded(spark, crowded):
+    rows = spark.range(6001).selectExpr("id div 3 AS key")
+    assert rows.where(crowded_groups(rows, ["key"])).count() == 6001
 
 
 def test_jobs_skip_the_columns_and_windows_that_they_do_not_use(spark, small_dir, plan_of):

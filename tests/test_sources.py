@@ -77,6 +77,13 @@ def test_audit_tells_shapes_and_resent_files(spark):
     assert found == [row[1:] for row in expected]
 
 
+def test_a_large_session_file_is_typed_whole_by_many_tasks(spark):
+    body = json.dumps([RECORD | {"kWhDelivered": number} for number in range(1, 10_001)])
+    sessions = session_files.good_records(session_files.parse_files(files_of(spark, [body])))
+    assert sessions.where("kwh = record_no").count() == 10_000
+    assert sessions.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_matrix_cells_follow_each_files_own_header(spark):
     # The ragged and junk lines are made up for the test.
     ragged = "\ufefftick, 7 ,note,8\r\n1,2.5,x,1e1,99\r\n\r\ntick,7,note,8\r\n 2 , NaN \r\nx3,1,1,1\n1,-1,,1e999"
