@@ -41,8 +41,10 @@ def read_base(output: Folder) -> DataFrame:
 
 
 def write_outcomes(output: Folder, outcomes: DataFrame, *extra_columns: str) -> DataFrame:
-    """Store a run's outcomes as CSV and return the stored table."""
-    return output.write_csv(outcomes.select(*schemas.OUTCOMES.names, *extra_columns), OUTCOMES)
+    """Store a run's outcomes as CSV, and return them as stored. The file also breaks each reward down."""
+    columns = (*schemas.OUTCOMES.names, *extra_columns)
+    stored = output.write_csv(outcomes.select(*columns, "utilization_component", "congestion_component"), OUTCOMES)
+    return stored.select(*columns)
 
 
 def read_outcomes(output: Folder) -> DataFrame:

@@ -104,17 +104,18 @@ class Folder:
     ) -> DataFrame:
         """Read CSV by its header, giving each column its type in ``schema``.
 
-        Columns may come in any order, under their own name or an alias. Undeclared ones are
-        ignored, and absent ones are an error unless they are ``optional``.
+        Columns may come in any order, the same in all parts, under their own name or an alias.
+        Undeclared ones are ignored, and absent ones are an error unless they are ``optional``.
         """
-        header = self.spark.read.csv(self.path(name), header=True).columns
-        header = [(aliases or {}).get(title, title) for title in header]
-        missing = [column for column in schema.names if column not in header and column not in optional]
+        header = self.spark.read.options(**_CSV).csv(self.path(name)).columns
+        titles = {(aliases or {}).get(title, title): title for title in header}
+        missing = [column for column in schema.names if column not in titles and column not in optional]
         if missing:
             raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
-        fields = [schema[title] if title in schema.names else StructField(title, StringType()) for title in header]
-        rows = self.spark.read.options(**_CSV).csv(self.path(name), StructType(fields), mode="FAILFAST")
-        return rows.select(*(column for column in schema.names if column in header))
+        types = {titles[field.name]: field.dataType for field in schema if field.name in titles}
+        as_stored = StructType([StructField(title, types.get(title, StringType())) for title in header])
+        rows = self.spark.read.options(**_CSV).csv(self.path(name), as_stored, mode="FAILFAST", enforceSchema=False)
+        return rows.select(*(rows[titles[column]].alias(column) for column in schema.names if column in titles))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -60,10 +60,6 @@ class UpsertTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._merge(rows) if len(parts) > 1 else rows.select(*self.schema.names)
 
-    def candidates(self, version: int) -> DataFrame:
-        """The rows that :meth:`read` would choose among, for callers whose own shuffle makes the choice."""
-        return self._scan(list(self._parts(version))).select(*self.schema.names)
-
     def last_version(self) -> int:
         """The last version whose writes all finished; 0 for a table that was never written."""
         last = max((int(name.partition("=")[2]) for name in self._folder.finished("changes/version=*")), default=0)

@@ -1,6 +1,6 @@
 """Streams that price: published tariffs that follow outlooks, and tuning that follows pricing steps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, SLOTS_PER_WEEK
@@ -96,7 +96,7 @@ def tune_arriving_steps(
         new = pricing.with_parameters(steps, networks, settings)
         new = new.withColumns({"memory": monitor.blank_memory(), "is_new": F.lit(True)})
         tuned = tuning.tune(deal_out(resumed.unionByName(new), NETWORK), settings=settings)
-        run = output.write_parquet(tuned, f"{_TUNING}/last_batch")
+        run = output.write_parquet(_checked_for_gaps(tuned), f"{_TUNING}/last_batch")
 
         outcomes.upsert(run.where("is_new"), version)
         aged = run.withColumn("age", position(NETWORK, F.desc("step")))
@@ -105,3 +105,12 @@ def tune_arriving_steps(
 
     follow(output.stream_parquet(f"{STEP_INBOX}/*", _STEPS, pace.files_per_batch), advance, output, _TUNING, pace)
     return outcomes.read()
+
+
+def _checked_for_gaps(run: DataFrame) -> DataFrame:
+    """Fail the batch, before it stores any outcome, if a network skipped or repeated a step."""
+    step = F.col("step")
+    after_previous = F.lag(step).over(Window.partitionBy(*NETWORK).orderBy(step)) + 1
+    due = F.coalesce(after_previous, F.when(F.col("is_new"), 0).otherwise(step))
+    complaint = F.format_string("Network %d sent step %d where step %d was due", *NETWORK, step, due)
+    return run.withColumn("step", F.when(step == due, step).otherwise(F.raise_error(complaint)))

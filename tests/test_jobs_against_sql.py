@@ -1,5 +1,7 @@
 """Every exactly defined job returns what its independent SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chargetide.cli import jobs
@@ -46,11 +48,21 @@ def pytest_generate_tests(metafunc):
             metafunc.parametrize(name, everything if thorough else FIRST_READERS)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, medium_dir, job):
-    expected = by_sql(medium_dir, STATEMENTS[job])
-    assert expected.num_rows > 0
-    assert_same(JOBS[job](spark, medium_dir), expected)
+@pytest.fixture(scope="class")
+def results(request, spark, medium_dir):
+    """The selected jobs' results, computed side by side: one job on a small sample leaves most cores idle."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda name: JOBS[name](spark, medium_dir).toArrow(), job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.mark.parametrize("job", STATEMENTS)
+    def test_job_matches_its_statement(self, results, medium_dir, job):
+        expected = by_sql(medium_dir, STATEMENTS[job])
+        assert expected.num_rows > 0
+        assert_same(results[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", ["analytical_base", "congestion_episodes", "zone_adaptive_tariffs"])

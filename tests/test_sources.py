@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from chargetide.plans import base, ingest, outputs
 from chargetide.sources import matrix_files, schemas, session_files
 from chargetide.sources.inputs import read_input
-from chargetide.sources.storage import Folder, MissingInputError, materialize
+from chargetide.sources.storage import Folder, MissingInputError, materialize, shared_folder
 from chargetide.sources.versioned import CarriedState, UpsertTable
 from tests.support import assert_same, at, base_rows, deliver, input_folder, table, values
 
@@ -156,6 +157,14 @@ def test_a_csv_input_must_have_its_declared_columns(spark, tmp_path):
         read_input(Folder(spark, tmp_path), "networks")
 
 
+def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t/one.csv").write_text("alpha,beta\n1,2\n")
+    (tmp_path / "t/two.csv").write_text("beta,alpha\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        Folder(spark, tmp_path).read_csv("t", schemas.OUTCOMES, optional=schemas.OUTCOMES.names).collect()
+
+
 def test_conversion_is_lossless_skipped_when_finished_and_redone_when_not(spark, tmp_path):
     odd = ("", 1, ' a "b",\nç ', "0001-01-01T00:00:00.000001Z", "junk", float("nan"), at())
     source = input_folder(tmp_path / "in", charging_sessions=[odd, (None, 1, "A", None, None, 1.0, at())])
@@ -217,6 +226,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session_on(master):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={})
+
+    assert os.path.isdir(shared_folder(session_on("local[2]")))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session_on("yarn"))
+
+
 def test_upserts_keep_every_version_readable_across_merges(spark, tmp_path):
     schema = "key int, value int"
     stored, state, states = UpsertTable(Folder(spark, tmp_path), "t", schema, ["key"], fan_in=2), {}, [{}]

@@ -69,6 +69,13 @@ def test_tuning_resumes_from_bounded_state_wherever_batches_are_cut(spark, mediu
         assert max(row["count"] for row in spark.read.parquet(str(copy)).groupBy("network_id").count().collect()) == 23
 
 
+def test_a_gap_in_the_steps_stops_the_tuning_stream(spark, tmp_path):
+    steps = spark.range(0, 4, 2).selectExpr("7L AS network_id", "id AS step", "0.4d AS u_pred", "0.4d AS u_actual")
+    steps.write.parquet(str(tmp_path / tariffs.STEP_INBOX / "first"))
+    with pytest.raises(StreamingQueryException, match="Network 7 sent step 2 where step 1 was due"):
+        tariffs.tune_arriving_steps(spark, str(tmp_path), str(tmp_path))
+
+
 def test_alerts_are_raised_once_and_withdrawn_only_by_timely_corrections(spark, tmp_path):
     def reading(tick, occupancy, **delay):
         return (1, 1, tick, occupancy, None, at(hours=tick - 1, **delay))
