@@ -42,6 +42,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--set", dest="settings", type=_setting, action="append", metavar="NAME=VALUE", help="change a setting")
     if "parameters" in takes:
         add("--parameters", type=_parameters, metavar="EPSILON,ALPHA,BETA", help="instead of the run's final ones")
+    if "from_files" in takes:
+        add("--from-files", action="store_true", help="build the base from session and matrix files")
     if "pace" in takes:
         add("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
         add("--poll-seconds", type=int, metavar="N", help="keep running, and look for new files this often")

@@ -7,6 +7,7 @@ those stages; one pass over the readings therefore yields the whole zone side of
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,38 @@ VOLUME_COLUMNS = ("total_volume", "rolling_3h_volume")
 OCCUPANCY_COLUMNS = ("queue_length_proxy", "occupancy_density", "capacity", "fast_count", "cbd", "dynamic_pricing")
 LOAD_COLUMNS = (*VOLUME_COLUMNS, *OCCUPANCY_COLUMNS)
 
-_AVERAGED = ("rolling_3h_volume", "queue_length_proxy", "occupancy_density", "capacity", "fast_count")
-_FLAGS = ("cbd", "dynamic_pricing")
+
+class _Load(NamedTuple):
+    """A load column in SQL: how each of its totals is made from readings and merged, and the result from them."""
+
+    totals: dict[str, tuple[str, str]]
+    result: str
+
+
+def _mean(name: str) -> _Load:
+    totals = {f"{name}_{total}": (f"{total}({name})", f"sum({name}_{total})") for total in ("sum", "count")}
+    return _Load(totals, f"try_divide({name}_sum, {name}_count)")
+
+
+def _of_lowest_zone(name: str) -> _Load:
+    known = f"FILTER (WHERE {name} IS NOT NULL)"
+    totals = {
+        f"{name}_zone": (f"min(zone_id) {known}", f"min({name}_zone)"),
+        name: (f"min_by({name}, zone_id) {known}", f"min_by({name}, {name}_zone)"),
+    }
+    return _Load(totals, name)
+
+
+_LOAD = {
+    "total_volume": _Load({"volume_sum": ("sum(volume)", "sum(volume_sum)")}, "coalesce(volume_sum, 0)"),
+    "rolling_3h_volume": _mean("rolling_3h_volume"),
+    "queue_length_proxy": _mean("queue_length_proxy"),
+    "occupancy_density": _mean("occupancy_density"),
+    "capacity": _mean("capacity"),
+    "fast_count": _mean("fast_count"),
+    "cbd": _of_lowest_zone("cbd"),
+    "dynamic_pricing": _of_lowest_zone("dynamic_pricing"),
+}
 
 
 def blend() -> Column:
@@ -103,14 +134,14 @@ def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
     return by_hour(feed.timed_features(), keys, feed.crowded_series(keys))
 
 
-def load_profile(features: DataFrame, keys: Keys = NETWORK) -> DataFrame:
-    """Volume, queue, density, capacity and zone flags per series and slot, over all zones and weeks.
+def load_profile(features: DataFrame, columns: Keys = LOAD_COLUMNS, keys: Keys = NETWORK) -> DataFrame:
+    """The wanted volume, queue, density, capacity and flag ``columns`` per slot, over all zones and weeks.
 
     ``total_volume`` is a sum, so a weekday that occurs more often in the data weighs more. Each
     flag is that of the lowest zone that has one.
     """
-    slots = features.groupBy(*keys, *named(clock_slot("hour_start"))).agg(*_load_totals())
-    return slots.select(*keys, *SLOT, *_load_columns())
+    slots = features.groupBy(*keys, *named(clock_slot("hour_start"))).agg(*_load_totals(columns))
+    return slots.select(*keys, *SLOT, *_load_columns(columns))
 
 
 def hourly_totals(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
@@ -123,28 +154,13 @@ def zone_profile(hours: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     return by_slot(hours, keys, _merged_load_totals()).select(*keys, *SLOT, "mean_utilization", *_load_columns())
 
 
-def _load_totals() -> list[Column]:
-    return _expressions(
-        *(f"sum({name}) AS {name}_sum" for name in ("volume", *_AVERAGED)),
-        *(f"count({name}) AS {name}_count" for name in _AVERAGED),
-        *(f"min(zone_id) FILTER (WHERE {name} IS NOT NULL) AS {name}_zone" for name in _FLAGS),
-        *(f"min_by({name}, zone_id) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in _FLAGS),
-    )
+def _load_totals(columns: Keys = LOAD_COLUMNS) -> list[Column]:
+    return [F.expr(f"{first} AS {total}") for name in columns for total, (first, _) in _LOAD[name].totals.items()]
 
 
 def _merged_load_totals() -> list[Column]:
-    return _expressions(
-        *(f"sum({name}_sum) AS {name}_sum" for name in ("volume", *_AVERAGED)),
-        *(f"sum({name}_count) AS {name}_count" for name in _AVERAGED),
-        *(f"min({name}_zone) AS {name}_zone" for name in _FLAGS),
-        *(f"min_by({name}, {name}_zone) AS {name}" for name in _FLAGS),
-    )
-
-
-def _load_columns() -> list[Column]:
-    means = (f"try_divide({name}_sum, {name}_count) AS {name}" for name in _AVERAGED)
-    return _expressions("coalesce(volume_sum, 0) AS total_volume", *means, *_FLAGS)
+    return [F.expr(f"{merge} AS {total}") for load in _LOAD.values() for total, (_, merge) in load.totals.items()]
 
 
-def _expressions(*texts: str) -> list[Column]:
-    return [F.expr(text) for text in texts]
+def _load_columns(columns: Keys = LOAD_COLUMNS) -> list[Column]:
+    return [F.expr(f"{_LOAD[name].result} AS {name}") for name in columns]

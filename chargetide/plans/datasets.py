@@ -73,6 +73,12 @@ class Datasets:
         """Zone readings with their zone list and calendar."""
         return ZoneFeed(self.table("zone_readings"), self.table("charging_zones"), self.calendar)
 
+    @cached_property
+    def timed_readings(self) -> DataFrame:
+        """Current readings with their time and rolling volume, which need no zone list."""
+        no_zones = empty(self.spark, schemas.INPUTS["charging_zones"])
+        return ZoneFeed(self.table("zone_readings"), no_zones, self.calendar).timed()
+
     @cached_property
     def zone_hours(self) -> DataFrame:
         """Every zone's load per calendar hour."""

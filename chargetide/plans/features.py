@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.columns import NETWORK, READING, SLOT
+from chargetide.columns import READING
 from chargetide.operators import sessions, sketches, utilization
 from chargetide.operators.readings import MEASURES, ZONE_ATTRIBUTES
 from chargetide.plans.datasets import Datasets
@@ -54,16 +54,14 @@ def utilization_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rolling_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every timed reading's volume, smoothed over its zone's last 36 readings."""
-    return Datasets(spark, input_dir).feed.timed().select(*READING, "ts", "volume", "rolling_3h_volume")
+    return Datasets(spark, input_dir).timed_readings.select(*READING, "ts", "volume", "rolling_3h_volume")
 
 
 def volume_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total and smoothed charging volume per network and hour of the week."""
-    profile = utilization.load_profile(Datasets(spark, input_dir).feed.timed_features())
-    return profile.select(*NETWORK, *SLOT, *utilization.VOLUME_COLUMNS)
+    return utilization.load_profile(Datasets(spark, input_dir).timed_readings, utilization.VOLUME_COLUMNS)
 
 
 def occupancy_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Overflow queue, density, capacity and zone flags per network and hour of the week."""
-    profile = utilization.load_profile(Datasets(spark, input_dir).feed.timed_features())
-    return profile.select(*NETWORK, *SLOT, *utilization.OCCUPANCY_COLUMNS)
+    return utilization.load_profile(Datasets(spark, input_dir).feed.timed_features(), utilization.OCCUPANCY_COLUMNS)

@@ -11,7 +11,7 @@ from chargetide.frames import deal_out, segment
 from chargetide.models import demand
 from chargetide.operators import base, evaluation, pricing, splits, tuning
 from chargetide.plans import outputs
-from chargetide.plans.base import analytical_base, pooled_base
+from chargetide.plans.base import analytical_base, pooled_base, rebuild_base_from_files
 from chargetide.plans.datasets import Datasets
 from chargetide.plans.evaluation import chart_stored_outcomes, evaluate_stored_run
 from chargetide.plans.ingest import convert_sessions
@@ -70,16 +70,23 @@ class _Stage:
 
 
 def full_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    from_files: bool = False,
 ) -> DataFrame:
     """Run all five stages from raw inputs to scorecard, and return each network's status and headline scores.
 
     Started again on the same output folder, it skips every stage whose tables are complete and no
-    older than those of the stage before. New inputs or settings need a new folder.
+    older than those of the stage before. New inputs or settings need a new folder. With
+    ``from_files``, the base comes from delivered files instead of rows.
     """
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
 
     def build_base() -> DataFrame:
+        if from_files:
+            return rebuild_base_from_files(spark, input_dir, output.root, settings)
         sessions = convert_sessions(spark, input_dir, output.root)
         return outputs.write_base(output, base.analytical_base(sessions, data.feed, settings=settings))
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargetide import cli
+from chargetide.operators import evaluation
 from chargetide.plans import main_run, outputs
 from chargetide.plans.live_advice import REPLY_LOG, live_advised_tariffs
 from chargetide.settings import Settings
+from chargetide.sources import schemas
 from chargetide.sources.storage import Folder, MissingInputError
-from tests.support import assert_same, at, input_folder, time_index, values, zone
+from tests.support import assert_same, at, by_sql, deliver, input_folder, sample, time_index, values, zone
 
 QUICK = Settings(trees=3)
 
@@ -63,6 +65,22 @@ def test_the_learned_run_prices_the_held_out_slots_in_order(spark, three_network
     assert outcomes.beta.iloc[0] == 4 < outcomes.beta.iloc[-1]
 
 
+def test_given_its_predictions_the_learned_run_is_the_rule_based_run(spark, medium_dir, tmp_path):
+    output, replayed = Folder(spark, tmp_path / "out"), tmp_path / "replayed"
+    status = main_run.full_run(spark, medium_dir, output.root)
+    outcomes = outputs.read_outcomes(output)
+    as_outlooks = evaluation.pair_with_base(outcomes, outputs.read_base(output)).selectExpr(
+        "step AS outlook_id", "network_id", "day_of_week", "hour_of_day", "u_pred AS expected_utilization"
+    )
+    for name in schemas.INPUTS.keys() - {"utilization_outlooks"}:
+        deliver(replayed, name, sample(medium_dir, name))
+    deliver(replayed, "utilization_outlooks", as_outlooks.withColumn("issued_at", F.lit(at())).toArrow())
+
+    assert_same(outcomes, by_sql(replayed, "adaptive_tariffs"))
+    scores = ["network_id", "off_peak_before", "rmse", "revenue_gain_pct", "pricing_efficiency_dynamic"]
+    assert_same(status.where("status = 'priced'").select(scores), by_sql(replayed, "kpi_scorecard").select(scores))
+
+
 def test_all_networks_as_one_system_get_one_scorecard(spark, three_networks):
     (scores,) = main_run.pooled_scorecard(spark, three_networks, QUICK).collect()
     assert (scores.n_samples, scores.off_peak_before) == (68, 77)
@@ -107,6 +125,12 @@ def test_command_line_runs_a_job_with_changed_settings(spark, three_networks, tm
     assert spark.read.parquet(str(tmp_path / "results/session_profile")).first().base_revenue == 180
 
 
+def test_command_line_runs_all_stages_from_delivered_files(spark, small_dir, tmp_path):
+    assert cli.main(["full_run", "--input", small_dir, "--output", str(tmp_path), "--from-files", "--set=trees=1"]) == 0
+    assert_same(outputs.read_base(Folder(spark, tmp_path)), by_sql(small_dir, "rebuild_base_from_files"))
+    assert spark.read.parquet(str(tmp_path / "results/full_run")).first().status == "priced"
+
+
 def test_command_line_fails_on_missing_inputs_and_bad_settings(spark, tmp_path, capsys):
     folders = ["--input", str(tmp_path / "nowhere"), "--output", str(tmp_path)]
     assert cli.main(["full_run", *folders]) == 1
