@@ -1,6 +1,7 @@
 """Keeping a stored base up to date as weekly deliveries bring new, late and corrected rows."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, ZONE
 from chargetide.frames import empty, so_far
 from chargetide.functions.clock import utc_date
+from chargetide.functions.numeric import or_zero
 from chargetide.operators import readings, sessions, utilization
 from chargetide.operators.base import align_profiles
-from chargetide.operators.skew import by_group_size
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import schemas
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _LEDGER = "refresh/applied"
 _LEDGER_SCHEMA = "version bigint, delivery_week date, sessions_so_far bigint, readings_so_far bigint"
+_ZONE_DAYS = "network_id bigint, zone_id bigint, day date, hours int"
 
 
 def refresh_base_incrementally(
@@ -54,15 +56,17 @@ class IncrementalBase:
     """A versioned base, with the running totals from which a delivery revises it.
 
     Session totals simply add up. Hourly zone totals are recomputed per network from the earliest
-    hour that a delivery touches; older readings are scanned, but only the few that the rolling mean
-    still reaches are shuffled. Networks that a delivery does not touch keep their rows.
+    day that a delivery touches. An index of the days on which each zone reported tells how far before
+    that the rolling mean reaches, and older readings are not read. Untouched networks keep their rows.
     """
 
     def __init__(self, data: Datasets, output: Folder) -> None:
         self._data = data
         slot, hour = (*NETWORK, *SLOT), (*NETWORK, "hour_start")
+        no_hours = self._hourly_totals(data.feed.deliveries.limit(0))
         self._slots = UpsertTable(output, "refresh/slot_totals", sessions.slot_totals(data.sessions).schema, slot)
-        self._hours = UpsertTable(output, "refresh/hourly_totals", utilization.hourly_totals(data.feed).schema, hour)
+        self._days = UpsertTable(output, "refresh/zone_days", _ZONE_DAYS, (*ZONE, "day"), precedence=["hours"])
+        self._hours = UpsertTable(output, "refresh/hourly_totals", no_hours.schema, hour)
         self.base = UpsertTable(output, "refresh/base", schemas.BASE, slot)
 
     def apply(self, is_new: Column, is_received: Column, version: int) -> None:
@@ -80,21 +84,37 @@ class IncrementalBase:
         return self._slots.upsert(new.unionByName(old).groupBy(*NETWORK, *SLOT).agg(*sessions.merged_totals()), version)
 
     def _add_readings(self, is_new: Column, is_received: Column, version: int) -> DataFrame:
-        feed = self._data.feed
-        arrived = readings.with_time(feed.deliveries.where(is_new), feed.calendar)
-        revised_from = materialize(arrived.groupBy(*NETWORK).agg(F.min("hour_start").alias("revised_from")))
-        revised = F.col("hour_start") >= F.col("revised_from")
-
-        received = by_group_size(
-            feed.deliveries.where(is_received), feed.crowded_zones, lambda rows: rows, readings.current_readings
+        deliveries, calendar, day = self._data.feed.deliveries, self._data.calendar, F.to_date("hour_start")
+        hours_reported = F.expr("bit_count(bit_or(shiftleft(1, hour(hour_start)))) AS hours")
+        arrived = readings.with_time(deliveries.where(is_new), calendar).groupBy(*ZONE, day.alias("day"))
+        spans = materialize(self._spans(self._days.upsert(arrived.agg(hours_reported), version), version))
+
+        # As a plain number, the first tick needed lets Parquet skip all older files.
+        first_tick = calendar.where(day >= spans.agg(F.min("read_from")).scalar()).agg(F.min("tick")).first()[0]
+        recent = readings.with_time(deliveries.where(is_received & (F.col("tick") >= first_tick)), calendar)
+        needed = recent.join(spans, list(NETWORK)).where(day >= F.col("read_from")).select(*deliveries.columns)
+        hours = self._hourly_totals(needed).join(spans, list(NETWORK))
+        return self._hours.upsert(hours.where(day >= F.col("revised_from")), version)
+
+    def _spans(self, new_days: DataFrame, version: int) -> DataFrame:
+        """Per touched network, the first day to revise and the first day whose readings that takes.
+
+        A day has at least as many readings as hours reported, so counting hours never looks back too little.
+        """
+        revised = F.col("day") >= F.col("revised_from")
+        newest_first = Window.partitionBy(*ZONE).orderBy(F.desc("day"))
+        lead_in = F.sum(F.when(~revised, F.col("hours"))).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+        is_needed = F.bool_or(revised).over(newest_first) & (or_zero(lead_in) < readings.ROLLING_READINGS - 1)
+        return (
+            self._days.read(version)
+            .join(new_days.groupBy(*NETWORK).agg(F.min("day").alias("revised_from")), list(NETWORK))
+            .withColumn("needed_day", F.when(is_needed, F.col("day")))
+            .groupBy(*NETWORK, "revised_from")
+            .agg(F.min("needed_day").alias("read_from"))
         )
-        history = readings.with_time(received, feed.calendar).join(revised_from, list(NETWORK))
-        age = F.dense_rank().over(Window.partitionBy(*ZONE).orderBy(F.desc("ts"), F.desc("tick")))
-        lead_in = history.where(~revised).withColumn("age", age).where(F.col("age") < readings.ROLLING_READINGS)
-        needed = history.where(revised).unionByName(lead_in.drop("age")).select(*received.columns)
 
-        hours = utilization.hourly_totals(feed.part(needed))
-        return self._hours.upsert(hours.join(revised_from, list(NETWORK)).where(revised), version)
+    def _hourly_totals(self, deliveries: DataFrame) -> DataFrame:
+        return utilization.hourly_totals(replace(self._data.feed, deliveries=deliveries))
 
 
 def _deliveries(data: Datasets) -> list[Row]:

@@ -149,6 +149,27 @@ def test_the_two_views_share_only_the_calendar_and_cover_the_base(spark):
     assert of_sessions | of_zones == set(whole.columns)
 
 
+def test_refresh_reads_back_only_as_far_as_the_rolling_mean_reaches(spark, tmp_path, monkeypatch):
+    ticks = {
+        (1, 1): range(1, 505),
+        (1, 2): range(1, 30),
+        (2, 3): [*range(1, 200, 4), 400, 401],
+    }
+    rows = [(*series, tick, 1.0, float(tick), at(hours=tick - 1)) for series, own in ticks.items() for tick in own]
+    every_slot = [session(hour, network) for hour in range(168) for network in (1, 2)]
+    folder = input_folder(tmp_path, time_index=time_index(504), zone_readings=rows, charging_sessions=every_slot)
+    first_ticks, hourly_totals = [], utilization.hourly_totals
+
+    def note_first_ticks(feed):
+        first_ticks.append(dict(feed.deliveries.groupBy("network_id").min("tick").collect()))
+        return hourly_totals(feed)
+
+    monkeypatch.setattr(utilization, "hourly_totals", note_first_ticks)
+    assert_same(refresh_base_incrementally(spark, folder), by_sql(folder, "refresh_base_incrementally"))
+    two_days_before_the_third_week, third_day = 289, 49
+    assert first_ticks[-1] == {1: two_days_before_the_third_week, 2: third_day}
+
+
 def test_refresh_follows_corrections_and_resumes_without_applying_twice(spark, tmp_path, monkeypatch):
     draw = random.Random(3)
 
