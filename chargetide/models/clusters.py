@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import ZONE
-from chargetide.models.fitting import as_vector
+from chargetide.models.fitting import feature_vector
 from chargetide.operators.zones import measured
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.storage import materialize
@@ -33,13 +33,14 @@ def signatures(hours: DataFrame) -> DataFrame:
 
 def usage_clusters(hours: DataFrame, groups: int = 4, settings: Settings = DEFAULTS) -> DataFrame:
     """Divide all networks' zones into groups by k-means, with each zone's distance from its group's mean."""
-    zones = materialize(signatures(hours)).withColumn("features", as_vector("signature"))
+    by_hour = [F.get("signature", hour) for hour in range(HOURS_PER_DAY)]
+    zones = materialize(signatures(hours)).withColumn("features", feature_vector(by_hour))
     if zones.isEmpty():
         grouped = zones.withColumn("cluster_id", F.lit(0))
     else:
         grouped = _tightest_model(zones, groups, settings).transform(zones)
 
-    centre = F.array(*(F.avg(F.get("signature", hour)) for hour in range(HOURS_PER_DAY)))
+    centre = F.array(*map(F.avg, by_hour))
     centres = grouped.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("signature", "centre", lambda own, shared: (own - shared) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

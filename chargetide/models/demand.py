@@ -4,7 +4,7 @@ import logging
 import math
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, Keys
@@ -52,7 +52,7 @@ class DemandModel:
         # MLlib samples by partition and position, so both are made to depend on the data alone.
         identity = [*keys, "time_step"]
         ordered = train.repartition(math.ceil(math.sqrt(rows) / 32), *identity).sortWithinPartitions(*identity)
-        examples = ordered.select(feature_vector(self.features).alias("features"), label.alias("label"))
+        examples = ordered.select(self._vector().alias("features"), label.alias("label"))
         # Boosting cuts its lineage in the checkpoint folder every ten trees.
         shared_folder(train.sparkSession)
         boosting = GBTRegressor(
@@ -74,9 +74,12 @@ class DemandModel:
         """Add the predicted utilization ``u_pred`` in [0, 1], the queue ``q_pred`` and ``congestion_prob``."""
         if self.trees is None:
             raise NotTrainedError("Train the demand model before asking it to predict")
-        predicted = self.trees.transform(slots.withColumn("features", feature_vector(self.features)))
+        predicted = self.trees.transform(slots.withColumn("features", self._vector()))
         return _with_outlook(predicted.select(*slots.columns, clamp(F.col("prediction"), 0.0, 1.0).alias("u_pred")))
 
+    def _vector(self) -> Column:
+        return feature_vector(map(F.col, self.features))
+
 
 def _with_outlook(predicted: DataFrame) -> DataFrame:
     return predicted.withColumns({"q_pred": predicted_queue(predicted), "congestion_prob": F.col("u_pred")})

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from chargetide.functions.numeric import finite, or_zero
 
 
-def as_vector(numbers: Column | str) -> Column:
-    """An array as an MLlib vector, with 0 for any number that is missing or not finite.
+def feature_vector(features: Iterable[Column]) -> Column:
+    """The features as an MLlib vector, with 0 for any that is missing or not finite.
 
     Single precision hides the last-digit noise of distributed sums, so reruns see the same input.
     """
-    return array_to_vector(F.transform(numbers, lambda number: or_zero(finite(number.cast("float")))))
-
-
-def feature_vector(features: Iterable[Column | str]) -> Column:
-    """Several columns as one :func:`as_vector`."""
-    return as_vector(F.array(*features))
+    return array_to_vector(F.array(*(or_zero(finite(feature.cast("float"))) for feature in features)))
 
 
 def earlier_rows(*series: Column | str, order: str) -> WindowSpec:

@@ -104,7 +104,8 @@ def congestion_probability(hours: DataFrame, calendar: DataFrame, settings: Sett
         .select(*ZONE, "hour_start", "hour_no", "u_previous", "congested", *features)
     )
 
-    examples = cases.withColumns({"features": feature_vector(features), "label": F.col("congested").cast("double")})
+    label = F.col("congested").cast("double")
+    examples = cases.withColumns({"features": feature_vector(map(F.col, features)), "label": label})
     is_test = _is_test_hour(calendar, settings)
     model = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=25, tol=1e-4)
     chance, persists = F.get(vector_to_array(F.col("probability")), 1), (previous > OVERLOADED).cast("double")

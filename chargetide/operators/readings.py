@@ -3,6 +3,7 @@
 Readings are by far the largest input, so :class:`ZoneFeed` moves them as little as it safely can.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,9 @@ ZONE_FIRST = ("zone_id", "network_id", "tick")
 # Three hours of five-minute readings.
 ROLLING_READINGS = 36
 
+_DELIVERIES_PER_PARTITION = 2_000_000
+_MAX_PARTITIONS = 200_000
+
 
 def finite_measures(deliveries: DataFrame) -> DataFrame:
     """The deliveries with NaN and infinite measures replaced by null."""
@@ -87,8 +91,8 @@ class ZoneFeed:
 
     A single shuffle by zone serves the choice of current readings, the join to the zone list and
     every per-zone window or aggregate after them. A census of the two id columns comes first, to
-    make sure that is safe. The repeats of a crowded zone are instead thinned out where they lie, and
-    shuffled by the full reading key, which spreads the zone over all tasks.
+    size that shuffle and make sure it is safe. The repeats of a crowded zone are instead thinned out
+    where they lie, and shuffled by the full reading key, which spreads the zone over all tasks.
     """
 
     deliveries: DataFrame
@@ -131,7 +135,7 @@ class ZoneFeed:
         return skew.by_group_size(
             self.deliveries,
             self.crowded_zones,
-            lambda ordinary: enrich(self.resolve(ordinary.repartition("zone_id"))),
+            lambda ordinary: enrich(self.resolve(ordinary.repartition(self._partitions(), "zone_id"))),
             lambda crowded: enrich(self.resolve(crowded)),
         )
 
@@ -148,5 +152,11 @@ class ZoneFeed:
         features = self.current(lambda readings: with_zone_features(readings, self.zones))
         return with_time(features, self.calendar, "left")
 
+    def _partitions(self) -> int:
+        """Enough partitions to sort each in memory, in whole waves so that no core idles through the last."""
+        cores = self.deliveries.sparkSession.sparkContext.defaultParallelism
+        wanted = min(self._census.all_deliveries / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS)
+        return cores * max(1, math.ceil(wanted / cores))
+
     def _with_rolling_volume(self, readings: DataFrame) -> DataFrame:
         return with_time(readings, self.calendar).select("*", rolling_volume())
