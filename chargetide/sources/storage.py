@@ -3,7 +3,8 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,11 +15,14 @@ from chargetide.session import is_local
 log = logging.getLogger(__name__)
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FINISHED_MARKER = "_SUCCESS"
 _TABLE_CONTENT = "{part-,_,.}*"
 _CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class MissingInputError(FileNotFoundError):
     """A table that a job needs does not exist, or its write never finished."""
@@ -27,12 +31,12 @@ class MissingInputError(FileNotFoundError):
 class Folder:
     """A folder whose entries are tables. Writing one replaces an earlier table of that name, and nothing else.
 
-    Without a ``root``, a fresh folder is named inside the cluster's shared checkpoint folder.
+    Without a ``root``, a fresh folder is named inside the application's own part of the shared checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/chargetide-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or f"{application_folder(spark)}/{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the named entry lies."""
@@ -54,6 +58,14 @@ class Folder:
         """The last path parts of the completely written tables that match a name or glob pattern."""
         return [marker.getPath().getParent().getName() for marker in self._glob(f"{pattern}/{_FINISHED_MARKER}")]
 
+    def change_suffix(self, name: str, old: str, new: str) -> None:
+        """Give the parts of a table that was just written another file extension."""
+        file_system, _ = _locate(self.spark, self.root)
+        for part in self._glob(f"{name}/part-*{old}"):
+            _, renamed = _locate(self.spark, part.getPath().toString().removesuffix(old) + new)
+            if not file_system.rename(part.getPath(), renamed):
+                raise OSError(f"Could not rename {part.getPath()} to {renamed}")
+
     def _glob(self, pattern: str) -> Sequence:
         file_system, path = _locate(self.spark, self.path(pattern))
         return file_system.globStatus(path) or []
@@ -126,6 +138,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Folder(rows.sparkSession).write_parquet(rows, "rows")
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for working tables, which give their disk space back when the block ends.
+
+    They lie in a fresh folder that is then removed, so materialize whatever must outlive the block.
+    The shuffle files behind a table go as soon as it is written.
+    """
+    folder, cleanup = Folder(spark), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: folder.write_parquet(rows, uuid.uuid4().hex)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        file_system, own_folder = _locate(spark, folder.root)
+        file_system.delete(own_folder, True)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """Where all intermediate tables of this Spark application lie, so that they can expire together."""
+    return f"{shared_folder(spark)}/chargetide-{spark.sparkContext.applicationId}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
