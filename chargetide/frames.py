@@ -12,6 +12,11 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, made without a Python task."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def named(columns: dict[str, Column]) -> list[Column]:
     """The expressions of a mapping, each under its key as column name."""
     return [expression.alias(name) for name, expression in columns.items()]

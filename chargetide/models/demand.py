@@ -2,25 +2,36 @@
 
 import logging
 import math
+import uuid
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, Keys
-from chargetide.functions.numeric import clamp
+from chargetide.frames import named, single_row
+from chargetide.functions.numeric import clamp, finite
 from chargetide.models.fitting import feature_vector
+from chargetide.operators.evaluation import accuracy_measures
 from chargetide.operators.pricing import predicted_queue
 from chargetide.operators.splits import TRAIN, stratified_split
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources.storage import materialize, shared_folder
+from chargetide.sources.storage import Folder, MissingInputError, materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
 TARGET = "mean_utilization"
 FEATURES = (*SLOT, "is_weekend", "is_peak_hour", *LOAD_COLUMNS)
 
+# The error that the model should stay within, as a share of the error of always predicting its training mean:
+# on held-out slots of the networks it learned from, and on networks that it has never seen.
+HELD_OUT_BOUND = 0.6
+NEW_NETWORK_BOUND = 0.85
+
+_ROWS_PER_PARTITION = 100_000
+_MANIFEST = "features array<string>, training_mean double, trees_folder string"
+
 
 class NotTrainedError(RuntimeError):
     """A prediction was asked of a model that has not been trained."""
@@ -34,49 +45,72 @@ class DemandModel:
             raise ValueError(f"{TARGET} is what the model predicts, and cannot also be a feature")
         self.settings, self.features = settings, tuple(features)
         self.trees: GBTRegressionModel | None = None
+        self.training_mean: float | None = None
 
     def fit(self, train: DataFrame, keys: Keys = NETWORK) -> "DemandModel":
-        """Learn from base rows with a utilization, and return this model.
-
-        Every tree costs several passes over the data, so ``first_trees`` are grown first. All
-        ``trees`` follow only if the error is then above ``good_enough_error`` times the target's spread.
-        """
+        """Grow all ``trees`` on the base rows that have a finite utilization, and return this model."""
         settings = self.settings
         self.features = tuple(name for name in self.features if name in train.columns)
-        # Predictions lie in [0, 1]; holding the label there too keeps one faulty zone from steering all series.
-        label = clamp(F.col(TARGET), 0.0, 1.0)
-        rows, spread = train.agg(F.count("*"), F.stddev_pop(label)).first()
+        train = with_target(train)
+        rows, self.training_mean = train.agg(F.count("*"), F.avg(TARGET)).first()
         if not rows or not self.features:
             raise ValueError("The demand model needs at least one training row and one feature")
 
         # MLlib samples by partition and position, so both are made to depend on the data alone.
         identity = [*keys, "time_step"]
-        ordered = train.repartition(math.ceil(math.sqrt(rows) / 32), *identity).sortWithinPartitions(*identity)
-        examples = ordered.select(self._vector().alias("features"), label.alias("label"))
+        ordered = train.repartition(math.ceil(rows / _ROWS_PER_PARTITION), *identity).sortWithinPartitions(*identity)
+        examples = ordered.select(self._vector().alias("features"), F.col(TARGET).alias("label"))
         # Boosting cuts its lineage in the checkpoint folder every ten trees.
         shared_folder(train.sparkSession)
         boosting = GBTRegressor(
+            maxIter=settings.trees,
             maxDepth=settings.tree_depth,
             stepSize=settings.tree_rate,
             subsamplingRate=settings.tree_sampling,
             featureSubsetStrategy=str(float(settings.tree_sampling)),
             seed=settings.seed,
         )
-        for size in sorted({min(settings.first_trees, settings.trees), settings.trees}):
-            self.trees = boosting.setMaxIter(size).fit(examples)
-            error = math.sqrt(self.trees.evaluateEachIteration(examples, "squared")[-1])
-            log.info("%d trees leave a training RMSE of %.4f against a spread of %.4f", size, error, spread)
-            if error <= settings.good_enough_error * spread or math.isclose(error, 0, abs_tol=1e-9):
-                break
+        self.trees = boosting.fit(examples)
         return self
 
     def predict(self, slots: DataFrame) -> DataFrame:
         """Add the predicted utilization ``u_pred`` in [0, 1], the queue ``q_pred`` and ``congestion_prob``."""
-        if self.trees is None:
-            raise NotTrainedError("Train the demand model before asking it to predict")
-        predicted = self.trees.transform(slots.withColumn("features", self._vector()))
+        predicted = self._trained().transform(slots.withColumn("features", self._vector()))
         return _with_outlook(predicted.select(*slots.columns, clamp(F.col("prediction"), 0.0, 1.0).alias("u_pred")))
 
+    def error_report(self, predicted: DataFrame, bound: float = HELD_OUT_BOUND) -> DataFrame:
+        """One row: the number of trees, the accuracy on predicted rows, and whether that is within the ``bound``."""
+        trees = self.trees.getNumTrees if self.trees else 0
+        measures = accuracy_measures(TARGET, "u_pred")
+        mean_rmse = F.sqrt(F.avg(F.pow(F.col(TARGET) - F.lit(self.training_mean), 2)))
+        ratio = F.try_divide(measures["rmse"], mean_rmse)
+        verdict = {"error_ratio": ratio, "bound": F.lit(bound), "within_bound": measures["rmse"] <= bound * mean_rmse}
+        return predicted.agg(F.lit(trees).alias("trees"), *named(measures | verdict))
+
+    def save(self, folder: Folder) -> DataFrame:
+        """Store the model and return its manifest. That is written last, so a reader never finds half a model."""
+        trees_folder = f"trees-{uuid.uuid4().hex}"
+        self._trained().save(folder.path(trees_folder))
+        described = {"features": list(self.features), "training_mean": self.training_mean, "trees_folder": trees_folder}
+        folder.write_json(single_row(folder.spark, **described), "manifest")
+        return folder.read_json("manifest", _MANIFEST)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "DemandModel":
+        """The model last saved in a folder."""
+        if not folder.finished("manifest"):
+            raise MissingInputError(f"{folder.root} holds no demand model; run train_demand_model first")
+        manifest = folder.read_json("manifest", _MANIFEST).first()
+        model = cls(features=manifest.features)
+        model.trees = GBTRegressionModel.load(folder.path(manifest.trees_folder))
+        model.training_mean = manifest.training_mean
+        return model
+
+    def _trained(self) -> GBTRegressionModel:
+        if self.trees is None:
+            raise NotTrainedError("Train the demand model before using it")
+        return self.trees
+
     def _vector(self) -> Column:
         return feature_vector(map(F.col, self.features))
 
@@ -85,11 +119,16 @@ def _with_outlook(predicted: DataFrame) -> DataFrame:
     return predicted.withColumns({"q_pred": predicted_queue(predicted), "congestion_prob": F.col("u_pred")})
 
 
-def split_and_predict(base: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split the base by strata, train on the training rows alone, and predict both parts."""
-    split = materialize(stratified_split(base, keys, settings))
-    train = split.where(F.col("split_name") == TRAIN)
+def with_target(base: DataFrame) -> DataFrame:
+    """The rows that a model can learn from."""
+    return base.where(finite(F.col(TARGET)).isNotNull())
+
+
+def split_and_predict(base: DataFrame, model: DemandModel, keys: Keys = NETWORK) -> DataFrame:
+    """Split the base by strata, train the model on the training rows alone, and predict both parts."""
+    split = materialize(stratified_split(base, keys, model.settings))
+    train = with_target(split.where(F.col("split_name") == TRAIN))
     if train.isEmpty():
         log.warning("No series has enough slots to train the demand model")
         return _with_outlook(train.withColumn("u_pred", F.lit(0.0)))
-    return DemandModel(settings).fit(train, keys).predict(split)
+    return model.fit(train, keys).predict(split)

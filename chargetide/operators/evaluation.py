@@ -17,7 +17,8 @@ from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 UNRECORDED_PARAMETERS = {"epsilon": 0.291, "alpha": 4.0, "beta": 3.928}
 
 
-def _accuracy_measures(actual: str, predicted: str) -> dict[str, Column]:
+def accuracy_measures(actual: str, predicted: str) -> dict[str, Column]:
+    """The aggregates behind :func:`accuracy`."""
     error = F.col(predicted) - F.col(actual)
     squared_error = F.avg(error * error)
     varies = F.min(actual) < F.max(actual)
@@ -31,7 +32,7 @@ def _accuracy_measures(actual: str, predicted: str) -> dict[str, Column]:
 
 def accuracy(rows: DataFrame, keys: Keys = NETWORK, actual: str = "u_actual", predicted: str = "u_pred") -> DataFrame:
     """RMSE, MAE and the share of variance explained, which is 0 for a constant actual and may be negative."""
-    return rows.groupBy(*keys).agg(*named(_accuracy_measures(actual, predicted)))
+    return rows.groupBy(*keys).agg(*named(accuracy_measures(actual, predicted)))
 
 
 def pair_with_base(outcomes: DataFrame, base: DataFrame, keys: Keys = NETWORK, on: str = "time_step") -> DataFrame:
@@ -172,7 +173,7 @@ def scorecard(
     given ones. All others cover the steps that were priced.
     """
     pairs = pair_with_base(outcomes, base, keys, on)
-    errors, response = _accuracy_measures("u_actual", "u_pred"), _response_measures(pairs, settings)
+    errors, response = accuracy_measures("u_actual", "u_pred"), _response_measures(pairs, settings)
     priced = pairs.groupBy(*keys).agg(*named(errors | _revenue_measures(pairs, settings) | response))
     week = congestion_kpis(reprice(base, final_parameters(outcomes, keys, parameters), keys, settings), keys, settings)
     return _with_series_row(priced.where("n_samples > 0"), week, keys).select(

@@ -37,11 +37,12 @@ def demand_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train the demand model, predict every slot, and report the error on the test rows."""
-    predicted = demand.split_and_predict(Datasets(spark, input_dir, settings).base, settings=settings)
+    model = demand.DemandModel(settings)
+    predicted = demand.split_and_predict(Datasets(spark, input_dir, settings).base, model)
+    report = model.error_report(segment(predicted, split_name=splits.TEST))
+    Folder(spark, output_dir).write_csv(report, outputs.FORECAST_ERROR)
     actual = F.col(demand.TARGET).alias("u_actual")
-    forecast = predicted.select(*NETWORK, "time_step", "split_name", actual, "u_pred", "q_pred", "congestion_prob")
-    _report_error(Folder(spark, output_dir), segment(forecast, split_name=splits.TEST), "u_actual", "u_pred")
-    return forecast
+    return predicted.select(*NETWORK, "time_step", "split_name", actual, "u_pred", "q_pred", "congestion_prob")
 
 
 def zone_day_ahead_forecast(

@@ -48,7 +48,9 @@ def forecast_steps(output: Folder, networks: DataFrame, settings: Settings) -> D
     too_small = splits.too_small(slots, demand.TARGET, settings=settings)
     output.write_csv(bad_parameters.unionByName(too_small), outputs.REFUSED_NETWORKS)
 
-    tested = segment(demand.split_and_predict(slots, settings=settings), split_name=splits.TEST)
+    model = demand.DemandModel(settings)
+    tested = segment(demand.split_and_predict(slots, model), split_name=splits.TEST)
+    output.write_csv(model.error_report(tested), outputs.FORECAST_ERROR)
     accepted = deal_out(pricing.with_parameters(tested, networks, settings), NETWORK)
     return pricing.as_steps(accepted, settings=settings).select(*NETWORK, *pricing.STEP_COLUMNS, *PARAMETERS)
 
@@ -56,7 +58,7 @@ def forecast_steps(output: Folder, networks: DataFrame, settings: Settings) -> D
 def pooled_scorecard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast, price and score all networks as one system under a single tariff, giving one scorecard row."""
     slots = materialize(pooled_base(spark, input_dir, settings))
-    tested = segment(demand.split_and_predict(slots, (), settings), split_name=splits.TEST)
+    tested = segment(demand.split_and_predict(slots, demand.DemandModel(settings), ()), split_name=splits.TEST)
     steps = pricing.as_steps(tested, (), settings).select(*pricing.STEP_COLUMNS)
     outcomes = materialize(tuning.tune(pricing.with_default_parameters(steps, settings), (), settings))
     return evaluation.scorecard(outcomes, slots, (), settings)

@@ -51,11 +51,8 @@ class Settings:
     train_ratio: float = 0.6
     seed: int = 42
 
-    # The boosted demand model. It stops after `first_trees` if its error is then within
-    # `good_enough_error` times the spread of utilization; at 0 it always grows all `trees`.
+    # The boosted demand model.
     trees: int = 300
-    first_trees: int = 20
-    good_enough_error: float = 0.5
     tree_depth: int = 6
     tree_rate: float = 0.05
     tree_sampling: float = 0.8
@@ -72,7 +69,7 @@ class Settings:
             "max_steps >= 1": self.max_steps is None or self.max_steps >= 1,
             "convergence_window >= 2": self.convergence_window >= 2,
             "0 < train_ratio < 1": 0 < self.train_ratio < 1,
-            "trees, first_trees and tree_depth >= 1": min(self.trees, self.first_trees, self.tree_depth) >= 1,
+            "trees and tree_depth >= 1": min(self.trees, self.tree_depth) >= 1,
             "0 < tree_rate <= 1": 0 < self.tree_rate <= 1,
             "0 < tree_sampling <= 1": 0 < self.tree_sampling <= 1,
         }

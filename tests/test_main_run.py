@@ -67,7 +67,7 @@ def test_the_learned_run_prices_the_held_out_slots_in_order(spark, three_network
 
 def test_given_its_predictions_the_learned_run_is_the_rule_based_run(spark, medium_dir, tmp_path):
     output, replayed = Folder(spark, tmp_path / "out"), tmp_path / "replayed"
-    status = main_run.full_run(spark, medium_dir, output.root)
+    status = main_run.full_run(spark, medium_dir, output.root, Settings(trees=20))
     outcomes = outputs.read_outcomes(output)
     as_outlooks = evaluation.pair_with_base(outcomes, outputs.read_base(output)).selectExpr(
         "step AS outlook_id", "network_id", "day_of_week", "hour_of_day", "u_pred AS expected_utilization"

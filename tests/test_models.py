@@ -53,29 +53,31 @@ def test_demand_model_guards_its_inputs(spark):
         demand.DemandModel().fit(base.limit(0))
 
 
-def test_demand_model_uses_the_features_at_hand_and_grows_all_trees_only_if_needed(spark):
-    noise = np.random.default_rng(0).uniform(-0.5, 1.5, 168).tolist()
-    settings = Settings(first_trees=2, trees=3, tree_depth=2)
-    sizes = []
-    for utilizations in ([0.2] * 84 + [1.4] * 83 + [float("inf")], noise):
-        base = table(spark, schemas.BASE, base_rows(utilizations, occupancy_density=float("nan"))).drop("cbd")
-        model = demand.DemandModel(settings).fit(base)
-        assert "cbd" not in model.features
-        assert model.predict(base).where("u_pred between 0 and 1 and congestion_prob = u_pred").count() == 168
-        sizes.append(model.trees.getNumTrees)
-    assert sizes == [2, 3]
-
-
-def test_demand_forecast_beats_the_mean_and_never_learns_from_test_rows(spark, medium_dir, tmp_path):
-    forecast = forecasting.demand_forecast(spark, medium_dir, str(tmp_path))
-    rows = forecast.toPandas()
+def test_demand_model_uses_the_features_at_hand_and_clips_only_its_predictions(spark):
+    utilizations = [0.2] * 84 + [0.0, 1.6] * 35 + [1.4] * 13 + [float("inf")]
+    base = table(spark, schemas.BASE, base_rows(utilizations, occupancy_density=float("nan"))).drop("day_of_week")
+    model = demand.DemandModel(Settings(trees=3, tree_depth=2, tree_sampling=1)).fit(base)
+    assert "day_of_week" not in model.features and model.trees.getNumTrees == 3
+    predicted = dict(values(model.predict(base).where("congestion_prob = u_pred"), "time_step", "u_pred", by="u_pred"))
+    assert len(predicted) == 168
+    assert [predicted[step] for step in (0, 120, 167)] == pytest.approx([0.2, 0.8, 1.0], abs=0.03)
+
+
+def test_demand_forecast_grows_all_trees_and_reports_its_held_out_error(spark, medium_dir, tmp_path):
+    rows = forecasting.demand_forecast(spark, medium_dir, str(tmp_path)).toPandas()
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
-    assert rmse(test.u_pred - test.u_actual) <= 0.6 * rmse(train.u_actual.mean() - test.u_actual)
-    report = spark.read.csv(str(tmp_path / outputs.FORECAST_ERROR), header=True).first()
-    assert float(report.rmse) == pytest.approx(rmse(test.u_pred - test.u_actual))
+    ratio = rmse(test.u_pred - test.u_actual) / rmse(train.u_actual.mean() - test.u_actual)
+    report = spark.read.csv(str(tmp_path / outputs.FORECAST_ERROR), header=True, inferSchema=True).first()
+    assert ratio <= 0.6
+    assert (report.trees, report.bound, report.within_bound) == (300, 0.6, True)
+    assert (report.rmse, report.error_ratio) == pytest.approx((rmse(test.u_pred - test.u_actual), ratio))
 
+
+def test_demand_forecast_never_learns_from_test_rows(spark, medium_dir):
+    settings = Settings(trees=20)
+    forecast = forecasting.demand_forecast(spark, medium_dir, settings=settings)
     base, slot = spark.createDataFrame(by_sql(medium_dir, "analytical_base")), ["network_id", "time_step"]
-    retrained = demand.DemandModel().fit(base.join(segment(forecast, split_name="train"), slot, "left_semi"))
+    retrained = demand.DemandModel(settings).fit(base.join(segment(forecast, split_name="train"), slot, "left_semi"))
     again = retrained.predict(base.join(forecast, slot, "left_semi"))
     assert_same(again.select(*slot, "u_pred"), forecast.select(*slot, "u_pred"))
 
