@@ -10,14 +10,29 @@ from chargetide.functions.arrays import let
 from chargetide.functions.checks import all_of
 from chargetide.functions.monitor import makes_update
 from chargetide.functions.numeric import clamp
-from chargetide.functions.tariff import DISCOUNT, NEUTRAL, REGIMES, SURGE, rationale, regime_of
+from chargetide.functions.tariff import DISCOUNT, NEUTRAL, REGIMES, SURGE, intensities, rationale, regime_of
 from chargetide.settings import DEFAULTS, Settings
 
 REGIME_KIND = "regime"
 DELTA_KIND = "delta"
 
-# Whether a step's regime and update came from the adviser, and the reasons it gave where they did.
-ORIGIN_COLUMNS = ("fallback_used", "update_advised", "rationale", "reflection")
+# What the rule and the adviser wanted, and whether the adviser was allowed to decide.
+GATE_COLUMNS = ("rule_regime", "advised_regime", "gate_open")
+
+# Whether a step had usable advice on its regime, and on its parameter update.
+USABLE_COLUMNS = ("fallback_used", "update_advised")
+
+# All that an audit needs beside the regime and the price.
+AUDIT_COLUMNS = (
+    *GATE_COLUMNS,
+    "decided_by",
+    "adviser_overruled",
+    "surge_scalar",
+    "discount_scalar",
+    *USABLE_COLUMNS,
+    "rationale",
+    "reflection",
+)
 
 # The largest change of each parameter that one piece of advice may ask for.
 DELTA_LIMITS = {"epsilon": 0.05, "alpha": 0.1, "beta": 0.1}
@@ -143,11 +158,11 @@ def accepted_deltas(extracted: DataFrame, keys: Keys = NETWORK) -> DataFrame:
 def with_advice(
     steps: DataFrame, extracted: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Steps with the ``regime`` and ``advice`` that steer the tuning loop, and the :data:`ORIGIN_COLUMNS`."""
+    """Steps with the ``regime`` and ``advice`` that steer the tuning loop, and what :func:`with_reasons` needs."""
     followed = F.when(F.col("regime") == F.col("advised_regime"), F.col("rationale"))
     return (
         gate_regimes(steps, regime_advice(extracted, keys), keys, settings)
-        .select(*steps.columns, "regime", "fallback_used", followed.alias("rationale"))
+        .select(*steps.columns, *GATE_COLUMNS, "regime", "fallback_used", followed.alias("rationale"))
         .join(accepted_deltas(extracted, keys), [*keys, "step"], "left")
         .withColumn("update_advised", F.when(makes_update(F.col("step")), F.isnotnull("advice")))
         .withColumn("reflection", F.when(F.col("update_advised"), F.col("reflection")))
@@ -155,7 +170,20 @@ def with_advice(
 
 
 def with_reasons(outcomes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give advised outcomes the rule's ``rationale`` wherever they have none and follow the rule's regime."""
-    regime, predicted = F.col("regime"), F.col("u_pred")
-    by_rule = F.when(regime == regime_of(predicted, settings), rationale(regime, predicted, settings))
-    return outcomes.withColumn("rationale", F.coalesce("rationale", by_rule))
+    """Complete the :data:`AUDIT_COLUMNS` of advised outcomes.
+
+    The adviser decides only with a valid regime at an open gate, and is overruled if the gate is
+    shut and the rule picks another. The ``rationale`` is the adviser's where it fits the regime, else the
+    rule's where that does. An intensity is negative if the prediction falls short of an advised regime.
+    """
+    regime, predicted, advised = F.col("regime"), F.col("u_pred"), F.col("advised_regime")
+    is_valid = F.coalesce(advised.isin(*REGIMES), F.lit(False))
+    by_rule = F.when(regime == F.col("rule_regime"), rationale(regime, predicted, settings))
+    return outcomes.withColumns(
+        {
+            "decided_by": F.when(is_valid & F.col("gate_open"), "adviser").otherwise("rule"),
+            "adviser_overruled": is_valid & (advised != regime),
+            **intensities(regime, predicted, settings),
+            "rationale": F.coalesce("rationale", by_rule),
+        }
+    )

@@ -221,17 +221,26 @@ def run_summary(outcomes: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     return outcomes.groupBy(*keys).agg(*named(measures))
 
 
-def tuning_benefit(outcomes: DataFrame, fixed: DataFrame, keys: Keys = NETWORK) -> DataFrame:
-    """Compare a tuned run with ``fixed``, the same steps scored at the starting parameters."""
-    compared = {"p_new": "fixed_price", "revenue_new": "fixed_revenue", "reward": "fixed_reward"}
+def tuning_benefit(
+    outcomes: DataFrame, fixed: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare a tuned run with ``fixed``, the same steps scored at the starting parameters.
+
+    Tuning changes both the prices and the elasticity by which they are scored. ``price_gain_pct`` is
+    what the prices alone earn, at the starting elasticity. ``tuning_gain_pct`` includes the changed assumption.
+    """
+    compared = {name: f"fixed_{name}" for name in ("p_new", "revenue_new", "reward", "epsilon")}
     pairs = outcomes.join(fixed.select(*keys, "step", *compared).withColumnsRenamed(compared), [*keys, "step"])
+    shift = formulas.demand_shift(F.col("regime"), F.col("p_new"), F.col("fixed_epsilon"), settings)
+    like_for_like = F.sum(formulas.revenue(F.col("p_new"), F.col("demand_volume"), settings, shift))
     return pairs.groupBy(*keys).agg(
         F.count("*").alias("steps_run"),
-        F.sum("fixed_revenue").alias("fixed_revenue"),
+        F.sum("fixed_revenue_new").alias("fixed_revenue"),
         F.sum("revenue_new").alias("tuned_revenue"),
-        formulas.gain_pct(F.sum("revenue_new"), F.sum("fixed_revenue")).alias("tuning_gain_pct"),
+        formulas.gain_pct(like_for_like, F.sum("fixed_revenue_new")).alias("price_gain_pct"),
+        formulas.gain_pct(F.sum("revenue_new"), F.sum("fixed_revenue_new")).alias("tuning_gain_pct"),
         F.avg(F.col("reward") - F.col("fixed_reward")).alias("mean_reward_change"),
-        F.max(F.abs(F.col("p_new") - F.col("fixed_price"))).alias("max_price_change"),
+        F.max(F.abs(F.col("p_new") - F.col("fixed_p_new"))).alias("max_price_change"),
     )
 
 
@@ -256,7 +265,11 @@ def regime_mix(populations: Mapping[str, DataFrame], keys: Keys = NETWORK) -> Da
 
 
 def trajectory(outcomes: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
-    """The series behind the price, parameter, gain and utilization charts, and revenue per kWh so far."""
+    """The series behind the price, parameter, gain and utilization charts, and revenue per kWh so far.
+
+    A parameter that the outcomes did not record is null.
+    """
+    parameters = (name if name in outcomes.columns else F.lit(None).cast("double").alias(name) for name in PARAMETERS)
     to_date = so_far(keys, "step")
     earned, at_flat_tariff = F.sum("revenue_new").over(to_date), F.sum("revenue_baseline").over(to_date)
     return outcomes.select(
@@ -264,7 +277,7 @@ def trajectory(outcomes: DataFrame, keys: Keys = NETWORK, settings: Settings = D
         "step",
         "regime",
         "p_new",
-        *PARAMETERS,
+        *parameters,
         "revenue_gain_pct",
         (F.col("revenue_gain_pct") >= 0).alias("is_gain"),
         (100 * F.col("u_pred")).alias("u_pred_pct"),

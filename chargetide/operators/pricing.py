@@ -183,8 +183,8 @@ def score(priced_steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def tariff_card(slots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price slots from their own ``mean_utilization`` with the default parameters, and add the revenue."""
-    sized = with_default_parameters(slots, settings).withColumn("demand_volume", demand_volume(slots, settings))
+    """Price slots from their own ``mean_utilization`` and parameters, and add the revenue."""
+    sized = slots.withColumn("demand_volume", demand_volume(slots, settings))
     return with_revenue(with_price(sized, "mean_utilization", settings), settings).drop(*PARAMETERS, "demand_volume")
 
 

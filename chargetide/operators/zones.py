@@ -48,9 +48,10 @@ def hours_ago(hours: int, keys: Keys = ZONE, column: str = "utilization") -> Col
 
 
 def tariff_card(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What each slot should cost in each zone, and what that earns over the flat tariff."""
+    """What each slot should cost in each zone at the default parameters, and what that earns."""
     slots = by_slot(measured(hours), ZONE, [F.sum("total_volume").alias("total_volume")])
-    return pricing.tariff_card(slots.select(*ZONE, *SLOT, "mean_utilization", "total_volume"), settings)
+    slots = pricing.with_default_parameters(slots.select(*ZONE, *SLOT, "mean_utilization", "total_volume"), settings)
+    return pricing.tariff_card(slots, settings)
 
 
 def adaptive_tariffs(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that check an adviser's logged replies and let them steer the tuning loop."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK
 from chargetide.operators import advice, evaluation, tuning
@@ -36,8 +37,9 @@ def advised_tariffs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tune with logged advice, by the rules wherever it is missing or unusable, and store the outcomes."""
-    outcomes = _advised_outcomes(Datasets(spark, input_dir, settings))
-    return outputs.write_outcomes(Folder(spark, output_dir), outcomes, "fallback_used", "update_advised")
+    data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
+    outputs.report_shortened(output, data.steps, settings)
+    return outputs.write_outcomes(output, _advised_outcomes(data), *advice.USABLE_COLUMNS)
 
 
 def run_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,8 +50,8 @@ def run_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
 def decision_audit_trail(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain every step of the advised run: its price, who decided it, and the reasons that were given."""
     outcomes = tuning.tune(_advised_steps(Datasets(spark, input_dir, settings)), settings=settings)
-    decision = ("step", "time_step", "u_pred", "regime", "p_new")
-    return advice.with_reasons(outcomes, settings).select(*NETWORK, *decision, *advice.ORIGIN_COLUMNS)
+    decision = ("step", "time_step", "u_pred", "regime", "p_new", F.col("epsilon").alias("elasticity_used"))
+    return advice.with_reasons(outcomes, settings).select(*NETWORK, *decision, *advice.AUDIT_COLUMNS)
 
 
 def _advised_steps(data: Datasets) -> DataFrame:

@@ -101,7 +101,7 @@ def off_peak_session_uplift(spark: SparkSession, input_dir: str, settings: Setti
 def tuning_benefit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what the feedback loop changed: revenue, reward and prices against fixed starting parameters."""
     data = Datasets(spark, input_dir, settings).reusing_base()
-    return evaluation.tuning_benefit(data.outcomes, data.scored)
+    return evaluation.tuning_benefit(data.outcomes, data.scored, settings=settings)
 
 
 def regime_mix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -55,7 +55,7 @@ def live_advised_tariffs(
         _ask(so_far.where(F.col("step") == step), advice.DELTA_KIND, f"deltas_{step}", adviser, output)
 
     outcomes = advice.with_reasons(advised(steps), settings)
-    return output.write_parquet(outcomes.select(*schemas.OUTCOMES.names, *advice.ORIGIN_COLUMNS), "live_outcomes")
+    return output.write_parquet(outcomes.select(*schemas.OUTCOMES.names, *advice.AUDIT_COLUMNS), "live_outcomes")
 
 
 def _ask(questions: DataFrame, kind: str, topic: str, adviser: Adviser, output: Folder) -> None:

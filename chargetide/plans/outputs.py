@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargetide.columns import NETWORK
+from chargetide.operators import pricing
 from chargetide.operators.base import MEASURED_QUEUE
 from chargetide.operators.utilization import LOAD_COLUMNS
-from chargetide.settings import PARAMETERS
+from chargetide.settings import PARAMETERS, Settings
 from chargetide.sources import schemas
 from chargetide.sources.storage import Folder, MissingInputError
 
@@ -26,6 +27,7 @@ REFUSED_NETWORKS = "reports/refused_networks"
 FORECAST_ERROR = "reports/forecast_error"
 RUN_SUMMARY = "reports/run_summary"
 REGIME_MIX = "reports/regime_mix"
+SHORTENED_RUNS = "reports/shortened_runs"
 
 
 def write_base(output: Folder, base: DataFrame) -> DataFrame:
@@ -52,6 +54,18 @@ def read_outcomes(output: Folder) -> DataFrame:
     return _read_stored(output, OUTCOMES, schemas.OUTCOMES, PARAMETERS, "a pricing job")
 
 
+def report_refused(output: Folder, networks: DataFrame, settings: Settings) -> None:
+    """List the networks whose starting parameters are out of range, with the reason."""
+    output.write_csv(pricing.refusals(pricing.starting_parameters(networks, settings)), REFUSED_NETWORKS)
+
+
+def report_shortened(output: Folder, steps: DataFrame, settings: Settings) -> None:
+    """If the settings name ``max_steps``, list the networks that have more, and how many are left out."""
+    if settings.max_steps is not None:
+        left_out = steps.where(F.col("step") >= settings.max_steps).groupBy(*NETWORK)
+        output.write_csv(left_out.agg(F.count("*").alias("steps_left_out")), SHORTENED_RUNS)
+
+
 def read_headline_scores(output: Folder) -> DataFrame:
     """The columns of the stored scorecard that sum up a run."""
     return _read_stored(output, SCORECARD, schemas.HEADLINE_SCORES, (), "evaluate_stored_run")

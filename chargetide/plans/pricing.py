@@ -16,8 +16,7 @@ def network_parameters(
     """Validate the starting parameters of every network that is listed or has outlooks, and report refusals."""
     data = Datasets(spark, input_dir)
     listed, active = data.networks, data.table("utilization_outlooks").select(*NETWORK).distinct()
-    refused = pricing.refusals(pricing.starting_parameters(listed, settings))
-    Folder(spark, output_dir).write_csv(refused, outputs.REFUSED_NETWORKS)
+    outputs.report_refused(Folder(spark, output_dir), listed, settings)
     return pricing.starting_parameters(listed.join(active, list(NETWORK), "full"), settings)
 
 
@@ -59,10 +58,14 @@ def score_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 
 def network_tariff_card(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What each hour of the week should cost in each network at its usual load, and what that earns."""
-    base = Datasets(spark, input_dir, settings).base.dropna(subset="mean_utilization")
-    slots = base.select(*NETWORK, *SLOT, "mean_utilization", "total_volume", "total_kwh")
-    return pricing.tariff_card(slots, settings).drop("total_kwh")
+    """What each hour of the week should cost in each network at its usual load and own slopes, and what that earns.
+
+    Networks whose parameters are refused get no card.
+    """
+    data = Datasets(spark, input_dir, settings)
+    slots = data.base.select(*NETWORK, *SLOT, "mean_utilization", "total_volume", "total_kwh")
+    accepted = pricing.with_parameters(slots.dropna(subset="mean_utilization"), data.networks, settings)
+    return pricing.tariff_card(accepted, settings).drop("total_kwh")
 
 
 def calibrated_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

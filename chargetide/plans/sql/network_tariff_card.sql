@@ -1,14 +1,4 @@
--- uses: analytical_base
-WITH slots AS (
-    SELECT *, mean_utilization AS u, if(total_volume > 0, total_volume, greatest(1, total_kwh / 9)) AS v
-    FROM analytical_base WHERE mean_utilization IS NOT NULL
-)
-SELECT network_id, hour_of_day, day_of_week, mean_utilization, total_volume,
-    CASE WHEN u > 0.48 THEN 'surge' WHEN u < 0.36 THEN 'discount' ELSE 'neutral' END AS regime,
-    least(22, greatest(10,
-        CASE regime WHEN 'surge' THEN 15 * (1 + 4 * (u - 0.48)) WHEN 'discount' THEN 15 - 4 * (0.36 - u)
-        ELSE 15 * (1 + 0.1 * (u - 0.36) / 0.12) END)) AS p_new,
-    -0.25 * (p_new - 15) / 15 AS demand_shift, 135 * v AS revenue_baseline,
-    p_new * 9 * v * (1 + demand_shift) AS revenue_new,
-    round(100 * (revenue_new / revenue_baseline - 1), 9) AS revenue_gain_pct
-FROM slots
+-- uses: priced_rows = usual_load, own_prices
+SELECT network_id, hour_of_day, day_of_week, mean_utilization, total_volume, regime, p_new, demand_shift,
+    revenue_baseline, revenue_new, round(100 * (revenue_new / revenue_baseline - 1), 9) AS revenue_gain_pct
+FROM own_prices

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.operators import convergence, pricing, tuning
+from chargetide.operators import convergence, tuning
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
@@ -17,8 +17,8 @@ def adaptive_tariffs(
 ) -> DataFrame:
     """Price, score and learn by rules for every network until it settles, and store the outcomes."""
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
-    refused = pricing.refusals(pricing.starting_parameters(data.networks, settings))
-    output.write_csv(refused, outputs.REFUSED_NETWORKS)
+    outputs.report_refused(output, data.networks, settings)
+    outputs.report_shortened(output, data.steps, settings)
     return outputs.write_outcomes(output, data.outcomes)
 
 
