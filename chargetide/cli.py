@@ -5,14 +5,16 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from chargetide import plans, streaming
 from chargetide.session import is_local, session_builder
 from chargetide.settings import PARAMETERS, Settings
+from chargetide.sources.inputs import InputDir, Locations
 from chargetide.sources.storage import Folder, MissingInputError
 from chargetide.streaming.runner import Pace
 
@@ -32,11 +34,18 @@ def _setting(text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
+def _named_path(text: str) -> tuple[str, str]:
+    name, path = text.split("=", 1)
+    return name, path
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer the options for the arguments that this job's signature has."""
     takes, add = inspect.signature(job).parameters, command.add_argument
     if "input_dir" in takes:
         add("--input", dest="input_dir", required=True, metavar="FOLDER", help="folder of the input tables")
+        if takes["input_dir"].annotation == InputDir:
+            add("--path", type=_named_path, action="append", metavar="INPUT=PATH", help="an input that lies elsewhere")
     add("--output", dest="output_dir", required=True, metavar="FOLDER", help="folder of stored tables and results")
     if "settings" in takes:
         add("--set", dest="settings", type=_setting, action="append", metavar="NAME=VALUE", help="change a setting")
@@ -44,6 +53,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--parameters", type=_parameters, metavar="EPSILON,ALPHA,BETA", help="instead of the run's final ones")
     if "from_files" in takes:
         add("--from-files", action="store_true", help="build the base from session and matrix files")
+    if "advised" in takes:
+        add("--advised", action="store_true", help="follow the logged advice where it is usable")
+    if "model_dir" in takes:
+        add("--model", dest="model_dir", metavar="FOLDER", help="output folder of train_demand_model")
     if "pace" in takes:
         add("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
         add("--poll-seconds", type=int, metavar="N", help="keep running, and look for new files this often")
@@ -53,22 +66,29 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--adviser", type=pkgutil.resolve_name, required=True, metavar="MODULE:FUNCTION", help="whom to ask")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its own public functions whose first argument is ``spark``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job packages whose first argument is ``spark``."""
+    """Every batch and streaming job for charging networks, by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(pkgutil.resolve_name(listed.name), inspect.isfunction):
-                is_own = function.__module__ == listed.name and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                    found[name] = function
+            found |= jobs_in(pkgutil.resolve_name(listed.name))
     return found
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("chargetide", description="Demand and tariff analytics for charging networks.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("chargetide", description="Run one job and store its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(
             name, help=summary, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS
@@ -78,22 +98,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one job, store its result as Parquet under ``results/JOB``, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chargetide").setLevel(logging.INFO)
-    parser = _parser()
+    parser = _parser(offered or jobs())
     arguments = vars(parser.parse_args(argv))
     job, output_dir = arguments.pop("job"), arguments["output_dir"]
     if "output_dir" not in inspect.signature(job).parameters:
         del arguments["output_dir"]
     if pace := {field.name: arguments.pop(field.name) for field in fields(Pace) if field.name in arguments}:
         arguments["pace"] = Pace(**pace)
-    if "settings" in arguments:
-        try:
+    try:
+        if "settings" in arguments:
             arguments["settings"] = Settings(**dict(arguments["settings"]))
-        except (TypeError, ValueError) as error:
-            parser.error(str(error))
+        if "path" in arguments:
+            arguments["input_dir"] = Locations(arguments["input_dir"], dict(arguments.pop("path")))
+    except (TypeError, ValueError) as error:
+        parser.error(str(error))
 
     spark = session_builder(f"chargetide {job.__name__}").getOrCreate()
     if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):

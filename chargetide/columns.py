@@ -9,6 +9,9 @@ ZONE = ("network_id", "zone_id")
 STATION = ("network_id", "station_id")
 READING = ("network_id", "zone_id", "tick")
 
+# What a reading measures. Each measure is delivered in matrix files of its own kind.
+MEASURES = ("occupancy", "volume")
+
 # A slot is an hour of the week: hour 0 to 23, and weekday 0 (Monday) to 6.
 SLOT = ("hour_of_day", "day_of_week")
 SLOTS_PER_WEEK = 168

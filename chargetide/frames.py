@@ -67,3 +67,10 @@ def segment(rows: DataFrame, **wanted: object) -> DataFrame:
     for column, value in wanted.items():
         rows = rows.where(F.col(column) == value)
     return rows
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes whenever the rows do, whatever their order."""
+    digest = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(28)"))).first()
+    return f"{count}:{total}"

@@ -11,6 +11,9 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+# A faulty time can span millennia, so ranges of dates are expanded in stretches of this length.
+DAYS_PER_TASK = 1_024
+
 # English day and month abbreviations, as in HTTP dates.
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")

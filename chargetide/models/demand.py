@@ -37,6 +37,10 @@ class NotTrainedError(RuntimeError):
     """A prediction was asked of a model that has not been trained."""
 
 
+class NothingToLearnError(ValueError):
+    """A model was given no training row, or none of its features."""
+
+
 class DemandModel:
     """One model for all series, on whichever of its features the training rows have."""
 
@@ -54,7 +58,7 @@ class DemandModel:
         train = with_target(train)
         rows, self.training_mean = train.agg(F.count("*"), F.avg(TARGET)).first()
         if not rows or not self.features:
-            raise ValueError("The demand model needs at least one training row and one feature")
+            raise NothingToLearnError("The demand model needs at least one training row and one feature")
 
         # MLlib samples by partition and position, so both are made to depend on the data alone.
         identity = [*keys, "time_step"]

@@ -35,6 +35,13 @@ def accuracy(rows: DataFrame, keys: Keys = NETWORK, actual: str = "u_actual", pr
     return rows.groupBy(*keys).agg(*named(accuracy_measures(actual, predicted)))
 
 
+def accuracy_and_gain(priced: DataFrame, keys: Keys = NETWORK) -> DataFrame:
+    """The :func:`accuracy` of the priced rows that have a prediction, and the revenue gain of all."""
+    gain = formulas.gain_pct(F.sum("revenue_new"), F.sum("revenue_baseline")).alias("revenue_gain_pct")
+    compared = priced.withColumn("u_actual", F.when(F.isnotnull("u_pred"), F.col("u_actual")))
+    return compared.groupBy(*keys).agg(*named(accuracy_measures("u_actual", "u_pred")), gain)
+
+
 def pair_with_base(outcomes: DataFrame, base: DataFrame, keys: Keys = NETWORK, on: str = "time_step") -> DataFrame:
     """Give each outcome its base row. Base columns whose names are taken get the suffix ``_base``.
 

@@ -10,12 +10,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargetide.columns import NETWORK, ZONE, Keys
+from chargetide.columns import MEASURES, NETWORK, ZONE, Keys
 from chargetide.frames import latest_by
 from chargetide.functions.numeric import finite, or_zero
 from chargetide.operators import skew
 
-MEASURES = ("occupancy", "volume")
 ZONE_ATTRIBUTES = ("capacity", "fast_count", "area", "cbd", "dynamic_pricing")
 
 # Of several deliveries of a reading, the greatest in these columns is the current one.
@@ -112,6 +111,8 @@ class ZoneFeed:
             or_zero(F.max(F.when(~of_a_network, F.col("deliveries")))).alias("busiest_zone_deliveries"),
             or_zero(F.sum(F.when(of_a_network, F.col("deliveries")))).alias("all_deliveries"),
             or_zero(F.sum(F.when(of_a_network, F.col("zones")))).alias("all_zones"),
+            or_zero(F.max(F.when(of_a_network, F.col("zones")))).alias("largest_network_zones"),
+            or_zero(F.max(F.when(of_a_network, F.col("deliveries")))).alias("busiest_network_deliveries"),
             F.collect_list(F.when(F.col("zones") > limit, F.col("network_id"))).alias("crowded_networks"),
         ).first()
 
@@ -130,6 +131,16 @@ class ZoneFeed:
         networks = self._census.crowded_networks
         return F.col("network_id").isin(networks) if networks else None
 
+    def has_small_hours(self, keys: Keys = NETWORK) -> bool:
+        """Whether one task can take all readings of any series in any hour. Pooled series have too few hours."""
+        census, limit = self._census, skew.group_limit(self.deliveries.sparkSession)
+        if "network_id" not in keys:
+            return False
+        if census.busiest_network_deliveries <= limit:
+            return True
+        (most_ticks,) = self.calendar.groupBy("hour_start").count().agg(or_zero(F.max("count"))).first()
+        return census.largest_network_zones * most_ticks <= limit
+
     def current(self, enrich: skew.Plan = lambda readings: readings) -> DataFrame:
         """One reading per network, zone and tick, after any per-zone steps that should share its shuffle."""
         return skew.by_group_size(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, UNKNOWN_STATION, Keys
-from chargetide.frames import evaluated_once, named
-from chargetide.functions.clock import is_weekend, parse_instant, utc_date, utc_slot
+from chargetide.frames import deal_out, evaluated_once, named
+from chargetide.functions.clock import DAYS_PER_TASK, is_weekend, parse_instant, utc_date, utc_slot
 from chargetide.functions.numeric import finite, or_zero
 from chargetide.settings import DEFAULTS, Settings
 
@@ -114,22 +114,31 @@ def _is_time_zone(name: Column) -> Column:
 
 
 def daily_demand(sessions: DataFrame, keys: Keys = NETWORK) -> DataFrame:
-    """Daily sessions, energy and active stations, idle days included, with two weekly trends."""
-    by_date = Window.partitionBy(*keys).orderBy("usage_date")
+    """Daily sessions, energy and active stations, idle days included, with two weekly trends.
+
+    A series is worked on in stretches of days, each with the week before it, so that a faulty date
+    centuries away is filled in by many tasks.
+    """
     date, station = F.col("usage_date"), F.nullif(F.col("station_id"), F.lit(UNKNOWN_STATION))
+    active, idle_until, day, opens = F.unix_date(date), F.col("idle_until"), F.col("day"), F.col("stretch")
+    stretches = F.sequence(active - F.pmod(active, DAYS_PER_TASK), idle_until + 7, F.lit(DAYS_PER_TASK))
+    days = F.sequence(F.greatest(active, opens - 7), F.least(idle_until, opens + DAYS_PER_TASK - 1))
+    by_date, by_day = Window.partitionBy(*keys).orderBy(date), Window.partitionBy(*keys, opens).orderBy(day)
     measures = ("sessions_count", "total_kwh", "active_stations")
-    week_ago = F.lag("sessions_count", 7).over(by_date)
+    trends = {
+        "kwh_7d_mean": F.avg("total_kwh").over(by_day.rowsBetween(-6, 0)),
+        "week_change_pct": 100 * (F.try_divide("sessions_count", F.lag("sessions_count", 7).over(by_day)) - 1),
+    }
     return (
         timed(sessions)
         .groupBy(*keys, utc_date("connected_at").alias("usage_date"))
         .agg(*session_totals(), F.count_distinct(station).alias("active_stations"))
-        .withColumn("idle_until", F.coalesce(F.date_sub(F.lead(date).over(by_date), 1), date))
-        .withColumn("day", F.explode(F.sequence(date, "idle_until")))
-        .select(
-            *keys,
-            F.col("day").alias("usage_date"),
-            *(F.when(F.col("day") == date, F.col(name)).otherwise(0).alias(name) for name in measures),
-        )
-        .withColumn("kwh_7d_mean", F.avg("total_kwh").over(by_date.rowsBetween(-6, 0)))
-        .withColumn("week_change_pct", 100 * (F.try_divide("sessions_count", week_ago) - 1))
+        .withColumn("idle_until", F.coalesce(F.lead(active).over(by_date) - 1, active))
+        .withColumn("stretch", F.explode(stretches))
+        .transform(deal_out, [*keys, "stretch"])
+        .withColumn("day", F.explode(days))
+        .withColumns({name: F.when(day == active, F.col(name)).otherwise(0) for name in measures})
+        .withColumns(trends)
+        .where(day >= opens)
+        .select(*keys, F.date_from_unix_date(day).alias("usage_date"), *measures, *trends)
     )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, STATION, UNKNOWN_STATION
-from chargetide.frames import evaluated_once, named
-from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date, utc_slot
+from chargetide.frames import deal_out, evaluated_once, named
+from chargetide.functions.clock import DAYS_PER_TASK, MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date, utc_slot
 from chargetide.functions.numeric import or_zero
 from chargetide.functions.tariff import OVERLOADED, UNDERUSED
 from chargetide.operators.sessions import session_totals
 from chargetide.operators.skew import crowded_groups, running_total
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.storage import materialize
 
 _DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
@@ -64,17 +65,27 @@ def station_utilization(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _session_days(sessions: DataFrame) -> DataFrame:
+    """A row for the ``midnight`` before each day of a session. Years-long sessions are cut up by many tasks."""
+    span = F.struct(F.unix_micros("connected_at").alias("start"), F.unix_micros("disconnected_at").alias("end"))
+    start, end, first, stretch = F.col("start"), F.col("end"), F.col("first_midnight"), DAYS_PER_TASK * _DAY
+    spans = evaluated_once(sessions.withColumn("span", span), "span").select(*STATION, "kwh", "span.*")
+    spans = spans.where(end > start).withColumn("first_midnight", start - F.pmod(start, _DAY))
+    spans = materialize(spans.withColumn("is_long", end - first > stretch))
+    each_stretch = F.explode(F.sequence(first, end - 1, F.lit(stretch)))
+    stretches = spans.where("is_long").withColumn("first_midnight", each_stretch)
+    short = spans.where("NOT is_long").unionByName(deal_out(stretches, [*STATION, "first_midnight"]))
+    return short.withColumn("midnight", F.explode(F.sequence(first, F.least(end, first + stretch) - 1, F.lit(_DAY))))
+
+
 def _level_changes(sessions: DataFrame) -> DataFrame:
     """Cut sessions at midnight, and net their starts and ends per station, day and microsecond of the day."""
-    span = F.struct(F.unix_micros("connected_at").alias("start"), F.unix_micros("disconnected_at").alias("end"))
-    start, end, midnight = F.col("span.start"), F.col("span.end"), F.col("midnight")
+    start, end, midnight = F.col("start"), F.col("end"), F.col("midnight")
     begins, ends = F.greatest(start - midnight, F.lit(0)), F.least(end - midnight, F.lit(_DAY))
     energy = F.col("kwh") * ((ends - begins) / (end - start))
     events = F.stack(F.lit(2), begins, F.lit(1), energy, ends, F.lit(-1), F.lit(0.0))
     return (
-        evaluated_once(sessions.withColumn("span", span), "span")
-        .where(end > start)
-        .withColumn("midnight", F.explode(F.sequence(start - F.pmod(start, _DAY), end - 1, F.lit(_DAY))))
+        _session_days(sessions)
         .withColumn("usage_date", utc_date(F.timestamp_micros(midnight)))
         .select(*STATION, "usage_date", events.alias("moment", "change", "kwh"))
         .groupBy(*STATION, "usage_date", "moment")

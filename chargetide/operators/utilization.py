@@ -67,22 +67,18 @@ def blend() -> Column:
     return (MEAN_WEIGHT * F.col("zone_mean") + BUSY_WEIGHT * F.col("zone_p90")).alias("utilization")
 
 
-def by_tick(
-    features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, with_load: bool = False
-) -> DataFrame:
+def by_tick(features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, load: Keys = ()) -> DataFrame:
     """One utilization per series and tick, which shows busy zones without following one outlier.
 
     The quantile is exact. ``crowded`` picks the series, or ticks, with too many zones for one task.
+    The totals behind any ``load`` columns ride along.
     """
-    ranked, counted = (partial(plan, keys=keys, with_load=with_load) for plan in (_ranked_ticks, _counted_ticks))
+    ranked, counted = (partial(plan, keys=keys, load=load) for plan in (_ranked_ticks, _counted_ticks))
     return by_group_size(features, crowded, ranked, counted).select("*", blend())
 
 
-def _ranked_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame:
+def _ranked_ticks(features: DataFrame, keys: Keys, load: Keys) -> DataFrame:
     """Sort each tick's zones. Ranks and plain aggregates stay in generated code and can spill."""
-    if "hour_start" in keys:
-        # An hour's ticks go to one task, so that the hourly mean needs no further shuffle.
-        features = features.repartition(*keys)
     ascending = Window.partitionBy("tick", *keys).orderBy(F.asc_nulls_last("utilization"))
     zones = F.count("utilization").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranked = features.withColumns({"rank": F.row_number().over(ascending), "wanted": (zones - 1) * BUSY_QUANTILE})
@@ -90,35 +86,31 @@ def _ranked_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame
         F.count("utilization").alias("zones_used"),
         F.avg("utilization").alias("zone_mean"),
         interpolated(F.col("utilization"), F.col("rank") - F.floor("wanted"), F.col("wanted") % 1).alias("zone_p90"),
-        *(_load_totals() if with_load else ()),
+        *_load_totals(load),
     )
 
 
-def _counted_ticks(features: DataFrame, keys: Keys, with_load: bool) -> DataFrame:
+def _counted_ticks(features: DataFrame, keys: Keys, load: Keys) -> DataFrame:
     """Count each tick's equal utilizations in one pass over the readings, and work on those counts."""
     tick = [*keys, "tick"]
-    counts = features.groupBy(*tick, "utilization").agg(
-        F.count("utilization").alias("count"), *(_load_totals() if with_load else ())
-    )
+    counts = features.groupBy(*tick, "utilization").agg(F.count("utilization").alias("count"), *_load_totals(load))
     counts = materialize(counts)
     totals = counts.groupBy(*tick).agg(
         F.sum("count").alias("zones_used"),
         F.try_divide(F.sum(F.col("utilization") * F.col("count")), F.sum("count")).alias("zone_mean"),
-        *(_merged_load_totals() if with_load else ()),
+        *_merged_load_totals(load),
     )
     return totals.join(spread_quantile(counts, tick, "utilization", BUSY_QUANTILE, "zone_p90"), tick, "left")
 
 
-def by_hour(
-    features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, with_load: bool = False
-) -> DataFrame:
+def by_hour(features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, load: Keys = ()) -> DataFrame:
     """The mean of :func:`by_tick` per calendar hour of timed features, and on request the hour's load totals."""
     hour = (*keys, "hour_start")
-    ticks = by_tick(features, hour, crowded, with_load)
+    ticks = by_tick(features, hour, crowded, load)
     return ticks.groupBy(*hour).agg(
         F.count("utilization").alias("ticks_used"),
         F.avg("utilization").alias("utilization"),
-        *(_merged_load_totals() if with_load else ()),
+        *_merged_load_totals(load),
     )
 
 
@@ -129,9 +121,13 @@ def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ())
     return slots.agg(F.count("utilization").alias("hours_used"), mean.alias("mean_utilization"), *also)
 
 
-def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
+def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK, load: Keys = ()) -> DataFrame:
     """Each series' blended utilization per calendar hour. Unknown ticks and empty hours give no rows."""
-    return by_hour(feed.timed_features(), keys, feed.crowded_series(keys))
+    features = feed.timed_features()
+    # Readings are shuffled by tick, unless whole hours are small enough: the hourly mean then needs no shuffle.
+    if feed.has_small_hours(keys):
+        features = features.repartition(*keys, "hour_start")
+    return by_hour(features, keys, feed.crowded_series(keys), load)
 
 
 def load_profile(features: DataFrame, columns: Keys = LOAD_COLUMNS, keys: Keys = NETWORK) -> DataFrame:
@@ -141,26 +137,27 @@ def load_profile(features: DataFrame, columns: Keys = LOAD_COLUMNS, keys: Keys =
     flag is that of the lowest zone that has one.
     """
     slots = features.groupBy(*keys, *named(clock_slot("hour_start"))).agg(*_load_totals(columns))
-    return slots.select(*keys, *SLOT, *_load_columns(columns))
+    return slots.select(*keys, *SLOT, *load_columns(columns))
 
 
 def hourly_totals(feed: ZoneFeed, keys: Keys = NETWORK) -> DataFrame:
     """:func:`hourly_utilization` together with each hour's load totals, for :func:`zone_profile`."""
-    return by_hour(feed.timed_features(), keys, feed.crowded_series(keys), with_load=True)
+    return hourly_utilization(feed, keys, LOAD_COLUMNS)
 
 
 def zone_profile(hours: DataFrame, keys: Keys = NETWORK) -> DataFrame:
     """``mean_utilization`` and the :func:`load_profile` columns per slot, from :func:`hourly_totals`."""
-    return by_slot(hours, keys, _merged_load_totals()).select(*keys, *SLOT, "mean_utilization", *_load_columns())
+    return by_slot(hours, keys, _merged_load_totals()).select(*keys, *SLOT, "mean_utilization", *load_columns())
 
 
 def _load_totals(columns: Keys = LOAD_COLUMNS) -> list[Column]:
     return [F.expr(f"{first} AS {total}") for name in columns for total, (first, _) in _LOAD[name].totals.items()]
 
 
-def _merged_load_totals() -> list[Column]:
-    return [F.expr(f"{merge} AS {total}") for load in _LOAD.values() for total, (_, merge) in load.totals.items()]
+def _merged_load_totals(columns: Keys = LOAD_COLUMNS) -> list[Column]:
+    return [F.expr(f"{merge} AS {total}") for name in columns for total, (_, merge) in _LOAD[name].totals.items()]
 
 
-def _load_columns(columns: Keys = LOAD_COLUMNS) -> list[Column]:
+def load_columns(columns: Keys = LOAD_COLUMNS) -> list[Column]:
+    """The finished load columns, from the totals that rode along."""
     return [F.expr(f"{_LOAD[name].result} AS {name}") for name in columns]

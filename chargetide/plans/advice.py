@@ -8,11 +8,11 @@ from chargetide.operators import advice, evaluation, tuning
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources.inputs import spread
+from chargetide.sources.inputs import InputDir, spread
 from chargetide.sources.storage import Folder
 
 
-def extract_advice(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_advice(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Recover the JSON object from the first readable reply per step, and report the unreadable replies."""
     data = Datasets(spark, input_dir)
     unreadable = advice.unreadable_replies(spread(data.table("advice_replies")))
@@ -20,7 +20,7 @@ def extract_advice(spark: SparkSession, input_dir: str, output_dir: str | None =
     return data.advice
 
 
-def gate_regime_advice(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def gate_regime_advice(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Let an advised regime overrule the rule only where the prediction is far from the thresholds."""
     data = Datasets(spark, input_dir, settings)
     gated = advice.gate_regimes(data.steps, advice.regime_advice(data.advice), settings=settings)
@@ -28,13 +28,13 @@ def gate_regime_advice(spark: SparkSession, input_dir: str, settings: Settings =
     return gated.select(*NETWORK, "step", "u_pred", *verdict)
 
 
-def sanitize_delta_advice(spark: SparkSession, input_dir: str) -> DataFrame:
+def sanitize_delta_advice(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Turn advised parameter changes of any JSON type into bounded numbers, or reject the reply."""
     return advice.delta_advice(Datasets(spark, input_dir).advice).drop("reflection")
 
 
 def advised_tariffs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tune with logged advice, by the rules wherever it is missing or unusable, and store the outcomes."""
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
@@ -42,12 +42,12 @@ def advised_tariffs(
     return outputs.write_outcomes(output, _advised_outcomes(data), *advice.USABLE_COLUMNS)
 
 
-def run_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_summary(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum up each advised run: gain, reward, final parameters and how often advice was usable."""
     return evaluation.run_summary(_advised_outcomes(Datasets(spark, input_dir, settings)))
 
 
-def decision_audit_trail(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def decision_audit_trail(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain every step of the advised run: its price, who decided it, and the reasons that were given."""
     outcomes = tuning.tune(_advised_steps(Datasets(spark, input_dir, settings)), settings=settings)
     decision = ("step", "time_step", "u_pred", "regime", "p_new", F.col("epsilon").alias("elasticity_used"))

@@ -9,18 +9,19 @@ from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.plans.ingest import ingest_matrix_files, ingest_session_files
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder
 
 
 def analytical_base(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fold sessions and zone readings into each network's hour-of-week table, and store it as CSV."""
     return outputs.write_base(Folder(spark, output_dir), Datasets(spark, input_dir, settings).base)
 
 
 def rebuild_base_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build and store the base from delivered session JSON and matrix CSV, quarantining what is unreadable."""
     data, output = Datasets(spark, input_dir), Folder(spark, output_dir)
@@ -30,14 +31,14 @@ def rebuild_base_from_files(
     return outputs.write_base(output, base.analytical_base(sessions, feed, settings=settings))
 
 
-def pooled_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_base(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """The base of all networks taken together as one system."""
     data = Datasets(spark, input_dir)
     return base.analytical_base(data.sessions, data.feed, keys=(), settings=settings)
 
 
 def load_stored_base(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the base and load it back, with gaps in utilization filled and unit ratios added."""
     output = Folder(spark, output_dir)

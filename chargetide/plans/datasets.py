@@ -16,8 +16,8 @@ from chargetide.operators.sessions import clean_sessions
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 from chargetide.sources import schemas
-from chargetide.sources.inputs import read_input, spread
-from chargetide.sources.storage import Folder, MissingInputError, materialize
+from chargetide.sources.inputs import InputDir, Inputs, spread
+from chargetide.sources.storage import MissingInputError, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +27,18 @@ class Datasets:
     """Lazy plans over one input folder. A job reads only the inputs and columns that it uses."""
 
     spark: SparkSession
-    input_dir: str
+    input_dir: InputDir
     settings: Settings = DEFAULTS
     stored_base: DataFrame | None = None
 
     @property
-    def folder(self) -> Folder:
-        """The input folder."""
-        return Folder(self.spark, self.input_dir)
+    def inputs(self) -> Inputs:
+        """The raw inputs."""
+        return Inputs(self.spark, self.input_dir)
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
-        return read_input(self.folder, name)
+        return self.inputs.table(name)
 
     def optional_table(self, name: str) -> DataFrame:
         """A raw input table that only refines the defaults; without it, a table with no rows."""

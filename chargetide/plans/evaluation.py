@@ -5,16 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetide.columns import NETWORK, SLOT
-from chargetide.operators import evaluation
+from chargetide.operators import backtest, evaluation, pricing
 from chargetide.plans import outputs
 from chargetide.plans.base import analytical_base
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
-from chargetide.sources.storage import Folder
+from chargetide.sources.inputs import InputDir
+from chargetide.sources.storage import Folder, materialize
 
 
 def tariff_trajectory(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run and store the rule-based tuning, then store the series behind its charts."""
     output = Folder(spark, output_dir)
@@ -31,7 +32,7 @@ def chart_stored_outcomes(spark: SparkSession, output_dir: str, settings: Settin
 
 def kpi_scorecard(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     parameters: Mapping[str, float] | None = None,
@@ -56,29 +57,29 @@ def evaluate_stored_run(
     return output.write_csv(scores, outputs.SCORECARD)
 
 
-def forecast_accuracy(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well the outlooks behind each network's prices matched the actual utilization."""
     return evaluation.accuracy(Datasets(spark, input_dir, settings).outcomes)
 
 
-def kpi_revenue(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_revenue(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue gain and revenue per kWh of the tuned prices against the flat tariff."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     return evaluation.revenue_kpis(evaluation.pair_with_base(data.outcomes, data.base), settings=settings)
 
 
-def kpi_demand_response(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_demand_response(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """The change in utilization, and the sessions shifted, under the tuned prices at a fixed elasticity."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     return evaluation.response_kpis(evaluation.pair_with_base(data.outcomes, data.base), settings=settings)
 
 
-def final_parameters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def final_parameters(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """The parameters at which each network's tuning ended, ready to be its next starting values."""
     return evaluation.final_parameters(Datasets(spark, input_dir, settings).outcomes)
 
 
-def reprice_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reprice_base(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Price every hour of the week with each network's final parameters, and estimate the utilization after."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     repriced = evaluation.reprice(data.base, evaluation.final_parameters(data.outcomes), settings=settings)
@@ -86,25 +87,25 @@ def reprice_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return repriced.select(*NETWORK, *slot, *PARAMETERS, "regime", "p_new", "utilization_after")
 
 
-def kpi_congestion(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_congestion(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Off-peak uplift and the reduction of peak queues after repricing the whole week."""
     return evaluation.congestion_kpis(reprice_base(spark, input_dir, settings), settings=settings)
 
 
-def off_peak_session_uplift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def off_peak_session_uplift(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the sessions that each network's discounts add in its off-peak slots."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     repriced = evaluation.reprice(data.base, evaluation.final_parameters(data.outcomes), settings=settings)
     return evaluation.off_peak_sessions(repriced, settings=settings)
 
 
-def tuning_benefit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tuning_benefit(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what the feedback loop changed: revenue, reward and prices against fixed starting parameters."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     return evaluation.tuning_benefit(data.outcomes, data.scored, settings=settings)
 
 
-def regime_mix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def regime_mix(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the shares of the three regimes in the base, in the priced slots and in the decisions made."""
     data = Datasets(spark, input_dir, settings).reusing_base()
     return evaluation.regime_mix(
@@ -114,3 +115,16 @@ def regime_mix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
             "outcomes": data.outcomes,
         }
     )
+
+
+def tariff_backtest(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Price every past hour from the readings that had arrived by its midnight, and report accuracy and gain."""
+    data, output = Datasets(spark, input_dir), Folder(spark, output_dir)
+    hours = backtest.with_history(materialize(backtest.hourly_versions(data.feed)))
+    accepted = pricing.with_parameters(hours, data.networks, settings)
+    priced = output.write_parquet(backtest.price_hours(accepted, settings), "backtest")
+    outputs.report_refused(output, data.networks, settings)
+    output.write_csv(evaluation.accuracy_and_gain(priced), "reports/backtest")
+    return priced

@@ -2,66 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.columns import READING
+from chargetide.columns import MEASURES, READING
 from chargetide.operators import sessions, sketches, utilization
-from chargetide.operators.readings import MEASURES, ZONE_ATTRIBUTES
+from chargetide.operators.readings import ZONE_ATTRIBUTES
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.inputs import InputDir
 
 
-def session_peak_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_peak_hours(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Flag the UTC hours of the day whose session count reaches the network's upper quartile."""
     return sessions.peak_hours(sessions.slot_totals(Datasets(spark, input_dir).sessions))
 
 
-def session_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def session_profile(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Sessions, energy and flat-tariff revenue per network and UTC hour of the week."""
     return sessions.session_profile(sessions.slot_totals(Datasets(spark, input_dir).sessions), settings=settings)
 
 
-def local_session_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def local_session_profile(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """The session profile on each network's own clock, so that peak hours mean local hours."""
     data = Datasets(spark, input_dir)
     return sessions.local_session_profile(data.sessions, data.networks, settings)
 
 
-def zone_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def zone_features(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Every current reading with its time, zone attributes, utilization, overflow queue and density."""
     derived = ("utilization", "queue_length_proxy", "occupancy_density")
     return Datasets(spark, input_dir).feed.all_features().select(*READING, "ts", *MEASURES, *ZONE_ATTRIBUTES, *derived)
 
 
-def blended_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
+def blended_utilization(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Per network and tick, a blend of the mean and the exact 90th percentile of its zones' utilization."""
     feed = Datasets(spark, input_dir).feed
     return utilization.by_tick(feed.all_features(), crowded=feed.crowded_series())
 
 
-def approx_blended_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_blended_utilization(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """The blended utilization of all networks' zones together per tick, with an approximate percentile."""
     return sketches.approx_blended_utilization(Datasets(spark, input_dir).feed.all_features())
 
 
-def hourly_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
+def hourly_utilization(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Each network's blended utilization per calendar hour."""
     return utilization.hourly_utilization(Datasets(spark, input_dir).feed)
 
 
-def utilization_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def utilization_profile(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Each network's usual utilization per hour of the week."""
     return utilization.by_slot(hourly_utilization(spark, input_dir))
 
 
-def rolling_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+def rolling_volume(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Every timed reading's volume, smoothed over its zone's last 36 readings."""
     return Datasets(spark, input_dir).timed_readings.select(*READING, "ts", "volume", "rolling_3h_volume")
 
 
-def volume_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def volume_profile(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Total and smoothed charging volume per network and hour of the week."""
     return utilization.load_profile(Datasets(spark, input_dir).timed_readings, utilization.VOLUME_COLUMNS)
 
 
-def occupancy_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def occupancy_profile(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Overflow queue, density, capacity and zone flags per network and hour of the week."""
     return utilization.load_profile(Datasets(spark, input_dir).feed.timed_features(), utilization.OCCUPANCY_COLUMNS)

@@ -10,11 +10,12 @@ from chargetide.operators import evaluation, sessions, splits
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder, materialize
 
 
 def ordered_split(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split each network's base into an earlier training part and a later test part, and report refusals."""
     slots = materialize(Datasets(spark, input_dir).base.select(*NETWORK, "time_step"))
@@ -24,7 +25,7 @@ def ordered_split(
 
 
 def stratified_split(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split each network's base at random, repeatably and in proportion to its strata, and report refusals."""
     slots = materialize(Datasets(spark, input_dir).base.select(*NETWORK, "time_step", "mean_utilization"))
@@ -34,7 +35,7 @@ def stratified_split(
 
 
 def demand_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train the demand model, predict every slot, and report the error on the test rows."""
     model = demand.DemandModel(settings)
@@ -46,7 +47,7 @@ def demand_forecast(
 
 
 def zone_day_ahead_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast every zone's hourly utilization a day ahead, and report the error on the test hours."""
     data = Datasets(spark, input_dir)
@@ -55,14 +56,14 @@ def zone_day_ahead_forecast(
     return forecast
 
 
-def congestion_probability(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def congestion_probability(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the probability that a zone runs above 80% utilization in the coming hour."""
     data = Datasets(spark, input_dir)
     return zone_forecasts.congestion_probability(data.zone_hours, data.calendar, settings)
 
 
 def charging_load_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast each network's energy for the next day, and report the error on the test dates."""
     days = sessions.daily_demand(Datasets(spark, input_dir).sessions)
@@ -71,7 +72,7 @@ def charging_load_forecast(
     return forecast
 
 
-def zone_usage_clusters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_usage_clusters(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Group zones by their daily usage signature, such as fleet depot or public use."""
     return clusters.usage_clusters(Datasets(spark, input_dir).zone_hours, settings=settings)
 

@@ -1,73 +1,99 @@
 """Jobs that read raw exports and delivered files, and put on record what they could not use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargetide.columns import MEASURES
 from chargetide.operators import calendar, quality, sessions, sketches
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import matrix_files, schemas, session_files
-from chargetide.sources.inputs import read_session_lines, spread
-from chargetide.sources.storage import Folder
+from chargetide.sources.delivered import DeliveredFiles
+from chargetide.sources.inputs import InputDir, spread
+from chargetide.sources.storage import Folder, materialize
 
 
-def convert_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def convert_sessions(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Clean the raw session export and store it as JSON, unless a finished copy is already there."""
-    output = Folder(spark, output_dir)
-    if not output.finished(outputs.SESSIONS):
-        raw = spread(Datasets(spark, input_dir).table("charging_sessions"))
-        output.write_json(sessions.clean_sessions(raw), outputs.SESSIONS)
-    return output.read_json(outputs.SESSIONS, schemas.SESSIONS)
+    return store_sessions(Datasets(spark, input_dir), Folder(spark, output_dir))
 
 
-def read_session_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_session_files(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Read delivered session JSON into typed rows, and quarantine bad files and records with a reason."""
     return ingest_session_files(Datasets(spark, input_dir), Folder(spark, output_dir)).drop("received_at")
 
 
-def session_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_file_audit(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Report each delivered session file's shape, its good and bad records, and whether it was sent before."""
-    files = Datasets(spark, input_dir).table("session_files")
-    return session_files.audit(files, session_files.parse_files(spread(files)))
+    return session_files.audit(*_session_files(Datasets(spark, input_dir)))
 
 
-def read_zone_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_zone_matrices(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Store delivered occupancy and volume matrices as one long table of cells, quarantining bad lines."""
     return ingest_matrix_files(Datasets(spark, input_dir), Folder(spark, output_dir)).drop("received_at")
 
 
-def tick_calendar(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def tick_calendar(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Give every tick its clock time and slot, and report the rows that form no real time."""
     data = Datasets(spark, input_dir)
     Folder(spark, output_dir).write_csv(calendar.impossible_times(data.table("time_index")), "reports/impossible_times")
     return data.calendar
 
 
-def input_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def input_quality_report(spark: SparkSession, input_dir: InputDir, output_dir: str | None = None) -> DataFrame:
     """Count, per network, the sessions and readings that cleaning drops, defaults or cannot match."""
     data = Datasets(spark, input_dir)
     report = quality.input_quality(data.table("charging_sessions"), data.feed)
     return Folder(spark, output_dir).write_csv(report, "reports/input_quality")
 
 
-def approx_describe_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_describe_inputs(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Summarize raw occupancy, volume and energy per network, with approximate quartiles."""
     data = Datasets(spark, input_dir)
     return sketches.approx_describe_inputs(data.table("zone_readings"), data.table("charging_sessions"))
 
 
+def store_sessions(data: Datasets, output: Folder, not_before: int = 0) -> DataFrame:
+    """The cleaned sessions as stored JSON, written now unless a copy was finished since some epoch millisecond."""
+    finished_at = output.finished_at(outputs.SESSIONS)
+    if finished_at is None or finished_at < not_before:
+        output.write_json(sessions.clean_sessions(spread(data.table("charging_sessions"))), outputs.SESSIONS)
+    return output.read_json(outputs.SESSIONS, schemas.SESSIONS)
+
+
 def ingest_session_files(data: Datasets, output: Folder) -> DataFrame:
     """Parse the session files once, store every record with its verdict, and return the good ones."""
-    parsed = session_files.parse_files(spread(data.table("session_files")))
-    lines = read_session_lines(data.folder)
-    if lines is not None:
-        parsed = parsed.unionByName(session_files.parse_lines(lines))
+    _, parsed = _session_files(data)
     stored = output.write_parquet(parsed, "session_records")
     output.write_parquet(session_files.rejects(stored), "quarantine/session_files")
     return session_files.good_records(stored)
 
 
 def ingest_matrix_files(data: Datasets, output: Folder) -> DataFrame:
-    """Store the cells of the matrix files and what could not be read, and return the cells."""
-    files = data.table("matrix_files")
-    output.write_parquet(matrix_files.rejects(files), "quarantine/matrix_files")
-    return output.write_parquet(matrix_files.cells(spread(files)), "matrix_cells")
+    """Read the matrix files once, store their cells and what could not be read, and return the cells."""
+    if locations := data.inputs.delivered("matrix_files", MEASURES):
+        delivered = DeliveredFiles(data.spark, locations, matrix_files.kind_of)
+        lines = delivered.lines().withColumnRenamed("kind", "matrix_kind")
+        rejected = matrix_files.rejects(lines).unionByName(delivered.strays(), allowMissingColumns=True)
+    else:
+        lines = materialize(matrix_files.split_lines(data.table("matrix_files")))
+        rejected = matrix_files.rejects(lines)
+    output.write_parquet(rejected, "quarantine/matrix_files")
+    # Stored, the headers have a known size, so Spark sends them to the lines whenever they are few enough.
+    headers = materialize(matrix_files.headers(lines))
+    return output.write_parquet(matrix_files.cells(spread(lines), headers), "matrix_cells")
+
+
+def _session_files(data: Datasets) -> tuple[DataFrame, DataFrame]:
+    """A row for each session file with a ``body`` to compare it by, and the records of all."""
+    if not (locations := data.inputs.delivered("session_files")):
+        files = data.table("session_files")
+        return files, session_files.parse_files(spread(files))
+
+    delivered = DeliveredFiles(data.spark, locations, session_files.kind_of)
+    documents = delivered.bodies(session_files.DOCUMENT_NAMES)
+    lines = delivered.lines(session_files.LINES_NAMES, skip_blank=True)
+    strays = delivered.strays().withColumn("shape", F.lit("unreadable"))
+    files = documents.unionByName(session_files.line_digests(lines), allowMissingColumns=True)
+    parsed = session_files.parse_files(spread(documents)).unionByName(session_files.parse_lines(spread(lines)))
+    return tuple(rows.drop("kind").unionByName(strays, allowMissingColumns=True) for rows in (files, parsed))

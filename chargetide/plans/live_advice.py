@@ -20,6 +20,7 @@ from chargetide.plans.datasets import Datasets
 from chargetide.plans.main_run import forecast_steps
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 from chargetide.sources import schemas
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder, materialize
 
 Adviser = Callable[[str], str]
@@ -29,7 +30,11 @@ REPLY_LOG = "advice_replies"
 
 
 def live_advised_tariffs(
-    spark: SparkSession, input_dir: str, adviser: Adviser, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: InputDir,
+    adviser: Adviser,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Price the held-out slots while asking an adviser for each step's regime, parameter changes and reasons.
 

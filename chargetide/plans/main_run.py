@@ -6,24 +6,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargetide.columns import NETWORK
-from chargetide.frames import deal_out, segment
+from chargetide.columns import MEASURES, NETWORK
+from chargetide.frames import deal_out, fingerprint, segment, single_row
 from chargetide.models import demand
-from chargetide.operators import base, evaluation, pricing, splits, tuning
+from chargetide.operators import advice, base, evaluation, pricing, splits, tuning
 from chargetide.plans import outputs
 from chargetide.plans.base import analytical_base, pooled_base, rebuild_base_from_files
 from chargetide.plans.datasets import Datasets
 from chargetide.plans.evaluation import chart_stored_outcomes, evaluate_stored_run
-from chargetide.plans.ingest import convert_sessions
+from chargetide.plans.ingest import store_sessions
 from chargetide.plans.profile import profile_stored_base
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
-from chargetide.sources.storage import Folder, materialize
+from chargetide.sources.inputs import InputDir
+from chargetide.sources.storage import Folder, list_files, materialize
 
 log = logging.getLogger(__name__)
 
 
 def forecast_and_price(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the base, train the demand model, then price, score and tune each network's held-out slots."""
     output = Folder(spark, output_dir)
@@ -31,11 +32,29 @@ def forecast_and_price(
     return price_stored_base(spark, input_dir, output.root, settings)
 
 
-def price_stored_base(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast and price the base stored in a folder, and store the outcomes with reports on the run."""
-    output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).networks
-    steps = forecast_steps(output, networks, settings)
-    outcomes = outputs.write_outcomes(output, tuning.tune(steps, settings=settings))
+def advised_forecast_and_price(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Like forecast_and_price, but under an adviser's logged regimes and parameter changes where usable."""
+    output = Folder(spark, output_dir)
+    analytical_base(spark, input_dir, output.root, settings)
+    return price_stored_base(spark, input_dir, output.root, settings, advised=True)
+
+
+def price_stored_base(
+    spark: SparkSession, input_dir: InputDir, output_dir: str, settings: Settings = DEFAULTS, advised: bool = False
+) -> DataFrame:
+    """Forecast and price the base stored in a folder, and store the outcomes with reports on the run.
+
+    If ``advised``, logged advice is matched to the run by network and step.
+    """
+    data, output = Datasets(spark, input_dir), Folder(spark, output_dir)
+    steps, origins = forecast_steps(output, data.networks, settings), ()
+    if advised:
+        steps = advice.with_advice(steps, data.advice, settings=settings).drop("rationale", "reflection")
+        origins = (*advice.GATE_COLUMNS, *advice.USABLE_COLUMNS)
+    outputs.report_shortened(output, steps, settings)
+    outcomes = outputs.write_outcomes(output, tuning.tune(steps, settings=settings), *origins)
     output.write_csv(evaluation.run_summary(outcomes), outputs.RUN_SUMMARY)
     output.write_csv(evaluation.regime_mix({"outcomes": outcomes}), outputs.REGIME_MIX)
     return outcomes
@@ -55,7 +74,7 @@ def forecast_steps(output: Folder, networks: DataFrame, settings: Settings) -> D
     return pricing.as_steps(accepted, settings=settings).select(*NETWORK, *pricing.STEP_COLUMNS, *PARAMETERS)
 
 
-def pooled_scorecard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_scorecard(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast, price and score all networks as one system under a single tariff, giving one scorecard row."""
     slots = materialize(pooled_base(spark, input_dir, settings))
     tested = segment(demand.split_and_predict(slots, demand.DemandModel(settings), ()), split_name=splits.TEST)
@@ -73,7 +92,7 @@ class _Stage:
 
 def full_run(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     from_files: bool = False,
@@ -81,15 +100,16 @@ def full_run(
     """Run all five stages from raw inputs to scorecard, and return each network's status and headline scores.
 
     Started again on the same output folder, it skips every stage whose tables are complete and no
-    older than those of the stage before. New inputs or settings need a new folder. With
-    ``from_files``, the base comes from delivered files instead of rows.
+    older than those of the stage before. If the settings or any input file have changed, it redoes
+    all stages. With ``from_files``, the base comes from delivered files instead of rows.
     """
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
+    inputs_ready_at = begun_at = _record_basis(data, output, from_files)
 
     def build_base() -> DataFrame:
         if from_files:
             return rebuild_base_from_files(spark, input_dir, output.root, settings)
-        sessions = convert_sessions(spark, input_dir, output.root)
+        sessions = store_sessions(data, output, not_before=begun_at)
         return outputs.write_base(output, base.analytical_base(sessions, data.feed, settings=settings))
 
     profile_tables = (outputs.SUMMARY, outputs.STATISTICS, outputs.INSIGHTS)
@@ -101,7 +121,6 @@ def full_run(
         _Stage("charts", (outputs.TRAJECTORY,), lambda: chart_stored_outcomes(spark, output.root, settings)),
         _Stage("scorecard", (outputs.SCORECARD,), lambda: evaluate_stored_run(spark, output.root, settings)),
     )
-    inputs_ready_at = 0
     for stage in stages:
         finished_at = [output.finished_at(table) for table in stage.tables]
         if all(moment is not None and moment >= inputs_ready_at for moment in finished_at):
@@ -113,3 +132,14 @@ def full_run(
 
     parameters = pricing.starting_parameters(data.networks, settings)
     return evaluation.run_status(outputs.read_base(output), parameters, outputs.read_headline_scores(output))
+
+
+def _record_basis(data: Datasets, output: Folder, from_files: bool) -> int:
+    """Put the settings and the state of the input files on record, and return since when they have been the same."""
+    sources = ("session_files", "matrix_files", *MEASURES) if from_files else ("charging_sessions", "zone_readings")
+    used = filter(data.inputs.has, (*sources, "charging_zones", "time_index", "networks"))
+    files = {name: fingerprint(list_files(data.spark, data.inputs.path(name))) for name in used}
+    basis = f"{data.settings}, {files}"
+    if not output.finished(outputs.BASIS) or output.read_json(outputs.BASIS, "basis string").first().basis != basis:
+        output.write_json(single_row(data.spark, basis=basis), outputs.BASIS)
+    return output.finished_at(outputs.BASIS)

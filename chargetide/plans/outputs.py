@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargetide.columns import NETWORK
-from chargetide.operators import pricing
+from chargetide.operators import advice, pricing
 from chargetide.operators.base import MEASURED_QUEUE
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import PARAMETERS, Settings
 from chargetide.sources import schemas
 from chargetide.sources.storage import Folder, MissingInputError
 
+BASIS = "basis"
 SESSIONS = "sessions"
 BASE = "base"
 SUMMARY = "profile/summary"
@@ -22,6 +23,8 @@ INSIGHTS = "profile/insights"
 OUTCOMES = "outcomes"
 TRAJECTORY = "trajectory"
 SCORECARD = "scorecard"
+DEMAND_MODEL = "demand_model"
+TARIFFS = "tariffs"
 
 REFUSED_NETWORKS = "reports/refused_networks"
 FORECAST_ERROR = "reports/forecast_error"
@@ -44,7 +47,9 @@ def read_base(output: Folder) -> DataFrame:
 
 def write_outcomes(output: Folder, outcomes: DataFrame, *extra_columns: str) -> DataFrame:
     """Store a run's outcomes as CSV, and return them as stored. The file also breaks each reward down."""
-    columns = (*schemas.OUTCOMES.names, *extra_columns)
+    usual, regime_at = schemas.OUTCOMES.names, schemas.OUTCOMES.names.index("regime")
+    gate = [column for column in extra_columns if column in advice.GATE_COLUMNS]
+    columns = (*usual[:regime_at], *gate, *usual[regime_at:], *(name for name in extra_columns if name not in gate))
     stored = output.write_csv(outcomes.select(*columns, "utilization_component", "congestion_component"), OUTCOMES)
     return stored.select(*columns)
 

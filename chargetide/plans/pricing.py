@@ -7,11 +7,12 @@ from chargetide.operators import pricing, scenarios, sketches, stations
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder
 
 
 def network_parameters(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate the starting parameters of every network that is listed or has outlooks, and report refusals."""
     data = Datasets(spark, input_dir)
@@ -20,22 +21,22 @@ def network_parameters(
     return pricing.starting_parameters(listed.join(active, list(NETWORK), "full"), settings)
 
 
-def latest_outlooks(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_outlooks(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Reduce revised utilization outlooks to the one prediction per network and slot that pricing uses."""
     return pricing.latest_outlooks(Datasets(spark, input_dir).table("utilization_outlooks"))
 
 
-def tariff_decisions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tariff_decisions(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Set a regime, a price and an audit reason for every predicted slot of an accepted network."""
     return pricing.decide(Datasets(spark, input_dir, settings).outlooks, settings)
 
 
-def pricing_steps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pricing_steps(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Each network's ordered pricing steps, with predicted and actual load and queue estimates."""
     return Datasets(spark, input_dir, settings).steps.drop(*PARAMETERS)
 
 
-def score_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_tariffs(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every price against the actual load with the starting parameters held fixed."""
     return Datasets(spark, input_dir, settings).scored.select(
         *NETWORK,
@@ -57,7 +58,7 @@ def score_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     )
 
 
-def network_tariff_card(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def network_tariff_card(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """What each hour of the week should cost in each network at its usual load and own slopes, and what that earns.
 
     Networks whose parameters are refused get no card.
@@ -68,23 +69,23 @@ def network_tariff_card(spark: SparkSession, input_dir: str, settings: Settings
     return pricing.tariff_card(accepted, settings).drop("total_kwh")
 
 
-def calibrated_tariffs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def calibrated_tariffs(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Calibrate each network's thresholds to its own utilization quartiles, and price its week with them."""
     return pricing.calibrated_tariffs(Datasets(spark, input_dir, settings).base, settings=settings)
 
 
-def approx_zone_thresholds(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_zone_thresholds(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Recalibrate each network's thresholds daily from all its zone readings so far, within 1% in rank."""
     return sketches.approx_thresholds_to_date(Datasets(spark, input_dir).feed.timed_features())
 
 
-def validate_scenarios(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_scenarios(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill in the defaults of candidate tariff settings, and say which are valid and why not."""
     return scenarios.validate(Datasets(spark, input_dir).table("tariff_scenarios"), settings)
 
 
 def scenario_sweep(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the valid tariff settings by their revenue gain on each network's week, and report the invalid."""
     validated = validate_scenarios(spark, input_dir, settings)
@@ -92,7 +93,7 @@ def scenario_sweep(
     return scenarios.sweep(Datasets(spark, input_dir, settings).base, validated, settings=settings)
 
 
-def session_billing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def session_billing(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Bill real sessions at their slot's dynamic price, and compare each station's revenue with the flat tariff."""
     decisions = tariff_decisions(spark, input_dir, settings)
     return stations.bill_sessions(Datasets(spark, input_dir).sessions, decisions, settings)

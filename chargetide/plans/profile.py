@@ -9,12 +9,12 @@ from chargetide.plans import outputs
 from chargetide.plans.base import analytical_base
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources.inputs import spread
+from chargetide.sources.inputs import InputDir, spread
 from chargetide.sources.storage import Folder, materialize
 
 
 def eda_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build and store the base, then publish each network's summary, statistics and findings."""
     output = Folder(spark, output_dir)
@@ -34,7 +34,7 @@ def profile_stored_base(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def insight_lines(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each network's key findings as seven lines of a text report."""
     lines = materialize(profiling.insight_lines(Datasets(spark, input_dir, settings).base))
@@ -47,67 +47,67 @@ def _write_insights(output: Folder, lines: DataFrame) -> None:
     output.write_text(in_order.select(F.format_string("Network %d | %s", *NETWORK, "line_text")), outputs.INSIGHTS)
 
 
-def describe_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def describe_base(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of every base column, per network."""
     return statistics.describe(Datasets(spark, input_dir, settings).base)
 
 
-def base_histograms(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def base_histograms(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Per network, 30-bin distributions of utilization and of energy and revenue per session."""
     return statistics.histograms(Datasets(spark, input_dir, settings).base)
 
 
-def base_correlations(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def base_correlations(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Per network, the correlation matrix of demand, revenue, utilization and calendar columns."""
     return statistics.correlations(Datasets(spark, input_dir, settings).base)
 
 
-def peak_hour_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def peak_hour_report(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Check a base: its size, its utilization range, and whether session and utilization peaks coincide."""
     return profiling.peak_hour_report(Datasets(spark, input_dir).base)
 
 
-def intraday_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def intraday_profile(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Demand, volatility, revenue and energy per network and hour of day."""
     return profiling.intraday_profile(Datasets(spark, input_dir, settings).base)
 
 
-def weekly_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_patterns(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Compare weekdays with weekends hour by hour, and the seven days with each other."""
     return profiling.weekly_patterns(Datasets(spark, input_dir).base)
 
 
-def peak_comparison(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def peak_comparison(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each network's peak hours exceed the others in sessions, utilization and revenue."""
     return profiling.peak_comparison(Datasets(spark, input_dir, settings).base)
 
 
-def demand_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
+def demand_heatmap(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Each network's sessions as a table of hours by weekdays."""
     return profiling.demand_heatmap(Datasets(spark, input_dir).base)
 
 
-def utilization_bands(spark: SparkSession, input_dir: str) -> DataFrame:
+def utilization_bands(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """How many of each network's slots lie in the low, middle and high utilization bands."""
     return profiling.utilization_bands(Datasets(spark, input_dir).base)
 
 
-def cumulative_revenue(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cumulative_revenue(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Running flat-tariff revenue over each network's slots."""
     return profiling.cumulative_revenue(Datasets(spark, input_dir, settings).base)
 
 
-def period_volatility(spark: SparkSession, input_dir: str) -> DataFrame:
+def period_volatility(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """The level and volatility of utilization in each network's peak, shoulder and off-peak hours."""
     return periods.period_volatility(utilization.hourly_utilization(Datasets(spark, input_dir).feed))
 
 
-def daily_demand_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_demand_trend(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Each network's daily sessions and energy, with a weekly moving mean and the week-on-week change."""
     return sessions.daily_demand(Datasets(spark, input_dir).sessions)
 
 
-def station_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_utilization(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Each station's connected share of every day, showing which are underused or overloaded, and when."""
     raw = spread(Datasets(spark, input_dir).table("charging_sessions"))
     return stations.station_utilization(sessions.clean_sessions(raw))

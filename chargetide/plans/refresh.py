@@ -1,6 +1,7 @@
 """Keeping a stored base up to date as weekly deliveries bring new, late and corrected rows."""
 
 import logging
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
@@ -9,44 +10,52 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, ZONE
-from chargetide.frames import empty, so_far
+from chargetide.frames import empty, fingerprint, single_row
 from chargetide.functions.clock import utc_date
-from chargetide.functions.numeric import or_zero
 from chargetide.operators import readings, sessions, utilization
 from chargetide.operators.base import align_profiles
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import schemas
-from chargetide.sources.storage import Folder, materialize
+from chargetide.sources.inputs import InputDir
+from chargetide.sources.storage import Folder, list_files, materialize
 from chargetide.sources.versioned import UpsertTable
 
 log = logging.getLogger(__name__)
 
 _LEDGER = "refresh/applied"
-_LEDGER_SCHEMA = "version bigint, delivery_week date, sessions_so_far bigint, readings_so_far bigint"
+_LEDGER_SCHEMA = "version bigint, delivery_week date, sessions_so_far bigint, readings_so_far bigint, basis string"
+_ARRIVALS = "refresh/arrivals"
+_ARRIVALS_SCHEMA = "counted_until bigint, files string, weeks array<date>, rows array<bigint>"
+_READINGS = "refresh/readings"
 _ZONE_DAYS = "network_id bigint, zone_id bigint, day date, hours int"
 
 
 def refresh_base_incrementally(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply each UTC week's arrivals to a stored base, and return the base as it stood after every week.
 
-    A ledger records each applied week with the number of rows received until then. A later run
-    skips the weeks on record, and takes up again at the first one that is new or has gained rows.
+    A ledger records each applied week with the number of rows received until then. A later run counts
+    only the files that are new, and takes up again at the first week that is new or has gained rows.
+    If the settings, the zone list or the calendar have changed, it redoes all weeks.
     """
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
-    stored, applied = IncrementalBase(data, output), _read_ledger(output)
+    # The files are counted before they are opened for the merge, so that none is on record without being seen.
+    deliveries, applied = _deliveries(data, output), _read_ledger(output)
+    stored = IncrementalBase(data, output)
     weekly = [empty(spark, schemas.BASE).select(F.lit(None).cast("date").alias("delivery_week"), "*")]
     received_earlier = F.lit(False)
-    for delivery in _deliveries(data):
+    for delivery in deliveries:
         week = delivery.delivery_week
         received = _received_by_end_of(week)
         if delivery not in applied:
             log.info("Applying the delivery of the week of %s", week)
-            stored.apply(received & ~received_earlier, received, delivery.version)
-            entry = spark.range(1, numPartitions=1).select(*map(F.lit, delivery)).toDF(*delivery.asDict())
-            output.write_json(entry, f"{_LEDGER}/{delivery.version}")
+            entry, place = single_row(spark, **delivery.asDict()), f"{_LEDGER}/{delivery.version}"
+            if output.exists(place):
+                output.write_json(entry.limit(0), place)
+            stored.apply(received & ~received_earlier, delivery.version)
+            output.write_json(entry, place)
         weekly.append(stored.base.read(delivery.version).select(F.lit(week).alias("delivery_week"), "*"))
         received_earlier = received
     return reduce(DataFrame.unionByName, weekly)
@@ -55,13 +64,13 @@ def refresh_base_incrementally(
 class IncrementalBase:
     """A versioned base, with the running totals from which a delivery revises it.
 
-    Session totals simply add up. Hourly zone totals are recomputed per network from the earliest
-    day that a delivery touches. An index of the days on which each zone reported tells how far before
-    that the rolling mean reaches, and older readings are not read. Untouched networks keep their rows.
+    Session totals simply add up. Readings are filed by day, with an index of the days on which each
+    zone reported. That tells which of a network's days a delivery can change, and which days of
+    each zone their rolling means reach back to. No other readings are worked on.
     """
 
     def __init__(self, data: Datasets, output: Folder) -> None:
-        self._data = data
+        self._data, self._output = data, output
         slot, hour = (*NETWORK, *SLOT), (*NETWORK, "hour_start")
         no_hours = self._hourly_totals(data.feed.deliveries.limit(0))
         self._slots = UpsertTable(output, "refresh/slot_totals", sessions.slot_totals(data.sessions).schema, slot)
@@ -69,9 +78,9 @@ class IncrementalBase:
         self._hours = UpsertTable(output, "refresh/hourly_totals", no_hours.schema, hour)
         self.base = UpsertTable(output, "refresh/base", schemas.BASE, slot)
 
-    def apply(self, is_new: Column, is_received: Column, version: int) -> None:
-        """Merge the input rows for which ``is_new`` holds, out of those for which ``is_received`` does."""
-        changed = (self._add_sessions(is_new, version), self._add_readings(is_new, is_received, version))
+    def apply(self, is_new: Column, version: int) -> None:
+        """Merge the input rows for which ``is_new`` holds."""
+        changed = (self._add_sessions(is_new, version), self._add_readings(is_new, version))
         touched = reduce(DataFrame.union, (rows.select(*NETWORK) for rows in changed)).distinct()
         session_slots = sessions.session_profile(self._slots.read(version, touched), settings=self._data.settings)
         zone_slots = utilization.zone_profile(self._hours.read(version, touched))
@@ -83,61 +92,86 @@ class IncrementalBase:
         old = self._slots.read(version - 1, matching=arrived.select(*NETWORK).distinct())
         return self._slots.upsert(new.unionByName(old).groupBy(*NETWORK, *SLOT).agg(*sessions.merged_totals()), version)
 
-    def _add_readings(self, is_new: Column, is_received: Column, version: int) -> DataFrame:
-        deliveries, calendar, day = self._data.feed.deliveries, self._data.calendar, F.to_date("hour_start")
-        hours_reported = F.expr("bit_count(bit_or(shiftleft(1, hour(hour_start)))) AS hours")
-        arrived = readings.with_time(deliveries.where(is_new), calendar).groupBy(*ZONE, day.alias("day"))
-        spans = materialize(self._spans(self._days.upsert(arrived.agg(hours_reported), version), version))
-
-        # As a plain number, the first tick needed lets Parquet skip all older files.
-        first_tick = calendar.where(day >= spans.agg(F.min("read_from")).scalar()).agg(F.min("tick")).first()[0]
-        recent = readings.with_time(deliveries.where(is_received & (F.col("tick") >= first_tick)), calendar)
-        needed = recent.join(spans, list(NETWORK)).where(day >= F.col("read_from")).select(*deliveries.columns)
-        hours = self._hourly_totals(needed).join(spans, list(NETWORK))
-        return self._hours.upsert(hours.where(day >= F.col("revised_from")), version)
-
-    def _spans(self, new_days: DataFrame, version: int) -> DataFrame:
-        """Per touched network, the first day to revise and the first day whose readings that takes.
-
-        A day has at least as many readings as hours reported, so counting hours never looks back too little.
+    def _add_readings(self, is_new: Column, version: int) -> DataFrame:
+        deliveries, day = self._data.feed.deliveries, F.to_date("hour_start")
+        timed = readings.with_time(deliveries.where(is_new), self._data.calendar)
+        dated = timed.select(*deliveries.columns, F.hour("hour_start").alias("hour"), day.alias("day"))
+        arrived = self._output.write_parquet(dated, f"{_READINGS}/version={version}", partition_by=["day"])
+        reported = arrived.groupBy(*ZONE, "day").agg(F.expr("bit_count(bit_or(shiftleft(1, hour))) AS hours"))
+        zone_days = materialize(self._zone_days(self._days.upsert(reported, version), version))
+
+        # As plain values, of which the calendar bounds the number, the days let Spark skip all other folders.
+        days = [row.day for row in zone_days.select("day").distinct().collect()]
+        reader = self._data.spark.read.schema(f"{dated.schema.toDDL()}, version int")
+        filed = reader.parquet(self._output.path(_READINGS))
+        on_those_days = filed.where((F.col("version") <= version) & F.col("day").isin(days))
+        needed = on_those_days.join(zone_days, [*ZONE, "day"], "left_semi").select(*deliveries.columns)
+        revised = zone_days.where("is_revised").select(*NETWORK, "day").distinct()
+        hours = self._hourly_totals(needed).withColumn("day", day)
+        return self._hours.upsert(hours.join(revised, [*NETWORK, "day"]), version)
+
+    def _zone_days(self, new_days: DataFrame, version: int) -> DataFrame:
+        """The days of each zone that must be read, and whether each ``is_revised`` or only leads up to one that is.
+
+        A reading changes its own day, and the days of its zone's next 35 readings. A day has at least as
+        many readings as hours reported, so counting hours never reaches too short either way.
         """
-        revised = F.col("day") >= F.col("revised_from")
-        newest_first = Window.partitionBy(*ZONE).orderBy(F.desc("day"))
-        lead_in = F.sum(F.when(~revised, F.col("hours"))).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-        is_needed = F.bool_or(revised).over(newest_first) & (or_zero(lead_in) < readings.ROLLING_READINGS - 1)
+        by_day, reach = Window.partitionBy(*ZONE).orderBy("day"), readings.ROLLING_READINGS - 1
+        hours_through = F.col("hours_through")
+        hours_before = hours_through - F.col("hours")
+        history = (
+            self._days.read(version, matching=new_days.select(*NETWORK).distinct())
+            .join(new_days.select(*ZONE, "day", F.lit(True).alias("is_new")), [*ZONE, "day"], "left")
+            .withColumn("hours_through", F.sum("hours").over(by_day))
+        )
+        since_new = hours_before - F.max(F.when(F.col("is_new"), hours_through)).over(by_day)
+        changed = history.withColumn("is_revised", since_new < reach).where("is_revised")
+        next_revised = F.min(F.when(F.col("is_revised"), hours_before)).over(by_day.orderBy(F.desc("day")))
         return (
-            self._days.read(version)
-            .join(new_days.groupBy(*NETWORK).agg(F.min("day").alias("revised_from")), list(NETWORK))
-            .withColumn("needed_day", F.when(is_needed, F.col("day")))
-            .groupBy(*NETWORK, "revised_from")
-            .agg(F.min("needed_day").alias("read_from"))
+            history.join(changed.select(*NETWORK, "day", "is_revised").distinct(), [*NETWORK, "day"], "left")
+            .withColumn("is_needed", next_revised - hours_through < reach)
+            .where("is_needed")
+            .select(*ZONE, "day", "is_revised")
         )
 
     def _hourly_totals(self, deliveries: DataFrame) -> DataFrame:
         return utilization.hourly_totals(replace(self._data.feed, deliveries=deliveries))
 
 
-def _deliveries(data: Datasets) -> list[Row]:
+def _deliveries(data: Datasets, output: Folder) -> list[Row]:
     """One ledger entry per week with arrivals, in order.
 
     There is no base until both sessions and readings have come, so any weeks before that are
     applied together with the first week that has both.
     """
-    day = utc_date("received_at")
-    monday = F.date_sub(day, F.weekday(day)).alias("delivery_week")
-    from_sessions = data.table("charging_sessions").select(monday, F.lit(True).alias("is_session"))
-    from_readings = data.table("zone_readings").select(monday, F.lit(False).alias("is_session"))
-    to_date = so_far((), "delivery_week")
-    weeks = (
-        from_sessions.union(from_readings)
-        .groupBy("delivery_week")
-        .agg(
-            F.sum(F.count_if("is_session")).over(to_date).alias("sessions_so_far"),
-            F.sum(F.count_if(~F.col("is_session"))).over(to_date).alias("readings_so_far"),
-        )
-        .where("sessions_so_far > 0 AND readings_so_far > 0")
-    )
-    return sorted(weeks.select(F.count("*").over(to_date).alias("version"), "*").collect())
+    new_sessions, new_readings = (_arrivals(data, output, name) for name in ("charging_sessions", "zone_readings"))
+    basis = f"{data.settings}, zones {fingerprint(data.feed.zones)}, calendar {fingerprint(data.calendar)}"
+    entries, so_far = [], Counter(sessions_so_far=0, readings_so_far=0)
+    for week in sorted(new_sessions | new_readings):
+        so_far.update(sessions_so_far=new_sessions[week], readings_so_far=new_readings[week])
+        if all(so_far.values()):
+            entries.append(Row(version=len(entries) + 1, delivery_week=week, **so_far, basis=basis))
+    return entries
+
+
+def _arrivals(data: Datasets, output: Folder, name: str) -> Counter[date]:
+    """An input's rows per week of arrival. Files counted by an earlier run are read again only if any has changed."""
+    place, modified = f"{_ARRIVALS}/{name}", F.unix_micros("file_modification_time")
+    files, weeks, counted_until = list_files(data.spark, data.inputs.path(name)), Counter(), -1
+    if output.finished(place):
+        earlier = output.read_json(place, _ARRIVALS_SCHEMA).first()
+        if earlier.files == fingerprint(files.where(modified <= earlier.counted_until)):
+            weeks, counted_until = Counter(dict(zip(earlier.weeks, earlier.rows))), earlier.counted_until
+
+    (newest,) = files.agg(F.max(modified)).first()
+    if newest is not None and newest > counted_until:
+        first, last = (F.timestamp_micros(F.lit(moment)) for moment in (counted_until + 1, newest))
+        rows, day = data.table(name), utc_date("received_at")
+        in_new_files = rows.where(F.col("_metadata.file_modification_time").between(first, last))
+        weeks.update(dict(in_new_files.groupBy(F.date_sub(day, F.weekday(day))).count().collect()))
+        counted = {"files": fingerprint(files), "weeks": list(weeks), "rows": list(weeks.values())}
+        output.write_json(single_row(data.spark, counted_until=newest, **counted), place)
+    return weeks
 
 
 def _read_ledger(output: Folder) -> list[Row]:

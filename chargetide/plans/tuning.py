@@ -6,6 +6,7 @@ from chargetide.operators import convergence, tuning
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder
 
 # Windows tried besides the run's own, to show how much earlier it could have stopped.
@@ -13,7 +14,7 @@ SHORTER_WINDOWS = (3, 12)
 
 
 def adaptive_tariffs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Price, score and learn by rules for every network until it settles, and store the outcomes."""
     data, output = Datasets(spark, input_dir, settings), Folder(spark, output_dir)
@@ -22,22 +23,22 @@ def adaptive_tariffs(
     return outputs.write_outcomes(output, data.outcomes)
 
 
-def trend_signals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trend_signals(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag three-step runs of losses, gains and overload in each network's fixed-parameter scores."""
     return tuning.trend_signals(Datasets(spark, input_dir, settings).scored)
 
 
-def propose_adjustments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def propose_adjustments(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the parameter changes that the monitoring rule would make, without applying them."""
     return tuning.propose_adjustments(Datasets(spark, input_dir, settings).scored, settings=settings)
 
 
-def stability_checks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stability_checks(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Show, step by step, which of the four convergence tests each tuning run passes."""
     return convergence.stability_checks(Datasets(spark, input_dir, settings).outcomes, settings=settings)
 
 
-def convergence_point(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def convergence_point(spark: SparkSession, input_dir: InputDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Find where each tuning run converged, and where it would have under shorter windows."""
     sizes = sorted({*SHORTER_WINDOWS, settings.convergence_window})
     return convergence.convergence_points(Datasets(spark, input_dir, settings).outcomes, sizes, settings=settings)

@@ -1,16 +1,74 @@
-"""What the parsers of delivered files share."""
+"""Files as operators deliver them: in ``<location>/<network id>/``, or directly at the location for network 0."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetide.frames import deal_out
+from chargetide.frames import position, so_far
+from chargetide.sources.storage import list_files, materialize
 
-LARGE_FILE_BYTES = 1024 * 1024
 
+class DeliveredFiles:
+    """The files at some locations, numbered from 1 in order of arrival and then of path.
 
-def in_pieces(files: DataFrame, cut: Callable[[DataFrame], DataFrame], piece_no: str) -> DataFrame:
-    """``cut(files)``, with the pieces of large files dealt out to many tasks for the costlier parsing."""
-    is_large = F.coalesce(F.octet_length("body") > LARGE_FILE_BYTES, F.lit(False))
-    return cut(files.where(~is_large)).unionByName(deal_out(cut(files.where(is_large)), ("file_id", piece_no)))
+    ``locations`` maps each file or folder to the kind of its files. Where that is None, ``kind_of``
+    tells it from a file's name in lower case, or gives null.
+    """
+
+    def __init__(
+        self, spark: SparkSession, locations: Mapping[str, str | None], kind_of: Callable[[Column], Column]
+    ) -> None:
+        self._spark, self._locations, self._kind_of = spark, locations, kind_of
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        below, by_name = F.col("below"), self._kind_of(F.lower(F.substring_index("file_path", "/", -1)))
+        listings = (
+            list_files(self._spark, location).withColumn("kind", F.coalesce(F.lit(kind), by_name))
+            for location, kind in self._locations.items()
+        )
+        folder = F.get(below, 0)
+        network = F.when(F.size(below) <= 1, 0).when(folder.rlike(r"\A\d+\z"), folder.try_cast("long"))
+        problem = F.when(network.isNull(), "unknown_network").when(F.isnull("kind"), "unknown_kind")
+        # One task numbers the files. Their list is no longer than the one that Spark keeps to plan a scan.
+        files = reduce(DataFrame.unionByName, listings).select(
+            (position((), "file_modification_time", "file_path") + 1).alias("file_id"),
+            network.alias("network_id"),
+            "kind",
+            F.col("file_modification_time").alias("received_at"),
+            "file_path",
+            problem.alias("problem"),
+        )
+        return materialize(files)
+
+    def strays(self) -> DataFrame:
+        """The files of an unknown network or kind, with that as their ``problem``."""
+        return self._files.where(F.isnotnull("problem")).drop("kind")
+
+    def bodies(self, name_pattern: str) -> DataFrame:
+        """Each other file whose name matches a glob pattern, with its whole text as ``body``."""
+        return self._text(name_pattern, "body", wholetext=True).join(self._known(), "file_path").drop("block")
+
+    def lines(self, name_pattern: str = "*", skip_blank: bool = False) -> DataFrame:
+        """Each ``line`` of those files with its ``line_no``, from 1. Files are read once, a large one by many tasks."""
+        lines = self._text(name_pattern, "line", wholetext=False)
+        lines = lines.where(F.trim("line") != "") if skip_blank else lines
+        # The lines of one block of a file get consecutive places, so each block only needs a shift.
+        placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+        lines_so_far = F.sum(F.count("*")).over(so_far(["file_path"], "block"))
+        blocks = placed.groupBy("file_path", "block").agg((lines_so_far - F.max("place")).alias("shift"))
+        numbered = placed.join(materialize(blocks.join(self._known(), "file_path")), ["file_path", "block"])
+        line_no = (F.col("place") + F.col("shift")).cast("int")
+        return numbered.withColumn("line_no", line_no).drop("block", "place", "shift")
+
+    def _known(self) -> DataFrame:
+        return self._files.where(F.isnull("problem")).drop("problem")
+
+    def _text(self, name_pattern: str, column: str, wholetext: bool) -> DataFrame:
+        text = self._spark.read.text(
+            list(self._locations), wholetext, pathGlobFilter=name_pattern, recursiveFileLookup=True
+        )
+        block = F.col("_metadata.file_block_start").alias("block")
+        return text.select("_metadata.file_path", block, F.col("value").alias(column))

@@ -1,16 +1,23 @@
-"""Finding the input tables in a folder.
+"""Finding the inputs of a job.
 
-Any table may be ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of parts. Delivered
-files may instead lie as they came, in ``session_files/<network id>/*.json`` and
-``matrix_files/<network id>/<kind>*.csv``; those also get a ``file_path``, for the quarantine.
+Any table may be ``<name>.parquet`` or ``<name>.csv`` in the input folder, each a file or a folder of
+parts. Delivered files may instead lie as they came, in the folders ``session_files`` and
+``matrix_files``. :class:`Locations` gives any input a path of its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargetide.columns import MEASURES
 from chargetide.sources import schemas
 from chargetide.sources.storage import Folder, MissingInputError, file_size
 
+# File names under which operators commonly export the time index and the zone list.
+_FILE_ALIASES = {"time_index": "time.csv", "charging_zones": "information.csv"}
+
 # Headers under which operators commonly export the time index and the zone list.
 _CSV_ALIASES = {
     "time_index": {
@@ -24,39 +31,89 @@ _CSV_ALIASES = {
     "charging_zones": {"grid": "zone_id", "count": "capacity", "la": "lat", "CBD": "cbd"},
 }
 _CSV_OPTIONAL = {"time_index": ("tick",), "charging_zones": ("network_id", "slow_count", "lon", "lat")}
-_DELIVERED_FILES = {"session_files": "*.json", "matrix_files": "*.csv"}
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_input(folder: Folder, name: str) -> DataFrame:
-    """Read one input table with its declared schema, or raise :class:`MissingInputError`."""
-    schema = schemas.INPUTS[name]
-    if folder.exists(f"{name}.parquet"):
-        return folder.spark.read.schema(schema).parquet(folder.path(f"{name}.parquet"))
-    if folder.exists(f"{name}.csv"):
-        rows = folder.read_csv(f"{name}.csv", schema, _CSV_OPTIONAL.get(name, ()), _CSV_ALIASES.get(name))
-        return _number_ticks(rows) if name == "time_index" and "tick" not in rows.columns else rows
-    if name in _DELIVERED_FILES and folder.exists(name):
-        return _read_delivered(folder, name, _DELIVERED_FILES[name], whole_files=True)
-    raise MissingInputError(f"Input '{name}' is missing: {folder.root} holds no {name}.parquet or {name}.csv")
+@dataclass(frozen=True)
+class Locations:
+    """An input folder, and ``paths`` for the inputs that lie elsewhere or under other names.
+
+    A key is the name of an input table, or ``occupancy`` or ``volume`` for matrix files of that kind.
+    A table is CSV if its path ends in ``.csv``, and otherwise Parquet. For ``session_files`` and
+    ``matrix_files``, a path is that of the delivered files themselves unless it ends in ``.parquet``.
+    """
+
+    folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.paths) - {*schemas.INPUTS, *MEASURES}):
+            raise ValueError(f"There is no input named {', '.join(unknown)}")
+
 
+InputDir = str | Locations
 
-def stream_input(folder: Folder, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet input as a stream with its declared schema: every new part file is a delivery."""
-    entry = f"{name}.parquet"
-    if not folder.exists(entry):
-        raise MissingInputError(f"Input '{name}' is missing: {folder.root} holds no {entry}")
-    # The file source takes a folder or a pattern, so a lone file is given as a pattern.
-    pattern = entry if folder.is_folder(entry) else f"{{{entry}}}"
-    return folder.stream_parquet(pattern, schemas.INPUTS[name], files_per_batch)
 
+class Inputs:
+    """The inputs at some locations, as one Spark session sees them."""
 
-def read_session_lines(folder: Folder) -> DataFrame | None:
-    """The lines of any ``*.jsonl`` among the delivered session files. These split across tasks."""
-    if not folder.exists("session_files"):
-        return None
-    lines = _read_delivered(folder, "session_files", "*.jsonl", whole_files=False)
-    return lines.where(F.trim("body") != "")
+    def __init__(self, spark: SparkSession, input_dir: InputDir) -> None:
+        locations = input_dir if isinstance(input_dir, Locations) else Locations(input_dir)
+        self.spark, self._folder, self._paths = spark, Folder(spark, locations.folder), locations.paths
+
+    def has(self, name: str) -> bool:
+        """Whether an input is there."""
+        return any(folder.exists(entry) for folder, entry in self._places(name))
+
+    def path(self, name: str) -> str:
+        """Where an input lies, or :class:`MissingInputError`."""
+        folder, entry = self._find(name)
+        return folder.path(entry)
+
+    def table(self, name: str) -> DataFrame:
+        """Read one input table with its declared schema, or raise :class:`MissingInputError`."""
+        (folder, entry), schema = self._find(name), schemas.INPUTS[name]
+        if not entry.lower().endswith(".csv"):
+            return self.spark.read.schema(schema).parquet(folder.path(entry))
+        has_free_text = any(column.dataType == schemas.STRING for column in schema)
+        rows = folder.read_csv(entry, schema, _CSV_OPTIONAL.get(name, ()), _CSV_ALIASES.get(name), has_free_text)
+        return _number_ticks(rows) if name == "time_index" and "tick" not in rows.columns else rows
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow a Parquet input as a stream with its declared schema: every new part file is a delivery."""
+        folder, entry = self._find(name)
+        if not entry.endswith(".parquet"):
+            raise MissingInputError(f"Input '{name}' cannot be followed: {folder.path(entry)} is not named *.parquet")
+        # The file source takes a folder or a pattern, so a lone file is given as a pattern.
+        pattern = entry if folder.is_folder(entry) else f"{{{entry}}}"
+        return folder.stream_parquet(pattern, schemas.INPUTS[name], files_per_batch)
+
+    def delivered(self, name: str, kinds: tuple[str, ...] = ()) -> dict[str, str | None]:
+        """The locations of an input's delivered files, with their kind where a path says it; none for a table.
+
+        Paths given for ``kinds`` come first. Files named after those are the last resort.
+        """
+        by_kind = {self.path(kind): kind for kind in kinds if kind in self._paths or self.has(kind)}
+        if any(kind in self._paths for kind in kinds) or (by_kind and name not in self._paths and not self.has(name)):
+            return by_kind
+        folder, entry = self._find(name)
+        return {} if entry.endswith(".parquet") or entry == f"{name}.csv" else {folder.path(entry): None}
+
+    def _places(self, name: str) -> list[tuple[Folder, str]]:
+        if name in self._paths:
+            parent, slash, entry = str(self._paths[name]).rstrip("/").rpartition("/")
+            return [(Folder(self.spark, parent + slash or "."), entry)]
+        as_delivered = name if name in ("session_files", "matrix_files") else None
+        entries = (f"{name}.parquet", f"{name}.csv", _FILE_ALIASES.get(name), as_delivered)
+        return [(self._folder, entry) for entry in entries if entry]
+
+    def _find(self, name: str) -> tuple[Folder, str]:
+        places = self._places(name)
+        for folder, entry in places:
+            if folder.exists(entry):
+                return folder, entry
+        wanted = " or ".join(entry for _, entry in places)
+        raise MissingInputError(f"Input '{name}' is missing: {places[0][0].root} holds no {wanted}")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -72,23 +129,3 @@ def _number_ticks(time_index: DataFrame) -> DataFrame:
     placed = time_index.select("*", "_metadata", F.monotonically_increasing_id().alias("place"))
     file_order = Window.orderBy("_metadata.file_path", "_metadata.file_block_start", "place")
     return placed.select(F.row_number().over(file_order).cast("long").alias("tick"), *time_index.columns)
-
-
-def _read_delivered(folder: Folder, name: str, pattern: str, whole_files: bool) -> DataFrame:
-    """Describe files by where and when they were put; those outside a numbered folder are network 0's."""
-    files = folder.spark.read.text(
-        folder.path(name), wholetext=whole_files, pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-
-    def from_path(regex: str) -> Column:
-        return F.regexp_extract("_metadata.file_path", regex, 1)
-
-    described = {
-        "file_id": F.xxhash64(from_path(rf".*/{name}/(.*)")),
-        "network_id": F.coalesce(from_path(rf".*/{name}/(\d+)/").try_cast("long"), F.lit(0)),
-        "matrix_kind": from_path(r"/([a-z]*)[^/]*$"),
-        "body": F.col("value"),
-        "received_at": F.col("_metadata.file_modification_time"),
-    }
-    declared = (described[column].alias(column) for column in schemas.INPUTS[name].names)
-    return files.select(*declared, "_metadata.file_path")

@@ -7,8 +7,8 @@ each line is paired with its own file's header.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetide.columns import MEASURES
 from chargetide.functions.numeric import decimal_number, finite
-from chargetide.sources.delivered import in_pieces
 
 # A tick or a zone id, between optional spaces.
 _IDENTIFIER = r" *\d{1,18} *"
@@ -18,26 +18,31 @@ def _identifier(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{_IDENTIFIER}\z"), field.try_cast("long"))
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Each line after the header with its tick, if any, and the zone, if any, of every column."""
-    header = F.split(F.get("lines", 0), ",")
-    zones = F.transform(header, lambda title, place: F.when(place > 0, _identifier(title)))
-    return (
-        files.withColumn("lines", F.split("body", r"\r?\n"))
-        .withColumn("zones", zones)
-        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .withColumns({"line_no": F.col("line_no") + 1, "tick": _identifier(F.substring_index("line", ",", 1))})
-        .drop("body", "lines")
-    )
+def kind_of(file_name: Column) -> Column:
+    """The one measure that the name of a CSV file mentions, anywhere; null for any other name."""
+    mentioned = F.filter(F.lit(list(MEASURES)), lambda measure: file_name.contains(measure))
+    return F.when(file_name.rlike(r"\.csv(\.gz|\.bz2)?\z") & (F.size(mentioned) == 1), F.get(mentioned, 0))
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of each file's ``body``, with its ``line_no`` from 1. A null body is one empty line."""
+    lines = F.posexplode(F.split(F.coalesce("body", F.lit("")), r"\r?\n")).alias("line_no", "line")
+    return files.select("*", lines).withColumn("line_no", F.col("line_no") + 1).drop("body")
 
 
-def cells(files: DataFrame) -> DataFrame:
+def headers(lines: DataFrame) -> DataFrame:
+    """Per ``file_id``, the zone of every column, which is null for a column that names none."""
+    zones = F.transform(F.split("line", ","), lambda title, place: F.when(place > 0, _identifier(title)))
+    return lines.where(F.col("line_no") == 1).select("file_id", zones.alias("zones"))
+
+
+def cells(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """One row per data line and zone column. A missing or non-numeric cell is a null ``reading``."""
     reading = finite(decimal_number(F.trim(F.get("fields", "place"))))
     return (
-        in_pieces(files, _lines, "line_no")
-        .where(F.isnotnull("tick"))
+        lines.withColumn("tick", _tick())
+        .where((F.col("line_no") > 1) & F.isnotnull("tick"))
+        .join(file_headers, "file_id")
         .withColumn("fields", F.split("line", ","))
         .select("*", F.posexplode_outer("zones").alias("place", "zone_id"))
         .where(F.isnotnull("zone_id"))
@@ -45,10 +50,13 @@ def cells(files: DataFrame) -> DataFrame:
     )
 
 
-def rejects(files: DataFrame) -> DataFrame:
-    """The non-blank lines that start with no tick, and the first lines that name no zone, empty files included."""
-    lines = _lines(files).where(F.isnull("tick") & (F.trim("line") != "")).drop("zones", "tick")
-    first_line = F.regexp_extract("body", r"\A[^\r\n]*", 0)
-    names_a_zone = F.coalesce(first_line.rlike(rf",{_IDENTIFIER}(,|\z)"), F.lit(False))
-    headers = files.where(~names_a_zone).withColumns({"line_no": F.lit(1), "line": first_line}).drop("body")
-    return lines.withColumn("problem", F.lit("no_tick")).unionByName(headers.withColumn("problem", F.lit("no_zones")))
+def rejects(lines: DataFrame) -> DataFrame:
+    """The first lines that name no zone, and the later ones that are not blank but start with no tick."""
+    line, is_header = F.col("line"), F.col("line_no") == 1
+    no_zones = is_header & ~line.rlike(rf",{_IDENTIFIER}(,|\z)")
+    no_tick = ~is_header & _tick().isNull() & (F.trim(line) != "")
+    return lines.withColumn("problem", F.when(no_zones, "no_zones").when(no_tick, "no_tick")).dropna(subset="problem")
+
+
+def _tick() -> Column:
+    return _identifier(F.substring_index("line", ",", 1))

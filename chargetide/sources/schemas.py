@@ -134,6 +134,22 @@ OUTCOMES = _schema(
     converged=BOOLEAN,
 )
 
+TARIFFS = _schema(
+    network_id=BIGINT,
+    time_step=BIGINT,
+    hour_of_day=INT,
+    day_of_week=INT,
+    u_actual=DOUBLE,
+    u_pred=DOUBLE,
+    epsilon=DOUBLE,
+    alpha=DOUBLE,
+    beta=DOUBLE,
+    regime=STRING,
+    p_new=DOUBLE,
+    revenue_baseline=DOUBLE,
+    revenue_new=DOUBLE,
+)
+
 HEADLINE_SCORES = _schema(
     network_id=BIGINT,
     n_samples=BIGINT,

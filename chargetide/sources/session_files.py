@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import UNKNOWN_STATION
-from chargetide.frames import evaluated_once
+from chargetide.frames import deal_out, evaluated_once
 from chargetide.functions import strict_json as json
 from chargetide.functions.clock import parse_instant
 from chargetide.functions.numeric import finite
-from chargetide.sources.delivered import in_pieces
+
+# Glob patterns for the names of JSON documents and of JSON Lines files, in any case.
+DOCUMENT_NAMES = "*.[jJ][sS][oO][nN]"
+LINES_NAMES = f"{DOCUMENT_NAMES}[lL]"
+
+_LARGE_FILE_BYTES = 1024 * 1024
 
 
 def _as_instant(value: Column) -> Column:
@@ -29,13 +34,21 @@ RECORD_SCHEMA = {
 }
 
 
+def kind_of(file_name: Column) -> Column:
+    """``json`` or ``jsonl``; null for any other name."""
+    return F.nullif(F.regexp_extract(file_name, r"\.(jsonl?)\z", 1), F.lit(""))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record, good or bad, and one with a null ``record_no`` per file without records.
 
     Every column of the file but its ``body`` is kept. ``shape`` tells what the file was, and
     ``problem`` why a file or record cannot be used.
     """
-    return _type_records(in_pieces(files, _records, "record_no"))
+    # The records of large files are dealt out to many tasks for typing, which costs more than cutting them out.
+    is_large = F.coalesce(F.octet_length("body") > _LARGE_FILE_BYTES, F.lit(False))
+    of_large_files = deal_out(_records(files.where(is_large)), ("file_id", "record_no"))
+    return _type_records(_records(files.where(~is_large)).unionByName(of_large_files))
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -58,9 +71,15 @@ def _records(files: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_files` for JSON Lines. Lines are read in parallel, so ``record_no`` is 0."""
-    records = {"shape": F.lit("lines"), "record_no": F.lit(0), "record": json.document(F.col("body"))}
-    return _type_records(lines.withColumns(records).drop("body"))
+    """Like :func:`parse_files` for the numbered lines of JSON Lines files."""
+    records = {"shape": F.lit("lines"), "record_no": F.col("line_no"), "record": json.document(F.col("line"))}
+    return _type_records(lines.withColumns(records).drop("line_no", "line"))
+
+
+def line_digests(lines: DataFrame) -> DataFrame:
+    """For :func:`audit`, one row per JSON Lines file, with a digest of its numbered lines in place of its ``body``."""
+    digest = F.bit_xor(F.xxhash64("line_no", "line")).cast("string")
+    return lines.groupBy("file_id", "network_id").agg(F.concat_ws(" lines ", F.count("*"), digest).alias("body"))
 
 
 def _type_records(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chargetide.session import is_local
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FINISHED_MARKER = "_SUCCESS"
-_TABLE_CONTENT = "{part-,_,.}*"
+_TABLE_PREFIXES = ("part-", "_", ".")
 _CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -70,17 +71,18 @@ class Folder:
         file_system, path = _locate(self.spark, self.path(pattern))
         return file_system.globStatus(path) or []
 
-    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         if self.exists(name):
-            foreign = len(self._glob(f"{name}/*")) - len(self._glob(f"{name}/{_TABLE_CONTENT}"))
+            own = ",".join([*_TABLE_PREFIXES, *(f"{column}=" for column in partition_by)])
+            foreign = len(self._glob(f"{name}/*")) - len(self._glob(f"{name}/{{{own}}}*"))
             if foreign or not self.is_folder(name):
                 raise FileExistsError(f"Not replacing {self.path(name)}: it is not a table that Spark wrote")
         log.info("Writing %s", self.path(name))
         return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def write_parquet(self, rows: DataFrame, name: str) -> DataFrame:
+    def write_parquet(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as Parquet and return the stored table."""
-        self._writer(rows, name).parquet(self.path(name))
+        self._writer(rows, name, partition_by).parquet(self.path(name), partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, rows: DataFrame, name: str) -> DataFrame:
@@ -113,12 +115,15 @@ class Folder:
         schema: StructType,
         optional: Collection[str] = (),
         aliases: Mapping[str, str] | None = None,
+        line_breaks: bool = False,
     ) -> DataFrame:
         """Read CSV by its header, giving each column its type in ``schema``.
 
         Columns may come in any order, the same in all parts, under their own name or an alias.
         Undeclared ones are ignored, and absent ones are an error unless they are ``optional``.
+        ``line_breaks`` allows those in quoted values, at the price that one task reads each file.
         """
+        options = _CSV | {"multiLine": line_breaks}
         header = self.spark.read.options(**_CSV).csv(self.path(name)).columns
         titles = {(aliases or {}).get(title, title): title for title in header}
         missing = [column for column in schema.names if column not in titles and column not in optional]
@@ -126,7 +131,7 @@ class Folder:
             raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
         types = {titles[field.name]: field.dataType for field in schema if field.name in titles}
         as_stored = StructType([StructField(title, types.get(title, StringType())) for title in header])
-        rows = self.spark.read.options(**_CSV).csv(self.path(name), as_stored, mode="FAILFAST", enforceSchema=False)
+        rows = self.spark.read.options(**options).csv(self.path(name), as_stored, mode="FAILFAST", enforceSchema=False)
         return rows.select(*(rows[titles[column]].alias(column) for column in schema.names if column in titles))
 
 
@@ -150,7 +155,8 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: folder.write_parquet(rows, uuid.uuid4().hex)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        if cleanup != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
         file_system, own_folder = _locate(spark, folder.root)
         file_system.delete(own_folder, True)
 
@@ -173,6 +179,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Every non-empty file at or below a location, without reading any.
+
+    The columns are ``file_path``, ``file_size``, ``file_modification_time`` and ``below``: the
+    names that lead from the location to the file, which are none if the location is the file.
+    """
+    file_system, path = _locate(spark, location)
+    names = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    below = F.slice(names, file_system.makeQualified(path).depth() + 1, F.size(names)).alias("below")
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")), below)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of one of a DataFrame's input files."""
     file_system, path = _locate(spark, unquote(uri))

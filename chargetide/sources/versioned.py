@@ -14,10 +14,6 @@ from chargetide.frames import empty, latest_by
 from chargetide.sources.storage import Folder
 
 
-def _declared(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 class UpsertTable:
     """One row per key, kept as a folder of changed rows per version.
 
@@ -36,7 +32,7 @@ class UpsertTable:
         precedence: Keys = ("version",),
         fan_in: int = 16,
     ) -> None:
-        self.schema = _declared(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(folder.spark, folder.path(name))
         self._keys, self._precedence, self._fan_in = keys, precedence, fan_in
 
@@ -90,24 +86,3 @@ class UpsertTable:
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_by(rows, self._keys, self._precedence).select(*self.schema.names)
-
-
-class CarriedState:
-    """Rows that each version hands to the next. Two folders take turns, so no history piles up."""
-
-    def __init__(self, folder: Folder, name: str, schema: StructType | str) -> None:
-        self._folder, self._name, self._schema = folder, name, _declared(schema)
-
-    def before(self, version: int) -> DataFrame:
-        """What the previous version saved; nothing before the first."""
-        spark = self._folder.spark
-        if version == 1:
-            return empty(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(self._folder.path(self._turn(version - 1)))
-
-    def save(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store the state after a version, and return it as stored."""
-        return self._folder.write_parquet(rows.select(*self._schema.names), self._turn(version))
-
-    def _turn(self, version: int) -> str:
-        return f"{self._name}/{'odd' if version % 2 else 'even'}"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, ZONE
-from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, clock_as_utc, hour_number
+from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, clock_as_utc
 from chargetide.operators import periods, pricing, zones
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources.inputs import stream_input
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder
 from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.readings import HourlyUtilization, ReadingHistory
@@ -29,7 +29,7 @@ _DAILY_ERRORS = """
 
 
 def stream_congestion_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert whenever a zone has run above 80% utilization for three hours in a row.
 
@@ -42,28 +42,31 @@ def stream_congestion_alerts(
     grace = ALERT_DEADLINE_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
     deadlines = data.calendar.select("tick", (F.unix_micros(clock_as_utc("ts")) + grace).alias("deadline"))
     too_late = F.unix_micros("received_at") > F.col("deadline")
-    hour, reach = hour_number("hour_start"), zones.ALERT_HOURS - 1
 
     def watch(deliveries: DataFrame, version: int) -> None:
         timed = deliveries.join(deadlines, "tick")
         output.write_parquet(timed.where(too_late).drop("deadline"), f"{name}/too_late/version={version}")
         arrived = history.add(timed.where(~too_late).drop("deadline"), version)
+        needed = output.write_parquet(_hours_around(arrived), f"{name}/last_batch")
+        at_stake = needed.where("at_stake").select(*_ZONE_HOUR)
 
-        # A changed hour can alter its own alert and the next two, each of which looks two hours back.
-        span = arrived.agg(hour_number(F.min("hour_start")), hour_number(F.max("hour_start"))).first()
-        first, last = map(F.lit, span)
-        at_stake = hour.between(first, last + reach)
-        needed = data.calendar.where(hour.between(first - reach, last + reach)).select("hour_start")
-        touched = arrived.select(*ZONE).distinct()
+        hours = zones.hourly_load(history.features(version, needed.select(*_ZONE_HOUR)))
+        due = zones.congestion_alerts(hours).join(at_stake, list(_ZONE_HOUR), "left_semi")
+        alerts.upsert(_alert_changes(due, alerts.read(version - 1, at_stake).where("stands")), version)
 
-        hours = zones.hourly_load(history.features(version, needed, touched))
-        standing = alerts.read(version - 1, touched).where(at_stake & F.col("stands"))
-        alerts.upsert(_alert_changes(zones.congestion_alerts(hours).where(at_stake), standing), version)
-
-    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), watch, output, name, pace)
+    follow(data.inputs.stream("zone_readings", pace.files_per_batch), watch, output, name, pace)
     return alerts.read().where("stands").drop("stands")
 
 
+def _hours_around(arrived: DataFrame) -> DataFrame:
+    """The zone hours to recompute. A change puts its own alert and the next two ``at_stake``, and each looks back."""
+    reach, shift = zones.ALERT_HOURS - 1, F.col("shift")
+    changed = arrived.select(*_ZONE_HOUR).distinct()
+    shifted = changed.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    hour = (F.col("hour_start") + F.make_dt_interval(hours=shift)).alias("hour_start")
+    return shifted.groupBy(*ZONE, hour).agg(F.bool_or(shift >= 0).alias("at_stake"))
+
+
 def _alert_changes(due: DataFrame, standing: DataFrame) -> DataFrame:
     """The alerts that are new or have other values now, and a withdrawal for each that is no longer due."""
     values = F.struct("utilization", "mean_3h")
@@ -73,7 +76,7 @@ def _alert_changes(due: DataFrame, standing: DataFrame) -> DataFrame:
 
 def stream_forecast_monitor(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
@@ -87,8 +90,8 @@ def stream_forecast_monitor(
     hours = HourlyUtilization(data, output, name)
     outlooks = UpsertTable(output, f"{name}/outlooks", _OUTLOOKS, (*NETWORK, *SLOT), ("issued_at", "outlook_id"))
     errors = UpsertTable(output, f"{name}/table", _DAILY_ERRORS, _NETWORK_DAY)
-    arriving_readings = stream_input(data.folder, "zone_readings", pace.files_per_batch)
-    arriving_outlooks = stream_input(data.folder, "utilization_outlooks", pace.files_per_batch)
+    arriving_readings = data.inputs.stream("zone_readings", pace.files_per_batch)
+    arriving_outlooks = data.inputs.stream("utilization_outlooks", pace.files_per_batch)
     day = F.to_date("hour_start").alias("usage_date")
     calendar_hours = data.calendar.select(day, "hour_start").distinct()
     calendar_days = data.calendar.select(day, "day_of_week").distinct()

@@ -4,20 +4,20 @@ Readings arrive late and get corrected, and a watermark would drop those. So the
 in a stored table rather than in stream state, and each batch recomputes just what it touches.
 """
 
-from functools import cached_property
+import operator
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, READING, ZONE
 from chargetide.operators import readings, utilization
-from chargetide.operators.readings import ZoneFeed
 from chargetide.operators.skew import crowded_groups, group_limit
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import schemas
-from chargetide.sources.inputs import stream_input
+from chargetide.sources.inputs import InputDir, Inputs
 from chargetide.sources.storage import Folder
-from chargetide.sources.versioned import CarriedState, UpsertTable
+from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 _TIMED_READINGS = """
@@ -27,9 +27,12 @@ _TIMED_READINGS = """
 _HOURLY_UTILIZATION = "network_id bigint, hour_start timestamp_ntz, ticks_used bigint, utilization double"
 _LATEST_VOLUME = """
     network_id bigint, zone_id bigint, tick bigint, ts timestamp_ntz,
-    volume double, rolling_3h_volume double, values_used int
+    volume double, rolling_3h_volume double, values_used int,
+    tail array<struct<tick bigint, occupancy double, volume double, received_at timestamp>>
 """
 
+_MAX_SCANNED_RANGES = 64
+
 
 class ReadingHistory:
     """The current readings of known ticks, stored so that a span of hours can be read on its own."""
@@ -41,15 +44,21 @@ class ReadingHistory:
 
     def add(self, deliveries: DataFrame, version: int) -> DataFrame:
         """Merge a batch of deliveries, and return its readings with their ``hour_start``."""
-        return self._table.upsert(ZoneFeed(deliveries, self._zones, self._calendar).timed(), version)
+        return self._table.upsert(readings.with_time(readings.current_readings(deliveries), self._calendar), version)
 
-    def features(self, version: int, hours: DataFrame, matching: DataFrame) -> DataFrame:
-        """The features of the ``matching`` readings, scanning only the ticks that ``hours`` span."""
-        ticks = self._calendar.join(hours, "hour_start", "left_semi")
-        first, last = ticks.agg(F.min("tick"), F.max("tick")).first()
-        current = self._table.read(version, matching).where(F.col("tick").between(first, last))
+    def features(self, version: int, matching: DataFrame) -> DataFrame:
+        """The features of the readings whose series and ``hour_start`` are listed in ``matching``."""
+        current = self._table.read(version, matching).where(self._near(matching.select("hour_start")))
         return readings.with_zone_features(current, self._zones)
 
+    def _near(self, hours: DataFrame) -> Column:
+        """A range of ticks for each day among some hours, as plain numbers by which Parquet skips all else."""
+        ticks = self._calendar.join(hours.distinct(), "hour_start", "left_semi")
+        ranges = sorted(row[1:] for row in ticks.groupBy(F.to_date("ts")).agg(F.min("tick"), F.max("tick")).collect())
+        oldest, ranges = ranges[:-_MAX_SCANNED_RANGES], ranges[-_MAX_SCANNED_RANGES:]
+        ranges += [(oldest[0][0], max(last for _, last in oldest))] if oldest else []
+        return reduce(operator.or_, (F.col("tick").between(*ends) for ends in ranges), F.lit(False))
+
 
 class HourlyUtilization:
     """A stored table of each network's hourly utilization, revised batch by batch."""
@@ -66,13 +75,13 @@ class HourlyUtilization:
     def revise(self, deliveries: DataFrame, version: int) -> DataFrame:
         """Merge a batch of deliveries, and return the hours that it revised."""
         touched = self._history.add(deliveries, version).select(*NETWORK, "hour_start").distinct()
-        features = self._history.features(version, touched, touched)
+        features = self._history.features(version, touched)
         crowded = crowded_groups(features, (*NETWORK, "tick")) if self._has_many_zones else None
         return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
 
 
 def current_readings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge new deliveries into a stored table of one reading per zone and tick, in any order of arrival."""
     output, name = Folder(spark, output_dir), "current_readings"
@@ -81,44 +90,43 @@ def current_readings(
     def merge(deliveries: DataFrame, version: int) -> None:
         table.upsert(readings.current_readings(deliveries), version)
 
-    follow(stream_input(Folder(spark, input_dir), "zone_readings", pace.files_per_batch), merge, output, name, pace)
+    follow(Inputs(spark, input_dir).stream("zone_readings", pace.files_per_batch), merge, output, name, pace)
     return table.read()
 
 
 def stream_hourly_utilization(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each network's hourly blended utilization current as readings, late rows and corrections arrive."""
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "hourly_utilization"
     hours = HourlyUtilization(data, output, name)
-    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), hours.revise, output, name, pace)
+    follow(data.inputs.stream("zone_readings", pace.files_per_batch), hours.revise, output, name, pace)
     return hours.table.read()
 
 
 def stream_rolling_volume(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every zone's latest rolling volume current, as a live feature for forecasting.
 
     A reading that has dropped out of a zone's last 36 can never return to them, so those 36 are
-    all the state that a zone needs.
+    all the state that a zone needs. A batch reads and writes only that of the zones it touches.
     """
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "rolling_volume"
-    tails = CarriedState(output, f"{name}/state", schemas.INPUTS["zone_readings"])
     latest = UpsertTable(output, f"{name}/table", _LATEST_VOLUME, ZONE)
     age = F.row_number().over(Window.partitionBy(*ZONE).orderBy(F.desc("ts"), F.desc("tick")))
 
     def advance(deliveries: DataFrame, version: int) -> None:
-        known = tails.before(version).unionByName(deliveries)
-        aged = readings.with_time(readings.current_readings(known), data.calendar).withColumn("age", age)
-        kept = tails.save(aged.where(F.col("age") <= readings.ROLLING_READINGS), version)
-        touched = kept.join(deliveries.select(*ZONE).distinct(), list(ZONE), "left_semi")
-        zones = readings.with_time(touched, data.calendar).groupBy(*ZONE).agg(
+        tails = latest.read(version - 1, deliveries.select(*ZONE).distinct()).select(*ZONE, F.inline("tail"))
+        known = readings.with_time(readings.current_readings(tails.unionByName(deliveries)), data.calendar)
+        kept = known.withColumn("age", age).where(F.col("age") <= readings.ROLLING_READINGS)
+        zones = kept.groupBy(*ZONE).agg(
             F.max(F.struct("ts", "tick", "volume")).alias("newest"),
             F.avg("volume").alias("rolling_3h_volume"),
             F.count("volume").cast("int").alias("values_used"),
+            F.collect_list(F.struct(*tails.drop(*ZONE).columns)).alias("tail"),
         )
         latest.upsert(zones.select("*", "newest.*"), version)
 
-    follow(stream_input(data.folder, "zone_readings", pace.files_per_batch), advance, output, name, pace)
-    return latest.read()
+    follow(data.inputs.stream("zone_readings", pace.files_per_batch), advance, output, name, pace)
+    return latest.read().drop("tail")

@@ -7,7 +7,7 @@ from chargetide.frames import empty, latest_by
 from chargetide.operators import sessions
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import session_files
-from chargetide.sources.inputs import stream_input
+from chargetide.sources.inputs import InputDir, Inputs
 from chargetide.sources.storage import Folder
 from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.runner import CATCH_UP, Pace, follow
@@ -21,7 +21,7 @@ _CURRENT_SESSIONS = """
 
 
 def stream_session_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert the records of arriving session files into a table of current sessions, quarantining bad ones."""
     output, name = Folder(spark, output_dir), "current_sessions"
@@ -32,13 +32,13 @@ def stream_session_files(
         output.write_parquet(session_files.rejects(parsed), f"{name}/quarantine/version={version}")
         current.upsert(latest_by(session_files.good_records(parsed), _SESSION, _LAST_SENT), version)
 
-    follow(stream_input(Folder(spark, input_dir), "session_files", pace.files_per_batch), ingest, output, name, pace)
+    follow(Inputs(spark, input_dir).stream("session_files", pace.files_per_batch), ingest, output, name, pace)
     return current.read().drop("received_at", "record_no")
 
 
 def stream_session_profile(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
@@ -49,7 +49,7 @@ def stream_session_profile(
     too late. Any new session can move the peak threshold, so its whole network is flagged anew.
     """
     output, name = Folder(spark, output_dir), "session_profile"
-    raw = stream_input(Folder(spark, input_dir), "charging_sessions", pace.files_per_batch)
+    raw = Inputs(spark, input_dir).stream("charging_sessions", pace.files_per_batch)
     running = sessions.slot_totals(sessions.clean_sessions(raw))
     totals = UpsertTable(output, f"{name}/totals", running.schema, (*NETWORK, *SLOT))
     profile_schema = sessions.session_profile(empty(spark, running.schema)).schema

@@ -9,9 +9,9 @@ from chargetide.functions import monitor
 from chargetide.operators import pricing, tuning
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
-from chargetide.sources.inputs import stream_input
+from chargetide.sources.inputs import InputDir
 from chargetide.sources.storage import Folder, materialize
-from chargetide.sources.versioned import CarriedState, UpsertTable
+from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
 _TARIFFS = """
@@ -22,7 +22,10 @@ _STEPS = """
     network_id bigint, step bigint, time_step bigint, u_pred double, u_actual double,
     q_actual double, baseline_queue double, demand_volume double
 """
-_TUNING_STATE = f"{_STEPS}, epsilon double, alpha double, beta double, memory {monitor.MEMORY_TYPE}"
+_TUNING_STATE = f"""
+    network_id bigint,
+    recent array<struct<{_STEPS}, epsilon double, alpha double, beta double, memory {monitor.MEMORY_TYPE}>>
+"""
 _OUTCOMES = """
     network_id bigint, step bigint, time_step bigint, epsilon double, alpha double, beta double,
     regime string, p_new double, revenue_gain_pct double, reward double, converged boolean
@@ -34,7 +37,7 @@ STEP_INBOX = f"{_TUNING}/steps"
 
 def stream_live_tariffs(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
@@ -52,14 +55,14 @@ def stream_live_tariffs(
         revised = output.write_parquet(outlooks, f"{name}/last_batch")
         tariffs.upsert(pricing.decide(pricing.with_parameters(revised, networks, settings), settings), version)
 
-    latest = pricing.latest_outlooks(stream_input(data.folder, "utilization_outlooks", pace.files_per_batch))
+    latest = pricing.latest_outlooks(data.inputs.stream("utilization_outlooks", pace.files_per_batch))
     follow(latest, reprice, output, name, pace, "update")
     return tariffs.read()
 
 
 def stream_adaptive_tariffs(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: InputDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     steps_per_batch: int = 56,
@@ -78,21 +81,21 @@ def stream_adaptive_tariffs(
 
 
 def tune_arriving_steps(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, input_dir: InputDir, output_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Carry each network's tuning on through the steps newly put in folders under ``adaptive_tariffs/steps``.
 
     A network's steps must arrive without gaps. Convergence looks back two windows less one step, so
     that many steps, each with the parameters and memory it began with, are all the state there is.
-    A batch runs the ordinary loop over them and the new steps, and stores only the new outcomes.
+    A batch runs the ordinary loop over them and the new steps, and leaves idle networks alone.
     """
     output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).networks
-    state = CarriedState(output, f"{_TUNING}/state", _TUNING_STATE)
+    state = UpsertTable(output, f"{_TUNING}/state", _TUNING_STATE, NETWORK)
     outcomes = UpsertTable(output, f"{_TUNING}/table", _OUTCOMES, (*NETWORK, "step"))
 
     def advance(steps: DataFrame, version: int) -> None:
-        carried, active = state.before(version), steps.select(*NETWORK).distinct()
-        resumed = carried.join(active, list(NETWORK), "left_semi").withColumn("is_new", F.lit(False))
+        carried = state.read(version - 1, steps.select(*NETWORK).distinct()).select(F.inline("recent"))
+        resumed = carried.withColumn("is_new", F.lit(False))
         new = pricing.with_parameters(steps, networks, settings)
         new = new.withColumns({"memory": monitor.blank_memory(), "is_new": F.lit(True)})
         tuned = tuning.tune(deal_out(resumed.unionByName(new), NETWORK), settings=settings)
@@ -100,8 +103,8 @@ def tune_arriving_steps(
 
         outcomes.upsert(run.where("is_new"), version)
         aged = run.withColumn("age", position(NETWORK, F.desc("step")))
-        recent = aged.where(F.col("age") < 2 * settings.convergence_window - 1).select(*carried.columns)
-        state.save(carried.join(active, list(NETWORK), "left_anti").unionByName(recent), version)
+        recent = aged.where(F.col("age") < 2 * settings.convergence_window - 1).groupBy(*NETWORK)
+        state.upsert(recent.agg(F.collect_list(F.struct(*carried.columns)).alias("recent")), version)
 
     follow(output.stream_parquet(f"{STEP_INBOX}/*", _STEPS, pace.files_per_batch), advance, output, _TUNING, pace)
     return outcomes.read()

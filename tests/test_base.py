@@ -1,5 +1,6 @@
 """From sessions and readings to the base."""
 
+import os
 import random
 from datetime import UTC, date, datetime
 
@@ -11,6 +12,7 @@ from chargetide.operators import base, readings, sessions, skew, utilization
 from chargetide.plans import features
 from chargetide.plans.base import analytical_base, pooled_base
 from chargetide.plans.refresh import IncrementalBase, refresh_base_incrementally
+from chargetide.settings import Settings
 from chargetide.sources import schemas
 from tests.support import assert_same, at, base_rows, by_sql, deliver, input_folder, table, time_index, values, zone
 
@@ -129,6 +131,15 @@ def test_daily_demand_includes_idle_days(spark):
     assert trends[-3:] == [(1.0, None), (2.0, 100.0), (3.0, None)]
 
 
+def test_a_date_centuries_away_is_reached_by_many_tasks_without_a_seam(spark):
+    visits = [*range(0, 2100, 7), 100_000]
+    rows = [(1, "s", "A", at(days=day), None, 7.0) for day in visits]
+    days = sessions.daily_demand(table(spark, schemas.SESSIONS, rows)).withColumn("task", F.spark_partition_id())
+    found = values(days, "kwh_7d_mean", "week_change_pct", "task", by="usage_date")
+    assert len(found) == 100_001 and len({task for *_, task in found}) == 8
+    assert [day[:2] for day in found[7:2100]] == [(1.0, None if day % 7 else 0.0) for day in range(7, 2100)]
+
+
 def test_gaps_are_filled_forward_within_a_network(spark):
     rows = base_rows([None, 0.2, None, None, 0.4]) + base_rows([None], network_id=2)
     filled = base.fill_gaps(table(spark, schemas.BASE, rows[::-1]))
@@ -149,25 +160,28 @@ def test_the_two_views_share_only_the_calendar_and_cover_the_base(spark):
     assert of_sessions | of_zones == set(whole.columns)
 
 
-def test_refresh_reads_back_only_as_far_as_the_rolling_mean_reaches(spark, tmp_path, monkeypatch):
+def test_refresh_works_only_on_the_days_that_a_delivery_can_change(spark, tmp_path, monkeypatch):
     ticks = {
         (1, 1): range(1, 505),
         (1, 2): range(1, 30),
         (2, 3): [*range(1, 200, 4), 400, 401],
+        (3, 4): range(1, 337),
     }
     rows = [(*series, tick, 1.0, float(tick), at(hours=tick - 1)) for series, own in ticks.items() for tick in own]
-    every_slot = [session(hour, network) for hour in range(168) for network in (1, 2)]
+    rows.append((3, 4, 100, 1.0, 5000.0, at(weeks=2)))
+    every_slot = [session(hour, network) for hour in range(168) for network in (1, 2, 3)]
     folder = input_folder(tmp_path, time_index=time_index(504), zone_readings=rows, charging_sessions=every_slot)
-    first_ticks, hourly_totals = [], utilization.hourly_totals
+    days_read, hourly_totals = [], utilization.hourly_totals
 
-    def note_first_ticks(feed):
-        first_ticks.append(dict(feed.deliveries.groupBy("network_id").min("tick").collect()))
+    def note_days_read(feed):
+        days = feed.deliveries.groupBy("zone_id").agg(F.expr("sort_array(collect_set((tick - 1) div 24))"))
+        days_read.append(dict(days.collect()))
         return hourly_totals(feed)
 
-    monkeypatch.setattr(utilization, "hourly_totals", note_first_ticks)
+    monkeypatch.setattr(utilization, "hourly_totals", note_days_read)
     assert_same(refresh_base_incrementally(spark, folder), by_sql(folder, "refresh_base_incrementally"))
-    two_days_before_the_third_week, third_day = 289, 49
-    assert first_ticks[-1] == {1: two_days_before_the_third_week, 2: third_day}
+    # Zone 4's late row on day 4 reaches two days on, and each revised day needs the 35 readings before it.
+    assert days_read[-1] == {1: list(range(12, 21)), 3: [*range(2, 9), 16], 4: list(range(2, 7))}
 
 
 def test_refresh_follows_corrections_and_resumes_without_applying_twice(spark, tmp_path, monkeypatch):
@@ -185,8 +199,8 @@ def test_refresh_follows_corrections_and_resumes_without_applying_twice(spark, t
     )
     output, applied, apply = str(tmp_path / "out"), [], IncrementalBase.apply
 
-    def stop_once_before_the_ledger_entry(self, is_new, is_received, version):
-        apply(self, is_new, is_received, version)
+    def stop_once_before_the_ledger_entry(self, is_new, version):
+        apply(self, is_new, version)
         applied.append(version)
         if applied == [1, 2]:
             raise InterruptedError
@@ -202,3 +216,24 @@ def test_refresh_follows_corrections_and_resumes_without_applying_twice(spark, t
     deliver(folder, "zone_readings", readings_of([3], 1, 2))
     assert_same(refresh_base_incrementally(spark, folder, output), by_sql(folder, "refresh_base_incrementally"))
     assert applied == [1, 2, 2, 2]
+
+
+def test_refresh_leaves_counted_files_unread_and_starts_over_for_other_settings_or_zones(spark, tmp_path):
+    tables = {"charging_sessions": [session(0)], "zone_readings": [(1, 1, 1, 5.0, 1.0, at())]}
+    folder, output = input_folder(tmp_path / "in", time_index=time_index(1), **tables), str(tmp_path / "out")
+
+    def refreshed(**changes):
+        (row,) = refresh_base_incrementally(spark, folder, output, Settings(**changes)).collect()
+        return row.base_revenue, row.mean_utilization
+
+    assert refreshed() == (45, None)
+    assert refreshed(baseline_tariff=20) == (60, None)
+    deliver(folder, "charging_zones", [zone(1)])
+    assert refreshed(baseline_tariff=20) == (60, 0.5)
+
+    # The file is made unreadable for the test, but keeps its size and time.
+    (part,) = (tmp_path / "in/zone_readings.parquet").iterdir()
+    before = part.stat()
+    part.write_bytes(bytes(before.st_size))
+    os.utime(part, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert refreshed(baseline_tariff=20) == (60, 0.5)

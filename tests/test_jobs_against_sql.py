@@ -37,6 +37,7 @@ FIRST_READERS = (
     "rebuild_base_from_files",
     "session_file_audit",
     "station_utilization",
+    "tariff_backtest",
     "validate_scenarios",
 )
 
@@ -95,6 +96,7 @@ def test_empty_inputs_give_an_empty_result(spark, tmp_path, any_job):
         "scenario_sweep",
         "station_utilization",
         "stream_hourly_utilization",
+        "tariff_backtest",
         "zone_load_ranking",
     ],
 )

@@ -1,14 +1,16 @@
 """Stations and zones."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from chargetide.operators import stations
+from chargetide.operators import proximity, stations
 from chargetide.plans import zones
 from chargetide.sources import schemas
-from tests.support import at, input_folder, table, time_index, values, zone
+from tests.support import MONDAY, at, input_folder, table, time_index, values, zone
 
 
 def test_station_time_agrees_with_counting_every_hour(spark):
@@ -32,6 +34,13 @@ def test_station_time_agrees_with_counting_every_hour(spark):
         assert (day.max_concurrent, day.sessions_count) == (max(hours), len(touching))
 
 
+def test_a_session_that_ends_centuries_later_is_cut_into_days_by_many_tasks(spark):
+    endless = table(spark, schemas.SESSIONS, [(1, "s", "A", at(hours=18), at(days=100_000, hours=6), 9.0)])
+    totals = stations.station_utilization(endless).agg(F.count("*"), F.sum("utilization"), F.sum("kwh")).first()
+    assert totals == pytest.approx((100_001, 99_999.5, 9.0), rel=1e-9)
+    assert stations._session_days(endless).select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_sessions_without_a_time_or_a_price_pay_the_flat_tariff(spark):
     energies = {at(minutes=5): 2.0, at(hours=1): -1.0, None: 4.0}
     rows = [(1, "s", "A", start, None, kwh) for start, kwh in energies.items()]
@@ -58,3 +67,34 @@ def test_ranking_breaks_ties_by_zone_and_by_the_earlier_hour(spark, tmp_path):
     ranking = zones.zone_load_ranking(spark, folder)
     in_order = values(ranking, "zone_id", "busiest_hour", "quietest_hour", by="load_rank")
     assert in_order == [(2, 4, 4), (3, 1, 0), (1, 0, 0)]
+
+
+def test_the_nearest_spare_zone_agrees_with_trying_all(spark):
+    draw = random.Random(1)
+    # Zones in one town, on both sides of longitude 180, around a pole and in one spot; then without a position.
+    places = [(draw.gauss(114, 0.05), draw.gauss(22, 0.05)) for _ in range(60)]
+    places += [(draw.choice([-1, 1]) * draw.uniform(179.9, 180), draw.uniform(-1, 1)) for _ in range(20)]
+    places += [(draw.uniform(-180, 180), draw.uniform(89, 90)) for _ in range(20)] + [(5.0, 5.0)] * 10
+    placed = dict(enumerate(places))
+    places += [(None, 0.0), (181.0, 0.0), (0.0, float("nan"))] * 3
+    levels = {n: draw.choice([0.2, 0.8, 0.81, 1.3, None]) for n in range(len(places) + 4)}
+    rows = [(1, n, MONDAY, level) for n, level in levels.items()]
+    rows += [(2, 0, MONDAY, 0.9), (2, 70, MONDAY, 0.1), (3, 0, MONDAY, 0.9), (3, 1, MONDAY.replace(hour=1), 0.1)]
+
+    def distance(a, b):
+        ends = [map(math.radians, placed[n]) for n in (a, b)]
+        points = [(math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)) for lon, lat in ends]
+        return round(2 * 6371 * math.asin(math.dist(*points) / 2), 6)
+
+    def nearest(n):
+        spare = [(distance(n, other), other) for other in placed if n in placed and levels[other] in (0.2, 0.8)]
+        return (1, n, *min(spare, default=(None, None)))
+
+    hours = table(spark, "network_id long, zone_id long, hour_start timestamp_ntz, utilization double", rows)
+    listed = table(spark, "charging_zones", [zone(n, lon=lon, lat=lat) for n, (lon, lat) in enumerate(places)])
+    found = proximity.nearest_spare_zones(hours, listed).withColumn("km", F.round("distance_km", 6))
+    assert values(found, "network_id", "zone_id", "km", "spare_zone_id", by=["network_id", "zone_id"]) == [
+        *(nearest(n) for n, level in levels.items() if level in (0.81, 1.3)),
+        (2, 0, distance(0, 70), 70),
+        (3, 0, None, None),
+    ]

@@ -1,13 +1,15 @@
 """The learned run, its five stages, the live adviser and the command line."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargetide import cli
+from chargetide.models import demand
 from chargetide.operators import evaluation
-from chargetide.plans import main_run, outputs
+from chargetide.plans import main_run, outputs, stored_model
 from chargetide.plans.live_advice import REPLY_LOG, live_advised_tariffs
 from chargetide.settings import Settings
 from chargetide.sources import schemas
@@ -56,8 +58,63 @@ def test_a_stopped_run_resumes_to_the_result_of_an_unbroken_one(spark, three_net
     assert values(refused, "reason", by="network_id") == ["invalid alpha", "12 rows leave fewer than 10 to test"]
 
 
-def test_the_learned_run_prices_the_held_out_slots_in_order(spark, three_networks):
-    outcomes = main_run.forecast_and_price(spark, three_networks, settings=QUICK).orderBy("step").toPandas()
+@pytest.fixture(scope="module")
+def learned_run(spark, three_networks):
+    return main_run.forecast_and_price(spark, three_networks, settings=QUICK)
+
+
+def test_other_settings_or_new_input_files_redo_a_finished_run(spark, tmp_path):
+    session = ("s", 1, "A", at().isoformat(), None, 2.0, at())
+    tables = {"charging_sessions": [session], "zone_readings": [(1, 1, 1, 5.0, 1.0, at())]}
+    folder, output = input_folder(tmp_path / "in", time_index=time_index(1), **tables), Folder(spark, tmp_path / "out")
+
+    def revenue(**changes):
+        main_run.full_run(spark, folder, output.root, Settings(**changes))
+        return outputs.read_base(output).first().base_revenue
+
+    assert (revenue(), revenue(baseline_tariff=20)) == (30, 40)
+    deliver(folder, "charging_sessions", [session])
+    assert revenue(baseline_tariff=20) == 80
+
+
+def test_without_advice_the_advised_run_is_the_learned_run(spark, three_networks, learned_run):
+    advised = main_run.advised_forecast_and_price(spark, three_networks, settings=QUICK)
+    assert_same(advised.where("fallback_used").select(learned_run.columns), learned_run)
+
+
+def test_logged_advice_changes_a_regime_and_a_parameter(spark, three_networks, learned_run, tmp_path):
+    folder, surging = shutil.copytree(three_networks, tmp_path / "in"), learned_run.where("u_pred > 0.6").first().step
+    # The replies are made up for the test.
+    replies = [(1, 1, surging, "regime", 1, '{"regime": "neutral"}', at()), (3, 1, 4, "delta", 1, "No idea.", at())]
+    deliver(folder, "advice_replies", replies + [(2, 1, 2, "delta", 1, '{"delta_alpha": 0.1}', at())] * 2)
+    steps = main_run.advised_forecast_and_price(spark, str(folder), settings=QUICK).orderBy("step").collect()
+    assert [(step.step, step.regime) for step in steps if step.regime != step.rule_regime] == [(surging, "neutral")]
+    assert [step.update_advised for step in steps[:5]] == [None, None, True, False, False]
+    assert (steps[2].alpha, steps[3].alpha) == (4, pytest.approx(4 + 0.1 * 0.1 / 1.002))
+
+
+def test_a_stored_model_prices_delivered_files_without_refitting(spark, medium_dir, tmp_path, monkeypatch):
+    trained, priced = str(tmp_path / "trained"), str(tmp_path / "priced")
+    with pytest.raises(MissingInputError, match="run train_demand_model first"):
+        stored_model.price_delivered_files(spark, medium_dir, priced, model_dir=trained)
+    tariffs = stored_model.price_from_stored_model(spark, medium_dir, trained, Settings(trees=10))
+    monkeypatch.delattr(demand.DemandModel, "fit")
+    assert_same(stored_model.price_delivered_files(spark, medium_dir, priced, model_dir=trained), tariffs)
+
+    rebuilt = by_sql(medium_dir, "rebuild_base_from_files").to_pylist()
+    base = {(row["network_id"], row["time_step"]): row for row in rebuilt}
+    for slot in tariffs.collect():
+        own, u = base[slot.network_id, slot.time_step], slot.u_pred
+        surge, discount, neutral = 15 + 15 * slot.alpha * (u - 0.48), 15 - slot.beta * (0.36 - u), 10.5 + 12.5 * u
+        volume = own["total_volume"] if own["total_volume"] > 0 else max(1, own["total_kwh"] / 9)
+        assert slot.p_new == pytest.approx(min(surge, 22) if u > 0.48 else discount if u < 0.36 else neutral)
+        assert (slot.u_actual, slot.revenue_baseline) == pytest.approx((own["mean_utilization"], 135 * volume))
+    report = spark.read.csv(f"{priced}/{outputs.FORECAST_ERROR}", header=True, inferSchema=True).first()
+    assert (report.trees, report.n_samples, report.within_bound) == (10, tariffs.dropna().count(), True)
+
+
+def test_the_learned_run_prices_the_held_out_slots_in_order(learned_run):
+    outcomes = learned_run.orderBy("step").toPandas()
     assert outcomes.step.tolist() == list(range(68))
     assert outcomes.time_step.is_monotonic_increasing
     assert outcomes.u_actual.tolist() == pytest.approx(outcomes.hour_of_day / 30)

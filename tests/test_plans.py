@@ -6,8 +6,10 @@ from dataclasses import replace
 import pytest
 
 from chargetide.cli import jobs
-from chargetide.operators.skew import crowded_groups
+from chargetide.operators import utilization
+from chargetide.operators.skew import GROUP_LIMIT_SETTING, crowded_groups
 from chargetide.plans.datasets import Datasets
+from tests.support import at, input_folder, time_index
 
 JOBS = jobs()
 
@@ -43,6 +45,23 @@ def test_crowded_zones_are_thinned_out_before_a_shuffle_of_their_own(spark, smal
     assert plan.rindex("Exchange") < plan.rindex("partial_max")
 
 
+def test_readings_are_shuffled_by_tick_when_pooled_or_when_an_hour_is_too_large(spark, tmp_path, plan_of):
+    rows = [(1, zone_id, tick, 1.0, 1.0, at()) for zone_id in range(5) for tick in range(1, 25)]
+    folder = input_folder(tmp_path, time_index=time_index(24, minutes=5), zone_readings=rows)
+
+    def after_the_shuffle_by_zone(keys, limit):
+        spark.conf.set(GROUP_LIMIT_SETTING, limit)
+        try:
+            plan = plan_of(utilization.hourly_utilization(Datasets(spark, folder).feed, keys))
+            return [dealt_by for dealt_by in shuffle_keys(plan) if dealt_by != ["zone_id"]][-1]
+        finally:
+            spark.conf.unset(GROUP_LIMIT_SETTING)
+
+    assert after_the_shuffle_by_zone(["network_id"], 60) == ["network_id", "hour_start"]
+    assert after_the_shuffle_by_zone(["network_id"], 59) == ["tick", "network_id", "hour_start"]
+    assert after_the_shuffle_by_zone([], 1000) == ["tick", "hour_start"]
+
+
 def test_a_key_with_a_third_of_all_rows_counts_as_crowded_once_it_would_delay_a_stage(spark):
     def with_hot_key(rows):
         return spark.range(rows).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")

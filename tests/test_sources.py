@@ -8,12 +8,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from chargetide import cli
 from chargetide.plans import base, ingest, outputs
-from chargetide.sources import matrix_files, schemas, session_files
-from chargetide.sources.inputs import read_input
-from chargetide.sources.storage import Folder, MissingInputError, materialize, shared_folder
-from chargetide.sources.versioned import CarriedState, UpsertTable
-from tests.support import assert_same, at, base_rows, deliver, input_folder, table, values
+from chargetide.sources import schemas, session_files
+from chargetide.sources.inputs import Inputs, Locations
+from chargetide.sources.storage import Folder, MissingInputError, materialize, scratch, shared_folder
+from chargetide.sources.versioned import UpsertTable
+from tests.support import at, base_rows, deliver, input_folder, table, values
 
 RECORD = {
     "sessionID": "s",
@@ -32,6 +33,21 @@ def files_of(spark, bodies):
     return table(spark, "session_files", [(number, 1, body, at()) for number, body in enumerate(bodies)])
 
 
+def put_files(folder, files):
+    """Write texts under their names, as received in the order listed."""
+    for received, (name, text) in enumerate(files.items(), 1):
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        os.utime(path, (received, received))
+    return str(folder)
+
+
+def quarantined(spark, output, name):
+    rejects = spark.read.parquet(str(output / "quarantine" / name))
+    return values(rejects.withColumn("file", F.substring_index("file_path", "/", -1)), "file", "problem", by="file")
+
+
 def test_each_record_is_good_or_has_a_reason(spark):
     # The records and their faults are made up for the test.
     cases = [
@@ -85,13 +101,13 @@ def test_a_large_session_file_is_typed_whole_by_many_tasks(spark):
     assert sessions.selectExpr("spark_partition_id()").distinct().count() == 8
 
 
-def test_matrix_cells_follow_each_files_own_header(spark):
+def test_matrix_cells_follow_each_files_own_header(spark, tmp_path):
     # The ragged and junk lines are made up for the test.
     ragged = "\ufefftick, 7 ,note,8\r\n1,2.5,x,1e1,99\r\n\r\ntick,7,note,8\r\n 2 , NaN \r\nx3,1,1,1\n1,-1,,1e999"
     bodies = [ragged, "9,8\n5,6\n", "tick,7\n", "", None, "1;2\n3;4"]
-    files = table(spark, "matrix_files", [(number, 1, "volume", body, at()) for number, body in enumerate(bodies)])
+    folder = input_folder(tmp_path, matrix_files=[(n, 1, "volume", body, at()) for n, body in enumerate(bodies)])
     cell = ["file_id", "tick", "zone_id", "reading"]
-    assert values(matrix_files.cells(files), *cell, by=cell) == [
+    assert values(ingest.read_zone_matrices(spark, folder, folder), *cell, by=cell) == [
         (0, 1, 7, -1.0),
         (0, 1, 7, 2.5),
         (0, 1, 8, None),
@@ -100,7 +116,8 @@ def test_matrix_cells_follow_each_files_own_header(spark):
         (0, 2, 8, None),
         (1, 5, 8, 6.0),
     ]
-    assert values(matrix_files.rejects(files), "file_id", "line_no", "problem", by=["file_id", "line_no"]) == [
+    rejects = spark.read.parquet(f"{folder}/quarantine/matrix_files")
+    assert values(rejects, "file_id", "line_no", "problem", by=["file_id", "line_no"]) == [
         (0, 4, "no_tick"),
         (0, 6, "no_tick"),
         (3, 1, "no_zones"),
@@ -110,40 +127,109 @@ def test_matrix_cells_follow_each_files_own_header(spark):
     ]
 
 
-def test_a_large_matrix_is_parsed_whole_by_many_tasks(spark):
+def large_matrix():
     zones, ticks = range(100), range(3000)
-    lines = [["tick", *zones]] + [[tick, *(tick + zone for zone in zones)] for tick in ticks]
-    body = "\n".join(",".join(map(str, line)) for line in lines)
-    cells = matrix_files.cells(table(spark, "matrix_files", [(1, 1, "volume", body, at())]))
-    assert cells.where("reading = tick + zone_id").count() == len(zones) * len(ticks)
-    assert cells.selectExpr("spark_partition_id()").distinct().count() == 8
+    lines = [["tick", *zones]] + [[tick, *(tick + zone for zone in zones)] for tick in ticks] + [["the end"]]
+    return "\n".join(",".join(map(str, line)) for line in lines)
+
+
+def test_a_large_matrix_body_is_parsed_whole_by_many_tasks(spark, tmp_path):
+    folder = input_folder(tmp_path, matrix_files=[(1, 1, "volume", large_matrix(), at())])
+    cells = ingest.read_zone_matrices(spark, folder)
+    assert cells.where("reading = tick + zone_id").count() == 300_000
+    assert len(cells.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_matrix_file_is_scanned_once_and_by_many_tasks(spark, tmp_path, monkeypatch, capsys):
+    folder, text_scans = put_files(tmp_path, {"matrix_files/1/volume.csv": large_matrix()}), []
+    write_parquet = Folder.write_parquet
+
+    def note_text_scans(self, rows, name):
+        rows.explain()
+        text_scans.extend(rows.rdd.getNumPartitions() for _ in range(capsys.readouterr().out.count("FileScan text")))
+        return write_parquet(self, rows, name)
+
+    monkeypatch.setattr(Folder, "write_parquet", note_text_scans)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        cells = ingest.read_zone_matrices(spark, folder, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(text_scans) == 1 and text_scans[0] > 5
+    assert cells.where("reading = tick + zone_id").count() == 300_000
+    assert spark.read.parquet(str(tmp_path / "out/quarantine/matrix_files")).first().line_no == 3002
+
+
+def test_files_are_numbered_by_arrival_and_json_lines_like_any_other_records(spark, tmp_path):
+    document, lines = json.dumps([RECORD]), f"\n{json.dumps(RECORD)}\nnull\n{json.dumps(RECORD)}\n"
+    files = {"z.json": document, "y.jsonl": lines, "x.json": document, "w.jsonl": lines, "v.jsonl": lines + lines}
+    folder = put_files(tmp_path, {f"session_files/{name}": text for name, text in files.items()})
+    assert sorted(ingest.session_file_audit(spark, folder).collect()) == [
+        (1, 0, "array", 1, 1, 0, 0, False),
+        (2, 0, "lines", 3, 2, 1, 0, False),
+        (3, 0, "array", 1, 1, 0, 0, True),
+        (4, 0, "lines", 3, 2, 1, 0, True),
+        (5, 0, "lines", 6, 4, 2, 0, False),
+    ]
+    records = ingest.read_session_files(spark, folder).where("file_id = 5")
+    assert values(records, "record_no", by="record_no") == [1, 3, 4, 6]
 
 
 def test_base_is_built_from_plain_files_in_a_folder(spark, tmp_path):
-    # The broken JSON is made up for the test. Files are received in the order listed.
+    # The broken JSON is made up for the test.
     files = {
         "time_index.csv": "month,day,year,hour,minute,second\n3,24,2025,0,0,0\n3,24,2025,0,5,0\n",
         "charging_zones.csv": "num,grid,count,fast_count,area,CBD,dynamic_pricing\n1,7,10,2,0.5,1,0\n",
         "session_files/42/week 1.json": json.dumps({"sessions": [RECORD]}, indent=2),
         "session_files/42/b.jsonl": f"{json.dumps(RECORD)}\n\n{{broken\n{json.dumps(RECORD)}\n",
         "session_files/42/c.json": "[{",
-        "matrix_files/42/occupancy.csv": "timestamp,7\n1,9\n2,4\n",
-        "matrix_files/42/volume.csv": "timestamp,7\n1,10\n2,20\n",
+        "session_files/42/d.xlsx": "?",
+        "session_files/acme/e.json": json.dumps([RECORD]),
+        "matrix_files/volt/volume.csv": "timestamp,7\n1,99\n",
+        "matrix_files/42/Occupancy.CSV": "timestamp,7\n1,9\n2,4\n",
+        "matrix_files/42/march/2025_volume.csv": "timestamp,7\n1,10\n2,20\n",
         "matrix_files/42/occupancy_corrected.csv": "timestamp,7\n1,2\n",
         "matrix_files/42/price.csv": "timestamp,7\n1,99\n",
     }
-    for received, (name, text) in enumerate(files.items(), 1):
-        path = tmp_path / "in" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(text)
-        os.utime(path, (received, received))
-
-    (row,) = base.rebuild_base_from_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    (row,) = base.rebuild_base_from_files(spark, put_files(tmp_path / "in", files), str(tmp_path / "out")).collect()
     assert (row.network_id, row.sessions_count, row.total_kwh, row.mean_utilization) == (42, 3, 6.0, 0.3)
     assert (row.total_volume, row.rolling_3h_volume, row.occupancy_density, row.cbd) == (30.0, 12.5, 6.0, 1)
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/session_files"))
-    named = quarantine.withColumn("file", F.substring_index("file_path", "/", -1))
-    assert values(named, "file", "problem", by="file") == [("b.jsonl", "not_an_object"), ("c.json", "unreadable")]
+    assert quarantined(spark, tmp_path / "out", "session_files") == [
+        ("b.jsonl", "not_an_object"),
+        ("c.json", "unreadable"),
+        ("d.xlsx", "unknown_kind"),
+        ("e.json", "unknown_network"),
+    ]
+    strays = [("price.csv", "unknown_kind"), ("volume.csv", "unknown_network")]
+    assert quarantined(spark, tmp_path / "out", "matrix_files") == strays
+
+
+def test_inputs_can_lie_side_by_side_or_at_paths_of_their_own(spark, tmp_path):
+    files = {
+        "zones/time.csv": "month,day,year,hour,minute,second\n3,24,2025,0,0,0\n",
+        "zones/information.csv": "num,grid,count,fast_count,area,CBD,dynamic_pricing\n1,7,10,2,0.5,1,0\n",
+        "zones/occupancy.csv": "timestamp,7\n1,9\n",
+        "zones/volume.csv": "timestamp,7\n1,10\n",
+        "else where/export.json": json.dumps([RECORD]),
+        "else where/load.txt": "timestamp,7\n1,25\n",
+    }
+    folder = put_files(tmp_path, files)
+    assert set(Inputs(spark, f"{folder}/zones").delivered("matrix_files", ("occupancy", "volume")).values()) == {
+        "occupancy",
+        "volume",
+    }
+    paths = [f"--path=session_files={folder}/else where/export.json", f"--path=volume={folder}/else where/load.txt"]
+    assert cli.main(["rebuild_base_from_files", f"--input={folder}/zones", f"--output={folder}/out", *paths]) == 0
+    (row,) = outputs.read_base(Folder(spark, f"{folder}/out")).collect()
+    assert (row.network_id, row.sessions_count, row.mean_utilization, row.total_volume) == (0, 1, 0.9, 25)
+    with pytest.raises(ValueError, match="no input named zones"):
+        Locations(folder, {"zones": "anywhere"})
+
+
+def test_csv_text_may_hold_quoted_line_breaks(spark, tmp_path):
+    header = ",".join(schemas.INPUTS["charging_sessions"].names)
+    put_files(tmp_path, {"charging_sessions.csv": f'{header}\r\ns,1,"two\n""lines""",,,2,2025-03-24T00:00:00Z\r\n'})
+    assert values(ingest.convert_sessions(spark, str(tmp_path)), "station_id", "kwh", by="kwh") == [('two\n"lines"', 2)]
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -154,7 +240,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
 def test_a_csv_input_must_have_its_declared_columns(spark, tmp_path):
     (tmp_path / "networks.csv").write_text("network_id,alpha\n1,2\n")
     with pytest.raises(ValueError, match="epsilon"):
-        read_input(Folder(spark, tmp_path), "networks")
+        Inputs(spark, tmp_path).table("networks")
 
 
 def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -223,7 +309,15 @@ def test_a_base_without_optional_columns_is_read_with_no_peak_hours(spark, tmp_p
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert f"{spark.conf.get('spark.checkpoint.dir')}/chargetide-{spark.sparkContext.applicationId}/" in file
+
+
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    with scratch(spark) as store:
+        working = store(spark.range(3))
+        kept = materialize(working)
+    assert not any(os.path.exists(file.removeprefix("file://")) for file in working.inputFiles())
+    assert kept.count() == 3
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
@@ -260,11 +354,3 @@ def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path)
     assert values(stored.read(), "key", "value", by="key") == [(1, 1)]
     stored.upsert(table(spark, schema, [(3, 3)]), 2)
     assert values(stored.read(), "key", "value", by="key") == [(1, 1), (3, 3)]
-
-
-def test_carried_state_keeps_two_copies_and_survives_a_repeat(spark, tmp_path):
-    state = CarriedState(Folder(spark, tmp_path), "state", "id bigint")
-    for version in (1, 2, 3, 3, 4):
-        saved = state.save(state.before(version).union(spark.range(version, version + 1)), version)
-    assert_same(saved, spark.range(1, 5))
-    assert len(list((tmp_path / "state").iterdir())) == 2

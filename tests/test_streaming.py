@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chargetide.operators.readings import ZoneFeed
 from chargetide.plans.tuning import adaptive_tariffs
 from chargetide.settings import Settings
 from chargetide.sources import schemas
@@ -65,8 +66,28 @@ def test_tuning_resumes_from_bounded_state_wherever_batches_are_cut(spark, mediu
 
     assert streamed.where("converged").count() > 0
     assert_same(streamed, adaptive_tariffs(spark, medium_dir, settings=settings).select(streamed.columns))
-    for copy in (tmp_path / "adaptive_tariffs/state").iterdir():
-        assert max(row["count"] for row in spark.read.parquet(str(copy)).groupBy("network_id").count().collect()) == 23
+    state = spark.read.parquet(str(tmp_path / "adaptive_tariffs/state/changes"))
+    assert state.selectExpr("max(size(recent))").first()[0] == 23
+    assert state.where("version = 9").count() < state.where("version = 1").count()
+
+
+def test_a_batch_for_one_of_many_zones_costs_only_what_it_touches(spark, tmp_path, monkeypatch):
+    rows = [(1, zone_id, tick, 9.0, 1.0, at(hours=tick)) for zone_id in range(30) for tick in range(1, 101)]
+    zones = [zone(zone_id) for zone_id in range(30)]
+    source = input_folder(tmp_path / "in", time_index=time_index(100), charging_zones=zones, zone_readings=rows)
+    monkeypatch.delattr(ZoneFeed, "_census")
+    for job in (readings.stream_rolling_volume, monitoring.stream_congestion_alerts):
+        job(spark, source, str(tmp_path))
+    deliver(source, "zone_readings", [(1, 7, tick, 1.0, 37.0, at(hours=tick + 1)) for tick in (10, 90)])
+
+    def written(name):
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    latest = readings.stream_rolling_volume(spark, source, str(tmp_path))
+    assert values(latest, "rolling_3h_volume", by="zone_id") == [1.0] * 7 + [2.0] + [1.0] * 22
+    assert written("rolling_volume/table/changes/version=2") == 1
+    assert monitoring.stream_congestion_alerts(spark, source, str(tmp_path)).count() == 30 * 98 - 6
+    assert (written("congestion_alerts/last_batch"), written("congestion_alerts/table/changes/version=2")) == (10, 6)
 
 
 def test_a_gap_in_the_steps_stops_the_tuning_stream(spark, tmp_path):
