@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 # No UTF-8 text has this byte. It fills the contexts at the start of a text, and is never coded.
 _START = 0xFF
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
-_RUN_BYTES = 2 * MIB
+_GRAMS_AT_ONCE = 4 * MIB
 
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("count", pa.int64())])
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
@@ -84,13 +84,15 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each text under each language, a row per text, and the number of bytes coded."""
-        grams, starts = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        different, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        is_coded = _is_coded(different, self.order)
-        costs = (tree.code_lengths(different) * is_coded for tree in self.trees.values())
-        bits = np.column_stack([np.add.reduceat(cost[which], starts) for cost in costs])
-        return bits, np.diff(starts, append=len(grams) + self.order) - self.order
+        bits, sizes = np.zeros((len(texts), len(self.trees))), np.zeros(len(texts), np.int64)
+        for grams, owners, starts in _grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            different, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            is_coded = _is_coded(different, self.order)
+            costs = (tree.code_lengths(different) * is_coded for tree in self.trees.values())
+            bits[owners] += np.column_stack([np.add.reduceat(cost[which], starts) for cost in costs])
+            sizes[owners] += np.add.reduceat(is_coded[which], starts, dtype=np.int64)
+        return bits, sizes
 
 
 def train(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
@@ -141,8 +143,7 @@ def _prediction(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         if not len(languages) or not len(texts):
             return pa.repeat(undetermined, len(texts))
-        coded = [model.code_lengths(texts[run]) for run in runs_of_bytes(texts, _RUN_BYTES)]
-        bits, sizes = map(np.concatenate, zip(*coded))
+        bits, sizes = model.code_lengths(texts)
         fewest = bits.min(axis=1)
         score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         columns = [languages.take(bits.argmin(axis=1)), pa.array(score), pa.array(fewest / sizes)]
@@ -157,8 +158,7 @@ def _count_grams(batches: Batches, order: int) -> Iterator[list]:
         has_letter = _has_letter(batch["text"])
         for language in batch["lang"].filter(has_letter).unique():
             texts = batch["text"].filter(pc.and_(pc.equal(batch["lang"], language), has_letter))
-            runs = runs_of_bytes(texts, _RUN_BYTES)
-            counted = [np.unique(_grams(texts[run], order)[0], return_counts=True) for run in runs]
+            counted = [np.unique(grams, return_counts=True) for grams, *_ in _grams(texts, order)]
             grams, counts = map(np.concatenate, zip(*counted))
             is_coded = _is_coded(grams, order)
             grams, merged = np.unique(grams[is_coded], return_inverse=True)
@@ -166,13 +166,21 @@ def _count_grams(batches: Batches, order: int) -> Iterator[list]:
             yield [pa.repeat(language, len(grams)), grams.view(np.int64), counts]
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends in each byte of the normalized texts, and the place of each text's first."""
-    content, _ = joined_bytes(pc.utf8_lower(texts), before=bytes([_START] * order) + b" ")
-    letters = np.frombuffer(content.translate(_ASCII_LETTERS_ONLY), np.uint8)
-    is_space = letters == ord(" ")
-    letters = letters[~(is_space & np.roll(is_space, 1))]
-    return eight_bytes(letters.tobytes())[:-order] & LOW_BYTES[order + 1], np.flatnonzero(letters == _START)[::order]
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The gram that ends in each byte of the normalized texts, a bounded number at a time.
+
+    With each portion come the numbers of the texts in it, and where their grams start.
+    """
+    for run in runs_of_bytes(texts, _GRAMS_AT_ONCE // 2):
+        content, _ = joined_bytes(pc.utf8_lower(texts[run]), before=bytes([_START] * order) + b" ")
+        letters = np.frombuffer(content.translate(_ASCII_LETTERS_ONLY), np.uint8)
+        is_space = letters == ord(" ")
+        letters = letters[~(is_space & np.roll(is_space, 1))]
+        unmasked, starts = eight_bytes(letters.tobytes())[:-order], np.flatnonzero(letters == _START)[::order]
+        for first in range(0, len(unmasked), _GRAMS_AT_ONCE):
+            grams = unmasked[first : first + _GRAMS_AT_ONCE] & LOW_BYTES[order + 1]
+            owners = np.arange(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + len(grams)))
+            yield grams, run.start + owners, np.maximum(starts[owners] - first, 0)
 
 
 def _is_coded(grams: np.ndarray, order: int) -> np.ndarray:

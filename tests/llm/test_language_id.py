@@ -41,7 +41,8 @@ def code_length(text: str, training: list[str], order: int) -> float:
 
 
 @pytest.mark.parametrize("order", [1, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+def test_code_lengths_are_exact_wherever_long_texts_are_cut(spark, monkeypatch, order):
+    monkeypatch.setattr(language_id, "_GRAMS_AT_ONCE", 100)
     training = {name: [prose(seed, 80, name) + ". The END!" for seed in (0, 0, 1)] for name in ("aa", "bb")}
     rows = [(name, text) for name, texts in training.items() for text in texts]
     rows += [(None, "zzz"), ("cc", "1"), ("dd", None)]
