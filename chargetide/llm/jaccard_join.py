@@ -35,6 +35,7 @@ _SHINGLES_PER_STRIP = 4_096
 
 _POSTINGS = pa.schema([(name, pa.int64()) for name in ("signature", "reach", "doc_id", "size", "typicality")])
 _LINKS = pa.schema([("node", pa.int64()), ("parent", pa.int64())])
+_PAIRS = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())])
 _VERIFIED = pa.schema([*_LINKS, ("settled", pa.bool_()), ("members", pa.int64()), ("home", pa.int64())])
 
 
@@ -50,36 +51,45 @@ def near_duplicates(
     A document's set is its distinct runs of ``shingle_words`` words, or all its words as one run if it
     has fewer. Words are split at ASCII white space, with A to Z in lower case. Texts are read whole.
     The result has one row per ``doc_id``, with ``n_shingles``, the ``component_id`` (the smallest id that
-    links lead to) and ``n_copies`` (the documents with exactly this text, itself included).
+    links lead to), and ``n_copies`` and ``original_id``: the number and the first of the ids with this very text.
 
     A null, empty or blank text has an empty set and links to nothing. A similarity exactly at the
     threshold links. Rows without an id are left out; rows with the same id are one document, whose
     text is the one with the greatest :func:`text_digest`. Other columns are ignored, and an empty
     table gives an empty result. ``class_limits`` and ``block_size`` affect only the speed.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("Expected shingle_words >= 1 and 0 < percent <= 100")
-    texts = documents.where(F.isnotnull("doc_id")).select(
-        F.col("doc_id").cast("long"), text_digest("text").alias("digest"), F.coalesce("text", F.lit("")).alias("text")
-    )
     with scratch(documents.sparkSession) as store:
-        sized = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
-        copies = store(sized.groupBy("doc_id").agg(F.max("digest").alias("digest"), F.sum("bytes").alias("bytes")))
-        originals = store(copies.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")))
-        (total_bytes,) = copies.agg(F.sum("bytes")).first()
-
-        sets = shared_shingles(texts, originals, total_bytes or 0, shingle_words)
-        can_link = (F.col("size") > 0) & (F.octet_length("shingles") / 8 * 100 >= F.col("size") * percent)
-        sets = store(sets.withColumns({name: F.when(can_link, F.col(name)) for name in ("shingles", "counts")}))
-        links = _links(sets.where(F.isnotnull("shingles")), percent, class_limits, block_size, store)
+        copies, originals, sets = _distinct_sets(documents, shingle_words, percent, store)
+        links = _links(sets, _candidates(sets, percent, class_limits, store), percent, block_size, store)
         roots = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
 
         described = originals.join(sets.select("doc_id", "size"), "doc_id").join(roots, "doc_id", "left")
         root = F.when(F.col("size") > 0, F.coalesce("parent", "doc_id")).alias("root")
-        by_text = store(described.select("digest", "weight", "size", root, F.col("weight").alias("n_copies")))
-        component = F.coalesce("root", "doc_id").alias("component_id")
-        grouped = look_up(copies, by_text, ["digest"])
-        return materialize(grouped.select("doc_id", F.col("size").alias("n_shingles"), component, "n_copies"))
+        identical = F.col("weight").alias("n_copies"), F.col("doc_id").alias("original_id")
+        by_text = store(described.select("digest", "weight", "size", root, *identical))
+        group = F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
+        return materialize(look_up(copies, by_text, ["digest"]).select("doc_id", *group, "n_copies", "original_id"))
+
+
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    class_limits: tuple[int, ...] = CLASS_LIMITS,
+    block_size: int = 256,
+) -> DataFrame:
+    """Every link between two different texts: the smaller ``doc_id``, the ``other_id`` and their ``similarity``.
+
+    Exact copies are represented by their ``original_id`` in :func:`near_duplicates`, whose rules all
+    apply. Prefer that function to find groups: the links within one can be the square of its size.
+    """
+    with scratch(documents.sparkSession) as store:
+        *_, sets = _distinct_sets(documents, shingle_words, percent, store)
+        candidates = _candidates(sets, percent, class_limits, store)
+        unsettled = _home_members(candidates, block_size, store).withColumn("settled", F.lit(False))
+        blocks = _visit_blocks(store(_visits(candidates, unsettled)), sets, block_size, store)
+        pairs = blocks.applyInArrow(lambda block: _pairs(block, percent), from_arrow_schema(_PAIRS))
+        return materialize(pairs.distinct())
 
 
 def text_digest(text: Column | str) -> Column:
@@ -87,20 +97,31 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def _links(sets: DataFrame, percent: int, class_limits: tuple[int, ...], block_size: int, store: Store) -> DataFrame:
-    """Verified links that connect exactly what all links between the sets connect."""
-    postings = store(map_batches(sets, partial(_postings, percent=percent, class_limits=class_limits), _POSTINGS))
-    candidates = store(_candidates(postings, store))
-    shingles = sets.select("doc_id", "shingles")
-    share = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_PLACE) / block_size
+def _distinct_sets(documents: DataFrame, shingle_words: int, percent: int, store: Store) -> tuple[DataFrame, ...]:
+    """Each document's digest, each digest's first document, and that one's set; without shingles if it cannot link."""
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("Expected shingle_words >= 1 and 0 < percent <= 100")
+    texts = documents.where(F.isnotnull("doc_id")).select(
+        F.col("doc_id").cast("long"), text_digest("text").alias("digest"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    sized = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
+    copies = store(sized.groupBy("doc_id").agg(F.max("digest").alias("digest"), F.sum("bytes").alias("bytes")))
+    originals = store(copies.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")))
+    (total_bytes,) = copies.agg(F.sum("bytes")).first()
 
-    blocks = _home_blocks(candidates, shingles, share, store)
+    sets = shared_shingles(texts, originals, total_bytes or 0, shingle_words)
+    can_link = (F.col("size") > 0) & (F.octet_length("shingles") / 8 * 100 >= F.col("size") * percent)
+    linkable = {name: F.when(can_link, F.col(name)) for name in ("shingles", "counts")}
+    return copies, originals, store(sets.withColumns(linkable))
+
+
+def _links(sets: DataFrame, candidates: DataFrame, percent: int, block_size: int, store: Store) -> DataFrame:
+    """Verified links that connect exactly what all links between the sets connect."""
+    blocks = _home_blocks(_home_members(candidates, block_size, store), sets)
     verified = store(blocks.applyInArrow(lambda block: _verify_home(block, percent), from_arrow_schema(_VERIFIED)))
-    circle = F.struct("settled", "members", "home").alias("circle")
-    circles = verified.where(F.isnotnull("settled")).select(F.col("node").alias("doc_id"), circle)
+    members = verified.where(F.isnotnull("settled")).withColumnRenamed("node", "doc_id")
 
-    visits = store(_visits(candidates.join(circles, "doc_id")))
-    blocks = _visit_blocks(visits, shingles, share, store)
+    blocks = _visit_blocks(store(_visits(candidates, members)), sets, block_size, store)
     across = blocks.applyInArrow(lambda block: _verify_visit(block, percent), from_arrow_schema(_LINKS))
     return verified.select("node", "parent").unionByName(across)
 
@@ -129,14 +150,16 @@ def _fits_extremes() -> Column:
     return (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
 
 
-def _candidates(postings: DataFrame, store: Store) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, class_limits: tuple[int, ...], store: Store) -> DataFrame:
     """The postings that may have a partner, each with the home that its signature offers."""
+    index = partial(_postings, percent=percent, class_limits=class_limits)
+    postings = store(map_batches(sets.where(F.isnotnull("shingles")), index, _POSTINGS))
     # One number that orders texts by typicality. Should two texts get the same, they merely share a home.
     standing = F.shiftleft("typicality", 48) + F.shiftrightunsigned(F.xxhash64("doc_id"), 16)
     lists = postings.groupBy("signature").agg(*_extremes(), F.max(standing).alias("home"))
     lists = store(lists.where(F.col("weight") > 1).withColumn("salts", F.ceil(F.col("weight") / _POSTINGS_PER_SALT)))
     fitting = look_up(postings.drop("typicality"), lists, ["signature"]).where(_fits_extremes())
-    return fitting.select("signature", "reach", "doc_id", "size", "home", "salts")
+    return store(fitting.select("signature", "reach", "doc_id", "size", "home", "salts"))
 
 
 def _dealt(count: str) -> Column:
@@ -147,18 +170,33 @@ def _each(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _home_blocks(candidates: DataFrame, shingles: DataFrame, share: Column, store: Store) -> GroupedData:
-    """Every candidate text in its block of its home. Those of block 0, a random sample, are in all blocks."""
+def _share_of_block(block_size: int) -> Column:
+    return F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_PLACE) / block_size
+
+
+def _with_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    return texts.join(sets.where(F.isnotnull("shingles")).select("doc_id", "shingles"), "doc_id")
+
+
+def _home_members(candidates: DataFrame, block_size: int, store: Store) -> DataFrame:
+    """Every candidate text with its ``home``, and that home's numbers of ``members`` and ``blocks``."""
     members = store(candidates.groupBy("doc_id", "size").agg(F.max("home").alias("home")))
-    homes = members.groupBy("home").agg(F.count("*").alias("members"), F.ceil(F.sum(share)).alias("blocks"))
-    placed = look_up(members, store(homes.withColumn("weight", F.col("members"))), ["home"])
-    placed = placed.withColumn("sampled", _dealt("blocks") == 0).join(shingles, "doc_id")
+    blocks = F.ceil(F.sum(_share_of_block(block_size))).alias("blocks")
+    homes = members.groupBy("home").agg(F.count("*").alias("members"), F.count("*").alias("weight"), blocks)
+    return look_up(members, store(homes), ["home"])
+
+
+def _home_blocks(members: DataFrame, sets: DataFrame) -> GroupedData:
+    """Every member in its block of its home. Those of block 0, a random sample, are in all blocks."""
+    placed = _with_shingles(members.withColumn("sampled", _dealt("blocks") == 0), sets)
     block = F.explode(F.when(F.col("sampled"), _each("blocks")).otherwise(F.array(_dealt("blocks"))))
     return placed.withColumn("block", block).groupBy("home", "block")
 
 
-def _visits(postings: DataFrame) -> DataFrame:
+def _visits(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Which texts still have candidates, and where they meet: the greater of two circles hosts the lesser."""
+    circles = members.select("doc_id", F.struct("settled", "members", "home").alias("circle"))
+    postings = candidates.join(circles, "doc_id")
     present = postings.groupBy("signature", "salts", F.col("circle").alias("other")).agg(*_extremes())
     present = present.withColumn("salt", F.explode(_each("salts"))).drop("salts")
     own, other = F.col("circle"), F.col("other")
@@ -171,15 +209,15 @@ def _visits(postings: DataFrame) -> DataFrame:
     )
 
 
-def _visit_blocks(visits: DataFrame, shingles: DataFrame, share: Column, store: Store) -> GroupedData:
+def _visit_blocks(visits: DataFrame, sets: DataFrame, block_size: int, store: Store) -> GroupedData:
     """Every block of a venue's hosts together with every block of its guests."""
-    is_host, is_guest = F.col("is_host"), F.col("is_guest")
+    is_host, is_guest, share = F.col("is_host"), F.col("is_guest"), _share_of_block(block_size)
     venues = visits.groupBy("venue").agg(
         F.count("*").alias("weight"),
         F.ceil(F.sum(F.when(is_host, share))).alias("host_blocks"),
         F.ceil(F.sum(F.when(is_guest, share))).alias("guest_blocks"),
     )
-    placed = look_up(visits, store(venues.dropna()), ["venue"]).join(shingles, "doc_id")
+    placed = _with_shingles(look_up(visits, store(venues.dropna()), ["venue"]), sets)
     as_host = F.transform(_each("guest_blocks"), lambda guests: guests * F.col("host_blocks") + _dealt("host_blocks"))
     as_guest = F.transform(_each("host_blocks"), lambda hosts: _dealt("guest_blocks") * F.col("host_blocks") + hosts)
     meetings = F.when(~is_guest, as_host).when(~is_host, as_guest).otherwise(F.array_union(as_host, as_guest))
@@ -193,7 +231,7 @@ def _verify_home(block: pa.Table, percent: int) -> pa.Table:
     the most links in the sample, which is the same text in every block.
     """
     block = block.sort_by("doc_id")
-    similar = _similar(block, percent)
+    similar = _similarities(block, percent) > 0
     roots, sampled = _roots(similar), block["sampled"].to_numpy()
     settled = np.full(len(block), block["blocks"][0].as_py() == 1)
     if sampled.any():
@@ -204,11 +242,19 @@ def _verify_home(block: pa.Table, percent: int) -> pa.Table:
 
 def _verify_visit(block: pa.Table, percent: int) -> pa.Table:
     block = block.sort_by("doc_id")
-    return pa.table([block["doc_id"], block["doc_id"].take(_roots(_similar(block, percent)))], _LINKS)
+    return pa.table([block["doc_id"], block["doc_id"].take(_roots(_similarities(block, percent) > 0))], _LINKS)
+
+
+def _pairs(block: pa.Table, percent: int) -> pa.Table:
+    block = block.sort_by("doc_id")
+    meet = np.outer(block["is_host"].to_numpy(), block["is_guest"].to_numpy())
+    similarities = np.triu(_similarities(block, percent) * (meet | meet.T), 1)
+    first, second = np.nonzero(similarities)
+    return pa.table([block["doc_id"].take(first), block["doc_id"].take(second), similarities[first, second]], _PAIRS)
 
 
-def _similar(block: pa.Table, percent: int) -> np.ndarray:
-    """Which of a block's sets link, by their exact overlaps: a product of incidence matrices, strip by strip."""
+def _similarities(block: pa.Table, percent: int) -> np.ndarray:
+    """The similarities of a block's sets, 0 below the threshold. Overlaps are products of incidence matrices."""
     shingles, owners = unpack(block["shingles"], np.uint64)
     order = np.argsort(shingles)
     holders = np.diff(run_starts(shingles[order]), append=len(order))
@@ -222,7 +268,8 @@ def _similar(block: pa.Table, percent: int) -> np.ndarray:
         overlap += strip @ strip.T
     sizes = block["size"].to_numpy()
     np.fill_diagonal(overlap, sizes)
-    return 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
+    union = sizes[:, None] + sizes - overlap
+    return np.where(100 * overlap >= percent * union, overlap / union, 0)
 
 
 def _roots(similar: np.ndarray) -> np.ndarray:

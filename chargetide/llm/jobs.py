@@ -32,8 +32,8 @@ WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY coalesce(text, '')) AS n_copies
-    FROM documents
+        count(*) OVER same_text AS n_copies, min(doc_id) OVER same_text AS original_id
+    FROM documents WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
         unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
@@ -49,8 +49,8 @@ WITH RECURSIVE words AS (
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM words UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id, n_copies
-FROM reached JOIN words USING (doc_id) LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n, n_copies
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id, n_copies, original_id
+FROM reached JOIN words USING (doc_id) LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n, n_copies, original_id
 """
 
 DOCUMENTS_WITHOUT_BOILERPLATE_SQL = r"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargetide.llm import jobs
 from chargetide.llm.components import smallest_reachable
-from chargetide.llm.jaccard_join import near_duplicates
+from chargetide.llm.jaccard_join import near_duplicates, similar_pairs
 from chargetide.llm.prefixes import signatures
 from chargetide.llm.tables import look_up
 from chargetide.llm.words import spaced_words
@@ -88,6 +88,15 @@ def test_groups_match_brute_force_when_every_token_is_frequent(spark):
     assert 20 < len({root for _, root in expected}) < 280
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    draw = random.Random(4)
+    sets = [{*draw.sample(range(16), draw.randint(8, 14)), 100 + n} for n in range(80)]
+    texts = [" ".join(map(str, words)) for words in sets]
+    found = similar_pairs(documents(spark, texts + texts[:3]), 1, 60, class_limits=(5, 55), block_size=8)
+    measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(80), 2)]
+    assert sorted(found.collect()) == [pair for pair in measured if pair[2] >= 0.6] != []
+
+
 def test_null_and_repeated_ids(spark):
     rows = table(spark, "doc_id long, text string", [(None, "a b"), (4, "a b"), (4, "a b"), (-2, "A  b"), (5, "a b")])
     assert values(near_duplicates(rows), "doc_id", "component_id", "n_copies", by="doc_id") == [

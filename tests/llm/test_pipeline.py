@@ -18,7 +18,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     clean = [(n, f"{menu}\n{prose(n, 200, lang)}", lang, "site") for n, lang in enumerate(["aa", "bb"] * 5)]
     clean += [(10, prose(10, 50_000), None, None)]
     planted = [
-        [(20, None, "aa", "site"), (21, "", "aa", "site"), (22, "1 2 3"), (23, "это совсем другой язык")],
+        [(20, None, "aa", "site"), (21, "", "aa", "site"), (22, "1 2 3"), (23, "совсем другой язык")],
         [(30, f"{menu}\n", "aa", "site")],
         [(40, prose(0, 200)), (41, edited(prose(2, 200), 0, 3)), clean[4], (None, prose(42, 80))],
         [(50, f"{prose(50, 100)} {item} {prose(51, 100)}")],
