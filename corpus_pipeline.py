@@ -87,10 +87,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder, storing each one's result under its name."""
+    """Apply the stages to the ``documents`` in a folder, storing each one's result under its name.
+
+    Nothing is replaced, so ``output_dir`` must not hold an earlier run.
+    """
     docs, output = read_table(Folder(spark, sf_dir), "documents"), Folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = output.write_parquet(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(output.path(name))
+        docs = spark.read.parquet(output.path(name))
     return docs
 
 
