@@ -87,7 +87,7 @@ def assign_shards(
 
     hashed = wrapped(rows, hash=_hash(key), slot=_prefix(_hash(key), F.lit(bits)), n_bytes=_bytes(size))
     own = F.filter("entries", lambda entry: _prefix(F.col("hash"), entry["depth"]) == entry["bucket"])
-    placed = hashed.join(slots, "slot").select("row", "n_bytes", F.inline(own))
+    placed = hashed.join(slots, "slot").withColumn("own", F.get(own, 0)).select("row", "n_bytes", "own.*")
     crowded = F.isnotnull("per_shard") if any_overflow else None
     paged = by_group_size(placed, crowded, lambda fitting: fitting.withColumn("page", F.lit(0)), _overflow_pages)
     name = F.concat_ws("-", F.overlay(F.bin(bucket), F.lit("h"), 1), F.nullif(F.col("page"), F.lit(0)))
