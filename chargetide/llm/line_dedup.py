@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetide.functions.numeric import or_zero
 from chargetide.llm.tables import look_up, unwrapped, wrapped
-from chargetide.sources.storage import Store, materialize, scratch
+from chargetide.sources.storage import materialize, scratch
 
 _PADDING = " \t\r\f\v"
 
+# So many of the largest sites are cleaned where their pages lie, by a broadcast of at most so many lines each.
+_LARGE_SITES = 2_000
+_LINES_PER_LARGE_SITE = 1_000
+
 
 def remove_boilerplate(
     pages: DataFrame, host: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 5
@@ -26,24 +31,27 @@ def remove_boilerplate(
     """
     if not 0 <= max_ratio <= 1 or min_pages < 1:
         raise ValueError("Expected 0 <= max_ratio <= 1 and min_pages >= 1")
-    site = F.xxhash64(host)
-    keyed = wrapped(pages, site=site, page=F.xxhash64("doc_id", "text"), lines=F.split("text", "\n"))
+    keyed = wrapped(pages, site=F.xxhash64(host), page=F.xxhash64("doc_id", "text"), lines=F.split("text", "\n"))
     with scratch(pages.sparkSession) as store:
         hashed = store(keyed.select("site", "page", F.transform("lines", _line_hash).alias("lines")))
-        boilerplate = _boilerplate(hashed, max_ratio, min_pages, store)
-        lines = hashed.select("site", "page", F.posexplode("lines").alias("place", "line")).dropna()
-        found = look_up(lines, boilerplate, ["site", "line"])
-        removals = materialize(found.groupBy("site", "page").agg(F.collect_set("place").alias("removed")))
-
-    # The text is shuffled once, as its lines, and by page rather than by site.
-    split = keyed.withColumn("row", F.col("row").withField("text", F.lit(None).cast("string")))
-    lines, removed = F.col("lines"), F.coalesce("removed", F.array())
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed), lambda n: lines[n])
+        sites = store(hashed.groupBy("site").agg(F.count("*").alias("site_pages"), F.count("*").alias("weight")))
+        boilerplate = store(_boilerplate(hashed, sites, max_ratio, min_pages))
+        large_sites = F.broadcast(materialize(_large_sites(sites, boilerplate)))
+        removals = materialize(_removals(hashed.join(large_sites, "site", "left_anti"), boilerplate))
+
+    split, lines = keyed.withColumn("row", F.col("row").withField("text", F.lit(""))), F.col("lines")
+    not_listed = F.filter(lines, lambda line: ~F.array_contains("listed", _line_hash(line)).eqNullSafe(True))
+    in_place = split.join(large_sites, "site").select("row", lines, not_listed.alias("kept"))
+
+    # The pages of all other sites are shuffled once, by page rather than by site.
+    places = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), F.coalesce("removed", F.array()))
+    moved = split.join(large_sites, "site", "left_anti").join(removals, ["site", "page"], "left")
+    moved = moved.select("row", lines, F.transform(places, lambda place: lines[place]).alias("kept"))
     return unwrapped(
-        split.join(removals, ["site", "page"], "left"),
-        text=F.array_join(kept, "\n"),
-        n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
-        lines_removed=F.array_size(removed),
+        in_place.unionByName(moved),
+        text=F.array_join("kept", "\n"),
+        n_lines=or_zero(F.array_size(lines)),
+        lines_removed=or_zero(F.array_size(lines) - F.array_size("kept")),
     )
 
 
@@ -53,10 +61,25 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, store: Store) -> DataFrame:
+def _boilerplate(pages: DataFrame, sites: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Each site's boilerplate lines, with the number of pages that have them as ``weight``."""
-    sites = pages.groupBy("site").agg(F.count("*").alias("site_pages"), F.count("*").alias("weight"))
     contained = pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
     repeated = contained.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    frequent = look_up(repeated, store(sites), ["site"]).where(F.col("count") / F.col("site_pages") > max_ratio)
-    return store(frequent.select("site", "line", F.col("count").alias("weight")))
+    frequent = look_up(repeated, sites, ["site"]).where(F.col("count") / F.col("site_pages") > max_ratio)
+    return frequent.select("site", "line", F.col("count").alias("weight"))
+
+
+def _large_sites(sites: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The largest sites that have few boilerplate lines, with all of those ``listed``."""
+    counted = sites.join(boilerplate.groupBy("site").count(), "site", "left")
+    by_size = counted.where(or_zero("count") <= _LINES_PER_LARGE_SITE).orderBy(F.desc("site_pages"), "site")
+    chosen = by_size.limit(_LARGE_SITES).select("site")
+    own_lines = chosen.unionByName(boilerplate.join(F.broadcast(chosen), "site"), allowMissingColumns=True)
+    return own_lines.groupBy("site").agg(F.collect_list("line").alias("listed"))
+
+
+def _removals(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Per page that has boilerplate, the places of the lines to be ``removed``."""
+    lines = pages.select("site", "page", F.posexplode("lines").alias("place", "line")).dropna()
+    found = look_up(lines, boilerplate, ["site", "line"])
+    return found.groupBy("site", "page").agg(F.collect_set("place").alias("removed"))

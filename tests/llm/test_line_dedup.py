@@ -1,8 +1,9 @@
 """Boilerplate removal."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from chargetide.llm import jobs
+from chargetide.llm import jobs, line_dedup
 from chargetide.llm.line_dedup import remove_boilerplate
 from chargetide.llm.tables import url_host
 from tests.llm.corpus import in_duckdb
@@ -11,7 +12,13 @@ from tests.support import assert_same, table, values
 PAGES = "doc_id long, source string, text string"
 
 
-def test_a_line_is_boilerplate_only_on_the_site_where_it_exceeds_the_ratio(spark):
+@pytest.fixture(params=["cleaned in place", "shuffled"])
+def either_plan(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(line_dedup, "_LINES_PER_LARGE_SITE", 0)
+
+
+def test_a_line_is_boilerplate_only_on_the_site_where_it_exceeds_the_ratio(spark, either_plan):
     rows = [(0, "a", "menu\nown\n\nhalf"), (1, "a", " menu\r\n\nhalf\nmenu"), (2, "a", "menu"), (3, "a", None)]
     rows += [(4, "b", "menu\nmenu\nmenu"), (5, "b", "other"), (6, "b", ""), (7, "c", "menu")]
     cleaned = remove_boilerplate(table(spark, PAGES, rows), max_ratio=0.5, min_pages=2)
@@ -27,7 +34,7 @@ def test_a_line_is_boilerplate_only_on_the_site_where_it_exceeds_the_ratio(spark
     ]
 
 
-def test_null_keys_repeated_rows_a_long_page_and_clashing_columns(spark):
+def test_null_keys_repeated_rows_a_long_page_and_clashing_columns(spark, either_plan):
     long_page = "\n".join(f"top\nline {n}" for n in range(50_000))
     rows = table(spark, PAGES, [(None, None, "top\nx"), (None, None, "top\nx"), (1, None, long_page)])
     extras = {name: F.lit(name) for name in ("row", "site", "page", "lines", "a.b", "n_lines")}
