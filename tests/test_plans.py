@@ -53,7 +53,7 @@ def test_readings_are_shuffled_by_tick_when_pooled_or_when_an_hour_is_too_large(
         spark.conf.set(GROUP_LIMIT_SETTING, limit)
         try:
             plan = plan_of(utilization.hourly_utilization(Datasets(spark, folder).feed, keys))
-            return [dealt_by for dealt_by in shuffle_keys(plan) if dealt_by != ["zone_id"]][-1]
+            return [dealt_by for dealt_by in shuffle_keys(plan) if "zone_id" not in dealt_by][-1]
         finally:
             spark.conf.unset(GROUP_LIMIT_SETTING)
 
