@@ -63,13 +63,15 @@ def test_demand_model_uses_the_features_at_hand_and_clips_only_its_predictions(s
     assert [predicted[step] for step in (0, 120, 167)] == pytest.approx([0.2, 0.8, 1.0], abs=0.03)
 
 
-def test_demand_forecast_grows_all_trees_and_reports_its_held_out_error(spark, medium_dir, tmp_path):
-    rows = forecasting.demand_forecast(spark, medium_dir, str(tmp_path)).toPandas()
+def test_demand_forecast_grows_all_trees_and_reports_its_held_out_error(spark, medium_dir, tmp_path, pytestconfig):
+    assert Settings().trees == 300
+    settings = Settings() if pytestconfig.getoption("--thorough") else Settings(trees=40)
+    rows = forecasting.demand_forecast(spark, medium_dir, str(tmp_path), settings).toPandas()
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
     ratio = rmse(test.u_pred - test.u_actual) / rmse(train.u_actual.mean() - test.u_actual)
     report = spark.read.csv(str(tmp_path / outputs.FORECAST_ERROR), header=True, inferSchema=True).first()
     assert ratio <= 0.6
-    assert (report.trees, report.bound, report.within_bound) == (300, 0.6, True)
+    assert (report.trees, report.bound, report.within_bound) == (settings.trees, 0.6, True)
     assert (report.rmse, report.error_ratio) == pytest.approx((rmse(test.u_pred - test.u_actual), ratio))
 
 
