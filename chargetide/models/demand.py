@@ -1,23 +1,23 @@
 """The demand model: boosted trees that predict a slot's utilization from the rest of its base row."""
 
 import logging
-import math
 import uuid
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named, single_row
 from chargetide.functions.numeric import clamp, finite
+from chargetide.models.boosting import boost
 from chargetide.models.fitting import feature_vector
 from chargetide.operators.evaluation import accuracy_measures
 from chargetide.operators.pricing import predicted_queue
 from chargetide.operators.splits import TRAIN, stratified_split
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, Settings
-from chargetide.sources.storage import Folder, MissingInputError, materialize, shared_folder
+from chargetide.sources.storage import Folder, MissingInputError, materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,6 @@ FEATURES = (*SLOT, "is_weekend", "is_peak_hour", *LOAD_COLUMNS)
 HELD_OUT_BOUND = 0.6
 NEW_NETWORK_BOUND = 0.85
 
-_ROWS_PER_PARTITION = 100_000
 _MANIFEST = "features array<string>, training_mean double, trees_folder string"
 
 
@@ -53,28 +52,15 @@ class DemandModel:
 
     def fit(self, train: DataFrame, keys: Keys = NETWORK) -> "DemandModel":
         """Grow all ``trees`` on the base rows that have a finite utilization, and return this model."""
-        settings = self.settings
         self.features = tuple(name for name in self.features if name in train.columns)
         train = with_target(train)
         rows, self.training_mean = train.agg(F.count("*"), F.avg(TARGET)).first()
         if not rows or not self.features:
             raise NothingToLearnError("The demand model needs at least one training row and one feature")
 
-        # MLlib samples by partition and position, so both are made to depend on the data alone.
         identity = [*keys, "time_step"]
-        ordered = train.repartition(math.ceil(rows / _ROWS_PER_PARTITION), *identity).sortWithinPartitions(*identity)
-        examples = ordered.select(self._vector().alias("features"), F.col(TARGET).alias("label"))
-        # Boosting cuts its lineage in the checkpoint folder every ten trees.
-        shared_folder(train.sparkSession)
-        boosting = GBTRegressor(
-            maxIter=settings.trees,
-            maxDepth=settings.tree_depth,
-            stepSize=settings.tree_rate,
-            subsamplingRate=settings.tree_sampling,
-            featureSubsetStrategy=str(float(settings.tree_sampling)),
-            seed=settings.seed,
-        )
-        self.trees = boosting.fit(examples)
+        examples = train.select(*identity, self._vector().alias("features"), F.col(TARGET).alias("label"))
+        self.trees = boost(examples, identity, self.settings)
         return self
 
     def predict(self, slots: DataFrame) -> DataFrame:

@@ -51,8 +51,9 @@ class Settings:
     train_ratio: float = 0.6
     seed: int = 42
 
-    # The boosted demand model.
+    # The boosted demand model. The trees of one round learn from the same residuals, in the same passes.
     trees: int = 300
+    trees_per_round: int = 20
     tree_depth: int = 6
     tree_rate: float = 0.05
     tree_sampling: float = 0.8
@@ -69,7 +70,7 @@ class Settings:
             "max_steps >= 1": self.max_steps is None or self.max_steps >= 1,
             "convergence_window >= 2": self.convergence_window >= 2,
             "0 < train_ratio < 1": 0 < self.train_ratio < 1,
-            "trees and tree_depth >= 1": min(self.trees, self.tree_depth) >= 1,
+            "trees, trees_per_round and tree_depth >= 1": min(self.trees, self.trees_per_round, self.tree_depth) >= 1,
             "0 < tree_rate <= 1": 0 < self.tree_rate <= 1,
             "0 < tree_sampling <= 1": 0 < self.tree_sampling <= 1,
         }

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargetide.frames import segment
-from chargetide.models import clusters, demand, load_forecast, zone_forecasts
+from chargetide.models import boosting, clusters, demand, load_forecast, zone_forecasts
 from chargetide.operators import splits
 from chargetide.plans import forecasting, outputs
 from chargetide.plans.datasets import Datasets
@@ -63,6 +63,23 @@ def test_demand_model_uses_the_features_at_hand_and_clips_only_its_predictions(s
     assert [predicted[step] for step in (0, 120, 167)] == pytest.approx([0.2, 0.8, 1.0], abs=0.03)
 
 
+def test_rounds_hold_all_trees_and_weigh_as_much_as_their_trees_in_a_row():
+    assert boosting.rounds(Settings(trees=5, trees_per_round=2, tree_rate=0.5)) == [(2, 1.0), (2, 0.75), (1, 0.5)]
+    assert boosting.rounds(Settings(trees=3, trees_per_round=1, tree_rate=0.25)) == [(1, 1.0), (1, 0.25), (1, 0.25)]
+    assert sum(size for size, _ in boosting.rounds(Settings())) == 300
+
+
+def test_each_round_learns_what_the_rounds_before_left(spark):
+    # Utilization is the sum of two steps. The first stumps take the larger, and later ones 7/8 of the smaller.
+    utilizations = [0.2 + 0.4 * (hour >= 12) + 0.14 * (day >= 5) for hour in range(24) for day in range(7)]
+    base = table(spark, schemas.BASE, base_rows(utilizations))
+    settings = Settings(trees=5, trees_per_round=2, tree_depth=1, tree_rate=0.5, tree_sampling=1)
+    model = demand.DemandModel(settings, ["hour_of_day", "day_of_week"]).fit(base)
+    left = [(0.1 if day >= 5 else -0.04) / 8 for _ in range(24) for day in range(7)]
+    assert model.trees.getNumTrees == 5
+    assert values(model.predict(base), "u_pred", by="time_step") == pytest.approx(np.subtract(utilizations, left))
+
+
 def test_demand_forecast_grows_all_trees_and_reports_its_held_out_error(spark, medium_dir, tmp_path, pytestconfig):
     assert Settings().trees == 300
     settings = Settings() if pytestconfig.getoption("--thorough") else Settings(trees=40)
