@@ -15,7 +15,11 @@ _LINES_PER_LARGE_SITE = 1_000
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    pages: DataFrame,
+    host: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 5,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from each page (``doc_id``, ``text``) the lines that more than ``max_ratio`` of its host's pages contain.
 
@@ -24,6 +28,9 @@ def remove_boilerplate(
     however often it has it. The result has every row and column of ``pages``, with the shortened
     ``text``, ``n_lines`` (before) and ``lines_removed``, which replace any columns of those names.
 
+    With ``copies_count_once``, a host's pages with the very same text are counted as one page, in both
+    parts of the ratio. Use it before deduplication, or an article that was fetched often is all boilerplate.
+
     Blank lines always stay, as does a line exactly at the ratio. A page of nothing but boilerplate
     becomes empty. A null text stays null, has no lines, and still counts as a page. Pages without a
     host form one site. Repeated rows are so many pages, a null id is no obstacle, texts of any length
@@ -31,11 +38,13 @@ def remove_boilerplate(
     """
     if not 0 <= max_ratio <= 1 or min_pages < 1:
         raise ValueError("Expected 0 <= max_ratio <= 1 and min_pages >= 1")
-    keyed = wrapped(pages, site=F.xxhash64(host), page=F.xxhash64("doc_id", "text"), lines=F.split("text", "\n"))
+    keyed = wrapped(pages, site=F.xxhash64(host), content=F.xxhash64("text"), lines=F.split("text", "\n"))
+    keyed = keyed.withColumn("page", F.xxhash64("row.doc_id", "content"))
     with scratch(pages.sparkSession) as store:
-        hashed = store(keyed.select("site", "page", F.transform("lines", _line_hash).alias("lines")))
-        sites = store(hashed.groupBy("site").agg(F.count("*").alias("site_pages"), F.count("*").alias("weight")))
-        boilerplate = store(_boilerplate(hashed, sites, max_ratio, min_pages))
+        hashed = store(keyed.select("site", "page", "content", F.transform("lines", _line_hash).alias("lines")))
+        counted = hashed.drop("page").distinct() if copies_count_once else hashed
+        sites = store(counted.groupBy("site").agg(F.count("*").alias("site_pages"), F.count("*").alias("weight")))
+        boilerplate = store(_boilerplate(counted, sites, max_ratio, min_pages))
         large_sites = F.broadcast(materialize(_large_sites(sites, boilerplate)))
         removals = materialize(_removals(hashed.join(large_sites, "site", "left_anti"), boilerplate))
 

@@ -48,6 +48,13 @@ def test_null_keys_repeated_rows_a_long_page_and_clashing_columns(spark, either_
     assert remove_boilerplate(rows.limit(0)).isEmpty()
 
 
+def test_copies_can_count_as_one_page_in_both_parts_of_the_ratio(spark, either_plan):
+    texts = ["article\nits end"] * 20 + ["menu\nfirst", "menu\nsecond", "menu\nsecond", "menu\nthird", None, None]
+    pages = table(spark, PAGES, [(n, "a", text) for n, text in enumerate(texts)])
+    cleaned = remove_boilerplate(pages, max_ratio=0.5, min_pages=2, copies_count_once=True)
+    assert values(cleaned, "text", by="doc_id") == [*texts[:20], "first", "second", "second", "third", None, None]
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["http://www.A.example/x", "https://a.example:8080/y?z", "http://b.example/", "no url"]
     pages = table(spark, "doc_id long, url string, text string", [(n, url, f"nav\n{n}") for n, url in enumerate(urls)])
