@@ -37,11 +37,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, bring ``n_chars`` up to date, and drop what is left null or blank.
 
-    Documents without a source are one site, and repeated rows count as so many of its pages.
+    Documents without a source are one site. Repeated rows and other exact copies count as one of its
+    pages, so however often an article was fetched, it reaches the next stage, which keeps it once.
     """
     # The old text is not carried along in the row, which would shuffle it twice.
     pages = _beside(docs, "doc_id", "source", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
-    kept = line_dedup.remove_boilerplate(pages).where(F.col("text").rlike(r"\S"))
+    kept = line_dedup.remove_boilerplate(pages, copies_count_once=True).where(F.col("text").rlike(r"\S"))
     return unwrapped(kept, text=F.col("text"), n_chars=F.char_length("text").cast("long"))
 
 
