@@ -23,6 +23,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
         [(40, prose(0, 200)), (41, edited(prose(2, 200), 0, 3)), clean[4], (None, prose(42, 80))],
         [(50, f"{prose(50, 100)} {item} {prose(51, 100)}")],
     ]
+    # A third of the corpus is one article, fetched again and again from its site.
+    planted[2] += [(100 + n, *clean[6][1:]) for n in range(11)]
     extras = {name: F.lit(name) for name in ("score", "row", "n_lines", "place", "contaminated", "length")}
     documents = table(spark, DOCUMENTS, clean + sum(planted, [])).withColumns(extras)
     folder = corpus_folder(spark, tmp_path, documents, [(1, item)])
