@@ -92,6 +92,22 @@ def similar_pairs(
         return materialize(pairs.distinct())
 
 
+def with_link_counts(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``n_links`` to the result of :func:`near_duplicates`, given the :func:`similar_pairs` of the same documents.
+
+    It is the number of other documents that a document links to directly, its exact copies and those of
+    its partners included. Copies are counted without being paired, and a text without words has no link.
+    """
+    texts = groups.where((F.col("doc_id") == F.col("original_id")) & (F.col("n_shingles") > 0))
+    ends = pairs.select("doc_id", "other_id").union(pairs.select("other_id", "doc_id"))
+    linked = ends.groupBy("doc_id").agg(F.count("*").alias("weight")).join(texts.select("doc_id", "n_copies"), "doc_id")
+    partners = look_up(ends, materialize(linked), ["doc_id"]).groupBy(F.col("other_id").alias("original_id"))
+    counted = texts.join(partners.agg(F.sum("n_copies").alias("others")), "original_id", "left")
+    n_links = (F.col("n_copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+    by_text = materialize(counted.select("original_id", n_links, F.col("n_copies").alias("weight")))
+    return look_up(groups, by_text, ["original_id"], "left").fillna(0, "n_links").select(*groups.columns, "n_links")
+
+
 def text_digest(text: Column | str) -> Column:
     """The SHA-256 of a text, null counting as empty."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))

@@ -96,6 +96,13 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(Folder(spark, input_dir), "documents"))
 
 
+def near_duplicate_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every link between different texts under ``links``, and give each document's group and number of links."""
+    documents = read_table(Folder(spark, input_dir), "documents")
+    pairs = Folder(spark, output_dir).write_parquet(jaccard_join.similar_pairs(documents), "links")
+    return jaccard_join.with_link_counts(jaccard_join.near_duplicates(documents), pairs)
+
+
 def documents_without_boilerplate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove from every document the lines that more than 1% of its source's documents contain."""
     documents = read_table(Folder(spark, input_dir), "documents")

@@ -97,6 +97,18 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert sorted(found.collect()) == [pair for pair in measured if pair[2] >= 0.6] != []
 
 
+def test_links_are_counted_through_copies_but_not_along_chains(spark, tmp_path):
+    # Each text of the chain is similar to the next, but not to the one after that.
+    first, middle, last = (" ".join(prose(5, 130).split()[n : n + 100]) for n in (0, 11, 22))
+    texts = [first, first, first, middle, last, last, prose(6, 50), None, "", ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.near_duplicate_links(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values(found, "n_links", by="doc_id") == [3, 3, 3, 5, 2, 2, 0, 0, 0, 0]
+    assert values(found, "component_id", by="doc_id") == [0, 0, 0, 0, 0, 0, 6, 7, 8, 9]
+    links = spark.read.parquet(str(tmp_path / "out" / "links"))
+    assert values(links, "doc_id", "other_id", by="doc_id") == [(0, 3), (3, 4)]
+
+
 def test_null_and_repeated_ids(spark):
     rows = table(spark, "doc_id long, text string", [(None, "a b"), (4, "a b"), (4, "a b"), (-2, "A  b"), (5, "a b")])
     assert values(near_duplicates(rows), "doc_id", "component_id", "n_copies", by="doc_id") == [
