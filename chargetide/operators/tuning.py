@@ -4,10 +4,13 @@ Each step's gain decides the next step's parameters, which no window can express
 steps are gathered into an array and folded by a Spark expression built from the same formulas as
 fixed pricing. The fold yields only the parameter path; scoring and the convergence tests are
 ordinary columns and windows on top of it. A series has one step per slot (168 at most) or per
-calendar hour, so the array's length does not depend on how much data the series has.
+calendar hour. A long history is folded in stretches of bounded length, all series side by side,
+and each stretch starts from the state at which the one before ended.
 """
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +23,21 @@ from chargetide.functions.arrays import let, scan
 from chargetide.operators.convergence import stop_at_convergence
 from chargetide.operators.pricing import score
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
+from chargetide.sources.storage import Folder, materialize
 
 # What a step takes over from the one before it.
 STATE_COLUMNS = (*PARAMETERS, "memory")
 
+_STEPS_PER_STRETCH = 1_024
 
-def tune(steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
+
+def tune(steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS, longest: int = 0) -> DataFrame:
     """Run the loop over each series' steps, up to its last step or until it converges.
 
     Every step comes back scored, with the parameters that priced it and a ``converged`` flag.
     See :func:`follow_parameters` for the input.
     """
-    return stop_at_convergence(follow_parameters(steps, keys, settings), keys, settings)
+    return stop_at_convergence(follow_parameters(steps, keys, settings, longest), keys, settings)
 
 
 def first_steps(steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,13 +45,17 @@ def first_steps(steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return steps if settings.max_steps is None else steps.where(F.col("step") < settings.max_steps)
 
 
-def follow_parameters(steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
+def follow_parameters(
+    steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS, longest: int = 0
+) -> DataFrame:
     """Price and score all steps in order, updating the parameters after each.
 
     ``steps`` are rows of :func:`~chargetide.operators.pricing.as_steps`; the parameters on a
     series' first row start the run. Three more columns are optional: ``regime`` overrules the
     thresholds, ``advice`` holds deltas to use instead of the rule's, and ``memory`` on the first
     row resumes an earlier run from that row's output.
+
+    For series that outgrow a week of slots, ``longest`` is a number of steps that none exceeds.
     """
     steps = first_steps(steps, settings)
     defaults = {"regime": formulas.regime_of(F.col("u_pred"), settings), "memory": monitor.blank_memory()}
@@ -74,20 +84,29 @@ def _gain(parameters: Column, step: Column, settings: Settings) -> Column:
     return let(formulas.price(regime, step["u_pred"], parameters["alpha"], parameters["beta"], settings), at_price)
 
 
-def _walk(steps: DataFrame, keys: Keys, state: Keys, advance: Callable[[Column, Column], Column]) -> DataFrame:
+def _walk(
+    steps: DataFrame, keys: Keys, state: Keys, advance: Callable[[Column, Column], Column], longest: int = 0
+) -> DataFrame:
     """Fold each series in step order: one row per step, with the state ``before`` and ``after`` its ``item``."""
     others = [column for column in steps.columns if column not in (*keys, *state, "step")]
-    series = steps.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("step", *others))).alias("item"),
-        F.min_by(F.struct(*state), "step").alias("start"),
-    )
-    length = F.size("item")
+    items = F.sort_array(F.collect_list(F.struct("step", *others))).alias("item")
+    start, length = F.min_by(F.struct(*state), "step").alias("start"), F.size("item")
+    states = scan(F.col("item"), F.col("start"), advance)
+
+    if longest <= _STEPS_PER_STRETCH:
+        folded = [steps.groupBy(*keys).agg(items, start).where(length > 0).withColumn("states", states)]
+    else:
+        gathered = steps.groupBy(*keys, F.floor(F.col("step") / _STEPS_PER_STRETCH).alias("stretch")).agg(items, start)
+        stretches, folded = Folder(steps.sparkSession).write_parquet(gathered, "stretches", ["stretch"]), []
+        for number in range(math.ceil(longest / _STEPS_PER_STRETCH)):
+            stretch = stretches.where(F.col("stretch") == number)
+            if folded:
+                reached = folded[-1].select(*keys, F.element_at("states", -1).alias("start"))
+                stretch = stretch.drop("start").join(reached, list(keys))
+            folded.append(materialize(stretch.select(*keys, "item", states.alias("states"))))
+
     before, after = F.slice("states", 1, length).alias("before"), F.slice("states", 2, length).alias("after")
-    return (
-        series.where(length > 0)
-        .withColumn("states", scan(F.col("item"), F.col("start"), advance))
-        .select(*keys, F.inline(F.arrays_zip("item", before, after)))
-    )
+    return reduce(DataFrame.unionByName, folded).select(*keys, F.inline(F.arrays_zip("item", before, after)))
 
 
 def trend_signals(scored: DataFrame, keys: Keys = NETWORK) -> DataFrame:

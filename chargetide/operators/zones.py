@@ -54,15 +54,19 @@ def tariff_card(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return pricing.tariff_card(slots, settings)
 
 
-def adaptive_tariffs(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tune every zone over its own hours, pricing each from the day before, and sum up each run."""
+def adaptive_tariffs(hours: DataFrame, settings: Settings = DEFAULTS, calendar: DataFrame | None = None) -> DataFrame:
+    """Tune every zone over its own hours, pricing each from the day before, and sum up each run.
+
+    Giving the ``calendar`` that the hours come from saves a pass over them to see how long a run can be.
+    """
+    longest = (hours if calendar is None else calendar).select("hour_start").distinct().count()
     outcomes = (
         measured(hours)
         .withColumn("u_pred", clip(hours_ago(24), 0.0, 1.0))
         .transform(pricing.as_steps, ZONE, settings, order_by=["hour_no"], utilization="utilization")
         .select(*ZONE, "step", "u_pred", "u_actual", "q_actual", "baseline_queue", "demand_volume")
         .transform(pricing.with_default_parameters, settings)
-        .transform(tuning.tune, ZONE, settings)
+        .transform(tuning.tune, ZONE, settings, longest)
     )
     steps_run, *ending = named(run_measures(outcomes))
     revenues = (F.sum(name).alias(name) for name in ("revenue_baseline", "revenue_new"))

@@ -98,7 +98,9 @@ def random_series(draw, network_id):
     return steps
 
 
-def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark):
+@pytest.mark.parametrize("stretch", [90, 29])
+def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monkeypatch, stretch):
+    monkeypatch.setattr(tuning, "_STEPS_PER_STRETCH", stretch)
     draw = random.Random(11)
     networks = [random_series(draw, network_id) for network_id in range(120)]
     expected = pa.Table.from_pylist([row for steps in networks for row in tune_by_hand(steps, window=5)])
@@ -106,7 +108,7 @@ def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark):
 
     rows = [step for steps in networks for step in steps]
     draw.shuffle(rows)
-    outcomes = tuning.tune(table(spark, ADVISED_STEPS, rows), settings=Settings(convergence_window=5))
+    outcomes = tuning.tune(table(spark, ADVISED_STEPS, rows), settings=Settings(convergence_window=5), longest=90)
     compared = ["network_id", "step", "epsilon", "alpha", "beta", "revenue_gain_pct", "utilization_new", "converged"]
     assert_same(outcomes.select(compared), expected.select(compared))
 
