@@ -11,7 +11,7 @@ from tests.awkward_inputs import awkward_folder
 
 
 def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also try all jobs on odd inputs, and grow all trees")
+    parser.addoption("--thorough", action="store_true", help="also try all jobs on odd inputs")
 
 
 @pytest.fixture(scope="session")
