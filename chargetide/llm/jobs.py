@@ -1,6 +1,6 @@
 """One job per corpus operator, over the Parquet tables in an input folder.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark``
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and
 ``conversations`` (conv_id, turn, role, text).
 """
@@ -130,7 +130,7 @@ def chat_windows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every document's quality, taking its source as its host and its language as that host's section."""
+    """Score every document's quality and toxicity, with its source as its host and its language as its section."""
     folder = Folder(spark, input_dir)
     documents = spread(read_table(folder, "documents"))
     return quality.score_quality(documents, read_table(folder, "labels"), host="source", path="lang")

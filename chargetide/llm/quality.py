@@ -4,6 +4,9 @@ A logistic classifier on the shape of a text gives the document's own evidence.
 its neighbours: the share of good documents under its path, shrunk towards its host's, which is in
 turn shrunk towards the corpus's. How far they shrink is estimated from the corpus, by a nested
 analysis of variance. So a sparse site gets the global prior, as does every site if sites don't differ.
+
+A well-formed text can still be abusive, and no site can vouch for that. So the same classifier is
+also fitted to toxicity labels, on the marker words of a text, and may veto it.
 """
 
 from dataclasses import dataclass
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chargetide.functions.numeric import clamp
 from chargetide.llm.batches import distinct, run_starts, runs_of_bytes
+from chargetide.llm.markers import learn_markers, marker_features
 from chargetide.llm.tables import look_up
 from chargetide.llm.words import joined_bytes, spaced_words, valid_text, word_grams
 from chargetide.sources.storage import Store, materialize, scratch
@@ -47,28 +51,38 @@ def score_quality(
     path: Column | str,
     threshold: float = 0.5,
     max_training_rows: int = 200_000,
+    toxic_threshold: float = 0.5,
 ) -> DataFrame:
     """The probability that each document (``doc_id``, ``text``) is good, from its whole text and its site.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. The classifier is fitted on at most
-    ``max_training_rows`` of them, chosen by a hash of the id. Site statistics cover all documents,
+    ``labels`` has ``doc_id``, ``quality`` (1 for good, 0 for bad) and optionally ``toxic`` (1 or 0). Each fit
+    uses at most ``max_training_rows`` of them, chosen by a hash of the id. Site statistics cover all documents,
     each with its label or else the classifier's probability, and leave out the document being scored.
     The result has ``doc_id``, ``text_score`` (the classifier's alone), ``host_prior``, ``path_prior``,
-    ``quality_score`` (both combined) and ``keep``, which is true from ``threshold`` on.
+    ``quality_score`` (both combined) and ``toxic_score``. ``is_good`` is true from ``threshold`` on,
+    ``is_toxic`` from ``toxic_threshold`` on, and ``keep`` for what is good and not toxic.
 
     A null, empty or blank text scores 0. Null hosts are one host, and null paths one path of theirs.
     Labels that are null, invalid or contradict each other are ignored; without any, the evidence is
-    neutral and texts score 0.5. Every row gets a result, also with a repeated or null id. Other
-    columns are ignored, and an empty table gives an empty result.
+    neutral and texts score 0.5. Without both toxic and clean examples, nothing is toxic. Every row gets a
+    result, also with a repeated or null id. Other columns are ignored, and an empty table gives an empty result.
     """
-    described = documents.select(
-        "doc_id", F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path"), _features(valid_text("text"))
-    )
-    agreed = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    site = F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")
+    texts = documents.select("doc_id", *site, valid_text("text"))
     with scratch(documents.sparkSession) as store:
-        rows = store(described.join(agreed.where(F.col("label").isin(0, 1)), "doc_id", "left"))
-        text_odds, training_odds = _fit_classifier(rows.dropna(subset=["features", "label"]), max_training_rows)
-        scored = rows.withColumn("text_odds", text_odds).drop("features")
+        agreed = store(_agreed_labels(labels))
+        # Half of the labels choose the markers and the other half weigh them, so lucky words earn no trust.
+        chooses = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+        examples = store(_sample(agreed.where(chooses & F.isnotnull("toxic")), max_training_rows))
+        examples = F.broadcast(examples.select("doc_id", F.col("toxic").cast("boolean")))
+        marked = marker_features(F.col("text"), learn_markers(texts.join(examples, "doc_id")))
+
+        described = texts.withColumns({"shape": _shape_features(F.col("text")), "markers": marked}).drop("text")
+        rows = store(described.join(agreed, "doc_id", "left"))
+        text_odds, training_odds = _fit_classifier(rows, "shape", "label", max_training_rows)
+        toxic_odds, toxic_training_odds = _fit_classifier(rows.where(~chooses), "markers", "toxic", max_training_rows)
+        toxic_score = F.when(F.isnotnull(toxic_training_odds), _probability(toxic_odds)).otherwise(0.0)
+        scored = rows.withColumns({"text_odds": text_odds, "toxic_score": toxic_score}).drop("shape", "markers")
         text_score = F.coalesce(_probability(F.col("text_odds")), F.lit(0.0))
         scored = store(scored.withColumns({"text_score": text_score, "good": F.coalesce("label", text_score)}))
 
@@ -77,8 +91,9 @@ def score_quality(
         # Without two kinds of label there is nothing to tell sites apart by.
         posterior = F.coalesce(_probability(odds), F.col("text_score"))
         result = _with_priors(scored, store).withColumn("quality_score", posterior)
-        keep = (F.col("quality_score") >= threshold).alias("keep")
-        return materialize(result.select("doc_id", "text_score", "host_prior", "path_prior", "quality_score", keep))
+        result = result.select("doc_id", "text_score", "host_prior", "path_prior", "quality_score", "toxic_score")
+        is_good, is_toxic = F.col("quality_score") >= threshold, F.col("toxic_score") >= toxic_threshold
+        return materialize(result.withColumns({"is_good": is_good, "is_toxic": is_toxic, "keep": is_good & ~is_toxic}))
 
 
 def estimate_hyperpriors(paths: DataFrame) -> Hyperpriors:
@@ -141,29 +156,44 @@ def _with_priors(documents: DataFrame, store: Store) -> DataFrame:
     return look_up(documents, sites, ["host", "path"]).withColumns(priors)
 
 
-def _fit_classifier(labelled: DataFrame, max_rows: int) -> tuple[Column, Column]:
-    """The classifier's log odds for a row's ``features``, and those of its training labels (null for one kind)."""
+def _agreed_labels(labels: DataFrame) -> DataFrame:
+    """Per document, its quality as ``label`` and whether it is ``toxic``; null unless its valid labels agree."""
+
+    def agreed(given: Column) -> Column:
+        mean = F.avg(F.when(given.isin(0, 1), given))
+        return F.when(mean.isin(0, 1), mean)
+
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    return labels.groupBy("doc_id").agg(agreed(F.col("quality")).alias("label"), agreed(toxic).alias("toxic"))
+
+
+def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The rows with the smallest hashes of their ``doc_id``."""
     # Thinning by the hash first keeps each task from sending its own first max_rows to the final choice.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    thinned = labelled.where(draw * labelled.count() <= 2 * max_rows)
-    sample = thinned.orderBy(draw, "features").limit(max_rows).select("features", "label").toArrow()
-    good = sample["label"].to_numpy()
-    base_odds = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
-    if len(set(good)) < 2:
-        return F.when(F.isnotnull("features"), base_odds), F.lit(None).cast("double")
-
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(good), -1).astype(float)
+    return rows.where(draw * rows.count() <= 2 * max_rows).orderBy(draw, *rows.columns).limit(max_rows)
+
+
+def _fit_classifier(rows: DataFrame, inputs: str, label: str, max_rows: int) -> tuple[Column, Column]:
+    """The log odds of a row's ``label`` given its ``inputs``, and those of the training labels (null for one kind)."""
+    sample = _sample(rows.select("doc_id", inputs, label).dropna(), max_rows).toArrow()
+    truth = sample[label].to_numpy()
+    base_odds = float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
+    if len(set(truth)) < 2:
+        return F.when(F.isnotnull(inputs), base_odds), F.lit(None).cast("double")
+
+    features = sample[inputs].combine_chunks().flatten().to_numpy().reshape(len(truth), -1).astype(float)
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(good))])
+    design = np.column_stack([(features - centre) / scale, np.ones(len(truth))])
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = 0.5 + 0.5 * np.tanh((design @ weights + base_odds) / 2)
         curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (good - predicted) - _RIDGE * weights)
+        step = np.linalg.solve(curvature, design.T @ (truth - predicted) - _RIDGE * weights)
         weights += step / max(np.abs(step).max(), 1)
 
     slopes = weights[:-1] / scale
-    terms = (F.col("features")[place] * slope for place, slope in enumerate(slopes.tolist()))
+    terms = (F.col(inputs)[place] * slope for place, slope in enumerate(slopes.tolist()))
     return sum(terms, F.lit(float(weights[-1] + base_odds - slopes @ centre))), F.lit(base_odds)
 
 
@@ -171,7 +201,7 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _features(text: Column) -> Column:
+def _shape_features(text: Column) -> Column:
     @F.arrow_udf("array<float>")
     def describe(texts: pa.Array) -> pa.Array:
         shapes = []
@@ -181,7 +211,7 @@ def _features(text: Column) -> Column:
             shapes += map(_shape, contents, spaced_words(texts[run]).by_text())
         return pa.array(shapes, pa.list_(pa.float32()))
 
-    return describe(text).alias("features")
+    return describe(text)
 
 
 def _shape(content: np.ndarray, words: np.ndarray) -> np.ndarray | None:

@@ -16,9 +16,30 @@ def test_held_out_accuracy(spark, medium_dir):
     documents, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
     scored = quality.score_quality(documents, labels.where(~held_out), "source", "lang", max_training_rows=200)
-    checked = scored.join(labels.where(held_out), "doc_id").groupBy("quality").agg(F.avg(F.col("keep").cast("int")))
-    bad_kept, good_kept = (row[1] for row in checked.orderBy("quality").collect())
-    assert scored.count() == documents.count() and bad_kept < 0.15 and good_kept > 0.98
+    checked = scored.join(labels.where(held_out), "doc_id")
+
+    def shares(verdict: str, label) -> list[float]:
+        rates = checked.groupBy(label.alias("label")).agg(F.avg(F.col(verdict).cast("int")).alias("rate"))
+        return values(rates, "rate", by="label")
+
+    bad_passed, good_passed = shares("is_good", F.col("quality"))
+    assert scored.count() == documents.count() and bad_passed < 0.15 and good_passed > 0.98
+    unwanted_kept, wanted_kept = shares("keep", (F.col("quality") == 1) & (F.col("toxic") == 0))
+    assert unwanted_kept < 0.15 and wanted_kept > 0.98
+
+
+def test_toxic_words_veto_a_good_text_wherever_they_stand(spark):
+    # The insults are made up for this test.
+    insults = "grubnik zorf blatch"
+    taught = [(n, f"{prose(n, 60)} {insults if n % 4 == 0 else ''}") for n in range(200)]
+    probes = [f"{prose(300, 100_000)} {insults}", f"Grubnik! {prose(301, 60)} ZORF, blatch.", prose(302, 100_000)]
+    probes += [prose(303, 60), "", None]
+    documents = table(spark, DOCUMENTS, [*taught, *enumerate(probes, 300)]).withColumn("toxic", F.lit("x"))
+    labels = [(n, 1, int(n % 4 == 0)) for n in range(200)] + [(303, 1, 1), (303, 1, 0), (302, 1, 7), (None, 1, 1)]
+    scored = quality.score_quality(documents, table(spark, f"{LABELS}, toxic int", labels), "source", "lang")
+    vetoed, kept, blank = (True, True, False), (True, False, True), (False, False, False)
+    found = values(scored.where("doc_id >= 300"), "is_good", "is_toxic", "keep", by="doc_id")
+    assert found == [vetoed, vetoed, kept, kept, blank, blank]
 
 
 def test_equal_texts_are_told_apart_by_their_sites_and_sparse_sites_shrink(spark):
