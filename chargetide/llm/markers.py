@@ -15,7 +15,9 @@ from chargetide.llm.words import plain_words
 MAX_MARKERS = 10_000
 
 _STANDARD_ERRORS = 2
-_STRONGEST_PER_TEXT = 3
+# The beginnings of a word count as words too, so that its inflections and compounds pool their evidence.
+_STEM_BYTES = (4, 5, 6, 7)
+_STRONGEST_PER_TEXT = 8
 _COUNTS = pa.schema([(name, pa.int64()) for name in ("word", "toxic", "clean")])
 
 
@@ -49,23 +51,24 @@ def learn_markers(examples: DataFrame) -> Markers:
 
 
 def marker_features(text: Column, markers: Markers) -> Column:
-    """The strengths of a text's three strongest markers, or null if there are no markers to look for.
+    """The strengths of a text's strongest markers and the density of all; null if there are none to look for.
 
-    Unlike a sum or a share, these neither grow nor thin out with the length of the text.
+    The strongest ones neither add up nor thin out with the length of the text.
     """
     if not len(markers.words):
         return F.lit(None).cast("array<float>")
 
     @F.arrow_udf("array<float>")
     def describe(texts: pa.Array) -> pa.Array:
-        strongest = np.zeros((len(texts), _STRONGEST_PER_TEXT), np.float32)
+        features = np.zeros((len(texts), _STRONGEST_PER_TEXT + 1), np.float32)
         for run in runs_of_bytes(texts):
-            words = plain_words(texts[run])
+            words = plain_words(texts[run], _STEM_BYTES)
             ranks = pc.index_in(words.hashes.view(np.int64), markers.words).fill_null(-1).to_numpy()
-            for row, own in zip(strongest[run], np.split(ranks, words.bounds[1:-1])):
-                best = np.sort(own[own >= 0])[: len(row)]
-                row[: len(best)] = markers.strengths[best]
-        return pa.array(list(strongest), pa.list_(pa.float32()))
+            for row, own in zip(features[run], np.split(ranks, words.bounds[1:-1])):
+                found = markers.strengths[np.sort(own[own >= 0])]
+                strongest = found[:_STRONGEST_PER_TEXT]
+                row[: len(strongest)], row[-1] = strongest, np.sqrt(np.square(found).sum() / max(len(own), 1))
+        return pa.array(list(features), pa.list_(pa.float32()))
 
     return describe(text)
 
@@ -73,8 +76,8 @@ def marker_features(text: Column, markers: Markers) -> Column:
 def _count(batches: Batches) -> Iterator[list]:
     """For each word of a few megabytes of examples, how many toxic and how many clean ones have it."""
     for batch in batches:
-        for run in runs_of_bytes(batch["text"], 4 * MIB):
-            vocabularies = [distinct(words) for words in plain_words(batch["text"][run]).by_text()]
+        for run in runs_of_bytes(batch["text"], 2 * MIB):
+            vocabularies = [distinct(words) for words in plain_words(batch["text"][run], _STEM_BYTES).by_text()]
             words, which, holders = np.unique(np.concatenate(vocabularies), return_inverse=True, return_counts=True)
             is_toxic = np.repeat(batch["toxic"][run].to_pylist(), [len(own) for own in vocabularies])
             toxic = np.bincount(which[is_toxic], minlength=len(words))

@@ -60,10 +60,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(content.lower(), bounds, _IS_NOT_SPACE)
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case. In scripts without spaces, each character is a word."""
+def plain_words(texts: pa.Array, stem_bytes: tuple[int, ...] = ()) -> Words:
+    """The runs of letters and digits, in lower case. In scripts without spaces, each character is a word.
+
+    For each of the ``stem_bytes`` that a word exceeds, its beginning of that length follows it as a further word.
+    """
     content, bounds = joined_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _UNSPACED_OR_SYMBOL, r" \1 ")))
-    return _words(content, bounds, _IS_ALPHANUMERIC)
+    return _words(content, bounds, _IS_ALPHANUMERIC, stem_bytes)
 
 
 def word_grams(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -75,10 +78,13 @@ def word_grams(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
-def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes) -> Words:
+def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes, stem_bytes: tuple[int, ...] = ()) -> Words:
     """Hash each word eight bytes at a time. Every text ends in a space, so no word spans two."""
     edges = np.flatnonzero(np.diff(np.frombuffer(content.translate(is_word_byte), bool), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    if stem_bytes:
+        word, form = expand(1 + np.searchsorted(sorted(stem_bytes), lengths))
+        starts, lengths = starts[word], np.where(form, np.array([0, *sorted(stem_bytes)])[form], lengths[word])
     blocks = eight_bytes(content)
     hashes = _scramble(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _STEP
 

@@ -28,18 +28,18 @@ def test_held_out_accuracy(spark, medium_dir):
     assert unwanted_kept < 0.15 and wanted_kept > 0.98
 
 
-def test_toxic_words_veto_a_good_text_wherever_they_stand(spark):
+def test_toxic_words_veto_a_good_text_wherever_they_stand_and_however_they_end(spark):
     # The insults are made up for this test.
     insults = "grubnik zorf blatch"
     taught = [(n, f"{prose(n, 60)} {insults if n % 4 == 0 else ''}") for n in range(200)]
     probes = [f"{prose(300, 100_000)} {insults}", f"Grubnik! {prose(301, 60)} ZORF, blatch.", prose(302, 100_000)]
-    probes += [prose(303, 60), "", None]
+    probes += [prose(303, 60), "", None, f"{prose(306, 60)} grubnikish zorfs blatching"]
     documents = table(spark, DOCUMENTS, [*taught, *enumerate(probes, 300)]).withColumn("toxic", F.lit("x"))
     labels = [(n, 1, int(n % 4 == 0)) for n in range(200)] + [(303, 1, 1), (303, 1, 0), (302, 1, 7), (None, 1, 1)]
     scored = quality.score_quality(documents, table(spark, f"{LABELS}, toxic int", labels), "source", "lang")
     vetoed, kept, blank = (True, True, False), (True, False, True), (False, False, False)
     found = values(scored.where("doc_id >= 300"), "is_good", "is_toxic", "keep", by="doc_id")
-    assert found == [vetoed, vetoed, kept, kept, blank, blank]
+    assert found == [vetoed, vetoed, kept, kept, blank, blank, vetoed]
 
 
 def test_equal_texts_are_told_apart_by_their_sites_and_sparse_sites_shrink(spark):
