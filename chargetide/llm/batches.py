@@ -1,16 +1,20 @@
 """Running Python over Arrow batches in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chargetide.frames import deal_out
+
 MIB = 1024 * 1024
 _ROWS_PER_BATCH = 256
+_BYTES_PER_BATCH = 16 * MIB
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,10 +28,36 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[list]], sche
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
-def as_columns(rows: Iterable[tuple]) -> Iterator[list]:
-    """A stream of rows as lists of columns, a few hundred rows at a time."""
-    rows = iter(rows)
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    order: list[Column | str],
+    work: Callable[[object, Iterator[dict]], Iterable[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Apply ``work`` to each key and its rows in order, for what cannot be split, such as a SHA-256.
+
+    The rows stream by a few at a time, so a group of any size takes constant memory.
+    """
+
+    def run(batches: Batches) -> Iterator[list]:
+        portions = (batch[at:][:_ROWS_PER_BATCH] for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
+        groups = groupby((row for portion in portions for row in portion.to_pylist()), itemgetter(key))
+        return as_columns(result for group in groups for result in work(*group))
+
+    return map_batches(deal_out(rows, [key]).sortWithinPartitions(key, *order), run, schema)
+
+
+def as_columns(rows: Iterable[tuple], bytes_of: Callable[[tuple], int] = lambda row: 0) -> Iterator[list]:
+    """A stream of rows as lists of columns, a few hundred rows or a few megabytes at a time."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += bytes_of(row)
+        if len(some) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield [list(column) for column in zip(*some)]
+            some, size = [], 0
+    if some:
         yield [list(column) for column in zip(*some)]
 
 

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from chargetide.llm import (
     chat,
     decontamination,
+    fingerprints,
     jaccard_join,
     language_id,
     line_dedup,
     packing,
     quality,
+    repair,
+    runs,
     sharding,
     top_k,
     warc,
 )
 from chargetide.sources.inputs import spread
-from chargetide.sources.storage import Folder, MissingInputError
+from chargetide.sources.storage import Folder, MissingInputError, materialize
 
 # Small enough for a data loader to fetch and shuffle many shards whole.
 SHARD_BYTES = 8 * 1024 * 1024
@@ -162,3 +165,22 @@ def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Place all documents in sequences of 2,048 tokens, and list each piece with a checksum of its ids."""
     pieces = packing.cut_into_pieces(spread(read_table(Folder(spark, input_dir), "documents")))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give all conversations alternating turns by the cheapest edits, and store what was done under ``repairs``."""
+    sections = materialize(repair.repair_conversations(read_table(Folder(spark, input_dir), "conversations")))
+    Folder(spark, output_dir).write_parquet(repair.repair_report(sections), "repairs")
+    return repair.repaired_turns(sections)
+
+
+def documents_without_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut every stretch of words that repeats itself four times or more down to one round, and list those runs."""
+    documents = spread(read_table(Folder(spark, input_dir), "documents").select("doc_id", "text"))
+    return runs.collapse_runs(documents, runs.find_runs(documents))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document a fingerprint of its Lempel-Ziv phrases, by which it can be compared with others."""
+    documents = spread(read_table(Folder(spark, input_dir), "documents").select("doc_id", "text"))
+    return fingerprints.with_fingerprints(documents).drop("text")

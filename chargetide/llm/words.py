@@ -17,7 +17,9 @@ _STEP, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF5
 # LOW_BYTES[n] keeps the lowest n bytes of a 64-bit number.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
-_IS_NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
+WHITE_SPACE = string.whitespace
+
+_IS_NOT_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 _IS_ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 # A character of a script that is written without spaces, or else any non-ASCII punctuation or symbol.
@@ -78,6 +80,20 @@ def word_grams(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
+def window_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
+    """A hash for every run of ``width`` numbers, at the same cost for any width. They compare only with each other."""
+    powers = np.cumprod(np.full(len(numbers) + 1, _STEP))
+    sums = np.cumsum(np.append(0, numbers).astype(np.uint64) * powers)
+    return (sums[width:] - sums[:-width]) * powers[:-width][::-1]
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits well mixed. Different ones stay different."""
+    numbers = (numbers ^ (numbers >> 30)) * _FIRST_FACTOR
+    numbers = (numbers ^ (numbers >> 27)) * _SECOND_FACTOR
+    return numbers ^ (numbers >> 31)
+
+
 def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes, stem_bytes: tuple[int, ...] = ()) -> Words:
     """Hash each word eight bytes at a time. Every text ends in a space, so no word spans two."""
     edges = np.flatnonzero(np.diff(np.frombuffer(content.translate(is_word_byte), bool), prepend=False))
@@ -86,17 +102,11 @@ def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes, stem_bytes:
         word, form = expand(1 + np.searchsorted(sorted(stem_bytes), lengths))
         starts, lengths = starts[word], np.where(form, np.array([0, *sorted(stem_bytes)])[form], lengths[word])
     blocks = eight_bytes(content)
-    hashes = _scramble(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _STEP
+    hashes = scramble(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _STEP
 
     longer = np.flatnonzero(lengths > 8)
     which, block = expand((lengths[longer] - 1) // 8)
     word, skipped = longer[which], 8 * (block + 1)
     rest = blocks[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-    np.add.at(hashes, word, _scramble(_scramble(rest) + skipped.view(np.uint64) * _STEP))
-    return Words(_scramble(hashes), np.searchsorted(starts, bounds))
-
-
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    numbers = (numbers ^ (numbers >> 30)) * _FIRST_FACTOR
-    numbers = (numbers ^ (numbers >> 27)) * _SECOND_FACTOR
-    return numbers ^ (numbers >> 31)
+    np.add.at(hashes, word, scramble(scramble(rest) + skipped.view(np.uint64) * _STEP))
+    return Words(scramble(hashes), np.searchsorted(starts, bounds))
