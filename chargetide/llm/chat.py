@@ -7,6 +7,7 @@ Prefix sums of the turns' tokens choose where windows end. Every window starts w
 and repeats a little history. Only the first appearance of an assistant's text is under the loss mask.
 """
 
+import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.frames import deal_out
-from chargetide.llm.batches import MIB, Batches, as_columns, map_batches, runs_of_bytes
+from chargetide.llm.batches import MIB, Batches, as_columns, map_batches, runs_of_bytes, stream_groups
 from chargetide.llm.tokens import Encoder, read_vocabulary
 from chargetide.llm.words import valid_text
 from chargetide.operators.skew import by_group_size, crowded_groups, running_total
@@ -37,6 +38,10 @@ _WINDOWS = pa.schema(
     [("conv_id", pa.int64()), ("first_turn", pa.int64()), ("repeated_turns", pa.int32()), ("new_turns", pa.int32())]
     + [("n_tokens", pa.int64()), ("over_budget", pa.bool_()), ("text", pa.string()), ("loss_spans", pa.list_(_SPAN))]
 )
+_DIGESTS = pa.schema(
+    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64())]
+    + [("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_windows", pa.int64())]
+)
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,17 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), tokenizer_
     return map_batches(ordered.select("conv_id", "section", "position", "role", "text"), format_all, _WINDOWS)
 
 
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Read the windows of :func:`format_conversations` back, to prove that they lost and added nothing.
+
+    Per ``conv_id``: ``n_turns`` and the SHA-256 of each turn's role and text, both followed by a line feed;
+    ``loss_chars`` and the SHA-256 of the unescaped texts under the loss mask; ``formatted_chars`` and
+    ``n_windows``. Repeated turns count once. Other columns are ignored, and no windows give no rows.
+    """
+    needed = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
+    return stream_groups(needed, "conv_id", ["first_turn"], _digested, _DIGESTS)
+
+
 def escape(text: str) -> str:
     """A text without any control string, from which :func:`unescape` restores it."""
     text = text.replace("\\", "\\\\")
@@ -113,6 +129,22 @@ def parse_window(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
 
 
+def _digested(conv_id: int, windows: Iterator[dict]) -> Iterator[tuple]:
+    said, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for window in windows:
+        for role, text in parse_window(window["text"])[window["repeated_turns"] :]:
+            said.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            trained.update(target.encode())
+            loss_chars += len(target)
+        formatted_chars += len(window["text"])
+        n_windows += 1
+    yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, n_windows
+
+
 def _order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
