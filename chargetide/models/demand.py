@@ -88,7 +88,7 @@ class DemandModel:
     @classmethod
     def load(cls, folder: Folder) -> "DemandModel":
         """The model last saved in a folder."""
-        if not folder.finished("manifest"):
+        if folder.finished_at("manifest") is None:
             raise MissingInputError(f"{folder.root} holds no demand model; run train_demand_model first")
         manifest = folder.read_json("manifest", _MANIFEST).first()
         model = cls(features=manifest.features)

@@ -67,12 +67,17 @@ def with_default_parameters(rows: DataFrame, settings: Settings = DEFAULTS) -> D
     return rows.withColumns({name: F.lit(float(getattr(settings, name))) for name in PARAMETERS})
 
 
-def latest_outlooks(outlooks: DataFrame) -> DataFrame:
-    """Per network and slot, the last usable outlook, as ``u_pred`` in [0, 1]. Works on streams too."""
-    expected = F.col("expected_utilization")
-    usable = F.col("hour_of_day").between(0, 23) & F.col("day_of_week").between(0, 6) & finite(expected).isNotNull()
-    latest = latest_by(outlooks.where(usable), (*NETWORK, *SLOT), ("issued_at", "outlook_id"))
-    return latest.select(*NETWORK, *SLOT, "outlook_id", "issued_at", clamp(expected, 0.0, 1.0).alias("u_pred"))
+def is_usable_outlook() -> Column:
+    """Whether an outlook names a real slot and a finite utilization."""
+    is_slot = F.col("hour_of_day").between(0, 23) & F.col("day_of_week").between(0, 6)
+    return is_slot & finite(F.col("expected_utilization")).isNotNull()
+
+
+def latest_outlooks(outlooks: DataFrame, per: Keys = ()) -> DataFrame:
+    """Per network, slot and any further keys, the last usable outlook, as ``u_pred`` in [0, 1]. Works on streams."""
+    keys, u_pred = (*NETWORK, *SLOT, *per), clamp(F.col("expected_utilization"), 0.0, 1.0)
+    latest = latest_by(outlooks.where(is_usable_outlook()), keys, ("issued_at", "outlook_id"))
+    return latest.select(*keys, "outlook_id", "issued_at", u_pred.alias("u_pred"))
 
 
 def with_price(rows: DataFrame, utilization: str, tariff: Tariff = DEFAULTS) -> DataFrame:

@@ -25,6 +25,7 @@ TRAJECTORY = "trajectory"
 SCORECARD = "scorecard"
 DEMAND_MODEL = "demand_model"
 TARIFFS = "tariffs"
+TARIFF_HISTORY = "tariff_history"
 
 REFUSED_NETWORKS = "reports/refused_networks"
 FORECAST_ERROR = "reports/forecast_error"
@@ -77,7 +78,7 @@ def read_headline_scores(output: Folder) -> DataFrame:
 
 
 def _read_stored(output: Folder, name: str, schema: StructType, optional: Collection[str], maker: str) -> DataFrame:
-    if output.finished(name):
+    if output.finished_at(name) is not None:
         return output.read_csv(name, schema, optional)
     if output.exists(f"{name}.csv"):
         return output.read_csv(f"{name}.csv", schema, optional)

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -150,6 +151,21 @@ TARIFFS = _schema(
     revenue_new=DOUBLE,
 )
 
+TARIFF_CHANGES = _schema(
+    network_id=BIGINT,
+    hour_of_day=INT,
+    day_of_week=INT,
+    opens=BOOLEAN,
+    version=INT,
+    outlook_id=BIGINT,
+    u_pred=DOUBLE,
+    regime=STRING,
+    p_new=DOUBLE,
+    previous_price=DOUBLE,
+    edition_price=DOUBLE,
+    edition=DateType(),
+)
+
 HEADLINE_SCORES = _schema(
     network_id=BIGINT,
     n_samples=BIGINT,

@@ -1,10 +1,13 @@
 """Folders of named tables on any file system that Spark can reach."""
 
 import logging
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +21,8 @@ log = logging.getLogger(__name__)
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FINISHED_MARKER = "_SUCCESS"
+_STAGED, _REPLACED, _OUTGOING = ".staged", ".replaced", "outgoing"
+_RENAMES_AT_ONCE = 16
 _TABLE_PREFIXES = ("part-", "_", ".")
 _CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -32,17 +37,26 @@ class MissingInputError(FileNotFoundError):
 class Folder:
     """A folder whose entries are tables. Writing one replaces an earlier table of that name, and nothing else.
 
+    A table is written under ``.staged`` beside its place, and renamed into that once it is complete. So a write
+    that fails leaves the earlier table as it was, and a table can be rewritten from its own rows. The earlier
+    table then moves to ``.replaced``, where it stays until its owner expires it. A table has one writer at a time.
+
     Without a ``root``, a fresh folder is named inside the application's own part of the shared checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+        self.spark, self._is_private = spark, not root
         self.root = str(root or f"{application_folder(spark)}/{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the named entry lies."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """Its :meth:`path` from the top, with the file system."""
+        file_system, path = _locate(self.spark, self.path(name))
+        return file_system.makeQualified(path).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return bool(self._glob(name))
@@ -51,52 +65,103 @@ class Folder:
         """Whether the entry is a folder of parts rather than a single file."""
         return any(status.isDirectory() for status in self._glob(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last path parts of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def readable(self, name: str) -> str:
+        """The entry to read a table from: its own, or the outgoing one while a replacement is between its renames."""
+        outgoing = _replaced(name, _OUTGOING)
+        return outgoing if not self.exists(name) and self.exists(outgoing) else name
+
     def finished_at(self, name: str) -> int | None:
         """When the table's write finished, in epoch milliseconds; None if it is absent or was interrupted."""
-        return max((marker.getModificationTime() for marker in self._glob(f"{name}/{_FINISHED_MARKER}")), default=None)
+        markers = self._glob(f"{self.readable(name)}/{_FINISHED_MARKER}")
+        return max((marker.getModificationTime() for marker in markers), default=None)
 
     def finished(self, pattern: str) -> list[str]:
-        """The last path parts of the completely written tables that match a name or glob pattern."""
+        """The last path parts of the completely written tables that match a name or glob pattern, and are in place."""
         return [marker.getPath().getParent().getName() for marker in self._glob(f"{pattern}/{_FINISHED_MARKER}")]
 
-    def change_suffix(self, name: str, old: str, new: str) -> None:
-        """Give the parts of a table that was just written another file extension."""
-        file_system, _ = _locate(self.spark, self.root)
-        for part in self._glob(f"{name}/part-*{old}"):
-            _, renamed = _locate(self.spark, part.getPath().toString().removesuffix(old) + new)
-            if not file_system.rename(part.getPath(), renamed):
-                raise OSError(f"Could not rename {part.getPath()} to {renamed}")
+    def touch(self, name: str) -> None:
+        """Make an empty file."""
+        file_system, path = _locate(self.spark, self.path(name))
+        file_system.createNewFile(path)
 
-    def _glob(self, pattern: str) -> Sequence:
-        file_system, path = _locate(self.spark, self.path(pattern))
-        return file_system.globStatus(path) or []
-
-    def _writer(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    def change_suffix(self, name: str, old: str, new: str) -> None:
+        """Give the parts of a table that was just written another file extension, many at a time."""
+        parts = [f"{name}/{part}" for part in self.names(f"{name}/part-*{old}")]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(self._rename, parts, (part.removesuffix(old) + new for part in parts)))
+
+    @contextmanager
+    def staged(self, name: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
+        """A fresh location at which to write a table. It takes the name's place if the block ends without an error."""
+        log.info("Writing %s", self.path(name))
         if self.exists(name):
             own = ",".join([*_TABLE_PREFIXES, *(f"{column}=" for column in partition_by)])
             foreign = len(self._glob(f"{name}/*")) - len(self._glob(f"{name}/{{{own}}}*"))
             if foreign or not self.is_folder(name):
                 raise FileExistsError(f"Not replacing {self.path(name)}: it is not a table that Spark wrote")
-        log.info("Writing %s", self.path(name))
-        return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        elif self._is_private:
+            # Nobody else can look here, so the rename, which object stores do by copying, is saved.
+            yield self.uri(name)
+            return
+
+        staging = posixpath.join(posixpath.dirname(name), _STAGED, uuid.uuid4().hex)
+        try:
+            yield self.uri(staging)
+            self._put_in_place(staging, name)
+        finally:
+            file_system, own_folder = _locate(self.spark, self.path(staging))
+            file_system.delete(own_folder, True)
+
+    def _put_in_place(self, staging: str, name: str) -> None:
+        """Wherever this stops, :meth:`readable` finds the earlier table or the new one, whole."""
+        outgoing = _replaced(name, _OUTGOING)
+
+        def retire_outgoing() -> None:
+            if self.exists(outgoing):
+                self._rename(outgoing, _replaced(name, datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")))
+
+        if self.exists(name):
+            retire_outgoing()
+            self._rename(name, outgoing)
+        self._rename(staging, name)
+        retire_outgoing()
+
+    def _rename(self, old: str, new: str) -> None:
+        (file_system, source), (_, target) = (_locate(self.spark, self.path(name)) for name in (old, new))
+        file_system.mkdirs(target.getParent())
+        # Hadoop would move the source into a folder that is in the way.
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def _glob(self, pattern: str) -> Sequence:
+        file_system, path = _locate(self.spark, self.path(pattern))
+        return file_system.globStatus(path) or []
 
     def write_parquet(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as Parquet and return the stored table."""
-        self._writer(rows, name, partition_by).parquet(self.path(name), partitionBy=list(partition_by) or None)
+        with self.staged(name, partition_by) as path:
+            _writer(rows).parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows as CSV with a header and return the stored table. Numbers lose no digits."""
-        self._writer(rows, name).options(**_CSV | _ISO_UTC).csv(self.path(name))
+        with self.staged(name) as path:
+            _writer(rows).options(**_CSV | _ISO_UTC).csv(path)
         return self.spark.read.options(**_CSV).csv(self.path(name), rows.schema)
 
     def write_json(self, rows: DataFrame, name: str) -> None:
         """Store rows as JSON Lines, with instants in ISO 8601 UTC."""
-        self._writer(rows, name).options(**_ISO_UTC).json(self.path(name), ignoreNullFields=False)
+        with self.staged(name) as path:
+            _writer(rows).options(**_ISO_UTC).json(path, ignoreNullFields=False)
 
     def write_text(self, lines: DataFrame, name: str) -> None:
         """Store a single string column as lines of text."""
-        self._writer(lines, name).text(self.path(name))
+        with self.staged(name) as path:
+            _writer(lines).text(path)
 
     def stream_parquet(self, pattern: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files in a folder, or under a glob pattern, as a stream, oldest first."""
@@ -107,7 +172,7 @@ class Folder:
 
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         """Read what :meth:`write_json` stored."""
-        return self.spark.read.options(**_ISO_UTC).json(self.path(name), schema, mode="FAILFAST")
+        return self.spark.read.options(**_ISO_UTC).json(self.path(self.readable(name)), schema, mode="FAILFAST")
 
     def read_csv(
         self,
@@ -123,15 +188,15 @@ class Folder:
         Undeclared ones are ignored, and absent ones are an error unless they are ``optional``.
         ``line_breaks`` allows those in quoted values, at the price that one task reads each file.
         """
-        options = _CSV | {"multiLine": line_breaks}
-        header = self.spark.read.options(**_CSV).csv(self.path(name)).columns
+        options, path = _CSV | {"multiLine": line_breaks}, self.path(self.readable(name))
+        header = self.spark.read.options(**_CSV).csv(path).columns
         titles = {(aliases or {}).get(title, title): title for title in header}
         missing = [column for column in schema.names if column not in titles and column not in optional]
         if missing:
             raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
         types = {titles[field.name]: field.dataType for field in schema if field.name in titles}
         as_stored = StructType([StructField(title, types.get(title, StringType())) for title in header])
-        rows = self.spark.read.options(**options).csv(self.path(name), as_stored, mode="FAILFAST", enforceSchema=False)
+        rows = self.spark.read.options(**options).csv(path, as_stored, mode="FAILFAST", enforceSchema=False)
         return rows.select(*(rows[titles[column]].alias(column) for column in schema.names if column in titles))
 
 
@@ -198,6 +263,15 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _replaced(name: str, label: str) -> str:
+    parent, table = posixpath.split(name)
+    return posixpath.join(parent, _REPLACED, table, label)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path objects for a location; PySpark has no API of its own for files."""
     context = spark.sparkContext
