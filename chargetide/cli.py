@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--input", dest="input_dir", required=True, metavar="FOLDER", help="folder of the input tables")
         if takes["input_dir"].annotation == InputDir:
             add("--path", type=_named_path, action="append", metavar="INPUT=PATH", help="an input that lies elsewhere")
+    if "export_path" in takes:
+        add("--export", dest="export_path", required=True, metavar="PATH", help="a JSON document, or a folder of them")
     add("--output", dest="output_dir", required=True, metavar="FOLDER", help="folder of stored tables and results")
     if "settings" in takes:
         add("--set", dest="settings", type=_setting, action="append", metavar="NAME=VALUE", help="change a setting")
@@ -55,6 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--from-files", action="store_true", help="build the base from session and matrix files")
     if "advised" in takes:
         add("--advised", action="store_true", help="follow the logged advice where it is usable")
+    if "on_day" in takes:
+        add("--on-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="only the tariffs in force on this day")
     if "model_dir" in takes:
         add("--model", dest="model_dir", metavar="FOLDER", help="output folder of train_demand_model")
     if "pace" in takes:

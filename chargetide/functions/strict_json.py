@@ -57,8 +57,12 @@ def has_member(object_members: Column, name: str) -> Column:
 
 def member(object_members: Column, name: str) -> Column:
     """The value of the last member with exactly this name; null if it is absent or ``null``."""
-    place = F.array_position(F.reverse(F.map_keys(object_members)), _MARK + name)
-    return F.get(F.reverse(F.map_values(object_members)), place.cast("int") - 1)
+    return F.get(F.reverse(F.map_values(object_members)), _place_from_the_end(object_members, name) - 1)
+
+
+def member_place(object_members: Column, name: str) -> Column:
+    """The place of that member among all, from 1; null if it is absent."""
+    return F.size(object_members) + 1 - F.nullif(_place_from_the_end(object_members, name), F.lit(0))
 
 
 def as_text(value: Column) -> Column:
@@ -69,3 +73,7 @@ def as_text(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A JSON number, or a string holding a decimal number and white space; otherwise null."""
     return F.coalesce(decimal_number(F.btrim(as_text(value), F.lit(" \t\r\n"))), value.try_cast("double"))
+
+
+def _place_from_the_end(object_members: Column, name: str) -> Column:
+    return F.array_position(F.reverse(F.map_keys(object_members)), _MARK + name).cast("int")

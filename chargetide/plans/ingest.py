@@ -7,7 +7,7 @@ from chargetide.columns import MEASURES
 from chargetide.operators import calendar, quality, sessions, sketches
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
-from chargetide.sources import matrix_files, schemas, session_files
+from chargetide.sources import json_documents, matrix_files, schemas, session_files
 from chargetide.sources.delivered import DeliveredFiles
 from chargetide.sources.inputs import InputDir, spread
 from chargetide.sources.storage import Folder, materialize
@@ -23,6 +23,18 @@ def read_session_files(spark: SparkSession, input_dir: InputDir, output_dir: str
     return ingest_session_files(Datasets(spark, input_dir), Folder(spark, output_dir)).drop("received_at")
 
 
+def read_session_export(spark: SparkSession, export_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load a session history from a JSON document of any size and layout, or a folder of them, by many tasks.
+
+    The rules are those of ``read_session_files``. Every record keeps its position, and unreadable documents and
+    bad records go to ``quarantine/session_exports`` with a reason.
+    """
+    output, chunks = Folder(spark, output_dir), json_documents.read_chunks(spark, [str(export_path)])
+    stored = output.write_parquet(session_files.parse_chunks(chunks), "export_records")
+    output.write_parquet(session_files.rejects(stored), "quarantine/session_exports")
+    return session_files.exported_sessions(stored)
+
+
 def session_file_audit(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Report each delivered session file's shape, its good and bad records, and whether it was sent before."""
     return session_files.audit(*_session_files(Datasets(spark, input_dir)))
@@ -91,9 +103,14 @@ def _session_files(data: Datasets) -> tuple[DataFrame, DataFrame]:
         return files, session_files.parse_files(spread(files))
 
     delivered = DeliveredFiles(data.spark, locations, session_files.kind_of)
-    documents = delivered.bodies(session_files.DOCUMENT_NAMES)
+    documents = delivered.bodies(session_files.DOCUMENT_NAMES, session_files.LARGE_FILE_BYTES)
     lines = delivered.lines(session_files.LINES_NAMES, skip_blank=True)
     strays = delivered.strays().withColumn("shape", F.lit("unreadable"))
     files = documents.unionByName(session_files.line_digests(lines), allowMissingColumns=True)
     parsed = session_files.parse_files(spread(documents)).unionByName(session_files.parse_lines(spread(lines)))
+    if (chunks := delivered.json_chunks(session_files.DOCUMENT_NAMES, session_files.LARGE_FILE_BYTES)) is not None:
+        digests = json_documents.digests(chunks).withColumnRenamed("digest", "body")
+        records = session_files.parse_chunks(chunks).withColumn("record_no", F.col("record_no").cast("int"))
+        files = files.unionByName(digests.join(delivered.known(), "file_path"))
+        parsed = parsed.unionByName(records.join(delivered.known(), "file_path"))
     return tuple(rows.drop("kind").unionByName(strays, allowMissingColumns=True) for rows in (files, parsed))

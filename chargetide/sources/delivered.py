@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.frames import position, so_far
+from chargetide.sources import json_documents
 from chargetide.sources.storage import list_files, materialize
 
 
@@ -39,36 +40,43 @@ class DeliveredFiles:
             "kind",
             F.col("file_modification_time").alias("received_at"),
             "file_path",
+            "file_size",
             problem.alias("problem"),
         )
         return materialize(files)
 
     def strays(self) -> DataFrame:
         """The files of an unknown network or kind, with that as their ``problem``."""
-        return self._files.where(F.isnotnull("problem")).drop("kind")
+        return self._files.where(F.isnotnull("problem")).drop("kind", "file_size")
 
-    def bodies(self, name_pattern: str) -> DataFrame:
-        """Each other file whose name matches a glob pattern, with its whole text as ``body``."""
-        return self._text(name_pattern, "body", wholetext=True).join(self._known(), "file_path").drop("block")
+    def known(self) -> DataFrame:
+        """All other files."""
+        return self._files.where(F.isnull("problem")).drop("problem", "file_size")
+
+    def bodies(self, name_pattern: str, max_bytes: int) -> DataFrame:
+        """Each known file up to a size whose name matches a glob pattern, with its whole text as ``body``."""
+        small = self._scan(name_pattern, wholetext=True).where(F.col("_metadata.file_size") <= max_bytes)
+        return small.select("_metadata.file_path", F.col("value").alias("body")).join(self.known(), "file_path")
+
+    def json_chunks(self, name_pattern: str, above_bytes: int) -> DataFrame | None:
+        """The matching JSON documents above a size, in chunks that many tasks have read; None if there is none."""
+        if self._files.where((F.col("kind") == "json") & (F.col("file_size") > above_bytes)).isEmpty():
+            return None
+        return json_documents.read_chunks(self._spark, list(self._locations), name_pattern, above_bytes)
 
     def lines(self, name_pattern: str = "*", skip_blank: bool = False) -> DataFrame:
-        """Each ``line`` of those files with its ``line_no``, from 1. Files are read once, a large one by many tasks."""
-        lines = self._text(name_pattern, "line", wholetext=False)
+        """Each ``line`` of known files with its ``line_no``, from 1. Files are read once, a large one by many tasks."""
+        block, line = F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+        lines = self._scan(name_pattern, wholetext=False).select("_metadata.file_path", block, line)
         lines = lines.where(F.trim("line") != "") if skip_blank else lines
         # The lines of one block of a file get consecutive places, so each block only needs a shift.
         placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
         lines_so_far = F.sum(F.count("*")).over(so_far(["file_path"], "block"))
         blocks = placed.groupBy("file_path", "block").agg((lines_so_far - F.max("place")).alias("shift"))
-        numbered = placed.join(materialize(blocks.join(self._known(), "file_path")), ["file_path", "block"])
+        numbered = placed.join(materialize(blocks.join(self.known(), "file_path")), ["file_path", "block"])
         line_no = (F.col("place") + F.col("shift")).cast("int")
         return numbered.withColumn("line_no", line_no).drop("block", "place", "shift")
 
-    def _known(self) -> DataFrame:
-        return self._files.where(F.isnull("problem")).drop("problem")
-
-    def _text(self, name_pattern: str, column: str, wholetext: bool) -> DataFrame:
-        text = self._spark.read.text(
-            list(self._locations), wholetext, pathGlobFilter=name_pattern, recursiveFileLookup=True
-        )
-        block = F.col("_metadata.file_block_start").alias("block")
-        return text.select("_metadata.file_path", block, F.col("value").alias(column))
+    def _scan(self, name_pattern: str, wholetext: bool) -> DataFrame:
+        reader = self._spark.read.options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
+        return reader.text(list(self._locations), wholetext)

@@ -8,12 +8,16 @@ from chargetide.frames import deal_out, evaluated_once
 from chargetide.functions import strict_json as json
 from chargetide.functions.clock import parse_instant
 from chargetide.functions.numeric import finite
+from chargetide.sources import json_documents
 
 # Glob patterns for the names of JSON documents and of JSON Lines files, in any case.
 DOCUMENT_NAMES = "*.[jJ][sS][oO][nN]"
 LINES_NAMES = f"{DOCUMENT_NAMES}[lL]"
 
-_LARGE_FILE_BYTES = 1024 * 1024
+# A document above this size is shared between tasks.
+LARGE_FILE_BYTES = 1024 * 1024
+
+_RECORDS_MEMBER = "sessions"
 
 
 def _as_instant(value: Column) -> Column:
@@ -46,7 +50,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``problem`` why a file or record cannot be used.
     """
     # The records of large files are dealt out to many tasks for typing, which costs more than cutting them out.
-    is_large = F.coalesce(F.octet_length("body") > _LARGE_FILE_BYTES, F.lit(False))
+    is_large = F.coalesce(F.octet_length("body") > LARGE_FILE_BYTES, F.lit(False))
     of_large_files = deal_out(_records(files.where(is_large)), ("file_id", "record_no"))
     return _type_records(_records(files.where(~is_large)).unionByName(of_large_files))
 
@@ -54,7 +58,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def _records(files: DataFrame) -> DataFrame:
     described = [column for column in files.columns if column != "body"]
     document, records = F.col("document"), F.col("records")
-    wrapped = json.member(json.members(document), "sessions")
+    wrapped = json.member(json.members(document), _RECORDS_MEMBER)
     shape = (
         F.when(json.is_array(document), "array")
         .when(json.is_array(records), "wrapped")
@@ -70,6 +74,11 @@ def _records(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_chunks(chunks: DataFrame) -> DataFrame:
+    """Like :func:`parse_files` for documents of any size that were read in chunks, each known by its ``file_path``."""
+    return _type_records(json_documents.records(chunks, _RECORDS_MEMBER))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_files` for the numbered lines of JSON Lines files."""
     records = {"shape": F.lit("lines"), "record_no": F.col("line_no"), "record": json.document(F.col("line"))}
@@ -112,6 +121,13 @@ def _is_good() -> Column:
     return F.isnotnull("record_no") & F.isnull("problem")
 
 
+def exported_sessions(parsed: DataFrame) -> DataFrame:
+    """The usable records of :func:`parse_chunks`, under their file's name less ``.json`` as ``export_name``."""
+    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(file_name, r"(?i)\.json\z", "").alias("export_name")
+    return parsed.where(_is_good()).select(name, "record_no", *RECORD_SCHEMA)
+
+
 def good_records(parsed: DataFrame) -> DataFrame:
     """The usable records as typed sessions. Repeated records and re-sent files all stay."""
     return parsed.where(_is_good()).select("file_id", "record_no", "network_id", *RECORD_SCHEMA, "received_at")

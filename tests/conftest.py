@@ -62,3 +62,19 @@ def crowded(spark):
     spark.conf.set(GROUP_LIMIT_SETTING, "2")
     yield
     spark.conf.unset(GROUP_LIMIT_SETTING)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def range_bytes(spark):
+    """A way to set how much of a file one task reads."""
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -14,15 +14,6 @@ from tests.support import at, input_folder, time_index
 JOBS = jobs()
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def shuffle_keys(plan):
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
 
