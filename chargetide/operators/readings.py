@@ -92,12 +92,15 @@ class ZoneFeed:
     every per-zone window or aggregate after them. A census of the two id columns comes first, to
     size that shuffle and make sure it is safe. The repeats of a crowded zone are instead thinned out
     where they lie, and shuffled by the full reading key, which spreads the zone over all tasks.
+
+    Readings that were ``stored_by_zone`` are current and dealt out already, and need neither census nor shuffle.
     """
 
     deliveries: DataFrame
     zones: DataFrame
     calendar: DataFrame
     resolve: skew.Plan = current_readings
+    stored_by_zone: bool = False
 
     @cached_property
     def _census(self) -> Row:
@@ -143,10 +146,12 @@ class ZoneFeed:
 
     def current(self, enrich: skew.Plan = lambda readings: readings) -> DataFrame:
         """One reading per network, zone and tick, after any per-zone steps that should share its shuffle."""
+        if self.stored_by_zone:
+            return enrich(self.deliveries)
         return skew.by_group_size(
             self.deliveries,
             self.crowded_zones,
-            lambda ordinary: enrich(self.resolve(ordinary.repartition(self._partitions(), "zone_id"))),
+            lambda ordinary: enrich(self.resolve(ordinary.repartition(self.partitions(), "zone_id"))),
             lambda crowded: enrich(self.resolve(crowded)),
         )
 
@@ -163,10 +168,10 @@ class ZoneFeed:
         features = self.current(lambda readings: with_zone_features(readings, self.zones))
         return with_time(features, self.calendar, "left")
 
-    def _partitions(self) -> int:
-        """Enough partitions to sort each in memory, in whole waves so that no core idles through the last."""
+    def partitions(self, more_rows: int = 0) -> int:
+        """Enough partitions to sort the deliveries and more rows in memory, in whole waves so that no core idles."""
         cores = self.deliveries.sparkSession.sparkContext.defaultParallelism
-        wanted = min(self._census.all_deliveries / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS)
+        wanted = min((self._census.all_deliveries + more_rows) / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS)
         return cores * max(1, math.ceil(wanted / cores))
 
     def _with_rolling_volume(self, readings: DataFrame) -> DataFrame:

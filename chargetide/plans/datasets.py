@@ -71,13 +71,16 @@ class Datasets:
     @cached_property
     def feed(self) -> ZoneFeed:
         """Zone readings with their zone list and calendar."""
-        return ZoneFeed(self.table("zone_readings"), self.table("charging_zones"), self.calendar)
+        return self._feed(self.table("charging_zones"))
 
     @cached_property
     def timed_readings(self) -> DataFrame:
         """Current readings with their time and rolling volume, which need no zone list."""
-        no_zones = empty(self.spark, schemas.INPUTS["charging_zones"])
-        return ZoneFeed(self.table("zone_readings"), no_zones, self.calendar).timed()
+        return self._feed(empty(self.spark, schemas.INPUTS["charging_zones"])).timed()
+
+    def _feed(self, zone_list: DataFrame) -> ZoneFeed:
+        is_stored = self.inputs.is_stored_by_zone("zone_readings")
+        return ZoneFeed(self.table("zone_readings"), zone_list, self.calendar, stored_by_zone=is_stored)
 
     @cached_property
     def zone_hours(self) -> DataFrame:

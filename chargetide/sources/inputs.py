@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import MEASURES
-from chargetide.sources import schemas
+from chargetide.sources import schemas, zone_tables
 from chargetide.sources.storage import Folder, MissingInputError, file_size
 
 # File names under which operators commonly export the time index and the zone list.
@@ -70,9 +70,15 @@ class Inputs:
         folder, entry = self._find(name)
         return folder.path(entry)
 
+    def is_stored_by_zone(self, name: str) -> bool:
+        """Whether an input is one of the bucketed tables that ``store_by_zone`` keeps."""
+        return zone_tables.bucket_count(*self._find(name)) is not None
+
     def table(self, name: str) -> DataFrame:
         """Read one input table with its declared schema, or raise :class:`MissingInputError`."""
         (folder, entry), schema = self._find(name), schemas.INPUTS[name]
+        if "zone_id" in schema.names and self.is_stored_by_zone(name):
+            return zone_tables.read_by_zone(folder, entry, schema)
         if not entry.lower().endswith(".csv"):
             return self.spark.read.schema(schema).parquet(folder.path(entry))
         has_free_text = any(column.dataType == schemas.STRING for column in schema)
@@ -110,8 +116,8 @@ class Inputs:
     def _find(self, name: str) -> tuple[Folder, str]:
         places = self._places(name)
         for folder, entry in places:
-            if folder.exists(entry):
-                return folder, entry
+            if folder.exists(readable := folder.readable(entry)):
+                return folder, readable
         wanted = " or ".join(entry for _, entry in places)
         raise MissingInputError(f"Input '{name}' is missing: {places[0][0].root} holds no {wanted}")
 
