@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetide.columns import NETWORK, SLOT
-from chargetide.operators import pricing, scenarios, sketches, stations
+from chargetide.operators import pricing, scenarios, sketches, slopes, stations
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
 from chargetide.sources.inputs import InputDir
-from chargetide.sources.storage import Folder
+from chargetide.sources.storage import Folder, materialize
 
 
 def network_parameters(
@@ -74,6 +74,15 @@ def calibrated_tariffs(spark: SparkSession, input_dir: InputDir, settings: Setti
     return pricing.calibrated_tariffs(Datasets(spark, input_dir, settings).base, settings=settings)
 
 
+def optimal_tariff_slopes(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the surge and discount slopes that earn each network the highest reward, and report refusals."""
+    data = Datasets(spark, input_dir, settings)
+    outputs.report_refused(Folder(spark, output_dir), data.networks, settings)
+    return slopes.optimal_slopes(materialize(data.steps), settings=settings)
+
+
 def approx_zone_thresholds(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Recalibrate each network's thresholds daily from all its zone readings so far, within 1% in rank."""
     return sketches.approx_thresholds_to_date(Datasets(spark, input_dir).feed.timed_features())
