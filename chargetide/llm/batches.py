@@ -48,6 +48,11 @@ def stream_groups(
     return map_batches(deal_out(rows, [key]).sortWithinPartitions(key, *order), run, schema)
 
 
+def as_rows(batches: Batches) -> Iterator[tuple]:
+    """A stream of batches as tuples, converted one at a time."""
+    return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+
+
 def as_columns(rows: Iterable[tuple], bytes_of: Callable[[tuple], int] = lambda row: 0) -> Iterator[list]:
     """A stream of rows as lists of columns, a few hundred rows or a few megabytes at a time."""
     some, size = [], 0

@@ -7,6 +7,7 @@ from chargetide.columns import Keys
 
 _HOT_KEYS = 10_000
 _LEAST_HOT_ROWS = 1_000
+_SPARE_DRAWS = 100
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -22,6 +23,13 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner") -
     return rows.join(hot, keys, "left_anti").join(facts, keys, how).unionByName(rows.join(hot, keys)).drop("weight")
 
 
+def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """So many stored rows at most: those with the smallest hashes of a key."""
+    # Thinning by the hash first keeps each task from sending its own first max_rows to the final choice.
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return rows.where(draw * rows.count() <= 2 * max_rows + _SPARE_DRAWS).orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns in one struct ``row``, so that no name of theirs can clash with the working columns beside it."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

@@ -6,7 +6,6 @@ frame per record. So any record can be decoded from its offset and the dictionar
 
 import base64
 import hashlib
-import io
 import math
 import re
 import struct
@@ -14,36 +13,37 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetide.llm.batches import MIB, Batches, as_columns, map_batches, runs_of_bytes
-from chargetide.llm.tables import look_up
+from chargetide.llm import zstd_frames
+from chargetide.llm.batches import MIB, Batches, as_columns, as_rows, map_batches, runs_of_bytes
+from chargetide.llm.tables import look_up, unwrapped, wrapped
 from chargetide.llm.words import valid_text
+from chargetide.llm.zstd_frames import DICTIONARY_MAGIC, FRAME_START, SKIPPABLE_MAGIC
 from chargetide.sources.storage import Folder, materialize, scratch
 
 SUFFIX = ".warc.zst"
 RESPONSE, REVISIT = "response", "revisit"
 
-# Magic numbers: of a Zstandard frame, of the first of the 16 skippable frames, and of the one for the dictionary.
-_FRAME, _SKIPPABLE, _DICTIONARY = 0xFD2FB528, 0x184D2A50, 0x184D2A5D
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 _URI_ESCAPES = {code: f"%{code:02X}" for code in (*range(33), 127)}
 
 _DICTIONARY_BYTES = 64 * 1024
-_MAX_RECORD_BYTES = 256 * MIB
+# No value in Spark can be longer.
+_LARGEST_VALUE = 2**31 - 1
 
 _CHUNKS = pa.schema([("chunk", pa.binary())])
 _RECORDS = pa.schema(
-    [("archive", pa.string()), ("offset", pa.int64()), ("error", pa.string()), ("page_id", pa.int64())]
+    [("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+    + [("error", pa.string()), ("page_id", pa.int64())]
     + [(name, pa.string()) for name in ("record_type", "record_id", "url", "date", "refers_to_id", "payload_digest")]
     + [("payload", pa.binary())]
 )
@@ -97,69 +97,63 @@ def write_archives(
     return folder.path(name)
 
 
-def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = 128 * MIB) -> DataFrame:
-    """One row for each record of the archives under ``path``, with its ``archive`` and its frame's ``offset``.
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record under ``path``, with its ``archive`` and its frame's ``offset`` and ``length``.
 
     The columns are ``record_type``, ``record_id``, ``page_id``, ``url``, ``date``, ``refers_to_id``,
     ``payload_digest`` (base32 SHA-1) and ``payload``: the block without its HTTP head, null in a revisit.
-    Spark loads archives of up to ``max_loaded_bytes``; larger ones are streamed by Arrow's file systems.
+    Archives of any size are read in ranges of ``spark.sql.files.maxPartitionBytes``, with the same result for any.
+    A record may be as large as a value in Spark, 2 GiB, so every page that was written is read back.
 
     The version line, the mandatory headers, all lengths, the digests and the frame checksums are
     checked. A bad record gives a row with only its ``error``, and reading goes on. If the frames
     themselves are broken, that row stands for the rest of its archive. An empty file has no records.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    is_loaded = F.col("length") <= max_loaded_bytes
-    loaded, streamed = files.where(is_loaded).select("path", "content"), files.where(~is_loaded).select("path")
 
     def read(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            for uri, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(uri, content) as archive:
-                    yield from as_columns((uri, *record) for record in read_records(archive))
+        ranges = groupby(as_rows(batches), lambda frame: frame[:2])
+        records = ((key[0], *record) for key, frames in ranges for record in _records(frame[2:] for frame in frames))
+        return as_columns(records, lambda record: len(record[-1] or b""))
 
-    return map_batches(loaded.unionByName(streamed, allowMissingColumns=True), read, _RECORDS)
+    return map_batches(zstd_frames.read_frames(spark, path, f"*{SUFFIX}"), read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Records without their payloads, but with ``payload_bytes`` and the ``refers_to`` page of each revisit.
 
     A revisit takes both from the response that it names, in whichever archive; they are null if that is absent.
+    All rows stay, repeated or not, and of several responses with one record id the least values count. All other
+    columns stay, except those named like the two results. An empty table gives an empty result.
     """
-    listed = materialize(records.withColumn("own_bytes", F.octet_length("payload").cast("long")).drop("payload"))
+    own = {"own_bytes": F.octet_length("payload").cast("long"), "refers_to_id": F.col("refers_to_id")}
+    listed = materialize(wrapped(records, **own).withColumn("row", F.col("row").dropFields("payload")))
     is_revisit = F.isnotnull("refers_to_id")
     cited = listed.where(is_revisit).groupBy("refers_to_id").agg(F.count("*").alias("weight"))
-    responses = listed.where(F.col("record_type") == RESPONSE).groupBy(F.col("record_id").alias("refers_to_id"))
-    originals = responses.agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("original_bytes"))
+    responses = listed.where(F.col("row.record_type") == RESPONSE).groupBy(F.col("row.record_id").alias("refers_to_id"))
+    originals = responses.agg(F.min("row.page_id").alias("page"), F.min("own_bytes").alias("original_bytes"))
     originals = materialize(cited.join(originals, "refers_to_id"))
     resolved = look_up(listed.where(is_revisit), originals, ["refers_to_id"], "left")
-    both, sizes = listed.where(~is_revisit).unionByName(resolved, True), ("own_bytes", "original_bytes")
-    return both.withColumn("payload_bytes", F.coalesce(*sizes)).drop(*sizes)
+    both = listed.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+    return unwrapped(both, refers_to=F.col("page"), payload_bytes=F.coalesce("own_bytes", "original_bytes"))
 
 
 def read_records(archive: BinaryIO) -> Iterator[tuple]:
-    """The offset, the error and the fields of each record in one open archive."""
-    decoder, offset, no_fields = zstandard.ZstdDecompressor(), 0, [None] * (len(_RECORDS) - 3)
-    try:
-        while start := archive.read(4):
-            (magic,) = struct.unpack("<I", start.ljust(4))
-            if magic == _FRAME:
-                frame = start + _rest_of_frame(archive)
-                try:
-                    yield offset, None, *_parse(_decode(frame, decoder))
-                except (InvalidArchiveError, zstandard.ZstdError) as error:
-                    yield offset, str(error), *no_fields
-            elif magic & ~0xF == _SKIPPABLE:
-                content = _take(archive, int.from_bytes(_take(archive, 4), "little"))
-                if magic == _DICTIONARY:
-                    is_compressed = content.startswith(struct.pack("<I", _FRAME))
-                    dictionary = _decode(content, zstandard.ZstdDecompressor()) if is_compressed else content
-                    decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-            else:
-                raise InvalidArchiveError("no frame begins here")
-            offset = archive.tell()
-    except (InvalidArchiveError, zstandard.ZstdError) as error:
-        yield offset, f"unreadable from here on: {error}", *no_fields
+    """The offset, the length, the error and the fields of each record in one open archive."""
+    return _records(zstd_frames.cut(iter(partial(archive.read, MIB), b"")))
+
+
+def _records(frames: Iterable[tuple]) -> Iterator[tuple]:
+    decoder, no_fields = zstandard.ZstdDecompressor(), [None] * (len(_RECORDS) - 4)
+    for offset, length, kind, content in frames:
+        if kind == zstd_frames.DICTIONARY:
+            decoder = _decoder_with(content[8:])
+        elif kind == zstd_frames.COMPRESSED:
+            try:
+                yield offset, length, None, *_parse(_decode(content, decoder))
+            except (InvalidArchiveError, zstandard.ZstdError) as error:
+                yield offset, length, str(error), *no_fields
+        elif kind != zstd_frames.SKIPPED:
+            yield offset, None, f"unreadable from here on: {kind}", *no_fields
 
 
 def _archive(batches: Batches, date: str) -> Iterator[list]:
@@ -173,10 +167,10 @@ def _archive(batches: Batches, date: str) -> Iterator[list]:
             dictionary = _train_dictionary(records)
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
             if dictionary is not None:
-                frames.append(struct.pack("<II", _DICTIONARY, len(dictionary)) + dictionary.as_bytes())
+                frames.append(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary.as_bytes())
         frames += map(compressor.compress, records)
         # Spark's text writer ends each row with a line feed, which this makes the content of a skippable frame.
-        yield [[b"".join(frames) + struct.pack("<II", _SKIPPABLE, 1)]]
+        yield [[b"".join(frames) + struct.pack("<II", SKIPPABLE_MAGIC, 1)]]
 
 
 def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -224,36 +218,24 @@ def _sha1(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _open(uri: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    file_system, path = FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://"))
-    return io.BufferedReader(file_system.open_input_file(path), MIB)
-
-
-def _take(archive: BinaryIO, count: int) -> bytes:
-    if count > _MAX_RECORD_BYTES or len(content := archive.read(count)) < count:
-        raise InvalidArchiveError("a frame is cut off or too large")
-    return content
-
-
-def _rest_of_frame(archive: BinaryIO) -> bytes:
-    """Follow a frame's block headers to its end (RFC 8878), so that damaged content costs only one record."""
-    descriptor = _take(archive, 1)
-    parts = [descriptor, _take(archive, zstandard.frame_header_size(struct.pack("<I", _FRAME) + descriptor) - 5)]
-    is_last = False
-    while not is_last:
-        block = int.from_bytes(header := _take(archive, 3), "little")
-        is_last, is_one_repeated_byte = block & 1, block >> 1 & 3 == 1
-        parts += [header, _take(archive, 1 if is_one_repeated_byte else block >> 3)]
-    has_checksum = descriptor[0] & 0b100
-    return b"".join([*parts, _take(archive, 4 if has_checksum else 0)])
+def _decoder_with(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    """A dictionary may be compressed itself. If it is damaged, each record that needs it reports an error."""
+    plain = zstandard.ZstdDecompressor()
+    try:
+        content = _decode(dictionary, plain) if dictionary.startswith(FRAME_START) else dictionary
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+    except (InvalidArchiveError, zstandard.ZstdError):
+        return plain
 
 
 def _decode(frame: bytes, decoder: zstandard.ZstdDecompressor) -> bytes:
-    if zstandard.frame_content_size(frame) > _MAX_RECORD_BYTES:
-        raise InvalidArchiveError(f"the record exceeds {_MAX_RECORD_BYTES} bytes")
-    return decoder.decompress(frame, max_output_size=_MAX_RECORD_BYTES)
+    """Decode as a stream, so that memory follows the real content rather than the size that the frame claims."""
+    portions, size = [], 0
+    for portion in decoder.read_to_iter(frame):
+        if (size := size + len(portion)) > _LARGEST_VALUE:
+            raise InvalidArchiveError("the record is larger than any value in Spark")
+        portions.append(portion)
+    return b"".join(portions)
 
 
 def _parse(record: bytes) -> tuple:

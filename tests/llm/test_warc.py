@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 from pathlib import Path
 
@@ -34,10 +35,10 @@ def frame(record: bytes, **options) -> bytes:
 
 def read(archive: bytes) -> list:
     """Each record's error, or else its payload."""
-    return [record[1] or record[-1] for record in warc.read_records(io.BytesIO(archive))]
+    return [record[2] or record[-1] for record in warc.read_records(io.BytesIO(archive))]
 
 
-def test_sample_pages_survive_a_round_trip_in_one_frame_each(spark, medium_dir, tmp_path):
+def test_sample_pages_survive_a_round_trip_in_one_frame_each(spark, medium_dir, tmp_path, range_bytes):
     pages = {page["page_id"]: page for page in sample(medium_dir, "pages").to_pylist()}
     listed = jobs.archived_pages(spark, medium_dir, str(tmp_path))
     assert values(listed, "page_id", "payload_bytes", "payload_digest", "error", by="page_id") == [
@@ -48,10 +49,12 @@ def test_sample_pages_survive_a_round_trip_in_one_frame_each(spark, medium_dir,
         page, archive = pages[record.page_id], Path(record.archive.removeprefix("file:")).read_bytes()
         magic, size = struct.unpack_from("<II", archive)
         decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(archive[8 : 8 + size]))
-        assert magic == 0x184D2A5D and zstandard.get_frame_parameters(archive[record.offset :]).dict_id
-        assert decoder.decompress(archive[record.offset :]).endswith(page["html"].encode() + b"\r\n\r\n")
+        own_frame = archive[record.offset :][: record.length]
+        assert magic == 0x184D2A5D and zstandard.get_frame_parameters(own_frame).dict_id
+        assert decoder.decompress(own_frame, allow_extra_data=False).endswith(page["html"].encode() + b"\r\n\r\n")
         assert (record.url, record.payload.decode()) == (page["url"], page["html"])
-    assert_same(warc.read_archives(spark, str(tmp_path), max_loaded_bytes=0), records)
+    range_bytes(20_000)
+    assert_same(warc.read_archives(spark, str(tmp_path)), records)
 
 
 @pytest.mark.parametrize("least_bytes, empty_copy", [(0, ("revisit", 4)), (1, ("response", None))])
@@ -61,7 +64,9 @@ def test_revisits_and_odd_pages(spark, tmp_path, least_bytes, empty_copy):
     rows += [(4, "http://c/ \r\nWARC-Type: x", None), (5, "http://d/", ""), (6, "http://e/", long_page)]
     pages = table(spark, PAGES, rows).withColumns({"payload": F.lit(1), "key": F.lit(2)})
     path = warc.write_archives(pages, Folder(spark, str(tmp_path / "a b")), min_revisit_bytes=least_bytes)
-    records = warc.resolve_revisits(warc.read_archives(spark, path, max_loaded_bytes=600))
+    clashing = {name: F.lit(name) for name in ("refers_to", "weight", "own_bytes", "row")}
+    records = warc.resolve_revisits(warc.read_archives(spark, path).withColumns(clashing))
+    assert records.select("weight", "own_bytes", "row").distinct().collect() == [("weight", "own_bytes", "row")]
     assert values(records, "page_id", "url", "payload_bytes", "record_type", "refers_to", by="page_id") == [
         (None, "http://b/", 16, "revisit", -1),
         (-1, "about:blank", 16, "response", None),
@@ -73,6 +78,52 @@ def test_revisits_and_odd_pages(spark, tmp_path, least_bytes, empty_copy):
     assert values(records, "payload_digest", by="page_id") == list(map(digest, [*[forged] * 3, "", "", long_page]))
 
 
+def test_revisits_name_the_first_page_of_each_payload_from_the_least_size_on(spark, tmp_path):
+    draw = random.Random(0)
+    pages = {n: "".join(draw.choices("aé", k=draw.randint(0, 5))) for n in draw.sample(range(-200, 200), 300)}
+    rows = table(spark, PAGES, [(page_id, f"http://{-page_id}/", html) for page_id, html in pages.items()])
+    records = warc.read_archives(spark, warc.write_archives(rows, Folder(spark, tmp_path), min_revisit_bytes=4))
+    expected = []
+    for page_id, html in sorted(pages.items()):
+        first, size = min(other for other in pages if pages[other] == html), len(html.encode())
+        expected.append((page_id, size, digest(html), first if size >= 4 and first != page_id else None))
+    resolved = warc.resolve_revisits(records)
+    assert values(resolved, "page_id", "payload_bytes", "payload_digest", "refers_to", by="page_id") == expected
+
+
+def test_one_archive_is_read_by_several_tasks_from_a_path_that_only_spark_can_open(spark, tmp_path, range_bytes):
+    def record(payload: bytes) -> bytes:
+        head = RECORD.partition(b"WARC-Block-Digest")[0]
+        return head + b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(payload), payload)
+
+    # Payloads that hold whole frames and do not compress, so that many ranges begin at a frame which is none.
+    draw, archive = random.Random(0), b""
+    for dictionary in (RECORD, RECORD[::-1] + RECORD.lower()):
+        archive += struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary
+        for inner_frames in [0, 0, 1, 0, 9] * 4:
+            payload = b"".join(frame(record(draw.randbytes(500))) for _ in range(inner_frames)) or draw.randbytes(300)
+            archive += frame(record(payload), dict_data=zstandard.ZstdCompressionDict(dictionary), level=-99)
+    endings = {"whole": b"", "stub": frame(b"")[:4], "junk": b"junk" + archive}
+    for name, ending in endings.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(archive + ending)
+    assert archive.count(frame(b"")[:4]) > 60
+
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./away", tmp_path.as_uri())
+    range_bytes(3_001)
+    records = warc.read_archives(spark, "viewfs://far/away").withColumn("task", F.spark_partition_id()).collect()
+    for name, ending in endings.items():
+        own = sorted(row[1:] for row in records if row.archive.endswith(f"/{name}.warc.zst"))
+        assert [row[:-1] for row in own] == list(warc.read_records(io.BytesIO(archive + ending)))
+        assert [row[2] is None for row in own] == [True] * 40 + [False] * bool(ending)
+        assert len({row[-1] for row in own}) > 4
+
+
+def test_a_record_of_hundreds_of_megabytes_is_read_whole():
+    size = 2**28 + 1
+    head = RECORD.partition(b"WARC-Block-Digest")[0] + b"Content-Length: %d\r\n\r\n" % size
+    assert list(map(len, read(frame(b"".join([head, bytes(size), b"\r\n\r\n"]))))) == [size]
+
+
 def test_no_pages(spark, tmp_path):
     table(spark, PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert jobs.archived_pages(spark, str(tmp_path)).isEmpty()
