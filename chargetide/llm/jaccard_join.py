@@ -5,38 +5,50 @@
 2. Each candidate moves to the *home* of the most typical text that shares a signature with it, and is
    verified there. A large home is cut into blocks, all of which are verified against the first.
 3. The texts of a home that need no further comparison with each other form a *circle*, and the rest
-   another. Candidates across circles, and within an unsettled one, are verified in a second pass.
+   another. Candidates across circles, and within an unsettled one, meet in a second pass.
+4. There, each pair belongs to one meeting, which sees only bitmaps (see :mod:`chargetide.llm.verification`).
+   Shingles are fetched for the pairs that those cannot rule out, and for no others.
 
 No link that could join two groups is lost. But texts that are already known to be connected are
 not compared, so a million near copies of one page cost a million texts' work, not its square.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chargetide.frames import deal_out
 from chargetide.llm.batches import Batches, expand, map_batches, run_starts, runs_of_bytes
 from chargetide.llm.components import smallest_reachable
 from chargetide.llm.prefixes import CLASS_LIMITS, signatures
-from chargetide.llm.shingles import shared_shingles, unpack
+from chargetide.llm.shingles import shared_shingles
 from chargetide.llm.tables import look_up
+from chargetide.llm.verification import Effort, Verifier, bitmaps
 from chargetide.sources.storage import Store, materialize, scratch
 
+log = logging.getLogger(__name__)
+
 # A text with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 2_000
 _POSTINGS_PER_SALT = 100_000
-_SHINGLES_PER_STRIP = 4_096
+# Bitmaps are so narrow that a meeting takes several blocks of texts on each side.
+_BLOCKS_PER_SIDE = 4
 
 _POSTINGS = pa.schema([(name, pa.int64()) for name in ("signature", "reach", "doc_id", "size", "typicality")])
 _LINKS = pa.schema([("node", pa.int64()), ("parent", pa.int64())])
 _PAIRS = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())])
-_VERIFIED = pa.schema([*_LINKS, ("settled", pa.bool_()), ("members", pa.int64()), ("home", pa.int64())])
+_PLACE = ["members", "home", "block"]
+_VERIFIED = pa.schema([*_LINKS, ("settled", pa.bool_()), *((name, pa.int64()) for name in _PLACE)])
+_CELL = ["venue", "meeting", "cell"]
+_SURVIVORS = pa.schema([*((name, pa.int64()) for name in (*_CELL, "doc_id", "size")), ("partners", pa.binary())])
 
 
 def near_duplicates(
@@ -45,6 +57,7 @@ def near_duplicates(
     percent: int = 75,
     class_limits: tuple[int, ...] = CLASS_LIMITS,
     block_size: int = 256,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Group documents (``doc_id``, ``text``) by links of at least ``percent`` Jaccard similarity.
 
@@ -56,11 +69,14 @@ def near_duplicates(
     A null, empty or blank text has an empty set and links to nothing. A similarity exactly at the
     threshold links. Rows without an id are left out; rows with the same id are one document, whose
     text is the one with the greatest :func:`text_digest`. Other columns are ignored, and an empty
-    table gives an empty result. ``class_limits`` and ``block_size`` affect only the speed.
+    table gives an empty result. ``class_limits`` and ``block_size`` affect only the speed, and ``effort``
+    counts the pairs that were compared.
     """
+    verifier = Verifier(percent, effort or Effort.of(documents.sparkSession))
     with scratch(documents.sparkSession) as store:
         copies, originals, sets = _distinct_sets(documents, shingle_words, percent, store)
-        links = _links(sets, _candidates(sets, percent, class_limits, store), percent, block_size, store)
+        links = _links(sets, _candidates(sets, percent, class_limits, store), verifier, block_size, store)
+        log.info("Screened %s pairs and verified %s", verifier.effort.screened, verifier.effort.verified)
         roots = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
 
         described = originals.join(sets.select("doc_id", "size"), "doc_id").join(roots, "doc_id", "left")
@@ -77,19 +93,21 @@ def similar_pairs(
     percent: int = 75,
     class_limits: tuple[int, ...] = CLASS_LIMITS,
     block_size: int = 256,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Every link between two different texts: the smaller ``doc_id``, the ``other_id`` and their ``similarity``.
 
     Exact copies are represented by their ``original_id`` in :func:`near_duplicates`, whose rules all
     apply. Prefer that function to find groups: the links within one can be the square of its size.
     """
+    verifier = Verifier(percent, effort or Effort.of(documents.sparkSession))
     with scratch(documents.sparkSession) as store:
         *_, sets = _distinct_sets(documents, shingle_words, percent, store)
         candidates = _candidates(sets, percent, class_limits, store)
-        unsettled = _home_members(candidates, block_size, store).withColumn("settled", F.lit(False))
-        blocks = _visit_blocks(store(_visits(candidates, unsettled)), sets, block_size, store)
-        pairs = blocks.applyInArrow(lambda block: _pairs(block, percent), from_arrow_schema(_PAIRS))
-        return materialize(pairs.distinct())
+        unsettled = _home_members(candidates, block_size, store)
+        unsettled = unsettled.withColumns({"settled": F.lit(False), "block": F.lit(None).cast("long")})
+        cells = _surviving_cells(candidates, unsettled, sets, verifier, block_size, store)
+        return materialize(cells.applyInArrow(lambda cell: _pairs(cell, verifier), from_arrow_schema(_PAIRS)))
 
 
 def with_link_counts(groups: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -131,14 +149,14 @@ def _distinct_sets(documents: DataFrame, shingle_words: int, percent: int, store
     return copies, originals, store(sets.withColumns(linkable))
 
 
-def _links(sets: DataFrame, candidates: DataFrame, percent: int, block_size: int, store: Store) -> DataFrame:
+def _links(sets: DataFrame, candidates: DataFrame, verifier: Verifier, block_size: int, store: Store) -> DataFrame:
     """Verified links that connect exactly what all links between the sets connect."""
     blocks = _home_blocks(_home_members(candidates, block_size, store), sets)
-    verified = store(blocks.applyInArrow(lambda block: _verify_home(block, percent), from_arrow_schema(_VERIFIED)))
+    verified = store(blocks.applyInArrow(lambda block: _verify_home(block, verifier), from_arrow_schema(_VERIFIED)))
     members = verified.where(F.isnotnull("settled")).withColumnRenamed("node", "doc_id")
 
-    blocks = _visit_blocks(store(_visits(candidates, members)), sets, block_size, store)
-    across = blocks.applyInArrow(lambda block: _verify_visit(block, percent), from_arrow_schema(_LINKS))
+    cells = _surviving_cells(candidates, members, sets, verifier, block_size, store)
+    across = cells.applyInArrow(lambda cell: _verify_cell(cell, verifier), from_arrow_schema(_LINKS))
     return verified.select("node", "parent").unionByName(across)
 
 
@@ -211,7 +229,7 @@ def _home_blocks(members: DataFrame, sets: DataFrame) -> GroupedData:
 
 def _visits(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Which texts still have candidates, and where they meet: the greater of two circles hosts the lesser."""
-    circles = members.select("doc_id", F.struct("settled", "members", "home").alias("circle"))
+    circles = members.select("doc_id", "block", F.struct("settled", "members", "home").alias("circle"))
     postings = candidates.join(circles, "doc_id")
     present = postings.groupBy("signature", "salts", F.col("circle").alias("other")).agg(*_extremes())
     present = present.withColumn("salt", F.explode(_each("salts"))).drop("salts")
@@ -220,77 +238,115 @@ def _visits(candidates: DataFrame, members: DataFrame) -> DataFrame:
     met = postings.withColumn("salt", _dealt("salts")).join(present, ["signature", "salt"])
     return (
         met.where(is_open & _fits_extremes())
-        .groupBy("doc_id", "size", F.xxhash64(F.greatest(own, other)).alias("venue"))
+        .groupBy("doc_id", "size", "block", "circle.home", F.xxhash64(F.greatest(own, other)).alias("venue"))
         .agg(F.bool_or(own >= other).alias("is_host"), F.bool_or(own <= other).alias("is_guest"))
     )
 
 
-def _visit_blocks(visits: DataFrame, sets: DataFrame, block_size: int, store: Store) -> GroupedData:
-    """Every block of a venue's hosts together with every block of its guests."""
-    is_host, is_guest, share = F.col("is_host"), F.col("is_guest"), _share_of_block(block_size)
+def _surviving_cells(
+    candidates: DataFrame, members: DataFrame, sets: DataFrame, verifier: Verifier, block_size: int, store: Store
+) -> GroupedData:
+    """The texts of the open pairs that pass the screening, with their shingles, in cells of two blocks at most."""
+
+    @F.arrow_udf("binary")
+    def bitmap(shingles: pa.Array, sizes: pa.Array) -> pa.Array:
+        return bitmaps(shingles, sizes)
+
+    def screen(meeting: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_survivors(meeting, verifier, block_size)), _SURVIVORS)
+
+    lone = (F.col("size") - F.floor(F.octet_length("shingles") / 8)).alias("lone")
+    sketches = sets.where(F.isnotnull("shingles")).select("doc_id", lone, bitmap("shingles", "size").alias("bitmap"))
+    meetings = _meetings(store(_visits(candidates, members)), sketches, _BLOCKS_PER_SIDE * block_size, store)
+    survivors = store(meetings.applyInArrow(screen, from_arrow_schema(_SURVIVORS)))
+    return _with_shingles(survivors, sets).groupBy(*_CELL)
+
+
+def _meetings(visits: DataFrame, sketches: DataFrame, side_size: int, store: Store) -> GroupedData:
+    """A venue's hosts and guests, each cut into sides by a random ``draw``, so that any two of them meet once.
+
+    A guest that is a host there too meets only the sides up to its own.
+    """
+    is_host, is_guest, share = F.col("is_host"), F.col("is_guest"), _share_of_block(side_size)
     venues = visits.groupBy("venue").agg(
         F.count("*").alias("weight"),
-        F.ceil(F.sum(F.when(is_host, share))).alias("host_blocks"),
-        F.ceil(F.sum(F.when(is_guest, share))).alias("guest_blocks"),
+        F.ceil(F.sum(F.when(is_host, share))).alias("host_sides"),
+        F.ceil(F.sum(F.when(is_guest, share))).alias("guest_sides"),
     )
-    placed = _with_shingles(look_up(visits, store(venues.dropna()), ["venue"]), sets)
-    as_host = F.transform(_each("guest_blocks"), lambda guests: guests * F.col("host_blocks") + _dealt("host_blocks"))
-    as_guest = F.transform(_each("host_blocks"), lambda hosts: _dealt("guest_blocks") * F.col("host_blocks") + hosts)
-    meetings = F.when(~is_guest, as_host).when(~is_host, as_guest).otherwise(F.array_union(as_host, as_guest))
-    return placed.withColumn("meeting", F.explode(meetings)).groupBy("venue", "meeting")
-
-
-def _verify_home(block: pa.Table, percent: int) -> pa.Table:
+    placed = look_up(visits, store(venues.dropna()), ["venue"]).join(sketches, "doc_id")
+    placed = placed.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 32) / 2.0**32)
+    host_sides, zero = F.col("host_sides"), F.lit(0).cast("long")
+    as_host, as_guest = (F.floor(F.col("draw") * F.col(sides)) for sides in ("host_sides", "guest_sides"))
+    hosts_met = F.sequence(zero, F.when(is_host, as_host).otherwise(host_sides - 1))
+    hosting = F.when(is_host, F.transform(_each("guest_sides"), lambda guests: guests * host_sides + as_host))
+    visiting = F.when(is_guest, F.transform(hosts_met, lambda hosts: as_guest * host_sides + hosts))
+    roles = placed.select("*", F.posexplode(F.array(hosting, visiting)).alias("visits", "meeting"))
+    seated = roles.withColumn("meeting", F.explode("meeting")).drop("is_guest", "host_sides", "guest_sides")
+    return deal_out(seated, ["venue", "meeting"]).groupBy("venue", "meeting")
+
+
+def _survivors(meeting: pa.Table, verifier: Verifier, block_size: int) -> Iterator[dict]:
+    """Screen a meeting's own pairs, and list each cell's texts with the ``partners`` to verify them against."""
+    hosts, guests = (meeting.filter(pc.equal(meeting["visits"], role)).sort_by("size") for role in (0, 1))
+    if not len(hosts) or not len(guests):
+        return
+
+    def both(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return hosts[name].to_numpy()[:, None], guests[name].to_numpy()
+
+    (host_ids, guest_ids), (host_block, guest_block) = both("doc_id"), both("block")
+    goes_first = np.where(np.equal(*both("draw")), host_ids < guest_ids, np.less(*both("draw")))
+    met_at_home = np.equal(*both("home")) & ((host_block == guest_block) | (host_block == 0) | (guest_block == 0))
+    pairs = verifier.screen(hosts, guests, (goes_first | ~guests["is_host"].to_numpy()) & ~met_at_home)
+
+    def blocks(texts: pa.Table, is_needed: np.ndarray) -> list[np.ndarray]:
+        places = np.cumsum(np.maximum(texts["size"].to_numpy()[is_needed] / _SHINGLES_PER_PLACE, 1))
+        return np.split(np.flatnonzero(is_needed), run_starts(np.ceil(places / block_size))[1:])
+
+    sizes, place = dict(zip(meeting["doc_id"].to_pylist(), meeting["size"].to_pylist())), meeting[:1].to_pylist()[0]
+    cells = product(blocks(hosts, pairs.any(axis=1)), blocks(guests, pairs.any(axis=0)))
+    for cell, (rows, columns) in enumerate(cells):
+        own, ids = pairs[np.ix_(rows, columns)], guest_ids[columns]
+        partners = dict.fromkeys(ids[own.any(axis=0)].tolist(), b"")
+        partners |= {host: ids[row].tobytes() for host, row in zip(host_ids[rows, 0].tolist(), own) if row.any()}
+        for doc_id, others in partners.items():
+            yield place | {"cell": cell, "doc_id": doc_id, "size": sizes[doc_id], "partners": others}
+
+
+def _verify_home(block: pa.Table, verifier: Verifier) -> pa.Table:
     """Link a block's texts, and say of its own ones whether they are settled.
 
-    All are, if the home is this one block. Otherwise those are that connect to the sampled text with
-    the most links in the sample, which is the same text in every block.
+    All are, if the home is this one block. Otherwise those are that connect to the largest group
+    within the sample, which is the same group in every block.
     """
     block = block.sort_by("doc_id")
-    similar = _similarities(block, percent) > 0
-    roots, sampled = _roots(similar), block["sampled"].to_numpy()
+    lone = block["size"].to_numpy() - pc.binary_length(block["shingles"]).to_numpy() // 8
+    sketches = pa.table({"size": block["size"], "lone": lone, "bitmap": bitmaps(block["shingles"], block["size"])})
+    pairs, sampled = verifier.screen(sketches, sketches, ~np.tri(len(block), dtype=bool)), block["sampled"].to_numpy()
+    in_sample = np.outer(sampled, sampled)
+    sample_roots = verifier.connect(block, pairs & in_sample, np.arange(len(block)))
+    roots = verifier.connect(block, pairs & ~in_sample, sample_roots)
+
     settled = np.full(len(block), block["blocks"][0].as_py() == 1)
     if sampled.any():
-        settled |= roots == roots[np.argmax(similar[sampled].sum(axis=0) * sampled)]
+        settled |= roots == roots[np.bincount(sample_roots[sampled]).argmax()]
     ids, of_own = block["doc_id"], pa.array(settled, mask=sampled & (block["block"][0].as_py() != 0))
-    return pa.table([ids, ids.take(roots), of_own, block["members"], block["home"]], _VERIFIED)
+    return pa.table([ids, ids.take(roots), of_own, *block.select(_PLACE).columns], _VERIFIED)
 
 
-def _verify_visit(block: pa.Table, percent: int) -> pa.Table:
-    block = block.sort_by("doc_id")
-    return pa.table([block["doc_id"], block["doc_id"].take(_roots(_similarities(block, percent) > 0))], _LINKS)
+def _listed_pairs(cell: pa.Table) -> np.ndarray:
+    ids = cell["doc_id"].to_numpy()
+    return np.array([np.isin(ids, np.frombuffer(partners, np.int64)) for partners in cell["partners"].to_pylist()])
 
 
-def _pairs(block: pa.Table, percent: int) -> pa.Table:
-    block = block.sort_by("doc_id")
-    meet = np.outer(block["is_host"].to_numpy(), block["is_guest"].to_numpy())
-    similarities = np.triu(_similarities(block, percent) * (meet | meet.T), 1)
-    first, second = np.nonzero(similarities)
-    return pa.table([block["doc_id"].take(first), block["doc_id"].take(second), similarities[first, second]], _PAIRS)
-
-
-def _similarities(block: pa.Table, percent: int) -> np.ndarray:
-    """The similarities of a block's sets, 0 below the threshold. Overlaps are products of incidence matrices."""
-    shingles, owners = unpack(block["shingles"], np.uint64)
-    order = np.argsort(shingles)
-    holders = np.diff(run_starts(shingles[order]), append=len(order))
-    owners = owners[order][np.repeat(holders > 1, holders)]
-    columns, _ = expand(holders[holders > 1])
-
-    overlap = np.zeros((len(block), len(block)))
-    for first, end in pairwise([*run_starts(columns // _SHINGLES_PER_STRIP), len(columns)]):
-        strip = np.zeros((len(block), columns[end - 1] - columns[first] + 1), np.float32)
-        strip[owners[first:end], columns[first:end] - columns[first]] = 1
-        overlap += strip @ strip.T
-    sizes = block["size"].to_numpy()
-    np.fill_diagonal(overlap, sizes)
-    union = sizes[:, None] + sizes - overlap
-    return np.where(100 * overlap >= percent * union, overlap / union, 0)
-
-
-def _roots(similar: np.ndarray) -> np.ndarray:
-    """For each set of a block, the first one that links within the block lead to."""
-    roots = np.arange(len(similar))
-    while not np.array_equal(lowest := np.where(similar, roots, len(roots)).min(axis=1), roots):
-        roots = lowest[lowest]
-    return roots
+def _verify_cell(cell: pa.Table, verifier: Verifier) -> pa.Table:
+    roots = verifier.connect(cell, _listed_pairs(cell), np.arange(len(cell)))
+    return pa.table([cell["doc_id"], cell["doc_id"].take(roots)], _LINKS)
+
+
+def _pairs(cell: pa.Table, verifier: Verifier) -> pa.Table:
+    ids, found = cell["doc_id"].to_numpy(), [_PAIRS.empty_table()]
+    for text, others, similarities in verifier.links(cell, _listed_pairs(cell), groups=ids):
+        ends = np.minimum(ids[text], ids[others]), np.maximum(ids[text], ids[others])
+        found.append(pa.table([*ends, similarities], _PAIRS))
+    return pa.concat_tables(found).combine_chunks()

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from chargetide.llm.components import smallest_reachable
 from chargetide.llm.jaccard_join import near_duplicates, similar_pairs
 from chargetide.llm.prefixes import signatures
 from chargetide.llm.tables import look_up
+from chargetide.llm.verification import Effort, Verifier, bitmaps
 from chargetide.llm.words import spaced_words
 from chargetide.sources.storage import materialize
 from tests.llm.corpus import documents, edited, in_duckdb, prose
@@ -92,11 +94,40 @@ def test_pairs_are_all_links_between_different_texts(spark):
     draw = random.Random(4)
     sets = [{*draw.sample(range(16), draw.randint(8, 14)), 100 + n} for n in range(80)]
     texts = [" ".join(map(str, words)) for words in sets]
-    found = similar_pairs(documents(spark, texts + texts[:3]), 1, 60, class_limits=(5, 55), block_size=8)
+    effort = Effort.of(spark)
+    found = similar_pairs(documents(spark, texts + texts[:3]), 1, 60, class_limits=(5, 55), block_size=4, effort=effort)
+    assert effort.verified.value < effort.screened.value <= 80 * 79 / 2
     measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(80), 2)]
     assert sorted(found.collect()) == [pair for pair in measured if pair[2] >= 0.6] != []
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.integers(0, 10**6), st.sampled_from([30, 75, 100]))
+def test_bitmaps_of_any_widths_never_rule_out_a_similar_pair(seed, percent):
+    draw = np.random.default_rng(seed)
+    shingles, keep = draw.integers(2**64, size=draw.integers(1, 400), dtype=np.uint64), draw.uniform(0.3, 1.2, (20, 1))
+    has, lone = draw.random((20, len(shingles))) < keep, draw.choice([0, 0, 1, 20], 20)
+    sizes, overlaps = has.sum(axis=1) + lone, has.astype(int) @ has.T
+    packed = pa.array([shingles[own].tobytes() for own in has])
+    sketches = pa.table({"size": sizes, "lone": lone, "bitmap": bitmaps(packed, pa.array(sizes))})
+    possible = Verifier(percent, Mock()).screen(sketches, sketches, np.ones((20, 20), bool))
+    assert possible[100 * overlaps >= percent * (np.add.outer(sizes, sizes) - overlaps)].all()
+
+
+def test_pages_of_one_template_are_screened_once_and_verified_only_if_they_nearly_link(spark):
+    draw, frame = random.Random(0), prose(0, 200)
+    choices = [(prose(100 + n, 12), prose(200 + n, 12)) for n in range(40)]
+    for pages in (200, 800):
+        texts = [" ".join([frame, *map(draw.choice, choices)]) for _ in range(pages * 9 // 10)]
+        texts += [edited(text, n, 3) for n, text in enumerate(texts[: pages // 10])]
+        effort = Effort.of(spark)
+        found = near_duplicates(documents(spark, texts), block_size=32, effort=effort)
+        if pages == 200:
+            assert values(found, "n_shingles", "component_id", by="doc_id") == brute_force(texts, 5, 75)
+        all_pairs = pages * (pages - 1) / 2
+        assert pages // 10 <= effort.verified.value < pages / 2 and effort.screened.value < all_pairs + 32 * pages
+
+
 def test_links_are_counted_through_copies_but_not_along_chains(spark, tmp_path):
     # Each text of the chain is similar to the next, but not to the one after that.
     first, middle, last = (" ".join(prose(5, 130).split()[n : n + 100]) for n in (0, 11, 22))
