@@ -1,188 +1,203 @@
-"""Exact maximum inner product search by branch and bound on ball trees (Ram and Gray, KDD 2012).
+"""Exact maximum inner product search over shards of ball trees.
 
-Vectors are dealt into shards, and each shard is stored as a tree of nested balls. No vector in a
-ball with centre ``c`` and radius ``r`` scores more than ``q·c + |q|·r``. So a query enters the more
-promising child first, and skips every ball that cannot beat its current k-th result. That result is
-shared: the shards are searched in waves, and each wave starts from the best of all waves before it.
+Vectors go to the region of their nearest centre, and a region is stored as one or more shards, each a
+tree of :mod:`chargetide.llm.ball_trees`. A small directory holds one ball per region. A query searches
+in three waves: its most promising shard, the rest of its most promising regions, and all others. Every
+wave starts from the k-th score of those before, and sends the query only where a region's bound beats that.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from chargetide.frames import deal_out, empty
-from chargetide.llm.batches import expand
+from chargetide.llm import ball_trees
+from chargetide.llm.ball_trees import BALLS, MATCHES, NO_SCORE, SCORE_LIMIT, matrix
+from chargetide.llm.batches import Batches, expand, map_batches
+from chargetide.llm.tables import hash_sample, look_up
 from chargetide.sources.storage import Store, materialize, scratch
 
-_LEAF_SIZE = 128
-_WAVE_GROWTH = 8
+MAX_REGIONS = 1024
 
-# Squared lengths below which no inner product overflows a long, and below which doubles compute it exactly.
-_LONG_RANGE = 9e18
-_EXACT_DOUBLE_RANGE = 2.0**52
-# A bound is raised by this share of its terms, which is far more than their rounding errors.
-_ROUNDING_MARGIN = 1e-9
-_NO_SCORE = -np.iinfo(np.int64).max
-
-# Balls are numbered like a heap: the children of n are 2n and 2n + 1. Only leaves hold ids and points.
-_BALLS = pa.schema(
-    [("shard", pa.int64()), ("ball", pa.int64()), ("least_id", pa.int64()), ("radius", pa.float64())]
-    + [("centre", pa.binary()), ("ids", pa.binary()), ("points", pa.binary())]
-)
-_MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_VECTORS_PER_REGION = 256
+# A region with this many times the usual number of vectors is shared out, however small it is.
+_CROWDING = 2
+_PROMISING_REGIONS = 8
+_WAVES = 3
+_VISITS_PER_BATCH = 8192
+# From here on, every double is a whole number.
+_WHOLE_DOUBLES = 2.0**53
 
 
 def quantized(embedding: Column, scale: int = 1024) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``, so that scores are exact; null where it is not finite."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < _LONG_RANGE, F.floor(x)))
+    """Each component ``x`` as ``floor(scale * x)``, so that scores are exact; null where that is not finite.
+
+    The whole numbers are doubles, which hold them exactly however large they are.
+    """
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < _WHOLE_DOUBLES, F.floor(x).cast("double")).when(F.abs(x) < math.inf, x)
+
+    return F.transform(F.transform(embedding, lambda x: x.cast("double") * scale), whole)
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, numbers_per_shard: int = 2_000_000
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    numbers_per_shard: int = 2_000_000,
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, other than the one with the query's id.
 
-    Both tables have ``vec_id`` and an integer array ``vector``, and both may be of any size: shards
-    and blocks of queries hold about ``numbers_per_shard`` components each. The result has ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``, with fewer rows where there are fewer candidates.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, and both may be of any size: shards, blocks of
+    queries and the sample that places the regions' centres hold at most about ``numbers_per_shard`` components
+    each. None of them affects the result, which has ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, with
+    fewer rows where there are fewer candidates. ``products`` counts the inner products that were computed.
 
-    Ties go to the smaller id. A row takes no part if its id, its vector or a component is null, or if
-    it is so long (3e9) that a score might not fit a long. A shorter vector is padded with zeros, so an
-    empty one scores 0. Rows with the same id count once, with their greatest vector. Other columns
-    are ignored, and an empty table on either side gives an empty result.
+    Ties go to the smaller id. A row takes no part if its id, its vector or a component is null or not finite. A
+    vector may have any length; only a score in the result that a long cannot hold is an error. A shorter vector
+    is padded with zeros, so an empty one scores 0. Rows with the same id count once, with their greatest vector.
+    Other columns are ignored, and an empty table on either side gives an empty result.
     """
     if k < 1:
         raise ValueError("Expected k >= 1")
     spark = vectors.sparkSession
+    best = _ranked(empty(spark, from_arrow_schema(MATCHES)), k)
     with scratch(spark) as store:
         (queries, n_queries, query_width), (vectors, n_vectors, width) = (_usable(t, store) for t in (queries, vectors))
+        if not n_queries or not n_vectors:
+            return best
         width = max(width, query_width, 1)
-        shards = max(math.ceil(n_vectors * width / numbers_per_shard), spark.sparkContext.defaultParallelism)
-        blocks = max(math.ceil(n_queries * width / numbers_per_shard), 1)
-
-        dealt = deal_out(vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), ["shard"])
-        trees = store(dealt.groupBy("shard").applyInArrow(lambda rows: _tree(rows, width), from_arrow_schema(_BALLS)))
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-        queries = queries.select(F.col("vec_id").alias("query_id"), "vector", block)
-
-        best, first = _ranked(empty(spark, from_arrow_schema(_MATCHES)), k), 0
-        while first < shards:
-            last = min(first * _WAVE_GROWTH, shards - 1)
-            kth = best.where(F.col("rank") == k).select("query_id", "vec_id", "score")
-            asking = queries.join(kth, "query_id", "left").withColumn("shard", _each(first, last))
-            searched = trees.where(F.col("shard").between(first, last)).withColumn("block", _each(0, blocks - 1))
-            left, right = (deal_out(side, ["shard", "block"]).groupBy("shard", "block") for side in (searched, asking))
-            found = left.cogroup(right).applyInArrow(
-                lambda balls, asked: _search(balls, asked, k, width), from_arrow_schema(_MATCHES)
-            )
-            first = last + 1
-            best = (store if first < shards else materialize)(_ranked(best.drop("rank").unionByName(found), k))
-        return best
+        capacity = max(numbers_per_shard // width, 1)
+        directory, trees = _index(vectors, n_vectors, width, capacity, store)
+        promising = directory.promising_regions(F.col("vector")).alias("regions")
+        queries = store(queries.select(F.col("vec_id").alias("query_id"), "vector", promising))
+
+        def search(balls: pa.Table, asked: pa.Table) -> pa.Table:
+            if not len(asked):
+                return MATCHES.empty_table()
+            walk = ball_trees.Search(balls, asked, k, width)
+            found = walk.matches()
+            if products is not None:
+                products.add(walk.products)
+            return found
+
+        for wave in range(_WAVES):
+            asking = queries.join(best.where(F.col("rank") == k).drop("rank"), "query_id", "left")
+            schema = to_arrow_schema(asking.drop("regions").schema.toNullable()).append(pa.field("shard", pa.int64()))
+            visits = store(map_batches(asking, partial(directory.visits, wave=wave), schema))
+            found = _meetings(trees, visits, capacity, store).applyInArrow(search, from_arrow_schema(MATCHES))
+            best = store(_ranked(best.drop("rank").unionByName(found), k))
+        if overflowing := best.where(F.abs("score") == SCORE_LIMIT).first():
+            raise OverflowError(f"The score of {overflowing.query_id} and {overflowing.vec_id} does not fit a long")
+        return materialize(best)
+
+
+@dataclass(frozen=True)
+class _Directory:
+    """Each region's ball, smallest id and number of shards. Shards are numbered region by region."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    least_ids: np.ndarray
+    shards: np.ndarray
+
+    def promising_regions(self, vector: Column) -> Column:
+        """The regions whose centres score highest for a query, the best first."""
+
+        @F.arrow_udf("array<long>")
+        def rank(vectors: pa.Array) -> pa.Array:
+            order = np.argsort(-(matrix(vectors, self.centres.shape[1]) @ self.centres.T), axis=1)
+            return pa.array(list(order[:, :_PROMISING_REGIONS]), pa.list_(pa.int64()))
+
+        return rank(vector)
+
+    def visits(self, batches: Batches, wave: int) -> Iterator[list]:
+        """A copy of each query for every shard of this wave in which it can still gain."""
+        for queries in batches:
+            promising = queries["regions"].flatten().to_numpy().reshape(len(queries), -1)
+            bounds = ball_trees.upper_bounds(matrix(queries["vector"], self.centres.shape[1]), self.centres, self.radii)
+            kth = (queries[name].fill_null(NO_SCORE).to_numpy()[:, None] for name in ("score", "vec_id"))
+            is_promising = np.zeros(bounds.shape, bool)
+            np.put_along_axis(is_promising, promising[:, :1] if wave == 0 else promising, True, axis=1)
+            is_due = ~is_promising if wave == _WAVES - 1 else is_promising
+            query, region = np.nonzero(is_due & ball_trees.can_gain(bounds, self.least_ids, *kth))
+
+            searched = (region == promising[query, 0]) * min(wave, 1)
+            firsts = (np.cumsum(self.shards) - self.shards)[region] + searched
+            counts = np.ones_like(region) if wave == 0 else self.shards[region] - searched
+            for some in np.array_split(np.arange(len(query)), counts.sum() // _VISITS_PER_BATCH + 1):
+                pair, place = expand(counts[some])
+                yield [*queries.drop_columns("regions").take(query[some][pair]).columns, firsts[some][pair] + place]
 
 
 def _usable(rows: DataFrame, store: Store) -> tuple[DataFrame, int, int]:
     """The rows that take part, their number and their greatest length."""
-    vector = F.col("vector").cast("array<long>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    valid = rows.where(F.isnotnull("vec_id") & (squared_length < _LONG_RANGE))
+    is_floating = rows.schema["vector"].dataType.elementType.typeName() in ("float", "double")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<long>")
+    valid = rows.where(F.isnotnull("vec_id") & F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf))
     stored = store(valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector")))
     count, width = stored.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     return stored, count, width or 0
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last)))
+def _index(vectors: DataFrame, count: int, width: int, capacity: int, store: Store) -> tuple[_Directory, DataFrame]:
+    """The directory of the regions that hold any vector, and the trees of all shards."""
+    wanted = min(max(count // _VECTORS_PER_REGION, vectors.sparkSession.sparkContext.defaultParallelism), MAX_REGIONS)
+    sample = hash_sample(vectors, "vec_id", capacity).toArrow()
+    centres = _centres(matrix(sample["vector"], width).astype(float), wanted)
+
+    @F.arrow_udf("region long, distance double")
+    def nearest(some: pa.Array) -> pa.Array:
+        points = matrix(some, width)
+        region = (np.square(centres).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+        distance = np.linalg.norm(points - centres[region], axis=1)
+        return pa.StructArray.from_arrays([region, distance], ["region", "distance"])
+
+    placed = store(vectors.withColumn("place", nearest("vector")).select("vec_id", "vector", "place.*"))
+    shards = F.ceil(F.count("*") / min(capacity, _CROWDING * count / len(centres))).alias("shards")
+    regions = placed.groupBy("region").agg(F.max("distance"), F.min("vec_id"), shards).toArrow().sort_by("region")
+    used, *described = (column.to_numpy() for column in regions.columns)
+    directory = _Directory(centres[used], *described)
+
+    numbering = {"region": used, "first": np.cumsum(directory.shards) - directory.shards, "shards": directory.shards}
+    numbered = placed.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(numbering))), "region")
+    shard = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "shards")).alias("shard")
+    dealt = deal_out(numbered.select(shard, "vec_id", "vector"), ["shard"]).groupBy("shard")
+    return directory, store(dealt.applyInArrow(lambda rows: ball_trees.build(rows, width), from_arrow_schema(BALLS)))
+
+
+def _centres(points: np.ndarray, wanted: int) -> np.ndarray:
+    """Bisecting k-means: split the most scattered cluster until there are enough, or none is scattered."""
+    clusters = [(points.var(axis=0).sum() * len(points), points)]
+    while len(clusters) < wanted and clusters[-1][0] > 0:
+        _, widest = clusters.pop()
+        clusters += [(widest[half].var(axis=0).sum() * len(half), widest[half]) for half in ball_trees.split(widest)]
+        clusters.sort(key=lambda cluster: cluster[0])
+    return np.array([own.mean(axis=0) for _, own in clusters])
+
+
+def _meetings(trees: DataFrame, visits: DataFrame, capacity: int, store: Store) -> PandasCogroupedOps:
+    """Each visited tree with each block of its visitors."""
+    blocks = F.col("blocks")
+    loads = visits.groupBy("shard").agg(F.count("*").alias("weight"), F.ceil(F.count("*") / capacity).alias("blocks"))
+    loads = store(loads)
+    asked = look_up(visits, loads, ["shard"]).withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
+    searched = trees.join(loads, "shard").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    left, right = (deal_out(side.drop("weight", "blocks"), ["shard", "block"]) for side in (searched, asked))
+    return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[expand(vectors.value_lengths().to_numpy())] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _tree(shard: pa.Table, width: int) -> pa.Table:
-    def balls(number: int, ids: np.ndarray, points: np.ndarray) -> Iterator[dict]:
-        centre = points.mean(axis=0)
-        distances = np.linalg.norm(points - centre, axis=1)
-        ball = {"ball": number, "least_id": ids.min(), "radius": distances.max(), "centre": centre.tobytes()}
-        if len(ids) <= _LEAF_SIZE:
-            yield ball | {"ids": ids.tobytes(), "points": points.tobytes()}
-            return
-        yield ball
-        # Halve along the line between two points that lie far apart. Equal points are halved by id.
-        pole = points[distances.argmax()]
-        axis = pole - points[np.linalg.norm(points - pole, axis=1).argmax()]
-        for child, half in enumerate(np.array_split(np.lexsort((ids, points @ axis)), 2), 2 * number):
-            yield from balls(child, ids[half], points[half])
-
-    rows = balls(1, shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-    return pa.Table.from_pylist([row | {"shard": shard["shard"][0].as_py()} for row in rows], _BALLS)
-
-
-def _search(balls: pa.Table, queries: pa.Table, k: int, width: int) -> pa.Table:
-    """The matches in one shard that beat each query's k-th result so far, given as its ``score`` and ``vec_id``."""
-    if not len(balls) or not len(queries):
-        return _MATCHES.empty_table()
-    search = _Search(balls, queries, k, width)
-    bar_scores, bar_ids = search.scores.copy(), search.ids.copy()
-    search.visit(1, np.arange(len(queries)))
-    query, place = np.nonzero((search.scores != bar_scores) | (search.ids != bar_ids))
-    return pa.table([search.query_ids[query], search.ids[query, place], search.scores[query, place]], _MATCHES)
-
-
-class _Search:
-    """A block of queries on its way through one tree. Queries that take the same path travel together."""
-
-    def __init__(self, balls: pa.Table, queries: pa.Table, k: int, width: int) -> None:
-        self.balls = {ball["ball"]: ball for ball in balls.to_pylist()}
-        self.query_ids, self.queries = queries["query_id"].to_numpy(), _matrix(queries["vector"], width)
-        self.lengths = np.linalg.norm(self.queries, axis=1)
-        self.scores = np.repeat(queries["score"].fill_null(_NO_SCORE).to_numpy()[:, None], k, axis=1)
-        self.ids = np.repeat(queries["vec_id"].fill_null(0).to_numpy()[:, None], k, axis=1)
-
-    def visit(self, number: int, who: np.ndarray) -> None:
-        """Search a ball for those of the queries ``who`` that it can still help."""
-        ball = self.balls[number]
-        bound, kth = self._bound(number, who), self.scores[who, -1]
-        who = who[(bound > kth) | ((bound == kth) & (ball["least_id"] < self.ids[who, -1]))]
-        if not len(who):
-            return
-        if ball["ids"] is not None:
-            ids = np.frombuffer(ball["ids"], np.int64)
-            self._scan(ids, np.frombuffer(ball["points"]).reshape(len(ids), -1), who)
-            return
-        left, right = 2 * number, 2 * number + 1
-        left_first = self._bound(left, who) >= self._bound(right, who)
-        for child, visitors in ((left, who[left_first]), (right, who), (left, who[~left_first])):
-            self.visit(child, visitors)
-
-    def _bound(self, number: int, who: np.ndarray) -> np.ndarray:
-        centre, radius = np.frombuffer(self.balls[number]["centre"]), self.balls[number]["radius"]
-        radius += _ROUNDING_MARGIN * (radius + math.sqrt(centre @ centre))
-        bound = np.floor(self.queries[who] @ centre + self.lengths[who] * radius)
-        return np.minimum(bound, _LONG_RANGE).astype(np.int64)
-
-    def _scan(self, ids: np.ndarray, points: np.ndarray, who: np.ndarray) -> None:
-        fits_doubles = self.lengths[who].max() * np.linalg.norm(points) < _EXACT_DOUBLE_RANGE
-        exact = float if fits_doubles else np.int64
-        scores = (self.queries[who].astype(exact) @ points.astype(exact).T).astype(np.int64)
-        rows = np.flatnonzero((scores >= self.scores[who, -1:]).any(axis=1))
-        who, scores = who[rows], scores[rows]
-
-        scores = np.hstack([self.scores[who], scores])
-        is_own = np.pad(self.query_ids[who, None] == ids, ((0, 0), (self.ids.shape[1], 0)))
-        ids = np.hstack([self.ids[who], np.tile(ids, (len(who), 1))])
-        best = np.lexsort((ids, -scores, is_own), axis=1)[:, : self.ids.shape[1]]
-        self.scores[who], self.ids[who] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)

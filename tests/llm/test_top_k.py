@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from chargetide.llm import jobs, top_k
+from chargetide.llm import ball_trees, jobs, top_k
 from tests.llm.corpus import in_duckdb
 from tests.support import assert_same, table, values
 
@@ -35,7 +36,7 @@ def test_clusters_ties_and_a_crowd_of_equal_vectors_in_many_shards_and_blocks(sp
 
 def test_odd_vectors(spark):
     usable = {1: [2_000_000_001, 5], 2: [2_000_000_001, 6], 3: [2_000_000_001, 7, 1], 4: [], 5: [0, 0], 6: [-1]}
-    odd = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**62, 1]), (6, [-1]), (6, [-2])]
+    odd = [(None, [1, 1]), (7, None), (8, [1, None]), (6, [-1]), (6, [-2])]
     rows = table(spark, VECTORS, [*usable.items(), *odd]).withColumns({"score": F.lit("x"), "shard": F.lit(1)})
     assert ranked(top_k.top_inner_products(rows, rows)) == brute_force(usable, usable, 10)
     assert top_k.top_inner_products(rows, rows.limit(0)).isEmpty()
@@ -43,23 +44,41 @@ def test_odd_vectors(spark):
 
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
-    rows = table(spark, "x array<float>", [([0.5, -0.0001, float("nan"), float("-inf"), None, 3e38],)])
-    assert rows.select(top_k.quantized(F.col("x"))).first()[0] == [512, -1, None, None, None, None]
+    rows = table(spark, "x array<float>", [([0.5, -0.0001, float("nan"), float("-inf"), None, 2.0**127],)])
+    assert rows.select(top_k.quantized(F.col("x"))).first()[0] == [512, -1, None, None, None, 2**137]
 
 
-def test_bounds_and_a_shared_score_prune_the_tree(monkeypatch):
+def test_vectors_of_any_length_take_part_and_only_a_real_overflow_is_an_error(spark):
+    embeddings = {0: [1.0, 0.0], 1: [3e6, 0.0], 2: [0.5, 2.0**127], 3: [-(2.0**127), 0.0], 4: [0.25, 1.0]}
+    rows = table(spark, "vec_id long, x array<float>", list(embeddings.items()))
+    rows = rows.withColumn("vector", top_k.quantized(F.col("x")))
+    found = top_k.top_inner_products(rows.where("vec_id = 0"), rows, 3)
+    assert ranked(found) == [(0, 1, 1, 3_000_000 * 2**20), (0, 2, 2, 2**19), (0, 3, 4, 2**18)]
+    with pytest.raises(OverflowError, match="of 0 and 3"):
+        top_k.top_inner_products(rows.where("vec_id = 0"), rows, 4)
+
+
+def test_clustered_vectors_of_64_dimensions_are_mostly_never_scored(spark):
+    draw = np.random.default_rng(2)
+    points = (draw.normal(0, 128, (30, 64))[draw.integers(30, size=6000)] + draw.normal(0, 48, (6000, 64))).astype(int)
+    vectors, products = dict(enumerate(points.tolist())), spark.sparkContext.accumulator(0)
+    queries = {n: vector for n, vector in vectors.items() if n % 200 == 0}
+    tables = (table(spark, VECTORS, list(rows.items())) for rows in (queries, vectors))
+    assert ranked(top_k.top_inner_products(*tables, products=products)) == brute_force(queries, vectors, 10)
+    assert 0 < products.value < 0.1 * len(queries) * len(vectors)
+
+
+def test_bounds_and_a_shared_score_prune_the_tree():
     points = np.random.default_rng(1).integers(-1000, 1000, (2**14, 2))
-    tree = top_k._tree(pa.table({"shard": [0] * 2**14, "vec_id": range(2**14), "vector": points.tolist()}), 2)
-    scanned, scan = [], top_k._Search._scan
-    monkeypatch.setattr(top_k._Search, "_scan", lambda *arguments: scanned.append(scan(*arguments)))
+    tree = ball_trees.build(pa.table({"shard": [0] * 2**14, "vec_id": range(2**14), "vector": points.tolist()}), 2)
 
-    def leaves_scanned(kth_score) -> int:
-        scanned.clear()
+    def products(kth_score) -> int:
         bar = {"score": pa.array([kth_score], pa.int64()), "vec_id": [0]}
-        top_k._search(tree, pa.table({"query_id": [-1], "vector": [[3, 4]], **bar}), 5, 2)
-        return len(scanned)
+        search = ball_trees.Search(tree, pa.table({"query_id": [-1], "vector": [[3, 4]], **bar}), 5, 2)
+        search.matches()
+        return search.products
 
-    assert 0 < leaves_scanned(None) <= 8 and leaves_scanned(8000) == 0
+    assert 0 < products(None) <= 1024 and products(8000) == 0
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):
