@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, by BM25 retrieval and a check of the wording.
 
-Questions and answers are indexed in segments, with pairs of adjacent words as terms. Documents are
-read as overlapping passages, so that any segment lies whole within one. Every passage is a query, and
-retrieves all segments whose BM25 score reaches a share of what the segment's own text would score.
-The item's question and answer are then compared with the text around that passage.
+Questions and answers are indexed in overlapping segments, with pairs of adjacent words as terms. Documents
+are read as overlapping passages, so that any segment lies whole within one. Every passage is a query, and
+retrieves all segments whose BM25 score reaches the segment's own threshold: a share of what its whole text
+scores, or what its weakest quotation does if that is less. So no quotation goes unretrieved, however common
+its words. The item's question and answer are then compared with the text around that passage.
 """
 
 import math
@@ -13,9 +14,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetide.functions.arrays import let
 from chargetide.llm.batches import MIB, Batches, as_columns, map_batches, runs_of_bytes
 from chargetide.llm.tables import look_up, unwrapped, wrapped
 from chargetide.llm.wand import BlockMaxIndex
@@ -29,12 +31,14 @@ _CHECKED_WORDS = 4
 
 # BM25's saturation of repeated terms, and its correction for length.
 _K1, _B = 1.2, 0.75
-# Impacts are integers: the postings of one segment add up to about this.
-_FULL_SCORE = 1_000_000
+# Impacts are integers, scaled so that every segment's threshold is this.
+_THRESHOLD = 1_000_000
 
+# A segment that is not `divisible` is retrieved only by a quotation, or by all its text if that is shorter.
+_SEGMENT = pa.struct([("terms", pa.list_(pa.int64())), ("divisible", pa.bool_())])
 _ITEMS = pa.schema(
     [("item_id", pa.int64()), ("question", pa.binary()), ("answer", pa.binary())]
-    + [("segments", pa.list_(pa.list_(pa.int64())))]
+    + [("segments", pa.list_(_SEGMENT))]
 )
 _MATCHES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "item_id", "matched_words")]
@@ -51,12 +55,14 @@ class Thresholds:
     # A retrieved item is confirmed by this share of its question or answer, and `min_words` in all...
     overlap: float = 0.5
     min_words: int = 8
-    # ...or by so many of its words in a row.
+    # ...or by so many of its words in a row, or all of them if it has fewer.
     verbatim_words: int = 13
 
     def __post_init__(self) -> None:
         if not (0 < self.bm25_share <= 1 and 0 < self.overlap <= 1 and _TERM_WORDS <= self.min_words):
             raise ValueError(f"Expected shares above 0 and up to 1, and min_words >= {_TERM_WORDS}")
+        if not _TERM_WORDS <= self.verbatim_words <= _SEGMENT_WORDS:
+            raise ValueError(f"Expected {_TERM_WORDS} <= verbatim_words <= {_SEGMENT_WORDS}")
 
 
 def find_leaks(
@@ -71,18 +77,16 @@ def find_leaks(
     above ``words_per_index`` is searched in parts of about that size, with the same result.
 
     Texts of any length are read whole, and null or empty ones contain nothing. An item of fewer than
-    ``min_words`` words cannot be told from chance and is never found. A value exactly at a threshold
-    reaches it. Repeated rows, and rows with the same id or none, give one result per pair of ids.
+    ``min_words`` words is found only whole; :func:`unindexed_items` lists those of one word or none. A value
+    at a threshold reaches it. Repeated rows, and rows with the same id or none, give one result per pair of ids.
     Other columns are ignored, and an empty table on either side gives an empty result.
     """
-    fields = ("question", "answer") if {"question", "answer"} <= set(benchmark.columns) else ("text",)
-    listed = benchmark.select(F.col("item_id").cast("long"), *map(valid_text, fields)).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
     with scratch(documents.sparkSession) as store:
-        items = map_batches(listed, lambda batches: as_columns(_items(batches, limits.min_words)), _ITEMS)
+        items = _segmented(benchmark, limits).where(F.size("segments") > 0)
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
         (words,) = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer")) / 8).first()
-        parts, postings = max(math.ceil((words or 0) / words_per_index), 1), store(_postings(items, store))
+        parts, postings = max(math.ceil((words or 0) / words_per_index), 1), store(_postings(items, limits, store))
 
         def search(part: int) -> DataFrame:
             in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
@@ -94,6 +98,12 @@ def find_leaks(
         return materialize(best.select("doc_id", "item_id", "best.*"))
 
 
+def unindexed_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that :func:`find_leaks` cannot look for: those without two words."""
+    words = F.floor((F.octet_length("question") + F.octet_length("answer")) / 8).alias("n_words")
+    return _segmented(benchmark, Thresholds()).where(F.size("segments") == 0).select("item_id", words)
+
+
 def flag_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add to every row whether it is ``contaminated``, by which ``item_ids``, and their greatest overlaps.
 
@@ -112,25 +122,39 @@ def flag_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def _items(batches: Batches, min_words: int) -> Iterator[tuple]:
-    """Each item's packed word hashes, and the terms of its segments. A short field is indexed with the other."""
-    for batch in batches:
-        fields = (plain_words(column).by_text() for column in batch.columns[1:])
-        for item_id, *own in zip(batch["item_id"].to_pylist(), *fields):
-            whole = np.concatenate(own)
-            if len(whole) < min_words:
-                continue
-            question, answer = own if len(own) == 2 else np.split(whole, [len(whole) - len(whole) // 3])
-            indexed = (question, answer) if min(len(question), len(answer)) >= min_words else (whole,)
-            terms = (word_grams(words, _TERM_WORDS).view(np.int64) for words in indexed)
-            segments = [part for own in terms for part in np.array_split(own, math.ceil(len(own) / _SEGMENT_WORDS))]
-            yield item_id, question.tobytes(), answer.tobytes(), segments
-
-
-def _postings(items: DataFrame, store: Store) -> DataFrame:
-    """Every term's BM25 weight in every segment, over the whole benchmark, as a share of the segment's total."""
-    segments = items.select("item", F.posexplode("segments").alias("segment", "terms"))
-    segments = segments.withColumn("length", F.array_size("terms"))
+def _segmented(benchmark: DataFrame, limits: Thresholds) -> DataFrame:
+    """Each item's packed word hashes and its segments."""
+
+    def items(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            words = (plain_words(column).by_text() for column in batch.columns[1:])
+            for item_id, *own in zip(batch["item_id"].to_pylist(), *words):
+                question, answer = own if len(own) == 2 else np.split(own[0], [len(own[0]) - len(own[0]) // 3])
+                yield item_id, question.tobytes(), answer.tobytes(), list(_segments(question, answer, limits))
+
+    fields = ("question", "answer") if {"question", "answer"} <= set(benchmark.columns) else ("text",)
+    listed = benchmark.select(F.col("item_id").cast("long"), *map(valid_text, fields)).distinct()
+    return map_batches(listed, lambda batches: as_columns(items(batches)), _ITEMS)
+
+
+def _segments(question: np.ndarray, answer: np.ndarray, limits: Thresholds) -> Iterator[tuple[np.ndarray, bool]]:
+    """Segments such that every quotation lies whole within one. A short field is indexed with the other."""
+    whole, reach = np.concatenate([question, answer]), limits.verbatim_words - 1
+    if min(len(question), len(answer)) >= limits.min_words:
+        texts = (question, True), (answer, True), (np.concatenate([question[-reach:], answer[:reach]]), False)
+    else:
+        texts = ((whole, len(whole) >= limits.min_words),) if len(whole) >= _TERM_WORDS else ()
+    for words, divisible in texts:
+        terms, overlap = word_grams(words, _TERM_WORDS).view(np.int64), limits.verbatim_words - _TERM_WORDS
+        starts = np.arange(max(len(terms) - overlap, 1))
+        for own in np.array_split(starts, math.ceil(len(starts) / (_SEGMENT_WORDS - overlap))):
+            yield terms[own[0] : own[-1] + overlap + 1], divisible
+
+
+def _postings(items: DataFrame, limits: Thresholds, store: Store) -> DataFrame:
+    """Every term's BM25 weight in every segment, over the whole benchmark, in units of the segment's threshold."""
+    segments = items.select("item", F.posexplode("segments").alias("segment", "own"))
+    segments = segments.select("item", "segment", "own.*", F.array_size("own.terms").alias("length"))
     count, mean_length = segments.agg(F.count("*"), F.avg("length")).first()
     terms = segments.select("item", "segment", "length", F.explode("terms").alias("term"))
     uses = store(terms.groupBy(*terms.columns).count())
@@ -139,8 +163,27 @@ def _postings(items: DataFrame, store: Store) -> DataFrame:
     weighted = look_up(uses, store(uses.groupBy("term").agg(idf.alias("idf"), holders.alias("weight"))), ["term"])
     saturation = _K1 * (1 - _B + _B * F.col("length") / (mean_length or 1))
     score = F.col("idf") * F.col("count") * (_K1 + 1) / (F.col("count") + saturation)
-    impact = F.ceil(_FULL_SCORE * score / F.sum(score).over(Window.partitionBy("item", "segment")))
-    return weighted.select("term", "item", "segment", impact.alias("impact"))
+    scores = F.map_from_entries(F.collect_list(F.struct("term", score))).alias("scores")
+    scored = segments.join(weighted.groupBy("item", "segment").agg(scores), ["item", "segment"])
+    limited = scored.select("item", "segment", "scores", _threshold(limits).alias("threshold"))
+    postings = limited.select("*", F.explode("scores").alias("term", "score"))
+    impact = F.floor(_THRESHOLD * F.col("score") / F.col("threshold")) + 1
+    return postings.select("term", "item", "segment", impact.alias("impact"))
+
+
+def _threshold(limits: Thresholds) -> Column:
+    """The score from which a segment is retrieved, given its ``terms`` and their ``scores``."""
+    quoted_terms = limits.verbatim_words - _TERM_WORDS + 1
+
+    def total(run: Column) -> Column:
+        return F.aggregate(F.array_distinct(run), F.lit(0.0), lambda so_far, term: so_far + term["score"])
+
+    def lowest(terms: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - quoted_terms + 1, F.lit(1)))
+        weakest = F.array_min(F.transform(starts, lambda start: total(F.slice(terms, start, quoted_terms))))
+        return F.least(weakest, F.when(F.col("divisible"), limits.bm25_share * total(terms)))
+
+    return let(F.transform("terms", lambda term: F.struct(term, F.col("scores")[term].alias("score"))), lowest)
 
 
 class _Index:
@@ -152,6 +195,7 @@ class _Index:
         rows, stride = np.searchsorted(self.items["item"].to_numpy(), item), int(segment.max(initial=0)) + 1
         segments, entries = np.unique(rows * stride + segment, return_inverse=True)
         self.item_of_entry, self.lists = segments // stride, BlockMaxIndex(terms.view(np.uint64), entries, impacts)
+        self.full_scores = np.bincount(entries, impacts)
 
     def search(self, batches: Batches, limits: Thresholds) -> Iterator[list]:
         """The confirmed matches of all passages in some documents."""
@@ -160,16 +204,16 @@ class _Index:
 
     def _matches(self, documents: pa.RecordBatch, limits: Thresholds) -> Iterator[tuple]:
         words = plain_words(documents["text"])
-        for start, entry, score in self._retrieve(words, math.ceil(limits.bm25_share * _FULL_SCORE)):
+        for start, entry, score in self._retrieve(words):
             document, row = np.searchsorted(words.bounds, start, "right") - 1, self.item_of_entry[entry]
             question, answer = (np.frombuffer(self.items[name][row].as_py(), np.uint64) for name in _ITEMS.names[1:3])
             margin = len(question) + len(answer) + _SEGMENT_WORDS
             first, end = np.clip([start - margin, start + _PASSAGE_STEP + margin], *words.bounds[document:][:2])
             if overlaps := _confirm(question, answer, words.hashes[first:end], limits):
                 ids = documents["doc_id"][document].as_py(), self.items["item_id"][row].as_py()
-                yield *ids, *overlaps, min(score / _FULL_SCORE, 1.0)
+                yield *ids, *overlaps, score / self.full_scores[entry]
 
-    def _retrieve(self, words: Words, threshold: int) -> list[tuple[int, int, int]]:
+    def _retrieve(self, words: Words) -> list[tuple[int, int, int]]:
         """Query with every passage, which is known by the position of its first word."""
         at, lists = self.lists.find_lists(word_grams(words.hashes, _TERM_WORDS))
         document = np.searchsorted(words.bounds, at, "right") - 1
@@ -177,26 +221,26 @@ class _Index:
         passage, offset = np.divmod(at - words.bounds[document], _PASSAGE_STEP)
         ends_previous = is_inside & (passage > 0) & (offset < _SEGMENT_WORDS)
         starts = np.concatenate([(at - offset)[is_inside], (at - offset - _PASSAGE_STEP)[ends_previous]])
-        return self.lists.retrieve(starts, np.concatenate([lists[is_inside], lists[ends_previous]]), threshold)
+        return self.lists.retrieve(starts, np.concatenate([lists[is_inside], lists[ends_previous]]), _THRESHOLD)
 
 
 def _confirm(question: np.ndarray, answer: np.ndarray, text: np.ndarray, limits: Thresholds) -> tuple | None:
     """The matched words and both overlaps, if they show that the text has the item."""
-    in_question, in_answer = _matched_words(question, text), _matched_words(answer, text)
-    if in_question + in_answer < limits.min_words:
-        return None
+    quoted = _covered(np.concatenate([question, answer]), text, limits.verbatim_words)
+    matched = quoted | np.concatenate([_covered(field, text, _CHECKED_WORDS) for field in (question, answer)])
+    in_question, in_answer = (int(field.sum()) for field in np.split(matched, [len(question)]))
     has_question = len(question) > 0 and in_question >= limits.overlap * len(question)
     has_answer = in_answer >= max(limits.overlap * len(answer), limits.min_words)
-    quoted = _shared_runs(np.concatenate([question, answer]), text, limits.verbatim_words)
-    if not (has_question or has_answer or quoted.any()):
+    if not (quoted.any() or has_answer or (has_question and in_question + in_answer >= limits.min_words)):
         return None
     fields = ((in_question, len(question)), (in_answer, len(answer)))
-    return in_question + in_answer, *(matched / length if length else None for matched, length in fields)
+    return in_question + in_answer, *(found / length if length else None for found, length in fields)
 
 
-def _matched_words(words: np.ndarray, text: np.ndarray) -> int:
-    width = min(_CHECKED_WORDS, len(words))
-    return int(np.count_nonzero(np.convolve(_shared_runs(words, text, width), np.ones(width)))) if width else 0
+def _covered(words: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """For each word, whether it is in a run of so many words, or of all if they are fewer, that the text has too."""
+    width = min(width, len(words))
+    return np.convolve(_shared_runs(words, text, width), np.ones(width)) > 0 if width else np.zeros(0, bool)
 
 
 def _shared_runs(words: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:

@@ -153,11 +153,12 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
-def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say of every document whether it contains benchmark items, and which."""
+def benchmark_contamination(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say of every document which benchmark items it contains, and list those too short for that as ``unindexed``."""
     folder = Folder(spark, input_dir)
-    documents = read_table(folder, "documents")
-    leaks = decontamination.find_leaks(spread(documents), read_table(folder, "benchmark").select("item_id", "text"))
+    documents, benchmark = read_table(folder, "documents"), read_table(folder, "benchmark").select("item_id", "text")
+    Folder(spark, output_dir).write_parquet(decontamination.unindexed_items(benchmark), "unindexed")
+    leaks = decontamination.find_leaks(spread(documents), benchmark)
     return decontamination.flag_documents(documents.select("doc_id"), leaks)
 
 

@@ -1,6 +1,10 @@
 """Block-max WAND against exhaustive scoring, and made-up benchmark items planted in documents."""
 
+import math
+import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chargetide.llm import jobs
-from chargetide.llm.decontamination import find_leaks, flag_documents
+from chargetide.llm.decontamination import Thresholds, find_leaks, flag_documents, unindexed_items
 from chargetide.llm.wand import BlockMaxIndex
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_same, sample, table, values
@@ -46,6 +50,7 @@ def test_questions_and_answers_are_found_and_look_alikes_are_not(spark):
         " ".join(sorted(question.split())),
         " ".join(question.split()[:7]),
         "too short yes",
+        "too short, no",
     ]
     rows = documents(spark, [f"{prose(10 + n, 170)} {text} {prose(30 + n, 300)}" for n, text in enumerate(planted)])
     leaks = find_leaks(rows, table(spark, ITEMS, items))
@@ -56,6 +61,7 @@ def test_questions_and_answers_are_found_and_look_alikes_are_not(spark):
         (2, 1, 0.0, 1.0),
         (3, 2, 1.0, 0.0),
         (4, 3, 40 / 700, None),
+        (7, 4, 1.0, 1.0),
     ]
     assert_same(find_leaks(rows, table(spark, ITEMS, items), words_per_index=300), leaks)
 
@@ -68,6 +74,46 @@ def test_an_item_is_found_whole_wherever_it_lies_and_in_scripts_without_spaces(s
     assert found == [(1.0, 1.0, 1.0)] * len(texts)
 
 
+def test_every_quotation_of_thirteen_words_is_found_across_segments_and_into_the_answer(spark):
+    # Every item has the same stock phrase and a chant, whose words therefore weigh next to nothing.
+    stock = f"{prose(0, 14, 'bb')} {'la ' * 14}"
+    items = [(n, f"{prose(n, 9 + 40 * n)} {stock} {prose(10 + n, 20)}", prose(20 + n, 2 + 25 * n)) for n in range(4)]
+    words = {n: f"{question} {answer}".split() for n, question, answer in items}
+    quotations = [" ".join(own[first : first + 13]) for own in words.values() for first in range(len(own) - 12)]
+    rows = documents(spark, [f"{'x ' * (n % 400)}{quotation} y" for n, quotation in enumerate(quotations)])
+    texts = {item_id: " ".join(["", *own, ""]) for item_id, own in words.items()}
+    expected = [(n, item_id) for n, own in enumerate(quotations) for item_id in texts if f" {own} " in texts[item_id]]
+    leaks = find_leaks(rows, table(spark, ITEMS, items))
+    assert values(leaks, "doc_id", "item_id", by=["doc_id", "item_id"]) == expected
+
+
+def test_short_items_are_found_only_whole_and_those_without_two_words_are_listed(spark):
+    items = table(spark, "item_id long, text string", [(n, prose(n, n)) for n in range(8)] + [(8, None), (9, "?!")])
+    texts = [f"x {prose(n, n)} x" for n in range(8)] + [f"x {prose(n, n - 1)} x" for n in range(2, 8)]
+    found = values(find_leaks(documents(spark, texts), items), "doc_id", "item_id", "matched_words", by="doc_id")
+    assert found == [(n, n, n) for n in range(2, 8)]
+    assert values(unindexed_items(items), "item_id", "n_words", by="item_id") == [(0, 0), (1, 1), (8, 0), (9, 0)]
+
+
+def test_scores_are_those_of_plain_bm25(spark):
+    draw = random.Random(0)
+    items = [draw.choices("abcdefgh", k=draw.randint(20, 60)) for _ in range(25)]
+    terms = [Counter(pairwise(words)) for words in items]
+    mean_length = sum(own.total() for own in terms) / len(terms)
+
+    def bm25(query: list[str], own: Counter) -> float:
+        holders = Counter(term for other in terms for term in other)
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        idf = {term: math.log(1 + (len(terms) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
+        return sum(idf[term] * own[term] * 2.2 / (own[term] + damping) for term in set(pairwise(query)))
+
+    rows = documents(spark, [" ".join(words[3:18]) for words in items])
+    benchmark = table(spark, ITEMS, [(n, " ".join(words), None) for n, words in enumerate(items)])
+    expected = [bm25(words[3:18], own) / bm25(words, own) for words, own in zip(items, terms)]
+    found = find_leaks(rows, benchmark, Thresholds(overlap=1))
+    assert values(found, "bm25_share", by="doc_id") == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_rows(spark):
     item, head, tail = prose(1, 12), " ".join(prose(1, 12).split()[:6]), " ".join(prose(1, 12).split()[6:])
     rows = [(1, None), (2, ""), (3, item), (3, item), (None, item), (4, head), (5, tail)]
