@@ -4,11 +4,16 @@ Each language has a tree of byte contexts, counted by Spark over all its trainin
 frozen. A byte is coded in its longest known context. If it never followed that context, an escape
 is coded (method C), the bytes that did are excluded, and the next shorter context is tried. A text
 belongs to the language that codes it in the fewest bits.
+
+No context is ever pruned. The trees are stored in parts instead: all contexts that end in the same two
+bytes are a *branch*, and a part is a range of branches with the short contexts that all of them share.
+A byte's code needs only its own branch, so a text's bits are the sum of its bits in each part.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from chargetide.llm.batches import MIB, Batches, map_batches, runs_of_bytes
+from chargetide.functions.numeric import or_zero
+from chargetide.llm.batches import MIB, Batches, map_batches, run_starts, runs_of_bytes
 from chargetide.llm.tables import look_up, unwrapped, wrapped
 from chargetide.llm.words import LOW_BYTES, eight_bytes, joined_bytes, valid_text
-from chargetide.sources.storage import scratch
+from chargetide.sources.storage import materialize, scratch
 
 UNDETERMINED = "und"
 
@@ -29,9 +34,9 @@ UNDETERMINED = "und"
 _START = 0xFF
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _GRAMS_AT_ONCE = 4 * MIB
+_BRANCH_BYTES = 2
 
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("count", pa.int64())])
-_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
 
 
 class _Level(NamedTuple):
@@ -44,13 +49,19 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """One language's frozen statistics, from the counts of its grams with contexts of ``order`` bytes."""
+    """One language's frozen statistics for some branches.
+
+    Both tables count grams: ``branches`` those with contexts of ``order`` bytes, and ``trunk`` all the language's
+    grams with a context too short to lie in one branch.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
+    def __init__(self, trunk: pa.Table, branches: pa.Table, order: int) -> None:
         self.levels: list[_Level] = []
         # Below the empty context, all 256 bytes weigh the same.
         shorter_grams, shorter_shares = np.zeros(1, np.uint64), np.full(1, 1 / 256)
         for length in range(order + 1):
+            counted = trunk if length < _branch_bytes(order) else branches
+            grams, counts = counted["gram"].to_numpy().view(np.uint64), counted["count"].to_numpy()
             own_grams, merged = np.unique(grams >> 8 * (order - length), return_inverse=True)
             contexts, context = np.unique(own_grams & LOW_BYTES[length], return_inverse=True)
             own_counts, kinds = np.bincount(merged, counts), np.bincount(context)
@@ -76,81 +87,133 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language."""
+class ModelPart:
+    """A range of branches of each language's context tree."""
 
     order: int
+    branches: range
     trees: dict[str, ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of each text under each language, a row per text, and the number of bytes coded."""
+        """The bits that each text takes here under each language, a row per text, and the number of bytes coded."""
         bits, sizes = np.zeros((len(texts), len(self.trees))), np.zeros(len(texts), np.int64)
         for grams, owners, starts in _grams(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             different, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            is_coded = _is_coded(different, self.order)
+            branch = (different & LOW_BYTES[self.order]) >> 8 * (self.order - _branch_bytes(self.order))
+            is_here = (self.branches.start <= branch) & (branch < self.branches.stop)
+            is_coded = _is_coded(different, self.order) & is_here
             costs = (tree.code_lengths(different) * is_coded for tree in self.trees.values())
             bits[owners] += np.column_stack([np.add.reduceat(cost[which], starts) for cost in costs])
             sizes[owners] += np.add.reduceat(is_coded[which], starts, dtype=np.int64)
         return bits, sizes
 
 
-def train(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
-    """Count the byte grams of every whole ``text`` that has a ``lang``, and build the trees.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored ``counts`` of all languages' grams, their short contexts as ``trunk``, and each part's branches."""
+
+    order: int
+    counts: DataFrame
+    trunk: pa.Table
+    parts: list[range]
+
+    @property
+    def languages(self) -> list[str]:
+        """The known languages, in order."""
+        return sorted(self.trunk["lang"].unique().to_pylist())
+
+    def load(self, branches: range) -> ModelPart:
+        """Build the trees of one of the ``parts``."""
+        counts = self.counts.where(F.col("branch").between(branches[0], branches[-1])).drop("branch").toArrow()
+
+        def tree(language: str) -> ContextTree:
+            is_own = pc.field("lang") == language
+            return ContextTree(self.trunk.filter(is_own), counts.filter(is_own), self.order)
 
-    Texts are read in lower case, with each run of ASCII characters other than letters as one space.
-    The model goes to every executor, so it holds at most ``max_grams`` grams: those that are most
-    frequent within their language. Rows without a language or a letter teach nothing, repeated rows
-    count repeatedly, and other columns are ignored. Without any rows the model knows no language.
+        return ModelPart(self.order, branches, {language: tree(language) for language in self.languages})
+
+
+def train(documents: DataFrame, order: int = 3, grams_per_part: int = 1_000_000) -> LanguageModel:
+    """Count the byte grams of every whole ``text`` that has a ``lang``, and store them all.
+
+    Texts are read in lower case, with each run of ASCII characters other than letters as one space. A part goes
+    to every executor, so it exceeds ``grams_per_part`` by less than one branch; no code length depends on that
+    size. At order 3, a branch and the trunk have at most 65,536 grams per language.
+
+    Rows without a language or a letter teach nothing, repeated rows count repeatedly, and other columns are
+    ignored. Without any rows the model knows no language.
     """
-    if not 1 <= order <= 6:
-        raise ValueError("Expected 1 <= order <= 6")
+    if not 1 <= order <= 6 or grams_per_part < 1:
+        raise ValueError("Expected 1 <= order <= 6 and grams_per_part >= 1")
     labelled = documents.where(F.isnotnull("lang")).select("lang", valid_text("text"))
-    with scratch(documents.sparkSession) as store:
-        partial_counts = map_batches(labelled, partial(_count_grams, order=order), _COUNTS)
-        counts = store(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        totals = store(counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("weight")))
-        by_share = look_up(counts, totals, ["lang"]).orderBy(F.col("total") / F.col("count"), "lang", "gram")
-        kept = by_share.limit(max_grams).select(*_COUNTS.names).toArrow()
-
-    def tree(language: str) -> ContextTree:
-        own = kept.filter(pc.equal(kept["lang"], language))
-        return ContextTree(own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy(), order)
+    total, n_branches = F.sum("count").alias("count"), 256 ** _branch_bytes(order)
+    below_branch = 8 * (order - _branch_bytes(order))
+    counted = map_batches(labelled, partial(_count_grams, order=order), _COUNTS).groupBy("lang", "gram").agg(total)
+    counts = materialize(counted.withColumn("branch", F.shiftright("gram", below_branch) % n_branches))
 
-    return LanguageModel(order, {language: tree(language) for language in sorted(kept["lang"].unique().to_pylist())})
+    shortened = F.shiftleft(F.shiftright("gram", below_branch + 8), below_branch + 8).alias("gram")
+    trunk = counts.groupBy("lang", shortened).agg(total).toArrow()
+    branches, sizes = (column.to_numpy() for column in counts.groupBy("branch").count().toArrow().sort_by("branch"))
+    cuts = branches[run_starts((np.cumsum(sizes) - sizes) // grams_per_part)][1:].tolist()
+    return LanguageModel(order, counts, trunk, [range(*ends) for ends in pairwise([0, *cuts, n_branches])])
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row, from its whole ``text`` alone.
 
     ``score`` is the probability of that language if all are equally likely beforehand. It only compares
-    known languages; a text in an unknown one shows in a high ``bits_per_byte``.
+    known languages; a text in an unknown one shows in a high ``bits_per_byte``. A model of one part shuffles
+    nothing. Each further part takes a pass over the texts, and their sums are joined to the rows once.
 
     A text that is null or has no letter is ``und`` with score 0 and no bits, as is every text under
     a model without languages. A tie goes to the language that sorts first. All rows and columns
-    stay, repeated or not, except columns named like the three results. Nothing is shuffled, and an
-    empty table gives an empty result.
+    stay, repeated or not, except columns named like the three results. An empty table gives an empty result.
     """
-    predicted = wrapped(documents, prediction=_prediction(valid_text("text"), model))
-    return unwrapped(predicted, **{name: F.col("prediction")[name] for name in _PREDICTION.names})
-
-
-def _prediction(text: Column, model: LanguageModel) -> Column:
-    languages = pa.array(model.trees, pa.string())
-    undetermined = pa.scalar((UNDETERMINED, 0.0, None), _PREDICTION)
-
-    @F.arrow_udf(from_arrow_type(_PREDICTION))
-    def predict(texts: pa.Array) -> pa.Array:
-        if not len(languages) or not len(texts):
-            return pa.repeat(undetermined, len(texts))
-        bits, sizes = model.code_lengths(texts)
-        fewest = bits.min(axis=1)
-        score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        columns = [languages.take(bits.argmin(axis=1)), pa.array(score), pa.array(fewest / sizes)]
-        return pc.if_else(_has_letter(texts), pa.StructArray.from_arrays(columns, _PREDICTION.names), undetermined)
+    texts, languages, bits = wrapped(documents, text=valid_text("text")), model.languages, F.col("code.bits")
+    no_code = F.lit(None).cast("struct<bits: array<double>, bytes: long>")
+    coded = _with_code(texts, model) if languages else texts.withColumn("code", no_code)
+    fewest = F.col("fewest")
+    best = F.get(F.lit(languages or [UNDETERMINED]), F.array_position(bits, fewest).cast("int") - 1)
+    return unwrapped(
+        coded.withColumn("fewest", F.array_min(bits)),
+        lang_pred=F.coalesce(best, F.lit(UNDETERMINED)),
+        score=or_zero(1 / F.aggregate(bits, F.lit(0.0), lambda odds, own: odds + F.pow(2.0, fewest - own))),
+        bits_per_byte=fewest / F.col("code.bytes"),
+    )
+
+
+def _with_code(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add each text's ``code``: its ``bits`` under each language and its ``bytes``, or null without a letter."""
+    *earlier_parts, last_part = model.parts
+    if not earlier_parts:
+        return texts.withColumn("code", _code(model.load(last_part)))
+
+    def added(first: Column, second: Column) -> Column:
+        bits = F.zip_with(first["bits"], second["bits"], lambda own, other: own + other)
+        return F.struct(bits.alias("bits"), (first["bytes"] + second["bytes"]).alias("bytes"))
+
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    with scratch(texts.sparkSession) as store:
+        passes = (texts.select("digest", _code(model.load(part)).alias("code")) for part in earlier_parts)
+        once_per_text = F.first("code").alias("code"), F.count("*").alias("weight")
+        codes = reduce(DataFrame.union, (store(rows.groupBy("digest").agg(*once_per_text)) for rows in passes))
+        listed = codes.groupBy("digest", "weight").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        earlier = F.aggregate(F.slice("codes", 2, len(earlier_parts)), F.get("codes", 0), added).alias("earlier")
+        sums = materialize(listed.select("digest", "weight", earlier))
+    coded = look_up(texts, sums, ["digest"]).withColumn("code", _code(model.load(last_part)))
+    return coded.withColumn("code", added(F.col("earlier"), F.col("code")))
+
+
+def _code(part: ModelPart) -> Column:
+    @F.arrow_udf("bits array<double>, bytes long")
+    def code(texts: pa.Array) -> pa.Array:
+        bits, sizes = part.code_lengths(texts)
+        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(part.trees), bits.ravel())
+        return pa.StructArray.from_arrays([lists, sizes], ["bits", "bytes"], mask=pc.invert(_has_letter(texts)))
 
     # Otherwise Spark would run the function once for a filter on its result, and again for the result.
-    return predict.asNondeterministic()(text)
+    return code.asNondeterministic()("text")
 
 
 def _count_grams(batches: Batches, order: int) -> Iterator[list]:
@@ -183,6 +246,10 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
             yield grams, run.start + owners, np.maximum(starts[owners] - first, 0)
 
 
+def _branch_bytes(order: int) -> int:
+    return min(order, _BRANCH_BYTES)
+
+
 def _is_coded(grams: np.ndarray, order: int) -> np.ndarray:
     return grams >> 8 * order != _START
 
@@ -193,4 +260,4 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return place, ordered[place] == wanted
+    return place, ordered[place] == wanted if len(ordered) else np.zeros(len(wanted), bool)

@@ -48,8 +48,8 @@ def test_code_lengths_are_exact_wherever_long_texts_are_cut(spark, monkeypatch,
     rows += [(None, "zzz"), ("cc", "1"), ("dd", None)]
     model = language_id.train(table(spark, LABELLED, rows), order)
     texts = [prose(5, 30), "K", prose(6, 9, "bb") + " 12, 日本語", "the end"]
-    bits, sizes = model.code_lengths(pa.array(texts))
-    assert list(model.trees) == ["aa", "bb"] and sizes.tolist() == [len(coded_bytes(text, order)) for text in texts]
+    bits, sizes = model.load(*model.parts).code_lengths(pa.array(texts))
+    assert model.languages == ["aa", "bb"] and sizes.tolist() == [len(coded_bytes(text, order)) for text in texts]
     expected = [code_length(text, known, order) for text in texts for known in training.values()]
     assert bits.ravel().tolist() == pytest.approx(expected)
 
@@ -68,13 +68,24 @@ def test_odd_texts_ties_and_clashing_columns(spark):
     assert language_id.identify(rows.limit(0), model).isEmpty()
 
 
-def test_a_model_without_languages_and_a_pruned_one(spark):
+def test_a_model_without_languages(spark):
     rows = documents(spark, [prose(4, 20, "bb")])
     untrained = language_id.train(table(spark, LABELLED, []))
-    assert values(language_id.identify(rows, untrained), "lang_pred", by="doc_id") == ["und"]
-    small = language_id.train(table(spark, LABELLED, [("aa", prose(0, 9000)), ("bb", prose(1, 300, "bb"))]), 3, 100)
-    assert sum(len(tree.levels[-1].grams) for tree in small.trees.values()) == 100
-    assert values(language_id.identify(rows, small), "lang_pred", by="doc_id") == ["bb"]
+    assert values(language_id.identify(rows, untrained), "lang_pred", "score", by="doc_id") == [("und", 0)]
+
+
+@pytest.mark.parametrize("order, grams_per_part", [(1, 40), (3, 300)])
+def test_code_lengths_do_not_depend_on_the_size_of_the_parts(spark, order, grams_per_part):
+    training = {"aa": prose(0, 900), "bb": prose(1, 300, "bb"), "twin": prose(0, 900)}
+    model = language_id.train(table(spark, LABELLED, list(training.items())), order, grams_per_part)
+    texts = [prose(2, 30), prose(2, 30), f"{prose(3, 20, 'bb')} unseen 日本語 {prose(4, 2)}"]
+    expected = [
+        (name, score, pytest.approx(code_length(text, [training[name]], order) / len(coded_bytes(text, 1))))
+        for text, name, score in zip(texts, ["aa", "aa", "bb"], [0.5, 0.5, 1])
+    ]
+    found = language_id.identify(documents(spark, [*texts, None, "12"]), model)
+    assert values(found, "lang_pred", "score", "bits_per_byte", by="doc_id") == expected + [("und", 0, None)] * 2
+    assert len(model.parts) >= 3
 
 
 def test_held_out_accuracy(spark, medium_dir):
