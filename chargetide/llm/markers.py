@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from chargetide.llm.batches import MIB, Batches, distinct, map_batches, runs_of_bytes
 from chargetide.llm.words import plain_words
 
-MAX_MARKERS = 10_000
-
 _STANDARD_ERRORS = 2
 # The beginnings of a word count as words too, so that its inflections and compounds pool their evidence.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -32,6 +30,8 @@ def learn_markers(examples: DataFrame) -> Markers:
     """The words that are clearly in a larger share of toxic examples (``text``, boolean ``toxic``) than of the others.
 
     A word's strength is its log odds ratio less two standard errors, so a rare word needs more than luck.
+    Every such word is kept, so their number follows the examples, which the caller bounds. A null text is empty,
+    a null label is ignored, and repeated rows count repeatedly. Without both kinds of example there are no markers.
     """
     sizes = examples.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
     if not all(sizes):
@@ -44,9 +44,9 @@ def learn_markers(examples: DataFrame) -> Markers:
 
     (toxic, toxic_variance), (clean, clean_variance) = log_odds("toxic"), log_odds("clean")
     strength = toxic - clean - _STANDARD_ERRORS * F.sqrt(toxic_variance + clean_variance)
-    counts = map_batches(examples.select("text", "toxic"), _count, _COUNTS)
+    counts = map_batches(examples.where(F.isnotnull("toxic")).select("text", "toxic"), _count, _COUNTS)
     rated = counts.groupBy("word").agg(strength.alias("strength"))
-    best = rated.where(F.col("strength") > 0).orderBy(F.desc("strength"), "word").limit(MAX_MARKERS).toArrow()
+    best = rated.where(F.col("strength") > 0).toArrow().sort_by([("strength", "descending"), ("word", "ascending")])
     return Markers(best["word"].combine_chunks(), best["strength"].to_numpy())
 
 

@@ -1,6 +1,7 @@
 """Document quality by hierarchical empirical Bayes.
 
-A logistic classifier on the shape of a text gives the document's own evidence. Its prior comes from
+A logistic classifier on the shape and the hashed trigrams of a text gives the document's own evidence,
+which is never more than the evidence that it is language at all. Its prior comes from
 its neighbours: the share of good documents under its path, shrunk towards its host's, which is in
 turn shrunk towards the corpus's. How far they shrink is estimated from the corpus, by a nested
 analysis of variance. So a sparse site gets the global prior, as does every site if sites don't differ.
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from chargetide.functions.numeric import clamp
 from chargetide.llm.batches import distinct, run_starts, runs_of_bytes
 from chargetide.llm.markers import learn_markers, marker_features
-from chargetide.llm.tables import look_up
+from chargetide.llm.spelling import learn_spelling, spelling_evidence
+from chargetide.llm.tables import hash_sample, look_up
 from chargetide.llm.words import joined_bytes, spaced_words, valid_text, word_grams
 from chargetide.sources.storage import Store, materialize, scratch
 
@@ -32,6 +34,8 @@ _NEWTON_STEPS = 25
 # No neighbourhood is taken as certain, so a document's own evidence can always outweigh it.
 _LEAST_PRIOR = 0.01
 _LEAST_VARIANCE = 1e-6
+# Before it is read, a text is taken to be language rather than gibberish with log odds of about 1,000 to 1.
+_LANGUAGE_ODDS = 7.0
 
 
 @dataclass(frozen=True)
@@ -71,18 +75,25 @@ def score_quality(
     texts = documents.select("doc_id", *site, valid_text("text"))
     with scratch(documents.sparkSession) as store:
         agreed = store(_agreed_labels(labels))
-        # Half of the labels choose the markers and the other half weigh them, so lucky words earn no trust.
-        chooses = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-        examples = store(_sample(agreed.where(chooses & F.isnotnull("toxic")), max_training_rows))
-        examples = F.broadcast(examples.select("doc_id", F.col("toxic").cast("boolean")))
-        marked = marker_features(F.col("text"), learn_markers(texts.join(examples, "doc_id")))
-
-        described = texts.withColumns({"shape": _shape_features(F.col("text")), "markers": marked}).drop("text")
-        rows = store(described.join(agreed, "doc_id", "left"))
-        text_odds, training_odds = _fit_classifier(rows, "shape", "label", max_training_rows)
+        # Half of the labels teach markers and spelling, and the other half weigh them, so luck earns no trust.
+        chooses, text = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, F.col("text")
+
+        def examples(label: str, name: str) -> DataFrame:
+            chosen = store(hash_sample(agreed.where(chooses & F.isnotnull(label)), "doc_id", max_training_rows))
+            return texts.join(F.broadcast(chosen.select("doc_id", F.col(label).cast("boolean").alias(name))), "doc_id")
+
+        features = {
+            "shape": _shape_features(text),
+            "spelling": spelling_evidence(text, learn_spelling(examples("label", "good"))),
+            "markers": marker_features(text, learn_markers(examples("toxic", "toxic"))),
+        }
+        rows = store(texts.withColumns(features).drop("text").join(agreed, "doc_id", "left"))
+        rows = rows.withColumn("shape", F.array_append("shape", F.col("spelling.contrast")))
+        fitted_odds, training_odds = _fit_classifier(rows.where(~chooses), "shape", "label", max_training_rows)
+        text_odds = F.when(F.isnotnull("shape"), F.least(fitted_odds, F.col("spelling.fluency") + _LANGUAGE_ODDS))
         toxic_odds, toxic_training_odds = _fit_classifier(rows.where(~chooses), "markers", "toxic", max_training_rows)
         toxic_score = F.when(F.isnotnull(toxic_training_odds), _probability(toxic_odds)).otherwise(0.0)
-        scored = rows.withColumns({"text_odds": text_odds, "toxic_score": toxic_score}).drop("shape", "markers")
+        scored = rows.withColumns({"text_odds": text_odds, "toxic_score": toxic_score}).drop(*features)
         text_score = F.coalesce(_probability(F.col("text_odds")), F.lit(0.0))
         scored = store(scored.withColumns({"text_score": text_score, "good": F.coalesce("label", text_score)}))
 
@@ -167,16 +178,9 @@ def _agreed_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(agreed(F.col("quality")).alias("label"), agreed(toxic).alias("toxic"))
 
 
-def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The rows with the smallest hashes of their ``doc_id``."""
-    # Thinning by the hash first keeps each task from sending its own first max_rows to the final choice.
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    return rows.where(draw * rows.count() <= 2 * max_rows).orderBy(draw, *rows.columns).limit(max_rows)
-
-
 def _fit_classifier(rows: DataFrame, inputs: str, label: str, max_rows: int) -> tuple[Column, Column]:
     """The log odds of a row's ``label`` given its ``inputs``, and those of the training labels (null for one kind)."""
-    sample = _sample(rows.select("doc_id", inputs, label).dropna(), max_rows).toArrow()
+    sample = hash_sample(rows.select("doc_id", inputs, label).dropna(), "doc_id", max_rows).toArrow()
     truth = sample[label].to_numpy()
     base_odds = float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
     if len(set(truth)) < 2:

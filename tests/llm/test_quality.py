@@ -1,10 +1,13 @@
 """The quality classifier and its site priors."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargetide.llm import quality
+from chargetide.llm import markers, quality
 from chargetide.llm.tables import url_host, url_section
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import table, values
@@ -28,6 +31,52 @@ def test_held_out_accuracy(spark, medium_dir):
     assert unwanted_kept < 0.15 and wanted_kept > 0.98
 
 
+def test_scrambled_texts_are_rejected_although_their_shape_is_good(spark, medium_dir):
+    documents, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    good, draw = documents.join(labels.where("quality = 1"), "doc_id").where("n_chars > 100"), random.Random(0)
+    # Made up for the test: every letter from a to z becomes a random consonant.
+    scrambled = [
+        (-1 - n, re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), row.text), row.lang, row.source)
+        for n, row in enumerate(good.orderBy("doc_id").take(50))
+    ]
+    scored = quality.score_quality(documents.unionByName(table(spark, DOCUMENTS, scrambled)), labels, "source", "lang")
+    scores = values(scored.where("doc_id < 0"), "quality_score", by="doc_id")
+    assert len(scores) == 50 and max(scores) < 0.001
+
+
+def test_all_markers_are_kept_however_many_there_are(spark):
+    # Made up: 12,000 words of three characters stand for abuse.
+    abuse = " ".join(np.base_repr(n, 36) for n in range(2000, 14_000))
+    rows = [(abuse, True)] * 9 + [("fine", False)] * 9 + [(None, False), (abuse, None)]
+    examples = table(spark, "text string, toxic boolean", rows)
+    assert len(markers.learn_markers(examples).words) == 12_000
+    assert len(markers.learn_markers(examples.limit(0)).words) == 0
+
+
+def test_priors_are_the_conditional_means_of_the_nested_model_and_combine_by_bayes_rule(spark):
+    draw = np.random.default_rng(0)
+    host = draw.integers(0, 8, 240) ** 2 // 7
+    path = 3 * host + draw.integers(0, 3, 240)
+    good = (draw.random(240) < draw.random(8)[host] + draw.normal(0, 0.25, 24)[path]).astype(int)
+    rows = table(spark, "doc_id long, text string, h long, p long", [(n, "same", host[n], path[n]) for n in range(240)])
+    scored = quality.score_quality(rows, table(spark, LABELS, list(enumerate(good))), "h", "p")
+
+    sums = [(own // 3, (path == own).sum(), *[good[path == own].sum()] * 2) for own in set(path)]
+    hyper = quality.estimate_hyperpriors(table(spark, "host long, n double, total double, squares double", sums))
+    of_hosts = hyper.between_hosts * np.equal.outer(host, host)
+    of_paths = of_hosts + hyper.between_paths * np.equal.outer(path, path)
+    expected = []
+    for others in ~np.eye(240, dtype=bool):
+        covariance = of_paths[np.ix_(others, others)] + hyper.within_paths * np.eye(239)
+        evidence = np.linalg.solve(covariance, good[others] - hyper.mean)
+        expected.append([hyper.mean + level[~others][0][others] @ evidence for level in (of_hosts, of_paths)])
+    found = np.array(values(scored, "host_prior", "path_prior", "quality_score", by="doc_id"))
+    np.testing.assert_allclose(found[:, :2], expected, atol=1e-9)
+    # Equal texts are no evidence, so the posterior is the prior.
+    np.testing.assert_allclose(found[:, 2], found[:, 1].clip(0.01, 0.99), atol=0.005)
+    assert min(hyper.between_hosts, hyper.between_paths) > 0.005
+
+
 def test_toxic_words_veto_a_good_text_wherever_they_stand_and_however_they_end(spark):
     # The insults are made up for this test.
     insults = "grubnik zorf blatch"
@@ -80,11 +129,12 @@ def test_odd_rows(spark):
     labels = [(n, 1 - n % 2) for n in range(20)] + [(0, 1), (23, 1), (23, 0), (22, None), (21, 1), (None, 0), (99, 7)]
     scored = quality.score_quality(documents, table(spark, LABELS, labels), "source", "lang")
     kept = dict(values(scored, "doc_id", "keep", by="doc_id"))
-    assert scored.count() == len(rows) and 22 in kept
-    assert [kept[n] for n in (None, 0, 1, 20, 21, 23)] == [True, True, False, False, False, False]
+    assert scored.count() == len(rows)
+    assert [kept[n] for n in (None, 0, 1, 20, 21, 22, 23)] == [True, True, False, False, False, True, False]
 
 
 def test_no_labels_and_no_documents(spark):
     documents, labels = table(spark, DOCUMENTS, [(1, "some text"), (2, "")]), table(spark, LABELS, [])
-    assert values(quality.score_quality(documents, labels, "source", "lang"), "quality_score", by="doc_id") == [0.5, 0]
+    scored = quality.score_quality(documents, labels, "source", "lang")
+    assert values(scored, "quality_score", "is_good", by="doc_id") == [(0.5, True), (0, False)]
     assert quality.score_quality(documents.limit(0), labels, "source", "lang").isEmpty()
