@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetide.functions.arrays import let
 from chargetide.functions.numeric import or_zero
 from chargetide.llm.tables import look_up, unwrapped, wrapped
-from chargetide.sources.storage import materialize, scratch
+from chargetide.sources.storage import Store, materialize, scratch
 
 _PADDING = " \t\r\f\v"
 
@@ -13,6 +14,11 @@ _PADDING = " \t\r\f\v"
 _LARGE_SITES = 2_000
 _LINES_PER_LARGE_SITE = 1_000
 
+# A page's wording is judged by so many of its runs of five words: those with the smallest hashes in its whole text.
+_SKETCH_SIZE, _SHINGLE_WORDS = 16, 5
+# The share of its wording that a near copy has for itself at most, and a clearly different page at least.
+_NEAR_COPY_SHARE, _DIFFERENT_SHARE = 0.25, 0.5
+
 
 def remove_boilerplate(
     pages: DataFrame,
@@ -29,7 +35,9 @@ def remove_boilerplate(
     ``text``, ``n_lines`` (before) and ``lines_removed``, which replace any columns of those names.
 
     With ``copies_count_once``, a host's pages with the very same text are counted as one page, in both
-    parts of the ratio. Use it before deduplication, or an article that was fetched often is all boilerplate.
+    parts of the ratio. So are a line's pages if they are near copies: if on average three quarters of their
+    wording is common to them. Such a line goes only if enough clearly different pages have it too.
+    Use this before deduplication, or an article that was fetched often is all boilerplate.
 
     Blank lines always stay, as does a line exactly at the ratio. A page of nothing but boilerplate
     becomes empty. A null text stays null, has no lines, and still counts as a page. Pages without a
@@ -38,13 +46,22 @@ def remove_boilerplate(
     """
     if not 0 <= max_ratio <= 1 or min_pages < 1:
         raise ValueError("Expected 0 <= max_ratio <= 1 and min_pages >= 1")
+
+    def is_frequent(count: Column) -> Column:
+        return (count >= min_pages) & (count / F.col("site_pages") > max_ratio)
+
     keyed = wrapped(pages, site=F.xxhash64(host), content=F.xxhash64("text"), lines=F.split("text", "\n"))
     keyed = keyed.withColumn("page", F.xxhash64("row.doc_id", "content"))
     with scratch(pages.sparkSession) as store:
-        hashed = store(keyed.select("site", "page", "content", F.transform("lines", _line_hash).alias("lines")))
-        counted = hashed.drop("page").distinct() if copies_count_once else hashed
+        hashes = [F.transform("lines", _line_hash).alias("lines"), *[_sketch("row.text")] * copies_count_once]
+        hashed = store(keyed.select("site", "page", "content", *hashes))
+        counted = store(hashed.drop("page").distinct()) if copies_count_once else hashed
         sites = store(counted.groupBy("site").agg(F.count("*").alias("site_pages"), F.count("*").alias("weight")))
-        boilerplate = store(_boilerplate(counted, sites, max_ratio, min_pages))
+        frequent = store(_repeated_lines(counted, sites, min_pages).where(is_frequent(F.col("weight"))))
+        if copies_count_once:
+            judged = _with_own_wording(frequent, counted, store)
+            frequent = store(judged.where((F.col("own_share") > _NEAR_COPY_SHARE) | is_frequent(F.col("different"))))
+        boilerplate = frequent.select("site", "line", "weight")
         large_sites = F.broadcast(materialize(_large_sites(sites, boilerplate)))
         removals = materialize(_removals(hashed.join(large_sites, "site", "left_anti"), boilerplate))
 
@@ -70,12 +87,44 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate(pages: DataFrame, sites: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each site's boilerplate lines, with the number of pages that have them as ``weight``."""
-    contained = pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-    repeated = contained.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    frequent = look_up(repeated, sites, ["site"]).where(F.col("count") / F.col("site_pages") > max_ratio)
-    return frequent.select("site", "line", F.col("count").alias("weight"))
+def _sketch(text: str) -> Column:
+    def smallest(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.array_size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+        return F.array_distinct(F.slice(F.sort_array(shingles), 1, _SKETCH_SIZE))
+
+    return let(F.split(text, r"\s+"), smallest).alias("sketch")
+
+
+def _each_line() -> Column:
+    return F.explode(F.array_distinct(F.array_compact("lines"))).alias("line")
+
+
+def _repeated_lines(pages: DataFrame, sites: DataFrame, min_pages: int) -> DataFrame:
+    """The lines on so many of a site's pages or more, with their number as ``weight``, and the ``site_pages``."""
+    repeated = pages.select("site", _each_line()).groupBy("site", "line").count().where(F.col("count") >= min_pages)
+    return look_up(repeated, sites, ["site"]).withColumnRenamed("count", "weight")
+
+
+def _with_own_wording(frequent: DataFrame, pages: DataFrame, store: Store) -> DataFrame:
+    """Add to each line its pages' mean ``own_share`` of wording, and the number of clearly ``different`` pages.
+
+    A shingle is common, rather than a page's own, if it is on at least half as many pages as the line.
+    """
+    shingles = pages.select("site", "content", F.explode("sketch").alias("shingle"))
+    counts = shingles.groupBy("site", "shingle").count().where("count > 1").withColumn("weight", F.col("count"))
+    repeated = look_up(shingles, store(counts), ["site", "shingle"])
+    holders = repeated.groupBy("site", "content").agg(F.collect_list("count").alias("holders"))
+    described = pages.select("site", "content", "lines", F.size("sketch").alias("shingles"))
+    lines = store(described.join(holders, ["site", "content"], "left")).select("*", _each_line())
+
+    common = or_zero(F.array_size(F.filter("holders", lambda count: 2 * count >= F.col("line_pages"))))
+    own_share = 1 - common / F.col("shingles")
+    return (
+        look_up(lines, frequent.withColumn("line_pages", F.col("weight")), ["site", "line"])
+        .groupBy("site", "line", "site_pages", F.col("line_pages").alias("weight"))
+        .agg(F.avg(own_share).alias("own_share"), F.count_if(own_share >= _DIFFERENT_SHARE).alias("different"))
+    )
 
 
 def _large_sites(sites: DataFrame, boilerplate: DataFrame) -> DataFrame:

@@ -129,7 +129,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its packed ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its packed ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    ``packed`` is the result of :func:`pack`, so null and repeated ids are listed like any other. Other columns
+    are ignored, and an empty table gives an empty result.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
     return sequences.select(

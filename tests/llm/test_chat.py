@@ -1,5 +1,6 @@
 """Chat windows. All turns here are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -64,6 +65,36 @@ def test_windows_fit_keep_the_system_turn_and_train_on_each_answer_once(spark):
     assert repeats == {0, 1, 2}
 
 
+def windows_by_hand(tokens: list[int], has_system: bool, budget: chat.Budget) -> list[tuple]:
+    """Each window's first turn, repeated turns, new turns and tokens, by adding one turn at a time."""
+    system, start, windows = tokens[:has_system], int(has_system), []
+    while start < len(tokens):
+        history, new = [], [tokens[start]]
+        for earlier in tokens[has_system:start][::-1][: budget.history_turns]:
+            if sum(history) + earlier > min(budget.history_tokens, budget.max_tokens - sum(system + new)):
+                break
+            history.append(earlier)
+        for place in range(start + 1, len(tokens)):
+            if place % budget.section_turns == 0 or sum(system + history + new) + tokens[place] > budget.max_tokens:
+                break
+            new.append(tokens[place])
+        counts = (start, len(system + history), len(new)) if windows else (0, 0, len(system + new))
+        windows.append((*counts, sum(system + history + new)))
+        start += len(new)
+    return windows or [(0, 0, 1, tokens[0])]
+
+
+def test_windows_end_where_adding_turn_after_turn_ends_them(spark):
+    conversations = [conversation(conv_id, conv_id % 50 + 1, conv_id % 3 == 0) for conv_id in range(150)]
+    tokenizer, expected = Tokenizer.from_str(read_vocabulary()), []
+    for conv_id, rows in enumerate(conversations):
+        tokens = [len(tokenizer.encode(f"<turn>{role}<text>{text}</turn>\n").ids) for *_, role, text in rows]
+        expected += [(conv_id, *window) for window in windows_by_hand(tokens, conv_id % 3 == 0, TIGHT)]
+    windows = chat.format_conversations(table(spark, TURNS, sum(conversations, [])), TIGHT)
+    assert values(windows, *windows.columns[:5], by=["conv_id", "first_turn"]) == expected
+    assert any(window[-1] == TIGHT.max_tokens for window in expected)
+
+
 def test_a_huge_conversation_gives_the_same_windows_when_split_over_tasks(spark, request):
     turns = table(spark, TURNS, conversation(1, 70, True) + conversation(2, 32, False) + conversation(3, 2, True))
     in_one_task = chat.format_conversations(turns, TIGHT).toArrow()
@@ -87,4 +118,14 @@ def test_odd_turns(spark):
 
 def test_the_sample_conversations_survive_a_round_trip(spark, medium_dir):
     rows = [tuple(row.values()) for row in sample(medium_dir, "conversations").to_pylist()]
-    assert read_back(jobs.chat_windows(spark, medium_dir)) == as_given(rows)
+    windows = jobs.chat_windows(spark, medium_dir)
+    assert read_back(windows) == as_given(rows)
+
+    def digests(turns: list, targets: list) -> tuple:
+        said, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(targets)
+        first, second = (hashlib.sha256(text.encode()).hexdigest() for text in (said, trained))
+        return len(turns), first, len(trained), second
+
+    found = chat.conversation_digests(windows).collect()
+    assert {row.conv_id: row[1:5] for row in found} == {n: digests(*own) for n, own in as_given(rows).items()}
+    assert max(row.n_windows for row in found) > 1 and chat.conversation_digests(windows.limit(0)).isEmpty()

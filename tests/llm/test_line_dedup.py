@@ -1,12 +1,15 @@
 """Boilerplate removal."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from chargetide.llm import jobs, line_dedup
 from chargetide.llm.line_dedup import remove_boilerplate
 from chargetide.llm.tables import url_host
-from tests.llm.corpus import in_duckdb
+from tests.llm.corpus import edited, in_duckdb, prose
 from tests.support import assert_same, table, values
 
 PAGES = "doc_id long, source string, text string"
@@ -55,6 +58,39 @@ def test_copies_can_count_as_one_page_in_both_parts_of_the_ratio(spark, either_p
     assert values(cleaned, "text", by="doc_id") == [*texts[:20], "first", "second", "second", "third", None, None]
 
 
+def test_random_pages_lose_what_counting_by_hand_takes_away(spark, either_plan):
+    draw, lines = random.Random(0), ["", " ", *(f"{pad}line {n}{pad}" for n in range(25) for pad in ("", " ", "\r"))]
+    sites = [site for site, pages in enumerate([2, 3, 8, 20, 20, 40]) for _ in range(pages)]
+    pages = [(site, draw.choices(lines, k=draw.randint(1, 14))) for site in sites]
+    counts = Counter((site, line) for site, own in pages for line in {line.strip() for line in own} - {""})
+    removed = {key for key, count in counts.items() if count >= 3 and 4 * count > sites.count(key[0])}
+    expected = ["\n".join(line for line in own if (site, line.strip()) not in removed) for site, own in pages]
+    rows = table(spark, PAGES, [(n, str(site), "\n".join(own)) for n, (site, own) in enumerate(pages)])
+    assert values(remove_boilerplate(rows, max_ratio=0.25, min_pages=3), "text", by="doc_id") == expected
+    assert any(4 * count == sites.count(site) > 12 for (site, _), count in counts.items())
+
+
+def test_near_copies_keep_their_article_and_lose_their_menu(spark):
+    def article(seed: int, lines: int = 8) -> str:
+        return "\n".join(prose(100 * seed + n, 30) for n in range(lines))
+
+    def reworded(text: str, seed: int) -> str:
+        lines = text.split("\n")
+        return "\n".join(edited(line, 10 * seed + n, (seed + n) % 2) for n, line in enumerate(lines))
+
+    ordinary = [article(n) for n in range(1, 13)]
+    sites = {
+        "few fetches": ordinary + [f"{article(0)}\nfetched at {n}" for n in range(6)],
+        "mostly fetches": ordinary + [f"{article(0)}\nfetched at {n}" for n in range(100)],
+        "edits in half of all lines": ordinary + [reworded(article(0), n) for n in range(30)],
+        "every article fetched often": [f"{text}\nfetched at {n} {text[:20]!r}" for text in ordinary for n in range(6)],
+        "more menu than article": [prose(n, 20) for n in range(30)],
+    }
+    pages = [(site, text) for site, texts in sites.items() for text in texts]
+    rows = table(spark, PAGES, [(n, site, f"{prose(99, 30, 'bb')}\n{text}") for n, (site, text) in enumerate(pages)])
+    assert values(remove_boilerplate(rows, copies_count_once=True), "source", "text", by="doc_id") == pages
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["http://www.A.example/x", "https://a.example:8080/y?z", "http://b.example/", "no url"]
     pages = table(spark, "doc_id long, url string, text string", [(n, url, f"nav\n{n}") for n, url in enumerate(urls)])

@@ -1,8 +1,11 @@
 """The five stages, on made-up documents with one planted case for each."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chargetide.llm.packing import assemble_sequences
 from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.support import table, values
 
@@ -25,6 +28,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     ]
     # A third of the corpus is one article, fetched again and again from its site.
     planted[2] += [(100 + n, *clean[6][1:]) for n in range(11)]
+    # Another was fetched with a footer that differs every time.
+    planted[2] += [(200 + n, f"{clean[8][1]}\nfetched at {n}", "aa", "site") for n in range(6)]
     extras = {name: F.lit(name) for name in ("score", "row", "n_lines", "place", "contaminated", "length")}
     documents = table(spark, DOCUMENTS, clean + sum(planted, [])).withColumns(extras)
     folder = corpus_folder(spark, tmp_path, documents, [(1, item)])
@@ -35,10 +40,35 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
         expected = sorted((row[0] for row in clean + sum(planted[done:], [])), key=lambda n: -1 if n is None else n)
         assert kept.dtypes == documents.dtypes
         assert values(kept, "doc_id", *extras, by="doc_id") == [(doc_id, *extras) for doc_id in expected], name
-    first, *_, last = values(kept, "text", "n_chars", "lang", by="doc_id")
-    assert first == (prose(0, 200), len(prose(0, 200)), "aa") and last[2] == "aa"
+    first, *_, often_fetched, _, last = values(kept, "text", "n_chars", "lang", by="doc_id")
+    assert first == (prose(0, 200), len(prose(0, 200)), "aa") and last[2] == "aa" and often_fetched[0] == prose(8, 200)
     assert values(packed.where("piece = 0"), "doc_id", by="doc_id") == list(range(11))
 
 
+def test_a_tie_between_languages_goes_and_without_any_language_all_with_a_letter_stay(spark):
+    rows = [(1, prose(0, 300), "aa"), (2, prose(0, 300), "twin"), (3, prose(1, 300, "bb"), "bb"), (4, "12"), (5, None)]
+    documents = table(spark, DOCUMENTS, rows)
+    assert values(corpus_pipeline.keep_known_languages(spark, documents, ""), "doc_id", by="doc_id") == [3]
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert values(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id", by="doc_id") == [1, 2, 3]
+
+
+def test_the_later_stages_on_null_and_empty_texts_and_on_one_id_with_two_texts(spark, tmp_path):
+    item, other = prose(1, 30), prose(2, 30)
+    documents = table(spark, DOCUMENTS, [(1, None), (2, ""), (3, " \n"), (4, item), (4, other)])
+    folder = corpus_folder(spark, tmp_path, documents, [(1, item)])
+
+    def after(stage, *columns):
+        return values(stage(spark, documents, folder), "doc_id", *columns, by=["doc_id", *columns])
+
+    assert after(corpus_pipeline.strip_boilerplate, "text") == sorted([(4, item), (4, other)])
+    compared = max(item, other, key=lambda text: hashlib.sha256(text.encode()).digest())
+    assert after(corpus_pipeline.drop_near_duplicates, "text") == [(1, None), (2, ""), (3, " \n"), (4, compared)]
+    assert after(corpus_pipeline.drop_contaminated) == [1, 2, 3]
+    *blank, first, second = after(corpus_pipeline.pack_sequences, "length")
+    assert blank == [(1, 1), (2, 1), (3, 1)] and first[0] == second[0] == 4 and first[1] > 30
+
+
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, table(spark, DOCUMENTS, []), [])).isEmpty()
+    packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, table(spark, DOCUMENTS, []), []))
+    assert packed.isEmpty() and assemble_sequences(packed).isEmpty()
