@@ -30,14 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.train(docs)
     identified = language_id.identify(_beside(docs, "text"), model)
     is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
-    kept = identified.where(is_clear if model.trees else F.col("text").rlike(r"\p{L}"))
+    kept = identified.where(is_clear if model.languages else F.col("text").rlike(r"\p{L}"))
     return unwrapped(kept, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, bring ``n_chars`` up to date, and drop what is left null or blank.
 
-    Documents without a source are one site. Repeated rows and other exact copies count as one of its
+    Documents without a source are one site. Repeated rows, exact copies and near copies count as one of its
     pages, so however often an article was fetched, it reaches the next stage, which keeps it once.
     """
     # The old text is not carried along in the row, which would shuffle it twice.
