@@ -69,7 +69,7 @@ def follow_parameters(
         return let(monitor.review(state["memory"], step, _gain(state, step, settings), advice), learn)
 
     new_price = formulas.price(F.col("regime"), F.col("u_pred"), F.col("alpha"), F.col("beta"), settings)
-    path = _walk(steps, keys, STATE_COLUMNS, advance).select(*keys, "item.*", "before.*")
+    path = _walk(steps, keys, STATE_COLUMNS, advance, longest).select(*keys, "item.*", "before.*")
     return score(path.withColumn("p_new", new_price), settings)
 
 

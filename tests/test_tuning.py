@@ -98,9 +98,11 @@ def random_series(draw, network_id):
     return steps
 
 
-@pytest.mark.parametrize("stretch", [90, 29])
-def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monkeypatch, stretch):
+@pytest.mark.parametrize("stretch, longest_arrays", [(90, []), (29, [29, 29, 29, 2])])
+def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monkeypatch, stretch, longest_arrays):
+    folded, materialize = [], tuning.materialize
     monkeypatch.setattr(tuning, "_STEPS_PER_STRETCH", stretch)
+    monkeypatch.setattr(tuning, "materialize", lambda rows: folded.append(materialize(rows)) or folded[-1])
     draw = random.Random(11)
     networks = [random_series(draw, network_id) for network_id in range(120)]
     expected = pa.Table.from_pylist([row for steps in networks for row in tune_by_hand(steps, window=5)])
@@ -111,6 +113,7 @@ def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monke
     outcomes = tuning.tune(table(spark, ADVISED_STEPS, rows), settings=Settings(convergence_window=5), longest=90)
     compared = ["network_id", "step", "epsilon", "alpha", "beta", "revenue_gain_pct", "utilization_new", "converged"]
     assert_same(outcomes.select(compared), expected.select(compared))
+    assert [rows.selectExpr("max(size(item))").first()[0] for rows in folded] == longest_arrays
 
 
 def test_without_learning_the_loop_equals_fixed_scoring(spark):
