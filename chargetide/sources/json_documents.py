@@ -27,7 +27,7 @@ from chargetide.sources.storage import materialize, scratch
 _COMMAS_PER_CHUNK = 256
 
 _FILE = ["file_path"]
-_CHUNK = ["file_path", "block", "part"]
+_CHUNK = ["file_path", "range_start", "part"]
 _FRAGMENT = ["file_path", "fragment"]
 
 _NO_QUOTE_OR_BRACKET = r'\\[^,]?|[^"\[\]{}\\]++'
@@ -46,13 +46,13 @@ def read_chunks(spark: SparkSession, locations: list[str], name_pattern: str = "
     pieces = scan.where(F.col("_metadata.file_size") > above_bytes).select(
         "_metadata.file_path",
         "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("place"),
         "value",
     )
     text = F.concat(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY place)"), F.lit(",")).alias("text")
     part = F.expr(f"place div {_COMMAS_PER_CHUNK}").alias("part")
-    chunks = pieces.groupBy("file_path", "file_size", "block", part).agg(text, F.count("*").alias("commas"))
+    chunks = pieces.groupBy("file_path", "file_size", "range_start", part).agg(text, F.count("*").alias("commas"))
     described = {"bytes": F.octet_length("text"), "opens_array": F.col("text").rlike(r"\A\s*+\[")}
     return materialize(chunks.withColumns(described).withColumn("effect", _effect(F.col("text"))))
 
@@ -144,7 +144,7 @@ def _outlines(placed: DataFrame) -> DataFrame:
     # The chunks have one comma more than their file, unless the scan dropped a byte-order mark or a last comma.
     is_whole = F.sum("bytes") > F.max("file_size")
     return placed.groupBy(*_FILE).agg(
-        F.min_by("opens_array", F.struct("block", "part")).alias("is_array"),
+        F.min_by("opens_array", F.struct("range_start", "part")).alias("is_array"),
         (is_whole & (F.sum("effect.quotes") % 2 == 0) & (F.sum("rise") == 0)).alias("is_balanced"),
     )
 
@@ -175,7 +175,7 @@ def _fragments(chunks: DataFrame) -> DataFrame:
     parts = chunks.select(*_CHUNK, "is_array", "fragment", "cut", F.posexplode(halves).alias("half", "text"))
     parts = parts.where(~is_tail | depth.isNotNull()).withColumn("fragment", F.col("fragment") + F.col("half"))
     return deal_out(parts, _FRAGMENT).groupBy(*_FRAGMENT, "is_array").agg(
-        F.expr("listagg(text) WITHIN GROUP (ORDER BY block, part)").alias("text"),
+        F.expr("listagg(text) WITHIN GROUP (ORDER BY range_start, part)").alias("text"),
         or_zero(F.max(F.when(is_tail, depth))).alias("opens_at"),
         or_zero(F.max(F.when(~is_tail, depth))).alias("closes_at"),
     )

@@ -87,7 +87,7 @@ def test_large_documents_are_shared_by_many_tasks_from_the_scan_on(spark, tmp_pa
     assert quarantined(spark, output, "session_exports").count(("truncated.json", "unreadable")) == 1
 
     chunks = json_documents.read_chunks(spark, [f"{folder}/wrapped"])
-    ranges, largest = chunks.agg(F.count_distinct("block"), F.max("bytes")).first()
+    ranges, largest = chunks.agg(F.count_distinct("range_start"), F.max("bytes")).first()
     assert ranges > 10 and largest < 10_000 and len(sessions.inputFiles()) > 1
 
 
