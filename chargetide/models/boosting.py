@@ -6,6 +6,7 @@ residuals of the rounds before, every tree on its own draw of rows and features.
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,13 @@ from chargetide.settings import Settings
 from chargetide.sources.storage import scratch
 
 _ROWS_PER_PARTITION = 100_000
+# Residuals are stored anew after so many trees. In between, they are worked out from the cached rows.
+_TREES_PER_STAGE = 20
 
+Round = tuple[int, float]
 
-def rounds(settings: Settings) -> list[tuple[int, float]]:
+
+def rounds(settings: Settings) -> list[Round]:
     """Each round's number of trees, and the weight of their mean.
 
     The first round counts in full. A later one takes the share of the residual that its trees would
@@ -29,8 +34,8 @@ def rounds(settings: Settings) -> list[tuple[int, float]]:
     return [(first, 1.0), *((size, 1 - (1 - settings.tree_rate) ** size) for size in later)]
 
 
-def boost(examples: DataFrame, identity: Keys, settings: Settings) -> GBTRegressionModel:
-    """Fit all ``trees`` to the ``label`` of all examples from their ``features``. ``identity`` tells rows apart."""
+def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: list[Round]) -> GBTRegressionModel:
+    """Fit rounds of trees to the ``label`` of all examples from their ``features``. ``identity`` tells rows apart."""
     spark, forests = examples.sparkSession, []
     partitions = math.ceil(examples.count() / _ROWS_PER_PARTITION)
     growing = RandomForestRegressor(
@@ -40,24 +45,39 @@ def boost(examples: DataFrame, identity: Keys, settings: Settings) -> GBTRegress
         featureSubsetStrategy=str(float(settings.tree_sampling)),
     )
     with scratch(spark) as store:
-        for number, (size, weight) in enumerate(rounds(settings)):
+        for stage in _stages(schedule):
             # MLlib samples by seed, partition and position, so all three are made to depend on the data alone.
             ordered = store(examples).repartition(partitions, *identity).sortWithinPartitions(*identity).cache()
+            examples, first = ordered, len(forests)
             try:
-                forest = growing.setNumTrees(size).setSeed(settings.seed + number * partitions).fit(ordered)
+                for number, (size, weight) in enumerate(stage, first):
+                    forest = growing.setNumTrees(size).setSeed(settings.seed + number * partitions).fit(examples)
+                    forests.append(_weighted_trees(forest, weight))
+                    predicted = _weighted_sum(spark, forests[first:]).transform(ordered)
+                    examples = predicted.select(*identity, "features", F.expr("label - prediction AS label"))
             finally:
                 ordered.unpersist()
-            forests.append((forest, weight))
-            residual = F.col("label") - weight * F.col("prediction")
-            examples = forest.transform(ordered).select(*identity, "features", residual.alias("label"))
     return _weighted_sum(spark, forests)
 
 
-def _weighted_sum(spark: SparkSession, forests: list[tuple[RandomForestRegressionModel, float]]) -> GBTRegressionModel:
+def _stages(schedule: list[Round]) -> Iterator[list[Round]]:
+    stage = []
+    for number, one_round in enumerate(schedule, 1):
+        stage.append(one_round)
+        if number == len(schedule) or sum(size for size, _ in stage) >= _TREES_PER_STAGE:
+            yield stage
+            stage = []
+
+
+def _weighted_trees(forest: RandomForestRegressionModel, weight: float) -> list[tuple]:
+    return [(tree, weight / forest.getNumTrees) for tree in forest._java_obj.trees()]
+
+
+def _weighted_sum(spark: SparkSession, forests: list[list[tuple]]) -> GBTRegressionModel:
     """All trees as one model. Its constructor is public in the JVM, but has no counterpart in Python."""
     gateway = spark.sparkContext._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
-    weighted = [(tree, weight / forest.getNumTrees) for forest, weight in forests for tree in forest._java_obj.trees()]
+    weighted = [tree for forest in forests for tree in forest]
     trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted))
     weights = gateway.new_array(gateway.jvm.double, len(weighted))
     for place, (tree, weight) in enumerate(weighted):

@@ -3,6 +3,8 @@
 import logging
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named, single_row
 from chargetide.functions.numeric import clamp, finite
-from chargetide.models.boosting import boost
+from chargetide.models.boosting import boost, rounds
 from chargetide.models.fitting import feature_vector
 from chargetide.operators.evaluation import accuracy_measures
 from chargetide.operators.pricing import predicted_queue
-from chargetide.operators.splits import TRAIN, stratified_split
+from chargetide.operators.splits import TEST, TRAIN, stratified_split
 from chargetide.operators.utilization import LOAD_COLUMNS
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.storage import Folder, MissingInputError, materialize
@@ -29,6 +31,9 @@ FEATURES = (*SLOT, "is_weekend", "is_peak_hour", *LOAD_COLUMNS)
 HELD_OUT_BOUND = 0.6
 NEW_NETWORK_BOUND = 0.85
 
+LEARNING_CURVE = (
+    "tree_count int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double, is_best boolean"
+)
 _MANIFEST = "features array<string>, training_mean double, trees_folder string"
 
 
@@ -52,17 +57,32 @@ class DemandModel:
 
     def fit(self, train: DataFrame, keys: Keys = NETWORK) -> "DemandModel":
         """Grow all ``trees`` on the base rows that have a finite utilization, and return this model."""
-        self.features = tuple(name for name in self.features if name in train.columns)
-        train = with_target(train)
-        rows, self.training_mean = train.agg(F.count("*"), F.avg(TARGET)).first()
-        if not rows or not self.features:
-            raise NothingToLearnError("The demand model needs at least one training row and one feature")
-
-        identity = [*keys, "time_step"]
-        examples = train.select(*identity, self._vector().alias("features"), F.col(TARGET).alias("label"))
-        self.trees = boost(examples, identity, self.settings)
+        examples = self._training_examples(train, keys)
+        self.trees = boost(examples, [*keys, "time_step"], self.settings, rounds(self.settings))
         return self
 
+    def learning_curve(self, train: DataFrame, test: DataFrame, keys: Keys = NETWORK) -> DataFrame:
+        """Grow ``trees`` strictly one by one from the training mean, and give both parts' errors after each.
+
+        Every tree enters at ``tree_rate``, and predictions are not clipped. ``is_best`` marks the least test
+        error, at the fewest trees. The trees are only measured; :meth:`fit` grows those that predict.
+        """
+
+        def centred(examples: DataFrame) -> DataFrame:
+            return examples.withColumn("label", F.col("label") - self.training_mean)
+
+        parts = {TRAIN: centred(self._training_examples(train, keys)), TEST: centred(self._examples(test, keys))}
+        one_by_one = [(1, self.settings.tree_rate)] * self.settings.trees
+        trees = boost(parts[TRAIN], [*keys, "time_step"], self.settings, one_by_one)
+        counts, sizes, errors = np.arange(self.settings.trees + 1, dtype=np.int32), {}, {}
+        for name, examples in parts.items():
+            rows, of_the_mean = examples.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
+            sizes[f"{name}_rows"] = np.full(len(counts), rows)
+            # Twelve decimals hide the last-digit noise of distributed sums, so that reruns agree on the best.
+            errors[f"{name}_rmse"] = np.sqrt([of_the_mean, *trees.evaluateEachIteration(examples, "squared")]).round(12)
+        curve = {"tree_count": counts, **sizes, **errors, "is_best": counts == errors["test_rmse"].argmin()}
+        return train.sparkSession.createDataFrame(pa.table(curve), LEARNING_CURVE)
+
     def predict(self, slots: DataFrame) -> DataFrame:
         """Add the predicted utilization ``u_pred`` in [0, 1], the queue ``q_pred`` and ``congestion_prob``."""
         predicted = self._trained().transform(slots.withColumn("features", self._vector()))
@@ -101,6 +121,18 @@ class DemandModel:
             raise NotTrainedError("Train the demand model before using it")
         return self.trees
 
+    def _training_examples(self, train: DataFrame, keys: Keys) -> DataFrame:
+        """Settle the features and the training mean."""
+        self.features = tuple(name for name in self.features if name in train.columns)
+        rows, self.training_mean = with_target(train).agg(F.count("*"), F.avg(TARGET)).first()
+        if not rows or not self.features:
+            raise NothingToLearnError("The demand model needs at least one training row and one feature")
+        return self._examples(train, keys)
+
+    def _examples(self, slots: DataFrame, keys: Keys) -> DataFrame:
+        labelled = with_target(slots).withColumns({"features": self._vector(), "label": F.col(TARGET)})
+        return labelled.select(*keys, "time_step", "features", "label")
+
     def _vector(self) -> Column:
         return feature_vector(map(F.col, self.features))
 

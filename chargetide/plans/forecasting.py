@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK
-from chargetide.frames import segment
+from chargetide.frames import empty, segment
 from chargetide.models import clusters, demand, load_forecast, zone_forecasts
 from chargetide.operators import evaluation, sessions, splits
 from chargetide.plans import outputs
@@ -46,6 +46,20 @@ def demand_forecast(
     return predicted.select(*NETWORK, "time_step", "split_name", actual, "u_pred", "q_pred", "congestion_prob")
 
 
+def demand_learning_curve(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Grow the demand model tree by tree, give its training and test error after each, and report refusals."""
+    base = materialize(Datasets(spark, input_dir, settings).base)
+    refused = splits.too_small(base, demand.TARGET, settings=settings)
+    Folder(spark, output_dir).write_csv(refused, outputs.REFUSED_NETWORKS)
+    split = materialize(demand.with_target(splits.stratified_split(base, settings=settings)))
+    parts = [segment(split, split_name=name) for name in (splits.TRAIN, splits.TEST)]
+    if any(part.isEmpty() for part in parts):
+        return empty(spark, demand.LEARNING_CURVE)
+    return demand.DemandModel(settings).learning_curve(*parts)
+
+
 def zone_day_ahead_forecast(
     spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -97,7 +97,7 @@ def test_a_stored_model_prices_delivered_files_without_refitting(spark, medium_d
     trained, priced = str(tmp_path / "trained"), str(tmp_path / "priced")
     with pytest.raises(MissingInputError, match="run train_demand_model first"):
         stored_model.price_delivered_files(spark, medium_dir, priced, model_dir=trained)
-    tariffs = stored_model.price_from_stored_model(spark, medium_dir, trained, Settings(trees=10))
+    tariffs = stored_model.price_from_stored_model(spark, medium_dir, trained)
     monkeypatch.delattr(demand.DemandModel, "fit")
     assert_same(stored_model.price_delivered_files(spark, medium_dir, priced, model_dir=trained), tariffs)
 
@@ -110,7 +110,7 @@ def test_a_stored_model_prices_delivered_files_without_refitting(spark, medium_d
         assert slot.p_new == pytest.approx(min(surge, 22) if u > 0.48 else discount if u < 0.36 else neutral)
         assert (slot.u_actual, slot.revenue_baseline) == pytest.approx((own["mean_utilization"], 135 * volume))
     report = spark.read.csv(f"{priced}/{outputs.FORECAST_ERROR}", header=True, inferSchema=True).first()
-    assert (report.trees, report.n_samples, report.within_bound) == (10, tariffs.dropna().count(), True)
+    assert (report.trees, report.n_samples, report.within_bound) == (300, tariffs.dropna().count(), True)
 
 
 def test_the_learned_run_prices_the_held_out_slots_in_order(learned_run):

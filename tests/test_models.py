@@ -80,6 +80,28 @@ def test_each_round_learns_what_the_rounds_before_left(spark):
     assert values(model.predict(base), "u_pred", by="time_step") == pytest.approx(np.subtract(utilizations, left))
 
 
+def test_each_tree_of_the_learning_curve_takes_its_share_of_what_all_before_it_left(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_STAGE", 3)
+
+    def step_of(height):
+        return table(spark, schemas.BASE, base_rows([0.5 - height] * 84 + [0.5 + height] * 84))
+
+    # One stump fits the training rows. The test rows' step is lower, so that the second tree fits them best.
+    settings = Settings(trees=5, tree_depth=1, tree_rate=0.5, tree_sampling=1)
+    train, test = step_of(0.4), step_of(0.3).where("is_weekend = 1")
+    curve = demand.DemandModel(settings, ["hour_of_day"]).learning_curve(train, test)
+    expected = [(trees, 168, 48, 0.4 / 2**trees, abs(0.4 / 2**trees - 0.1), trees == 2) for trees in range(6)]
+    assert_same(curve, table(spark, demand.LEARNING_CURVE, expected))
+
+
+def test_the_learning_curve_starts_at_the_mean_and_falls_no_faster_than_the_rate(spark, medium_dir, request):
+    trees = 300 if request.config.getoption("--thorough", False) else 24
+    curve = forecasting.demand_learning_curve(spark, medium_dir, settings=Settings(trees=trees)).toPandas()
+    assert curve.tree_count.tolist() == list(range(trees + 1)) and curve.is_best.sum() == 1
+    assert (curve.train_rmse / curve.train_rmse.shift()).dropna().between(0.95, 1.01).all()
+    assert curve.test_rmse.iloc[-1] <= 0.6 * curve.test_rmse.iloc[0]
+
+
 def test_demand_forecast_grows_all_trees_and_reports_its_held_out_error(spark, medium_dir, tmp_path):
     rows = forecasting.demand_forecast(spark, medium_dir, str(tmp_path)).toPandas()
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
