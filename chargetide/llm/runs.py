@@ -10,7 +10,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from chargetide.frames import deal_out, so_far
 from chargetide.functions.arrays import let
 from chargetide.functions.numeric import or_zero
-from chargetide.llm.batches import MIB, Batches, as_columns, expand, map_batches, runs_of_bytes
+from chargetide.llm.batches import MIB, Batches, as_columns, as_rows, expand, map_batches, runs_of_bytes
 from chargetide.llm.tables import unwrapped, wrapped
 from chargetide.llm.words import valid_text, window_hashes
 from chargetide.sources.storage import materialize
@@ -32,7 +31,7 @@ _OVERLAPS_PER_TILE = 4
 _SPACED_WORD = r"\s*+\S++|\s++"
 
 _TILES = pa.schema([(name, pa.int64()) for name in (*_DOCUMENT, "scale", "start")] + [("words", pa.list_(pa.int32()))])
-_FRAGMENTS = pa.schema([(name, pa.int64()) for name in (*_DOCUMENT, "period", "start", "end")])
+_SOLVED = pa.schema([(name, pa.int64()) for name in (*_DOCUMENT, "period", "start", "end")] + [("text", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -65,21 +64,22 @@ def find_runs(
     ``text_hash``, so repeated rows give their runs once. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    if tile_words < 1:
-        raise ValueError("Expected tile_words >= 1")
-    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
-    texts, is_shared = texts.withColumn("text_hash", F.xxhash64("text")), F.octet_length("text") > shared_bytes
-    cut = partial(_tiles, rule=rule, tile_words=tile_words)
+    return materialize(_stitched(_solved_tiles(_keyed(documents), rule, tile_words, shared_bytes)))
 
-    def solve(tiles: Batches) -> Iterator[list]:
-        return as_columns(fragment for some in tiles for fragment in _fragments(some, rule))
 
-    def cut_and_solve(batches: Batches) -> Iterator[list]:
-        return solve(pa.record_batch(columns, schema=_TILES) for columns in cut(batches))
+def shortened_documents(
+    documents: DataFrame, rule: RunRule = RunRule(), tile_words: int = 4096, shared_bytes: int = MIB
+) -> DataFrame:
+    """Only the documents that have runs, once each: ``doc_id``, ``text_hash``, the shortened ``text`` and the ``runs``.
 
-    dealt = deal_out(map_batches(texts.where(is_shared), cut, _TILES), [*_DOCUMENT, "scale", "start"])
-    in_place = map_batches(texts.where(~is_shared), cut_and_solve, _FRAGMENTS)
-    return materialize(_stitched(in_place.unionByName(map_batches(dealt, solve, _FRAGMENTS)).distinct()))
+    The rules are those of :func:`find_runs` and :func:`collapse_runs`. But a text follows its own fragments
+    here, so the texts without any, which are most of a corpus, are never shuffled.
+    """
+    texts = _keyed(documents)
+    solved = materialize(_solved_tiles(texts, rule, tile_words, shared_bytes))
+    carried = solved.select(*texts.columns).dropna(subset="text")
+    affected = carried.union(texts.where(F.octet_length("text") > shared_bytes)).dropDuplicates(list(_DOCUMENT))
+    return collapse_runs(affected, _stitched(solved)).where(F.size("runs") > 0)
 
 
 def collapse_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def collapse_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_report(collapsed: DataFrame) -> DataFrame:
-    """Sum up each row of :func:`collapse_runs`: ``n_runs``, the most repetitive one, and two SHA-256 digests.
+def run_report(documents: DataFrame, shortened: DataFrame) -> DataFrame:
+    """For every row, given the :func:`shortened_documents`: ``n_runs``, the most repetitive one, and two SHA-256s.
 
     That run has the greatest length over period, ties going to the first. ``runs_sha256`` digests a line
     ``start,length,period`` per run, and ``collapsed_sha256`` the remaining words with single spaces.
@@ -124,18 +124,50 @@ def run_report(collapsed: DataFrame) -> DataFrame:
 
     lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
     words = F.trim(F.regexp_replace("text", r"\s\s++|[\t-\r]", " "))
-    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
-        "doc_id",
+    own = _keyed(documents).select(*_DOCUMENT, F.sha2(words, 256).alias("words")).alias("own")
+    changed = materialize(shortened.select(*_DOCUMENT, "runs", F.sha2(words, 256).alias("kept"))).alias("changed")
+    joined = own.join(changed, [F.expr(f"own.{key} <=> changed.{key}") for key in _DOCUMENT], "left")
+    listed = joined.withColumn("runs", F.coalesce("runs", F.array()))
+    return listed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "own.doc_id",
         F.size("runs").cast("long").alias("n_runs"),
         *(f"best.{name}" for name in ("start", "length", "period")),
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
-        F.sha2(words, 256).alias("collapsed_sha256"),
+        F.coalesce("kept", "words").alias("collapsed_sha256"),
     )
 
 
-def _stitched(fragments: DataFrame) -> DataFrame:
-    keys = [*_DOCUMENT, "period"]
+def _keyed(documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
+    return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _solved_tiles(texts: DataFrame, rule: RunRule, tile_words: int, shared_bytes: int) -> DataFrame:
+    """The fragments of all tiles. Of a document that is solved where it lies, the first one carries the ``text``."""
+    if tile_words < 1:
+        raise ValueError("Expected tile_words >= 1")
+
+    def cut(batches: Batches) -> Iterator[list]:
+        return (columns for documents in _portions(batches) for columns in _tiles(documents, rule, tile_words))
+
+    def solve(tiles: Batches) -> Iterator[list]:
+        return as_columns((*fragment, None) for some in tiles for fragment in _fragments(some, rule))
+
+    def cut_and_solve(batches: Batches) -> Iterator[list]:
+        for documents in _portions(batches):
+            unsent = {tuple(key): text for *key, text in as_rows([documents])}
+            octaves = (pa.record_batch(columns, schema=_TILES) for columns in _tiles(documents, rule, tile_words))
+            fragments = (fragment for octave in octaves for fragment in _fragments(octave, rule))
+            yield from as_columns((*fragment, unsent.pop(fragment[:2], None)) for fragment in fragments)
+
+    is_shared = F.octet_length("text") > shared_bytes
+    dealt = deal_out(map_batches(texts.where(is_shared), cut, _TILES), [*_DOCUMENT, "scale", "start"])
+    return map_batches(texts.where(~is_shared), cut_and_solve, _SOLVED).union(map_batches(dealt, solve, _SOLVED))
+
+
+def _stitched(solved: DataFrame) -> DataFrame:
+    keys, fragments = [*_DOCUMENT, "period"], solved.drop("text").distinct()
     earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("start") + F.col("period") <= F.max("end").over(earlier)
     return (
@@ -147,23 +179,26 @@ def _stitched(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(batches: Batches, rule: RunRule, tile_words: int) -> Iterator[list]:
+def _portions(batches: Batches) -> Batches:
+    return (batch[run] for batch in batches for run in runs_of_bytes(batch["text"]))
+
+
+def _tiles(documents: pa.RecordBatch, rule: RunRule, tile_words: int) -> Iterator[list]:
     """The tiles of a few documents, an octave at a time. Equal words of a document have equal numbers."""
-    for documents in (batch[run] for batch in batches for run in runs_of_bytes(batch["text"])):
-        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(documents["text"]))
-        words, sizes = split.flatten().dictionary_encode().indices.to_numpy(), split.value_lengths().to_numpy()
-        firsts, scale = np.cumsum(sizes) - sizes, 1
-        while rule.least_length(scale) <= sizes.max():
-            overlap = np.int64(rule.least_length(2 * scale - 1) - 1)
-            step = np.maximum(tile_words, _OVERLAPS_PER_TILE * overlap)
-            document, number = expand(np.maximum(-((overlap - sizes) // step), sizes >= rule.least_length(scale)))
-            starts = number * step
-            lengths = np.minimum(sizes[document] - starts, step + overlap)
-            tile, place = expand(lengths)
-            own_words = words[(firsts[document] + starts)[tile] + place]
-            tiled = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), own_words)
-            yield [*documents.select(_DOCUMENT).take(document).columns, np.full(len(starts), scale), starts, tiled]
-            scale *= 2
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(documents["text"]))
+    words, sizes = split.flatten().dictionary_encode().indices.to_numpy(), split.value_lengths().to_numpy()
+    firsts, scale = np.cumsum(sizes) - sizes, 1
+    while rule.least_length(scale) <= sizes.max():
+        overlap = np.int64(rule.least_length(2 * scale - 1) - 1)
+        step = np.maximum(tile_words, _OVERLAPS_PER_TILE * overlap)
+        document, number = expand(np.maximum(-((overlap - sizes) // step), sizes >= rule.least_length(scale)))
+        starts = number * step
+        lengths = np.minimum(sizes[document] - starts, step + overlap)
+        tile, place = expand(lengths)
+        own_words = words[(firsts[document] + starts)[tile] + place]
+        tiled = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), own_words)
+        yield [*documents.select(_DOCUMENT).take(document).columns, np.full(len(starts), scale), starts, tiled]
+        scale *= 2
 
 
 def _fragments(tiles: pa.RecordBatch, rule: RunRule) -> Iterator[tuple]:

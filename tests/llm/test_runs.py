@@ -61,11 +61,12 @@ def test_runs_match_brute_force_however_texts_are_tiled_and_dealt_out(spark, til
     # Two runs of one period that overlap by all but one word of it.
     texts += [list("abc" * 30 + "ab" + "dab" * 30)]
     rows = documents(spark, [" ".join(words) for words in texts])
-    found = runs.find_runs(rows, tile_words=tile_words, shared_bytes=shared_bytes)
-    report = runs.run_report(runs.collapse_runs(rows, found))
+    shortened = runs.shortened_documents(rows, tile_words=tile_words, shared_bytes=shared_bytes)
+    report = runs.run_report(rows, shortened)
     expected = [report_by_hand([word.encode() for word in words]) for words in texts]
     assert values(report, *report.columns[1:], by="doc_id") == expected
-    assert max(values(found, "period", by="period")) > 200
+    periods = values(shortened, "runs.period", by="doc_id")
+    assert len(periods) == sum(own[0] > 0 for own in expected) and max(map(max, periods)) > 200
 
 
 def test_a_stricter_rule(spark):
@@ -101,9 +102,11 @@ def test_odd_rows_keep_their_layout_and_columns(spark):
         once,
         (other, [], "kept"),
     ]
-    report = runs.run_report(collapsed)
-    assert values(report, *report.columns[1:], by="doc_id")[1:4] == [report_by_hand([])] * 3
-    assert runs.run_report(runs.collapse_runs(rows.limit(0), runs.find_runs(rows.limit(0)))).isEmpty()
+    report = runs.run_report(rows, runs.shortened_documents(rows))
+    assert values(report, *report.columns[1:], by=["doc_id", "n_runs"]) == [
+        report_by_hand(text.encode().split()) for text in (loop, "", "", "", other, loop, loop)
+    ]
+    assert runs.run_report(rows.limit(0), runs.shortened_documents(rows.limit(0))).isEmpty()
 
 
 def test_the_job_finds_the_runs_of_the_sample_documents(spark, small_dir):
