@@ -12,7 +12,7 @@ in brackets. So the work goes in three steps, all of them Spark expressions:
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
@@ -21,10 +21,11 @@ from chargetide.functions import strict_json as json
 from chargetide.functions.arrays import let
 from chargetide.functions.numeric import or_zero
 from chargetide.operators.skew import crowded_groups, running_total
-from chargetide.sources.storage import materialize, scratch
+from chargetide.sources.storage import Folder, materialize, scratch
 
-# About eight kilobytes of sessions, so that the thousands of chunks that Spark reads at once still fit in memory.
+# A chunk holds about eight kilobytes of plain sessions, and Spark reads a row group of them at once.
 _COMMAS_PER_CHUNK = 256
+_CHUNKS_PER_ROW_GROUP = 64
 
 _FILE = ["file_path"]
 _CHUNK = ["file_path", "range_start", "part"]
@@ -54,7 +55,7 @@ def read_chunks(spark: SparkSession, locations: list[str], name_pattern: str = "
     part = F.expr(f"place div {_COMMAS_PER_CHUNK}").alias("part")
     chunks = pieces.groupBy("file_path", "file_size", "range_start", part).agg(text, F.count("*").alias("commas"))
     described = {"bytes": F.octet_length("text"), "opens_array": F.col("text").rlike(r"\A\s*+\[")}
-    return materialize(chunks.withColumns(described).withColumn("effect", _effect(F.col("text"))))
+    return _stored_wide(chunks.withColumns(described).withColumn("effect", _effect(F.col("text"))))
 
 
 def records(chunks: DataFrame, member: str) -> DataFrame:
@@ -73,7 +74,7 @@ def records(chunks: DataFrame, member: str) -> DataFrame:
         balanced = chunks.select(*_CHUNK, "text").join(placed.join(files.where("is_balanced"), _FILE), _CHUNK)
         cuts = store(balanced.select(*_CHUNK, "is_array", _first_cut().alias("cut")))
         numbered = store(total(cuts, _CHUNK, F.isnotnull("cut").cast("long"), "fragment"))
-        parsed = materialize(_parsed(_fragments(chunks.join(numbered, _CHUNK)), member))
+        parsed = _stored_wide(_parsed(_fragments(chunks.join(numbered, _CHUNK)), member))
 
         counted = store(total(parsed.drop("continued", "named"), _FRAGMENT, or_zero("new_members"), "members"))
         shapes = files.select(*_FILE).join(_shapes(counted, member), _FILE, "left").fillna("unreadable", "shape")
@@ -95,11 +96,18 @@ def digests(chunks: DataFrame) -> DataFrame:
     """Per ``file_path``, a ``digest`` of its content that does not depend on where its ranges began."""
     before = _total_before(chunks.select(*_CHUNK, "commas"), _CHUNK, "commas", "before", crowded_groups(chunks, _FILE))
     hashes = F.transform(_pieces(), lambda piece, at: F.xxhash64(at + F.col("before"), piece))
-    hashed = chunks.join(before, _CHUNK).select(*_FILE, "file_size", F.explode(hashes).alias("hash"))
+    hashed = chunks.join(before.drop("commas"), _CHUNK).select(*_FILE, "file_size", F.explode(hashes).alias("hash"))
     digest = F.concat_ws(" bytes ", F.max("file_size"), F.bit_xor("hash"))
     return hashed.groupBy(*_FILE).agg(digest.alias("digest"))
 
 
+def _stored_wide(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, in row groups that fit in memory however long and compressible the records are."""
+    path = Folder(rows.sparkSession).path("rows")
+    rows.write.option("parquet.block.row.count.limit", _CHUNKS_PER_ROW_GROUP).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _pieces() -> Column:
     """What lies before each of a chunk's commas."""
     return F.slice(F.split("text", ","), 1, F.col("commas"))
@@ -174,11 +182,16 @@ def _fragments(chunks: DataFrame) -> DataFrame:
     is_tail, depth = F.col("half") == 1, F.col("cut.depth")
     parts = chunks.select(*_CHUNK, "is_array", "fragment", "cut", F.posexplode(halves).alias("half", "text"))
     parts = parts.where(~is_tail | depth.isNotNull()).withColumn("fragment", F.col("fragment") + F.col("half"))
-    return deal_out(parts, _FRAGMENT).groupBy(*_FRAGMENT, "is_array").agg(
-        F.expr("listagg(text) WITHIN GROUP (ORDER BY range_start, part)").alias("text"),
-        or_zero(F.max(F.when(is_tail, depth))).alias("opens_at"),
-        or_zero(F.max(F.when(~is_tail, depth))).alias("closes_at"),
-    )
+    # A window holds one fragment at a time, where an aggregate would keep hundreds on the heap.
+    in_order = Window.partitionBy(*_FRAGMENT).orderBy(*_CHUNK[1:])
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = {
+        "text": F.concat_ws("", F.collect_list("text").over(whole)),
+        "opens_at": or_zero(F.max(F.when(is_tail, depth)).over(whole)),
+        "closes_at": or_zero(F.max(F.when(~is_tail, depth)).over(whole)),
+        "is_first": F.row_number().over(in_order) == 1,
+    }
+    return deal_out(parts, _FRAGMENT).withColumns(joined).where("is_first")
 
 
 def _parsed(fragments: DataFrame, member: str) -> DataFrame:
