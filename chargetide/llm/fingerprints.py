@@ -9,17 +9,15 @@ for an empty slot. The share of slots in which two fingerprints agree estimates
 of their phrase sets. Unrelated texts of one language share their short phrases, and score about 0.2.
 """
 
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetide.functions.arrays import let
+from chargetide.llm.phrases import phrase_hashes
 from chargetide.llm.tables import look_up, unwrapped, wrapped
-from chargetide.llm.words import scramble, valid_text
+from chargetide.llm.words import valid_text
 from chargetide.sources.storage import materialize, scratch
 
 # So many slots give a standard error of at most 0.045.
@@ -40,7 +38,11 @@ def fingerprint(text: Column, slots: int = SLOTS, dictionary_phrases: int = DICT
 
     @F.arrow_udf("binary")
     def sign(contents: pa.Array) -> pa.Array:
-        return pa.array((_signature(content.as_py(), slots, dictionary_phrases) for content in contents), pa.binary())
+        minima = np.full(len(contents) * slots, _NO_HASH, np.uint64)
+        for owners, hashes in phrase_hashes(contents, dictionary_phrases):
+            np.minimum.at(minima, owners * slots + (hashes % slots).astype(np.intp), hashes // slots)
+        signed = np.where(minima == _NO_HASH, 0, 1 + minima % 255).astype(np.uint8).reshape(-1, slots)
+        return pa.array(map(bytes, signed), pa.binary())
 
     return sign(F.coalesce(text.cast("binary"), F.lit(b"")))
 
@@ -107,24 +109,3 @@ def measure_edits(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
         compared = compare_with(signed, signed, "next_id").withColumn("near_edited", near_edited)
         near_next = F.col("likeness").alias("near_next")
         return materialize(compared.select("doc_id", "n_chars", *digests, "near_edited", near_next))
-
-
-def dictionaries(content: bytes, capacity: int = DICTIONARY_PHRASES) -> Iterator[set[bytes]]:
-    """The phrases of a text: each dictionary as it fills up, and the last one as it is at the end."""
-    phrases, start = set(), 0
-    for end in range(1, len(content) + 1):
-        if (phrase := content[start:end]) not in phrases:
-            phrases.add(phrase)
-            start = end
-            if len(phrases) == capacity:
-                yield phrases
-                phrases = set()
-    yield phrases
-
-
-def _signature(content: bytes, slots: int, dictionary_phrases: int) -> bytes:
-    minima = np.full(slots, _NO_HASH, np.uint64)
-    for phrases in dictionaries(content, dictionary_phrases):
-        hashes = scramble(np.fromiter(map(zlib.crc32, phrases), np.uint64, len(phrases)))
-        np.minimum.at(minima, (hashes % slots).astype(np.intp), hashes // slots)
-    return np.where(minima == _NO_HASH, 0, 1 + minima % 255).astype(np.uint8).tobytes()

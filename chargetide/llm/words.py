@@ -95,12 +95,17 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes, stem_bytes: tuple[int, ...] = ()) -> Words:
-    """Hash each word eight bytes at a time. Every text ends in a space, so no word spans two."""
+    """Every text ends in a space, so no word spans two."""
     edges = np.flatnonzero(np.diff(np.frombuffer(content.translate(is_word_byte), bool), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     if stem_bytes:
         word, form = expand(1 + np.searchsorted(sorted(stem_bytes), lengths))
         starts, lengths = starts[word], np.where(form, np.array([0, *sorted(stem_bytes)])[form], lengths[word])
+    return Words(span_hashes(content, starts, lengths), np.searchsorted(starts, bounds))
+
+
+def span_hashes(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash for each of some non-empty stretches of bytes, which are read eight at a time."""
     blocks = eight_bytes(content)
     hashes = scramble(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _STEP
 
@@ -109,4 +114,4 @@ def _words(content: bytes, bounds: np.ndarray, is_word_byte: bytes, stem_bytes:
     word, skipped = longer[which], 8 * (block + 1)
     rest = blocks[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     np.add.at(hashes, word, scramble(scramble(rest) + skipped.view(np.uint64) * _STEP))
-    return Words(scramble(hashes), np.searchsorted(starts, bounds))
+    return scramble(hashes)

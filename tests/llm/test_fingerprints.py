@@ -1,12 +1,14 @@
 """Lempel-Ziv fingerprints, against the exact similarity of plainly parsed phrase sets."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chargetide.llm import fingerprints, jobs
+from chargetide.llm import fingerprints, jobs, phrases
+from chargetide.llm.words import span_hashes
 from tests.llm.corpus import edited, prose
 from tests.support import sample, table, values
 
@@ -37,11 +39,25 @@ def exact_likeness(first: str, second: str) -> float:
 
 @given(st.lists(st.integers(0, 2), max_size=200).map(bytes), st.integers(1, 80))
 def test_phrases_are_those_of_a_plain_parse(content, capacity):
-    dictionaries = list(fingerprints.dictionaries(content, capacity))
+    dictionaries = list(phrases.dictionaries(content, capacity))
     assert set().union(*dictionaries) == phrases_by_hand(content, capacity)
     assert max(map(len, dictionaries)) <= capacity
 
 
+@pytest.mark.parametrize("capacity", [100, 1 << 20])
+def test_texts_parsed_side_by_side_have_the_same_phrases_as_alone(capacity):
+    draw = np.random.default_rng(0)
+    contents = [bytes(draw.integers(draw.choice([1, 2, 30, 256]), size=n % 200, dtype=np.uint8)) for n in range(600)]
+    found = [set() for _ in contents]
+    for owners, hashes in phrases.phrase_hashes(pa.array(contents), capacity):
+        for owner, own in zip(owners, hashes):
+            found[owner].add(own)
+    for content, own in zip(contents, found):
+        expected = list(phrases_by_hand(content, capacity))
+        lengths = np.array(list(map(len, expected)), int)
+        assert own == set(span_hashes(b"".join(expected), np.cumsum(lengths) - lengths, lengths))
+
+
 @pytest.mark.parametrize("slots, standard_error", [(128, 0.045), (4096, 0.008)])
 def test_likeness_estimates_the_similarity_of_phrase_sets_without_bias(spark, slots, standard_error):
     pairs = []
