@@ -8,7 +8,6 @@ Turns are given as a *shape*, one character each: the role's initial, or ``x`` f
 upper case if the turn is truncated; and ``-`` for a turn that must be deleted.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 

@@ -1,10 +1,10 @@
 """Document quality by hierarchical empirical Bayes.
 
 A logistic classifier on the shape and the hashed trigrams of a text gives the document's own evidence,
-which is never more than the evidence that it is language at all. Its prior comes from
-its neighbours: the share of good documents under its path, shrunk towards its host's, which is in
-turn shrunk towards the corpus's. How far they shrink is estimated from the corpus, by a nested
-analysis of variance. So a sparse site gets the global prior, as does every site if sites don't differ.
+which is never more than the evidence that it is language at all. Its prior comes from its neighbours:
+the share of good documents under its path, shrunk towards its host's, which is in turn shrunk towards
+the corpus's. How far they shrink is estimated from the corpus, by a nested analysis of variance. So a
+sparse site gets the global prior, as does every site if sites don't differ.
 
 A well-formed text can still be abusive, and no site can vouch for that. So the same classifier is
 also fitted to toxicity labels, on the marker words of a text, and may veto it.

@@ -75,7 +75,7 @@ def spelling_evidence(text: Column, spelling: Spelling) -> Column:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends in each byte of the texts, each set between spaces, and where each text's start."""
+    """The trigram that ends in each byte of the texts, each set between spaces, and where each text starts."""
     content, bounds = joined_bytes(texts, before=b" ")
     letters = np.frombuffer(b"  " + content.lower(), np.uint8).astype(np.uint32)
     trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
