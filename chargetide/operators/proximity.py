@@ -1,27 +1,29 @@
 """Where the drivers of an overloaded zone can go instead: a nearest-neighbour search on the globe.
 
-Zones are points in space, so neither the poles nor longitude 180 are special. Each overloaded zone
-looks into the eight grid cells that cover a ball around it. If the nearest zone found lies within the
-ball, none can be nearer. Otherwise it tries again with a larger ball, so only near zones are ever paired.
+Zones are points in space, so neither the poles nor longitude 180 are special. The spare zones of a network
+and hour lie in a box, which is cut into parts again and again until each holds only a few. An overloaded
+zone follows just the parts that could hold something nearer than the best zone it has seen. So it is paired
+with a few spare zones, however densely they stand and however far away they are.
 """
 
+import math
 from functools import reduce
-from itertools import count, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, ZONE
 from chargetide.functions.tariff import OVERLOADED
-from chargetide.sources.storage import materialize, scratch
+from chargetide.sources.storage import Store, materialize, scratch
 
 EARTH_RADIUS_KM = 6371.0
 
-_FIRST_RADIUS_KM = 2.0
-_RADIUS_GROWTH = 4
+_ZONES_PER_LEAF = 32
+_CUTS_PER_AXIS = 4
 # Distances are compared to six decimals, so a zone this much farther away can still win by its id.
 _TIE_KM = 1e-5
 
+_AXES = ("x", "y", "z")
 _HOUR = (*NETWORK, "hour_start")
 _ZONE_HOUR = (*ZONE, "hour_start")
 
@@ -52,42 +54,76 @@ def nearest_spare_zones(hours: DataFrame, zones: DataFrame) -> DataFrame:
         first = F.min("zone_id").alias("zone_id"), F.min_by("utilization", "zone_id").alias("load")
         spare = store(with_room.agg(*first))
 
-        searching = overloaded.dropna().join(spare.select(*_HOUR).distinct(), list(_HOUR), "left_semi")
-        found = []
-        for attempt in count():
-            radius = _FIRST_RADIUS_KM * _RADIUS_GROWTH**attempt
-            tried = store(searching.join(_nearest_within(searching, spare, radius), list(_ZONE_HOUR), "left"))
-            found.append(tried.dropna().select(*_ZONE_HOUR, "nearest.*"))
-            searching = tried.where(F.isnull("nearest")).drop("nearest")
-            if searching.isEmpty():
-                break
-        answers = overloaded.join(reduce(DataFrame.unionByName, found), list(_ZONE_HOUR), "left")
-        return materialize(answers.drop("place", "rounded"))
-
-
-def _nearest_within(searching: DataFrame, spare: DataFrame, radius: float) -> DataFrame:
-    def cell(margin: float) -> list[Column]:
-        """The cell, as wide as the ball, that holds the point so far below a place on all three axes."""
-        lon, lat = F.radians("place.lon"), F.radians("place.lat")
-        point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-        return [F.floor((EARTH_RADIUS_KM * axis - margin) / (2 * radius)) for axis in point]
-
-    corners = F.lit([list(corner) for corner in product((0, 1), repeat=3)])
-    probes = searching.select("*", F.array(*cell(radius)).alias("lowest"), F.explode(corners).alias("corner"))
-    probes = probes.withColumn("cell", F.array(*(F.col("lowest")[axis] + F.col("corner")[axis] for axis in range(3))))
-    offers = spare.select(*_HOUR, F.array(*cell(0)).alias("cell"), F.struct("zone_id", "load", "place").alias("offer"))
-    offer, distance = F.col("offer"), F.col("distance_km")
-    choice = F.struct(
-        F.round(distance, 6).alias("rounded"),
-        offer["zone_id"].alias("spare_zone_id"),
-        offer["load"].alias("spare_utilization"),
-        distance,
-    )
-    return (
-        probes.join(offers, [*_HOUR, "cell"])
-        .withColumn("distance_km", great_circle_km(F.col("place"), offer["place"]))
-        .where(distance <= radius)
-        .groupBy(*_ZONE_HOUR)
-        .agg(F.min(choice).alias("nearest"))
-        .where(F.col("nearest.distance_km") < radius - _TIE_KM)
-    )
+        offer = F.col("offer")
+        distance = great_circle_km(F.col("place"), offer["place"])
+        choice = F.struct(
+            F.round(distance, 6).alias("rounded"),
+            offer["zone_id"].alias("spare_zone_id"),
+            offer["load"].alias("spare_utilization"),
+            distance.alias("distance_km"),
+        )
+        pairs = candidate_pairs(overloaded.dropna(), spare, store)
+        nearest = pairs.groupBy(*_ZONE_HOUR).agg(F.min(choice).alias("nearest")).select(*_ZONE_HOUR, "nearest.*")
+        return materialize(overloaded.join(nearest, list(_ZONE_HOUR), "left").drop("place", "rounded"))
+
+
+def candidate_pairs(searching: DataFrame, spare: DataFrame, store: Store) -> DataFrame:
+    """Pair each searching zone hour with an ``offer`` of every spare zone that may be the nearest to its ``place``.
+
+    A box is named by the cuts that lead to it. The first one, without a name, holds the globe.
+    """
+    globe = {f"least_{axis}": F.lit(-EARTH_RADIUS_KM) for axis in _AXES} | {"width": F.lit(2 * EARTH_RADIUS_KM)}
+    offers = spare.select(*_HOUR, F.struct("zone_id", "load", "place").alias("offer"), *_point())
+    boxed = offers.withColumns(globe | {"box": F.lit("")})
+    seekers = searching.select(*_ZONE_HOUR, "place", *_point())
+    visits = seekers.withColumns({"box": F.lit(""), "reach": F.lit(math.inf)})
+
+    is_leaf, as_box, pairs = F.col("is_leaf"), F.col("part").alias("box"), []
+    while not pairs or not visits.isEmpty():
+        members = store(boxed.select(*offers.columns, "box", _part().alias("part")))
+        parts = _outlines(members)
+        near = _within_reach(visits.join(parts, [*_HOUR, "box"]))
+        followed = store(near.select(*seekers.columns, "reach", "part", "is_leaf"))
+        leaves = followed.where(is_leaf).join(members.select(*_HOUR, "part", "offer"), [*_HOUR, "part"])
+        pairs.append(leaves.select(*_ZONE_HOUR, "place", "offer"))
+
+        visits = followed.where(~is_leaf).select(*seekers.columns, "reach", as_box)
+        crowded = parts.where(~is_leaf).select(*_HOUR, as_box, *globe)
+        boxed = members.select(*offers.columns, as_box).join(crowded, [*_HOUR, "box"])
+    return reduce(DataFrame.unionByName, pairs)
+
+
+def _point() -> list[Column]:
+    """A ``place`` in kilometres from the Earth's centre. Straight lines rank distances as great circles do."""
+    lon, lat = F.radians("place.lon"), F.radians("place.lat")
+    directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return [(EARTH_RADIUS_KM * direction).alias(axis) for axis, direction in zip(_AXES, directions)]
+
+
+def _part() -> Column:
+    """The name of the cube within its box that holds a point."""
+    shares = ((F.col(axis) - F.col(f"least_{axis}")) / F.col("width") for axis in _AXES)
+    cuts = (F.least(F.floor(share * _CUTS_PER_AXIS), F.lit(_CUTS_PER_AXIS - 1)) for share in shares)
+    return F.concat("box", *(cut.cast("string") for cut in cuts))
+
+
+def _outlines(members: DataFrame) -> DataFrame:
+    """Each part shrunk to its zones, with one of them as a ``sample``. Cutting such a box always separates some."""
+    least = (F.min(axis).alias(f"least_{axis}") for axis in _AXES)
+    most = (F.max(axis).alias(f"most_{axis}") for axis in _AXES)
+    sample = (F.min_by(axis, "offer.zone_id").alias(f"sample_{axis}") for axis in _AXES)
+    parts = members.groupBy(*_HOUR, "box", "part").agg(F.count("*").alias("zones"), *least, *most, *sample)
+    width = F.greatest(*(F.col(f"most_{axis}") - F.col(f"least_{axis}") for axis in _AXES))
+    return parts.withColumns({"width": width, "is_leaf": (F.col("zones") <= _ZONES_PER_LEAF) | (width == 0)})
+
+
+def _within_reach(visits: DataFrame) -> DataFrame:
+    """Shorten each zone hour's ``reach`` to the nearest sample, and drop the parts that lie wholly beyond it."""
+    to_sample = _length([F.col(axis) - F.col(f"sample_{axis}") for axis in _AXES])
+    to_part = _length([F.expr(f"greatest(least_{axis} - {axis}, {axis} - most_{axis}, 0)") for axis in _AXES])
+    reach = F.least("reach", F.min(to_sample).over(Window.partitionBy(*_ZONE_HOUR)))
+    return visits.withColumns({"reach": reach, "gap": to_part}).where(F.col("gap") <= F.col("reach") + _TIE_KM)
+
+
+def _length(sides: list[Column]) -> Column:
+    return F.sqrt(sum(side * side for side in sides))

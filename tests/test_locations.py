@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,25 @@ def test_the_nearest_spare_zone_agrees_with_trying_all(spark):
         (2, 0, distance(0, 70), 70),
         (3, 0, None, None),
     ]
+
+
+def test_a_dense_town_is_searched_without_pairing_all_its_zones(spark, monkeypatch):
+    # 4,000 spare zones within a kilometre or so. Of 400 overloaded ones, half stand among them and half far away.
+    draw, spare = np.random.default_rng(1), 4000
+    places = np.vstack([draw.normal((114, 22), 0.003, (spare + 200, 2)), draw.normal((110, 25), 2, (200, 2))])
+    rows = [(1, n, MONDAY, 0.5 if n < spare else 0.9) for n in range(len(places))]
+    hours = table(spark, "network_id long, zone_id long, hour_start timestamp_ntz, utilization double", rows)
+    listed = table(spark, "charging_zones", [zone(n, lon=lon, lat=lat) for n, (lon, lat) in enumerate(places)])
+    candidate_pairs, paired = proximity.candidate_pairs, []
+
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(proximity, "candidate_pairs", counted)
+    lon, lat = np.radians(places).T
+    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    nearest = [np.linalg.norm(points[:spare] - point, axis=1).argmin() for point in points[spare:]]
+    assert values(proximity.nearest_spare_zones(hours, listed), "spare_zone_id", by="zone_id") == nearest
+    assert paired[0] < 0.02 * spare * len(nearest)
