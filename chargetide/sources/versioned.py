@@ -4,15 +4,20 @@ Versions count from 1 without gaps. Writing a version again replaces it and noth
 job that stopped halfway through one can simply repeat it.
 """
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chargetide.columns import Keys
 from chargetide.frames import empty, latest_by
 from chargetide.sources.storage import Folder
 
+_MAX_SCANNED_RANGES = 32
+
 
 class UpsertTable:
     """One row per key, kept as a folder of changed rows per version.
@@ -20,7 +25,8 @@ class UpsertTable:
     Of a key's rows, the greatest in ``precedence`` wins; by default that is the row of the latest
     version. An upsert costs what it changes, not what the table holds, and every earlier version
     stays readable. To keep reads short, every ``fan_in``-th version is also stored merged with
-    those since the last such one, every ``fan_in`` squared-th with those, and so on.
+    those since the last such one, every ``fan_in`` squared-th with those, and so on. Merged rows lie in
+    the order of their keys, so that a lookup by the first key skips most of them.
     """
 
     def __init__(
@@ -42,7 +48,7 @@ class UpsertTable:
         span = self._span(version)
         if span > 1:
             parts = [f"changes/version={version}", *self._parts(version - 1, since=version - span)]
-            self._folder.write_parquet(self._merge(self._scan(parts)), f"merged/version={version}")
+            self._folder.write_parquet(self._merge(self._scan(parts)).sort(*self._keys), f"merged/version={version}")
         return changes
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -53,6 +59,8 @@ class UpsertTable:
         parts = list(self._parts(self.last_version() if version is None else version))
         rows = self._scan(parts)
         if matching is not None:
+            if self._keys[0] in matching.columns and any(part.startswith("merged") for part in parts):
+                rows = rows.where(_ranges_around(matching, self._keys[0]))
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._merge(rows) if len(parts) > 1 else rows.select(*self.schema.names)
 
@@ -86,3 +94,10 @@ class UpsertTable:
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_by(rows, self._keys, self._precedence).select(*self.schema.names)
+
+
+def _ranges_around(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover all values of a key, as plain values by which Parquet skips all else."""
+    cut = rows.select(key).distinct().repartitionByRange(_MAX_SCANNED_RANGES, key)
+    ranges = cut.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges), F.lit(False))

@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -354,3 +355,21 @@ def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path)
     assert values(stored.read(), "key", "value", by="key") == [(1, 1)]
     stored.upsert(table(spark, schema, [(3, 3)]), 2)
     assert values(stored.read(), "key", "value", by="key") == [(1, 1), (3, 3)]
+
+
+def test_a_lookup_gives_parquet_the_ranges_by_which_to_skip_merged_rows(spark, tmp_path, plan_of):
+    schema = "key int, value int"
+    stored = UpsertTable(Folder(spark, tmp_path), "t", schema, ["key"], fan_in=2)
+    for version, keys in enumerate([range(0, 600, 2), range(0, 600, 3), [9]], 1):
+        stored.upsert(table(spark, schema, [(key, version) for key in keys]).repartition(3), version)
+    files = sorted((tmp_path / "t/merged/version=2").glob("part-*"))
+    as_stored = [key for file in files for key in pq.ParquetFile(file).read()["key"].to_pylist()]
+    assert as_stored == sorted({*range(0, 600, 2), *range(0, 600, 3)})
+
+    def look_up(keys):
+        return stored.read(matching=table(spark, "key int", [(key,) for key in keys]))
+
+    assert "GreaterThanOrEqual(key,4)" in plan_of(look_up([4]))
+    assert values(look_up([597, 4, 5, None, 9]), "key", "value", by="key") == [(4, 1), (9, 3), (597, 2)]
+    assert values(look_up(range(0, 600, 4)), "key", by="key") == list(range(0, 600, 4))
+    assert look_up([]).isEmpty()
