@@ -166,8 +166,8 @@ def _arrivals(data: Datasets, output: Folder, name: str) -> Counter[date]:
     (newest,) = files.agg(F.max(modified)).first()
     if newest is not None and newest > counted_until:
         first, last = (F.timestamp_micros(F.lit(moment)) for moment in (counted_until + 1, newest))
-        rows, day = data.table(name), utc_date("received_at")
-        in_new_files = rows.where(F.col("_metadata.file_modification_time").between(first, last))
+        in_new_files = data.inputs.table(name, F.col("_metadata.file_modification_time").between(first, last))
+        day = utc_date("received_at")
         weeks.update(dict(in_new_files.groupBy(F.date_sub(day, F.weekday(day))).count().collect()))
         counted = {"files": fingerprint(files), "weeks": list(weeks), "rows": list(weeks.values())}
         output.write_json(single_row(data.spark, counted_until=newest, **counted), place)

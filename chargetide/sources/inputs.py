@@ -7,12 +7,13 @@ parts. Delivered files may instead lie as they came, in the folders ``session_fi
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import MEASURES
-from chargetide.sources import schemas, zone_tables
+from chargetide.sources import csv_records, schemas, zone_tables
 from chargetide.sources.storage import Folder, MissingInputError, file_size
 
 # File names under which operators commonly export the time index and the zone list.
@@ -74,15 +75,20 @@ class Inputs:
         """Whether an input is one of the bucketed tables that ``store_by_zone`` keeps."""
         return zone_tables.bucket_count(*self._find(name)) is not None
 
-    def table(self, name: str) -> DataFrame:
-        """Read one input table with its declared schema, or raise :class:`MissingInputError`."""
+    def table(self, name: str, of_files: Column | None = None) -> DataFrame:
+        """Read one input table with its declared schema, or raise :class:`MissingInputError`.
+
+        ``of_files`` is a condition on ``_metadata`` that chooses among the table's files.
+        """
         (folder, entry), schema = self._find(name), schemas.INPUTS[name]
+        chosen = F.lit(True) if of_files is None else of_files
         if "zone_id" in schema.names and self.is_stored_by_zone(name):
-            return zone_tables.read_by_zone(folder, entry, schema)
+            return zone_tables.read_by_zone(folder, entry, schema).where(chosen)
         if not entry.lower().endswith(".csv"):
-            return self.spark.read.schema(schema).parquet(folder.path(entry))
-        has_free_text = any(column.dataType == schemas.STRING for column in schema)
-        rows = folder.read_csv(entry, schema, _CSV_OPTIONAL.get(name, ()), _CSV_ALIASES.get(name), has_free_text)
+            return self.spark.read.schema(schema).parquet(folder.path(entry)).where(chosen)
+        if any(column.dataType == schemas.STRING for column in schema):
+            return folder.read_csv(entry, schema, scan=partial(csv_records.scan, of_files=chosen))
+        rows = folder.read_csv(entry, schema, _CSV_OPTIONAL.get(name, ()), _CSV_ALIASES.get(name)).where(chosen)
         return _number_ticks(rows) if name == "time_index" and "tick" not in rows.columns else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

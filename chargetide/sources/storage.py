@@ -18,13 +18,15 @@ from chargetide.session import is_local
 
 log = logging.getLogger(__name__)
 
+CSV_DIALECT = {"escape": '"', "timeZone": "UTC"}
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FINISHED_MARKER = "_SUCCESS"
 _STAGED, _REPLACED, _OUTGOING = ".staged", ".replaced", "outgoing"
 _RENAMES_AT_ONCE = 16
 _TABLE_PREFIXES = ("part-", "_", ".")
-_CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
+_CSV = CSV_DIALECT | {"header": True}
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 Store = Callable[[DataFrame], DataFrame]
@@ -34,6 +36,11 @@ class MissingInputError(FileNotFoundError):
     """A table that a job needs does not exist, or its write never finished."""
 
 
+def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
+    """Read CSV strictly: every header must name the columns of ``schema``, and every record must fit them."""
+    return spark.read.options(**_CSV | options).csv(path, schema, mode="FAILFAST", enforceSchema=False)
+
+
 class Folder:
     """A folder whose entries are tables. Writing one replaces an earlier table of that name, and nothing else.
 
@@ -180,15 +187,15 @@ class Folder:
         schema: StructType,
         optional: Collection[str] = (),
         aliases: Mapping[str, str] | None = None,
-        line_breaks: bool = False,
+        scan: Callable[[SparkSession, str, StructType], DataFrame] = scan_csv,
     ) -> DataFrame:
         """Read CSV by its header, giving each column its type in ``schema``.
 
         Columns may come in any order, the same in all parts, under their own name or an alias.
         Undeclared ones are ignored, and absent ones are an error unless they are ``optional``.
-        ``line_breaks`` allows those in quoted values, at the price that one task reads each file.
+        ``scan`` reads the files once their columns are known; the default takes every line for a record.
         """
-        options, path = _CSV | {"multiLine": line_breaks}, self.path(self.readable(name))
+        path = self.path(self.readable(name))
         header = self.spark.read.options(**_CSV).csv(path).columns
         titles = {(aliases or {}).get(title, title): title for title in header}
         missing = [column for column in schema.names if column not in titles and column not in optional]
@@ -196,7 +203,7 @@ class Folder:
             raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
         types = {titles[field.name]: field.dataType for field in schema if field.name in titles}
         as_stored = StructType([StructField(title, types.get(title, StringType())) for title in header])
-        rows = self.spark.read.options(**options).csv(path, as_stored, mode="FAILFAST", enforceSchema=False)
+        rows = scan(self.spark, path, as_stored)
         return rows.select(*(rows[titles[column]].alias(column) for column in schema.names if column in titles))
 
 
