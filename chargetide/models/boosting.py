@@ -3,6 +3,7 @@
 MLlib takes one Spark job for each level of a tree, so 300 trees of depth 6 are 1,800 jobs in a row.
 Its forests grow all their trees in the same jobs. So each round here fits a small forest to the
 residuals of the rounds before, every tree on its own draw of rows and features.
+The rows are shuffled and sorted once. After that, each residual stays in its row's partition and place.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
 from chargetide.settings import Settings
-from chargetide.sources.storage import scratch
+from chargetide.sources.storage import checkpoint
 
 _ROWS_PER_PARTITION = 100_000
 # Residuals are stored anew after so many trees. In between, they are worked out from the cached rows.
@@ -44,19 +45,22 @@ def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: lis
         subsamplingRate=settings.tree_sampling,
         featureSubsetStrategy=str(float(settings.tree_sampling)),
     )
-    with scratch(spark) as store:
-        for stage in _stages(schedule):
-            # MLlib samples by seed, partition and position, so all three are made to depend on the data alone.
-            ordered = store(examples).repartition(partitions, *identity).sortWithinPartitions(*identity).cache()
-            examples, first = ordered, len(forests)
-            try:
-                for number, (size, weight) in enumerate(stage, first):
-                    forest = growing.setNumTrees(size).setSeed(settings.seed + number * partitions).fit(examples)
-                    forests.append(_weighted_trees(forest, weight))
-                    predicted = _weighted_sum(spark, forests[first:]).transform(ordered)
-                    examples = predicted.select(*identity, "features", F.expr("label - prediction AS label"))
-            finally:
-                ordered.unpersist()
+    # MLlib samples by seed, partition and position, so all three are made to depend on the data alone.
+    examples = examples.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    for stage in _stages(schedule):
+        examples = ordered = checkpoint(examples)
+        first = len(forests)
+        # A lone round reads its rows too few times to repay a cache.
+        if len(stage) > 1:
+            ordered.cache()
+        try:
+            for number, (size, weight) in enumerate(stage, first):
+                forest = growing.setNumTrees(size).setSeed(settings.seed + number * partitions).fit(examples)
+                forests.append(_weighted_trees(forest, weight))
+                predicted = _weighted_sum(spark, forests[first:]).transform(ordered)
+                examples = predicted.select("features", F.expr("label - prediction AS label"))
+        finally:
+            ordered.unpersist()
     return _weighted_sum(spark, forests)
 
 

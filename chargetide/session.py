@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
     # Later stages and batches reuse the generated code of earlier ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Boosting checkpoints its residuals stage by stage, and needs only the last ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

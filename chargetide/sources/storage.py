@@ -215,6 +215,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Folder(rows.sparkSession).write_parquet(rows, "rows")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A :func:`materialize` that keeps every row in its partition and place, which a Parquet scan does not."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` for working tables, which give their disk space back when the block ends.

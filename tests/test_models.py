@@ -80,6 +80,21 @@ def test_each_round_learns_what_the_rounds_before_left(spark):
     assert values(model.predict(base), "u_pred", by="time_step") == pytest.approx(np.subtract(utilizations, left))
 
 
+def test_boosting_shuffles_once_and_depends_on_neither_input_order_nor_stages(spark, plan_of, monkeypatch):
+    rows = base_rows(np.random.default_rng(0).random(168).tolist())
+    settings, plans, checkpoint = Settings(trees=6, trees_per_round=2, tree_depth=2), [], boosting.checkpoint
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 60)
+    monkeypatch.setattr(boosting, "checkpoint", lambda stage: plans.append(plan_of(stage)) or checkpoint(stage))
+
+    def predictions(base, trees_per_stage):
+        monkeypatch.setattr(boosting, "_TREES_PER_STAGE", trees_per_stage)
+        return values(demand.DemandModel(settings).fit(base).predict(base), "u_pred", by="time_step")
+
+    in_three_stages = predictions(table(spark, schemas.BASE, rows), 2)
+    assert ["Exchange" in plan or "Sort" in plan for plan in plans] == [True, False, False]
+    assert predictions(table(spark, schemas.BASE, rows[::-1]).repartition(5), 6) == pytest.approx(in_three_stages)
+
+
 def test_each_tree_of_the_learning_curve_takes_its_share_of_what_all_before_it_left(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_STAGE", 3)
 
