@@ -60,6 +60,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--advised", action="store_true", help="follow the logged advice where it is usable")
     if "on_day" in takes:
         add("--on-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="only the tariffs in force on this day")
+    if "table" in takes:
+        add("--table", required=True, metavar="NAME", help="a table in the output folder, such as base")
+    if "version" in takes:
+        add("--version", metavar="TIME", help="one of the table's folders under .replaced; default: the last")
     if "model_dir" in takes:
         add("--model", dest="model_dir", metavar="FOLDER", help="output folder of train_demand_model")
     if "pace" in takes:

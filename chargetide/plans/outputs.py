@@ -27,6 +27,7 @@ DEMAND_MODEL = "demand_model"
 TARIFFS = "tariffs"
 TARIFF_HISTORY = "tariff_history"
 
+BASE_AUDIT = "reports/base_audit"
 REFUSED_NETWORKS = "reports/refused_networks"
 FORECAST_ERROR = "reports/forecast_error"
 RUN_SUMMARY = "reports/run_summary"

@@ -1,4 +1,4 @@
-"""Jobs that publish tariffs edition by edition, and read back which price was in force when."""
+"""Jobs that publish tariffs and the base without losing the last good ones, and go back to earlier ones."""
 
 import logging
 from datetime import date
@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetide.frames import empty
-from chargetide.operators import history
+from chargetide.frames import empty, single_row
+from chargetide.operators import history, revisions
 from chargetide.plans import outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources import schemas
 from chargetide.sources.inputs import InputDir
-from chargetide.sources.storage import Folder
+from chargetide.sources.storage import Folder, MissingInputError, materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,32 @@ def stored_tariff_history(spark: SparkSession, output_dir: str, on_day: date | N
     return versions if on_day is None else history.in_force(versions, on_day)
 
 
+def publish_audited_base(
+    spark: SparkSession, input_dir: InputDir, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild the base, publish the networks that pass an audit against the stored one, and return all verdicts.
+
+    A network that lost too many slots or sessions, or whose utilization jumped, keeps its stored rows. If no
+    network is new or revised, the base is not written at all. ``analytical_base`` replaces it without an audit.
+    """
+    output, rebuilt = Folder(spark, output_dir), materialize(Datasets(spark, input_dir, settings).base)
+    try:
+        stored = outputs.read_base(output)
+    except MissingInputError:
+        stored = empty(spark, rebuilt.schema)
+    verdicts = materialize(revisions.audit(stored, rebuilt, settings))
+    if held := verdicts.where(F.col("verdict") == revisions.HELD).count():
+        log.warning("%d networks keep their stored base; see %s", held, output.path(outputs.BASE_AUDIT))
+    if not (networks := revisions.accepted(verdicts)).isEmpty():
+        outputs.write_base(output, revisions.revise(stored, rebuilt, networks))
+    return output.write_csv(verdicts, outputs.BASE_AUDIT)
+
+
+def restore_table(spark: SparkSession, output_dir: str, table: str, version: str | None = None) -> DataFrame:
+    """Put back the table that a write replaced, by default the last one. No row is copied or lost."""
+    return single_row(spark, table=table, restored_version=Folder(spark, output_dir).restore(table, version))
+
+
 def _name(edition: date | str) -> str:
     return f"{outputs.TARIFF_HISTORY}/{edition}"
 

@@ -58,6 +58,11 @@ class Settings:
     tree_rate: float = 0.05
     tree_sampling: float = 0.8
 
+    # An audited rebuild holds back a network that loses a greater share of its slots or sessions,
+    # or whose slots' utilization moves by more on average.
+    max_lost_share: float = 0.1
+    max_utilization_shift: float = 0.1
+
     def __post_init__(self) -> None:
         numbers = [value for value in asdict(self).values() if value is not None]
         rules = {
@@ -73,6 +78,8 @@ class Settings:
             "trees, trees_per_round and tree_depth >= 1": min(self.trees, self.trees_per_round, self.tree_depth) >= 1,
             "0 < tree_rate <= 1": 0 < self.tree_rate <= 1,
             "0 < tree_sampling <= 1": 0 < self.tree_sampling <= 1,
+            "0 <= max_lost_share <= 1": 0 <= self.max_lost_share <= 1,
+            "max_utilization_shift >= 0": self.max_utilization_shift >= 0,
         }
         for name, (low, high) in PARAMETER_RANGES.items():
             rules[f"{low} <= {name} <= {high}"] = low <= getattr(self, name) <= high

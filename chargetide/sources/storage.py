@@ -123,19 +123,38 @@ class Folder:
             file_system, own_folder = _locate(self.spark, self.path(staging))
             file_system.delete(own_folder, True)
 
-    def _put_in_place(self, staging: str, name: str) -> None:
-        """Wherever this stops, :meth:`readable` finds the earlier table or the new one, whole."""
-        outgoing = _replaced(name, _OUTGOING)
+    def earlier_versions(self, name: str) -> list[str]:
+        """The whole tables that this name has held, oldest first, each by the UTC time at which it was replaced."""
+        return sorted(self.finished(_replaced(name, "[0-9]*")))
 
-        def retire_outgoing() -> None:
-            if self.exists(outgoing):
-                self._rename(outgoing, _replaced(name, datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")))
+    def restore(self, name: str, version: str | None = None) -> str:
+        """Put one of the :meth:`earlier_versions` back, by default the last, and return which.
 
+        The table that gives way becomes an earlier version in turn, so a second restore undoes the first.
+        The restored table counts as finished now, which tells resuming jobs that their results are out of date.
+        """
+        if self.exists(name):
+            self._retire_outgoing(name)
+        versions = self.earlier_versions(name)
+        version = version or max(versions, default=None)
+        if version not in versions:
+            raise MissingInputError(f"{self.path(name)} has these earlier versions: {', '.join(versions) or 'none'}")
+        file_system, marker = _locate(self.spark, self.path(f"{_replaced(name, version)}/{_FINISHED_MARKER}"))
+        file_system.create(marker, True).close()
+        self._put_in_place(_replaced(name, version), name)
+        return version
+
+    def _put_in_place(self, incoming: str, name: str) -> None:
+        """Wherever this stops, :meth:`readable` finds the earlier table or the new one, whole."""
         if self.exists(name):
-            retire_outgoing()
-            self._rename(name, outgoing)
-        self._rename(staging, name)
-        retire_outgoing()
+            self._retire_outgoing(name)
+            self._rename(name, _replaced(name, _OUTGOING))
+        self._rename(incoming, name)
+        self._retire_outgoing(name)
+
+    def _retire_outgoing(self, name: str) -> None:
+        if self.exists(outgoing := _replaced(name, _OUTGOING)):
+            self._rename(outgoing, _replaced(name, datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")))
 
     def _rename(self, old: str, new: str) -> None:
         (file_system, source), (_, target) = (_locate(self.spark, self.path(name)) for name in (old, new))
