@@ -1 +1 @@
-"""Learned forecasts and groupings, fitted with Spark MLlib."""
+"""Learned forecasts and groupings, as Spark MLlib models."""

@@ -1,25 +1,34 @@
-"""Gradient boosting that grows several trees in each pass over the rows.
+"""Gradient boosting on histograms, which can grow several trees in each pass over the rows.
 
-MLlib takes one Spark job for each level of a tree, so 300 trees of depth 6 are 1,800 jobs in a row.
-Its forests grow all their trees in the same jobs. So each round here fits a small forest to the
-residuals of the rounds before, every tree on its own draw of rows and features.
-The rows are shuffled and sorted once. After that, each residual stays in its row's partition and place.
+The rows are shuffled, sorted and binned once, into blocks that hold a byte per feature. After that, a level
+of the trees takes one Spark job: every task counts its blocks, and the summed histograms give the splits.
+Only the smaller child of a split is counted; the other is what remains of their parent.
+Each round fits a small forest to the residuals of the rounds before, every tree on its own draw of rows and features.
 """
 
+import json
 import math
+import operator
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
+from chargetide.frames import single_row
+from chargetide.models import trees
 from chargetide.settings import Settings
-from chargetide.sources.storage import checkpoint
+from chargetide.sources.storage import Folder, checkpoint
 
 _ROWS_PER_PARTITION = 100_000
-# Residuals are stored anew after so many trees. In between, they are worked out from the cached rows.
+# Residuals are stored anew after so many trees. In between, they are cached round by round.
 _TREES_PER_STAGE = 20
+_HISTOGRAMS_AT_ONCE = 32
 
 Round = tuple[int, float]
 
@@ -36,32 +45,31 @@ def rounds(settings: Settings) -> list[Round]:
 
 
 def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: list[Round]) -> GBTRegressionModel:
-    """Fit rounds of trees to the ``label`` of all examples from their ``features``. ``identity`` tells rows apart."""
-    spark, forests = examples.sparkSession, []
-    partitions = math.ceil(examples.count() / _ROWS_PER_PARTITION)
-    growing = RandomForestRegressor(
-        maxDepth=settings.tree_depth,
-        bootstrap=False,
-        subsamplingRate=settings.tree_sampling,
-        featureSubsetStrategy=str(float(settings.tree_sampling)),
-    )
-    # MLlib samples by seed, partition and position, so all three are made to depend on the data alone.
-    examples = examples.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    """Fit rounds of trees to the ``label`` of all examples from their ``inputs``, an array of floats.
+
+    ``identity`` tells rows apart.
+    """
+    spark, forest = examples.sparkSession, []
+    rows, edges = _bin_edges(examples)
+    # Rows are drawn by seed, block and position, so all three are made to depend on the data alone.
+    ordered = examples.repartition(math.ceil(rows / _ROWS_PER_PARTITION), *identity).sortWithinPartitions(*identity)
+    numbered = ordered.select(F.spark_partition_id().alias("number"), "inputs", "label")
+    pending = numbered.mapInArrow(partial(trees.binned, edges=edges), trees.BLOCKS)
     for stage in _stages(schedule):
-        examples = ordered = checkpoint(examples)
-        first = len(forests)
-        # A lone round reads its rows too few times to repay a cache.
-        if len(stage) > 1:
-            ordered.cache()
+        stored, first = checkpoint(pending), len(forest)
+        blocks = earlier = stored.coalesce(spark.sparkContext.defaultParallelism).rdd.map(trees.unpacked)
         try:
-            for number, (size, weight) in enumerate(stage, first):
-                forest = growing.setNumTrees(size).setSeed(settings.seed + number * partitions).fit(examples)
-                forests.append(_weighted_trees(forest, weight))
-                predicted = _weighted_sum(spark, forests[first:]).transform(ordered)
-                examples = predicted.select("features", F.expr("label - prediction AS label"))
+            for size, weight in stage:
+                grown = [(tree, weight / size) for tree in _grow(blocks.cache(), len(forest), size, settings)]
+                forest += grown
+                if earlier is not blocks:
+                    earlier.unpersist()
+                earlier, blocks = blocks, blocks.map(partial(trees.less_predictions, forest=grown))
         finally:
-            ordered.unpersist()
-    return _weighted_sum(spark, forests)
+            earlier.unpersist()
+            blocks.unpersist()
+        pending = stored.mapInArrow(partial(trees.advanced, forest=forest[first:]), trees.BLOCKS)
+    return _as_model(spark, forest, edges)
 
 
 def _stages(schedule: list[Round]) -> Iterator[list[Round]]:
@@ -73,17 +81,92 @@ def _stages(schedule: list[Round]) -> Iterator[list[Round]]:
             stage = []
 
 
-def _weighted_trees(forest: RandomForestRegressionModel, weight: float) -> list[tuple]:
-    return [(tree, weight / forest.getNumTrees) for tree in forest._java_obj.trees()]
-
-
-def _weighted_sum(spark: SparkSession, forests: list[list[tuple]]) -> GBTRegressionModel:
-    """All trees as one model. Its constructor is public in the JVM, but has no counterpart in Python."""
-    gateway = spark.sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    weighted = [tree for forest in forests for tree in forest]
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted))
-    weights = gateway.new_array(gateway.jvm.double, len(weighted))
-    for place, (tree, weight) in enumerate(weighted):
-        trees[place], weights[place] = tree, weight
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", trees, weights))
+def _bin_edges(examples: DataFrame) -> tuple[int, list[np.ndarray]]:
+    """The number of examples, and for each feature the values that cut them all into about equal bins."""
+    counts = examples.select("inputs").mapInArrow(trees.coarse_counts, "feature int, value float, rows bigint")
+    merged = counts.groupBy("feature", "value").agg(F.sum("rows")).toArrow().sort_by("value")
+    features, all_values, all_rows = (column.to_numpy() for column in merged.columns)
+    edges = []
+    for feature in np.unique(features):
+        values, rows = all_values[features == feature].astype(float), all_rows[features == feature]
+        last = np.arange(len(values) - 1)
+        if len(values) > trees.BINS:
+            # A very common value needs just one bin, and leaves the others to the rest.
+            so_far = np.minimum(rows, rows.sum() / trees.BINS).cumsum()
+            last = np.intersect1d(last, so_far.searchsorted(so_far[-1] * np.arange(1, trees.BINS) / trees.BINS))
+        edges.append((values[last] + values[last + 1]) / 2)
+    return int(all_rows[features == 0].sum()), edges
+
+
+def _grow(blocks: RDD, first: int, size: int, settings: Settings) -> list[np.ndarray]:
+    """Grow the trees from number ``first`` on, side by side, with one pass over the blocks for each level."""
+    seeds = [[first + place, settings.seed % 2**32] for place in range(size)]
+    draw = np.random.default_rng(seeds[0]).spawn(1)[0]
+    grown = [trees.leaves((0, 0))] * size
+    # Per tree, the nodes to count, each with its sibling and their parent's histogram.
+    waiting = {place: {0: None} for place in range(size)}
+    for _ in range(settings.tree_depth):
+        if not waiting:
+            break
+        wanted = [(grown[place], seeds[place], list(nodes)) for place, nodes in waiting.items()]
+        counting = partial(trees.histograms, wanted=wanted, sampling=settings.tree_sampling)
+        counted, level = iter(_summed(blocks.mapPartitions(counting))), []
+        for place, nodes in waiting.items():
+            for (node, family), histogram in zip(nodes.items(), counted):
+                level.append((place, node, histogram))
+                if family is None:
+                    grown[place] = trees.leaves(histogram[:, 0].sum(axis=1))
+                else:
+                    sibling, of_the_parent = family
+                    level.append((place, sibling, of_the_parent - histogram))
+        waiting = {}
+        for place, node, histogram in level:
+            features, left = histogram.shape[1], len(grown[place])
+            drawn = np.sort(draw.permutation(features)[: math.ceil(features * settings.tree_sampling)])
+            grown[place] = trees.split(grown[place], node, histogram, drawn)
+            if len(grown[place]) > left:
+                smaller, larger = (left + grown[place]["rows"][left:].argsort(stable=True)).tolist()
+                waiting.setdefault(place, {})[smaller] = (larger, histogram)
+    return grown
+
+
+def _summed(histograms: RDD) -> np.ndarray:
+    """On a large cluster, the executors first add up the histograms among themselves."""
+    if histograms.getNumPartitions() > _HISTOGRAMS_AT_ONCE:
+        return histograms.treeReduce(operator.add)
+    return histograms.reduce(operator.add)
+
+
+def _as_model(spark: SparkSession, forest: trees.Forest, edges: list[np.ndarray]) -> GBTRegressionModel:
+    """All trees as one MLlib model. Python has no constructor for that, so it is loaded from its saved form."""
+
+    def metadata(kind: str, **more: int) -> str:
+        own = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": "boosted_trees", "timestamp": 0}
+        parameters = {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}}
+        return json.dumps(own | parameters | more | {"sparkVersion": spark.version})
+
+    nodes = np.concatenate([tree for tree, _ in forest])
+    columns = {name: nodes[name].copy() for name in trees.NODE.names} | {
+        "tree": np.repeat(np.arange(len(forest)), [len(tree) for tree, _ in forest]),
+        "node": np.concatenate([np.arange(len(tree)) for tree, _ in forest]),
+        "edge": [0.0 if left == trees.NONE else edges[feature][last] for feature, last, left, *_ in nodes.tolist()],
+    }
+    described = spark.createDataFrame(pa.table(columns)).selectExpr(
+        "int(tree) AS treeID",
+        """struct(
+            int(node) AS id, value AS prediction, 0d AS impurity,
+            array(rows, rows * value, rows * value * value) AS impurityStats, bigint(rows) AS rawCount, gain,
+            `left` AS leftChild, if(`left` < 0, `left`, `left` + 1) AS rightChild,
+            struct(feature AS featureIndex, array(edge) AS leftCategoriesOrThreshold, -1 AS numCategories) AS split
+        ) AS nodeData""",
+    )
+    listed = {
+        "treeID": np.arange(len(forest), dtype=np.int32),
+        "metadata": [metadata("DecisionTreeRegressionModel")] * len(forest),
+        "weights": [weight for _, weight in forest],
+    }
+    folder, whole = Folder(spark), metadata("GBTRegressionModel", numFeatures=len(edges), numTrees=len(forest))
+    folder.write_parquet(described.coalesce(1), "data")
+    folder.write_parquet(spark.createDataFrame(pa.table(listed)).coalesce(1), "treesMetadata")
+    folder.write_text(single_row(spark, value=whole), "metadata")
+    return GBTRegressionModel.load(folder.root)

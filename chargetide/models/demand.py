@@ -13,7 +13,7 @@ from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named, single_row
 from chargetide.functions.numeric import clamp, finite
 from chargetide.models.boosting import boost, rounds
-from chargetide.models.fitting import feature_vector
+from chargetide.models.fitting import feature_array, feature_vector
 from chargetide.operators.evaluation import accuracy_measures
 from chargetide.operators.pricing import predicted_queue
 from chargetide.operators.splits import TEST, TRAIN, stratified_split
@@ -131,7 +131,8 @@ class DemandModel:
 
     def _examples(self, slots: DataFrame, keys: Keys) -> DataFrame:
         labelled = with_target(slots).withColumns({"features": self._vector(), "label": F.col(TARGET)})
-        return labelled.select(*keys, "time_step", "features", "label")
+        inputs = feature_array(map(F.col, self.features)).alias("inputs")
+        return labelled.select(*keys, "time_step", "features", inputs, "label")
 
     def _vector(self) -> Column:
         return feature_vector(map(F.col, self.features))

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from chargetide.functions.numeric import finite, or_zero
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """The features as an MLlib vector, with 0 for any that is missing or not finite.
+def feature_array(features: Iterable[Column]) -> Column:
+    """The features as an array of floats, with 0 for any that is missing or not finite.
 
     Single precision hides the last-digit noise of distributed sums, so reruns see the same input.
     """
-    return array_to_vector(F.array(*(or_zero(finite(feature.cast("float"))) for feature in features)))
+    return F.array(*(or_zero(finite(feature.cast("float"))).cast("float") for feature in features))
+
+
+def feature_vector(features: Iterable[Column]) -> Column:
+    """The :func:`feature_array` as an MLlib vector."""
+    return array_to_vector(feature_array(features))
 
 
 def earlier_rows(*series: Column | str, order: str) -> WindowSpec:

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 import inspect
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -95,6 +97,19 @@ def values(rows: DataFrame, *columns: str, by) -> list:
     return [value for (value,) in found] if len(columns) == 1 else found
 
 
+@contextmanager
+def counted_jobs(spark):
+    """A list that holds, once the block has ended, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def required_arguments(job) -> list[str]:
     """The names of a job's arguments that have no default."""
     return [name for name, found in inspect.signature(job).parameters.items() if found.default is found.empty]

@@ -11,7 +11,7 @@ from chargetide.plans import forecasting, outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import Settings
 from chargetide.sources import schemas
-from tests.support import assert_same, base_rows, by_sql, table, values
+from tests.support import assert_same, base_rows, by_sql, counted_jobs, table, values
 
 
 def rmse(errors):
@@ -109,6 +109,17 @@ def test_each_tree_of_the_learning_curve_takes_its_share_of_what_all_before_it_l
     assert_same(curve, table(spark, demand.LEARNING_CURVE, expected))
 
 
+def test_a_further_tree_costs_one_job_per_level_and_no_more(spark):
+    base = table(spark, schemas.BASE, base_rows(np.random.default_rng(0).random(168).tolist()))
+
+    def jobs_for(trees):
+        with counted_jobs(spark) as jobs:
+            demand.DemandModel(Settings(trees=trees, tree_depth=3)).learning_curve(base, base)
+        return len(jobs)
+
+    assert jobs_for(7) - jobs_for(2) == 5 * 3
+
+
 def test_the_learning_curve_starts_at_the_mean_and_falls_no_faster_than_the_rate(spark, medium_dir, request):
     trees = 300 if request.config.getoption("--thorough", False) else 24
     curve = forecasting.demand_learning_curve(spark, medium_dir, settings=Settings(trees=trees)).toPandas()
