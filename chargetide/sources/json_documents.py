@@ -1,7 +1,7 @@
 """The records of JSON documents of any size, read in byte ranges by many tasks.
 
 A task that starts in the middle of a document cannot tell whether it is inside a string, or how deep
-in brackets. So the work goes in three steps, all of them Spark expressions:
+in brackets. So the work goes in three steps:
 
 1. The ranges are cut into *chunks*. Each reports its quotes, and how its brackets change the depth
    if it starts outside a string and if it starts inside. Running sums give every chunk its true start.
@@ -10,28 +10,34 @@ in brackets. So the work goes in three steps, all of them Spark expressions:
 3. Running sums of the fragments' members and records tell which array counts, and number its records.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
-from chargetide.frames import deal_out, evaluated_once
+from chargetide.frames import evaluated_once, shuffle_partitions
 from chargetide.functions import strict_json as json
 from chargetide.functions.arrays import let
 from chargetide.functions.numeric import or_zero
-from chargetide.operators.skew import crowded_groups, running_total
+from chargetide.operators.skew import census, crowded_groups, running_total
 from chargetide.sources.storage import Folder, materialize, scratch
 
 # A chunk holds about eight kilobytes of plain sessions, and Spark reads a row group of them at once.
 _COMMAS_PER_CHUNK = 256
 _CHUNKS_PER_ROW_GROUP = 64
+_CHUNKS_PER_PARTITION = 8_192
 
 _FILE = ["file_path"]
 _CHUNK = ["file_path", "range_start", "part"]
 _FRAGMENT = ["file_path", "fragment"]
+_CHUNKS = "file_path string, file_size bigint, range_start bigint, part bigint, text binary, commas bigint"
 
-_NO_QUOTE_OR_BRACKET = r'\\[^,]?|[^"\[\]{}\\]++'
+_NO_MARK = r'\\[^,]?|[^",\[\]{}\\]++'
 _STARTS_WITH_A_NAME = r'\A\s*+"(?s:[^"\\]++|\\.)*+"\s*+:'
 
 # For the brackets that are open at a comma: a start that leads up to such a comma, and an end that can follow it.
@@ -42,20 +48,33 @@ def read_chunks(spark: SparkSession, locations: list[str], name_pattern: str = "
     """Store the files at some locations that match a glob pattern and exceed a size, in chunks that end in a comma.
 
     Spark can split a text at any delimiter. Taking the comma makes the layout of a document irrelevant.
+    The pieces are put together again by the task that read them, so no text is sorted or shuffled for that.
     """
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            path, texts = batch["file_path"], batch["text"]
+            opens = np.arange(len(batch)) % _COMMAS_PER_CHUNK == 0
+            opens[1:] |= np.array(pc.not_equal(path[1:], path[:-1]), bool) | (np.diff(batch["range_start"]) != 0)
+            bounds = np.append(np.flatnonzero(opens), len(batch))
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar(b",", texts.type))
+            heads = batch.drop_columns("text").take(bounds[:-1])
+            yield heads.append_column("text", joined).append_column("commas", pa.array(np.diff(bounds)))
+
     scan = spark.read.text(locations, lineSep=",", pathGlobFilter=name_pattern, recursiveFileLookup=True)
     pieces = scan.where(F.col("_metadata.file_size") > above_bytes).select(
         "_metadata.file_path",
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("range_start"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
+        F.monotonically_increasing_id().alias("part"),
+        F.col("value").cast("binary").alias("text"),
     )
-    text = F.concat(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY place)"), F.lit(",")).alias("text")
-    part = F.expr(f"place div {_COMMAS_PER_CHUNK}").alias("part")
-    chunks = pieces.groupBy("file_path", "file_size", "range_start", part).agg(text, F.count("*").alias("commas"))
+    chunks = pieces.mapInArrow(put_together, _CHUNKS)
+    chunks = chunks.withColumn("text", F.concat(F.col("text").cast("string"), F.lit(",")))
     described = {"bytes": F.octet_length("text"), "opens_array": F.col("text").rlike(r"\A\s*+\[")}
-    return _stored_wide(chunks.withColumns(described).withColumn("effect", _effect(F.col("text"))))
+    # Quotes, brackets and commas alone tell where to cut, and they compress to almost nothing.
+    marked = chunks.withColumn("marks", F.replace(F.regexp_replace("text", _NO_MARK, ""), F.lit('""')))
+    return _stored_wide(marked.withColumns(described).withColumn("effect", _effect(F.col("marks"))))
 
 
 def records(chunks: DataFrame, member: str) -> DataFrame:
@@ -66,15 +85,22 @@ def records(chunks: DataFrame, member: str) -> DataFrame:
     The shape is ``array``, ``wrapped``, ``no_<member>``, or ``unreadable`` for anything but one strict JSON
     array or object. Only a single record, or other value at that depth, must fit in a task's memory.
     """
+    count, crowded = census(chunks, _FILE)
+    partitions = max(shuffle_partitions(chunks.sparkSession), count // _CHUNKS_PER_PARTITION)
+
+    def beside(texts: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+        """Join without sorting the texts. A partition's share of the facts is small."""
+        return texts.repartition(partitions, *key).join(facts.repartition(partitions, *key).hint("shuffle_hash"), key)
+
     with scratch(chunks.sparkSession) as store:
-        total = partial(_total_before, crowded=crowded_groups(chunks, _FILE))
-        placed = store(_placed(chunks.drop("text"), total))
+        total = partial(_total_before, crowded=crowded)
+        placed = store(_placed(chunks.drop("text", "marks"), total))
         files = store(_outlines(placed))
         # An unbalanced document is unreadable as it stands, and might have no comma between records to cut at.
-        balanced = chunks.select(*_CHUNK, "text").join(placed.join(files.where("is_balanced"), _FILE), _CHUNK)
-        cuts = store(balanced.select(*_CHUNK, "is_array", _first_cut().alias("cut")))
+        balanced = chunks.select(*_CHUNK, "text", "marks").join(F.broadcast(files.where("is_balanced")), _FILE)
+        cuts = store(beside(balanced, placed, _CHUNK).select(*_CHUNK, _first_cut().alias("cut")))
         numbered = store(total(cuts, _CHUNK, F.isnotnull("cut").cast("long"), "fragment"))
-        parsed = _stored_wide(_parsed(_fragments(chunks.join(numbered, _CHUNK)), member))
+        parsed = _stored_wide(_parsed(_fragments(beside(balanced, numbered, _CHUNK), partitions), member))
 
         counted = store(total(parsed.drop("continued", "named"), _FRAGMENT, or_zero("new_members"), "members"))
         shapes = files.select(*_FILE).join(_shapes(counted, member), _FILE, "left").fillna("unreadable", "shape")
@@ -86,7 +112,7 @@ def records(chunks: DataFrame, member: str) -> DataFrame:
 
     items = F.when(F.col("is_named"), F.col("named")).otherwise(F.col("continued"))
     # Whatever is done to the records next costs far more than their bytes suggest, so all tasks get some.
-    dealt = deal_out(parsed, _FRAGMENT).join(deal_out(shares, _FRAGMENT), _FRAGMENT)
+    dealt = beside(parsed, shares, _FRAGMENT)
     listed = dealt.select(*_FILE, "shape", "before", F.posexplode(items).alias("at", "record"))
     found = listed.select(*_FILE, "shape", (F.col("before") + F.col("at") + 1).alias("record_no"), "record")
     return found.unionByName(without_records, allowMissingColumns=True)
@@ -95,7 +121,7 @@ def records(chunks: DataFrame, member: str) -> DataFrame:
 def digests(chunks: DataFrame) -> DataFrame:
     """Per ``file_path``, a ``digest`` of its content that does not depend on where its ranges began."""
     before = _total_before(chunks.select(*_CHUNK, "commas"), _CHUNK, "commas", "before", crowded_groups(chunks, _FILE))
-    hashes = F.transform(_pieces(), lambda piece, at: F.xxhash64(at + F.col("before"), piece))
+    hashes = F.transform(_pieces("text"), lambda piece, at: F.xxhash64(at + F.col("before"), piece))
     hashed = chunks.join(before.drop("commas"), _CHUNK).select(*_FILE, "file_size", F.explode(hashes).alias("hash"))
     digest = F.concat_ws(" bytes ", F.max("file_size"), F.bit_xor("hash"))
     return hashed.groupBy(*_FILE).agg(digest.alias("digest"))
@@ -104,13 +130,13 @@ def digests(chunks: DataFrame) -> DataFrame:
 def _stored_wide(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, in row groups that fit in memory however long and compressible the records are."""
     path = Folder(rows.sparkSession).path("rows")
-    rows.write.option("parquet.block.row.count.limit", _CHUNKS_PER_ROW_GROUP).parquet(path)
+    rows.write.option("parquet.block.row.count.limit", _CHUNKS_PER_ROW_GROUP).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _pieces() -> Column:
+def _pieces(column: str) -> Column:
     """What lies before each of a chunk's commas."""
-    return F.slice(F.split("text", ","), 1, F.col("commas"))
+    return F.slice(F.split(column, ","), 1, F.col("commas"))
 
 
 def _total_before(rows: DataFrame, key: Keys, weight: Column | str, name: str, crowded: Column | None) -> DataFrame:
@@ -119,8 +145,8 @@ def _total_before(rows: DataFrame, key: Keys, weight: Column | str, name: str, c
     return running_total(rows, _FILE, key[1:], weight, name, crowded).withColumn(name, F.col(name) - weight)
 
 
-def _effect(text: Column) -> Column:
-    """The ``quotes`` of a text that follows a comma, and the depth it adds from ``outside`` or ``inside`` a string."""
+def _effect(all_marks: Column) -> Column:
+    """The ``quotes`` of marks that follow a comma, and the depth they add from ``outside`` or ``inside`` a string."""
 
     def count(marks: Column, characters: str) -> Column:
         return (F.length(marks) - F.length(F.translate(marks, characters, ""))).cast("long")
@@ -135,7 +161,7 @@ def _effect(text: Column) -> Column:
 
         return let(let(F.regexp_replace(marks, '"[^"]*+"?', ""), rise), with_rise)
 
-    return let(F.replace(F.regexp_replace(text, _NO_QUOTE_OR_BRACKET, ""), F.lit('""')), summed_up)
+    return let(F.replace(all_marks, F.lit(",")), summed_up)
 
 
 def _rise(effect: Column, quotes_before: Column) -> Column:
@@ -171,11 +197,11 @@ def _first_cut() -> Column:
 
         return F.when(is_cut(state), state).otherwise(let(_effect(piece), passed))
 
-    last_state = F.aggregate(_pieces(), F.struct(F.lit(0).alias("comma"), "quotes", "depth"), advance)
+    last_state = F.aggregate(_pieces("marks"), F.struct(F.lit(0).alias("comma"), "quotes", "depth"), advance)
     return let(last_state, lambda state: F.when(is_cut(state), state))
 
 
-def _fragments(chunks: DataFrame) -> DataFrame:
+def _fragments(chunks: DataFrame, partitions: int) -> DataFrame:
     """The ``text`` from each cut to the next, and the depths that it ``opens_at`` and ``closes_at``: 0 at the ends."""
     head = F.when(F.isnull("cut"), F.col("text")).otherwise(F.expr("substring_index(text, ',', cut.comma) || ','"))
     halves = let(head, lambda start: F.array(start, F.substr("text", F.length(start) + 1)))
@@ -191,7 +217,7 @@ def _fragments(chunks: DataFrame) -> DataFrame:
         "closes_at": or_zero(F.max(F.when(~is_tail, depth)).over(whole)),
         "is_first": F.row_number().over(in_order) == 1,
     }
-    return deal_out(parts, _FRAGMENT).withColumns(joined).where("is_first")
+    return parts.repartition(partitions, *_FRAGMENT).withColumns(joined).where("is_first")
 
 
 def _parsed(fragments: DataFrame, member: str) -> DataFrame:

@@ -101,3 +101,12 @@ def test_delivered_documents_read_the_same_whether_they_count_as_large_or_not(sp
     assert_same(ingest.session_file_audit(spark, folder), whole[0])
     assert_same(ingest.read_session_files(spark, folder), whole[1])
     assert whole[0].sort_by("file_id")["is_resent"].to_pylist() == [False, False, True, False, False, False]
+
+
+def test_chunks_are_put_together_where_they_were_read(spark, tmp_path, range_bytes, plan_of, monkeypatch):
+    document, plans, store = json.dumps([RECORD] * 500), [], json_documents._stored_wide
+    monkeypatch.setattr(json_documents, "_stored_wide", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    range_bytes("20k")
+    chunks = json_documents.read_chunks(spark, [put_files(tmp_path, {"a.json": document})])
+    assert "".join(values(chunks, "text", by=["range_start", "part"])) == f"{document},"
+    assert "Exchange" not in plans[0] and "Aggregate" not in plans[0]
