@@ -7,7 +7,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargetide.columns import MEASURES, NETWORK, ZONE, Keys
@@ -52,13 +52,34 @@ def with_time(readings: DataFrame, calendar: DataFrame, how: str = "inner") -> D
     return readings.join(calendar.select("tick", "ts", "hour_start"), "tick", how)
 
 
+def timed_current_readings(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """:func:`current_readings` :func:`with_time`, for zones whose deliveries fit one task.
+
+    They are chosen in the order of :func:`zone_history`, so that later windows need no second sort.
+    """
+    following = F.lead("tick").over(zone_history().orderBy("ts", "tick", *PRECEDENCE))
+    timed = with_time(finite_measures(deliveries), calendar).withColumn("following", following)
+    return timed.where(~F.col("following").eqNullSafe(F.col("tick"))).drop("following")
+
+
+def sorting_partitions(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to sort so many readings in memory, in whole waves so that no core idles."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(min(rows / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS) / cores))
+
+
 def with_zone_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone's attributes, and the utilization, overflow queue and density that they imply.
 
     The zone list grows with the data, so Spark decides from its size whether to broadcast it.
     """
+    return with_ratios(readings.join(zones.select("zone_id", *ZONE_ATTRIBUTES), "zone_id", "left"))
+
+
+def with_ratios(readings: DataFrame) -> DataFrame:
+    """Work out utilization, overflow queue and density. They compress badly, so do it again after a shuffle."""
     utilization = F.try_divide("occupancy", "capacity")
-    return readings.join(zones.select("zone_id", *ZONE_ATTRIBUTES), "zone_id", "left").withColumns(
+    return readings.withColumns(
         {
             "utilization": utilization,
             "queue_length_proxy": F.greatest(utilization - 1, F.lit(0.0)),
@@ -157,11 +178,11 @@ class ZoneFeed:
 
     def timed(self) -> DataFrame:
         """The current readings of known ticks, with their time and rolling volume."""
-        return self.current(self._with_rolling_volume)
+        return self._timed(lambda readings: readings.select("*", rolling_volume()))
 
     def timed_features(self) -> DataFrame:
         """:meth:`timed` with zone features. The planner drops the rolling window if it goes unused."""
-        return self.current(lambda readings: with_zone_features(self._with_rolling_volume(readings), self.zones))
+        return self._timed(lambda readings: with_zone_features(readings.select("*", rolling_volume()), self.zones))
 
     def all_features(self) -> DataFrame:
         """Every current reading with its zone features; ``ts`` is null for an unknown tick."""
@@ -169,10 +190,16 @@ class ZoneFeed:
         return with_time(features, self.calendar, "left")
 
     def partitions(self, more_rows: int = 0) -> int:
-        """Enough partitions to sort the deliveries and more rows in memory, in whole waves so that no core idles."""
-        cores = self.deliveries.sparkSession.sparkContext.defaultParallelism
-        wanted = min((self._census.all_deliveries + more_rows) / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS)
-        return cores * max(1, math.ceil(wanted / cores))
+        """The :func:`sorting_partitions` for the deliveries and more rows."""
+        return sorting_partitions(self.deliveries.sparkSession, self._census.all_deliveries + more_rows)
+
+    def _timed(self, enrich: skew.Plan) -> DataFrame:
+        def resolved_first(deliveries: DataFrame) -> DataFrame:
+            return enrich(with_time(self.resolve(deliveries), self.calendar))
+
+        def sorted_once(deliveries: DataFrame) -> DataFrame:
+            return enrich(timed_current_readings(deliveries.repartition(self.partitions(), "zone_id"), self.calendar))
 
-    def _with_rolling_volume(self, readings: DataFrame) -> DataFrame:
-        return with_time(readings, self.calendar).select("*", rolling_volume())
+        if self.stored_by_zone or self.resolve is not current_readings:
+            return self.current(lambda readings: enrich(with_time(readings, self.calendar)))
+        return skew.by_group_size(self.deliveries, self.crowded_zones, sorted_once, resolved_first)

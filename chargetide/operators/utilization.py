@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named
 from chargetide.functions.clock import clock_slot
-from chargetide.operators.readings import ZoneFeed
-from chargetide.operators.skew import by_group_size, interpolated, spread_quantile
+from chargetide.operators.readings import ZoneFeed, with_ratios
+from chargetide.operators.skew import Plan, by_group_size, interpolated, spread_quantile
 from chargetide.sources.storage import materialize
 
 # A tick's utilization blends the mean over its zones with a high quantile of them.
@@ -103,15 +103,49 @@ def _counted_ticks(features: DataFrame, keys: Keys, load: Keys) -> DataFrame:
     return totals.join(spread_quantile(counts, tick, "utilization", BUSY_QUANTILE, "zone_p90"), tick, "left")
 
 
-def by_hour(features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, load: Keys = ()) -> DataFrame:
-    """The mean of :func:`by_tick` per calendar hour of timed features, and on request the hour's load totals."""
-    hour = (*keys, "hour_start")
-    ticks = by_tick(features, hour, crowded, load)
-    return ticks.groupBy(*hour).agg(
-        F.count("utilization").alias("ticks_used"),
-        F.avg("utilization").alias("utilization"),
-        *_merged_load_totals(load),
-    )
+def by_hour(
+    features: DataFrame, keys: Keys = NETWORK, crowded: Column | None = None, load: Keys = (), deal: Plan | None = None
+) -> DataFrame:
+    """The mean of :func:`by_tick` per calendar hour of timed features, and on request the hour's load totals.
+
+    ``crowded`` picks whole series or hours. ``deal`` is a shuffle for all others, such as :func:`hourly_shuffle`.
+    """
+    ranked, counted = (partial(plan, hour=(*keys, "hour_start"), load=load) for plan in (_ranked_hours, _counted_hours))
+    return by_group_size(features, crowded, lambda ordinary: ranked(deal(ordinary) if deal else ordinary), counted)
+
+
+def hourly_shuffle(partitions: int, has_small_hours: bool, keys: Keys = NETWORK) -> Plan:
+    """Shuffle features by tick, unless whole hours are small enough: the hourly mean then needs no shuffle."""
+    dealt_by = (*keys, "hour_start") if has_small_hours else ("tick", *keys, "hour_start")
+    return lambda features: with_ratios(features.repartition(partitions, *dealt_by))
+
+
+def _ranked_hours(features: DataFrame, hour: Keys, load: Keys) -> DataFrame:
+    """The reading at the quantile speaks for its tick, so that readings add up straight into hours."""
+    # Spark sorts fastest by a first key that tells the groups apart. This one also keeps an hour's ticks together.
+    keyed = features.withColumn("sort_key", F.xxhash64(*hour).bitwiseXOR(F.col("tick")))
+    ascending = Window.partitionBy("sort_key", "tick", *hour).orderBy(F.asc_nulls_last("utilization"))
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, wanted = F.col("utilization"), F.col("wanted")
+    ranked = keyed.withColumns(
+        {
+            "rank": F.row_number().over(ascending),
+            "wanted": (F.count(own).over(whole) - 1) * BUSY_QUANTILE,
+            "zone_mean": F.avg(own).over(whole),
+            "upper": F.lead(own).over(ascending),
+        }
+    ).withColumn("zone_p90", own + (F.coalesce("upper", own) - own) * (wanted - F.floor(wanted)))
+    ticks = ranked.withColumn("utilization", F.when(F.col("rank") == F.floor(wanted) + 1, blend()))
+    return ticks.groupBy(*hour).agg(*_hourly_mean(), *_load_totals(load))
+
+
+def _counted_hours(features: DataFrame, hour: Keys, load: Keys) -> DataFrame:
+    ticks = _counted_ticks(features, hour, load).select("*", blend())
+    return ticks.groupBy(*hour).agg(*_hourly_mean(), *_merged_load_totals(load))
+
+
+def _hourly_mean() -> list[Column]:
+    return [F.count("utilization").alias("ticks_used"), F.avg("utilization").alias("utilization")]
 
 
 def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ()) -> DataFrame:
@@ -123,11 +157,8 @@ def by_slot(hours: DataFrame, keys: Keys = NETWORK, also: Sequence[Column] = ())
 
 def hourly_utilization(feed: ZoneFeed, keys: Keys = NETWORK, load: Keys = ()) -> DataFrame:
     """Each series' blended utilization per calendar hour. Unknown ticks and empty hours give no rows."""
-    features = feed.timed_features()
-    # Readings are shuffled by tick, unless whole hours are small enough: the hourly mean then needs no shuffle.
-    if feed.has_small_hours(keys):
-        features = features.repartition(*keys, "hour_start")
-    return by_hour(features, keys, feed.crowded_series(keys), load)
+    deal = hourly_shuffle(feed.partitions(), feed.has_small_hours(keys), keys)
+    return by_hour(feed.timed_features(), keys, feed.crowded_series(keys), load, deal)
 
 
 def load_profile(features: DataFrame, columns: Keys = LOAD_COLUMNS, keys: Keys = NETWORK) -> DataFrame:

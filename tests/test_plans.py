@@ -82,3 +82,9 @@ def test_no_python_and_no_product_of_tables(spark, small_dir, plan_of, job):
 
 def test_session_times_are_parsed_once_however_they_are_filtered(spark, small_dir, plan_of):
     assert plan_of(Datasets(spark, small_dir).base).count("find_in_set") == 1
+
+
+def test_the_base_sorts_readings_once_by_zone_and_once_by_tick(spark, small_dir, plan_of):
+    plan = plan_of(utilization.hourly_totals(Datasets(spark, small_dir).feed))
+    assert plan.count("Sort [") == 2 and "SortAggregate" not in plan
+    assert not re.search(r"Aggregate\(keys=\[[^]]*tick", plan)
