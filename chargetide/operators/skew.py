@@ -33,9 +33,14 @@ def group_limit(spark: SparkSession, all_rows: float = float("inf")) -> float:
 
 def crowded_groups(rows: DataFrame, keys: Keys) -> Column | None:
     """Find the crowded groups, by a count that reads only the key columns."""
+    return census(rows, keys)[1]
+
+
+def census(rows: DataFrame, keys: Keys) -> tuple[int, Column | None]:
+    """The number of rows and the :func:`crowded_groups`, from the same count."""
     largest, total = rows.groupBy(*keys).count().agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
     limit = group_limit(rows.sparkSession, total)
-    return groups_larger_than(limit, rows, keys) if largest > limit else None
+    return total, groups_larger_than(limit, rows, keys) if largest > limit else None
 
 
 def groups_larger_than(limit: float, rows: DataFrame, keys: Keys) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, ZONE
 from chargetide.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, clock_as_utc
 from chargetide.operators import periods, pricing, zones
+from chargetide.operators.readings import sorting_partitions, with_zone_features
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import DEFAULTS, Settings
 from chargetide.sources.inputs import InputDir
@@ -37,7 +38,7 @@ def stream_congestion_alerts(
     is written once, and again only if a timely correction changes or withdraws it.
     """
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "congestion_alerts"
-    history = ReadingHistory(data, output, f"{name}/readings")
+    history, zone_list = ReadingHistory(data, output, f"{name}/readings"), data.table("charging_zones")
     alerts = UpsertTable(output, f"{name}/table", _ALERTS, _ZONE_HOUR)
     grace = ALERT_DEADLINE_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
     deadlines = data.calendar.select("tick", (F.unix_micros(clock_as_utc("ts")) + grace).alias("deadline"))
@@ -47,10 +48,13 @@ def stream_congestion_alerts(
         timed = deliveries.join(deadlines, "tick")
         output.write_parquet(timed.where(too_late).drop("deadline"), f"{name}/too_late/version={version}")
         arrived = history.add(timed.where(~too_late).drop("deadline"), version)
-        needed = output.write_parquet(_hours_around(arrived), f"{name}/last_batch")
+        # A zone has one current reading per tick at most, so one shuffle by zone can serve all steps after it.
+        by_zone = (sorting_partitions(spark, arrived.count()), "zone_id")
+        needed = output.write_parquet(_hours_around(arrived.repartition(*by_zone)), f"{name}/last_batch")
         at_stake = needed.where("at_stake").select(*_ZONE_HOUR)
 
-        hours = zones.hourly_load(history.features(version, needed.select(*_ZONE_HOUR)))
+        current = history.around(arrived, version, needed.select(*_ZONE_HOUR)).repartition(*by_zone)
+        hours = zones.hourly_load(with_zone_features(current, zone_list))
         due = zones.congestion_alerts(hours).join(at_stake, list(_ZONE_HOUR), "left_semi")
         alerts.upsert(_alert_changes(due, alerts.read(version - 1, at_stake).where("stands")), version)
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, READING, ZONE
+from chargetide.frames import latest_by
 from chargetide.operators import readings, utilization
-from chargetide.operators.skew import crowded_groups, group_limit
+from chargetide.operators.skew import by_group_size, census, crowded_groups, group_limit
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import schemas
 from chargetide.sources.inputs import InputDir, Inputs
@@ -31,25 +32,43 @@ _LATEST_VOLUME = """
     tail array<struct<tick bigint, occupancy double, volume double, received_at timestamp>>
 """
 
+# With the tick as first key, merged files are sorted by time and Parquet can skip the rest.
+_TIMED_READING = ("tick", "hour_start", *ZONE)
 _MAX_SCANNED_RANGES = 64
 
 
+def _timed_current(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A batch's current readings of known ticks, by one shuffle that is sized so that its sorts stay in memory."""
+    rows, crowded = census(deliveries, ["zone_id"])
+    partitions = readings.sorting_partitions(deliveries.sparkSession, rows)
+    return by_group_size(
+        deliveries,
+        crowded,
+        lambda ordinary: readings.timed_current_readings(ordinary.repartition(partitions, "zone_id"), calendar),
+        lambda repeated: readings.with_time(readings.current_readings(repeated), calendar),
+    )
+
+
 class ReadingHistory:
     """The current readings of known ticks, stored so that a span of hours can be read on its own."""
 
     def __init__(self, data: Datasets, output: Folder, name: str) -> None:
-        self._zones, self._calendar = data.table("charging_zones"), data.calendar
-        # With the tick as first key, merged files are sorted by time and Parquet can skip the rest.
-        self._table = UpsertTable(output, name, _TIMED_READINGS, ("tick", "hour_start", *ZONE), readings.PRECEDENCE)
+        self._calendar = data.calendar
+        self._table = UpsertTable(output, name, _TIMED_READINGS, _TIMED_READING, readings.PRECEDENCE)
 
     def add(self, deliveries: DataFrame, version: int) -> DataFrame:
         """Merge a batch of deliveries, and return its readings with their ``hour_start``."""
-        return self._table.upsert(readings.with_time(readings.current_readings(deliveries), self._calendar), version)
+        return self._table.upsert(_timed_current(deliveries, self._calendar), version)
+
+    def around(self, added: DataFrame, version: int, matching: DataFrame) -> DataFrame:
+        """The current readings whose series and ``hour_start`` are listed in ``matching``.
 
-    def features(self, version: int, matching: DataFrame) -> DataFrame:
-        """The features of the readings whose series and ``hour_start`` are listed in ``matching``."""
-        current = self._table.read(version, matching).where(self._near(matching.select("hour_start")))
-        return readings.with_zone_features(current, self._zones)
+        That list covers all the readings which this version ``added``, so only earlier ones are looked up.
+        """
+        if version == 1:
+            return added
+        earlier = self._table.read(version - 1, matching).where(self._near(matching.select("hour_start")))
+        return latest_by(earlier.unionByName(added), _TIMED_READING, readings.PRECEDENCE)
 
     def _near(self, hours: DataFrame) -> Column:
         """A range of ticks for each day among some hours, as plain numbers by which Parquet skips all else."""
@@ -64,7 +83,7 @@ class HourlyUtilization:
     """A stored table of each network's hourly utilization, revised batch by batch."""
 
     def __init__(self, data: Datasets, output: Folder, name: str) -> None:
-        self._data = data
+        self._data, self._zones = data, data.table("charging_zones")
         self._history = ReadingHistory(data, output, f"{name}/readings")
         self.table = UpsertTable(output, f"{name}/hours", _HOURLY_UTILIZATION, (*NETWORK, "hour_start"))
 
@@ -74,8 +93,9 @@ class HourlyUtilization:
 
     def revise(self, deliveries: DataFrame, version: int) -> DataFrame:
         """Merge a batch of deliveries, and return the hours that it revised."""
-        touched = self._history.add(deliveries, version).select(*NETWORK, "hour_start").distinct()
-        features = self._history.features(version, touched)
+        added, hour = self._history.add(deliveries, version), (*NETWORK, "hour_start")
+        current = self._history.around(added, version, added.select(*hour).distinct())
+        features = readings.with_zone_features(current, self._zones)
         crowded = crowded_groups(features, (*NETWORK, "tick")) if self._has_many_zones else None
         return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
 

@@ -7,6 +7,7 @@ import pytest
 
 from chargetide.operators.skew import GROUP_LIMIT_SETTING
 from chargetide.session import session_builder
+from chargetide.sources.storage import Folder
 from tests.awkward_inputs import awkward_folder
 
 
@@ -73,6 +74,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plan behind each Parquet table that is written, by the table's path."""
+    plans, write = {}, Folder.write_parquet
+
+    def explained(folder, rows, name, *more, **options):
+        plans[folder.path(name)] = plan_of(rows)
+        return write(folder, rows, name, *more, **options)
+
+    monkeypatch.setattr(Folder, "write_parquet", explained)
+    return plans
+
+
 @pytest.fixture
 def range_bytes(spark):
     """A way to set how much of a file one task reads."""

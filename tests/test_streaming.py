@@ -15,6 +15,7 @@ from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming import monitoring, readings, sessions, tariffs
 from chargetide.streaming.runner import Pace
 from tests.support import assert_same, at, by_sql, deliver, input_folder, sample, time_index, values, zone
+from tests.test_plans import shuffle_keys
 
 
 @pytest.fixture
@@ -149,3 +150,9 @@ def test_a_polling_stream_keeps_publishing_until_it_is_stopped(spark, tmp_path):
             for query in spark.streams.active:
                 query.stop()
     assert values(running.result(), "regime", by="regime") == ["surge"]
+
+
+def test_alerts_find_readings_and_neighbouring_hours_by_one_shuffle_each(spark, small_dir, tmp_path, written_plans):
+    monitoring.stream_congestion_alerts(spark, small_dir, str(tmp_path))
+    for name in ("readings/changes/version=1", "last_batch"):
+        assert shuffle_keys(written_plans[f"{tmp_path}/congestion_alerts/{name}"]) == [["zone_id"]]
