@@ -4,6 +4,7 @@ Zones are points in space, so neither the poles nor longitude 180 are special. T
 and hour lie in a box, which is cut into parts again and again until each holds only a few. An overloaded
 zone follows just the parts that could hold something nearer than the best zone it has seen. So it is paired
 with a few spare zones, however densely they stand and however far away they are.
+A network with few zones needs no boxes: its hours are gathered by one shuffle, and all spare zones are tried.
 """
 
 import math
@@ -13,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, ZONE
+from chargetide.frames import evaluated_once
 from chargetide.functions.tariff import OVERLOADED
+from chargetide.operators.readings import sorting_partitions
 from chargetide.sources.storage import Store, materialize, scratch
 
 EARTH_RADIUS_KM = 6371.0
 
+_ZONES_PER_SMALL_NETWORK = 64
 _ZONES_PER_LEAF = 32
 _CUTS_PER_AXIS = 4
 # Distances are compared to six decimals, so a zone this much farther away can still win by its id.
@@ -48,23 +52,40 @@ def nearest_spare_zones(hours: DataFrame, zones: DataFrame) -> DataFrame:
     places = zones.where(is_placed).select("zone_id", F.struct("lon", "lat").alias("place"))
     with scratch(hours.sparkSession) as store:
         placed = store(hours.select(*_ZONE_HOUR, "utilization").dropna().join(places, "zone_id", "left"))
-        overloaded = placed.where(F.col("utilization") > OVERLOADED)
-        # Of several spare zones in one place, only the first can ever be chosen.
-        with_room = placed.where(F.col("utilization") <= OVERLOADED).dropna().groupBy(*_HOUR, "place")
-        first = F.min("zone_id").alias("zone_id"), F.min_by("utilization", "zone_id").alias("load")
-        spare = store(with_room.agg(*first))
-
-        offer = F.col("offer")
-        distance = great_circle_km(F.col("place"), offer["place"])
-        choice = F.struct(
-            F.round(distance, 6).alias("rounded"),
-            offer["zone_id"].alias("spare_zone_id"),
-            offer["load"].alias("spare_utilization"),
-            distance.alias("distance_km"),
-        )
-        pairs = candidate_pairs(overloaded.dropna(), spare, store)
-        nearest = pairs.groupBy(*_ZONE_HOUR).agg(F.min(choice).alias("nearest")).select(*_ZONE_HOUR, "nearest.*")
-        return materialize(overloaded.join(nearest, list(_ZONE_HOUR), "left").drop("place", "rounded"))
+        sizes = placed.groupBy(*NETWORK).agg(F.count_distinct("zone_id").alias("zones"))
+        large = store(sizes.where(F.col("zones") > _ZONES_PER_SMALL_NETWORK).select(*NETWORK))
+        in_large, in_small = (placed.join(large, list(NETWORK), how) for how in ("left_semi", "left_anti"))
+        nearest = _by_trying_all(in_small.repartition(sorting_partitions(hours.sparkSession, placed.count()), *_HOUR))
+        return materialize(nearest if large.isEmpty() else nearest.unionByName(_by_boxes(in_large, store)))
+
+
+def _choice(offer: Column) -> Column:
+    """An offer to the zone at ``place``, in a form of which the least wins."""
+    distance = great_circle_km(F.col("place"), offer["place"])
+    return F.struct(
+        F.round(distance, 6).alias("rounded"),
+        offer["zone_id"].alias("spare_zone_id"),
+        offer["load"].alias("spare_utilization"),
+        distance.alias("distance_km"),
+    )
+
+
+def _by_trying_all(placed: DataFrame) -> DataFrame:
+    is_overloaded, is_placed = F.col("utilization") > OVERLOADED, F.isnotnull("place")
+    offer = F.when(~is_overloaded & is_placed, F.struct("zone_id", F.col("utilization").alias("load"), "place"))
+    offered = placed.withColumn("offers", F.collect_list(offer).over(Window.partitionBy(*_HOUR))).where(is_overloaded)
+    chosen = offered.withColumn("nearest", F.when(is_placed, F.array_min(F.transform("offers", _choice))))
+    return evaluated_once(chosen, "nearest").select(*_ZONE_HOUR, "utilization", "nearest.*").drop("rounded")
+
+
+def _by_boxes(placed: DataFrame, store: Store) -> DataFrame:
+    overloaded = placed.where(F.col("utilization") > OVERLOADED)
+    # Of several spare zones in one place, only the first can ever be chosen.
+    with_room = placed.where(F.col("utilization") <= OVERLOADED).dropna().groupBy(*_HOUR, "place")
+    spare = store(with_room.agg(F.min("zone_id").alias("zone_id"), F.min_by("utilization", "zone_id").alias("load")))
+    pairs = candidate_pairs(overloaded.dropna(), spare, store).groupBy(*_ZONE_HOUR)
+    nearest = pairs.agg(F.min(_choice(F.col("offer"))).alias("nearest")).select(*_ZONE_HOUR, "nearest.*")
+    return overloaded.join(nearest, list(_ZONE_HOUR), "left").drop("place", "rounded")
 
 
 def candidate_pairs(searching: DataFrame, spare: DataFrame, store: Store) -> DataFrame:

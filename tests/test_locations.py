@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from chargetide.operators import proximity, stations
 from chargetide.plans import zones
 from chargetide.sources import schemas
-from tests.support import MONDAY, at, input_folder, table, time_index, values, zone
+from tests.support import MONDAY, assert_same, at, input_folder, table, time_index, values, zone
+from tests.test_plans import shuffle_keys
 
 
 def test_station_time_agrees_with_counting_every_hour(spark):
@@ -121,3 +122,17 @@ def test_a_dense_town_is_searched_without_pairing_all_its_zones(spark, monkeypat
     nearest = [np.linalg.norm(points[:spare] - point, axis=1).argmin() for point in points[spare:]]
     assert values(proximity.nearest_spare_zones(hours, listed), "spare_zone_id", by="zone_id") == nearest
     assert paired[0] < 0.02 * spare * len(nearest)
+
+
+def test_small_networks_get_the_answers_of_the_box_search_from_one_shuffle(spark, monkeypatch, written_plans):
+    draw = random.Random(2)
+    spots = [(None, 0.0), (5.0, 5.0), (5.0, 6.0), (5.0, 4.0), (179.9, 0.0), (-179.9, 0.0)]
+    places = enumerate(draw.choices(spots, k=200))
+    listed = table(spark, "charging_zones", [zone(n, lon=lon, lat=lat) for n, (lon, lat) in places])
+    rows = [(draw.randrange(30), n, MONDAY, draw.choice([0.2, 0.8, 0.81, 1.3, None])) for n in range(210)]
+    hours = table(spark, "network_id long, zone_id long, hour_start timestamp_ntz, utilization double", rows)
+
+    found = proximity.nearest_spare_zones(hours, listed)
+    assert shuffle_keys(written_plans.popitem()[1]) == [["network_id", "hour_start"]]
+    monkeypatch.setattr(proximity, "_ZONES_PER_SMALL_NETWORK", 0)
+    assert_same(found, proximity.nearest_spare_zones(hours, listed))
