@@ -28,7 +28,13 @@ def hourly_versions(feed: ZoneFeed) -> DataFrame:
     versions = readings.with_time(arrivals, feed.calendar).select(*_HOUR, after_its_day.alias("version")).distinct()
     version = F.col("version")
     holds = (F.col("known_from") <= version) & F.coalesce(version < F.col("known_until"), F.lit(True))
-    features = replace(feed, resolve=_reading_versions).all_features().join(versions, list(_HOUR)).where(holds)
+    resolve = _versions_by_zone if feed.crowded_zones is None else _reading_versions
+    features = replace(feed, resolve=resolve).all_features()
+    if feed.has_small_hours():
+        # One shuffle by hour then serves the join, the ranking of each tick's zones and the hourly mean.
+        features = utilization.hourly_shuffle(feed.partitions(), has_small_hours=True)(features)
+        versions = versions.repartition(feed.partitions(), *_HOUR).hint("shuffle_hash")
+    features = features.join(versions, list(_HOUR)).where(holds)
 
     hours = utilization.by_hour(features, (*NETWORK, "version"), feed.crowded_series(), ["total_volume"])
     known_until = F.lead(version).over(Window.partitionBy(*_HOUR).orderBy(version)).alias("known_until")
@@ -83,6 +89,14 @@ def _reading_versions(deliveries: DataFrame) -> DataFrame:
     return latest_by(dated, (*ZONE_FIRST, "known_from"), PRECEDENCE).withColumn("known_until", known_until)
 
 
+def _versions_by_zone(deliveries: DataFrame) -> DataFrame:
+    """:func:`_reading_versions` from one sort, for zones whose deliveries fit one task."""
+    dated = readings.finite_measures(deliveries).select("*", _first_midnight_after_arrival())
+    in_order = readings.zone_history().orderBy("tick", *PRECEDENCE)
+    known_until = F.when(F.lead("tick").over(in_order) == F.col("tick"), F.lead("known_from").over(in_order))
+    return dated.withColumn("known_until", known_until).where("known_until IS DISTINCT FROM known_from")
+
+
 def _first_midnight_after_arrival() -> Column:
     return (F.unix_date(utc_date("received_at")) + 1).alias("known_from")
 

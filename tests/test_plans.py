@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from chargetide.cli import jobs
-from chargetide.operators import utilization
+from chargetide.operators import backtest, utilization
 from chargetide.operators.skew import GROUP_LIMIT_SETTING, crowded_groups
 from chargetide.plans.datasets import Datasets
 from tests.support import at, input_folder, time_index
@@ -88,3 +88,8 @@ def test_the_base_sorts_readings_once_by_zone_and_once_by_tick(spark, small_dir,
     plan = plan_of(utilization.hourly_totals(Datasets(spark, small_dir).feed))
     assert plan.count("Sort [") == 2 and "SortAggregate" not in plan
     assert not re.search(r"Aggregate\(keys=\[[^]]*tick", plan)
+
+
+def test_the_backtest_ranks_ticks_where_their_hours_meet_their_versions(spark, small_dir, plan_of):
+    plan = plan_of(backtest.hourly_versions(Datasets(spark, small_dir).feed))
+    assert "SortAggregate" not in plan and not any("tick" in keys for keys in shuffle_keys(plan))
