@@ -5,7 +5,7 @@ in a stored table rather than in stream state, and each batch recomputes just wh
 """
 
 import operator
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, READING, ZONE
 from chargetide.frames import latest_by
 from chargetide.operators import readings, utilization
-from chargetide.operators.skew import by_group_size, census, crowded_groups, group_limit
+from chargetide.operators.skew import by_group_size, census, crowded_groups
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import schemas
 from chargetide.sources.inputs import InputDir, Inputs
@@ -83,21 +83,24 @@ class HourlyUtilization:
     """A stored table of each network's hourly utilization, revised batch by batch."""
 
     def __init__(self, data: Datasets, output: Folder, name: str) -> None:
-        self._data, self._zones = data, data.table("charging_zones")
+        self._zones = data.table("charging_zones")
         self._history = ReadingHistory(data, output, f"{name}/readings")
         self.table = UpsertTable(output, f"{name}/hours", _HOURLY_UTILIZATION, (*NETWORK, "hour_start"))
 
-    @cached_property
-    def _has_many_zones(self) -> bool:
-        return self._data.table("charging_zones").count() > group_limit(self._data.spark)
-
     def revise(self, deliveries: DataFrame, version: int) -> DataFrame:
         """Merge a batch of deliveries, and return the hours that it revised."""
         added, hour = self._history.add(deliveries, version), (*NETWORK, "hour_start")
         current = self._history.around(added, version, added.select(*hour).distinct())
         features = readings.with_zone_features(current, self._zones)
-        crowded = crowded_groups(features, (*NETWORK, "tick")) if self._has_many_zones else None
-        return self.table.upsert(utilization.by_hour(features, crowded=crowded), version)
+        rows, crowded_hours = census(current, hour)
+        crowded = None if crowded_hours is None else _hours_of_crowded_ticks(current, crowded_hours)
+        deal = utilization.hourly_shuffle(readings.sorting_partitions(added.sparkSession, rows), crowded_hours is None)
+        return self.table.upsert(utilization.by_hour(features, crowded=crowded, deal=deal), version)
+
+
+def _hours_of_crowded_ticks(current: DataFrame, crowded_hours: Column) -> Column | None:
+    """The crowded hours, if even a single tick among them is too large for one task."""
+    return None if crowded_groups(current, (*NETWORK, "tick")) is None else crowded_hours
 
 
 def current_readings(

@@ -156,3 +156,9 @@ def test_alerts_find_readings_and_neighbouring_hours_by_one_shuffle_each(spark,
     monitoring.stream_congestion_alerts(spark, small_dir, str(tmp_path))
     for name in ("readings/changes/version=1", "last_batch"):
         assert shuffle_keys(written_plans[f"{tmp_path}/congestion_alerts/{name}"]) == [["zone_id"]]
+
+
+def test_the_monitor_blends_a_batch_into_hours_by_one_shuffle(spark, small_dir, tmp_path, written_plans):
+    monitoring.stream_forecast_monitor(spark, small_dir, str(tmp_path))
+    plan = written_plans[f"{tmp_path}/forecast_monitor/hours/changes/version=1"]
+    assert shuffle_keys(plan) == [["network_id", "hour_start"]]
