@@ -7,7 +7,7 @@ in a stored table rather than in stream state, and each batch recomputes just wh
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, READING, ZONE
@@ -137,11 +137,11 @@ def stream_rolling_volume(
     """
     data, output, name = Datasets(spark, input_dir), Folder(spark, output_dir), "rolling_volume"
     latest = UpsertTable(output, f"{name}/table", _LATEST_VOLUME, ZONE)
-    age = F.row_number().over(Window.partitionBy(*ZONE).orderBy(F.desc("ts"), F.desc("tick")))
+    age = F.row_number().over(readings.zone_history().orderBy(F.desc("ts"), F.desc("tick")))
 
     def advance(deliveries: DataFrame, version: int) -> None:
         tails = latest.read(version - 1, deliveries.select(*ZONE).distinct()).select(*ZONE, F.inline("tail"))
-        known = readings.with_time(readings.current_readings(tails.unionByName(deliveries)), data.calendar)
+        known = _timed_current(tails.unionByName(deliveries), data.calendar)
         kept = known.withColumn("age", age).where(F.col("age") <= readings.ROLLING_READINGS)
         zones = kept.groupBy(*ZONE).agg(
             F.max(F.struct("ts", "tick", "volume")).alias("newest"),

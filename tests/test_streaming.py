@@ -162,3 +162,8 @@ def test_the_monitor_blends_a_batch_into_hours_by_one_shuffle(spark, small_dir,
     monitoring.stream_forecast_monitor(spark, small_dir, str(tmp_path))
     plan = written_plans[f"{tmp_path}/forecast_monitor/hours/changes/version=1"]
     assert shuffle_keys(plan) == [["network_id", "hour_start"]]
+
+
+def test_the_latest_rolling_volume_takes_one_shuffle(spark, small_dir, tmp_path, written_plans):
+    readings.stream_rolling_volume(spark, small_dir, str(tmp_path))
+    assert shuffle_keys(written_plans[f"{tmp_path}/rolling_volume/table/changes/version=1"]) == [["zone_id"]]
