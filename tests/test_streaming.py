@@ -167,3 +167,9 @@ def test_the_monitor_blends_a_batch_into_hours_by_one_shuffle(spark, small_dir,
 def test_the_latest_rolling_volume_takes_one_shuffle(spark, small_dir, tmp_path, written_plans):
     readings.stream_rolling_volume(spark, small_dir, str(tmp_path))
     assert shuffle_keys(written_plans[f"{tmp_path}/rolling_volume/table/changes/version=1"]) == [["zone_id"]]
+
+
+def test_a_batch_is_not_looked_up_among_its_own_hours(spark, small_dir, tmp_path, written_plans):
+    readings.stream_hourly_utilization(spark, small_dir, str(tmp_path))
+    plan = written_plans[f"{tmp_path}/hourly_utilization/hours/changes/version=1"]
+    assert "LeftSemi" not in plan and shuffle_keys(plan) == [["network_id", "hour_start"]]
