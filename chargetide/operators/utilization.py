@@ -122,21 +122,27 @@ def hourly_shuffle(partitions: int, has_small_hours: bool, keys: Keys = NETWORK)
 
 def _ranked_hours(features: DataFrame, hour: Keys, load: Keys) -> DataFrame:
     """The reading at the quantile speaks for its tick, so that readings add up straight into hours."""
-    # Spark sorts fastest by a first key that tells the groups apart. This one also keeps an hour's ticks together.
-    keyed = features.withColumn("sort_key", F.xxhash64(*hour).bitwiseXOR(F.col("tick")))
+    # Spark sorts fastest by a first key that tells the groups apart. This one also keeps an hour's ticks in order.
+    keyed = features.withColumn("sort_key", F.shiftleft(F.xxhash64(*hour), 32).bitwiseXOR(F.col("tick")))
     ascending = Window.partitionBy("sort_key", "tick", *hour).orderBy(F.asc_nulls_last("utilization"))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own, wanted = F.col("utilization"), F.col("wanted")
+    own, wanted, rank = F.col("utilization"), F.col("wanted"), F.col("rank")
+    totals = {total: steps for name in load for total, steps in _LOAD[name].totals.items()}
+    # Sums go tick by tick, which keeps their rounding errors small.
+    sums = {total: F.expr(first).over(whole) for total, (first, _) in totals.items() if total.endswith("_sum")}
     ranked = keyed.withColumns(
         {
             "rank": F.row_number().over(ascending),
             "wanted": (F.count(own).over(whole) - 1) * BUSY_QUANTILE,
             "zone_mean": F.avg(own).over(whole),
             "upper": F.lead(own).over(ascending),
+            **sums,
         }
     ).withColumn("zone_p90", own + (F.coalesce("upper", own) - own) * (wanted - F.floor(wanted)))
-    ticks = ranked.withColumn("utilization", F.when(F.col("rank") == F.floor(wanted) + 1, blend()))
-    return ticks.groupBy(*hour).agg(*_hourly_mean(), *_load_totals(load))
+    once_a_tick = {total: F.when(rank == 1, F.col(total)) for total in sums}
+    ticks = ranked.withColumns({"utilization": F.when(rank == F.floor(wanted) + 1, blend()), **once_a_tick})
+    hourly = (F.expr(merge if total in sums else first).alias(total) for total, (first, merge) in totals.items())
+    return ticks.groupBy(*hour).agg(*_hourly_mean(), *hourly)
 
 
 def _counted_hours(features: DataFrame, hour: Keys, load: Keys) -> DataFrame:
