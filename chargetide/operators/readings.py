@@ -4,14 +4,20 @@ Readings are by far the largest input, so :class:`ZoneFeed` moves them as little
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chargetide.columns import MEASURES, NETWORK, ZONE, Keys
 from chargetide.frames import latest_by
+from chargetide.functions import packs
+from chargetide.functions.clock import hour_number
 from chargetide.functions.numeric import finite, or_zero
 from chargetide.operators import skew
 
@@ -26,6 +32,12 @@ ZONE_FIRST = ("zone_id", "network_id", "tick")
 # Three hours of five-minute readings.
 ROLLING_READINGS = 36
 
+# Below this many readings, starting Python workers costs more than packing saves.
+PACKING_SETTING = "spark.chargetide.minPackedRows"
+_DEFAULT_PACKED_ROWS = 1_000_000
+# A number in an array takes far less room than a row, so a task can hold this many for each row of its limit.
+_NUMBERS_PER_ROW = 8
+
 _DELIVERIES_PER_PARTITION = 2_000_000
 _MAX_PARTITIONS = 200_000
 
@@ -68,6 +80,11 @@ def sorting_partitions(spark: SparkSession, rows: int) -> int:
     return cores * max(1, math.ceil(min(rows / _DELIVERIES_PER_PARTITION, _MAX_PARTITIONS) / cores))
 
 
+def is_worth_packing(spark: SparkSession, rows: int) -> bool:
+    """Whether so many readings are folded faster as :mod:`~chargetide.functions.packs` than by windows over rows."""
+    return rows >= int(spark.conf.get(PACKING_SETTING, str(_DEFAULT_PACKED_ROWS)))
+
+
 def with_zone_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone's attributes, and the utilization, overflow queue and density that they imply.
 
@@ -130,7 +147,8 @@ class ZoneFeed:
             F.sum("count").alias("deliveries"), F.count("*").alias("zones")
         )
         of_a_network, limit = F.col("zone_id").isNull(), skew.group_limit(self.deliveries.sparkSession)
-        # Each crowded network has over `limit` zones, so there are few enough of them to collect.
+        is_busy = of_a_network & (F.col("deliveries") > limit)
+        # Each crowded or busy network has over `limit` zones or deliveries, so there are few enough to collect.
         return groups.agg(
             or_zero(F.max(F.when(~of_a_network, F.col("deliveries")))).alias("busiest_zone_deliveries"),
             or_zero(F.sum(F.when(of_a_network, F.col("deliveries")))).alias("all_deliveries"),
@@ -138,6 +156,7 @@ class ZoneFeed:
             or_zero(F.max(F.when(of_a_network, F.col("zones")))).alias("largest_network_zones"),
             or_zero(F.max(F.when(of_a_network, F.col("deliveries")))).alias("busiest_network_deliveries"),
             F.collect_list(F.when(F.col("zones") > limit, F.col("network_id"))).alias("crowded_networks"),
+            F.collect_list(F.when(is_busy, F.struct("network_id", "deliveries"))).alias("busy_networks"),
         ).first()
 
     @cached_property
@@ -165,6 +184,69 @@ class ZoneFeed:
         (most_ticks,) = self.calendar.groupBy("hour_start").count().agg(or_zero(F.max("count"))).first()
         return census.largest_network_zones * most_ticks <= limit
 
+    def suits_packs(self, keys: Keys = ZONE) -> bool:
+        """Whether the feed :func:`is_worth_packing`, and one task can take a number for every zone of any series."""
+        census, spark = self._census, self.deliveries.sparkSession
+        zones = 1 if "zone_id" in keys else census.largest_network_zones if keys else census.all_zones
+        fits = set(keys) <= set(ZONE) and zones <= _NUMBERS_PER_ROW * skew.group_limit(spark)
+        return fits and is_worth_packing(spark, census.all_deliveries)
+
+    def by_network_size(self, whole: Callable, split: Callable) -> DataFrame:
+        """Give the networks whose deliveries fit one task to ``whole(fold)``, and the others to ``split(fold)``.
+
+        ``fold`` is :meth:`fold_packs` for just those networks.
+        """
+        busy = dict(self._census.busy_networks)
+        if not busy:
+            return whole(self.fold_packs)
+        is_busy = F.col("network_id").isin([network for network in busy if network is not None]) | F.isnull(*NETWORK)
+        rows = sum(busy.values())
+        ordinary = whole(partial(self.fold_packs, chosen=~is_busy, rows=self._census.all_deliveries - rows))
+        return ordinary.unionByName(split(partial(self.fold_packs, chosen=is_busy, rows=rows)))
+
+    def fold_packs(
+        self,
+        fold: Callable,
+        schema: StructType,
+        dealt_by: Keys,
+        sorted_by: Keys = ZONE,
+        measures: Keys = MEASURES,
+        chosen: Column | None = None,
+        rows: int | None = None,
+    ) -> DataFrame:
+        """Pack the readings of known ticks where they lie, shuffle the packs once, and ``fold`` each partition.
+
+        The zone list's rows travel in the same shuffle, so that no join moves the readings again.
+        ``chosen`` picks whole zones, which have so many ``rows``.
+        """
+        deliveries = self.deliveries if chosen is None else self.deliveries.where(chosen)
+        partitions = self.partitions() if rows is None else sorting_partitions(self.deliveries.sparkSession, rows)
+        if self.stored_by_zone:
+            readings, fields = deliveries, {}
+        elif self.resolve is current_readings:
+            readings = skew.by_group_size(deliveries, self.crowded_zones, finite_measures, current_readings)
+            fields = {"received_at": F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63)))}
+        else:
+            readings, fields = self.current() if chosen is None else self.current().where(chosen), {}
+        record = np.dtype([*((name, "i8") for name in ("moment", *fields)), *((name, "f8") for name in measures)])
+
+        # The calendar is small: 105,120 rows a year.
+        moment = F.shiftleft(hour_number("hour_start"), 32) + F.dense_rank().over(Window.orderBy("ts", "tick"))
+        timed = readings.join(F.broadcast(self.calendar.select("tick", moment.alias("moment"))), "tick")
+        packed = (
+            timed.withColumns(fields)
+            .select(*ZONE, *record.names)
+            .mapInArrow(partial(packs.packed, record=record), "network_id bigint, zone_id bigint, records binary")
+        )
+        attributes = self.zones.select("zone_id", *ZONE_ATTRIBUTES)
+        listed = deliveries.select(*ZONE).distinct().join(attributes, "zone_id", "left")
+        return (
+            packed.unionByName(listed, allowMissingColumns=True)
+            .repartition(partitions, *dealt_by)
+            .sortWithinPartitions(*sorted_by)
+            .mapInArrow(partial(fold, record=record, schema=to_arrow_schema(schema)), schema)
+        )
+
     def current(self, enrich: skew.Plan = lambda readings: readings) -> DataFrame:
         """One reading per network, zone and tick, after any per-zone steps that should share its shuffle."""
         if self.stored_by_zone:

@@ -104,8 +104,12 @@ class IncrementalBase:
         days = [row.day for row in zone_days.select("day").distinct().collect()]
         reader = self._data.spark.read.schema(f"{dated.schema.toDDL()}, version int")
         filed = reader.parquet(self._output.path(_READINGS))
-        on_those_days = filed.where((F.col("version") <= version) & F.col("day").isin(days))
-        needed = on_those_days.join(zone_days, [*ZONE, "day"], "left_semi").select(*deliveries.columns)
+        # All that has just arrived is needed, so only earlier readings are looked up, and those only once.
+        needed = arrived.dropna(subset=list(ZONE)).select(*deliveries.columns)
+        if version > 1:
+            on_those_days = filed.where((F.col("version") < version) & F.col("day").isin(days))
+            earlier = on_those_days.join(zone_days.hint("shuffle_hash"), [*ZONE, "day"], "left_semi")
+            needed = needed.unionByName(materialize(earlier.select(*deliveries.columns)))
         revised = zone_days.where("is_revised").select(*NETWORK, "day").distinct()
         hours = self._hourly_totals(needed).withColumn("day", day)
         return self._hours.upsert(hours.join(revised, [*NETWORK, "day"]), version)
