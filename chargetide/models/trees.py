@@ -98,8 +98,7 @@ def less_predictions(block: Block, forest: Forest) -> Block:
     number, bins, residuals = block
     residuals = residuals.copy()
     for tree, weight in forest:
-        for node, members in _members(tree, bins, np.ones(len(residuals), bool)).items():
-            residuals[members.nonzero()[0]] -= weight * tree["value"][node]
+        residuals -= (weight * tree["value"]).take(_leaves_reached(tree, bins))
     return number, bins, residuals
 
 
@@ -114,24 +113,25 @@ def _packed(number: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBa
 def _histograms(block: Block, tree: np.ndarray, seed: list[int], nodes: list[int], sampling: float) -> np.ndarray:
     number, bins, residuals = block
     drawn = np.random.default_rng([*seed, number]).random(len(residuals), np.float32) < sampling
-    members = _members(tree, bins, drawn)
-    by_node = [members[node].nonzero()[0] for node in nodes]
-    rows, first_cells = np.concatenate(by_node), np.repeat(BINS * np.arange(len(nodes)), list(map(len, by_node)))
-    weights, counted = residuals.take(rows), np.empty((2, len(bins), len(nodes) * BINS))
-    for feature, column in enumerate(bins):
-        cells = first_cells + column.take(rows)
-        counted[0, feature] = np.bincount(cells, minlength=len(nodes) * BINS)
-        counted[1, feature] = np.bincount(cells, weights, len(nodes) * BINS)
-    counted[1] = np.rint(counted[1] / _GRID) * _GRID
+    leaf, is_wanted = _leaves_reached(tree, bins), np.zeros_like(drawn)
+    for node in nodes:
+        is_wanted |= leaf == node
+    rows, offsets = np.flatnonzero(drawn & is_wanted), np.zeros(len(tree), np.intp)
+    offsets[nodes] = BINS * np.arange(len(nodes))
+    # As the two parts of a complex number, a row's count and residual are added to their cell in one pass.
+    first_cells, weights = offsets.take(leaf.take(rows)), np.ones(len(rows), complex)
+    weights.imag, cells = residuals.take(rows), np.zeros((len(bins), len(nodes) * BINS), complex)
+    for own, column in zip(cells, bins):
+        np.add.at(own, first_cells + column.take(rows), weights)
+    counted = np.array([cells.real, np.rint(cells.imag / _GRID) * _GRID])
     return counted.reshape(2, len(bins), len(nodes), BINS).transpose(2, 0, 1, 3)
 
 
-def _members(tree: np.ndarray, bins: np.ndarray, drawn: np.ndarray) -> dict[int, np.ndarray]:
-    """For each leaf, which of the drawn rows end in it."""
-    members = {0: drawn}
+def _leaves_reached(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The leaf in which each row ends."""
+    reached = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
     for node, (feature, last_bin, left, *_) in enumerate(tree.tolist()):
         if left != NONE:
-            arrived = members.pop(node)
-            members[left] = arrived & (bins[feature] <= last_bin)
-            members[left + 1] = arrived ^ members[left]
-    return members
+            step = (bins[feature] > last_bin).view(np.uint8) + reached.dtype.type(left - node)
+            reached += (reached == node).view(np.uint8) * step
+    return reached

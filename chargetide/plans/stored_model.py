@@ -54,7 +54,7 @@ def price_delivered_files(
     model = demand.DemandModel.load(_model_folder(spark, model_dir or output_dir))
     output, networks = Folder(spark, output_dir), Datasets(spark, input_dir).networks
     predicted = model.predict(rebuild_base_from_files(spark, input_dir, output.root, settings))
-    slots = pricing.with_parameters(predicted, networks, settings)
+    slots = materialize(pricing.with_parameters(predicted, networks, settings))
     outputs.report_refused(output, networks, settings)
     output.write_csv(model.error_report(slots, demand.NEW_NETWORK_BOUND), outputs.FORECAST_ERROR)
 

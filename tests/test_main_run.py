@@ -194,3 +194,8 @@ def test_command_line_fails_on_missing_inputs_and_bad_settings(spark, tmp_path,
     with pytest.raises(SystemExit, match="2"):
         cli.main(["full_run", *folders, "--set", "price_cap=5"])
     assert "price_floor < price_cap" in capsys.readouterr().err
+
+
+def test_a_stored_model_predicts_each_slot_once_for_the_report_and_the_tariffs(spark, small_dir, written_plans):
+    stored_model.price_from_stored_model(spark, small_dir, settings=Settings(trees=1, tree_depth=1))
+    assert sum("AS u_pred" in plan for plan in written_plans.values()) == 1
