@@ -68,7 +68,7 @@ def forecast_steps(output: Folder, networks: DataFrame, settings: Settings) -> D
     output.write_csv(bad_parameters.unionByName(too_small), outputs.REFUSED_NETWORKS)
 
     model = demand.DemandModel(settings)
-    tested = segment(demand.split_and_predict(slots, model), split_name=splits.TEST)
+    tested = materialize(segment(demand.split_and_predict(slots, model), split_name=splits.TEST))
     output.write_csv(model.error_report(tested), outputs.FORECAST_ERROR)
     accepted = deal_out(pricing.with_parameters(tested, networks, settings), NETWORK)
     return pricing.as_steps(accepted, settings=settings).select(*NETWORK, *pricing.STEP_COLUMNS, *PARAMETERS)

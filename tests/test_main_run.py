@@ -199,3 +199,10 @@ def test_command_line_fails_on_missing_inputs_and_bad_settings(spark, tmp_path,
 def test_a_stored_model_predicts_each_slot_once_for_the_report_and_the_tariffs(spark, small_dir, written_plans):
     stored_model.price_from_stored_model(spark, small_dir, settings=Settings(trees=1, tree_depth=1))
     assert sum("AS u_pred" in plan for plan in written_plans.values()) == 1
+
+
+def test_held_out_slots_are_not_predicted_again_for_pricing(spark, three_networks, tmp_path, plan_of):
+    main_run.analytical_base(spark, three_networks, str(tmp_path))
+    steps = main_run.forecast_steps(Folder(spark, tmp_path), main_run.Datasets(spark, three_networks).networks, QUICK)
+    assert "UDF" not in plan_of(steps.select("u_pred"))
+    assert steps.count() == 68
