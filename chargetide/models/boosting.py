@@ -26,8 +26,9 @@ from chargetide.settings import Settings
 from chargetide.sources.storage import Folder, checkpoint
 
 _ROWS_PER_PARTITION = 100_000
-# Residuals are stored anew after so many trees. In between, they are cached round by round.
-_TREES_PER_STAGE = 20
+# Residuals are stored anew after so many trees or rounds. In between, they are cached round by round.
+_TREES_PER_STAGE = 100
+_ROUNDS_PER_STAGE = 20
 _HISTOGRAMS_AT_ONCE = 32
 
 Round = tuple[int, float]
@@ -76,7 +77,8 @@ def _stages(schedule: list[Round]) -> Iterator[list[Round]]:
     stage = []
     for number, one_round in enumerate(schedule, 1):
         stage.append(one_round)
-        if number == len(schedule) or sum(size for size, _ in stage) >= _TREES_PER_STAGE:
+        is_full = len(stage) >= _ROUNDS_PER_STAGE or sum(size for size, _ in stage) >= _TREES_PER_STAGE
+        if number == len(schedule) or is_full:
             yield stage
             stage = []
 

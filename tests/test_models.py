@@ -229,3 +229,8 @@ def test_equal_signatures_share_a_cluster_even_with_fewer_shapes_than_groups(spa
     assert found == [found[0], found[1], found[0], found[1], found[0]]
     assert found[0][0] != found[1][0]
     assert found[0][1] == found[1][1] == 0
+
+
+def test_residuals_are_stored_after_a_hundred_trees_or_twenty_rounds():
+    assert [len(stage) for stage in boosting._stages(boosting.rounds(Settings()))] == [5, 5, 5]
+    assert [len(stage) for stage in boosting._stages([(1, 0.05)] * 50)] == [20, 20, 10]
