@@ -116,3 +116,9 @@ def test_a_refresh_folds_packs_and_looks_up_only_earlier_readings(from_packs, tw
     assert_same(from_packs("refresh_base_incrementally"), by_sql(two_weeks_dir, "refresh_base_incrementally"))
     folded = [plan for path, plan in written_plans.items() if "hourly_totals" in path]
     assert len(folded) == 2 and not any("LeftSemi" in plan for plan in folded)
+
+
+def test_a_full_run_folds_packs(from_packs):
+    run = from_packs("full_run", settings=Settings(trees=1, tree_depth=1)).sort_by("network_id")
+    found = run.select(["base_rows", "status", "steps_run"]).to_pylist()
+    assert found == [{"base_rows": 30, "status": "priced", "steps_run": 12}] * 2
