@@ -122,3 +122,8 @@ def test_a_full_run_folds_packs(from_packs):
     run = from_packs("full_run", settings=Settings(trees=1, tree_depth=1)).sort_by("network_id")
     found = run.select(["base_rows", "status", "steps_run"]).to_pylist()
     assert found == [{"base_rows": 30, "status": "priced", "steps_run": 12}] * 2
+
+
+def test_an_advised_forecast_folds_packs(from_packs):
+    outcomes = from_packs("advised_forecast_and_price", settings=Settings(trees=1, tree_depth=1))
+    assert sorted(outcomes["step"].to_pylist()) == sorted([*range(12)] * 2)
