@@ -127,3 +127,11 @@ def test_a_full_run_folds_packs(from_packs):
 def test_an_advised_forecast_folds_packs(from_packs):
     outcomes = from_packs("advised_forecast_and_price", settings=Settings(trees=1, tree_depth=1))
     assert sorted(outcomes["step"].to_pylist()) == sorted([*range(12)] * 2)
+
+
+def test_pooled_packs_give_the_exact_quantile_over_all_networks(spark, dirty_dir, pack_all, plan_of):
+    of_rows = utilization.hourly_totals(Datasets(spark, dirty_dir).feed, ()).toArrow()
+    pack_all(group_limit=5)
+    of_packs = utilization.hourly_totals(Datasets(spark, dirty_dir).feed, ())
+    assert "collect_list(utilizations" in plan_of(of_packs)
+    assert_same(of_packs, of_rows)
