@@ -135,3 +135,7 @@ def test_pooled_packs_give_the_exact_quantile_over_all_networks(spark, dirty_dir
     of_packs = utilization.hourly_totals(Datasets(spark, dirty_dir).feed, ())
     assert "collect_list(utilizations" in plan_of(of_packs)
     assert_same(of_packs, of_rows)
+
+
+def test_the_scorecard_folds_packs(from_packs, two_weeks_dir):
+    assert_same(from_packs("kpi_scorecard"), by_sql(two_weeks_dir, "kpi_scorecard"))
