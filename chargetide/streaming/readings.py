@@ -10,14 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetide.columns import NETWORK, READING, ZONE
+from chargetide.columns import MEASURES, NETWORK, READING, ZONE
 from chargetide.frames import latest_by
 from chargetide.operators import readings, utilization
 from chargetide.operators.skew import by_group_size, census, crowded_groups
 from chargetide.plans.datasets import Datasets
 from chargetide.sources import schemas
 from chargetide.sources.inputs import InputDir, Inputs
-from chargetide.sources.storage import Folder
+from chargetide.sources.storage import Folder, materialize
 from chargetide.sources.versioned import UpsertTable
 from chargetide.streaming.runner import CATCH_UP, Pace, follow
 
@@ -83,7 +83,7 @@ class HourlyUtilization:
     """A stored table of each network's hourly utilization, revised batch by batch."""
 
     def __init__(self, data: Datasets, output: Folder, name: str) -> None:
-        self._zones = data.table("charging_zones")
+        self._zones, self._calendar = data.table("charging_zones"), data.calendar
         self._history = ReadingHistory(data, output, f"{name}/readings")
         self.table = UpsertTable(output, f"{name}/hours", _HOURLY_UTILIZATION, (*NETWORK, "hour_start"))
 
@@ -91,8 +91,13 @@ class HourlyUtilization:
         """Merge a batch of deliveries, and return the hours that it revised."""
         added, hour = self._history.add(deliveries, version), (*NETWORK, "hour_start")
         current = self._history.around(added, version, added.select(*hour).distinct())
-        features = readings.with_zone_features(current, self._zones)
         rows, crowded_hours = census(current, hour)
+        if readings.is_worth_packing(added.sparkSession, rows):
+            stored = added if current is added else materialize(current.select(*READING, *MEASURES))
+            # Like a store's, these readings are current already, so their times of arrival need not travel.
+            feed = readings.ZoneFeed(stored.drop("hour_start"), self._zones, self._calendar, stored_by_zone=True)
+            return self.table.upsert(utilization.hourly_utilization(feed), version)
+        features = readings.with_zone_features(current, self._zones)
         crowded = None if crowded_hours is None else _hours_of_crowded_ticks(current, crowded_hours)
         deal = utilization.hourly_shuffle(readings.sorting_partitions(added.sparkSession, rows), crowded_hours is None)
         return self.table.upsert(utilization.by_hour(features, crowded=crowded, deal=deal), version)

@@ -139,3 +139,7 @@ def test_pooled_packs_give_the_exact_quantile_over_all_networks(spark, dirty_dir
 
 def test_the_scorecard_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("kpi_scorecard"), by_sql(two_weeks_dir, "kpi_scorecard"))
+
+
+def test_a_large_batch_of_the_hourly_stream_folds_packs(from_packs, two_weeks_dir):
+    assert_same(from_packs("stream_hourly_utilization"), by_sql(two_weeks_dir, "hourly_utilization"))
