@@ -143,3 +143,7 @@ def test_the_scorecard_folds_packs(from_packs, two_weeks_dir):
 
 def test_a_large_batch_of_the_hourly_stream_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("stream_hourly_utilization"), by_sql(two_weeks_dir, "hourly_utilization"))
+
+
+def test_advised_tuning_folds_packs(from_packs, two_weeks_dir):
+    assert_same(from_packs("advised_tariffs"), by_sql(two_weeks_dir, "advised_tariffs"))
