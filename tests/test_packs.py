@@ -147,3 +147,7 @@ def test_a_large_batch_of_the_hourly_stream_folds_packs(from_packs, two_weeks_di
 
 def test_advised_tuning_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("advised_tariffs"), by_sql(two_weeks_dir, "advised_tariffs"))
+
+
+def test_streamed_tuning_folds_packs(from_packs, two_weeks_dir):
+    assert_same(from_packs("stream_adaptive_tariffs"), by_sql(two_weeks_dir, "streamed_outcomes"))
