@@ -151,3 +151,11 @@ def test_advised_tuning_folds_packs(from_packs, two_weeks_dir):
 
 def test_streamed_tuning_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("stream_adaptive_tariffs"), by_sql(two_weeks_dir, "streamed_outcomes"))
+
+
+def test_packs_give_the_zone_hours_of_rows(spark, dirty_dir, pack_all, plan_of):
+    of_rows = Datasets(spark, dirty_dir).zone_hours.toArrow()
+    pack_all()
+    of_packs = Datasets(spark, dirty_dir).zone_hours
+    assert "lead(" not in plan_of(of_packs)
+    assert_same(of_packs, of_rows)

@@ -116,6 +116,23 @@ def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monke
     assert [rows.selectExpr("max(size(item))").first()[0] for rows in folded] == longest_arrays
 
 
+def test_series_are_folded_in_lockstep_to_the_same_digits(spark, monkeypatch, plan_of):
+    draw = random.Random(4)
+    rows = [step for network_id in range(60) for step in random_series(draw, network_id)]
+    for step in draw.sample(rows, 200):
+        step[draw.choice(["demand_volume", "u_actual"])] = draw.choice([None, 0.0])
+    steps = table(spark, f"{STEPS}, regime string", rows)
+
+    def path(rows):
+        return values(rows, "epsilon", "alpha", "beta", "memory", "reward", by=["network_id", "step"])
+
+    expected, in_lockstep = path(tuning.follow_parameters(steps)), tuning.follow_parameters(steps, in_lockstep=True)
+    assert "lambdafunction" not in plan_of(in_lockstep)
+    assert path(in_lockstep) == expected
+    monkeypatch.setattr(tuning, "_STEPS_PER_STRETCH", 60)
+    assert path(tuning.follow_parameters(steps, longest=90, in_lockstep=True)) == expected
+
+
 def test_without_learning_the_loop_equals_fixed_scoring(spark):
     steps = table(spark, STEPS, series([0.1, 0.2, 0.3, 0.45, 0.46, 0.47, 0.6]))
     fixed = pricing.score(pricing.with_price(steps, "u_pred"))
