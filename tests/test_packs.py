@@ -159,3 +159,7 @@ def test_packs_give_the_zone_hours_of_rows(spark, dirty_dir, pack_all, plan_of):
     of_packs = Datasets(spark, dirty_dir).zone_hours
     assert "lead(" not in plan_of(of_packs)
     assert_same(of_packs, of_rows)
+
+
+def test_the_profile_report_folds_packs(from_packs, two_weeks_dir):
+    assert_same(from_packs("eda_report"), by_sql(two_weeks_dir, "eda_report"))
