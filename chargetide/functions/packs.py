@@ -1,4 +1,7 @@
-"""What a task does with packs: rows that each hold many readings of one zone, as fixed-width records.
+"""What a task does with packs: rows that each hold many readings of one bucket of zones, as compressed columns.
+
+Readings mostly arrive by time, so a task meets few of each zone in a large feed, but many of each bucket.
+A bucket with a negative number has only some zones of its series, and any other has whole series.
 
 A record's ``moment`` has the number of its hour in the upper 32 bits, and its tick's place in the calendar
 in the lower. A null measure is NaN. Sums run in the order of the plans on rows, so they round alike.
@@ -6,11 +9,10 @@ in the lower. A null measure is NaN. Sums run in the order of the plans on rows,
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks get this code along with their data, so executors need not have the package installed.
@@ -18,16 +20,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# Zone list rows, the row of each current reading, and those readings by zone and time.
+Chunk = tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]
+
+PACKS = "bucket int, readings bigint, records binary"
+
 _ZONE = ("network_id", "zone_id")
 _LOWER_BITS = 2**32 - 1
 _MICROS_PER_HOUR = 3_600_000_000
 _READINGS_AT_ONCE = 100_000
-# Readings mostly arrive by time, so it takes many of them to gather a few for each zone.
 _PACKED_AT_ONCE = 1_000_000
 
 
 def packed(batches: Batches, record: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Readings in any order as ``records`` of their zones. A zone may get any number of packs."""
+    """Readings in any order as ``records`` of their buckets. A bucket may get any number of packs."""
     held = []
     for batch in batches:
         held.append(batch)
@@ -39,9 +45,8 @@ def packed(batches: Batches, record: np.dtype) -> Iterator[pa.RecordBatch]:
 
 
 def zone_hours(batches: Batches, record: np.dtype, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Each zone's load per hour, from packs and zone list rows that are sorted by zone."""
-    for chunk in _whole_groups(batches, _ZONE, record):
-        zones, zone, readings = _current(chunk, record)
+    """Each zone's load per hour, from packs and zone list rows that are sorted by bucket and zone."""
+    for zones, zone, readings in _chunks(batches, _ZONE, record):
         hour, utilization = readings["moment"] >> 32, _ratio(readings["occupancy"], zones["capacity"], zone, np.nan)
         first, group = _runs(_codes(zones, _ZONE)[zone], hour)
         count = np.bincount(group)
@@ -63,21 +68,20 @@ def series_totals(
     schema: pa.Schema,
     keys: Sequence[str],
     rolling: int,
-    blend: tuple[float, float, float] | None,
+    blend: tuple[float, float, float],
 ) -> Iterator[pa.RecordBatch]:
-    """The totals that ``schema`` names, from packs and zone list rows that are sorted by series and zone.
+    """The totals that ``schema`` names, from packs and zone list rows that are sorted by bucket, series and zone.
 
-    A task with whole series gives a row per hour, by ``blend``: a quantile, the mean's weight and the quantile's.
-    Without that, it gives rows per tick with the ``utilizations`` of the zones that it has.
+    Whole series give a row per hour, by ``blend``: a quantile, the mean's weight and the quantile's.
+    The others give a row per ``moment``, with the ``utilizations`` of the zones that the bucket has.
     """
-    for chunk in _whole_groups(batches, keys if blend else _ZONE, record):
-        zones, zone, readings = _current(chunk, record)
+    for zones, zone, readings in _chunks(batches, keys, record):
         series, moment = _codes(zones, keys)[zone], readings["moment"]
         utilization = _ratio(readings["occupancy"], zones["capacity"], zone, np.nan)
         order, first, tick = _ranked(series << 32 | moment & _LOWER_BITS, utilization)
         utilization, leaders = utilization[order], order[first]
         total, used = _totals(tick, utilization)
-        if blend:
+        if _bucket_of(zones) >= 0:
             starts, group = _runs(series[leaders], moment[leaders] >> 32)
             quantile, mean_weight, busy_weight = blend
             blended = mean_weight * (total / used.clip(1)) + busy_weight * _quantile(utilization, first, used, quantile)
@@ -101,60 +105,95 @@ def series_totals(
                 by_tick = _totals(tick, values, skip_nan=name in ("volume", "rolling_3h_volume"))
                 columns |= _named_totals(name, *(np.bincount(group, part) for part in by_tick))
             columns |= _attribute_totals(zones, zone[order], first[starts])
-        yield pa.record_batch(columns).select(schema.names).cast(schema)
+        blank = {field.name: pa.nulls(len(starts), field.type) for field in schema if field.name not in columns}
+        yield pa.record_batch(columns | blank).select(schema.names).cast(schema)
 
 
 def _packs(batch: pa.RecordBatch, record: np.dtype) -> pa.RecordBatch:
-    zone, records = _codes(batch, _ZONE), np.empty(len(batch), record)
-    for name in record.names:
-        records[name] = batch[name].to_numpy(zero_copy_only=False)
-    placed = np.sort(zone << 32 | np.arange(len(batch)))
-    order, (first, _) = placed & _LOWER_BITS, _runs(placed >> 32)
-    offsets = (np.append(first, len(batch)) * record.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
-    keys = batch.select(_ZONE).take(order[first])
-    return keys.append_column("records", pa.Array.from_buffers(pa.binary(), len(first), buffers))
-
-
-def _whole_groups(batches: Batches, keys: Sequence[str], record: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Sorted rows in chunks of bounded size that cut no group. Chunks without a reading are left out."""
-
-    def chunks() -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            rows = pa.concat_batches([*held, batch])
-            sizes = pc.binary_length(rows["records"]).fill_null(0).to_numpy() // record.itemsize
-            first, _ = _runs(_codes(rows, keys))
-            cuts = first[_runs((sizes.cumsum() - sizes)[first] // _READINGS_AT_ONCE)[0]]
-            yield from (rows[start:end] for start, end in pairwise(cuts))
-            held = [rows[cuts[-1] :]]
-        yield from held
-
-    return (chunk for chunk in chunks() if chunk["records"].null_count < len(chunk))
-
-
-def _current(chunk: pa.RecordBatch, record: np.dtype) -> tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]:
-    """A chunk's zone list rows, the row of each current reading, and those readings by zone and time."""
-    codes, is_listing = _codes(chunk, _ZONE), chunk["records"].is_null().to_numpy(zero_copy_only=False)
-    packs = chunk["records"].filter(~is_listing)
-    offsets = np.frombuffer(packs.buffers()[1], np.int32)[packs.offset :][: len(packs) + 1]
-    records = np.frombuffer(packs.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(record)
-    key = np.repeat(codes[~is_listing], np.diff(offsets) // record.itemsize) << 32 | records["moment"] & _LOWER_BITS
+    """A pack has eight bytes a reading for each id, for which of them are null, and for each field of ``record``."""
+    ids = [batch[key].fill_null(0).to_numpy() for key in _ZONE]
+    nulls = sum(batch[key].is_null().to_numpy(zero_copy_only=False) * 2**bit for bit, key in enumerate(_ZONE))
+    fields = (batch[name].to_numpy(zero_copy_only=False).astype(record[name], copy=False) for name in record.names)
+    bucket, order = _sorted(batch["bucket"].to_numpy())
+    columns = [column.take(order) for column in (*ids, nulls, *(field.view(np.int64) for field in fields))]
+    cuts, codec = np.append(_runs(bucket)[0], len(batch)), pa.Codec("zstd", 1)
+    plain = (np.concatenate([column[start:end] for column in columns]) for start, end in pairwise(cuts))
+    records = [codec.compress(own, asbytes=True) for own in plain]
+    return pa.record_batch({"bucket": bucket[cuts[:-1]].astype("i4"), "readings": np.diff(cuts), "records": records})
+
+
+def _unpacked(packs: pa.RecordBatch, record: np.dtype) -> list[np.ndarray]:
+    width, codec = len(_ZONE) + 1 + len(record), pa.Codec("zstd")
+    parts = (
+        np.frombuffer(codec.decompress(records, 8 * width * readings), np.int64).reshape(width, readings)
+        for records, readings in zip(packs["records"].to_pylist(), packs["readings"].to_pylist())
+    )
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _bucket_of(rows: pa.RecordBatch) -> int:
+    return rows["bucket"][0].as_py()
+
+
+def _buckets(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The zone list rows and the packs of one bucket after the other. Buckets without a reading are left out."""
+    pieces = (
+        batch[start:end]
+        for batch in filter(len, batches)
+        for start, end in pairwise([*_runs(batch["bucket"].to_numpy())[0], len(batch)])
+    )
+    for _, own in groupby(pieces, _bucket_of):
+        rows = pa.concat_batches(list(own))
+        if rows["records"].null_count < len(rows):
+            yield rows.filter(rows["records"].is_null()), rows.filter(rows["records"].is_valid())
+
+
+def _chunks(batches: Batches, keys: Sequence[str], record: np.dtype) -> Iterator[Chunk]:
+    """Each bucket in chunks of bounded size that cut no series. Chunks without a reading are left out."""
+    for zones, packs in _buckets(batches):
+        network_id, zone_id, nulls, *fields = _unpacked(packs, record)
+        first, run = _runs(network_id, zone_id, nulls)
+        ids = {
+            key: pa.concat_arrays([zones[key], pa.array(own[first], zones[key].type, nulls[first] & 2**bit > 0)])
+            for bit, (key, own) in enumerate(zip(_ZONE, (network_id, zone_id)))
+        }
+        listed, codes = np.split(_codes(pa.record_batch(ids), _ZONE), [len(zones)])
+        codes, order = _sorted(codes[run])
+
+        series, _ = _runs(_codes(zones, keys))
+        before = codes.searchsorted(listed[series])
+        cuts, _ = _runs(before // _READINGS_AT_ONCE)
+        for (top, start), (bottom, end) in pairwise([*zip(series[cuts], before[cuts]), (len(zones), len(codes))]):
+            if start < end:
+                records = {name: own[order[start:end]].view(record[name]) for name, own in zip(record.names, fields)}
+                base = listed[top]
+                yield _current(zones[top:bottom], listed[top:bottom] - base, codes[start:end] - base, records)
+
+
+def _current(zones: pa.RecordBatch, listed: np.ndarray, codes: np.ndarray, records: dict[str, np.ndarray]) -> Chunk:
+    """The last delivery of each reading. ``listed`` and ``codes`` number the zones of the list and of the records."""
+    key = codes << 32 | records["moment"] & _LOWER_BITS
     order = key.argsort(stable=True)
     key = key[order]
     is_last = np.append(key[1:] != key[:-1], True)
     repeats = np.flatnonzero(~(is_last & np.roll(is_last, 1)))
-    precedence = (np.nan_to_num(records[name][order[repeats]], nan=-np.inf) for name in record.names[:0:-1])
+    precedence = (np.nan_to_num(records[name][order[repeats]], nan=-np.inf) for name in list(records)[:0:-1])
     order[repeats] = order[repeats][np.lexsort([*precedence, key[repeats]])]
     order, code = order[is_last], key[is_last] >> 32
 
-    listings = np.bincount(codes[is_listing])
+    listings = np.bincount(listed)
     zone = (listings.cumsum() - listings)[code]
     if listings.max() > 1:
         # As in a join, a zone that is listed twice has each of its readings twice.
         reading = np.repeat(np.arange(len(order)), listings[code])
         order, zone = order[reading], zone[reading] + np.arange(len(reading)) - reading.searchsorted(reading)
-    return chunk.filter(is_listing), zone, {name: records[name][order] for name in record.names}
+    return zones, zone, {name: values[order] for name, values in records.items()}
+
+
+def _sorted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of up to 32 bits in ascending order, and where each came from. Equal ones keep their order."""
+    placed = np.sort(codes.astype(np.int64, copy=False) << 32 | np.arange(len(codes)))
+    return placed >> 32, placed & _LOWER_BITS
 
 
 def _codes(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

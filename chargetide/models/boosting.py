@@ -11,12 +11,13 @@ import math
 import operator
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetide.columns import Keys
@@ -34,6 +35,28 @@ _HISTOGRAMS_AT_ONCE = 32
 Round = tuple[int, float]
 
 
+class Boosted(NamedTuple):
+    """Weighted trees, the edges of the bins that they split, and the number of examples that they learned from."""
+
+    forest: trees.Forest
+    edges: list[np.ndarray]
+    rows: int
+
+    @property
+    def is_large(self) -> bool:
+        """Whether the examples filled several blocks. For so many rows, :meth:`prediction` is faster than MLlib."""
+        return self.rows > _ROWS_PER_PARTITION
+
+    def as_model(self, spark: SparkSession) -> GBTRegressionModel:
+        """The trees as an MLlib model, which can be stored and walks them row by row."""
+        return _as_model(spark, self.forest, self.edges)
+
+    def prediction(self, inputs: Column) -> Column:
+        """What that model predicts from an array of floats, with each tree taking a batch of rows at once."""
+        predictions = partial(trees.predictions, forest=self.forest, edges=self.edges)
+        return F.arrow_udf(lambda batch: predictions(batch), "double")(inputs)
+
+
 def rounds(settings: Settings) -> list[Round]:
     """Each round's number of trees, and the weight of their mean.
 
@@ -45,7 +68,7 @@ def rounds(settings: Settings) -> list[Round]:
     return [(first, 1.0), *((size, 1 - (1 - settings.tree_rate) ** size) for size in later)]
 
 
-def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: list[Round]) -> GBTRegressionModel:
+def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: list[Round]) -> Boosted:
     """Fit rounds of trees to the ``label`` of all examples from their ``inputs``, an array of floats.
 
     ``identity`` tells rows apart.
@@ -70,7 +93,7 @@ def boost(examples: DataFrame, identity: Keys, settings: Settings, schedule: lis
             earlier.unpersist()
             blocks.unpersist()
         pending = stored.mapInArrow(partial(trees.advanced, forest=forest[first:]), trees.BLOCKS)
-    return _as_model(spark, forest, edges)
+    return Boosted(forest, edges, rows)
 
 
 def _stages(schedule: list[Round]) -> Iterator[list[Round]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargetide.columns import NETWORK, SLOT, Keys
 from chargetide.frames import named, single_row
 from chargetide.functions.numeric import clamp, finite
-from chargetide.models.boosting import boost, rounds
+from chargetide.models.boosting import Boosted, boost, rounds
 from chargetide.models.fitting import feature_array, feature_vector
 from chargetide.operators.evaluation import accuracy_measures
 from chargetide.operators.pricing import predicted_queue
@@ -54,11 +54,13 @@ class DemandModel:
         self.settings, self.features = settings, tuple(features)
         self.trees: GBTRegressionModel | None = None
         self.training_mean: float | None = None
+        self._boosted: Boosted | None = None
 
     def fit(self, train: DataFrame, keys: Keys = NETWORK) -> "DemandModel":
         """Grow all ``trees`` on the base rows that have a finite utilization, and return this model."""
         examples = self._training_examples(train, keys)
-        self.trees = boost(examples, [*keys, "time_step"], self.settings, rounds(self.settings))
+        self._boosted = boost(examples, [*keys, "time_step"], self.settings, rounds(self.settings))
+        self.trees = self._boosted.as_model(train.sparkSession)
         return self
 
     def learning_curve(self, train: DataFrame, test: DataFrame, keys: Keys = NETWORK) -> DataFrame:
@@ -73,7 +75,7 @@ class DemandModel:
 
         parts = {TRAIN: centred(self._training_examples(train, keys)), TEST: centred(self._examples(test, keys))}
         one_by_one = [(1, self.settings.tree_rate)] * self.settings.trees
-        trees = boost(parts[TRAIN], [*keys, "time_step"], self.settings, one_by_one)
+        trees = boost(parts[TRAIN], [*keys, "time_step"], self.settings, one_by_one).as_model(train.sparkSession)
         counts, sizes, errors = np.arange(self.settings.trees + 1, dtype=np.int32), {}, {}
         for name, examples in parts.items():
             rows, of_the_mean = examples.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
@@ -85,7 +87,11 @@ class DemandModel:
 
     def predict(self, slots: DataFrame) -> DataFrame:
         """Add the predicted utilization ``u_pred`` in [0, 1], the queue ``q_pred`` and ``congestion_prob``."""
-        predicted = self._trained().transform(slots.withColumn("features", self._vector()))
+        if self._boosted and self._boosted.is_large:
+            inputs = feature_array(map(F.col, self.features))
+            predicted = slots.withColumn("prediction", self._boosted.prediction(inputs))
+        else:
+            predicted = self._trained().transform(slots.withColumn("features", self._vector()))
         return _with_outlook(predicted.select(*slots.columns, clamp(F.col("prediction"), 0.0, 1.0).alias("u_pred")))
 
     def error_report(self, predicted: DataFrame, bound: float = HELD_OUT_BOUND) -> DataFrame:

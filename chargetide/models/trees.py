@@ -34,7 +34,7 @@ _LEADING_BITS = 0xFFFFF000
 def coarse_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many rows have each value of each feature, the values cut to their leading digits."""
     for batch in batches:
-        for feature, column in enumerate(_inputs(batch)):
+        for feature, column in enumerate(_columns(batch["inputs"])):
             values, rows = np.unique(column.view(np.uint32) & _LEADING_BITS, return_counts=True)
             features = np.full(len(rows), feature, np.int32)
             yield pa.record_batch({"feature": features, "value": values.view(np.float32), "rows": rows})
@@ -43,8 +43,7 @@ def coarse_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def binned(batches: Iterable[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A partition's ``inputs`` and ``label`` as one stored block, under its ``number``."""
     if batches := list(batches):
-        columns = np.hstack([_inputs(batch) for batch in batches])
-        bins = np.array([own.searchsorted(column) for own, column in zip(edges, columns)], np.uint8)
+        bins = np.hstack([_bins(batch["inputs"], edges) for batch in batches])
         labels = np.concatenate([batch["label"].to_numpy() for batch in batches], dtype=float)
         yield _packed(batches[0]["number"][0].as_py(), bins, labels)
 
@@ -102,8 +101,18 @@ def less_predictions(block: Block, forest: Forest) -> Block:
     return number, bins, residuals
 
 
-def _inputs(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["inputs"].flatten().to_numpy().reshape(len(batch), -1).T
+def predictions(inputs: pa.ListArray, forest: Forest, edges: list[np.ndarray]) -> pa.Array:
+    """What some weighted trees predict from each array of features."""
+    _, _, left = less_predictions((0, _bins(inputs, edges), np.zeros(len(inputs))), forest)
+    return pa.array(0 - left)
+
+
+def _columns(inputs: pa.ListArray) -> np.ndarray:
+    return inputs.flatten().to_numpy().reshape(len(inputs), -1).T
+
+
+def _bins(inputs: pa.ListArray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.array([own.searchsorted(column) for own, column in zip(edges, _columns(inputs))], np.uint8)
 
 
 def _packed(number: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ Readings are by far the largest input, so :class:`ZoneFeed` moves them as little
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,6 +21,7 @@ from chargetide.functions import packs
 from chargetide.functions.clock import hour_number
 from chargetide.functions.numeric import finite, or_zero
 from chargetide.operators import skew
+from chargetide.sources.storage import checkpoint
 
 ZONE_ATTRIBUTES = ("capacity", "fast_count", "area", "cbd", "dynamic_pricing")
 
@@ -39,6 +41,7 @@ _DEFAULT_PACKED_ROWS = 1_000_000
 _NUMBERS_PER_ROW = 8
 
 _DELIVERIES_PER_PARTITION = 2_000_000
+_DELIVERIES_PER_BUCKET = 500_000
 _MAX_PARTITIONS = 200_000
 
 
@@ -140,10 +143,13 @@ class ZoneFeed:
     resolve: skew.Plan = current_readings
     stored_by_zone: bool = False
 
+    @cached_property
+    def _zone_counts(self) -> DataFrame:
+        return checkpoint(self.deliveries.groupBy(*ZONE).count())
+
     @cached_property
     def _census(self) -> Row:
-        series = self.deliveries.groupBy(*ZONE).count()
-        groups = series.groupingSets([["zone_id"], ["network_id"]], *ZONE).agg(
+        groups = self._zone_counts.groupingSets([["zone_id"], ["network_id"]], *ZONE).agg(
             F.sum("count").alias("deliveries"), F.count("*").alias("zones")
         )
         of_a_network, limit = F.col("zone_id").isNull(), skew.group_limit(self.deliveries.sparkSession)
@@ -191,43 +197,36 @@ class ZoneFeed:
         fits = set(keys) <= set(ZONE) and zones <= _NUMBERS_PER_ROW * skew.group_limit(spark)
         return fits and is_worth_packing(spark, census.all_deliveries)
 
-    def by_network_size(self, whole: Callable, split: Callable) -> DataFrame:
-        """Give the networks whose deliveries fit one task to ``whole(fold)``, and the others to ``split(fold)``.
-
-        ``fold`` is :meth:`fold_packs` for just those networks.
-        """
-        busy = dict(self._census.busy_networks)
-        if not busy:
-            return whole(self.fold_packs)
-        is_busy = F.col("network_id").isin([network for network in busy if network is not None]) | F.isnull(*NETWORK)
-        rows = sum(busy.values())
-        ordinary = whole(partial(self.fold_packs, chosen=~is_busy, rows=self._census.all_deliveries - rows))
-        return ordinary.unionByName(split(partial(self.fold_packs, chosen=is_busy, rows=rows)))
-
-    def fold_packs(
-        self,
-        fold: Callable,
-        schema: StructType,
-        dealt_by: Keys,
-        sorted_by: Keys = ZONE,
-        measures: Keys = MEASURES,
-        chosen: Column | None = None,
-        rows: int | None = None,
-    ) -> DataFrame:
+    def _bucket(self, keys: Keys) -> Column:
+        """A series that fits one task lies in one bucket. Any other is dealt to as many negative ones as it fills."""
+        partitions, busy = self.partitions(), self._census.busy_networks
+        buckets = partitions * max(1, math.ceil(self._census.all_deliveries / partitions / _DELIVERIES_PER_BUCKET))
+        if not keys:
+            return -1 - F.pmod(F.hash(*ZONE), buckets)
+        bucket = own = F.pmod(F.hash(*keys), buckets)
+        # Shares are rounded up to powers of two, so that a few tests serve any number of networks.
+        by_shares = defaultdict(list)
+        for network, deliveries in [] if "zone_id" in keys else busy:
+            by_shares[2 ** max(1, (deliveries // _DELIVERIES_PER_BUCKET).bit_length())].append(network)
+        for shares, networks in by_shares.items():
+            is_among = F.coalesce(F.col("network_id").isin(networks), F.isnull("network_id"))
+            bucket = F.when(is_among, -1 - (own + F.pmod(F.hash(*ZONE), shares)) % buckets).otherwise(bucket)
+        return bucket
+
+    def fold_packs(self, fold: Callable, schema: StructType, keys: Keys, measures: Keys = MEASURES) -> DataFrame:
         """Pack the readings of known ticks where they lie, shuffle the packs once, and ``fold`` each partition.
 
         The zone list's rows travel in the same shuffle, so that no join moves the readings again.
-        ``chosen`` picks whole zones, which have so many ``rows``.
+        The zones of a series, which ``keys`` name, stay together unless it is too large for one task.
         """
-        deliveries = self.deliveries if chosen is None else self.deliveries.where(chosen)
-        partitions = self.partitions() if rows is None else sorting_partitions(self.deliveries.sparkSession, rows)
+        deliveries, bucket, partitions = self.deliveries, self._bucket(keys).alias("bucket"), self.partitions()
         if self.stored_by_zone:
             readings, fields = deliveries, {}
         elif self.resolve is current_readings:
             readings = skew.by_group_size(deliveries, self.crowded_zones, finite_measures, current_readings)
             fields = {"received_at": F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63)))}
         else:
-            readings, fields = self.current() if chosen is None else self.current().where(chosen), {}
+            readings, fields = self.current(), {}
         record = np.dtype([*((name, "i8") for name in ("moment", *fields)), *((name, "f8") for name in measures)])
 
         # The calendar is small: 105,120 rows a year.
@@ -235,15 +234,15 @@ class ZoneFeed:
         timed = readings.join(F.broadcast(self.calendar.select("tick", moment.alias("moment"))), "tick")
         packed = (
             timed.withColumns(fields)
-            .select(*ZONE, *record.names)
-            .mapInArrow(partial(packs.packed, record=record), "network_id bigint, zone_id bigint, records binary")
+            .select(bucket, *ZONE, *record.names)
+            .mapInArrow(partial(packs.packed, record=record), packs.PACKS)
         )
         attributes = self.zones.select("zone_id", *ZONE_ATTRIBUTES)
-        listed = deliveries.select(*ZONE).distinct().join(attributes, "zone_id", "left")
+        listed = self._zone_counts.select(bucket, *ZONE).join(attributes, "zone_id", "left")
         return (
             packed.unionByName(listed, allowMissingColumns=True)
-            .repartition(partitions, *dealt_by)
-            .sortWithinPartitions(*sorted_by)
+            .repartitionById(partitions, F.pmod("bucket", F.lit(partitions)))
+            .sortWithinPartitions("bucket", *dict.fromkeys([*keys, "zone_id", "network_id"]))
             .mapInArrow(partial(fold, record=record, schema=to_arrow_schema(schema)), schema)
         )
 

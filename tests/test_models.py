@@ -11,6 +11,7 @@ from chargetide.plans import forecasting, outputs
 from chargetide.plans.datasets import Datasets
 from chargetide.settings import Settings
 from chargetide.sources import schemas
+from chargetide.sources.storage import Folder
 from tests.support import assert_same, base_rows, by_sql, counted_jobs, table, values
 
 
@@ -95,6 +96,19 @@ def test_boosting_shuffles_once_and_depends_on_neither_input_order_nor_stages(sp
     assert predictions(table(spark, schemas.BASE, rows[::-1]).repartition(5), 6) == pytest.approx(in_three_stages)
 
 
+def test_a_large_model_predicts_in_batches_what_its_stored_form_predicts(spark, plan_of, monkeypatch):
+    draw = np.random.default_rng(1)
+    rows = [row | {"total_volume": draw.choice([None, np.inf, *draw.random(5)])} for row in base_rows([0.0] * 168)]
+    base = table(spark, schemas.BASE, [row | {"mean_utilization": draw.uniform(-0.5, 1.5)} for row in rows])
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 60)
+    model, folder = demand.DemandModel(Settings(trees=4, trees_per_round=2, tree_depth=3)).fit(base), Folder(spark)
+    model.save(folder)
+    in_batches = model.predict(base)
+    assert plan_of(in_batches).count("ArrowEvalPython") == 1
+    expected = values(demand.DemandModel.load(folder).predict(base), "u_pred", by="time_step")
+    assert values(in_batches, "u_pred", by="time_step") == pytest.approx(expected, abs=1e-14)
+
+
 def test_each_tree_of_the_learning_curve_takes_its_share_of_what_all_before_it_left(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_STAGE", 3)
 

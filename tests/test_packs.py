@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chargetide.cli import jobs
@@ -68,6 +70,27 @@ def test_packs_give_the_hourly_totals_of_rows_without_a_window_over_readings(
     assert_same(of_packs, of_rows)
 
 
+def test_readings_of_many_zones_make_one_small_pack_per_bucket():
+    zone_ids = np.arange(10_000)
+    one_tick = {"bucket": zone_ids % 4, "network_id": zone_ids % 100, "zone_id": zone_ids, "moment": zone_ids * 0}
+    (packed,) = packs.packed([pa.record_batch(one_tick)], np.dtype([("moment", "i8")]))
+    assert packed["readings"].to_pylist() == [2_500] * 4
+    assert packed.nbytes < 4 * len(zone_ids)
+
+
+@pytest.mark.parametrize("keys", [("network_id",), ()])
+def test_busy_and_ordinary_networks_are_packed_in_one_pass(
+    spark, dirty_dir, pack_all, monkeypatch, written_plans, keys
+):
+    of_rows = utilization.hourly_totals(Datasets(spark, dirty_dir).feed, keys).toArrow()
+    pack_all(group_limit=200)
+    monkeypatch.setattr(readings, "_DELIVERIES_PER_BUCKET", 50)
+    monkeypatch.setattr(readings.ZoneFeed, "crowded_zones", None)
+    assert_same(utilization.hourly_totals(Datasets(spark, dirty_dir).feed, keys), of_rows)
+    (plan,) = written_plans.values()
+    assert sum("FileScan" in line and "network_id" in line for line in plan.splitlines()) == 1
+
+
 @pytest.fixture(scope="module")
 def two_weeks_dir(tmp_path_factory):
     """Two networks with sessions and outlooks, whose readings are partly corrected in a second week."""
