@@ -33,6 +33,9 @@ from chargetide.settings import PARAMETER_RANGES
 # Tasks get this code and the constants along with their data, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What the rule reads of a step. Only ``advice`` may be absent.
+STEP_FIELDS = ("step", "u_pred", "u_actual", "demand_volume", "regime", "advice")
+
 # Gains are compared at nine decimals, with halves going away from zero.
 _HALF_DIGIT = 5e-10
 
@@ -41,9 +44,14 @@ def states(items: pa.ListArray, start: pa.StructArray, settings: SimpleNamespace
     """Per series, its ``start`` of parameters and memory, and then the state after each of its ``items``."""
     lengths, steps, memory = items.value_lengths().to_numpy(), items.flatten(), start.field("memory")
     first_step, offsets = lengths.cumsum() - lengths, np.append(0, (lengths + 1).cumsum())
-    given = {name: _values(steps, name) for name in ("step", "u_pred", "u_actual", "demand_volume")}
+    given = {name: _values(steps, name) for name in ("step", "u_pred")}
+    # A null in these has the effect of a zero, whereas Spark orders NaN above every number.
+    given |= {name: steps.field(name).fill_null(0).to_numpy() for name in ("u_actual", "demand_volume")}
     regime = _values(steps, "regime")
     given |= {name: regime == name for name in REGIMES}
+    if "advice" in steps.type.names:
+        given["advised"] = steps.field("advice").is_valid().to_numpy(zero_copy_only=False)
+        given |= {f"delta_{name}": _values(steps.field("advice"), name) for name in PARAMETER_RANGES}
 
     path = {name: _values(start, name) for name in PARAMETER_RANGES}
     path |= {field.name: _values(memory, field.name) for field in memory.type}
@@ -71,7 +79,7 @@ def _advance(state: dict, step: SimpleNamespace, settings: SimpleNamespace) -> d
         "loss": gain <= -_HALF_DIGIT,
         "strong": gain >= STRONG_GAIN + _HALF_DIGIT,
         "modest": gain < MODEST_GAIN - _HALF_DIGIT,
-        "overloaded": step.u_actual > OVERLOADED,
+        "overloaded": ~(step.u_actual <= OVERLOADED),
         "no_surge": step.neutral | step.discount,
         "no_discount": step.neutral | step.surge,
     }
@@ -84,6 +92,14 @@ def _advance(state: dict, step: SimpleNamespace, settings: SimpleNamespace) -> d
         "delta_alpha": SLOPE_RISE * (complete & ~held["no_surge"] & held["modest"]),
         "delta_beta": SLOPE_RISE * (complete & ~held["no_discount"] & held["loss"]),
     }
+    if hasattr(step, "advised"):
+        by_advice = {
+            "last_cut": state["last_cut"],
+            "delta_epsilon": np.where(held["loss"] & (step.delta_epsilon > 0), 0.0, step.delta_epsilon),
+            "delta_alpha": np.where(step.surge & held["overloaded"] & (step.delta_alpha < 0), 0.0, step.delta_alpha),
+            "delta_beta": step.delta_beta,
+        }
+        after |= {name: np.where(step.advised & complete, values, after[name]) for name, values in by_advice.items()}
     rate = settings.learning_rate / (1 + settings.learning_decay * step.step)
     for name, (low, high) in PARAMETER_RANGES.items():
         after[name] = (state[name] + rate * after[f"delta_{name}"]).clip(low, high)
@@ -102,6 +118,6 @@ def _gain(state: dict, step: SimpleNamespace, settings: SimpleNamespace) -> np.n
     shift = (state["epsilon"] * (flat - price) / flat).clip(least, most)
     revenue = price * settings.kwh_per_session * step.demand_volume * np.maximum(1 + shift, CAPTIVE_DEMAND)
     flat_revenue = flat * settings.kwh_per_session * step.demand_volume
-    is_known = (step.surge | step.discount | step.neutral) & (abs(flat_revenue) > 0)
+    is_known = (step.surge | step.discount | step.neutral) & (flat_revenue != 0)
     # Revenues that overflow give NaN, which Spark orders above every number.
     return np.where(is_known, np.fmin(100 * (revenue / flat_revenue - 1), np.inf), np.nan)

@@ -49,9 +49,16 @@ def _with_stability(outcomes: DataFrame, keys: Keys, settings: Settings, size: i
     )
 
 
-def stop_at_convergence(path: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag the step at which each series converges, and drop the steps after it."""
+def stop_at_convergence(
+    path: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS, longest: int = 0
+) -> DataFrame:
+    """Flag the step at which each series converges, and drop the steps after it.
+
+    Converging takes two windows less one step. If ``longest`` says that no series has so many, none is measured.
+    """
     size = settings.convergence_window
+    if 0 < longest < 2 * size - 1:
+        return path.withColumn("converged", F.lit(False))
     earlier_steps = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_stability(path, keys, settings, size)

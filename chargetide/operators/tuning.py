@@ -6,7 +6,7 @@ fixed pricing. The fold yields only the parameter path; scoring and the converge
 ordinary columns and windows on top of it. A series has one step per slot (168 at most) or per
 calendar hour. A long history is folded in stretches of bounded length, all series side by side,
 and each stretch starts from the state at which the one before ended. Spark interprets a fold step by
-step, so very many steps that follow the rule alone can be folded in :mod:`~chargetide.functions.lockstep`.
+step, so very many steps can be folded in :mod:`~chargetide.functions.lockstep`.
 """
 
 import math
@@ -15,7 +15,7 @@ from dataclasses import asdict
 from functools import partial, reduce
 from types import SimpleNamespace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetide.columns import NETWORK, Keys
@@ -23,6 +23,7 @@ from chargetide.frames import named
 from chargetide.functions import lockstep, monitor
 from chargetide.functions import tariff as formulas
 from chargetide.functions.arrays import let, scan
+from chargetide.functions.numeric import or_zero
 from chargetide.operators.convergence import stop_at_convergence
 from chargetide.operators.pricing import score
 from chargetide.settings import DEFAULTS, PARAMETERS, Settings
@@ -33,10 +34,19 @@ STATE_COLUMNS = (*PARAMETERS, "memory")
 
 _STEPS_PER_STRETCH = 1_024
 
+# Below this many steps, starting Python workers costs more than folding in lockstep saves.
+LOCKSTEP_SETTING = "spark.chargetide.minLockstepSteps"
+_DEFAULT_LOCKSTEP_STEPS = 100_000
+
 # From a series' items and its first state to all its states.
 Fold = Callable[[Column, Column], Column]
 
 
+def is_worth_lockstep(spark: SparkSession, steps: int) -> bool:
+    """Whether so many steps, of all series together, are folded faster in lockstep."""
+    return steps >= int(spark.conf.get(LOCKSTEP_SETTING, str(_DEFAULT_LOCKSTEP_STEPS)))
+
+
 def tune(
     steps: DataFrame, keys: Keys = NETWORK, settings: Settings = DEFAULTS, longest: int = 0, in_lockstep: bool = False
 ) -> DataFrame:
@@ -45,7 +55,15 @@ def tune(
     Every step comes back scored, with the parameters that priced it and a ``converged`` flag.
     See :func:`follow_parameters` for the input.
     """
-    return stop_at_convergence(follow_parameters(steps, keys, settings, longest, in_lockstep), keys, settings)
+    return stop_at_convergence(follow_parameters(steps, keys, settings, longest, in_lockstep), keys, settings, longest)
+
+
+def tune_counted(steps: DataFrame, lengths: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`tune` for networks, by the plan that suits their ``lengths``: a ``count`` of steps for each."""
+    longest, total = lengths.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    # A network's steps are the slots of a week, which need no stretches.
+    bound = longest if longest <= _STEPS_PER_STRETCH else 0
+    return tune(steps, NETWORK, settings, bound, is_worth_lockstep(steps.sparkSession, total))
 
 
 def first_steps(steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +82,7 @@ def follow_parameters(
     row resumes an earlier run from that row's output.
 
     For series that outgrow a week of slots, ``longest`` is a number of steps that none exceeds.
-    ``in_lockstep`` pays for millions of steps, but costs one more shuffle. Advised steps ignore it.
+    ``in_lockstep`` pays for very many steps, but costs one more shuffle.
     """
     steps = first_steps(steps, settings)
     defaults = {"regime": formulas.regime_of(F.col("u_pred"), settings), "memory": monitor.blank_memory()}
@@ -78,7 +96,7 @@ def follow_parameters(
         return let(monitor.review(state["memory"], step, _gain(state, step, settings), advice), learn)
 
     new_price = formulas.price(F.col("regime"), F.col("u_pred"), F.col("alpha"), F.col("beta"), settings)
-    fold = _in_lockstep(settings) if in_lockstep and "advice" not in steps.columns else partial(scan, advance=advance)
+    fold = _in_lockstep(steps.columns, settings) if in_lockstep else partial(scan, advance=advance)
     path = _walk(steps, keys, STATE_COLUMNS, fold, longest).select(*keys, "item.*", "before.*")
     return score(path.withColumn("p_new", new_price), settings)
 
@@ -94,11 +112,12 @@ def _gain(parameters: Column, step: Column, settings: Settings) -> Column:
     return let(formulas.price(regime, step["u_pred"], parameters["alpha"], parameters["beta"], settings), at_price)
 
 
-def _in_lockstep(settings: Settings) -> Fold:
+def _in_lockstep(columns: Keys, settings: Settings) -> Fold:
     state = f"struct<{','.join(f'{name}:double' for name in PARAMETERS)},memory:{monitor.MEMORY_TYPE}>"
     states = partial(lockstep.states, settings=SimpleNamespace(**asdict(settings)))
     fold = F.arrow_udf(lambda items, start: states(items, start), f"array<{state}>")
-    return lambda items, start: fold(items, start.cast(state))
+    read = [name for name in lockstep.STEP_FIELDS if name in columns]
+    return lambda items, start: fold(F.arrays_zip(*(items[name].alias(name) for name in read)), start.cast(state))
 
 
 def _walk(steps: DataFrame, keys: Keys, state: Keys, fold: Fold, longest: int = 0) -> DataFrame:

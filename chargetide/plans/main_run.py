@@ -50,11 +50,12 @@ def price_stored_base(
     """
     data, output = Datasets(spark, input_dir), Folder(spark, output_dir)
     steps, origins = forecast_steps(output, data.networks, settings), ()
+    lengths = steps.groupBy(*NETWORK).count()
     if advised:
         steps = advice.with_advice(steps, data.advice, settings=settings).drop("rationale", "reflection")
         origins = (*advice.GATE_COLUMNS, *advice.USABLE_COLUMNS)
     outputs.report_shortened(output, steps, settings)
-    outcomes = outputs.write_outcomes(output, tuning.tune(steps, settings=settings), *origins)
+    outcomes = outputs.write_outcomes(output, tuning.tune_counted(steps, lengths, settings), *origins)
     output.write_csv(evaluation.run_summary(outcomes), outputs.RUN_SUMMARY)
     output.write_csv(evaluation.regime_mix({"outcomes": outcomes}), outputs.REGIME_MIX)
     return outcomes

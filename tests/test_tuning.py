@@ -116,6 +116,35 @@ def test_many_shuffled_series_tune_as_they_would_one_step_at_a_time(spark, monke
     assert [rows.selectExpr("max(size(item))").first()[0] for rows in folded] == longest_arrays
 
 
+def test_advised_series_are_folded_in_lockstep_to_the_same_digits(spark, plan_of):
+    draw = random.Random(6)
+    rows = [step for network_id in range(40) for step in random_series(draw, network_id)]
+    for step in rows:
+        step["u_actual"] = draw.choice([step["u_actual"], 0.9, 0.9, 0.9])
+    for step in draw.sample(rows, 200):
+        step[draw.choice(["demand_volume", "u_actual"])] = draw.choice([None, 0.0, float("nan")])
+    steps = table(spark, ADVISED_STEPS, rows)
+
+    def path(rows):
+        return values(rows, "epsilon", "alpha", "beta", "memory", by=["network_id", "step"])
+
+    in_lockstep = tuning.follow_parameters(steps, in_lockstep=True)
+    assert "lambdafunction" not in plan_of(in_lockstep)
+    assert path(in_lockstep) == path(tuning.follow_parameters(steps))
+
+
+@pytest.mark.parametrize(("length", "can_converge"), [(4, False), (5, True)])
+def test_only_runs_that_are_long_enough_to_converge_are_measured(spark, plan_of, length, can_converge):
+    steady = {"u_pred": 0.5, "u_actual": 0.5, "q_actual": 0.0, "baseline_queue": 1.0, "regime": "neutral"}
+    first = random_series(random.Random(1), 1)[0] | steady
+    steps = table(spark, f"{STEPS}, regime string", [first | {"step": step} for step in range(length)])
+    settings = Settings(convergence_window=3)
+    run = tuning.tune_counted(steps, steps.groupBy("network_id").count(), settings)
+    assert ("var_pop" in plan_of(run)) == can_converge
+    assert values(run, "converged", by="step") == [False] * (length - 1) + [can_converge]
+    assert_same(run.drop("memory"), tuning.tune(steps, settings=settings).drop("memory"))
+
+
 def test_series_are_folded_in_lockstep_to_the_same_digits(spark, monkeypatch, plan_of):
     draw = random.Random(4)
     rows = [step for network_id in range(60) for step in random_series(draw, network_id)]
