@@ -18,6 +18,7 @@ from chargetide.functions import packs
 from chargetide.functions.clock import clock_slot
 from chargetide.operators.readings import ROLLING_READINGS, ZoneFeed, with_ratios
 from chargetide.operators.skew import Plan, by_group_size, interpolated, spread_quantile
+from chargetide.session import batches_by_rows
 from chargetide.sources.storage import materialize
 
 # A tick's utilization blends the mean over its zones with a high quantile of them.
@@ -177,7 +178,8 @@ def _packed_hours(feed: ZoneFeed, keys: Keys, load: Keys) -> DataFrame:
     of_a_tick = {"moment": F.lit(None).cast("long"), "utilizations": F.lit(None).cast("array<double>")}
     schema, weights = hours.withColumns(of_a_tick).schema.toNullable(), (BUSY_QUANTILE, MEAN_WEIGHT, BUSY_WEIGHT)
     totals = partial(packs.series_totals, keys=keys, rolling=ROLLING_READINGS, blend=weights)
-    folded = materialize(feed.fold_packs(totals, schema, keys, MEASURES if load else ["occupancy"]))
+    with batches_by_rows(feed.deliveries.sparkSession):
+        folded = materialize(feed.fold_packs(totals, schema, keys, MEASURES if load else ["occupancy"]))
 
     ticks = (
         folded.where(F.isnotnull("moment"))

@@ -1,5 +1,8 @@
 """A Spark session set up for these jobs. They also run, unchanged, on any session of your own."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -15,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def session_builder(name: str = "chargetide") -> SparkSession.Builder:
     """A builder with the recommended settings, to which a caller can add a master or more settings."""
@@ -24,3 +29,17 @@ def session_builder(name: str = "chargetide") -> SparkSession.Builder:
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def batches_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block cut their Arrow batches by the number of rows alone.
+
+    Otherwise Spark measures a batch after every row, which for rows of a few numbers costs more than sending them.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, 2**31 - 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)

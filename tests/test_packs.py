@@ -11,6 +11,7 @@ from chargetide.functions import packs
 from chargetide.operators import readings, utilization
 from chargetide.operators.skew import GROUP_LIMIT_SETTING
 from chargetide.plans.datasets import Datasets
+from chargetide.session import BATCH_BYTES_SETTING
 from chargetide.settings import Settings
 from tests.support import assert_same, at, by_sql, input_folder, time_index, zone
 
@@ -160,6 +161,18 @@ def test_pooled_packs_give_the_exact_quantile_over_all_networks(spark, dirty_dir
     assert_same(of_packs, of_rows)
 
 
+def test_readings_are_packed_without_measuring_each_batch_and_the_setting_returns(spark, from_packs, monkeypatch):
+    before, during, materialize = spark.conf.get(BATCH_BYTES_SETTING), [], utilization.materialize
+
+    def noted(rows):
+        during.append(spark.conf.get(BATCH_BYTES_SETTING))
+        return materialize(rows)
+
+    monkeypatch.setattr(utilization, "materialize", noted)
+    assert len(from_packs("pooled_base")) == 30
+    assert during == [str(2**31 - 1)] and spark.conf.get(BATCH_BYTES_SETTING) == before
+
+
 def test_the_scorecard_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("kpi_scorecard"), by_sql(two_weeks_dir, "kpi_scorecard"))
 
