@@ -111,10 +111,15 @@ class Datasets:
         """The steps priced and scored with the starting parameters held fixed."""
         return pricing.score(pricing.with_price(self.steps, "u_pred", self.settings), self.settings)
 
+    @cached_property
+    def has_many_steps(self) -> bool:
+        """Whether the steps are worth tuning in lockstep. Each has an outlook, and those are cheaper to count."""
+        return tuning.is_worth_lockstep(self.spark, self.table("utilization_outlooks").count())
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """The steps as the tuning loop runs them by rules alone."""
-        return tuning.tune(self.steps, settings=self.settings)
+        return tuning.tune(self.steps, settings=self.settings, in_lockstep=self.has_many_steps)
 
     @cached_property
     def advice(self) -> DataFrame:

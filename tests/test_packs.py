@@ -8,7 +8,7 @@ import pytest
 
 from chargetide.cli import jobs
 from chargetide.functions import packs
-from chargetide.operators import readings, utilization
+from chargetide.operators import readings, tuning, utilization
 from chargetide.operators.skew import GROUP_LIMIT_SETTING
 from chargetide.plans.datasets import Datasets
 from chargetide.session import BATCH_BYTES_SETTING
@@ -199,3 +199,16 @@ def test_packs_give_the_zone_hours_of_rows(spark, dirty_dir, pack_all, plan_of):
 
 def test_the_profile_report_folds_packs(from_packs, two_weeks_dir):
     assert_same(from_packs("eda_report"), by_sql(two_weeks_dir, "eda_report"))
+
+
+@pytest.fixture
+def only_in_lockstep(spark, monkeypatch):
+    """Make any number of steps count as many, and take the step-by-step fold away."""
+    monkeypatch.delattr(tuning, "scan")
+    spark.conf.set(tuning.LOCKSTEP_SETTING, 0)
+    yield
+    spark.conf.unset(tuning.LOCKSTEP_SETTING)
+
+
+def test_the_scorecard_tunes_many_steps_in_lockstep(spark, two_weeks_dir, only_in_lockstep):
+    assert_same(jobs()["kpi_scorecard"](spark, two_weeks_dir), by_sql(two_weeks_dir, "kpi_scorecard"))
