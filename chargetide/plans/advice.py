@@ -59,4 +59,5 @@ def _advised_steps(data: Datasets) -> DataFrame:
 
 
 def _advised_outcomes(data: Datasets) -> DataFrame:
-    return tuning.tune(_advised_steps(data).drop("rationale", "reflection"), settings=data.settings)
+    steps = _advised_steps(data).drop("rationale", "reflection")
+    return tuning.tune(steps, settings=data.settings, in_lockstep=data.has_many_steps)

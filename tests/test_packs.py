@@ -212,3 +212,7 @@ def only_in_lockstep(spark, monkeypatch):
 
 def test_the_scorecard_tunes_many_steps_in_lockstep(spark, two_weeks_dir, only_in_lockstep):
     assert_same(jobs()["kpi_scorecard"](spark, two_weeks_dir), by_sql(two_weeks_dir, "kpi_scorecard"))
+
+
+def test_many_advised_steps_are_tuned_in_lockstep(spark, small_dir, only_in_lockstep):
+    assert_same(jobs()["advised_tariffs"](spark, small_dir), by_sql(small_dir, "advised_tariffs"))
