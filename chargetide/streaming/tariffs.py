@@ -98,7 +98,8 @@ def tune_arriving_steps(
         resumed = carried.withColumn("is_new", F.lit(False))
         new = pricing.with_parameters(steps, networks, settings)
         new = new.withColumns({"memory": monitor.blank_memory(), "is_new": F.lit(True)})
-        tuned = tuning.tune(deal_out(resumed.unionByName(new), NETWORK), settings=settings)
+        are_many = tuning.is_worth_lockstep(spark, steps.count())
+        tuned = tuning.tune(deal_out(resumed.unionByName(new), NETWORK), settings=settings, in_lockstep=are_many)
         run = output.write_parquet(_checked_for_gaps(tuned), f"{_TUNING}/last_batch")
 
         outcomes.upsert(run.where("is_new"), version)

@@ -216,3 +216,8 @@ def test_the_scorecard_tunes_many_steps_in_lockstep(spark, two_weeks_dir, only_i
 
 def test_many_advised_steps_are_tuned_in_lockstep(spark, small_dir, only_in_lockstep):
     assert_same(jobs()["advised_tariffs"](spark, small_dir), by_sql(small_dir, "advised_tariffs"))
+
+
+def test_large_batches_of_steps_are_tuned_in_lockstep(spark, two_weeks_dir, only_in_lockstep):
+    outcomes = jobs()["stream_adaptive_tariffs"](spark, two_weeks_dir, steps_per_batch=28)
+    assert_same(outcomes, by_sql(two_weeks_dir, "streamed_outcomes"))
