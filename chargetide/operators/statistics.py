@@ -1,6 +1,6 @@
 """Exact descriptive statistics of the base, per series: summaries, histograms and correlations.
 
-Columns are turned into rows first, so one small aggregate serves any number of them.
+Columns are mostly turned into rows first, so one small aggregate serves any number of them.
 """
 
 from itertools import combinations_with_replacement
@@ -35,10 +35,38 @@ def summarize(values: DataFrame, keys: Keys, quartiles: Column) -> DataFrame:
 
 
 def describe(base: DataFrame, keys: Keys = NETWORK) -> DataFrame:
-    """Summary statistics, with exact interpolated quartiles, of every column other than the keys."""
-    values = as_values(base, keys, [column for column in base.columns if column not in keys])
-    summary = summarize(values, keys, F.percentile("value", list(QUARTILES.values())))
-    return summary.withColumn("std_value", F.round("std_value", 9))
+    """Summary statistics, with exact interpolated quartiles, of every column other than the keys.
+
+    A series has a row per slot, so its columns are summed up side by side, and only the summaries become rows.
+    """
+
+    def summary(column: str) -> Column:
+        value = F.col(column).cast("double")
+        moments = (F.avg(value).alias("mean_value"), F.round(F.stddev_samp(value), 9).alias("std_value"))
+        ranked = F.sort_array(F.collect_list(value)).alias("ranked")
+        return F.struct(F.lit(column).alias("column_name"), *moments, ranked)
+
+    summaries = F.array(*(summary(column) for column in base.columns if column not in keys)).alias("summaries")
+    series = base.groupBy(*keys).agg(F.count("*").alias("series_rows"), summaries).where("series_rows > 0")
+    ranked = F.col("ranked")
+    return series.select(*keys, F.inline("summaries")).select(
+        *keys,
+        "column_name",
+        F.size(ranked).cast("long").alias("value_count"),
+        "mean_value",
+        "std_value",
+        F.array_min(ranked).alias("min_value"),
+        *(_quantile(ranked, share).alias(name) for name, share in QUARTILES.items()),
+        F.array_max(ranked).alias("max_value"),
+    )
+
+
+def _quantile(ranked: Column, share: float) -> Column:
+    """The quantile of a sorted array, to the digit as ``percentile`` interpolates it."""
+    wanted = (F.size(ranked) - 1) * share
+    below, above = F.floor(wanted), F.ceil(wanted)
+    lower, upper = F.get(ranked, below.cast("int")), F.get(ranked, above.cast("int"))
+    return F.when(lower == upper, lower).otherwise((above - wanted) * lower + (wanted - below) * upper)
 
 
 def histograms(base: DataFrame, keys: Keys = NETWORK, bins: int = 30) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chargetide.frames import segment
 from chargetide.operators import profiling, statistics
@@ -9,7 +10,7 @@ from chargetide.plans import outputs
 from chargetide.plans.profile import profile_stored_base
 from chargetide.sources import schemas
 from chargetide.sources.storage import Folder
-from tests.support import base_rows, table, values
+from tests.support import assert_same, base_rows, table, values
 
 
 def base_of(spark, utilizations, **overrides):
@@ -71,3 +72,16 @@ def test_findings_are_written_in_order_and_say_what_is_unknown(spark, tmp_path):
     summary = spark.read.csv(str(tmp_path / outputs.SUMMARY), header=True)
     assert segment(summary, metric="total_sessions").first().value == "2"
     assert spark.read.csv(str(tmp_path / outputs.STATISTICS), header=True).count() == 18
+
+
+@pytest.mark.parametrize("keys", [("network_id",), ()])
+def test_statistics_are_gathered_per_series_and_match_percentile(spark, plan_of, keys):
+    odd = [[0.3, None, 0.1, 0.7, 0.7, 0.2, 0.9], [None], [0.4], [np.inf, 1.0, -np.inf], [np.nan, 0.5, 0.25, 0.0]]
+    rows = [row for network, utilizations in enumerate(odd) for row in base_rows(utilizations, network)]
+    columns = ["time_step", "mean_utilization"]
+    base = table(spark, schemas.BASE, rows).select(*keys, *columns)
+    quartiles = F.percentile("value", list(statistics.QUARTILES.values()))
+    described = statistics.describe(base, keys)
+    assert "Expand" not in plan_of(described)
+    assert_same(described, statistics.summarize(statistics.as_values(base, keys, columns), keys, quartiles))
+    assert statistics.describe(base.limit(0), keys).isEmpty()
